@@ -1,0 +1,53 @@
+"""General helpers for building column expressions."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def as_column(column: ColumnOrName) -> Column:
+    """A column as it is, or the column with exactly that name, dots and spaces included."""
+    if isinstance(column, Column):
+        return column
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
+def constant(values: Sequence, data_type: str) -> Column:
+    """A nested array as one folded constant, rather than one expression per element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
+def constant_table(spark: SparkSession, rows: Sequence[dict], columns: str) -> DataFrame:
+    """A handful of rows as a table; ``columns`` is written as ``name: type, ...``."""
+    entries = constant(rows, f"array<struct<{columns}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(entries))
+
+
+def computed_once(column: ColumnOrName) -> Column:
+    """The column's value, evaluated once per row however often later steps use it.
+
+    Catalyst pushes filters below a projection by repeating the projected expression at every
+    use. It leaves the output of a generator alone, and this one yields exactly one row.
+    """
+    return F.explode(F.array(column))
+
+
+def row_count(rows: DataFrame) -> Column:
+    """How many input rows each row stands for: its ``n`` if it has one, else 1."""
+    return F.col("n") if "n" in rows.columns else F.lit(1).cast("bigint")
+
+
+def total(amount: ColumnOrName, condition: Column) -> Column:
+    """Aggregate: the sum of ``amount`` where ``condition`` holds, 0 if it never does."""
+    return F.coalesce(F.sum(F.when(condition, as_column(amount))), F.lit(0))
+
+
+def period_start(timestamp: ColumnOrName, period: str) -> Column:
+    """The first day of the ``month`` or Monday-based ``week`` that holds the timestamp."""
+    return F.trunc(as_column(timestamp).cast("date"), period)
