@@ -15,7 +15,7 @@ from treeframe.functions.entropy import commonest
 from treeframe.functions.sampling import times_resampled, uniform_draw
 from treeframe.operators.examples import derive_examples
 from treeframe.operators.growth import grow
-from treeframe.operators.lookup import checkpointed, measured
+from treeframe.operators.lookup import checkpointed, measured, written
 from treeframe.operators.routing import Router, distinct_list, for_each
 from treeframe.operators.rules import LEAF, GrowthRules
 from treeframe.operators.schema import Schema
@@ -86,6 +86,7 @@ def boost(
     for tree_no in range(max_trees):
         nodes, found = measured(
             grow(examples, rules=rules),
+            written,
             right=F.try_divide(total("label_weight", is_leaf), total("weight", is_leaf)),
         )
         error = max(1 - (found["right"] or 1.0), LEAST_ERROR)

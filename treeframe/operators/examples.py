@@ -16,7 +16,7 @@ from treeframe.errors import InvalidRowsError
 from treeframe.functions.categories import UNDECLARED, split_fields
 from treeframe.functions.columns import as_column, computed_once, total
 from treeframe.operators.domains import violations
-from treeframe.operators.lookup import checkpointed, measured
+from treeframe.operators.lookup import Lookup, checkpointed, measured
 from treeframe.operators.schema import AnySchema, Schema, Schemas
 
 VIOLATIONS_SHOWN = 10

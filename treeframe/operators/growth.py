@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from treeframe.functions import paths
 from treeframe.operators.counts import contingency
-from treeframe.operators.lookup import Lookup, checkpointed, measured, row_bytes
+from treeframe.operators.lookup import Lookup, checkpointed, measured, row_bytes, written
 from treeframe.operators.rules import FULL_GROWTH, LEAF, GrowthRules
 from treeframe.operators.splits import decide, descend
 from treeframe.operators.subtrees import NODE_TYPES, finish_subtrees
@@ -104,6 +104,7 @@ def _split_crowded(
             .withColumns({"branches": F.col("children.value"), "deeper": crowded_children})
             .drop("children"),
             node,
+            written,
             unfinished=F.bool_or(F.size("deeper") > 0),
         )
         levels.append(decided.table)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
@@ -11,11 +11,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from treeframe.session import Limit, shared_folder, shuffle_partitions
+from treeframe.session import Limit, fresh_folder, shared_folder, shuffle_partitions
 
 # The busiest keys are sliced. Any other key holds under 1/HOT_KEYS of the rows and joins unsliced.
 HOT_KEYS = 20_000
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def checkpointed(table: DataFrame) -> DataFrame:
     """Compute the table once into the shared folder, where it outlives any executor."""
@@ -23,11 +25,25 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def measured(table: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint the table and evaluate the named aggregates in the same pass."""
+def written(table: DataFrame) -> DataFrame:
+    """As `checkpointed`, but as Parquet, for a table that a loop joins back to its own source.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply such estimates, so in a
+    loop the number of their digits doubles with each turn until planning stalls. Files have a real
+    size.
+    """
+    path = fresh_folder(table.sparkSession, "step")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def measured(
+    table: DataFrame, store: Store = checkpointed, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store the table and evaluate the named aggregates in the same pass."""
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return checkpointed(table.observe(observation, *named)), observation.get
+    return store(table.observe(observation, *named)), observation.get
 
 
 def row_bytes(*columns: str) -> Column:
@@ -45,9 +61,11 @@ class Lookup:
     measures: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str], **aggregates: Column) -> Lookup:
-        """Checkpoint and size ``table``; further ``aggregates`` end up in ``measures``."""
-        stored, measures = measured(table, size=F.sum(row_bytes(*table.columns)), **aggregates)
+    def of(
+        cls, table: DataFrame, keys: Sequence[str], store: Store = checkpointed, /, **extra: Column
+    ) -> Lookup:
+        """Store and size ``table``; the ``extra`` aggregates end up in ``measures``."""
+        stored, measures = measured(table, store, size=F.sum(row_bytes(*table.columns)), **extra)
         return cls(stored, keys, measures["size"] or 0, measures)
 
     @property

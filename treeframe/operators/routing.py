@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from treeframe.functions import paths
-from treeframe.functions.columns import computed_once
+from treeframe.functions.columns import computed_once, constant
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.rules import INNER, LEAF, OPEN
 from treeframe.operators.schema import Schema
