@@ -1 +1 @@
-"""Column expressions, all built from Spark's own functions."""
+"""Spark SQL expressions, all made of built-in functions."""

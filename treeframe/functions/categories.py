@@ -2,38 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from treeframe.functions.columns import ColumnOrName, as_column
+from treeframe.functions.sql import Sql, constant, literal
 
 MISSING = "?"
 UNDECLARED = -1
 
 
-def as_category(column: ColumnOrName) -> Column:
-    """Any atomic value as text, with null as the category ``?``."""
-    return F.coalesce(as_column(column).cast("string"), F.lit(MISSING))
+def as_text(value: Sql) -> Sql:
+    """Any atomic value as text: decimal digits, ``true`` or ``false``, and null for null."""
+    return f"CAST({value} AS string)"
 
 
-def position_in(values: Column, value: Column) -> Column:
+def as_category(value: Sql) -> Sql:
+    """As `as_text`, with null as the category ``?``."""
+    return f"coalesce({as_text(value)}, {literal(MISSING)})"
+
+
+def position_in(values: Sql, value: Sql) -> Sql:
     """The value's position from 0 in a list, or ``UNDECLARED`` if it is null or not listed."""
-    return F.coalesce(F.array_position(values, value).cast("int") - 1, F.lit(UNDECLARED))
+    return f"coalesce(CAST(array_position({values}, {value}) AS int) - 1, {UNDECLARED})"
+
+
+def name_at(names: Sequence[str | None], index: Sql = "attr_idx") -> Sql:
+    """The name at that index of a list."""
+    return f"get({constant(names, 'array<string>')}, {index})"
 
 
-def split_fields(text: ColumnOrName) -> Column:
+def split_fields(text: Sql) -> Sql:
     """The pieces between commas, without empty last ones. Nothing is unquoted or trimmed."""
-    kept = F.rtrim(text, F.lit(","))
-    return F.when(kept != "", F.split(kept, ",")).otherwise(F.array())
+    # Trimming walks the whole text, so it is kept off the usual line, which needs none.
+    trimmed = f"trim(TRAILING ',' FROM {text})"
+    return f"""CASE WHEN {text} <> '' AND NOT endswith({text}, ',') THEN split({text}, ',')
+                    WHEN {trimmed} <> '' THEN split({trimmed}, ',')
+                    ELSE array() END"""
 
 
-def as_field(column: ColumnOrName) -> Column:
+def as_field(text: Sql) -> Sql:
     """Text made safe for the unquoted file format: separators and emptiness become ``_``."""
-    text = as_column(column)
-    return F.when(text == "", "_").otherwise(F.regexp_replace(text, "[ ,:\r\n]", "_"))
+    return rf"if({text} = '', '_', translate({text}, ' ,:\r\n', '_____'))"
 
 
-def finite(column: ColumnOrName) -> Column:
+def finite(number: Sql) -> Sql:
     """The value as a double, null if it is NaN or infinite."""
-    number = as_column(column).cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    return f"if(abs(double({number})) < double('Infinity'), double({number}), NULL)"

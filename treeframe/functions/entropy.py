@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from treeframe.functions.columns import ColumnOrName, as_column
+from treeframe.functions.sql import Sql
 
 # Scores this close count as equal, so that the order of a floating-point sum never picks a split.
 TIE_TOLERANCE = 1e-10
@@ -13,23 +10,22 @@ TIE_TOLERANCE = 1e-10
 NOISE_FLOOR = 1e-9
 
 
-def xlog2(amount: ColumnOrName) -> Column:
+def xlog2(amount: Sql) -> Sql:
     """``x * log2(x)``, continued to 0 at 0."""
-    amount = as_column(amount)
-    return F.when(amount > 0, amount * F.log2(amount)).otherwise(0.0)
+    return f"coalesce(({amount}) * log2({amount}), 0D)"
 
 
-def entropy(amount: ColumnOrName) -> Column:
+def entropy(amount: Sql) -> Sql:
     """Aggregate: the entropy in bits of a group whose rows each give one outcome's amount."""
-    size = F.sum(amount)
-    return (xlog2(size) - F.sum(xlog2(amount))) / size
+    size = f"sum({amount})"
+    return f"({xlog2(size)} - sum({xlog2(amount)})) / {size}"
 
 
-def denoised(*names: str) -> dict[str, Column]:
-    """The named columns with floating-point residue set to 0, for ``withColumns``."""
-    return {name: F.when(F.abs(name) < NOISE_FLOOR, 0.0).otherwise(F.col(name)) for name in names}
+def denoised(*columns: str) -> dict[str, Sql]:
+    """The named columns with floating-point residue set to 0."""
+    return {name: f"if(abs({name}) < {NOISE_FLOOR}, 0D, {name})" for name in columns}
 
 
-def commonest(label: ColumnOrName = "label", amount: ColumnOrName = "n") -> Column:
+def commonest(label: Sql = "label", amount: Sql = "n") -> Sql:
     """Aggregate: the label with the largest amount; ties go to the greatest text."""
-    return F.max(F.struct(amount, as_column(label).alias("winner")))["winner"]
+    return f"max(struct({amount} AS amount, {label} AS winner)).winner"

@@ -1,57 +1,45 @@
 """Node paths: the branch positions from the root joined by dots, such as ``2.0.1``.
 
 The path is a node's key within its tree. Unlike a numeric id it cannot overflow, and every
-ancestor's key is a prefix of it.
+ancestor's key is a prefix of it. The root's path is the empty string.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from treeframe.functions.sql import Sql
 
-from treeframe.functions.columns import ColumnOrName, as_column
 
-ROOT = ""
-
-
-def positions(path: ColumnOrName) -> Column:
+def positions(path: Sql) -> Sql:
     """The path as an array of integers. Sorting by it gives depth-first order."""
-    path = as_column(path)
-    return F.when(path == ROOT, F.array()).otherwise(F.split(path, r"\.").cast("array<int>"))
+    return rf"if({path} = '', array(), CAST(split({path}, r'\.') AS array<int>))"
 
 
-def depth(path: ColumnOrName) -> Column:
+def depth(path: Sql) -> Sql:
     """The number of branches between the root and the node."""
-    path = as_column(path)
-    return F.when(path == ROOT, 0).otherwise(F.size(F.split(path, r"\.")))
+    return f"if({path} = '', 0, length({path}) - length(replace({path}, '.')) + 1)"
 
 
-def child(path: ColumnOrName, position: ColumnOrName) -> Column:
+def child(path: Sql, position: Sql) -> Sql:
     """The path of the child at ``position``, or of the node itself if that is null."""
-    path = as_column(path)
-    return F.concat_ws(".", F.when(path != ROOT, path), as_column(position).cast("string"))
+    return f"concat_ws('.', if({path} = '', NULL, {path}), CAST({position} AS string))"
 
 
-def ancestor(path: ColumnOrName, at_depth: Column | int) -> Column:
+def ancestor(path: Sql, at_depth: Sql | int) -> Sql:
     """The path of the ancestor at the given depth; a shallower node is returned as it is."""
-    return F.call_function("substring_index", as_column(path), F.lit("."), F.lit(at_depth))
+    return f"substring_index({path}, '.', {at_depth})"
 
 
-def last_position(path: ColumnOrName) -> Column:
+def last_position(path: Sql) -> Sql:
     """The node's position among its siblings, null for the root."""
-    path = as_column(path)
-    return F.when(path != ROOT, F.substring_index(path, ".", -1).cast("int"))
+    return f"if({path} = '', NULL, CAST(substring_index({path}, '.', -1) AS int))"
 
 
-def child_id(parent_id: Column, position: Column, branch_factor: Column) -> Column:
+def child_id(parent_id: Sql, position: Sql, branch_factor: Sql | int) -> Sql:
     """``parent_id * branch_factor + position + 1``, null beyond 64 signed bits."""
-    return F.try_add(F.try_multiply(parent_id, branch_factor), position + 1)
+    return f"try_add(try_multiply({parent_id}, {branch_factor}), {position} + 1)"
 
 
-def node_id(path: ColumnOrName, branch_factor: Column) -> Column:
+def node_id(path: Sql, branch_factor: Sql | int) -> Sql:
     """The node's breadth-first number in a full tree of that branch factor; the root is 0."""
-    return F.aggregate(
-        positions(path),
-        F.lit(0).cast("bigint"),
-        lambda parent_id, position: child_id(parent_id, position, branch_factor),
-    )
+    step = child_id("above", "branch", branch_factor)
+    return f"aggregate({positions(path)}, 0L, (above, branch) -> {step})"

@@ -5,30 +5,24 @@ from __future__ import annotations
 import math
 from itertools import accumulate
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from treeframe.functions.columns import ColumnOrName, as_column
+from treeframe.functions.sql import Sql, listed, literal
 
 _STEPS = 2**32
 # P(X <= k) for a Poisson variable of mean 1, up to where the rest is finer than one step.
 _POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
 
 
-def uniform_draw(seed: int, *identity: ColumnOrName) -> Column:
-    """A number in [0, 1), fixed by the seed and the given columns."""
-    return F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(_STEPS)) / _STEPS
+def uniform_draw(seed: int, *identity: Sql) -> Sql:
+    """A number in [0, 1), fixed by the seed and the given values."""
+    return f"(pmod(xxhash64({seed}, {listed(identity)}), {_STEPS}) / {_STEPS})"
 
 
-def times_resampled(uniform: ColumnOrName) -> Column:
+def times_resampled(uniform: Sql) -> Sql:
     """How often a row occurs in a resample with replacement: Poisson of mean 1."""
-    uniform = as_column(uniform)
-    times = F.when(uniform < _POISSON_CDF[0], 0)
-    for count, bound in enumerate(_POISSON_CDF[1:], start=1):
-        times = times.when(uniform < bound, count)
-    return times.otherwise(len(_POISSON_CDF))
+    cases = (f"WHEN {uniform} < {literal(bound)} THEN {k}" for k, bound in enumerate(_POISSON_CDF))
+    return f"CASE {' '.join(cases)} ELSE {len(_POISSON_CDF)} END"
 
 
-def fold_of(row_id: ColumnOrName, folds: int) -> Column:
+def fold_of(row_id: Sql, folds: int) -> Sql:
     """The row's fold from 0. Copies of a row share their id, and so their fold."""
-    return F.pmod(as_column(row_id), F.lit(folds)).cast("int")
+    return f"CAST(pmod({row_id}, {folds}) AS int)"

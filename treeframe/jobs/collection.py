@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from treeframe.operators.examples import check_lines, collapse, sift
+from treeframe.functions.sql import Sql, aggregate, derive
+from treeframe.operators.examples import collapse, sift
 from treeframe.operators.growth import grow
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.rendering import report_lines
 from treeframe.operators.schema import Schemas
 from treeframe.operators.trees import complete
+from treeframe.operators.validation import check_lines
+from treeframe.session import concurrently
 from treeframe.sources.batches import AppendTable
 from treeframe.sources.tables import save_table
 
@@ -24,15 +26,20 @@ def train_collection(lines: DataFrame, schemas: Schemas, output_path: str) -> Da
     """
     keys = schemas.keys
     sifted = sift(check_lines(lines, schemas), keys, lines.drop(*keys).columns)
-    grown = grow(sifted.examples, keys, wanted=schemas.headers.where("sound"))
-    nodes = save_table(complete(grown, schemas), f"{output_path}/nodes")
-    save_table(report_lines(nodes, keys), f"{output_path}/reports")
 
-    quarantine = save_table(sifted.rejected, f"{output_path}/quarantine")
-    missing = quarantine.where(F.col("status") == "no_header").select(*keys, "status").distinct()
-    unsound = schemas.headers.where(~F.col("sound")).select(*keys, F.lit("bad_header"))
-    save_table(missing.union(unsound), f"{output_path}/skipped")
-    return nodes
+    def store_trees() -> DataFrame:
+        grown = grow(sifted.examples, keys, wanted=schemas.headers.where("sound"))
+        nodes = save_table(complete(grown, schemas), f"{output_path}/nodes")
+        save_table(report_lines(nodes, keys), f"{output_path}/reports")
+        return nodes
+
+    def store_rejections() -> None:
+        quarantine = save_table(sifted.rejected, f"{output_path}/quarantine")
+        missing = quarantine.where("status = 'no_header'").select(*keys, "status").distinct()
+        unsound = derive(schemas.headers.where("NOT sound").select(*keys), status="'bad_header'")
+        save_table(missing.union(unsound), f"{output_path}/skipped")
+
+    return concurrently(lines.sparkSession, store_trees, store_rejections)[0]
 
 
 class TreeStore:
@@ -46,7 +53,7 @@ class TreeStore:
         self._runs = AppendTable(spark, path)
         self._schemas = schemas
 
-    def retrain(self, run_no: int, lines: DataFrame, is_new: Column | None = None) -> None:
+    def retrain(self, run_no: int, lines: DataFrame, is_new: Sql | None = None) -> None:
         """Retrain, on all their lines, the datasets with a valid line for which ``is_new`` holds.
 
         Without ``is_new`` every dataset is trained. Repeating a run changes nothing.
@@ -60,12 +67,11 @@ class TreeStore:
             lines = Lookup.of(arrivals.select(*keys).distinct(), keys).join(lines, "left_semi")
         examples = collapse(check_lines(lines, self._schemas).where("valid"), keys)
         nodes = complete(grow(examples, keys), self._schemas)
-        self._runs.append(batch, nodes.withColumn("run_no", F.lit(run_no)))
+        self._runs.append(batch, derive(nodes, run_no=str(run_no)))
 
     def nodes(self) -> DataFrame:
         """The nodes of every dataset's current tree, with the ``run_no`` that wrote it."""
         keys = self._schemas.keys
         history = self._runs.read()
-        roots = history.where(F.col("depth") == 0)
-        current = roots.groupBy(*keys).agg(F.max("run_no").alias("run_no"))
+        current = aggregate(history.where("depth = 0"), keys, run_no="max(run_no)")
         return Lookup.of(current, [*keys, "run_no"]).join(history, "left_semi")

@@ -7,12 +7,13 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from treeframe.model import Model
-from treeframe.operators.examples import check_lines, invalid_rows_error, sift
+from treeframe.operators.examples import sift
 from treeframe.operators.routing import Router, leaf_label, outcome
 from treeframe.operators.rules import FULL_GROWTH, GrowthRules
+from treeframe.operators.validation import check_lines, invalid_rows_error
+from treeframe.session import concurrently
 from treeframe.sources.headers import schema_from_header
 from treeframe.sources.tables import save_table
 from treeframe.sources.textfiles import read_files, read_lines, write_ordered_lines
@@ -62,22 +63,18 @@ def train_from_files(
         training_seconds=time.perf_counter() - started,
     )
 
-    save_table(sifted.rejected, run.quarantine_path)
-    write_ordered_lines(model.report(), run.report_path)
+    concurrently(
+        spark,
+        lambda: save_table(sifted.rejected, run.quarantine_path),
+        lambda: write_ordered_lines(model.report(), run.report_path),
+    )
     return run
 
 
 def label_files(spark: SparkSession, model: Model, data_path: str) -> DataFrame:
     """Every line of the data files with its ``outcome`` and ``prediction``; no class is needed."""
     lines = check_lines(read_lines(spark, data_path), model.schema)
-    return (
-        Router(model.nodes, model.schema)
-        .route(lines)
-        .select(
-            "file_name",
-            "line",
-            F.col("node.path").alias("path"),
-            outcome().alias("outcome"),
-            leaf_label().alias("prediction"),
-        )
+    routed = Router(model.nodes, model.schema).route(lines)
+    return routed.selectExpr(
+        "file_name", "line", "node.path", f"{outcome()} AS outcome", f"{leaf_label()} AS prediction"
     )

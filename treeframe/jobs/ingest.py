@@ -5,11 +5,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from treeframe.operators.examples import attribute_text, check_lines
-from treeframe.operators.lookup import checkpointed
+from treeframe.functions.sql import literal
 from treeframe.operators.schema import Schemas
+from treeframe.operators.validation import ATTRIBUTE_TEXT, check_lines
+from treeframe.session import concurrently
 from treeframe.sources.batches import AppendTable
 
 LINE_ID = ["file_id", "line_no"]
@@ -30,23 +30,33 @@ class ExampleStore:
 
         A load that is repeated, overlaps an earlier one or was cut short adds only what is missing.
         """
-        valid = F.col("valid")
         origin = [*LINE_ID, *schemas.keys]
-        example = F.struct("features", attribute_text().alias("feature_text"), "label")
-        checked = checkpointed(
-            check_lines(self._unseen(lines.select(*origin, "line").distinct()), schemas).select(
-                *origin,
-                F.when(valid, example).alias("example"),
-                F.when(~valid, F.struct("line", "status", "bad_idx")).alias("rejection"),
-            )
-        )
+        checked = check_lines(self._unseen(lines.select(*origin, "line").distinct()), schemas)
+        parted = checked.selectExpr(
+            *origin,
+            "valid",
+            "if(valid, features, NULL) AS features",
+            f"if(valid, {ATTRIBUTE_TEXT}, NULL) AS feature_text",
+            "if(valid, label, NULL) AS label",
+            "if(valid, NULL, line) AS line",
+            "status",
+            "bad_idx",
+        ).persist()
+        loaded = parted.where("valid").select(*origin, "features", "feature_text", "label")
+        rejected = parted.where("NOT valid").select(*origin, "line", "status", "bad_idx")
         batch = uuid.uuid4().hex
-        for table, part in ((self.examples, "example"), (self.quarantine, "rejection")):
-            table.append(batch, checked.dropna(subset=part).select(*origin, f"{part}.*"))
+        try:
+            concurrently(
+                lines.sparkSession,
+                lambda: self.examples.append(batch, loaded),
+                lambda: self.quarantine.append(batch, rejected),
+            )
+        finally:
+            parted.unpersist()
 
     def outcomes(self) -> DataFrame:
         """Both tables as one, where ``status`` is ``loaded`` or the reason for quarantine."""
-        loaded = self.examples.read().withColumn("status", F.lit("loaded"))
+        loaded = self.examples.read().selectExpr("*", "'loaded' AS status")
         return loaded.unionByName(self.quarantine.read(), allowMissingColumns=True)
 
     def _unseen(self, lines: DataFrame) -> DataFrame:
@@ -54,8 +64,8 @@ class ExampleStore:
         if not filled:
             return lines
         # The range lets Parquet statistics skip the stored files that cannot match.
-        first, last = lines.agg(F.min("file_id"), F.max("file_id")).first()
+        first, last = map(literal, lines.selectExpr("min(file_id)", "max(file_id)").first())
         for table in filled:
-            nearby = table.read().where(F.col("file_id").between(first, last))
+            nearby = table.read().where(f"file_id BETWEEN {first} AND {last}")
             lines = lines.join(nearby, LINE_ID, "left_anti")
         return lines

@@ -6,13 +6,13 @@ The archive is a table of ``report_id, dataset_id, written_at, file_text``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from treeframe.functions.categories import position_in, split_fields
-from treeframe.functions.columns import computed_once
+from treeframe.functions.sql import aggregate, derive, listed, once, quoted
 from treeframe.operators.ordering import number_rows
 from treeframe.operators.routing import Router, leaf_label
 from treeframe.operators.schema import Schemas
+from treeframe.session import concurrently
 from treeframe.sources.reports import report_nodes, report_rules, split_reports
 from treeframe.sources.tables import save_table
 
@@ -22,9 +22,13 @@ _AGE = ["written_at", "report_id"]
 def import_reports(archive: DataFrame, output_path: str) -> DataFrame:
     """Write the ``nodes`` of complete reports and list the ``rejected`` ones; return the nodes."""
     reports = split_reports(archive)
-    rejected = reports.where(F.col("body").isNull()).drop("body")
-    save_table(rejected, f"{output_path}/rejected")
-    return save_table(report_nodes(reports, ["report_id", "dataset_id"]), f"{output_path}/nodes")
+    nodes = report_nodes(reports, ["report_id", "dataset_id"])
+    rejected = reports.where("body IS NULL").drop("body")
+    return concurrently(
+        archive.sparkSession,
+        lambda: save_table(nodes, f"{output_path}/nodes"),
+        lambda: save_table(rejected, f"{output_path}/rejected"),
+    )[0]
 
 
 def score_from_reports(lines: DataFrame, archive: DataFrame, schemas: Schemas) -> DataFrame:
@@ -33,53 +37,40 @@ def score_from_reports(lines: DataFrame, archive: DataFrame, schemas: Schemas) -
     Lines are matched to branches by text, so they need not be valid under today's header. Those
     of a dataset without a sound header or a complete report are left out.
     """
-    newest = (
-        _complete_reports(archive)
-        .groupBy("dataset_id")
-        .agg(F.max_by(F.struct("report_id", "body"), F.struct(*_AGE)).alias("newest"))
-        .select("dataset_id", "newest.*")
-    )
-    nodes = (
-        schemas.attach(report_nodes(newest, ["dataset_id", "report_id"]))
-        .where("sound")
-        .withColumn("split_attr_idx", position_in(F.col("names"), F.col("split_attr")))
-    )
+    latest = f"max_by(struct(report_id, body), struct({listed(_AGE)}))"
+    newest = aggregate(_complete_reports(archive), ["dataset_id"], newest=latest)
+    nodes = report_nodes(newest.select("dataset_id", "newest.*"), ["dataset_id", "report_id"])
+    named = schemas.attach(nodes).where("sound")
+    indexed = derive(named, split_attr_idx=position_in("names", "split_attr"))
     # Each tree came out of one row of the archive, so it is known to fit one.
-    router = Router(nodes, None, ["dataset_id"], ["report_id"])
-    return (
-        router.route(lines.withColumn("features", computed_once(split_fields("line"))))
-        .where(F.col("node").isNotNull())
-        .select(*lines.columns, "node.report_id", leaf_label().alias("prediction"))
+    router = Router(indexed, None, ["dataset_id"], ["report_id"])
+    routed = router.route(derive(lines, features=once(split_fields("line"))))
+    return routed.where("node IS NOT NULL").selectExpr(
+        *map(quoted, lines.columns), "node.report_id", f"{leaf_label()} AS prediction"
     )
 
 
 def diff_reports(archive: DataFrame) -> DataFrame:
     """For each complete report with a predecessor, the rules kept, added and removed since."""
     numbered = number_rows(_complete_reports(archive), ["dataset_id"], _AGE, "turn")
-    # Each report is parsed once, then meets its predecessor in one group and its successor in another.
-    report = F.struct("report_id", "root_attr", "rules")
-    is_current = F.col("meeting") == F.col("turn")
-    pairs = (
-        report_rules(numbered)
-        .withColumn("meeting", F.explode(F.array("turn", F.col("turn") + 1)))
-        .groupBy("dataset_id", "meeting")
-        .agg(
-            F.first(F.when(is_current, report), ignorenulls=True).alias("current"),
-            F.first(F.when(~is_current, report), ignorenulls=True).alias("previous"),
-        )
-        .where(F.col("current").isNotNull() & F.col("previous").isNotNull())
+    # A report is parsed once, then meets its predecessor in one group and its successor in another.
+    report = "struct(report_id, root_attr, rules)"
+    pairs = aggregate(
+        derive(report_rules(numbered), meeting="explode(array(turn, turn + 1))"),
+        ["dataset_id", "meeting"],
+        newer=f"first(if(turn = meeting, {report}, NULL)) IGNORE NULLS",
+        older=f"first(if(turn < meeting, {report}, NULL)) IGNORE NULLS",
     )
-    kept = F.size(F.array_intersect("current.rules", "previous.rules")).cast("bigint")
-    return pairs.withColumn("n_kept", kept).select(
-        "current.report_id",
+    return pairs.where("newer IS NOT NULL AND older IS NOT NULL").selectExpr(
+        "newer.report_id",
         "dataset_id",
-        F.col("previous.report_id").alias("previous_id"),
-        "n_kept",
-        (F.size("current.rules") - F.col("n_kept")).alias("n_added"),
-        (F.size("previous.rules") - F.col("n_kept")).alias("n_removed"),
-        (~F.col("current.root_attr").eqNullSafe(F.col("previous.root_attr"))).alias("root_changed"),
+        "older.report_id AS previous_id",
+        "bigint(size(array_intersect(newer.rules, older.rules))) AS n_kept",
+        "size(newer.rules) - n_kept AS n_added",
+        "size(older.rules) - n_kept AS n_removed",
+        "NOT newer.root_attr <=> older.root_attr AS root_changed",
     )
 
 
 def _complete_reports(archive: DataFrame) -> DataFrame:
-    return split_reports(archive).where(F.col("body").isNotNull())
+    return split_reports(archive).where("body IS NOT NULL")

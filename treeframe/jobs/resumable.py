@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from treeframe.functions.sql import constant, derive
 from treeframe.operators.counts import contingency
-from treeframe.operators.lookup import Lookup, checkpointed
+from treeframe.operators.lookup import Lookup
 from treeframe.operators.routing import frontier_rows
-from treeframe.operators.rules import INNER, LEAF, OPEN
 from treeframe.operators.schema import Schema
 from treeframe.operators.splits import decide, descend, expand
+from treeframe.operators.staging import checkpointed
 from treeframe.operators.trees import with_used
 from treeframe.sources.batches import AppendTable
 
-_SAVED = ("path", "depth", "kind", "used", "edge_attr_idx", "split_attr_idx", "label")
+_SAVED = ("path", "depth", "kind", "used", "split_attr_idx", "open_branches", "label")
 
 
 class ResumableTraining:
@@ -36,9 +36,9 @@ class ResumableTraining:
 
     def begin(self, nodes: DataFrame) -> None:
         """Save the trees to start from, unless the folder already holds some."""
-        start = with_used(nodes, self._schema, self._keys).select(*self._keys, *_SAVED)
-        no_branches = F.lit(None).cast("array<int>")
-        self._levels.append("start", start.withColumn("open_branches", no_branches))
+        start = with_used(nodes, self._schema, self._keys)
+        saved = derive(start, open_branches=constant(None, "array<int>"))
+        self._levels.append("start", saved.select(*self._keys, *_SAVED))
 
     def levels_done(self) -> int:
         """How many levels have been saved since `begin`."""
@@ -46,45 +46,52 @@ class ResumableTraining:
 
     def nodes(self) -> DataFrame:
         """The trees as last saved."""
-        closed = self._levels.read().where(F.col("kind") != OPEN)
-        return closed.unionByName(self._frontier()).drop("open_branches")
+        closed = self._levels.read().where("kind <> 'open'")
+        return closed.union(self._frontier()).drop("open_branches")
 
     def run(self, examples: DataFrame, max_levels: int | None = None) -> bool:
-        """Grow the open nodes from the saved state, by all levels or by ``max_levels``.
+        """Grow the open nodes from the saved state, by all levels or by at most ``max_levels``.
 
         Returns whether the trees are finished.
         """
-        node = [*self._keys, "path"]
-        columns = [*node, "used", "features", "label", "n"]
-        rows, grown = None, 0
-        while not self._frontier().isEmpty():
-            if grown == max_levels:
-                return False
-            if rows is None:
-                rows = frontier_rows(examples, self.nodes(), self._schema, self._keys)
-            else:
-                rows = self._follow_last_level(rows)
+        frontier = self._frontier()
+        if frontier.isEmpty():
+            return True
+        columns = [*self._keys, "path", "used", "features", "label", "n"]
+        rows = frontier_rows(examples, self.nodes(), self._schema, self._keys)
+        # A node has at most one level to go for each attribute, so the loop ends by returning.
+        for _ in range(self._schema.width if max_levels is None else max_levels):
             rows = checkpointed(rows.select(*columns))
-            self._levels.append(f"level-{self.levels_done() + 1}", self._next_level(rows))
-            grown += 1
-        return True
+            level = self._commit(self._next_level(frontier, rows))
+            if not level.measures["n_open"]:
+                return True
+            frontier = level.table.where("kind = 'open'")
+            moves = level.table.where("size(open_branches) > 0").select(
+                *level.keys, "split_attr_idx", "open_branches"
+            )
+            moved = descend(Lookup(moves, level.keys, level.size_bytes).join(rows))
+            rows = moved.where("array_contains(open_branches, position)")
+        return False
 
     def _frontier(self) -> DataFrame:
-        return self._levels.read_last().where(F.col("kind") == OPEN)
-
-    def _next_level(self, rows: DataFrame) -> DataFrame:
-        decided = decide(self._frontier(), contingency(rows, [*self._keys, "path"]), self._keys)
-        width, depth = self._schema.width, F.col("depth")
-        of_child = F.when((F.col("n_classes") > 1) & (depth < width), OPEN).otherwise(LEAF)
-        mixed = F.filter("children", lambda child: child["n_classes"] > 1)["value"]
-        return (
-            expand(decided, self._schema, self._keys, with_parents=True)
-            .withColumn("kind", F.coalesce("kind", of_child))
-            .select(*self._keys, *_SAVED, F.when(depth + 1 < width, mixed).alias("open_branches"))
+        return self._levels.read(self._levels.batches()[-1]).where("kind = 'open'")
+
+    def _next_level(self, frontier: DataFrame, rows: DataFrame) -> DataFrame:
+        decided = decide(frontier, contingency(rows, [*self._keys, "path"]), self._keys)
+        width = self._schema.width
+        mixed = "filter(children, child -> child.n_classes > 1).value"
+        level = derive(
+            expand(decided, self._schema, self._keys, with_parents=True),
+            kind=f"if(n_classes <= 1 OR depth = {width}, 'leaf', kind)",
+            open_branches=f"if(depth + 1 < {width}, {mixed}, NULL)",
         )
+        return level.select(*self._keys, *_SAVED)
 
-    def _follow_last_level(self, rows: DataFrame) -> DataFrame:
-        node = [*self._keys, "path"]
-        splits = self._levels.read_last().where(F.col("kind") == INNER)
-        moves = Lookup.of(splits.select(*node, "split_attr_idx", "open_branches"), node)
-        return descend(moves.join(rows)).where(F.array_contains("open_branches", F.col("position")))
+    def _commit(self, level: DataFrame) -> Lookup:
+        batch = f"level-{self.levels_done() + 1}"
+
+        def append(table: DataFrame) -> DataFrame:
+            self._levels.append(batch, table)
+            return self._levels.read(batch)
+
+        return Lookup.of(level, [*self._keys, "path"], append, n_open="count_if(kind = 'open')")

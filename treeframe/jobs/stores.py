@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from treeframe.functions.columns import period_start
+from treeframe.functions.sql import Sql, aggregate, derive, listed, period_start, quoted
 from treeframe.operators.counts import contingency, merge_counts
 from treeframe.operators.domains import extend_domains
 from treeframe.operators.prediction import Predictor
 from treeframe.sources.batches import AppendTable, SnapshotTable
 
 
-def monthly_batches(rows: DataFrame, timestamp: str) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a table into named batches by calendar month, oldest first, for backfilling a store.
+def monthly_batches(rows: DataFrame, timestamp: str) -> dict[str, Sql]:
+    """A name and a filter for each calendar month of a non-null timestamp, oldest first.
 
-    A table without rows gives one empty batch, so that the store still comes into being.
+    A table without rows gives one empty batch, so that a store filled from it still exists.
     """
-    month = period_start(timestamp, "month")
-    months = [row[0] for row in rows.select(month.alias("month")).distinct().collect()]
-    for start in sorted(months, key=str) or [None]:
-        yield str(start), rows.where(month.eqNullSafe(start))
+    column = quoted(timestamp)
+    months = rows.selectExpr(f"string({period_start(column, 'month')})").distinct().collect()
+    filters = {
+        start: f"{column} >= DATE '{start}' AND {column} < add_months(DATE '{start}', 1)"
+        for (start,) in sorted(months)
+    }
+    return filters or {"empty": "false"}
 
 
 class CountStore:
@@ -34,7 +36,7 @@ class CountStore:
 
     def add(self, batch: str, rows: DataFrame) -> None:
         """Add the counts of rows with ``features`` and ``label``, unless the batch is in."""
-        counts = contingency(rows, self._by).withColumn("n_batches", F.lit(1).cast("bigint"))
+        counts = derive(contingency(rows, self._by), n_batches="1L")
         self._table.update(batch, lambda stored: merge_counts(stored, counts, ["n", "n_batches"]))
 
     def read(self) -> DataFrame:
@@ -51,13 +53,13 @@ class DomainStore:
 
     def declare(self, domains: DataFrame) -> None:
         """Store the declared domains, unless that was done before."""
-        self._table.append("declared", domains.withColumn("is_new", F.lit(False)))
+        self._table.append("declared", derive(domains, is_new="false"))
 
     def extend(self, checked: DataFrame, min_rows: int = 3) -> None:
         """Add the undeclared values that at least ``min_rows`` checked lines hold, once each."""
         new = extend_domains(self.read(), checked, self._keys, min_rows)
         batch = f"extension-{len(self._table.batches())}"
-        self._table.append(batch, new.withColumn("is_new", F.lit(True)))
+        self._table.append(batch, derive(new, is_new="true"))
 
     def read(self) -> DataFrame:
         """The domain table, with ``is_new`` on the values that no header declares."""
@@ -86,11 +88,11 @@ class PredictionStore:
 
         def merge(stored: DataFrame | None) -> DataFrame:
             versions = scored if stored is None else scored.unionByName(stored)
-            newest = F.max_by(F.struct(*self._state), "revision").alias("newest")
-            return versions.groupBy(self._key).agg(newest).select(self._key, "newest.*")
+            newest = f"max_by(struct({listed(map(quoted, self._state))}), revision)"
+            return aggregate(versions, [self._key], newest=newest).select(self._key, "newest.*")
 
         self._table.update(batch, merge)
 
     def read(self) -> DataFrame:
         """One row per entity that is not withdrawn."""
-        return self._table.read().where(~F.col("withdrawn")).drop("withdrawn")
+        return self._table.read().where("NOT withdrawn").drop("withdrawn")

@@ -6,17 +6,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from treeframe.functions.categories import as_category
+from treeframe.functions.sql import derive, quoted
 from treeframe.operators.domains import select_roles
-from treeframe.operators.examples import check_rows, derive_examples, invalid_rows_error, sift
+from treeframe.operators.examples import Examples, derive_examples, sift
 from treeframe.operators.growth import grow
 from treeframe.operators.prediction import Predictor
 from treeframe.operators.rendering import render, report_lines
 from treeframe.operators.rules import FULL_GROWTH, GrowthRules
 from treeframe.operators.schema import Schema
 from treeframe.operators.trees import complete
+from treeframe.operators.validation import check_rows, invalid_rows_error
+from treeframe.session import concurrently
 from treeframe.sources.tables import save_table
 
 
@@ -31,14 +33,13 @@ class Model:
     @classmethod
     def grow(
         cls,
-        examples: DataFrame,
+        examples: Examples,
         schema: Schema,
         keys: Sequence[str] = (),
         rules: GrowthRules = FULL_GROWTH,
     ) -> Model:
-        """Learn from an example table. Examples with a null key belong to no tree."""
-        keyed = examples.dropna(subset=list(keys)) if keys else examples
-        return cls(complete(grow(keyed, keys, rules), schema), schema, tuple(keys))
+        """Learn from examples. Those with a null key belong to no tree."""
+        return cls(complete(grow(examples, keys, rules), schema), schema, tuple(keys))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Model:
@@ -49,10 +50,14 @@ class Model:
 
     def save(self, path: str) -> Model:
         """Write the tables ``domains`` and ``nodes`` to a new folder; the result reads them."""
-        node = [*self.keys, "path"]
-        ordered = self.nodes.select(*node, *self.nodes.drop(*node).columns)
-        save_table(self.schema.domains(self.nodes.sparkSession), f"{path}/domains")
-        return Model(save_table(ordered, f"{path}/nodes"), self.schema, self.keys)
+        spark = self.nodes.sparkSession
+        keys_first = dict.fromkeys([*self.keys, "path", *self.nodes.columns])
+        nodes, _ = concurrently(
+            spark,
+            lambda: save_table(self.nodes.selectExpr(*map(quoted, keys_first)), f"{path}/nodes"),
+            lambda: save_table(self.schema.domains(spark), f"{path}/domains"),
+        )
+        return Model(nodes, self.schema, self.keys)
 
     def predict(self, rows: DataFrame, nulls_as_category: bool = False) -> DataFrame:
         """Add ``path``, ``outcome`` and ``prediction`` to every row.
@@ -60,7 +65,8 @@ class Model:
         ``nulls_as_category`` first reads the attributes as `fit_table` does, null as ``?``.
         """
         if nulls_as_category:
-            rows = rows.withColumns({name: as_category(name) for name in self.schema.attributes})
+            names = self.schema.attributes
+            rows = derive(rows, **{name: as_category(quoted(name)) for name in names})
         return Predictor(self.nodes, self.schema, self.keys).predict(rows)
 
     def render(self) -> DataFrame:
@@ -82,11 +88,11 @@ def fit(
     """Learn a tree, or one for each value of ``by``, from a table with declared domains.
 
     Rows with a null or undeclared value raise `InvalidRowsError`, unless ``quarantine`` names a
-    new table to write them to.
+    new table to write them to, each as a ``record`` with the reason.
     """
-    checked = check_rows(rows, schema)
-    evidence = [] if quarantine is None else rows.drop(*by).columns
-    sifted = sift(checked, by, evidence)
+    checked = check_rows(derive(rows, _record="struct(*)"), schema)
+    evidence = [] if quarantine is None else ["record"]
+    sifted = sift(derive(checked, record="_record"), by, evidence)
     if quarantine is not None:
         save_table(sifted.rejected, quarantine)
     elif sifted.n_rejected:
@@ -105,6 +111,6 @@ def fit_table(
 
     Attributes are read as text with null as ``?``. Rows without a target are left out.
     """
-    rows = select_roles(table, attributes, target, by).where(F.col("label").isNotNull())
+    rows = select_roles(table, attributes, target, by).where("label IS NOT NULL")
     examples, schema = derive_examples(rows, attributes, by)
     return Model.grow(examples, schema, by, rules)

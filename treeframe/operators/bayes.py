@@ -6,12 +6,12 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from treeframe.functions.columns import computed_once, constant, total
 from treeframe.functions.entropy import TIE_TOLERANCE
-from treeframe.operators.counts import candidates, class_counts, contingency, with_text_features
-from treeframe.operators.lookup import Lookup, checkpointed
+from treeframe.functions.sql import aggregate, derive, listed, literal, quoted, total
+from treeframe.operators.counts import candidates, class_counts, contingency, text_features
+from treeframe.operators.lookup import Lookup
+from treeframe.operators.staging import checkpointed
 
 
 def naive_bayes(
@@ -22,43 +22,33 @@ def naive_bayes(
     Both tables hold category columns. Counts are smoothed by adding one, so a value that training
     never saw is no obstacle. Ties go to the greatest text.
     """
-    counts = checkpointed(contingency(with_text_features(training, attributes)))
-    class_sizes = dict(sorted(class_counts(counts.where(F.col("attr_idx") == 0), []).collect()))
+    counts = checkpointed(contingency(text_features(training, attributes, "label")))
+    class_sizes = dict(class_counts(counts.where("attr_idx = 0"), []).collect())
     if not class_sizes:
-        unknown = F.lit(None)
-        return rows.select(id_column).withColumns(
-            {"prediction": unknown.cast("string"), "probability": unknown.cast("double")}
-        )
-
-    log_counts = (total(F.log1p("n"), F.col("label") == label) for label in class_sizes)
-    sizes = {f"size_{i}": F.count_if(F.col("attr_idx") == i) for i in range(len(attributes))}
-    evidence = Lookup.of(
-        counts.groupBy("attr_idx", "value").agg(F.array(*log_counts).alias("log_counts")),
-        ["attr_idx", "value"],
-        **sizes,
-    )
-    log_scores = [
-        F.coalesce(F.sum(F.col("log_counts")[index]), F.lit(0.0))
-        + (math.log(n) - sum(math.log(n + evidence.measures[size]) for size in sizes))
-        for index, n in enumerate(class_sizes.values())
-    ]
-    scored = (
-        evidence.join(candidates(with_text_features(rows, attributes)), "left")
-        .groupBy(id_column)
-        .agg(F.array(*log_scores).alias("log_scores"))
+        return derive(rows.select(id_column), prediction="string(NULL)", probability="double(NULL)")
+
+    cell = ["attr_idx", "value"]
+    log_counts = listed(total("log1p(n)", f"label = {literal(label)}") for label in class_sizes)
+    widths = {f"width_{i}": f"count_if(attr_idx = {i})" for i in range(len(attributes))}
+    evidence = Lookup.of(aggregate(counts, cell, log_counts=f"array({log_counts})"), cell, **widths)
+    log_scores = []
+    for index, n in enumerate(class_sizes.values()):
+        base = math.log(n) - sum(math.log(n + evidence.measures[width]) for width in widths)
+        log_scores.append(f"{literal(base)} + {total(f'log_counts[{index}]')}")
+    scored = aggregate(
+        evidence.join(candidates(text_features(rows, attributes, id_column)), "left"),
+        [id_column],
+        log_scores=f"array({listed(log_scores)})",
     )
 
-    # Relative to the best class, so that a product of many small shares cannot underflow.
-    odds = F.transform("log_scores", lambda score: F.exp(score - F.array_max("log_scores")))
-    all_odds = F.aggregate("odds", F.lit(0.0), lambda so_far, odd: so_far + odd)
-    options = F.arrays_zip(constant(list(class_sizes), "array<string>").alias("label"), "odds")
-    tied = F.filter(options, lambda option: 1 - option["odds"] <= TIE_TOLERANCE * all_odds)
-    return (
-        scored.withColumn("odds", computed_once(odds))
-        .withColumn("best", F.array_max(tied))
-        .select(
-            id_column,
-            F.col("best.label").alias("prediction"),
-            (F.col("best.odds") / all_odds).alias("probability"),
-        )
+    # Odds are taken relative to the best class, so that many small factors cannot underflow.
+    weighed = scored.selectExpr(
+        quoted(id_column),
+        "transform(log_scores, score -> exp(score - array_max(log_scores))) AS odds",
+        "aggregate(odds, 0D, (so_far, own) -> so_far + own) AS all_odds",
+    )
+    options = f"zip_with({literal(list(class_sizes))}, odds, (label, own) -> struct(label, own))"
+    tied = f"filter({options}, entry -> 1 - entry.own <= {TIE_TOLERANCE} * all_odds)"
+    return derive(weighed, best=f"array_max({tied})").selectExpr(
+        quoted(id_column), "best.label AS prediction", "best.own / all_odds AS probability"
     )

@@ -8,18 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from treeframe.functions import paths
-from treeframe.functions.columns import as_column, constant, row_count
+from treeframe.functions.categories import position_in
 from treeframe.functions.entropy import commonest, entropy
+from treeframe.functions.sql import Sql, aggregate, derive, listed, literal, over, quoted, row_count
 from treeframe.operators.schema import AnySchema, Schema
 
 
-def with_text_features(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Add ``features`` as plain text, for statistics that need no domain."""
-    return rows.withColumn("features", F.array(*map(as_column, attributes)))
+def text_features(rows: DataFrame, attributes: Sequence[str], *keep: str) -> DataFrame:
+    """The ``keep`` columns and ``features`` as plain text, for statistics that need no domain."""
+    features = f"array({listed(map(quoted, attributes))}) AS features"
+    return rows.selectExpr(*map(quoted, keep), features)
 
 
 def candidates(rows: DataFrame) -> DataFrame:
@@ -28,21 +29,19 @@ def candidates(rows: DataFrame) -> DataFrame:
     Attributes in the optional ``used`` column are left out. A row that has used them all is
     kept under the last one, so that its node's class totals survive.
     """
-    long = rows.select("*", F.posexplode("features").alias("attr_idx", "value"))
+    long = rows.selectExpr("*", "posexplode(features) AS (attr_idx, value)")
     if "used" not in rows.columns:
         return long
-    attr_idx = F.col("attr_idx")
-    used_last = attr_idx == F.get("used", F.size("features") - 1)
-    return long.where(~F.array_contains("used", attr_idx) | used_last)
+    used_last = "attr_idx = get(used, size(features) - 1)"
+    return long.where(f"NOT array_contains(used, attr_idx) OR {used_last}")
 
 
-def contingency(rows: DataFrame, by: Sequence[str] = (), **extra: Column) -> DataFrame:
+def contingency(rows: DataFrame, by: Sequence[str] = (), **extra: Sql) -> DataFrame:
     """The count table of the rows: ``n``, their ``weight`` if any, and ``extra`` aggregates."""
-    sums = {"n": F.sum(row_count(rows)), **extra}
     if "weight" in rows.columns:
-        sums["weight"] = F.sum("weight")
-    cells = candidates(rows).groupBy(*by, "attr_idx", "value", "label")
-    return cells.agg(*(aggregate.alias(name) for name, aggregate in sums.items()))
+        extra["weight"] = "sum(weight)"
+    cell = [*by, "attr_idx", "value", "label"]
+    return aggregate(candidates(rows), cell, n=f"sum({row_count(rows)})", **extra)
 
 
 def merge_counts(
@@ -52,8 +51,7 @@ def merge_counts(
     if stored is None:
         return batch
     cell = [name for name in batch.columns if name not in amounts]
-    sums = (F.sum(name).alias(name) for name in amounts)
-    return batch.unionByName(stored).groupBy(*cell).agg(*sums)
+    return aggregate(batch.unionByName(stored), cell, **{name: f"sum({name})" for name in amounts})
 
 
 def densify(groups: DataFrame, counts: DataFrame, by: Sequence[str], schema: Schema) -> DataFrame:
@@ -62,82 +60,73 @@ def densify(groups: DataFrame, counts: DataFrame, by: Sequence[str], schema: Sch
     Only the sparse counts are shuffled, one row per group and attribute. The zeros are generated
     after the join.
     """
-    classes = constant(schema.classes, "array<string>")
-    cell = F.col("value").cast("bigint") * len(schema.classes) + F.col("class_idx")
-    seen = (
-        counts.withColumn("class_idx", F.array_position(classes, F.col("label")) - 1)
-        .groupBy(*by, "attr_idx")
-        .agg(F.map_from_entries(F.collect_list(F.struct(cell, "n"))).alias("seen"))
+    classes = literal(schema.classes)
+    cell = f"bigint(value) * {len(schema.classes)} + class_idx"
+    seen = aggregate(
+        derive(counts, class_idx=position_in(classes, "label")),
+        [*by, "attr_idx"],
+        seen=f"map_from_entries(collect_list(struct({cell}, n)))",
     )
-    attributes = F.posexplode(constant(schema.sizes[:-1], "array<int>")).alias("attr_idx", "size")
-    return (
-        groups.select(*by, attributes)
+    grid = (
+        groups.select(*by)
+        .selectExpr("*", f"posexplode({literal(schema.sizes[:-1])}) AS (attr_idx, size)")
         .join(seen, [*by, "attr_idx"], "left")
-        .withColumn("value", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
-        .select("*", F.posexplode(classes).alias("class_idx", "label"))
-        .withColumn("n", F.coalesce(F.try_element_at("seen", cell), F.lit(0)))
-        .select(*by, "attr_idx", "value", "label", "n")
+        .selectExpr("*", "explode(sequence(0, size - 1)) AS value")
+        .selectExpr("*", f"posexplode({classes}) AS (class_idx, label)")
     )
+    filled = derive(grid, n=f"coalesce(try_element_at(seen, {cell}), 0)")
+    return filled.select(*by, "attr_idx", "value", "label", "n")
 
 
 def branch_totals(rows: DataFrame, by: Sequence[str], schema: AnySchema) -> DataFrame:
     """Rows and their ``share`` per group, attribute and declared value, unseen values included."""
-    seen = (
-        candidates(rows)
-        .groupBy(*by, "attr_idx", "value")
-        .agg(F.sum(row_count(rows)).alias("n"))
-        .groupBy(*by, "attr_idx")
-        .agg(F.collect_list(F.struct("value", "n")).alias("seen"), F.sum("n").alias("total"))
-    )
-    declared = F.sequence(F.lit(0), F.get("sizes", "attr_idx") - 1)
-    seen_first = F.array_union("seen.value", declared)
-    branches = (
-        schema.attach(seen)
-        .select("*", F.posexplode(seen_first).alias("slot", "value_idx"))
-        .withColumn("n", F.coalesce(F.get("seen", "slot")["n"], F.lit(0)))
-    )
-    return schema.decode(branches, F.col("attr_idx"), F.col("value_idx"), "value").select(
-        *by, "attr_idx", "value_idx", "value", "n", (F.col("n") / F.col("total")).alias("share")
+    attribute = [*by, "attr_idx"]
+    sizes = aggregate(candidates(rows), [*attribute, "value"], n=f"sum({row_count(rows)})")
+    seen = aggregate(sizes, attribute, seen="collect_list(struct(value, n))", n_rows="sum(n)")
+    seen_first = "array_union(seen.value, sequence(0, sizes[attr_idx] - 1))"
+    branches = schema.attach(seen).selectExpr("*", f"posexplode({seen_first}) AS (slot, value_idx)")
+    return schema.decode(branches, "attr_idx", "value_idx", "value").selectExpr(
+        *map(quoted, attribute),
+        "value_idx",
+        "value",
+        "coalesce(get(seen, slot).n, 0) AS n",
+        "n / n_rows AS share",
     )
 
 
 def class_counts(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows per group and ``label``."""
-    return rows.groupBy(*by, "label").agg(F.sum(row_count(rows)).alias("n"))
+    return aggregate(rows, [*by, "label"], n=f"sum({row_count(rows)})")
 
 
 def class_counts_along_paths(routed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Rows per node and ``label``, counting a routed row at every node on its ``path``."""
     node = [*keys, "path"]
-    on_the_way = (
-        class_counts(routed, node)
-        .withColumn("level", F.explode(F.sequence(F.lit(0), paths.depth("path"))))
-        .withColumn("path", paths.ancestor("path", F.col("level")))
-    )
-    return class_counts(on_the_way, node)
+    levels = derive(class_counts(routed, node), _at=f"explode(sequence(0, {paths.depth('path')}))")
+    return class_counts(derive(levels, path=paths.ancestor("path", "_at")), node)
 
 
 def class_maps(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Class counts as one row per group: ``n_reaching`` in all, and the map ``n_by_class``."""
-    return counts.groupBy(*by).agg(
-        F.sum("n").alias("n_reaching"),
-        F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("n_by_class"),
-    )
+    by_class = "map_from_entries(collect_list(struct(label, n)))"
+    return aggregate(counts, by, n_reaching="sum(n)", n_by_class=by_class)
 
 
 def class_shares(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add each class's ``share`` of its group to class counts."""
-    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*by)))
+    return derive(counts, share=f"n / sum(n) {over(by)}")
 
 
 def class_summary(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of class counts: ``n``, majority ``label``, ``n_label``, classes and entropy."""
-    return counts.groupBy(*by).agg(
-        F.sum("n").alias("n"),
-        commonest().alias("label"),
-        F.max("n").alias("n_label"),
-        F.count("*").cast("int").alias("n_classes"),
-        entropy("n").alias("entropy"),
+    return aggregate(
+        counts,
+        by,
+        n="sum(n)",
+        label=commonest(),
+        n_label="max(n)",
+        n_classes="int(count(*))",
+        entropy=entropy("n"),
     )
 
 
@@ -147,21 +136,18 @@ def summarise_nodes(nodes: DataFrame, counts: DataFrame, keys: Sequence[str] = (
     The node's own label moves to ``stored_label``, and ``changed`` says if the new one differs.
     """
     node = [*keys, "path"]
-    return (
-        nodes.select(*node, F.col("label").alias("stored_label"))
+    summary = (
+        nodes.selectExpr(*map(quoted, node), "label AS stored_label")
         .join(class_summary(counts, node), node, "left")
         .fillna(0, ["n", "n_label", "n_classes", "entropy"])
-        .withColumn("is_pure", F.col("n_classes") <= 1)
-        .withColumn("changed", ~F.col("label").eqNullSafe(F.col("stored_label")))
     )
+    return derive(summary, is_pure="n_classes <= 1", changed="NOT label <=> stored_label")
 
 
 def conflicts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Equal ``features`` with different classes, and the ``n_errors`` any tree makes on them."""
     group = [*keys, "features"]
-    return (
-        class_summary(class_counts(rows, group), group)
-        .where(F.col("n_classes") > 1)
-        .withColumn("n_errors", F.col("n") - F.col("n_label"))
-        .select(*group, "n", "n_classes", "label", "n_errors")
+    mixed = class_summary(class_counts(rows, group), group).where("n_classes > 1")
+    return mixed.selectExpr(
+        *map(quoted, group), "n", "n_classes", "label", "n - n_label AS n_errors"
     )

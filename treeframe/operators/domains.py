@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from treeframe.functions.categories import UNDECLARED, as_category
-from treeframe.functions.columns import as_column, constant
-from treeframe.operators.lookup import measured
+from treeframe.errors import SchemaError
+from treeframe.functions.categories import UNDECLARED, as_category, as_text, name_at
+from treeframe.functions.sql import aggregate, derive, listed, over, quoted
 from treeframe.operators.ordering import number_rows
+from treeframe.operators.staging import measured
 
 DOMAIN_COLUMNS = ("attr_idx", "value_idx", "attr", "is_target", "value")
 
@@ -26,35 +26,37 @@ def select_roles(
 
     A null attribute becomes the category ``?``, while a null target stays null.
     """
-    return table.select(
-        *keep,
-        *(as_category(name).alias(name) for name in attributes),
-        as_column(target).cast("string").alias("label"),
+    if not attributes or {target, "label"} & set(attributes):
+        raise SchemaError("Give at least one attribute, and none that is the target or 'label'")
+    return table.selectExpr(
+        *map(quoted, keep),
+        *(f"{as_category(quoted(name))} AS {quoted(name)}" for name in attributes),
+        f"{as_text(quoted(target))} AS label",
     )
 
 
 def declared_domains(columns: DataFrame) -> DataFrame:
     """The domain table of a schema stored as one row per column with a ``declared`` list."""
-    values = columns.select("*", F.posexplode("declared").alias("value_idx", "value"))
+    values = columns.selectExpr("*", "posexplode(declared) AS (value_idx, value)")
     return values.select(*DOMAIN_COLUMNS)
 
 
 def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``attr_idx, value`` for every non-null value of the columns, in one scan."""
-    texts = F.array(*(as_column(name).cast("string") for name in columns))
-    values = rows.select(F.posexplode(texts).alias("attr_idx", "value"))
-    return values.where(F.col("value").isNotNull()).distinct()
+    texts = listed(as_text(quoted(name)) for name in columns)
+    values = rows.selectExpr(f"posexplode(array({texts})) AS (attr_idx, value)")
+    return values.where("value IS NOT NULL").distinct()
 
 
 def derive_domains(rows: DataFrame, attributes: Sequence[str], target: str = "label") -> DataFrame:
     """The domain table of rows without a header: each column's values in code point order."""
     columns = [*attributes, target]
-    values, found = measured(distinct_values(rows, columns), values=F.count("*"))
-    return number_rows(values, ["attr_idx"], ["value"], "place", found["values"]).select(
+    values, found = measured(distinct_values(rows, columns), size="count(*)")
+    return number_rows(values, ["attr_idx"], ["value"], "place", found["size"]).selectExpr(
         "attr_idx",
-        (F.col("place") - 1).cast("int").alias("value_idx"),
-        F.get(constant(columns, "array<string>"), "attr_idx").alias("attr"),
-        (F.col("attr_idx") == len(attributes)).alias("is_target"),
+        "int(place - 1) AS value_idx",
+        f"{name_at(columns)} AS attr",
+        f"attr_idx = {len(attributes)} AS is_target",
         "value",
     )
 
@@ -62,40 +64,28 @@ def derive_domains(rows: DataFrame, attributes: Sequence[str], target: str = "la
 def cardinality(domains: DataFrame, checked: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per column, the values declared and those seen in valid lines, and the branch factor."""
     column = [*keys, "attr_idx"]
-    seen = checked.where("valid").select(
-        *keys, F.posexplode("positions").alias("attr_idx", "value_idx"), F.lit(True).alias("seen")
-    )
-    return (
-        domains.select(*column, "value_idx", F.lit(False).alias("seen"))
-        .unionByName(seen)
-        .groupBy(*column, "value_idx")
-        .agg(F.bool_or("seen").alias("seen"))
-        .groupBy(*column)
-        .agg(
-            F.count("*").cast("int").alias("n_declared"),
-            F.count_if("seen").cast("int").alias("n_seen"),
-        )
-        .withColumn("branch_factor", F.max("n_declared").over(Window.partitionBy(*keys)))
+    dataset = [quoted(key) for key in keys]
+    mentions = domains.selectExpr(*dataset, "attr_idx", "value_idx", "false AS seen").union(
+        checked.where("valid").selectExpr(*dataset, "posexplode(positions)", "true")
     )
+    values = aggregate(mentions, [*column, "value_idx"], seen="bool_or(seen)")
+    sizes = aggregate(values, column, n_declared="int(count(*))", n_seen="int(count_if(seen))")
+    return derive(sizes, branch_factor=f"max(n_declared) {over(keys)}")
 
 
 def undeclared_fields(checked: DataFrame) -> DataFrame:
-    """A row, with ``attr_idx`` and ``value``, per missing or undeclared field of checked lines."""
-    return (
-        checked.where(~F.col("valid"))
-        .select("*", F.posexplode("positions").alias("attr_idx", "position"))
-        .where(F.col("position") == UNDECLARED)
-        .withColumn("value", F.get("fields", "attr_idx"))
+    """A row, with ``attr_idx, value, attr``, per missing or undeclared field of checked lines."""
+    offenders = (
+        checked.where("NOT valid")
+        .selectExpr("*", "posexplode(positions) AS (attr_idx, _position)")
+        .where(f"_position = {UNDECLARED}")
     )
+    return derive(offenders, value="get(fields, attr_idx)", attr="get(names, attr_idx)")
 
 
 def violations(checked: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Count each value on which strict training would stop; a missing field is a null value."""
-    return (
-        undeclared_fields(checked)
-        .groupBy(*keys, "attr_idx", "value", F.get("names", "attr_idx").alias("attr"))
-        .agg(F.count("*").alias("n"))
-    )
+    return aggregate(undeclared_fields(checked), [*keys, "attr_idx", "value", "attr"], n="count(*)")
 
 
 def extend_domains(
@@ -108,20 +98,12 @@ def extend_domains(
     existing branch is renumbered.
     """
     column = [*keys, "attr_idx"]
-    frequent = (
-        undeclared_fields(checked.where(F.col("status") == "undeclared"))
-        .where((F.col("value") != "") & ~F.col("value").rlike("[ :]"))
-        .groupBy(*column, "value")
-        .count()
-        .where(F.col("count") >= min_rows)
-    )
-    new, found = measured(
-        frequent.join(domains, [*column, "value"], "left_anti"), values=F.count("*")
-    )
-    ends = domains.groupBy(*column, "attr", "is_target").agg(F.max("value_idx").alias("last_idx"))
-    return (
-        number_rows(new, column, ["value"], "place", found["values"])
-        .join(ends, column)
-        .withColumn("value_idx", (F.col("last_idx") + F.col("place")).cast("int"))
-        .select(*keys, *DOMAIN_COLUMNS)
+    value = [*column, "value"]
+    declarable = undeclared_fields(checked.where("status = 'undeclared'")).where(
+        "value <> '' AND NOT value RLIKE '[ :]'"
     )
+    frequent = aggregate(declarable, value, n="count(*)").where(f"n >= {min_rows}")
+    new, found = measured(frequent.join(domains, value, "left_anti"), size="count(*)")
+    ends = aggregate(domains, [*column, "attr", "is_target"], last_idx="max(value_idx)")
+    placed = number_rows(new, column, ["value"], "place", found["size"]).join(ends, column)
+    return derive(placed, value_idx="int(last_idx + place)").select(*keys, *DOMAIN_COLUMNS)

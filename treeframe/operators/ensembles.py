@@ -8,17 +8,16 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from treeframe.functions.columns import total
 from treeframe.functions.entropy import commonest
 from treeframe.functions.sampling import times_resampled, uniform_draw
-from treeframe.operators.examples import derive_examples
+from treeframe.functions.sql import aggregate, derive, listed, literal, quoted, total
+from treeframe.operators.examples import Examples, derive_examples
 from treeframe.operators.growth import grow
-from treeframe.operators.lookup import checkpointed, measured, written
-from treeframe.operators.routing import Router, distinct_list, for_each
-from treeframe.operators.rules import LEAF, GrowthRules
+from treeframe.operators.routing import Router
+from treeframe.operators.rules import GrowthRules
 from treeframe.operators.schema import Schema
+from treeframe.operators.staging import checkpointed, measured, written
 
 # Stands in for the error of a faultless tree, whose voting weight would be infinite.
 LEAST_ERROR = 1e-10
@@ -26,28 +25,26 @@ LEAST_ERROR = 1e-10
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Trees in one node table, each with its ``tree_no`` and ``vote_weight``.
+    """Trees in one node table, each with its ``vote_weight`` and a ``tree_no`` from 0.
 
     Empty leaves are left out, so a walk ends at the deepest node that had training rows.
     """
 
     nodes: DataFrame
     schema: Schema
+    n_trees: int
 
     def vote(self, rows: DataFrame, id_column: str) -> DataFrame:
         """Per row: the ``prediction`` with most ``votes``, and its ``vote_share``."""
         router = Router(self.nodes, self.schema, ["tree_no"], ["vote_weight"])
-        trees = distinct_list(self.nodes.where(F.col("depth") == 0), "tree_no")
-        return (
-            router.route(for_each(self.schema.encode(rows), "tree_no", trees))
-            .groupBy(id_column, F.col("node.label").alias("choice"))
-            .agg(F.sum("node.vote_weight").alias("votes"))
-            .groupBy(id_column)
-            .agg(
-                commonest("choice", "votes").alias("prediction"),
-                F.max("votes").alias("votes"),
-                (F.max("votes") / F.sum("votes")).alias("vote_share"),
-            )
+        asked = derive(self.schema.encode(rows), tree_no=f"explode({literal(range(self.n_trees))})")
+        ballots = derive(router.route(asked), choice="node.label")
+        return aggregate(
+            aggregate(ballots, [id_column, "choice"], votes="sum(node.vote_weight)"),
+            [id_column],
+            prediction=commonest("choice", "votes"),
+            votes="max(votes)",
+            vote_share="max(votes) / sum(votes)",
         )
 
 
@@ -60,14 +57,14 @@ def grow_forest(
     merged, so the input is read once and never copied.
     """
     draws = {
-        f"_draw_{tree_no}": uniform_draw(rules.seed, F.lit(tree_no), id_column)
+        f"_draw_{tree_no}": uniform_draw(rules.seed, str(tree_no), quoted(id_column))
         for tree_no in range(n_trees)
     }
-    resampled = F.array(*(F.sum(times_resampled(draw)) for draw in draws))
-    examples, schema = derive_examples(rows.withColumns(draws), attributes, n=resampled)
-    per_tree = examples.select("features", "label", F.posexplode("n").alias("tree_no", "n"))
-    nodes = grow(per_tree.where(F.col("n") > 0), ["tree_no"], rules)
-    return Ensemble(nodes.withColumn("vote_weight", F.lit(1.0)), schema)
+    counts = listed(f"sum({times_resampled(draw)})" for draw in draws)
+    merged, schema = derive_examples(derive(rows, **draws), attributes, n=f"array({counts})")
+    resamples = merged.rows.selectExpr("features", "label", "posexplode(n) AS (tree_no, n)")
+    nodes = grow(Examples(resamples.where("n > 0"), merged.cells * n_trees), ["tree_no"], rules)
+    return Ensemble(derive(nodes, vote_weight="1D"), schema, n_trees)
 
 
 def boost(
@@ -78,35 +75,28 @@ def boost(
     Weights follow SAMME (Zhu et al. 2009). Boosting ends early at a tree that makes no errors or
     does no better than guessing.
     """
-    examples, schema = derive_examples(rows, attributes)
-    examples = checkpointed(examples.withColumn("weight", F.col("n").cast("double")))
+    merged, schema = derive_examples(rows, attributes)
+    weighted = derive(merged.rows, weight="double(n)")
     rivals = max(schema.sizes[-1] - 1, 1)
-    is_leaf = F.col("kind") == LEAF
+    is_leaf = "kind = 'leaf'"
+    error_rate = f"try_divide({total('weight - label_weight', is_leaf)}, max(weight))"
     trees = []
-    for tree_no in range(max_trees):
-        nodes, found = measured(
-            grow(examples, rules=rules),
-            written,
-            right=F.try_divide(total("label_weight", is_leaf), total("weight", is_leaf)),
-        )
-        error = max(1 - (found["right"] or 1.0), LEAST_ERROR)
+    while True:
+        grown = grow(Examples(weighted, merged.cells), rules=rules)
+        nodes, found = measured(grown, written, error=error_rate)
+        error = max(found["error"] or 0.0, LEAST_ERROR)
         # Nine digits, so that the order of floating-point sums cannot change a vote.
         vote_weight = round(math.log(rivals * (1 - error) / error), 9)
         helps = vote_weight > 0
         if helps or not trees:
-            member = {"tree_no": tree_no, "vote_weight": vote_weight if helps else 1.0}
-            trees.append(nodes.withColumns({name: F.lit(value) for name, value in member.items()}))
-        if not helps or error == LEAST_ERROR or len(trees) == max_trees:
-            break
-        examples = checkpointed(_stress_errors(examples, Router(nodes, schema), error, vote_weight))
-    return Ensemble(reduce(DataFrame.unionByName, trees), schema)
-
-
-def _stress_errors(
-    examples: DataFrame, tree: Router, error: float, vote_weight: float
-) -> DataFrame:
-    """Raise the weight of the examples that the tree gets wrong, keeping the total weight."""
-    stress = math.exp(vote_weight)
-    factor = F.when(F.col("node.label") == F.col("label"), 1.0).otherwise(stress)
-    weight = F.col("weight") * factor / (1 - error + error * stress)
-    return tree.route(examples).withColumn("weight", weight).drop("node")
+            say = literal(vote_weight if helps else 1.0)
+            trees.append(derive(nodes, tree_no=str(len(trees)), vote_weight=say))
+        if not helps or error == LEAST_ERROR or len(trees) >= max_trees:
+            return Ensemble(reduce(DataFrame.union, trees), schema, len(trees))
+
+        # Raise the weight of the errors, keeping the total weight as it is.
+        stress = math.exp(vote_weight)
+        scale = 1 / (1 - error + error * stress)
+        factor = f"if(node.label = label, {literal(scale)}, {literal(scale * stress)})"
+        routed = Router(nodes, schema).route(weighted)
+        weighted = checkpointed(derive(routed, weight=f"weight * {factor}").drop("node"))

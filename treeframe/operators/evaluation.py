@@ -4,55 +4,57 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from treeframe.functions.columns import constant_table, period_start, row_count, total
 from treeframe.functions.entropy import denoised
+from treeframe.functions.sql import (
+    Sql,
+    aggregate,
+    constant,
+    derive,
+    literal,
+    one_row,
+    period_start,
+    quoted,
+    row_count,
+    total,
+)
 from treeframe.operators.counts import class_counts_along_paths, class_maps
-from treeframe.operators.examples import collapse
+from treeframe.operators.examples import Examples, collapse
 from treeframe.operators.growth import grow
-from treeframe.operators.lookup import checkpointed
-from treeframe.operators.routing import Router, distinct_list, for_each, leaf_label
-from treeframe.operators.rules import INNER, LEAF
+from treeframe.operators.routing import Router, leaf_label
 from treeframe.operators.schema import Schema
+from treeframe.operators.staging import checkpointed
 from treeframe.operators.trees import complete, tree_sizes
 
 
 def confusion(routed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count routed rows by ``actual`` and ``predicted`` class; no answer is a null prediction."""
-    cell = [*by, F.col("label").alias("actual"), leaf_label().alias("predicted")]
-    return routed.groupBy(*cell).agg(F.sum(row_count(routed)).alias("n"))
+    answered = derive(routed, actual="label", predicted=leaf_label())
+    return aggregate(answered, [*by, "actual", "predicted"], n=f"sum({row_count(routed)})")
 
 
 def class_metrics(matrix: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Precision, recall and F1 of every class from a `confusion` matrix, null where undefined."""
-    actual, predicted = F.col("actual") == F.col("label"), F.col("predicted") == F.col("label")
-    labels = [{"label": label} for label in classes]
-    involved = F.array_distinct(F.array_compact(F.array("actual", "predicted")))
-    return (
-        matrix.withColumn("label", F.explode(involved))
-        .unionByName(
-            constant_table(matrix.sparkSession, labels, "label: string"), allowMissingColumns=True
-        )
-        .groupBy("label")
-        .agg(
-            total("n", actual).alias("n_actual"),
-            total("n", predicted).alias("n_predicted"),
-            total("n", actual & predicted).alias("n_correct"),
-        )
-        .withColumns(
-            {
-                "precision": F.try_divide("n_correct", "n_predicted"),
-                "recall": F.try_divide("n_correct", "n_actual"),
-                "f1": F.expr("try_divide(2 * n_correct, n_actual + n_predicted)"),
-            }
-        )
+    involved = "explode(array_distinct(array(actual, coalesce(predicted, actual))))"
+    every_class = derive(one_row(matrix.sparkSession), label=f"explode({literal(classes)})")
+    tallies = aggregate(
+        derive(matrix, label=involved).unionByName(every_class, allowMissingColumns=True),
+        ["label"],
+        n_actual=total("n", "actual = label"),
+        n_predicted=total("n", "predicted = label"),
+        n_correct=total("n", "actual = predicted"),
+    )
+    return derive(
+        tallies,
+        precision="try_divide(n_correct, n_predicted)",
+        recall="try_divide(n_correct, n_actual)",
+        f1="try_divide(2 * n_correct, n_actual + n_predicted)",
     )
 
 
 def train_and_test(
-    training: DataFrame, test: DataFrame, schema: Schema, trials: DataFrame
+    training: Examples, test: Examples, schema: Schema, trials: DataFrame
 ) -> DataFrame:
     """Grow a tree for each row of ``trials``, a table of keys, and try it on its test examples.
 
@@ -61,22 +63,15 @@ def train_and_test(
     """
     keys = trials.columns
     nodes = checkpointed(grow(training, keys, wanted=trials))
-    results = (
-        Router(nodes, schema, keys)
-        .route(test)
-        .groupBy(*keys)
-        .agg(
-            F.sum("n").alias("n_test"),
-            total("n", leaf_label() == F.col("label")).alias("n_correct"),
-            total("n", leaf_label().isNull()).alias("n_unanswered"),
-        )
-    )
-    return (
-        tree_sizes(complete(nodes, schema), keys)
-        .join(results, keys, "left")
-        .fillna(0, ["n_test", "n_correct", "n_unanswered"])
-        .withColumn("accuracy", F.try_divide("n_correct", "n_test"))
-    )
+    tallies = {
+        "n_test": "sum(n)",
+        "n_correct": total("n", f"{leaf_label()} = label"),
+        "n_unanswered": total("n", f"{leaf_label()} IS NULL"),
+    }
+    results = aggregate(Router(nodes, schema, keys).route(test.rows), keys, **tallies)
+    sizes = tree_sizes(complete(nodes, schema), keys)
+    tested = sizes.join(results, keys, "left").fillna(0, list(tallies))
+    return derive(tested, accuracy="try_divide(n_correct, n_test)")
 
 
 def cross_validate(rows: DataFrame, schema: Schema, folds: int) -> DataFrame:
@@ -85,24 +80,25 @@ def cross_validate(rows: DataFrame, schema: Schema, folds: int) -> DataFrame:
     The rows are read once, and all the trees are grown together from the collapsed examples.
     """
     examples = collapse(rows, ["fold"])
-    others = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
-    trials = constant_table(rows.sparkSession, [{"fold": i} for i in range(folds)], "fold: int")
-    return train_and_test(for_each(examples, "fold", others), examples, schema, trials)
+    every_fold = literal(range(folds))
+    training = examples.for_each("fold", f"array_remove({every_fold}, fold)", folds - 1)
+    trials = derive(one_row(rows.sparkSession), fold=f"explode({every_fold})")
+    return train_and_test(training, examples, schema, trials)
 
 
 def monthly_backtest(rows: DataFrame, schema: Schema, happened: str, arrived: str) -> DataFrame:
     """Test each ``month`` on a tree grown from what had happened and arrived before it began."""
-    dated = rows.where(F.col(happened).isNotNull()).withColumns(
-        {
-            "month": period_start(happened, "month"),
-            "known_in": period_start(F.greatest(happened, arrived), "month"),
-        }
+    dated = derive(
+        rows.dropna(subset=happened),
+        month=period_start(quoted(happened), "month"),
+        known_in=period_start(f"greatest({quoted(happened)}, {quoted(arrived)})", "month"),
     )
     examples = collapse(dated, ["month", "known_in"])
-    months = distinct_list(examples, "month")
-    training = for_each(examples, "month", months).where(F.col("known_in") < F.col("month"))
-    trials = for_each(rows.sparkSession.range(1, numPartitions=1).select(), "month", months)
-    return train_and_test(training, examples, schema, trials).where(F.col("n_train") > 0)
+    months = _months(examples.rows)
+    every_month = constant(months, "array<date>")
+    training = examples.for_each("month", every_month, len(months)).where("known_in < month")
+    trials = derive(one_row(rows.sparkSession), month=f"explode({every_month})")
+    return train_and_test(training, examples, schema, trials).where("n_train > 0")
 
 
 def with_holdout(
@@ -111,16 +107,11 @@ def with_holdout(
     """Add ``n_held``, the encoded rows that reach each node, and ``n_held_label`` of its class."""
     node = [*keys, "path"]
     counts = class_counts_along_paths(Router(nodes, schema, keys).paths(held_out), keys)
-    return (
-        nodes.join(class_maps(counts, node), node, "left")
-        .withColumns(
-            {
-                "n_held": F.coalesce("n_reaching", F.lit(0)),
-                "n_held_label": F.coalesce(F.try_element_at("n_by_class", "label"), F.lit(0)),
-            }
-        )
-        .drop("n_reaching", "n_by_class")
-    )
+    return derive(
+        nodes.join(class_maps(counts, node), node, "left"),
+        n_held="coalesce(n_reaching, 0)",
+        n_held_label="coalesce(try_element_at(n_by_class, label), 0)",
+    ).drop("n_reaching", "n_by_class")
 
 
 def depth_sweep(nodes: DataFrame, schema: Schema, keys: Sequence[str] = ()) -> DataFrame:
@@ -129,106 +120,84 @@ def depth_sweep(nodes: DataFrame, schema: Schema, keys: Sequence[str] = ()) -> D
     Cutting a greedy tree gives the tree that the limit would have grown, so one tree and one walk
     of the held-out rows answer for all depths.
     """
-    depth = F.col("depth")
-    levels = nodes.groupBy(*keys, "depth", "kind").agg(
-        F.count("*").alias("n_nodes"),
-        *(F.sum(name).alias(name) for name in ("n", "n_label", "n_held", "n_held_label")),
-    )
-    answers = (F.col("kind") != INNER) | (depth == F.col("max_depth"))
-
-    def accuracy(right: str, reaching: str) -> Column:
-        return F.try_divide(total(right, answers), total(reaching, depth == 0))
-
-    return (
-        for_each(levels, "max_depth", F.sequence(depth, F.lit(schema.width)))
-        .groupBy(*keys, "max_depth")
-        .agg(
-            F.sum("n_nodes").alias("n_nodes"),
-            accuracy("n_label", "n").alias("train_accuracy"),
-            accuracy("n_held_label", "n_held").alias("test_accuracy"),
-        )
+
+    def accuracy(right: str, reaching: str) -> Sql:
+        answered = total(right, "kind <> 'inner' OR depth = max_depth")
+        return f"try_divide({answered}, {total(reaching, 'depth = 0')})"
+
+    sums = {name: f"sum({name})" for name in ("n", "n_label", "n_held", "n_held_label")}
+    levels = aggregate(nodes, [*keys, "depth", "kind"], n_nodes="count(*)", **sums)
+    return aggregate(
+        derive(levels, max_depth=f"explode(sequence(depth, {schema.width}))"),
+        [*keys, "max_depth"],
+        n_nodes="sum(n_nodes)",
+        train_accuracy=accuracy("n_label", "n"),
+        test_accuracy=accuracy("n_held_label", "n_held"),
     )
 
 
 def compare_models(rows: DataFrame, live: Router, trial: Router, by: Sequence[str]) -> DataFrame:
     """Per group of encoded rows: where two models are right, and McNemar's statistic."""
     routed = trial.route(live.route(rows, "live"), "trial")
-    live_label, trial_label = leaf_label("live"), leaf_label("trial")
-    live_right = live_label.eqNullSafe(F.col("label"))
-    trial_right = trial_label.eqNullSafe(F.col("label"))
     findings = {
-        "n": F.lit(True),
-        "n_disagree": ~live_label.eqNullSafe(trial_label),
-        "both_right": live_right & trial_right,
-        "only_live": live_right & ~trial_right,
-        "only_trial": ~live_right & trial_right,
-        "both_wrong": ~live_right & ~trial_right,
+        "n": "true",
+        "n_disagree": "NOT live <=> trial",
+        "both_right": "live <=> label AND trial <=> label",
+        "only_live": "live <=> label AND NOT trial <=> label",
+        "only_trial": "trial <=> label AND NOT live <=> label",
+        "both_wrong": "NOT (live <=> label OR trial <=> label)",
     }
-    mcnemar = F.expr("try_divide(pow(only_live - only_trial, 2), only_live + only_trial)")
-    return (
-        routed.groupBy(*by)
-        .agg(*(total(row_count(rows), holds).alias(name) for name, holds in findings.items()))
-        .withColumn("mcnemar", mcnemar)
+    tallies = aggregate(
+        derive(routed, live=leaf_label("live"), trial=leaf_label("trial")),
+        by,
+        **{name: total(row_count(rows), holds) for name, holds in findings.items()},
     )
+    mcnemar = "try_divide(pow(only_live - only_trial, 2), only_live + only_trial)"
+    return derive(tallies, mcnemar=mcnemar)
 
 
-def leaf_drift(
-    nodes: DataFrame, schema: Schema, baseline: DataFrame, rows: DataFrame, period: str
-) -> DataFrame:
-    """Per ``period`` of the encoded rows, how differently from the baseline they fill one tree.
+def leaf_drift(nodes: DataFrame, schema: Schema, baseline: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per ``month`` of the encoded rows, how differently from the baseline they fill one tree.
 
     ``psi`` is the population stability index over one bin per leaf and one for stuck rows, with
     one row added to every bin.
     """
     router = Router(nodes, schema)
-    stuck = "stuck"
-    bin_of_row = F.when(F.col("node.kind") == LEAF, F.col("node.path")).otherwise(stuck)
-    seen = checkpointed(
-        router.route(rows).groupBy(period, bin_of_row.alias("bin")).agg(F.count("*").alias("n"))
-    )
-    bins = (
-        nodes.where(F.col("kind") == LEAF)
-        .select(F.col("path").alias("bin"))
-        .union(constant_table(nodes.sparkSession, [{"bin": stuck}], "bin: string"))
-        .withColumn("n_baseline", F.lit(0))
-        .union(router.route(baseline).select(bin_of_row, F.lit(1)))
-        .groupBy("bin")
-        .agg(F.sum("n_baseline").alias("n_baseline"))
+    bin_of_row = "if(node.kind = 'leaf', node.path, 'stuck') AS bin"
+    binned = router.route(rows).selectExpr("month", bin_of_row)
+    seen = checkpointed(aggregate(binned, ["month", "bin"], n="count(*)"))
+    added_rows = nodes.where("kind = 'leaf'").selectExpr("path AS bin")
+    added_rows = added_rows.union(one_row(nodes.sparkSession).selectExpr("'stuck'"))
+    bins = aggregate(
+        added_rows.union(router.route(baseline).selectExpr(bin_of_row)), ["bin"], usual="count(*)"
     )
-    n = F.coalesce("n", F.lit(0))
-    now, before = n + 1, F.col("n_baseline") + 1
+    grid = derive(bins, month=f"explode({constant(_months(seen), 'array<date>')})")
     # Both sets of shares sum to 1, so their divisors cancel out of the logarithm.
-    log_ratio = F.log(now / before)
-    psi = F.sum(now * log_ratio) / F.sum(now) - F.sum(before * log_ratio) / F.sum(before)
-    return (
-        for_each(bins, period, distinct_list(seen, period))
-        .join(seen, [period, "bin"], "left")
-        .groupBy(period)
-        .agg(
-            F.sum(n).alias("n"),
-            total(n, F.col("bin") == stuck).alias("n_stuck"),
-            F.greatest(psi, F.lit(0.0)).alias("psi"),
-        )
+    psi = "sum(found * ln(found / usual)) / sum(found) - sum(usual * ln(found / usual)) / sum(usual)"
+    return aggregate(
+        derive(grid.join(seen, ["month", "bin"], "left"), found="coalesce(n, 0) + 1"),
+        ["month"],
+        n="sum(n)",
+        n_stuck=total("n", "bin = 'stuck'"),
+        psi=f"greatest({psi}, 0)",
     )
 
 
 def attribute_importance(nodes: DataFrame, schema: Schema) -> DataFrame:
     """Per attribute of one tree: its splits, the shallowest, and their gain per training row."""
-    attr_idx = F.col("attr_idx")
-    splits_here = F.col("split_attr_idx") == attr_idx
     # The root is counted under every attribute: it holds the row total, and unused ones get a row.
-    every = F.sequence(F.lit(0), F.lit(schema.width - 1))
-    concerns = F.when(F.col("depth") == 0, every).otherwise(F.array("split_attr_idx"))
-    gained = F.try_divide(total(F.col("gain") * F.col("n"), splits_here), F.max("n"))
-    return (
-        for_each(nodes, "attr_idx", concerns)
-        .where(attr_idx.isNotNull())
-        .groupBy("attr_idx")
-        .agg(
-            F.count_if(splits_here).alias("n_splits"),
-            F.min(F.when(splits_here, F.col("depth"))).alias("min_depth"),
-            F.coalesce(gained, F.lit(0.0)).alias("importance"),
-        )
-        .withColumns(denoised("importance"))
-        .select(schema.name_of(attr_idx).alias("attr"), "n_splits", "min_depth", "importance")
-    )
+    concerns = f"if(depth = 0, {literal(range(schema.width))}, array(split_attr_idx))"
+    own = "split_attr_idx = attr_idx"
+    measures = {
+        "n_splits": f"count_if({own})",
+        "min_depth": f"min(if({own}, depth, NULL))",
+        "importance": f"coalesce(try_divide({total('gain * n', own)}, max(n)), 0)",
+    }
+    splits = derive(nodes.where("depth = 0 OR kind = 'inner'"), attr_idx=f"explode({concerns})")
+    summary = derive(aggregate(splits, ["attr_idx"], **measures), **denoised("importance"))
+    return summary.selectExpr(f"{schema.name_of('attr_idx')} AS attr", *measures)
+
+
+def _months(table: DataFrame) -> list[str]:
+    """The distinct values of ``month``, of which the calendar allows only so many."""
+    return sorted(row[0] for row in table.selectExpr("string(month)").distinct().collect())

@@ -1,7 +1,9 @@
-"""From raw lines or typed rows to validated training examples.
+"""Example tables: training rows, encoded and with equal ones merged.
 
 An example table has the tree keys, ``features`` (each attribute's position in its domain),
-``label`` and ``n``, the number of equal input rows that the example stands for.
+``label`` and ``n``, the number of input rows that the example stands for. Learning depends on
+counts alone, so merging is exact, and however many rows come in, a tree has no more examples than
+the product of its domains.
 """
 
 from __future__ import annotations
@@ -9,171 +11,97 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from treeframe.errors import InvalidRowsError
-from treeframe.functions.categories import UNDECLARED, split_fields
-from treeframe.functions.columns import as_column, computed_once, total
-from treeframe.operators.domains import violations
-from treeframe.operators.lookup import Lookup, checkpointed, measured
-from treeframe.operators.schema import AnySchema, Schema, Schemas
+from treeframe.functions.sql import Sql, aggregate, derive, listed, quoted, row_count, total
+from treeframe.operators.lookup import Lookup
+from treeframe.operators.schema import Schema
+from treeframe.operators.staging import measured
 
-VIOLATIONS_SHOWN = 10
+# Aggregate: the attribute values in a group of examples, which is the measure of its work.
+CELLS: Sql = total("array_size(features)")
 
 
-def check_lines(lines: DataFrame, schema: AnySchema) -> DataFrame:
-    """Split each ``line`` and check it against its schema, keeping every row.
-
-    Adds ``fields`` and their ``positions``, ``valid``, and for valid lines ``features`` and
-    ``label``. ``status`` is the first that applies of ``no_header``, ``bad_header``, ``blank``,
-    ``short``, ``undeclared`` (with ``bad_idx``, the first offending field) and ``valid``.
-    """
-    fields = schema.attach(lines).withColumn("fields", computed_once(split_fields("line")))
-    located = schema.locate(fields)
-    return _judged(located.withColumn("label", F.get("fields", F.size("names"))))
-
-
-def check_rows(rows: DataFrame, schema: Schema) -> DataFrame:
-    """As `check_lines`, for a table with a column for each of the schema's columns."""
-    texts = [as_column(name).cast("string") for name in (*schema.attributes, schema.target)]
-    located = schema.with_positions(rows, texts, "positions")
-    named = located.withColumns({"fields": F.array(*texts), "label": texts[-1]})
-    return _judged(schema.attach(named))
-
-
-def _judged(located: DataFrame) -> DataFrame:
-    first_bad = F.array_position("positions", UNDECLARED).cast("int")
-    n_fields, width = F.size("fields"), F.size("names")
-    status = (
-        F.when(F.col("sound").isNull(), "no_header")
-        .when(~F.col("sound"), "bad_header")
-        .when(first_bad == 0, "valid")
-        .when(n_fields == 0, "blank")
-        .when(n_fields <= width, "short")
-        .otherwise("undeclared")
-    )
-    return located.withColumns(
-        {
-            "valid": first_bad.eqNullSafe(0),
-            "status": status,
-            "bad_idx": F.when((first_bad > 0) & (n_fields > width), first_bad - 1),
-            "features": F.when(F.col("sound"), F.slice("positions", 1, width)),
-        }
-    )
-
-
-def attribute_fields() -> Column:
-    """The attribute values of a valid checked line, as an array of text."""
-    return F.slice("fields", 1, F.size("names"))
-
-
-def attribute_text() -> Column:
-    """The attribute values of a valid checked line, joined by commas."""
-    return F.array_join(attribute_fields(), ",")
-
+@dataclass(frozen=True)
+class Examples:
+    """An example table that is cheap to read again, and an upper bound on its ``cells``."""
 
-def collapse(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Store encoded rows as an example table, with equal rows merged.
+    rows: DataFrame
+    cells: int
 
-    Learning depends on counts alone, so this is exact, and the result is no larger than the
-    product of the domains however many rows come in.
-    """
-    return checkpointed(rows.groupBy(*keys, "features", "label").agg(F.count("*").alias("n")))
+    @classmethod
+    def of(cls, stored: DataFrame) -> Examples:
+        """Measure an example table that is already stored."""
+        return cls(stored, stored.selectExpr(CELLS).first()[0])
 
+    def where(self, condition: Sql) -> Examples:
+        """The examples for which the condition holds."""
+        return Examples(self.rows.where(condition), self.cells)
 
-def derive_examples(
-    rows: DataFrame, attributes: Sequence[str], keys: Sequence[str] = (), n: Column | None = None
-) -> tuple[DataFrame, Schema]:
-    """The example table and the derived schema of labelled category rows, in one scan.
-
-    ``n`` is the aggregate to take of equal rows, by default their count.
-    """
-    amount = F.count("*") if n is None else n
-    columns = [as_column(name) for name in attributes]
-    distinct = checkpointed(rows.groupBy(*keys, *columns, "label").agg(amount.alias("_n")))
-    schema = Schema.derive(distinct, attributes)
-    examples = schema.encode(distinct).select(*keys, "features", "label", F.col("_n").alias("n"))
-    return examples, schema
-
-
-def balance_classes(examples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add a ``weight`` that gives every class of a tree the same total, 1."""
-    group = [*keys, "label"]
-    totals = Lookup.of(examples.groupBy(*group).agg(F.sum("n").alias("_n_class")), group)
-    weighted = totals.join(examples).withColumn("weight", F.col("n") / F.col("_n_class"))
-    return weighted.drop("_n_class")
+    def for_each(self, key: str, values: Sql, at_most: int) -> Examples:
+        """Each example under every value of an array, for trees that share their examples."""
+        return Examples(derive(self.rows, **{key: f"explode({values})"}), self.cells * at_most)
 
 
 @dataclass(frozen=True)
 class Sifted:
-    """Checked rows parted into an example table and the rows to quarantine."""
+    """Checked rows parted into examples and the rows to quarantine."""
 
-    examples: DataFrame
+    examples: Examples
     rejected: DataFrame
     n_rejected: int
 
 
+def collapse(rows: DataFrame, keys: Sequence[str] = ()) -> Examples:
+    """Store rows with ``features`` and ``label`` as examples."""
+    merged = aggregate(rows, [*keys, "features", "label"], n=f"sum({row_count(rows)})")
+    stored, found = measured(merged, cells=CELLS)
+    return Examples(stored, found["cells"])
+
+
 def sift(checked: DataFrame, keys: Sequence[str] = (), evidence: Sequence[str] = ()) -> Sifted:
     """Collapse the valid rows and set the others aside, reading the input once for both.
 
     A rejected row keeps its keys and ``evidence`` columns, ``status`` and ``bad_idx``; equal
     ones are merged and counted in ``copies``.
     """
-    valid = F.col("valid")
-    is_rejected = F.col("rejected").isNotNull()
-    grouped = checked.groupBy(
-        *keys,
-        F.when(valid, F.col("features")).alias("features"),
-        F.when(valid, F.col("label")).alias("label"),
-        F.when(~valid, F.struct(*map(as_column, evidence), "status", "bad_idx")).alias("rejected"),
-    ).agg(F.count("*").alias("n"))
-    stored, found = measured(grouped, n_rejected=total("n", is_rejected))
+    kept = listed(map(quoted, [*evidence, "status", "bad_idx"]))
+    parted = derive(
+        checked,
+        features="if(valid, features, NULL)",
+        label="if(valid, label, NULL)",
+        rejected=f"if(valid, NULL, struct({kept}))",
+    )
+    stored, found = measured(
+        aggregate(parted, [*keys, "features", "label", "rejected"], n="count(*)"),
+        cells=CELLS,
+        n_rejected=total("n", "rejected IS NOT NULL"),
+    )
+    rejected = stored.where("rejected IS NOT NULL")
     return Sifted(
-        stored.where(~is_rejected).drop("rejected"),
-        stored.where(is_rejected).select(*keys, "rejected.*", F.col("n").alias("copies")),
+        Examples(stored.where("rejected IS NULL").drop("rejected"), found["cells"]),
+        rejected.selectExpr(*map(quoted, keys), "rejected.*", "n AS copies"),
         found["n_rejected"],
     )
 
 
-def invalid_rows_error(checked: DataFrame, n_invalid: int) -> InvalidRowsError:
-    """The error that stops strict training, naming the commonest offending values."""
-    commonest = violations(checked).orderBy(F.desc("n"), "attr_idx", "value")
-    details = (
-        f"{'the class' if row.attr is None else repr(row.attr)} is "
-        f"{'missing' if row.value is None else repr(row.value)} in {row.n}"
-        for row in commonest.take(VIOLATIONS_SHOWN)
-    )
-    return InvalidRowsError(f"{n_invalid} invalid rows: " + "; ".join(details))
-
-
-def validate_datasets(lines: DataFrame, schemas: Schemas) -> DataFrame:
-    """Per dataset with a header or a line: would strict training accept it, and if not, why."""
-    n_lines, sound = F.coalesce("n_lines", F.lit(0)), F.col("sound")
-    findings = {
-        "n_short": F.col("status").isin("blank", "short"),
-        "n_undeclared": F.col("status") == "undeclared",
-        "n_valid": F.col("valid"),
-        "n_extra": F.col("valid") & (F.size("fields") > F.size("positions")),
-    }
-    counted = (
-        check_lines(lines, schemas)
-        .groupBy(*schemas.keys)
-        .agg(
-            F.count("*").alias("n_lines"),
-            *(F.count_if(finding).alias(name) for name, finding in findings.items()),
-        )
-    )
-    status = (
-        F.when(sound.isNull(), "no_header")
-        .when(~sound, "bad_header")
-        .when(n_lines == 0, "no_lines")
-        .when(F.col("n_valid") < n_lines, "bad_lines")
-        .otherwise("ok")
-    )
-    return counted.join(schemas.headers, schemas.keys, "full").select(
-        *schemas.keys,
-        status.alias("status"),
-        n_lines.alias("n_lines"),
-        *(F.when(sound, F.coalesce(name, F.lit(0))).alias(name) for name in findings),
-    )
+def derive_examples(
+    rows: DataFrame, attributes: Sequence[str], keys: Sequence[str] = (), n: Sql = "count(*)"
+) -> tuple[Examples, Schema]:
+    """The examples and the derived schema of labelled category rows, in one scan.
+
+    ``n`` is the aggregate to take of equal rows.
+    """
+    merged = aggregate(rows, [*keys, *attributes, "label"], _n=n)
+    distinct, found = measured(merged, size="count(*)")
+    schema = Schema.derive(distinct, attributes)
+    encoded = schema.encode(distinct).selectExpr(*map(quoted, keys), "features", "label", "_n AS n")
+    return Examples(encoded, found["size"] * len(attributes)), schema
+
+
+def balance_classes(examples: Examples, keys: Sequence[str] = ()) -> Examples:
+    """Add a ``weight`` that gives every class of a tree the same total, 1."""
+    group = [*keys, "label"]
+    totals = Lookup.of(aggregate(examples.rows, group, _n_class="sum(n)"), group)
+    weighted = derive(totals.join(examples.rows), weight="n / _n_class").drop("_n_class")
+    return Examples(weighted, examples.cells)

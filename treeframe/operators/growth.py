@@ -9,78 +9,62 @@ therefore spread over the cluster like any other.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from treeframe.functions import paths
+from treeframe.functions.sql import aggregate, constant, derive, once, one_row, quoted
 from treeframe.operators.counts import contingency
-from treeframe.operators.lookup import Lookup, checkpointed, measured, row_bytes, written
-from treeframe.operators.rules import FULL_GROWTH, LEAF, GrowthRules
-from treeframe.operators.splits import decide, descend
+from treeframe.operators.examples import CELLS, Examples
+from treeframe.operators.lookup import Lookup
+from treeframe.operators.rules import FULL_GROWTH, GrowthRules
+from treeframe.operators.splits import USED_BELOW, decide, descend
+from treeframe.operators.staging import checkpointed, written
 from treeframe.operators.subtrees import NODE_TYPES, finish_subtrees
 from treeframe.operators.trees import with_empty_roots
-from treeframe.session import Limit, shuffle_partitions
+from treeframe.session import Limit
 
-# A cell is one attribute value of one example. A task gets through this many in less time than
-# it takes to schedule another counting pass.
+# A task gets through this many cells in less time than it takes to schedule a counting pass.
 QUICK_CELLS = 1_000_000
-# Fewer cells than this are not worth a task of their own.
-PARTITION_CELLS = 100_000
 # Examples are stored afresh once this many joins have been stacked on them.
 JOINS_PER_CHECKPOINT = 4
 
+# A plain constant path would be folded away and leave the joins on it without a key.
+_AT_ROOT = {"path": once("''"), "used": constant([], "array<int>")}
+
 
 def grow(
-    examples: DataFrame,
+    examples: Examples,
     keys: Sequence[str] = (),
     rules: GrowthRules = FULL_GROWTH,
     wanted: DataFrame | None = None,
 ) -> DataFrame:
-    """Grow a tree for each value of ``keys`` and return the nodes that examples reach.
+    """Grow a tree for each non-null value of ``keys``, and return the nodes that examples reach.
 
-    ``examples`` is an example table with non-null keys. It is read once per crowded level, so it
-    should come from a checkpoint or a stored table. A positive ``weight`` column, if present,
-    replaces ``n`` in entropies and labels. An inner node lists its children in ``branches``;
-    `treeframe.operators.trees.complete` adds the empty ones. The keys in ``wanted``, like a tree
-    without keys, get an empty root if they have no examples.
+    A positive ``weight`` column, if present, replaces ``n`` in entropies and labels. An inner node
+    lists its children in ``branches``; `treeframe.operators.trees.complete` adds the empty ones.
+    The keys in ``wanted``, like a tree without keys, get an empty root if they have no examples.
     """
-    spark = examples.sparkSession
-    at_root = {"path": F.lit(paths.ROOT), "used": F.array().cast("array<int>")}
-    rows = examples.withColumns(at_root)
-    roots, load = measured(
-        examples.groupBy(*keys).agg(F.sum(F.size("features")).alias("cells")),
-        cells=F.sum("cells"),
-        largest=F.max("cells"),
-        key_bytes=F.max(row_bytes(*keys, "cells")),
-    )
-    cells = load["cells"] or 0
-    limit = _task_cells(spark, cells)
-
-    levels = []
-    if (load["largest"] or 0) > limit:
-        crowded = roots.where(F.col("cells") > limit)
-        if keys:
-            flags = crowded.select(*keys, F.lit(True).alias("crowded"))
-            rows = Lookup(flags, keys, cells // limit * load["key_bytes"]).join(rows, "left")
-        else:
-            rows = rows.withColumn("crowded", F.lit(True))
-        # A constant path would be folded away and leave the joins on it without a key.
-        rows = rows.withColumn("path", F.explode(F.array("path")))
-        levels, rows = _split_crowded(crowded.withColumns(at_root), rows, keys, rules, limit)
-
-    busy = min(shuffle_partitions(spark), math.ceil(cells / PARTITION_CELLS))
-    partitions = max(1, busy, cells // Limit.TASK_CELLS.default)
-    parts = [*levels, finish_subtrees(rows, keys, rules, partitions)]
-    nodes = reduce(DataFrame.unionByName, (part.select(*keys, *NODE_TYPES) for part in parts))
+    keyed = examples.rows.dropna(subset=list(keys)) if keys else examples.rows
+    spark = keyed.sparkSession
+    rows, levels = derive(keyed, **_AT_ROOT), []
+    limit = _task_cells(spark, examples.cells)
+    if examples.cells > limit:
+        levels, rows = _split_crowded(rows, keys, rules, limit)
+
+    columns = [*map(quoted, keys), *NODE_TYPES]
+    if "weight" not in keyed.columns:
+        columns = [name for name in columns if name not in ("weight", "label_weight")]
+    parts = (*levels, finish_subtrees(rows, keys, rules))
+    nodes = reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
     if wanted is not None:
-        nodes = with_empty_roots(nodes, wanted.select(*keys).join(roots, list(keys), "left_anti"))
-    elif not keys and not cells:
-        nodes = with_empty_roots(nodes, roots.select())
-    return nodes if "weight" in examples.columns else nodes.drop("weight", "label_weight")
+        grown = keyed.select(*keys).distinct()
+        return with_empty_roots(nodes, wanted.select(*keys).join(grown, list(keys), "left_anti"))
+    if not keys and keyed.isEmpty():
+        return with_empty_roots(nodes, one_row(spark))
+    return nodes
 
 
 def _task_cells(spark: SparkSession, cells: int) -> int:
@@ -90,38 +74,46 @@ def _task_cells(spark: SparkSession, cells: int) -> int:
 
 
 def _split_crowded(
-    frontier: DataFrame, rows: DataFrame, keys: Sequence[str], rules: GrowthRules, limit: int
+    rows: DataFrame, keys: Sequence[str], rules: GrowthRules, limit: int
 ) -> tuple[list[DataFrame], DataFrame]:
     """Decide crowded nodes level by level; return them, and the rows at the nodes below."""
     node = [*keys, "path"]
-    crowded_children = F.filter("children", lambda child: child["cells"] > limit)["value"]
+    frontier, rows = _crowded_roots(rows, keys, limit)
     columns = rows.columns
     levels = []
-    while True:
-        counts = contingency(rows.where("crowded"), node, cells=F.sum(F.size("features")))
+    while frontier is not None:
+        counts = contingency(rows.where("crowded"), node, cells=CELLS)
+        decisions = derive(
+            decide(frontier, counts, keys, rules),
+            branches="children.value",
+            deeper=f"filter(children, child -> child.cells > {limit}).value",
+        )
         decided = Lookup.of(
-            decide(frontier, counts, keys, rules)
-            .withColumns({"branches": F.col("children.value"), "deeper": crowded_children})
-            .drop("children"),
-            node,
-            written,
-            unfinished=F.bool_or(F.size("deeper") > 0),
+            decisions.drop("children"), node, written, go_on="bool_or(size(deeper) > 0)"
         )
         levels.append(decided.table)
 
         moves = decided.table.select(*node, "kind", "split_attr_idx", "deeper")
-        joined = Lookup(moves, node, decided.size_bytes).join(rows, "left")
-        rows = (
-            descend(joined.where(~F.col("kind").eqNullSafe(LEAF)))
-            .withColumn("crowded", F.array_contains("deeper", F.col("position")))
-            .select(*columns)
-        )
-        if not decided.measures["unfinished"]:
-            return levels, rows
+        placed = Lookup(moves, node, decided.size_bytes).join(rows, "left")
+        moved = descend(placed.where("NOT kind <=> 'leaf'"))
+        rows = derive(moved, crowded="array_contains(deeper, position)").select(*columns)
+        if not decided.measures["go_on"]:
+            break
         if len(levels) % JOINS_PER_CHECKPOINT == 0 or not decided.fits_broadcast:
             rows = checkpointed(rows)
-        frontier = decided.table.withColumn("position", F.explode("deeper")).select(
-            *keys,
-            paths.child("path", "position").alias("path"),
-            F.concat("used", F.array("split_attr_idx")).alias("used"),
-        )
+        branches = derive(decided.table, position="explode(deeper)")
+        frontier = derive(branches, path=paths.child("path", "position"), used=USED_BELOW)
+    return levels, rows
+
+
+def _crowded_roots(
+    rows: DataFrame, keys: Sequence[str], limit: int
+) -> tuple[DataFrame | None, DataFrame]:
+    """The roots with more than ``limit`` cells, if any, and the rows with theirs ``crowded``."""
+    if not keys:
+        return derive(one_row(rows.sparkSession), **_AT_ROOT), derive(rows, crowded="true")
+    sizes = aggregate(rows, keys, crowded=f"{CELLS} > {limit}")
+    roots = Lookup.of(sizes.where("crowded"), keys)
+    if not roots.size_bytes:
+        return None, rows
+    return derive(roots.table, **_AT_ROOT), roots.join(rows, "left")

@@ -1,55 +1,21 @@
-"""Durable intermediate tables, and a join to them that is safe at any size and under any skew."""
+"""A join to a table with one row per key that is safe at any size and under any skew."""
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeframe.session import Limit, fresh_folder, shared_folder, shuffle_partitions
+from treeframe.functions.sql import Sql, aggregate, derive, quoted
+from treeframe.operators.staging import Store, checkpointed, measured, row_bytes
+from treeframe.session import Limit, shuffle_partitions
 
 # The busiest keys are sliced. Any other key holds under 1/HOT_KEYS of the rows and joins unsliced.
 HOT_KEYS = 20_000
 
-Store = Callable[[DataFrame], DataFrame]
-
-
-def checkpointed(table: DataFrame) -> DataFrame:
-    """Compute the table once into the shared folder, where it outlives any executor."""
-    shared_folder(table.sparkSession)
-    return table.checkpoint()
-
-
-def written(table: DataFrame) -> DataFrame:
-    """As `checkpointed`, but as Parquet, for a table that a loop joins back to its own source.
-
-    A checkpoint inherits the size estimate of its plan. Joins multiply such estimates, so in a
-    loop the number of their digits doubles with each turn until planning stalls. Files have a real
-    size.
-    """
-    path = fresh_folder(table.sparkSession, "step")
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
-def measured(
-    table: DataFrame, store: Store = checkpointed, /, **aggregates: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Store the table and evaluate the named aggregates in the same pass."""
-    observation = Observation()
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return store(table.observe(observation, *named)), observation.get
-
-
-def row_bytes(*columns: str) -> Column:
-    """About how many bytes the columns take in a row: their text plus a word for each."""
-    return F.octet_length(F.struct(*columns).cast("string")) + 8 * (len(columns) + 1)
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -62,10 +28,10 @@ class Lookup:
 
     @classmethod
     def of(
-        cls, table: DataFrame, keys: Sequence[str], store: Store = checkpointed, /, **extra: Column
+        cls, table: DataFrame, keys: Sequence[str], store: Store = checkpointed, /, **extra: Sql
     ) -> Lookup:
         """Store and size ``table``; the ``extra`` aggregates end up in ``measures``."""
-        stored, measures = measured(table, store, size=F.sum(row_bytes(*table.columns)), **extra)
+        stored, measures = measured(table, store, size=f"sum({row_bytes(table.columns)})", **extra)
         return cls(stored, keys, measures["size"] or 0, measures)
 
     @property
@@ -86,11 +52,9 @@ class Lookup:
         hot = self._hot_keys(rows)
         # The input partition, unlike a hash of the row, also spreads exact copies. A retried
         # task reads the same partition and so picks the same slices.
-        left = self._with_slices(rows, hot).withColumn(
-            "_slice", F.spark_partition_id() % F.col("_slices")
-        )
-        right = self._with_slices(self.table, hot).withColumn(
-            "_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+        left = derive(self._with_slices(rows, hot), _slice="spark_partition_id() % _slices")
+        right = derive(
+            self._with_slices(self.table, hot), _slice="explode(sequence(0, _slices - 1))"
         )
         joined = left.join(right.drop("_slices").hint("merge"), [*self.keys, "_slice"], how)
         return joined.drop("_slice", "_slices")
@@ -98,24 +62,19 @@ class Lookup:
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
         group_rows = Limit.GROUP_ROWS.of(spark)
-        slices = F.least(F.ceil(F.col("count") / group_rows), F.lit(shuffle_partitions(spark)))
         return checkpointed(
-            rows.groupBy(*self.keys)
-            .count()
-            .where(F.col("count") > group_rows)
-            .orderBy(F.desc("count"))
+            aggregate(rows, self.keys, _rows="count(*)")
+            .where(f"_rows > {group_rows}")
+            .orderBy(F.desc("_rows"))
             .limit(HOT_KEYS)
-            .select(
-                *(F.col(key).alias(f"_hot_{key}") for key in self.keys),
-                slices.cast("int").alias("_slices"),
+            .selectExpr(
+                *(f"{quoted(key)} AS _hot_{index}" for index, key in enumerate(self.keys)),
+                f"int(least(ceil(_rows / {group_rows}), {shuffle_partitions(spark)})) AS _slices",
             )
         )
 
     def _with_slices(self, side: DataFrame, hot: DataFrame) -> DataFrame:
         # Null-safe, since an outer join would otherwise send all null keys to one task.
-        matches = (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys)
-        return (
-            side.join(F.broadcast(hot), reduce(operator.and_, matches), "left")
-            .withColumn("_slices", F.coalesce("_slices", F.lit(1)))
-            .drop(*(f"_hot_{key}" for key in self.keys))
-        )
+        matches = (f"{quoted(key)} <=> _hot_{index}" for index, key in enumerate(self.keys))
+        joined = side.join(F.broadcast(hot), F.expr(" AND ".join(matches)), "left")
+        return joined.selectExpr(*map(quoted, side.columns), "coalesce(_slices, 1) AS _slices")

@@ -6,14 +6,13 @@ chunks: each chunk is summed on its own and then raised by the total of the chun
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeframe.operators.lookup import checkpointed
+from treeframe.functions.sql import Sql, aggregate, derive, listed, over, quoted
+from treeframe.operators.staging import checkpointed
 from treeframe.session import Limit, shuffle_partitions
 
 
@@ -21,7 +20,7 @@ def running_sums(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    amounts: Mapping[str, Column],
+    amounts: Mapping[str, Sql],
     largest_group: int | None = None,
 ) -> DataFrame:
     """Add, under each name in ``amounts``, its sum over the group up to and including the row.
@@ -31,15 +30,13 @@ def running_sums(
     """
     spark = rows.sparkSession
     if largest_group is None:
-        largest_group = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        sizes = aggregate(rows, keys, _rows="count(*)")
+        largest_group = sizes.selectExpr("max(_rows)").first()[0] or 0
     if largest_group <= Limit.GROUP_ROWS.of(spark):
         return _windowed_sums(rows, keys, order, amounts)
     # Range bounds come from a sample, so the chunks are stored before they are read twice.
-    chunked = checkpointed(
-        rows.repartitionByRange(shuffle_partitions(spark), *keys, *order).withColumn(
-            "_chunk", F.spark_partition_id()
-        )
-    )
+    ranges = rows.repartitionByRange(shuffle_partitions(spark), *keys, *order)
+    chunked = checkpointed(derive(ranges, _chunk="spark_partition_id()"))
     return chunked_sums(chunked, keys, "_chunk", order, amounts).drop("_chunk")
 
 
@@ -51,7 +48,7 @@ def number_rows(
     largest_group: int | None = None,
 ) -> DataFrame:
     """Add the row's number from 1 within its group; the arguments are as in `running_sums`."""
-    return running_sums(rows, keys, order, {name: F.lit(1)}, largest_group)
+    return running_sums(rows, keys, order, {name: "1"}, largest_group)
 
 
 def chunked_sums(
@@ -59,35 +56,30 @@ def chunked_sums(
     keys: Sequence[str],
     chunk: str,
     order: Sequence[str],
-    amounts: Mapping[str, Column],
+    amounts: Mapping[str, Sql],
 ) -> DataFrame:
     """`running_sums` for rows already cut into bounded, consecutive runs ordered by ``chunk``."""
     piece = [*keys, chunk]
-    earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = over(keys, chunk, "UNBOUNDED PRECEDING AND 1 PRECEDING")
     # Only a chunk's first group can have begun earlier, so there is at most a row per chunk.
     carried = (
-        rows.groupBy(*piece)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(
-            F.struct(*piece).alias("_piece"),
-            F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts)).alias("_before"),
-            F.count("*").over(earlier).alias("_chunks_before"),
+        aggregate(rows, piece, **{name: f"sum({amount})" for name, amount in amounts.items()})
+        .selectExpr(
+            *(f"{quoted(name)} AS _piece_{index}" for index, name in enumerate(piece)),
+            *(f"sum({name}) {earlier} AS _before_{name}" for name in amounts),
         )
-        .where(F.col("_chunks_before") > 0)
+        .dropna(subset=[f"_before_{name}" for name in amounts])
     )
-    same_piece = (F.col(name).eqNullSafe(F.col("_piece")[name]) for name in piece)
-    return (
-        _windowed_sums(rows, piece, order, amounts)
-        .join(F.broadcast(carried), reduce(operator.and_, same_piece), "left")
-        .withColumns(
-            {name: F.col(name) + F.coalesce(F.col("_before")[name], F.lit(0)) for name in amounts}
-        )
-        .drop(*carried.columns)
+    same_piece = (f"{quoted(name)} <=> _piece_{index}" for index, name in enumerate(piece))
+    joined = _windowed_sums(rows, piece, order, amounts).join(
+        F.broadcast(carried), F.expr(" AND ".join(same_piece)), "left"
     )
+    raised = {name: f"{name} + coalesce(_before_{name}, 0)" for name in amounts}
+    return derive(joined, **raised).drop(*carried.columns)
 
 
 def _windowed_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Sql]
 ) -> DataFrame:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    so_far = over(keys, listed(map(quoted, order)), "UNBOUNDED PRECEDING AND CURRENT ROW")
+    return derive(rows, **{name: f"sum({amount}) {so_far}" for name, amount in amounts.items()})

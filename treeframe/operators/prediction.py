@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from treeframe.functions.columns import constant
+from treeframe.functions.sql import derive, listed, literal, quoted
 from treeframe.operators.counts import class_counts_along_paths, class_maps
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.routing import Router, leaf_label, outcome
@@ -19,7 +18,7 @@ class Predictor:
     """Trees packed once, to label any number of tables or streams of attribute columns."""
 
     def __init__(self, nodes: DataFrame, schema: Schema, keys: Sequence[str] = ()) -> None:
-        self._schema = schema
+        self.schema = schema
         self._keys = keys
         self._router = Router(nodes, schema, keys)
 
@@ -29,9 +28,9 @@ class Predictor:
         The prediction is null unless the row reaches a leaf that has a label. Values that the
         walk does not test may be null or undeclared.
         """
-        answer = {"path": F.col("node.path"), "outcome": outcome(), "prediction": leaf_label()}
-        routed = self._router.route(self._schema.encode(rows))
-        return routed.withColumns(answer).drop("features", "node")
+        routed = self._router.route(self.schema.encode(rows, "_features"), "_node", "_features")
+        answer = {"outcome": outcome("_node"), "prediction": leaf_label("_node")}
+        return derive(routed, path="_node.path", **answer).drop("_features", "_node")
 
     def probabilities(self, rows: DataFrame, examples: DataFrame) -> DataFrame:
         """A row per class for each of ``rows``, which have the ``path`` that `predict` gave them.
@@ -41,18 +40,15 @@ class Predictor:
         """
         node = [*self._keys, "path"]
         counts = class_counts_along_paths(self._router.paths(examples), self._keys)
-        classes = self._schema.classes
-        support = F.coalesce("n_reaching", F.lit(0))
-        of_class = F.coalesce(F.try_element_at("n_by_class", "label"), F.lit(0))
-        return (
-            Lookup.of(class_maps(counts, node), node)
-            .join(rows, "left")
-            .withColumn("label", F.explode(constant(classes, "array<string>")))
-            .withColumns(
-                {"support": support, "probability": (of_class + 1) / (support + len(classes))}
-            )
-            .drop("n_reaching", "n_by_class")
+        classes = self.schema.classes
+        per_class = derive(
+            Lookup.of(class_maps(counts, node), node).join(rows, "left"),
+            label=f"explode({literal(classes)})",
+            support="coalesce(n_reaching, 0)",
         )
+        of_class = "coalesce(try_element_at(n_by_class, label), 0)"
+        smoothed = derive(per_class, probability=f"({of_class} + 1) / (support + {len(classes)})")
+        return smoothed.drop("n_reaching", "n_by_class")
 
 
 def predict_with_fallback(
@@ -63,16 +59,17 @@ def predict_with_fallback(
     ``sources`` maps a name to a node table and its keys, in order of preference. Adds ``source``,
     ``path`` and ``prediction``, all null if no source has an answer.
     """
-    routed = schema.encode(rows)
-    answers = []
+    routed = schema.encode(rows, "_features")
+    answers = {}
     for index, (source, (nodes, keys)) in enumerate(sources.items()):
         router = Router(with_fallback(nodes, schema, keys), schema, keys, ["fallback"])
-        routed = router.route(routed, f"_reached_{index}")
-        found = F.col(f"_reached_{index}.fallback")
-        answers.append(found.withField("source", F.lit(source)))
-    return routed.withColumn("_answer", F.coalesce(*answers)).select(
-        *(rows[name] for name in rows.columns),
-        "_answer.source",
-        "_answer.path",
-        F.col("_answer.label").alias("prediction"),
+        routed = router.route(routed, f"_node_{index}", "_features")
+        answers[literal(source)] = f"_node_{index}.fallback"
+    cases = " ".join(f"WHEN {answer} IS NOT NULL THEN {name}" for name, answer in answers.items())
+    first_answer = f"coalesce({listed(answers.values())})"
+    return routed.selectExpr(
+        *map(quoted, rows.columns),
+        f"CASE {cases} END AS source",
+        f"{first_answer}.path AS path",
+        f"{first_answer}.label AS prediction",
     )

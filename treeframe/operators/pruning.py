@@ -9,17 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from treeframe.functions import paths
-from treeframe.functions.columns import constant
-from treeframe.operators.lookup import Lookup, checkpointed
-from treeframe.operators.routing import for_each
-from treeframe.operators.rules import INNER, LEAF
+from treeframe.functions.sql import Sql, aggregate, derive, listed, literal, quoted
+from treeframe.operators.lookup import Lookup
 from treeframe.operators.schema import Schema
+from treeframe.operators.staging import checkpointed
 
 _SPLIT_COLUMNS = ("split_attr_idx", "split_attr", "gain")
+# The root counts as its own parent.
+_PARENT: Sql = paths.ancestor("path", "greatest(depth - 1, 0)")
 
 
 def prune_reduced_error(nodes: DataFrame, schema: Schema, keys: Sequence[str] = ()) -> DataFrame:
@@ -27,7 +27,7 @@ def prune_reduced_error(nodes: DataFrame, schema: Schema, keys: Sequence[str] =
 
     ``nodes`` come from `treeframe.operators.evaluation.with_holdout`.
     """
-    return prune(checkpointed(nodes), schema, keys, F.col("n_held_label"))
+    return prune(checkpointed(nodes), schema, keys, "n_held_label")
 
 
 def prune_cost_complexity(
@@ -38,46 +38,32 @@ def prune_cost_complexity(
     This is the criterion of Breiman et al. (1984), scaled to whole numbers so that ties are exact.
     """
     trees = [*keys, "divisor"]
-    priced = for_each(nodes, "divisor", constant(divisors, "array<int>"))
-    roots = priced.where(F.col("depth") == 0).select(*trees, F.col("n").alias("_n_root"))
-    errors = (F.col("n") - F.col("n_label")).cast("decimal(18, 0)")
-    cost = errors * F.col("divisor") + F.col("_n_root")
-    return prune(Lookup.of(roots, trees).join(priced), schema, trees, -cost).drop("_n_root")
+    priced = derive(checkpointed(nodes), divisor=f"explode({literal(divisors)})")
+    roots = priced.where("depth = 0").selectExpr(*map(quoted, trees), "n AS _n_root")
+    merit = "-(CAST(n - n_label AS decimal(18, 0)) * divisor + _n_root)"
+    return prune(Lookup.of(roots, trees).join(priced), schema, trees, merit).drop("_n_root")
 
 
-def prune(nodes: DataFrame, schema: Schema, keys: Sequence[str], merit: Column) -> DataFrame:
+def prune(nodes: DataFrame, schema: Schema, keys: Sequence[str], merit: Sql) -> DataFrame:
     """The smallest pruning of completed trees whose leaves have the greatest total ``merit``."""
-    depth = F.col("depth")
-    parent = F.when(depth > 0, paths.ancestor("path", depth - 1))
-    itself = F.when(F.col("kind") == INNER, F.col("path"))
+    tree = [quoted(key) for key in keys]
     # A split's benefit is the merit of its children less that of the node it replaces.
-    shares = F.array(
-        F.struct(parent.alias("path"), (depth - 1).alias("depth"), merit.alias("benefit")),
-        F.struct(itself.alias("path"), depth, (-merit).alias("benefit")),
-    )
-    splits = (
-        nodes.select(*keys, F.inline(shares))
-        .where(F.col("path").isNotNull())
-        .groupBy(*keys, "path", "depth")
-        .agg(F.sum("benefit").alias("benefit"))
-    )
+    shares = f"""array(
+        if(depth > 0, struct({_PARENT} AS path, depth - 1 AS depth, {merit} AS benefit), NULL),
+        if(kind = 'inner', struct(path, depth, -({merit}) AS benefit), NULL))"""
+    given = nodes.selectExpr(*tree, f"inline({shares})").where("path IS NOT NULL")
+    splits = aggregate(given, [*keys, "path", "depth"], benefit="sum(benefit)")
     kept = checkpointed(_paying_splits(splits, schema, keys))
 
-    def marking(table: DataFrame, path: Column, mark: str) -> DataFrame:
-        marks = kept.select(*keys, F.col("path").alias("_kept"), F.lit(True).alias(mark))
-        return table.withColumn("_kept", path).join(marks, [*keys, "_kept"], "left")
+    def marked(table: DataFrame, path: Sql, mark: str) -> DataFrame:
+        marks = kept.selectExpr(*tree, "path AS _kept", f"true AS {mark}")
+        return derive(table, _kept=path).join(marks, [*keys, "_kept"], "left")
 
-    # The root stands in for its own parent, to keep null keys out of the join.
-    remaining = marking(nodes, F.coalesce(parent, "path"), "_reached").where(
-        (depth == 0) | F.col("_reached")
-    )
-    still_splits = F.col("_splits")
-    cleared = {name: F.when(still_splits, F.col(name)) for name in _SPLIT_COLUMNS}
-    return (
-        marking(remaining, F.col("path"), "_splits")
-        .withColumns({name: value for name, value in cleared.items() if name in nodes.columns})
-        .withColumn("kind", F.when(still_splits, INNER).otherwise(LEAF))
-        .select(*nodes.columns)
+    remaining = marked(nodes, _PARENT, "_reached").where("depth = 0 OR _reached")
+    cleared = {name: f"if(_splits, {name}, NULL)" for name in _SPLIT_COLUMNS}
+    cleared["kind"] = "if(_splits, 'inner', 'leaf')"
+    return marked(remaining, "path", "_splits").selectExpr(
+        *(f"{cleared.get(name, quoted(name))} AS {quoted(name)}" for name in nodes.columns)
     )
 
 
@@ -88,30 +74,28 @@ def _paying_splits(splits: DataFrame, schema: Schema, keys: Sequence[str]) -> Da
     block that survives enters the tier above as a single row.
     """
     levels = schema.block_levels(splits.sparkSession)
-    depth = F.col("depth")
     block = [*keys, "_block"]
     tiers, from_below = [], None
     for top in reversed(range(0, schema.width, levels)):
         bottom = min(top + levels, schema.width)
-        tier = splits.where(depth.between(top, bottom - 1))
+        tier = splits.where(f"depth >= {top} AND depth < {bottom}")
         if from_below is not None:
             tier = tier.unionByName(from_below)
-        tier = tier.withColumn("_block", paths.ancestor("path", top)).repartition(*block)
+        tier = derive(tier, _block=paths.ancestor("path", top)).repartition(*block)
         for level in reversed(range(top, bottom)):
-            subtree = Window.partitionBy(*block, paths.ancestor("path", level))
-            pays = (depth < level) | (F.sum("benefit").over(subtree) > 0)
-            tier = tier.withColumn("_pays", pays).where("_pays")
+            subtree = listed([*map(quoted, block), paths.ancestor("path", level)])
+            pays = f"depth < {level} OR sum(benefit) OVER (PARTITION BY {subtree}) > 0"
+            tier = derive(tier, _pays=pays).where("_pays")
         if top > 0:
             tier = checkpointed(tier)
-            from_below = tier.groupBy(*keys, F.col("_block").alias("path")).agg(
-                F.lit(top).alias("depth"), F.sum("benefit").alias("benefit")
-            )
+            totals = aggregate(tier, block, depth=str(top), benefit="sum(benefit)")
+            from_below = totals.withColumnRenamed("_block", "path")
         tiers.append((tier, bottom))
 
     kept, alive = [], None
     for tier, bottom in reversed(tiers):
         if alive is not None:
             tier = tier.join(alive, block, "left_semi")
-        kept.append(tier.where(depth < bottom).select(*keys, "path"))
-        alive = tier.where(depth == bottom).select(*keys, F.col("path").alias("_block"))
-    return reduce(DataFrame.unionByName, kept)
+        kept.append(tier.where(f"depth < {bottom}").select(*keys, "path"))
+        alive = derive(tier.where(f"depth = {bottom}"), _block="path").select(*block)
+    return reduce(DataFrame.union, kept)

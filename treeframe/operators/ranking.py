@@ -6,54 +6,49 @@ Unless stated otherwise, ``rows`` have a non-null text column per attribute and
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations, combinations_with_replacement, cycle
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeframe.functions.categories import finite
-from treeframe.functions.columns import as_column, constant, constant_table, total
+from treeframe.functions.categories import finite, name_at
 from treeframe.functions.entropy import TIE_TOLERANCE, denoised, xlog2
-from treeframe.operators.counts import contingency, with_text_features
+from treeframe.functions.sql import (
+    Sql,
+    aggregate,
+    constant,
+    constant_table,
+    derive,
+    listed,
+    literal,
+    over,
+    quoted,
+    total,
+)
+from treeframe.operators.counts import class_counts, contingency, text_features
 from treeframe.operators.examples import collapse
-from treeframe.operators.lookup import checkpointed, measured
 from treeframe.operators.ordering import running_sums
-from treeframe.operators.splits import best_split, scores
-
-
-def name_at(names: Sequence[str], index: str = "attr_idx") -> Column:
-    """The name at the row's index."""
-    return F.get(constant(names, "array<string>"), index)
+from treeframe.operators.splits import scores
+from treeframe.operators.staging import checkpointed, measured
 
 
 def attribute_scores(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """`treeframe.operators.splits.scores` over all rows, with each attribute's name as ``attr``."""
-    scored = scores(contingency(with_text_features(rows, attributes)))
-    return scored.withColumn("attr", name_at(attributes))
+    scored = scores(contingency(text_features(rows, attributes, "label")))
+    return derive(scored, attr=name_at(attributes))
 
 
 def rank_by_gain(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``gain_rank`` within each group of scores, from 1; ties share a rank."""
-    return _with_rank(scored, by, F.col("cond_entropy"), "gain_rank")
+    return _with_rank(scored, by, "cond_entropy", "gain_rank")
 
 
 def rank_by_gain_ratio(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``gain_ratio`` and ``ratio_rank``, which do not favour attributes with many values."""
-    ratio = F.coalesce(F.try_divide("gain", "split_info"), F.lit(0.0))
-    rated = scored.withColumns(denoised("gain", "split_info")).withColumn("gain_ratio", ratio)
-    return _with_rank(rated, by, -F.col("gain_ratio"), "ratio_rank")
-
-
-def _with_rank(scored: DataFrame, by: Sequence[str], loss: Column, name: str) -> DataFrame:
-    better = F.filter("_losses", lambda other: loss - other > TIE_TOLERANCE)
-    return (
-        scored.withColumn("_losses", F.collect_list(loss).over(Window.partitionBy(*by)))
-        .withColumn(name, F.size(better) + 1)
-        .drop("_losses")
-    )
+    clean = derive(scored, **denoised("gain", "split_info"))
+    rated = derive(clean, gain_ratio="coalesce(try_divide(gain, split_info), 0)")
+    return _with_rank(rated, by, "-gain_ratio", "ratio_rank")
 
 
 def pair_gains(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -62,71 +57,21 @@ def pair_gains(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
     The interaction is the joint gain beyond the two single gains, which greedy splitting cannot
     see. High mutual information marks attributes that repeat each other.
     """
-    scored = scores(_pair_counts(rows, attributes), ["partner_idx"])
-
-    def alone(measure: str) -> Column:
-        own = F.max(F.when(F.col("attr_idx") == F.col("partner_idx"), F.col(measure)))
-        first, second = (own.over(Window.partitionBy(side)) for side in ("attr_idx", "partner_idx"))
-        return first + second
-
-    return (
-        scored.withColumns(
-            {
-                "joint_gain": F.col("gain"),
-                "interaction": F.col("gain") - alone("gain"),
-                "mutual_info": alone("split_info") - F.col("split_info"),
-            }
-        )
-        .where(F.col("attr_idx") < F.col("partner_idx"))
-        .withColumns(denoised("joint_gain", "interaction", "mutual_info"))
-        .select(
-            name_at(attributes).alias("attr_a"),
-            name_at(attributes, "partner_idx").alias("attr_b"),
-            "joint_gain",
-            "interaction",
-            "mutual_info",
-        )
-    )
 
-
-def _pair_counts(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """The count table of every attribute with every later one and with itself.
-
-    Rows are first counted by sets of four attributes that together cover all pairs, which
-    multiplies them about a fifth as often as counting the pairs directly would.
-    """
-    indexes = range(len(attributes))
-    couples = [tuple(indexes[start : start + 2]) for start in indexes[::2]]
-    covers = [first + second for first, second in combinations(couples, 2)] or couples
-    unplaced = set(combinations_with_replacement(indexes, 2))
-    pairs_of_cover = []
-    for cover in covers:
-        pairs = sorted(unplaced.intersection(combinations_with_replacement(cover, 2)))
-        unplaced.difference_update(pairs)
-        pairs_of_cover.append([[a, b, cover.index(a), cover.index(b)] for a, b in pairs])
-
-    slots = [f"value_{slot}" for slot in range(4)]
-    columns = [as_column(name) for name in attributes]
-    entries = (
-        F.struct(*(columns[index].alias(slot) for slot, index in zip(slots, cover * 4)))
-        for cover in covers
-    )
-    pair, values = F.col("pair"), F.array(*slots)
-    return (
-        rows.select("label", F.posexplode(F.array(*entries)).alias("cover", "entry"))
-        .select("label", "cover", "entry.*")
-        .groupBy("cover", *slots, "label")
-        .count()
-        .withColumn(
-            "pair", F.explode(F.get(constant(pairs_of_cover, "array<array<array<int>>>"), "cover"))
-        )
-        .groupBy(
-            pair[0].alias("attr_idx"),
-            pair[1].alias("partner_idx"),
-            F.array(F.get(values, pair[2]), F.get(values, pair[3])).alias("value"),
-            "label",
-        )
-        .agg(F.sum("count").alias("n"))
+    def of_both_alone(measure: str) -> Sql:
+        alone = f"max(if(attr_idx = partner_idx, {measure}, NULL))"
+        return f"({alone} {over(['attr_idx'])} + {alone} {over(['partner_idx'])})"
+
+    measures = {
+        "joint_gain": "gain",
+        "interaction": f"gain - {of_both_alone('gain')}",
+        "mutual_info": f"{of_both_alone('split_info')} - split_info",
+    }
+    pairs = derive(scores(_pair_counts(rows, attributes), ["partner_idx"]), **measures)
+    return derive(pairs.where("attr_idx < partner_idx"), **denoised(*measures)).selectExpr(
+        f"{name_at(attributes)} AS attr_a",
+        f"{name_at(attributes, 'partner_idx')} AS attr_b",
+        *measures,
     )
 
 
@@ -136,27 +81,24 @@ def select_forward(rows: DataFrame, attributes: Sequence[str], steps: int) -> Da
     Returns a row per ``step`` with the ``attr`` added, the ``cond_entropy`` then left and the
     ``n_groups`` of values that occur. Each step scores all remaining attributes in one scan.
     """
-    examples = collapse(with_text_features(rows, attributes))
+    examples = collapse(text_features(rows, attributes, "label"))
     chosen, found = [], []
-    for step in range(1, min(steps, len(attributes)) + 1):
-        fixed = {f"chosen_{index}": F.col("features")[index] for index in chosen}
+    while examples.cells and len(chosen) < min(steps, len(attributes)):
+        fixed = {f"chosen_{index}": f"features[{index}]" for index in chosen}
         counts = contingency(
-            examples.withColumns({**fixed, "used": constant(chosen, "array<int>")}), list(fixed)
+            derive(examples.rows, used=constant(chosen, "array<int>"), **fixed), list(fixed)
         )
-        best = best_split(scores(counts.withColumn("value", F.struct(*fixed, "value")))).first()
-        if best is None:
-            break
+        bits = f"{xlog2('sum(n)')} - sum({xlog2('n')})"
+        groups = aggregate(counts, [*fixed, "attr_idx", "value"], n="sum(n)", bits=bits)
+        options = aggregate(groups, ["attr_idx"], entropy="sum(bits) / sum(n)", size="count(*)")
+        # One row for each attribute still to choose from.
+        remaining = options.collect()
+        least = min(option.entropy for option in remaining)
+        best = min(option for option in remaining if option.entropy <= least + TIE_TOLERANCE)
         chosen.append(best.attr_idx)
-        found.append(
-            {
-                "step": step,
-                "attr": attributes[best.attr_idx],
-                "cond_entropy": best.cond_entropy,
-                "n_groups": best.n_values,
-            }
-        )
+        found.append((len(chosen), attributes[best.attr_idx], best.entropy, best.size))
     columns = "step: int, attr: string, cond_entropy: double, n_groups: bigint"
-    return constant_table(rows.sparkSession, found, columns).withColumns(denoised("cond_entropy"))
+    return derive(constant_table(rows.sparkSession, found, columns), **denoised("cond_entropy"))
 
 
 def cut_points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -165,52 +107,86 @@ def cut_points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Every distinct finite value but the greatest is tried, and the smallest wins a tie. Class
     counts up to each value are running sums, so no task has to sort a whole column.
     """
-    cells, found = measured(
-        rows.select("label", F.posexplode(F.array(*map(finite, columns))).alias("attr_idx", "cut"))
-        .where(F.col("cut").isNotNull())
-        .groupBy("attr_idx", "cut", "label")
-        .agg(F.count("*").alias("n")),
-        cells=F.count("*"),
-    )
-    class_totals = cells.groupBy("attr_idx", "label").agg(F.sum("n")).collect()
-    totals = {(attr_idx, label): n for attr_idx, label, n in class_totals}
-    classes = sorted({label for _, label in totals}) or [""]
-
-    names = [f"class_{index}" for index in range(len(classes))]
-    per_value = cells.groupBy("attr_idx", "cut").agg(
-        *(total("n", F.col("label") == label).alias(name) for name, label in zip(names, classes))
-    )
-    low = [F.col(name) for name in names]
-    whole = [
-        F.get(
-            constant([totals.get((i, label), 0) for i in range(len(columns))], "array<bigint>"),
-            "attr_idx",
-        )
-        for label in classes
-    ]
-    high = [everything - below for everything, below in zip(whole, low)]
-    gain = (_entropy_mass(whole) - _entropy_mass(low) - _entropy_mass(high)) / _sum(whole)
+    readings = listed(finite(quoted(name)) for name in columns)
+    long = rows.selectExpr("label", f"posexplode(array({readings})) AS (attr_idx, cut)")
+    value = ["attr_idx", "cut"]
+    cells, found = measured(class_counts(long.where("cut IS NOT NULL"), value), size="count(*)")
+    # For each class, its rows with a reading in each column.
+    class_sizes: dict[str, list[int]] = {}
+    for attr_idx, label, n in class_counts(cells, ["attr_idx"]).collect():
+        class_sizes.setdefault(label, [0] * len(columns))[attr_idx] = n
+    if not class_sizes:
+        result = "attr: string, cut: double, n_low: bigint, n_high: bigint, gain: double"
+        return constant_table(rows.sparkSession, [], result)
+
+    low = [f"class_{index}" for index in range(len(class_sizes))]
+    whole = [f"{constant(sizes, 'array<bigint>')}[attr_idx]" for sizes in class_sizes.values()]
+    high = [f"({everything} - {below})" for everything, below in zip(whole, low)]
+    of_class = (total("n", f"label = {literal(label)}") for label in class_sizes)
+    per_value = aggregate(cells, value, **dict(zip(low, of_class)))
+    sides = running_sums(per_value, ["attr_idx"], ["cut"], dict(zip(low, low)), found["size"])
+    gained = f"{_entropy_mass(whole)} - {_entropy_mass(low)} - {_entropy_mass(high)}"
     cuts = checkpointed(
-        running_sums(per_value, ["attr_idx"], ["cut"], dict(zip(names, low)), found["cells"])
-        .withColumns({"n_low": _sum(low), "n_high": _sum(high), "gain": gain})
-        .where(F.col("n_high") > 0)
-        .drop(*names)
+        sides.selectExpr(
+            *value,
+            f"{_sum(low)} AS n_low",
+            f"{_sum(high)} AS n_high",
+            f"({gained}) / {_sum(whole)} AS gain",
+        ).where("n_high > 0")
     )
     # One row per column.
-    tops = F.broadcast(cuts.groupBy("attr_idx").agg(F.max("gain").alias("top")))
-    return (
-        cuts.join(tops, "attr_idx")
-        .where(F.col("gain") >= F.col("top") - TIE_TOLERANCE)
-        .groupBy("attr_idx")
-        .agg(F.min(F.struct("cut", "n_low", "n_high", "gain")).alias("best"))
-        .select(name_at(columns).alias("attr"), "best.*")
-        .withColumns(denoised("gain"))
+    tops = F.broadcast(aggregate(cuts, ["attr_idx"], top="max(gain)"))
+    leaders = cuts.join(tops, "attr_idx").where(f"gain >= top - {TIE_TOLERANCE}")
+    best = aggregate(leaders, ["attr_idx"], best="min(struct(cut, n_low, n_high, gain))")
+    return derive(best.selectExpr(f"{name_at(columns)} AS attr", "best.*"), **denoised("gain"))
+
+
+def _with_rank(scored: DataFrame, by: Sequence[str], loss: Sql, name: str) -> DataFrame:
+    rank = f"1 + size(filter(_losses, other -> {loss} - other > {TIE_TOLERANCE}))"
+    compared = derive(scored, _losses=f"collect_list({loss}) {over(by)}")
+    return derive(compared, **{name: rank}).drop("_losses")
+
+
+def _pair_counts(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The count table of every attribute with every later one and with itself.
+
+    Rows are first counted by sets of four attributes that together cover all pairs, which
+    multiplies them about a fifth as often as counting the pairs directly would.
+    """
+    indexes = range(len(attributes))
+    couples = [tuple(indexes[start : start + 2]) for start in indexes[::2]]
+    covers = [first + second for first, second in combinations(couples, 2)] or couples
+    unplaced = set(combinations_with_replacement(indexes, 2))
+    pairs_of_cover = []
+    for cover in covers:
+        pairs = sorted(unplaced.intersection(combinations_with_replacement(cover, 2)))
+        unplaced.difference_update(pairs)
+        pairs_of_cover.append([[a, b, cover.index(a), cover.index(b)] for a, b in pairs])
+
+    slots = [f"value_{slot}" for slot in range(4)]
+
+    def entry(cover: Sequence[int]) -> Sql:
+        fields = (f"{quoted(attributes[i])} AS {slot}" for slot, i in zip(slots, cycle(cover)))
+        return f"struct({listed(fields)})"
+
+    entries = f"posexplode(array({listed(map(entry, covers))})) AS (cover, entry)"
+    covered = rows.selectExpr("label", entries).select("label", "cover", "entry.*")
+    values = f"array({listed(slots)})"
+    paired = derive(
+        class_counts(covered, ["cover", *slots]), pair=f"explode({literal(pairs_of_cover)}[cover])"
+    )
+    cells = derive(
+        paired,
+        attr_idx="pair[0]",
+        partner_idx="pair[1]",
+        value=f"array({values}[pair[2]], {values}[pair[3]])",
     )
+    return class_counts(cells, ["attr_idx", "partner_idx", "value"])
 
 
-def _sum(columns: Sequence[Column]) -> Column:
-    return reduce(operator.add, columns)
+def _sum(amounts: Sequence[Sql]) -> Sql:
+    return f"({' + '.join(amounts)})"
 
 
-def _entropy_mass(class_sizes: Sequence[Column]) -> Column:
-    return xlog2(_sum(class_sizes)) - _sum([xlog2(size) for size in class_sizes])
+def _entropy_mass(class_sizes: Sequence[Sql]) -> Sql:
+    return f"({xlog2(_sum(class_sizes))} - {_sum([xlog2(size) for size in class_sizes])})"

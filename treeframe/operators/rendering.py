@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from treeframe.functions import paths
-from treeframe.functions.columns import constant, total
+from treeframe.functions.sql import Sql, aggregate, derive, quoted, total
 from treeframe.operators.ordering import number_rows
-from treeframe.operators.rules import LEAF, OPEN
 from treeframe.operators.schema import Schema
 from treeframe.operators.trees import with_trail
 
@@ -23,14 +21,19 @@ LABEL_SEPARATOR = " : "
 EMPTY_LABEL = "null"
 OPEN_LABEL = "?"
 
+_EDGE_TEST: Sql = f"edge_attr || '{TEST_SEPARATOR}' || edge_value"
+_NODE_LINE: Sql = f"""struct(
+    {paths.positions("path")} AS _order,
+    concat_ws('{LABEL_SEPARATOR}',
+              repeat('{INDENT}', depth - 1) || {_EDGE_TEST},
+              CASE kind WHEN 'leaf' THEN coalesce(label, '{EMPTY_LABEL}')
+                        WHEN 'open' THEN '{OPEN_LABEL}' END) AS line)"""
 # The lines around a report's body, under positions that sort before and after every branch.
-_LAST = 2**31 - 1
-_FRAME = (
-    {"_order": [-2], "line": OPENING_BANNER},
-    {"_order": [-1], "line": ""},
-    {"_order": [_LAST - 1], "line": ""},
-    {"_order": [_LAST], "line": CLOSING_BANNER},
-)
+_FRAME_LINES: Sql = f"""
+    struct(array(-2) AS _order, '{OPENING_BANNER}' AS line),
+    struct(array(-1) AS _order, '' AS line),
+    struct(array({2**31 - 2}) AS _order, '' AS line),
+    struct(array({2**31 - 1}) AS _order, '{CLOSING_BANNER}' AS line)"""
 
 
 def render(nodes: DataFrame, keys: Sequence[str] = (), max_nodes: int | None = None) -> DataFrame:
@@ -38,17 +41,15 @@ def render(nodes: DataFrame, keys: Sequence[str] = (), max_nodes: int | None = N
 
     ``max_nodes`` is an upper bound on the size of any tree; without it the trees are measured.
     """
-    lines = nodes.where(F.col("depth") > 0).select(*keys, F.inline(F.array(_outline_entry())))
-    return _numbered(lines, keys, max_nodes)
+    return _numbered(nodes.where("depth > 0"), keys, f"array({_NODE_LINE})", max_nodes)
 
 
 def report_lines(
     nodes: DataFrame, keys: Sequence[str] = (), max_nodes: int | None = None
 ) -> DataFrame:
     """As `render`, with each tree between the two banners."""
-    frame = constant(_FRAME, "array<struct<_order: array<int>, line: string>>")
-    entries = F.when(F.col("depth") == 0, frame).otherwise(F.array(_outline_entry()))
-    return _numbered(nodes.select(*keys, F.inline(entries)), keys, max_nodes)
+    lines = f"if(depth = 0, array({_FRAME_LINES}), array({_NODE_LINE}))"
+    return _numbered(nodes, keys, lines, max_nodes)
 
 
 def extract_rules(
@@ -56,36 +57,21 @@ def extract_rules(
 ) -> DataFrame:
     """A ``rule`` per labelled leaf of described nodes, rated on class ``counts`` per leaf."""
     node = [*keys, "path"]
-    test = F.coalesce(_edge_test(), F.lit(""))
-    below_root = F.slice(F.concat("tests", F.array(test)), 2, F.col("depth"))
-    rules = (
-        with_trail(nodes, schema, keys, test, "tests")
-        .where((F.col("kind") == LEAF) & F.col("label").isNotNull())
-        .select(*node, F.array_join(below_root, " AND ").alias("rule"), "label")
+    tested = with_trail(nodes, schema, keys, f"coalesce({_EDGE_TEST}, '')", "tests")
+    below_root = f"slice(concat(tests, array({_EDGE_TEST})), 2, depth)"
+    rules = tested.where("kind = 'leaf' AND label IS NOT NULL").selectExpr(
+        *map(quoted, node), f"array_join({below_root}, ' AND ') AS rule", "label"
     )
-    return (
-        rules.join(counts.withColumnRenamed("label", "actual"), node, "left")
-        .groupBy(*rules.columns)
-        .agg(
-            total("n", F.lit(True)).alias("support"),
-            total("n", F.col("actual") == F.col("label")).alias("n_correct"),
-        )
-        .withColumn("confidence", F.try_divide("n_correct", "support"))
+    rated = aggregate(
+        rules.join(counts.withColumnRenamed("label", "actual"), node, "left"),
+        rules.columns,
+        support=total("n"),
+        n_correct=total("n", "actual = label"),
     )
+    return derive(rated, confidence="try_divide(n_correct, support)")
 
 
-def _edge_test() -> Column:
-    return F.concat("edge_attr", F.lit(TEST_SEPARATOR), "edge_value")
-
-
-def _outline_entry() -> Column:
-    kind = F.col("kind")
-    label = F.when(kind == LEAF, F.coalesce("label", F.lit(EMPTY_LABEL)))
-    indented = F.concat(F.repeat(F.lit(INDENT), F.col("depth") - 1), _edge_test())
-    line = F.concat_ws(LABEL_SEPARATOR, indented, label.when(kind == OPEN, OPEN_LABEL))
-    return F.struct(paths.positions("path").alias("_order"), line.alias("line"))
-
-
-def _numbered(lines: DataFrame, keys: Sequence[str], max_nodes: int | None) -> DataFrame:
-    numbered = number_rows(lines, keys, ["_order"], "line_no", max_nodes)
+def _numbered(nodes: DataFrame, keys: Sequence[str], lines: Sql, most: int | None) -> DataFrame:
+    unordered = nodes.selectExpr(*map(quoted, keys), f"inline({lines})")
+    numbered = number_rows(unordered, keys, ["_order"], "line_no", most)
     return numbered.select(*keys, "line_no", "line")

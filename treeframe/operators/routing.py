@@ -10,21 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql import DataFrame
 
 from treeframe.functions import paths
-from treeframe.functions.columns import computed_once, constant
+from treeframe.functions.categories import position_in
+from treeframe.functions.sql import Sql, aggregate, derive, listed, once, over
 from treeframe.operators.lookup import Lookup
-from treeframe.operators.rules import INNER, LEAF, OPEN
 from treeframe.operators.schema import Schema
 
 
 class Router:
     """Packed trees, ready to route any number of tables or streams.
 
-    Rows need the tree keys and ``features``. An inner node has a child for every declared
+    Rows need the tree keys and an array of features. An inner node has a child for every declared
     position unless the table has a ``branches`` column, which lists the feature values that lead
     to its children in order. Pass no ``schema`` only for trees that are each known to fit a row.
     ``carry`` names further node columns to hand to the rows.
@@ -37,111 +35,88 @@ class Router:
         keys: Sequence[str] = (),
         carry: Sequence[str] = (),
     ) -> None:
-        self._listed_branches = "branches" in nodes.columns
+        self._lists_branches = "branches" in nodes.columns
         fields = ["path", "depth", "kind", "label", "split_attr_idx", *carry]
-        if self._listed_branches:
+        if self._lists_branches:
             fields.append("branches")
-            fanout = F.array_size("branches")
+            fanout = "array_size(branches)"
         else:
             fanout = schema.size_of("split_attr_idx")
         levels = None if schema is None else schema.block_levels(nodes.sparkSession)
-        blocks = _pack(nodes, keys, levels, fields, F.coalesce(fanout, F.lit(0)))
         self._blocks = Lookup.of(
-            blocks, [*keys, "_block"], depth=F.max(F.element_at("_nodes", -1)["depth"])
+            _pack(nodes, keys, levels, fields, fanout),
+            [*keys, "_block"],
+            depth="max(element_at(_nodes, -1).depth)",
         )
         self._depth = self._blocks.measures["depth"] or 1
         self._levels = levels or self._depth
 
-    def route(self, rows: DataFrame, name: str = "node") -> DataFrame:
+    def route(self, rows: DataFrame, name: str = "node", features: str = "features") -> DataFrame:
         """Add a struct column with the last node that each row reaches, null if it has no tree.
 
         That node is a leaf, an open node, or an inner node without a branch for the row's value.
         """
+        position = f"get({features}, {name}.split_attr_idx)"
+        if self._lists_branches:
+            position = position_in(f"{name}.branches", position)
+        child = f"if({position} >= 0, get(_nodes, {name}.first_child + {position}), NULL)"
+        step = f"coalesce({child}, {name})"
+
         for top in range(0, self._depth, self._levels):
             if top == 0:
-                block, entry = computed_once(F.lit(paths.ROOT)), F.get("_nodes", 0)
+                # A plain constant would be folded away and leave the join without a key.
+                block, entry = once("''"), "_nodes[0]"
             else:
-                block = F.when(F.col("_node.depth") == top, F.col("_node.path"))
-                entry = F.coalesce(F.get("_nodes", 0), "_node")
-            rows = self._blocks.join(rows.withColumn("_block", block), "left")
-            rows = rows.withColumn("_node", entry)
-            step = self._step()
-            for _ in range(min(self._levels, self._depth - top) - 1):
-                rows = rows.withColumn("_node", step)
-            rows = rows.withColumn("_node", computed_once(step)).drop("_block", "_nodes")
-        return rows.withColumnRenamed("_node", name)
+                block = f"if({name}.depth = {top}, {name}.path, NULL)"
+                entry = f"coalesce(_nodes[0], {name})"
+            rows = self._blocks.join(derive(rows, _block=block), "left")
+            steps = min(self._levels, self._depth - top)
+            for move in (entry, *[step] * (steps - 1), once(step)):
+                rows = derive(rows, **{name: move})
+            rows = rows.drop("_block", "_nodes")
+        return rows
 
     def paths(self, rows: DataFrame) -> DataFrame:
         """The rows that have a tree, each with the ``path`` of the last node it reaches."""
-        routed = self.route(rows).where(F.col("node").isNotNull())
-        return routed.withColumn("path", F.col("node.path")).drop("node")
-
-    def _step(self) -> Column:
-        node = F.col("_node")
-        position = F.get("features", node["split_attr_idx"])
-        if self._listed_branches:
-            position = F.array_position(node["branches"], position).cast("int") - 1
-        child = F.when(position >= 0, F.get("_nodes", node["first_child"] + position))
-        return F.coalesce(child, node)
-
-
-def _pack(
-    nodes: DataFrame, keys: Sequence[str], levels: int | None, fields: Sequence[str], fanout: Column
-) -> DataFrame:
-    """One row per block, its nodes in breadth-first order so that siblings are adjacent."""
-    depth = F.col("depth")
-    if levels is None:
-        members = nodes.withColumn("_block", F.lit(paths.ROOT))
-    else:
-        # A node on the border between two tiers ends one block and, if it splits, starts another.
-        above = paths.ancestor("path", depth - 1 - F.pmod(depth - 1, F.lit(levels)))
-        starts_block = (depth == 0) | ((depth % levels == 0) & (F.col("kind") == INNER))
-        homes = F.array(F.when(depth > 0, above), F.when(starts_block, F.col("path")))
-        members = nodes.withColumn("_block", F.explode(homes)).where(F.col("_block").isNotNull())
-    before = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy("depth", "_order")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    places = {
-        "slot": F.count("*").over(before).cast("int"),
-        "first_child": (F.coalesce(F.sum(fanout).over(before), F.lit(0)) + 1).cast("int"),
-    }
-    return (
-        members.withColumn("_order", paths.positions("path"))
-        .withColumns(places)
-        .groupBy(*keys, "_block")
-        .agg(F.sort_array(F.collect_list(F.struct(*places, *fields))).alias("_nodes"))
-    )
-
+        return derive(self.route(rows).where("node IS NOT NULL"), path="node.path").drop("node")
 
-def for_each(rows: DataFrame, key: str, values: Column) -> DataFrame:
-    """Repeat each row under every value of a short array, to walk it down several trees."""
-    return rows.withColumn(key, F.explode(values))
 
-
-def distinct_list(table: DataFrame, column: str) -> Column:
-    """As a constant array, the values of a column that has few by nature: models, months."""
-    found = table.select(F.col(column).cast("string")).dropna().distinct().collect()
-    element = table.schema[column].dataType
-    return constant(sorted(row[0] for row in found), "array<string>").cast(ArrayType(element))
-
-
-def leaf_label(node: str = "node") -> Column:
+def leaf_label(node: str = "node") -> Sql:
     """The label of a routed row's leaf, null if its walk ended anywhere else."""
-    return F.when(F.col(node)["kind"] == LEAF, F.col(node)["label"])
+    return f"if({node}.kind = 'leaf', {node}.label, NULL)"
 
 
-def outcome(node: str = "node") -> Column:
+def outcome(node: str = "node") -> Sql:
     """How a routed row's walk ended: ``leaf``, ``open``, ``stuck`` or ``no_tree``."""
-    kind = F.col(node)["kind"]
-    return F.when(kind.isNull(), "no_tree").when(kind == INNER, "stuck").otherwise(kind)
+    return f"if({node}.kind = 'inner', 'stuck', coalesce({node}.kind, 'no_tree'))"
 
 
 def frontier_rows(
     rows: DataFrame, nodes: DataFrame, schema: Schema, keys: Sequence[str] = ()
 ) -> DataFrame:
     """The rows that end at an open node, with its ``path`` and, if the nodes have it, ``used``."""
-    carry = [name for name in nodes.columns if name == "used"]
-    routed = Router(nodes, schema, keys, carry).route(rows).where(F.col("node.kind") == OPEN)
-    return routed.withColumns({name: F.col("node")[name] for name in ("path", *carry)}).drop("node")
+    carry = ["used"] if "used" in nodes.columns else []
+    routed = Router(nodes, schema, keys, carry).route(rows).where("node.kind = 'open'")
+    return derive(routed, **{name: f"node.{name}" for name in ("path", *carry)}).drop("node")
+
+
+def _pack(
+    nodes: DataFrame, keys: Sequence[str], levels: int | None, fields: Sequence[str], fanout: Sql
+) -> DataFrame:
+    """One row per block, its nodes in breadth-first order so that siblings are adjacent."""
+    homes = "array('')"
+    if levels is not None:
+        # A node on the border between two tiers ends one block and, if it splits, starts another.
+        above = paths.ancestor("path", f"depth - 1 - (depth - 1) % {levels}")
+        homes = f"""CASE WHEN depth = 0 THEN array(path)
+                         WHEN depth % {levels} = 0 AND kind = 'inner' THEN array({above}, path)
+                         ELSE array({above}) END"""
+    block = [*keys, "_block"]
+    before = over(block, "depth, _order", "UNBOUNDED PRECEDING AND 1 PRECEDING")
+    placed = derive(
+        derive(nodes, _block=f"explode({homes})", _order=paths.positions("path")),
+        slot=f"int(count(*) {before})",
+        first_child=f"int(coalesce(sum({fanout}) {before}, 0) + 1)",
+    )
+    packed = f"sort_array(collect_list(struct(slot, first_child, {listed(fields)})))"
+    return aggregate(placed, block, _nodes=packed)

@@ -9,8 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import TypeVar
 
-INNER, LEAF, OPEN = "inner", "leaf", "open"
-
 # A prime small enough for the product of two residues to fit a signed 64-bit integer.
 DRAW_MODULUS = 2**31 - 1
 

@@ -11,91 +11,90 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from treeframe.errors import SchemaError
-from treeframe.functions.categories import UNDECLARED, position_in
-from treeframe.functions.columns import as_column, computed_once, constant
+from treeframe.functions.categories import UNDECLARED, as_text, name_at, position_in
+from treeframe.functions.sql import Sql, aggregate, constant, derive, listed, once, one_row, quoted
 from treeframe.operators.domains import DOMAIN_COLUMNS, derive_domains, distinct_values
-from treeframe.operators.lookup import Lookup, checkpointed, row_bytes
+from treeframe.operators.lookup import Lookup
+from treeframe.operators.staging import checkpointed, row_bytes
 from treeframe.session import Limit
 
 ATTACHED_COLUMNS = ("sound", "names", "sizes", "declared")
+# Headers of up to this many columns are checked by generated code rather than by a lambda.
+_UNROLLED_COLUMNS = 24
 
 
 @dataclass(frozen=True)
 class Schema:
     """The columns of one dataset, attributes first and the class last.
 
-    Ordinary columns are ``listed`` and enter plans as constants. A column with too many values
-    for that has an empty list, stays in Spark under ``wide`` and is translated by a join.
+    The ``values`` of ordinary columns enter plans as constants. A column with too many for that
+    has an empty list there, stays in Spark under ``wide`` and is translated by a join.
     """
 
     columns: tuple[str | None, ...]
     sizes: tuple[int, ...]
-    listed: tuple[tuple[str, ...], ...]
+    values: tuple[tuple[str, ...], ...]
     wide: Mapping[int, Lookup] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if len(self.columns) < 2:
             raise SchemaError("A dataset needs at least one attribute and a class")
-        for name, values in zip(self.columns, self.listed):
+        for name, values in zip(self.columns, self.values):
             if len(set(values)) < len(values):
                 raise SchemaError(f"Column {name!r} declares a value twice")
 
     @classmethod
     def declare(cls, columns: Mapping[str, Sequence[str]]) -> Schema:
         """A schema from each column's values in branch order; the last column is the class."""
-        listed = tuple(tuple(values) for values in columns.values())
-        return cls(tuple(columns), tuple(map(len, listed)), listed)
+        return cls.from_lists(list(columns), columns.values())
+
+    @classmethod
+    def from_lists(cls, names: Sequence[str | None], lists: Iterable[Sequence[str]]) -> Schema:
+        """As `declare`, for columns whose names may repeat or be missing."""
+        values = tuple(map(tuple, lists))
+        return cls(tuple(names), tuple(map(len, values)), values)
 
     @classmethod
     def of(cls, domains: DataFrame) -> Schema:
         """The schema that a domain table describes."""
         limit = Limit.LISTED_VALUES.of(domains.sparkSession)
-        values = domains.limit(limit + 1).collect()
-        if len(values) > limit:
+        rows = sorted(domains.select(*DOMAIN_COLUMNS).limit(limit + 1).collect())
+        if len(rows) > limit:
             return cls._of_many_values(domains, limit)
-        names = dict(sorted({(row.attr_idx, row.attr) for row in values}))
-        listed = _lists(sorted(values, key=lambda row: row.value_idx), len(names))
-        return cls(tuple(names.values()), tuple(map(len, listed)), listed)
+        names = {row.attr_idx: row.attr for row in rows}
+        return cls.from_lists(list(names.values()), _lists(rows, len(names)))
 
     @classmethod
     def derive(cls, rows: DataFrame, attributes: Sequence[str], target: str = "label") -> Schema:
         """The schema of rows without a header: each column's values in code point order."""
         limit = Limit.LISTED_VALUES.of(rows.sparkSession)
         columns = (*attributes, target)
-        values = distinct_values(rows, columns).limit(limit + 1).collect()
+        values = sorted(distinct_values(rows, columns).limit(limit + 1).collect())
         if len(values) > limit:
             return cls._of_many_values(derive_domains(rows, attributes, target), limit)
-        listed = _lists(sorted(values), len(columns))
-        return cls(columns, tuple(map(len, listed)), listed)
+        return cls.from_lists(columns, _lists(values, len(columns)))
 
     @classmethod
     def _of_many_values(cls, domains: DataFrame, limit: int) -> Schema:
         domains = checkpointed(domains.select(*DOMAIN_COLUMNS))
+        size_bytes = f"sum({row_bytes(['value_idx', 'value'])})"
         columns = sorted(
-            domains.groupBy("attr_idx", "attr")
-            .agg(F.count("*").alias("size"), F.sum(row_bytes("value")).alias("size_bytes"))
-            .collect()
+            aggregate(domains, ["attr_idx", "attr"], size="count(*)", bytes=size_bytes).collect()
         )
-        wide = {
-            column.attr_idx: Lookup(
-                domains.where(F.col("attr_idx") == column.attr_idx).select(
-                    F.col("value").alias("_value"), F.col("value_idx").alias("_position")
-                ),
-                ["_value"],
-                column.size_bytes,
-            )
-            for column in columns
-            if column.size > limit
-        }
-        narrow = domains.where(~F.col("attr_idx").isin(*wide)).collect()
+        wide = {}
+        for column in columns:
+            if column.size > limit:
+                own = domains.where(f"attr_idx = {column.attr_idx}")
+                positions = own.selectExpr("value AS _value", "value_idx AS _position")
+                wide[column.attr_idx] = Lookup(positions, ["_value"], column.bytes)
+        narrow = sorted(domains.where(~domains.attr_idx.isin(list(wide))).collect())
         return cls(
             tuple(column.attr for column in columns),
             tuple(column.size for column in columns),
-            _lists(sorted(narrow, key=lambda row: row.value_idx), len(columns)),
+            _lists(narrow, len(columns)),
             wide,
         )
 
@@ -121,7 +120,7 @@ class Schema:
             raise SchemaError(
                 f"Raise {Limit.LISTED_VALUES.setting} to list all {self.sizes[-1]} classes"
             )
-        return self.listed[-1]
+        return self.values[-1]
 
     @property
     def node_bounds(self) -> list[int]:
@@ -137,75 +136,66 @@ class Schema:
     def domains(self, spark: SparkSession) -> DataFrame:
         """The schema as a domain table."""
         values = (
-            spark.range(1, numPartitions=1)
-            .select(F.posexplode(self._declared()).alias("attr_idx", "declared"))
-            .select("attr_idx", F.posexplode("declared").alias("value_idx", "value"))
+            one_row(spark)
+            .selectExpr(f"posexplode({self._declared()}) AS (attr_idx, declared)")
+            .selectExpr("attr_idx", "posexplode(declared) AS (value_idx, value)")
         )
         for index, lookup in self.wide.items():
-            values = values.union(lookup.table.select(F.lit(index), "_position", "_value"))
-        roles = {
-            "attr": F.get(constant(self.columns, "array<string>"), "attr_idx"),
-            "is_target": F.col("attr_idx") == self.width,
-        }
-        return values.withColumns(roles).select(*DOMAIN_COLUMNS)
-
-    def name_of(self, attr_idx: Column | str) -> Column:
+            values = values.union(lookup.table.selectExpr(str(index), "_position", "_value"))
+        roles = derive(values, attr=name_at(self.columns), is_target=f"attr_idx = {self.width}")
+        return roles.select(*DOMAIN_COLUMNS)
+
+    def name_of(self, attr_idx: Sql) -> Sql:
         """The name of the attribute at that index."""
-        return F.get(constant(self.attributes, "array<string>"), attr_idx)
+        return name_at(self.attributes, attr_idx)
 
-    def size_of(self, attr_idx: Column | str) -> Column:
+    def size_of(self, attr_idx: Sql) -> Sql:
         """The number of values of the attribute at that index."""
-        return F.get(constant(self.sizes, "array<int>"), attr_idx)
+        return f"get({constant(self.sizes, 'array<int>')}, {attr_idx})"
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``sound``, and the arrays ``names``, ``sizes`` and ``declared``."""
-        return rows.withColumns(
-            {
-                "sound": F.lit(True),
-                "names": constant(self.attributes, "array<string>"),
-                "sizes": constant(self.sizes, "array<int>"),
-                "declared": self._declared(),
-            }
-        )
+        """Add ``sound``, the attributes' ``names`` and all the columns' ``sizes``."""
+        names, sizes = constant(self.attributes, "array<string>"), constant(self.sizes, "array<int>")
+        return derive(rows, sound="true", names=names, sizes=sizes)
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add ``positions``: where each of the row's ``fields`` is in its column's domain."""
-        fields = [F.get("fields", index) for index in range(len(self.columns))]
+        fields = [f"get(fields, {index})" for index in range(len(self.columns))]
         return self.with_positions(rows, fields, "positions")
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``: the positions of the attributes, read from the columns so named."""
-        texts = [as_column(name).cast("string") for name in self.attributes]
-        return self.with_positions(rows, texts, "features")
+    def encode(self, rows: DataFrame, name: str = "features") -> DataFrame:
+        """Add an array with the positions of the attributes, read from the columns so named."""
+        texts = [as_text(quoted(attribute)) for attribute in self.attributes]
+        return self.with_positions(rows, texts, name)
 
-    def with_positions(self, rows: DataFrame, texts: Sequence[Column], name: str) -> DataFrame:
+    def with_positions(self, rows: DataFrame, texts: Sequence[Sql], name: str) -> DataFrame:
         """Add an array with the position of the i-th text in the i-th column's domain."""
-        positions = []
+        positions, joined = [], []
         for index, text in enumerate(texts):
             if index in self.wide:
-                rows = self.wide[index].join(rows.withColumn("_value", text), "left")
-                rows = rows.withColumnRenamed("_position", f"_position_{index}")
-                positions.append(F.coalesce(f"_position_{index}", F.lit(UNDECLARED)))
+                joined.append(f"_position_{index}")
+                rows = self.wide[index].join(derive(rows, _value=text), "left").drop("_value")
+                rows = rows.withColumnRenamed("_position", joined[-1])
+                positions.append(f"coalesce({joined[-1]}, {UNDECLARED})")
             else:
-                positions.append(position_in(constant(self.listed[index], "array<string>"), text))
-        located = rows.withColumn(name, computed_once(F.array(*positions)))
-        return located.drop("_value", *(f"_position_{index}" for index in self.wide))
+                positions.append(position_in(constant(self.values[index], "array<string>"), text))
+        located = derive(rows, **{name: once(f"array({listed(positions)})")})
+        return located.drop(*joined) if joined else located
 
-    def decode(self, rows: DataFrame, attr_idx: Column, position: Column, name: str) -> DataFrame:
+    def decode(self, rows: DataFrame, attr_idx: Sql, position: Sql, name: str) -> DataFrame:
         """Put the text of the value at ``position`` of column ``attr_idx`` under ``name``."""
-        rows = rows.withColumn("_text", F.get(F.get(self._declared(), attr_idx), position))
+        joined = []
         for index, lookup in self.wide.items():
-            wanted = rows.withColumn("_position", F.when(attr_idx == index, position))
-            rows = (
-                Lookup(lookup.table, ["_position"], lookup.size_bytes)
-                .join(wanted, "left")
-                .withColumn("_text", F.coalesce("_text", "_value"))
-                .drop("_position", "_value")
-            )
-        return rows.drop(name).withColumnRenamed("_text", name)
+            joined.append(f"_value_{index}")
+            wanted = derive(rows, _position=f"if({attr_idx} = {index}, {position}, NULL)")
+            rows = Lookup(lookup.table, ["_position"], lookup.size_bytes).join(wanted, "left")
+            rows = rows.drop("_position").withColumnRenamed("_value", joined[-1])
+        texts = [f"get(get({self._declared()}, {attr_idx}), {position})", *joined]
+        decoded = derive(rows, **{name: f"coalesce({listed(texts)})"})
+        return decoded.drop(*joined) if joined else decoded
 
-    def _declared(self) -> Column:
-        return constant(self.listed, "array<array<string>>")
+    def _declared(self) -> Sql:
+        return constant(self.values, "array<array<string>>")
 
 
 class Schemas:
@@ -215,18 +205,15 @@ class Schemas:
     """
 
     def __init__(self, headers: DataFrame, keys: Sequence[str] = ("dataset_id",)) -> None:
-        sound = F.col("sound")
         self.keys = list(keys)
-        self._lookup = Lookup.of(
-            headers.select(
-                *keys,
-                sound,
-                F.when(sound, F.col("names")).alias("names"),
-                F.when(sound, F.transform("declared", F.size)).alias("sizes"),
-                F.when(sound, F.col("declared")).alias("declared"),
-            ),
-            keys,
+        usable = headers.selectExpr(
+            *map(quoted, keys),
+            "sound",
+            "if(sound, names, NULL) AS names",
+            "if(sound, transform(declared, known -> size(known)), NULL) AS sizes",
+            "if(sound, declared, NULL) AS declared",
         )
+        self._lookup = Lookup.of(usable, keys, widest="max(array_size(declared))")
 
     @property
     def headers(self) -> DataFrame:
@@ -239,14 +226,18 @@ class Schemas:
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """As `Schema.locate`, for attached rows; null without a sound header."""
-        positions = F.transform(
-            "declared", lambda values, index: position_in(values, F.get("fields", index))
-        )
-        return rows.withColumn("positions", computed_once(positions))
-
-    def decode(self, rows: DataFrame, attr_idx: Column, position: Column, name: str) -> DataFrame:
+        widest = self._lookup.measures["widest"] or 1
+        if widest <= _UNROLLED_COLUMNS:
+            each = (position_in(f"get(declared, {i})", f"get(fields, {i})") for i in range(widest))
+            positions = f"slice(array({listed(each)}), 1, array_size(declared))"
+        else:
+            position = position_in("known", "get(fields, i)")
+            positions = f"transform(declared, (known, i) -> {position})"
+        return derive(rows, positions=once(positions))
+
+    def decode(self, rows: DataFrame, attr_idx: Sql, position: Sql, name: str) -> DataFrame:
         """As `Schema.decode`, for attached rows."""
-        return rows.withColumn(name, F.get(F.get("declared", attr_idx), position))
+        return derive(rows, **{name: f"get(get(declared, {attr_idx}), {position})"})
 
 
 AnySchema = Schema | Schemas

@@ -6,15 +6,14 @@ The sketches merge across partitions, so each result takes one scan and shuffles
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from treeframe.functions.categories import as_category, finite
-from treeframe.functions.columns import as_column
+from treeframe.functions.categories import as_category, as_text, finite, name_at
 from treeframe.functions.sampling import uniform_draw
-from treeframe.operators.ranking import attribute_scores, name_at
+from treeframe.functions.sql import Sql, aggregate, listed, literal, quoted
+from treeframe.operators.ranking import attribute_scores
 
 
 def approx_cardinality(rows: DataFrame, columns: Sequence[str], precision: int = 14) -> DataFrame:
@@ -23,16 +22,8 @@ def approx_cardinality(rows: DataFrame, columns: Sequence[str], precision: int =
     The relative standard error is about ``1.04 / sqrt(2 ** precision)``, by default 0.8%.
     """
     # The sketch skips empty strings, which are values here, hence the marker.
-    marked = F.concat(F.lit("="), "value")
-    return (
-        _unpivot(rows, [as_column(name).cast("string") for name in columns])
-        .groupBy("attr_idx")
-        .agg(
-            F.count_if(F.col("value").isNull()).alias("n_null"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(marked, precision)).alias("n_values"),
-        )
-        .select(name_at(columns).alias("attr"), "n_null", "n_values")
-    )
+    estimate = f"hll_sketch_estimate(hll_sketch_agg('=' || value, {precision}))"
+    return _per_column(rows, columns, as_text, n_null="count_if(value IS NULL)", n_values=estimate)
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
@@ -42,15 +33,12 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     """
     threshold = 0.75 * min_share
     # A frequent-items sketch of m counters errs by at most 3.5 / m of the rows.
-    most, counters = math.ceil(1 / threshold), math.ceil(16 / min_share)
-    top = F.call_function("approx_top_k", F.col("value"), F.lit(most), F.lit(counters))
+    top = f"approx_top_k(value, {math.ceil(2 / min_share)}, {math.ceil(16 / min_share)})"
     return (
-        _unpivot(rows, [as_category(name) for name in columns])
-        .groupBy("attr_idx")
-        .agg(F.count("*").alias("n_rows"), top.alias("top"))
-        .select("attr_idx", "n_rows", F.inline("top").alias("value", "n"))
-        .where(F.col("n") >= threshold * F.col("n_rows"))
-        .select(name_at(columns).alias("attr"), "value", "n")
+        _per_column(rows, columns, as_category, n_rows="count(*)", top=top)
+        .selectExpr("attr", "n_rows", "inline(top) AS (value, n)")
+        .where(f"n >= {literal(threshold)} * n_rows")
+        .drop("n_rows")
     )
 
 
@@ -58,14 +46,12 @@ def quantile_cuts(
     rows: DataFrame, columns: Sequence[str], buckets: int, rank_error: float = 0.001
 ) -> DataFrame:
     """The values that cut each column's ``n`` finite values into buckets of about equal size."""
-    shares = [cut_no / buckets for cut_no in range(1, buckets)]
-    cuts = F.percentile_approx("value", shares, math.ceil(1 / rank_error))
+    shares = literal([cut_no / buckets for cut_no in range(1, buckets)])
+    cuts = f"percentile_approx(value, {shares}, {math.ceil(1 / rank_error)})"
     return (
-        _unpivot(rows, [finite(name) for name in columns])
-        .groupBy("attr_idx")
-        .agg(F.count("value").alias("n"), cuts.alias("cuts"))
-        .select(name_at(columns).alias("attr"), "n", F.posexplode("cuts").alias("place", "cut"))
-        .select("attr", (F.col("place") + 1).alias("cut_no"), "n", "cut")
+        _per_column(rows, columns, finite, n="count(value)", cuts=cuts)
+        .selectExpr("attr", "n", "posexplode(cuts) AS (place, cut)")
+        .selectExpr("attr", "place + 1 AS cut_no", "n", "cut")
     )
 
 
@@ -82,11 +68,16 @@ def sampled_gains(
     A row is drawn by a hash of its unique id, so the sample does not depend on partitioning.
     """
     chance = max(fraction, min_sample / max(rows.count(), 1))
-    sample = rows.where(uniform_draw(seed, id_column) < chance)
-    return attribute_scores(sample, attributes).select(
-        "attr", F.col("n").alias("n_sample"), F.greatest("gain", F.lit(0.0)).alias("gain")
-    )
+    sample = rows.where(f"{uniform_draw(seed, quoted(id_column))} < {literal(chance)}")
+    scored = attribute_scores(sample, attributes)
+    return scored.selectExpr("attr", "n AS n_sample", "greatest(gain, 0) AS gain")
 
 
-def _unpivot(rows: DataFrame, values: Sequence[Column]) -> DataFrame:
-    return rows.select(F.posexplode(F.array(*values)).alias("attr_idx", "value"))
+def _per_column(
+    rows: DataFrame, columns: Sequence[str], read: Callable[[Sql], Sql], **aggregates: Sql
+) -> DataFrame:
+    """``attr`` and the aggregates of ``value`` for each column, read in the given way."""
+    values = listed(read(quoted(name)) for name in columns)
+    long = rows.selectExpr(f"posexplode(array({values})) AS (attr_idx, value)")
+    summary = aggregate(long, ["attr_idx"], **aggregates)
+    return summary.selectExpr(f"{name_at(columns)} AS attr", *aggregates)

@@ -8,23 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeframe.functions import paths
-from treeframe.functions.columns import computed_once
 from treeframe.functions.entropy import TIE_TOLERANCE, commonest, xlog2
-from treeframe.operators.rules import (
-    DRAW_MODULUS,
-    FULL_GROWTH,
-    INNER,
-    LEAF,
-    GrowthRules,
-    draw_order,
-)
+from treeframe.functions.sql import Sql, aggregate, derive, listed, over, quoted, total
+from treeframe.operators.rules import DRAW_MODULUS, FULL_GROWTH, GrowthRules, draw_order
 from treeframe.operators.schema import Schema
 
 SCORE_COLUMNS = ("attr_idx", "n", "n_values", "score", "cond_entropy", "gain", "split_info")
+# The attributes used on the way to any child of a node that splits.
+USED_BELOW: Sql = "concat(used, array(split_attr_idx))"
 
 
 def scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -33,28 +28,23 @@ def scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``cond_entropy`` is the class entropy left within the attribute's values, ``score`` that times
     the group's size, ``gain`` the entropy removed, and ``split_info`` the values' own entropy.
     """
-    return _options(counts, by).select(*by, *SCORE_COLUMNS)
+    return _options(counts, by).selectExpr(*map(quoted, by), *SCORE_COLUMNS)
 
 
 def mark_best(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``is_best`` and ``n_tied``: least entropy wins, and among ties the lowest index."""
-    group = Window.partitionBy(*by)
-    tied = F.col("cond_entropy") <= F.min("cond_entropy").over(group) + TIE_TOLERANCE
-    return (
-        scored.withColumn("_tied_idx", F.when(tied, F.col("attr_idx")))
-        .withColumns(
-            {
-                "is_best": F.col("attr_idx") == F.min("_tied_idx").over(group),
-                "n_tied": F.count("_tied_idx").over(group).cast("int"),
-            }
-        )
-        .drop("_tied_idx")
-    )
+    group = over(by)
+    tied = f"cond_entropy <= min(cond_entropy) {group} + {TIE_TOLERANCE}"
+    return derive(
+        derive(scored, _tied_idx=f"if({tied}, attr_idx, NULL)"),
+        is_best=f"attr_idx = min(_tied_idx) {group}",
+        n_tied=f"int(count(_tied_idx) {group})",
+    ).drop("_tied_idx")
 
 
 def best_split(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The row of each group's winning attribute."""
-    return mark_best(scored, by).where("is_best").drop("is_best")
+    return mark_best(scored, by).where("is_best")
 
 
 def decide(
@@ -62,96 +52,90 @@ def decide(
     counts: DataFrame,
     keys: Sequence[str] = (),
     rules: GrowthRules = FULL_GROWTH,
-    ready: Column | None = None,
+    ready: Sql = "true",
 ) -> DataFrame:
     """Decide every frontier node (``keys, path, used``) from the count table of its rows.
 
     ``decision`` is the first that applies of ``empty``, ``pure``, ``exhausted``, ``limited`` (by
     ``rules``, or because ``ready`` is false) and ``split``. ``ready`` may use ``n``,
-    ``n_classes``, ``gain`` and ``lead``, the winner's advantage over the next attribute.
+    ``n_classes``, ``gain`` and ``margin``, the winner's advantage over the next attribute.
     ``children`` summarises the branches of a split that have rows.
     """
     node = [*keys, "path"]
     # A node's cells are bounded by its domains, so one shuffle can serve all later steps.
     options = _options(counts.repartition(*node), node)
     if rules.attributes_per_split is not None:
-        order = draw_order(tree_seed(keys, rules), F.crc32("path"), F.col("attr_idx"))
-        place = F.row_number().over(Window.partitionBy(*node).orderBy(order, "attr_idx"))
-        options = options.withColumn("drawn", place <= rules.attributes_per_split).where("drawn")
-    by_gain = (
-        Window.partitionBy(*node)
-        .orderBy(F.desc("gain"))
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    lead = F.col("gain") - F.coalesce(F.nth_value("gain", 2).over(by_gain), F.lit(0.0))
-    slack = TIE_TOLERANCE if "weight" in counts.columns else 0.0
-    winners = best_split(options.withColumn("lead", lead), node).withColumns(
-        {"top": _heaviest("classes", slack), "n_classes": F.size("classes")}
+        draw = draw_order(F.expr(tree_seed(keys, rules)), F.crc32("path"), F.col("attr_idx"))
+        place = f"row_number() {over(node, 'draw, attr_idx')}"
+        options = derive(options.withColumn("draw", draw), place=place)
+        options = options.where(f"place <= {rules.attributes_per_split}")
+    by_gain = over(node, "gain DESC", "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    options = derive(options, margin=f"gain - coalesce(nth_value(gain, 2) {by_gain}, 0)")
+
+    slack = TIE_TOLERANCE if "weight" in counts.columns else 0
+    heavy = f"filter(classes, own -> own.weight >= array_max(classes.weight) * (1 - {slack}))"
+    winners = best_split(options, node).withColumns(
+        {
+            "top": F.expr(f"array_max({heavy})"),
+            "n_classes": F.size("classes"),
+            "allowed": rules.allows(F.expr(paths.depth("path")), F.col("n"), F.col("gain")),
+        }
     )
-
-    allowed = rules.allows(F.size("used"), F.col("n"), F.col("gain"))
-    decision = (
-        F.when(F.col("n").isNull(), "empty")
-        .when(F.col("n_classes") == 1, "pure")
-        .when(F.array_contains("used", F.col("attr_idx")), "exhausted")
-        .when(allowed if ready is None else allowed & ready, "split")
-        .otherwise("limited")
+    decided = derive(
+        frontier.select(*node, "used").join(winners, node, "left"),
+        decision=f"""CASE WHEN n IS NULL THEN 'empty'
+                          WHEN n_classes = 1 THEN 'pure'
+                          WHEN array_contains(used, attr_idx) THEN 'exhausted'
+                          WHEN allowed AND ({ready}) THEN 'split'
+                          ELSE 'limited' END""",
     )
-    splits = F.col("decision") == "split"
-    return (
-        frontier.select(*node, "used")
-        .join(winners, node, "left")
-        .withColumn("decision", computed_once(decision))
-        .select(
-            *node,
-            "used",
-            "decision",
-            F.size("used").alias("depth"),
-            F.when(splits, INNER).otherwise(LEAF).alias("kind"),
-            F.try_element_at("used", F.lit(-1)).alias("edge_attr_idx"),
-            F.when(splits, F.col("attr_idx")).alias("split_attr_idx"),
-            F.when(splits, F.sort_array("children")).alias("children"),
-            F.when(splits, F.col("gain")).alias("gain"),
-            F.coalesce("n", F.lit(0)).alias("n"),
-            F.coalesce("weight", F.lit(0.0)).alias("weight"),
-            F.col("top.label").alias("label"),
-            F.coalesce("top.n", F.lit(0)).alias("n_label"),
-            F.coalesce("top.weight", F.lit(0.0)).alias("label_weight"),
-        )
+    return decided.selectExpr(
+        *map(quoted, node),
+        "used",
+        "decision",
+        "size(used) AS depth",
+        "if(decision = 'split', 'inner', 'leaf') AS kind",
+        "try_element_at(used, -1) AS edge_attr_idx",
+        "if(decision = 'split', attr_idx, NULL) AS split_attr_idx",
+        "if(decision = 'split', sort_array(children), NULL) AS children",
+        "if(decision = 'split', gain, NULL) AS gain",
+        "coalesce(n, 0) AS n",
+        "coalesce(weight, 0) AS weight",
+        "top.label AS label",
+        "coalesce(top.n, 0) AS n_label",
+        "coalesce(top.weight, 0) AS label_weight",
     )
 
 
 def expand(
     decided: DataFrame, schema: Schema, keys: Sequence[str] = (), with_parents: bool = False
 ) -> DataFrame:
-    """One child per declared value of every split, also where no row goes.
+    """One open child per declared value of every split, also where no row goes.
 
     A child's ``n``, ``label`` and ``n_classes`` come from its parent's counts, so it needs no
-    pass of its own to be recognised as a leaf. Its ``kind`` is left null for the caller to set.
-    ``with_parents`` also keeps the decided nodes themselves, which then are computed only once.
+    pass of its own to be recognised as a leaf. ``with_parents`` also keeps the decided nodes
+    themselves, which then are computed only once.
     """
-    declared = F.sequence(F.lit(0), schema.size_of("split_attr_idx") - 1)
-    positions = F.array_union("children.value", declared)
+    declared = f"sequence(0, {schema.size_of('split_attr_idx')} - 1)"
+    seen_first = f"array_union(children.value, {declared})"
     if with_parents:
-        positions = F.array_append(F.coalesce(positions, F.array()), F.lit(None).cast("int"))
-    is_child = F.col("position").isNotNull()
-    branch = F.get("children", "slot")
-
-    def for_child(value: Column, parent_column: str) -> Column:
-        return F.when(is_child, value).otherwise(F.col(parent_column)).alias(parent_column)
-
-    return decided.select("*", F.posexplode(positions).alias("slot", "position")).select(
-        *keys,
-        paths.child("path", "position").alias("path"),
-        for_child(F.col("depth") + 1, "depth"),
-        for_child(F.lit(None), "kind"),
-        for_child(F.concat("used", F.array("split_attr_idx")), "used"),
-        for_child(F.col("split_attr_idx"), "edge_attr_idx"),
-        for_child(F.lit(None), "split_attr_idx"),
-        for_child(F.lit(None), "children"),
-        for_child(F.coalesce(branch["n"], F.lit(0)), "n"),
-        for_child(branch["label"], "label"),
-        F.when(is_child, F.coalesce(branch["n_classes"], F.lit(0))).alias("n_classes"),
+        # The null position stands for the parent.
+        seen_first = f"concat(coalesce({seen_first}, array()), array(NULL))"
+    of_child = {
+        "depth": "depth + 1",
+        "kind": "'open'",
+        "used": USED_BELOW,
+        "edge_attr_idx": "split_attr_idx",
+        "split_attr_idx": "NULL",
+        "children": "NULL",
+        "n": "coalesce(get(children, slot).n, 0)",
+        "label": "get(children, slot).label",
+    }
+    return decided.selectExpr("*", f"posexplode({seen_first}) AS (slot, position)").selectExpr(
+        *map(quoted, keys),
+        f"{paths.child('path', 'position')} AS path",
+        *(f"if(position IS NULL, {name}, {value}) AS {name}" for name, value in of_child.items()),
+        "if(position IS NULL, NULL, coalesce(get(children, slot).n_classes, 0)) AS n_classes",
     )
 
 
@@ -160,16 +144,14 @@ def descend(rows: DataFrame) -> DataFrame:
 
     Adds ``position``, the branch taken.
     """
-    split = F.col("split_attr_idx")
-    position = F.get("features", split)
-    used = F.when(split.isNull(), F.col("used")).otherwise(F.concat("used", F.array(split)))
-    moved = {"position": position, "path": paths.child("path", position), "used": used}
-    return rows.withColumns(moved).drop("split_attr_idx")
+    position = "get(features, split_attr_idx)"
+    used = f"if(split_attr_idx IS NULL, used, {USED_BELOW})"
+    return derive(rows, position=position, path=paths.child("path", position), used=used)
 
 
-def tree_seed(keys: Sequence[str], rules: GrowthRules) -> Column:
+def tree_seed(keys: Sequence[str], rules: GrowthRules) -> Sql:
     """The seed of the random attribute draws in the row's tree."""
-    return F.pmod(F.xxhash64(F.lit(rules.seed), *keys), F.lit(DRAW_MODULUS))
+    return f"pmod(xxhash64({listed([str(rules.seed), *map(quoted, keys)])}), {DRAW_MODULUS})"
 
 
 def _options(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -179,48 +161,36 @@ def _options(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     no second reading of the counts. Catalyst drops the two lists where they are not used.
     """
     option = [*by, "attr_idx"]
-    weight = F.col("weight" if "weight" in counts.columns else "n").cast("double")
-    cells = F.col("cells") if "cells" in counts.columns else F.lit(0)
-    of_value, of_class = F.col("of_value"), ~F.col("of_value")
-    margins = (
-        counts.withColumn("of_value", F.explode(F.array(F.lit(True), F.lit(False))))
-        .groupBy(
-            *option,
-            "of_value",
-            F.when(of_value, F.col("value")).alias("value"),
-            F.when(of_class, F.col("label")).alias("class_name"),
-        )
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum(weight).alias("weight"),
-            F.sum(xlog2(weight)).alias("cell_bits"),
-            F.sum(cells).alias("cells"),
-            F.count("*").alias("n_classes"),
-            commonest("label", weight).alias("label"),
-        )
+    weight = "weight" if "weight" in counts.columns else "double(n)"
+    sides = """array(named_struct('of_value', true, 'branch', value, 'class', string(NULL)),
+                     named_struct('of_value', false, 'branch', NULL, 'class', label))"""
+    margins = aggregate(
+        counts.selectExpr("*", f"inline({sides})"),
+        [*option, "of_value", "branch", "class"],
+        n="sum(n)",
+        weight=f"sum({weight})",
+        cell_bits=f"sum({xlog2(weight)})",
+        cells="sum(cells)" if "cells" in counts.columns else "0L",
+        n_classes="count(*)",
+        label=commonest("label", weight),
     )
     bits = xlog2("weight")
-    child = F.struct("value", "n", "label", "n_classes", "cells")
-    summed = margins.groupBy(*option).agg(
-        F.sum(F.when(of_class, F.col("n"))).alias("n"),
-        F.sum(F.when(of_class, F.col("weight"))).alias("weight"),
-        F.count_if(of_value).alias("n_values"),
-        F.sum(F.when(of_value, bits - F.col("cell_bits"))).alias("score"),
-        F.sum(F.when(of_value, bits)).alias("value_bits"),
-        F.sum(F.when(of_class, bits)).alias("class_bits"),
-        F.collect_list(F.when(of_class, F.struct("label", "n", "weight"))).alias("classes"),
-        F.collect_list(F.when(of_value, child)).alias("children"),
+    child = "struct(branch AS value, n, label, n_classes, cells)"
+    summed = aggregate(
+        margins,
+        option,
+        n=total("n", "of_value"),
+        weight=total("weight", "of_value"),
+        n_values="count_if(of_value)",
+        score=total(f"{bits} - cell_bits", "of_value"),
+        value_bits=total(bits, "of_value"),
+        class_bits=total(bits, "NOT of_value"),
+        classes="collect_list(if(of_value, NULL, struct(class AS label, n, weight)))",
+        children=f"collect_list(if(of_value, {child}, NULL))",
     )
-    size = F.col("weight")
-    return summed.withColumns(
-        {
-            "cond_entropy": F.col("score") / size,
-            "gain": (bits - F.col("class_bits") - F.col("score")) / size,
-            "split_info": (bits - F.col("value_bits")) / size,
-        }
+    return derive(
+        summed,
+        cond_entropy="score / weight",
+        gain=f"({bits} - class_bits - score) / weight",
+        split_info=f"({bits} - value_bits) / weight",
     )
-
-
-def _heaviest(classes: str, slack: float) -> Column:
-    enough = F.array_max(f"{classes}.weight") * (1 - slack)
-    return F.array_max(F.filter(classes, lambda entry: entry["weight"] >= enough))

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from treeframe.functions.entropy import TIE_TOLERANCE
-from treeframe.functions.paths import ROOT
-from treeframe.operators.rules import INNER, LEAF, GrowthRules, draw_order
+from treeframe.functions.sql import quoted
+from treeframe.operators.rules import GrowthRules, draw_order
 from treeframe.operators.splits import tree_seed
 
 NODE_TYPES = {
@@ -40,16 +40,14 @@ NODE_TYPES = {
 BATCH_EXAMPLES = 50_000
 
 
-def finish_subtrees(
-    rows: DataFrame, keys: Sequence[str], rules: GrowthRules, partitions: int
-) -> DataFrame:
+def finish_subtrees(rows: DataFrame, keys: Sequence[str], rules: GrowthRules) -> DataFrame:
     """Grow to the end the subtree under each row's node. Every node must fit a task."""
     node = [*keys, "path"]
-    columns = [*node, "used", "features", "label", "n"]
+    columns = [*map(quoted, node), "used", "features", "label", "n"]
     if "weight" in rows.columns:
         columns.append("weight")
     if rules.attributes_per_split is not None:
-        columns.append(tree_seed(keys, rules).alias("tree_seed"))
+        columns.append(f"{tree_seed(keys, rules)} AS tree_seed")
     own = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in NODE_TYPES.items()))
 
     def grow_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,8 +55,8 @@ def finish_subtrees(
             yield from _grow_levels(table, list(keys), rules)
 
     return (
-        rows.select(*columns)
-        .repartition(partitions, *node)
+        rows.selectExpr(*columns)
+        .repartition(*node)
         .sortWithinPartitions(*node)
         .mapInArrow(grow_partition, StructType([*(rows.schema[key] for key in keys), *own]))
     )
@@ -145,7 +143,7 @@ def _grow_levels(table: pa.Table, keys: list[str], rules: GrowthRules) -> Iterat
                 **{key: roots[key].take(root).combine_chunks() for key in keys},
                 "path": path,
                 "depth": depth,
-                "kind": pc.if_else(splits, INNER, LEAF),
+                "kind": pc.if_else(splits, "inner", "leaf"),
                 "edge_attr_idx": pa.array(edge, pa.int32(), mask=edge < 0),
                 "split_attr_idx": pa.array(best, pa.int32(), mask=~splits),
                 "branches": pa.ListArray.from_arrays(offsets, position, mask=pa.array(~splits)),
@@ -162,7 +160,7 @@ def _grow_levels(table: pa.Table, keys: list[str], rules: GrowthRules) -> Iterat
         root, depth, edge, unused = root[parent], depth[parent] + 1, best[parent], unused[parent]
         unused[np.arange(len(parent)), edge] = False
         above = path.take(parent)
-        separator = pc.if_else(pc.equal(above, ROOT), "", ".").cast(above.type)
+        separator = pc.if_else(pc.equal(above, ""), "", ".").cast(above.type)
         path = pc.binary_join_element_wise(above, position.cast(above.type), separator)
 
 

@@ -8,60 +8,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from treeframe.functions import paths
-from treeframe.functions.columns import computed_once
-from treeframe.operators.lookup import checkpointed
-from treeframe.operators.rules import INNER, LEAF
+from treeframe.functions.sql import Sql, aggregate, derive, listed, over, quoted
 from treeframe.operators.schema import ATTACHED_COLUMNS, AnySchema, Schema
+from treeframe.operators.staging import checkpointed
 
 # What a node that no row reaches holds, in whichever of these columns its table has.
-EMPTY_LEAF = {
-    "kind": LEAF,
-    "split_attr_idx": None,
-    "gain": None,
-    "n": 0,
-    "weight": 0.0,
-    "label": None,
-    "n_label": 0,
-    "label_weight": 0.0,
+_EMPTY_LEAF = {
+    "kind": "'leaf'",
+    "split_attr_idx": "NULL",
+    "gain": "NULL",
+    "n": "0",
+    "weight": "0",
+    "label": "NULL",
+    "n_label": "0",
+    "label_weight": "0",
 }
 
 
 def with_empty_roots(nodes: DataFrame, trees: DataFrame) -> DataFrame:
     """Add a lone empty leaf for each row of ``trees``, a table of tree keys."""
-    root = {**EMPTY_LEAF, "path": paths.ROOT, "depth": 0}
-    constants = {name: F.lit(value) for name, value in root.items() if name in nodes.columns}
-    return nodes.unionByName(trees.withColumns(constants), allowMissingColumns=True)
+    roots = derive(trees, path="''", depth="0", **_empty_leaf(nodes))
+    return nodes.unionByName(roots, allowMissingColumns=True)
 
 
 def complete(nodes: DataFrame, schema: AnySchema) -> DataFrame:
-    """Give grown trees an empty leaf for each declared value without rows, and `describe` them."""
-    declared = F.sequence(F.lit(0), F.get("sizes", "split_attr_idx") - 1)
-    unseen = F.coalesce(F.array_except(declared, "branches"), F.array())
-    position = F.col("position")
+    """Give grown trees an empty leaf for each declared value without rows, ids and names."""
     of_leaf = {
-        **{name: F.lit(value) for name, value in EMPTY_LEAF.items() if name in nodes.columns},
-        "path": paths.child("path", position),
-        "depth": F.col("depth") + 1,
-        "edge_attr_idx": F.col("split_attr_idx"),
-        "parent_id": F.col("node_id"),
-        "node_id": paths.child_id(F.col("node_id"), position, F.array_max("sizes")),
+        **_empty_leaf(nodes),
+        "path": paths.child("path", "position"),
+        "depth": "depth + 1",
+        "edge_attr_idx": "split_attr_idx",
+        "parent_id": "node_id",
+        "node_id": paths.child_id("node_id", "position", "array_max(sizes)"),
     }
+    unseen = "array_except(sequence(0, sizes[split_attr_idx] - 1), branches)"
     # The null position stands for the node itself.
-    filled = (
-        with_ids(schema.attach(nodes), F.array_max("sizes"))
-        .withColumn("position", F.explode(F.array_prepend(unseen, F.lit(None).cast("int"))))
-        .withColumns(
-            {
-                name: F.when(position.isNull(), F.col(name)).otherwise(value)
-                for name, value in of_leaf.items()
-            }
-        )
+    spread = derive(
+        with_ids(schema.attach(nodes), "array_max(sizes)"),
+        position=f"explode(concat(array(NULL), coalesce({unseen}, array())))",
     )
-    return _named(filled, schema).drop("position", "branches")
+    own_or_leaf = {name: f"if(position IS NULL, {name}, {leaf})" for name, leaf in of_leaf.items()}
+    return _named(derive(spread, **own_or_leaf), schema).drop("position", "branches")
 
 
 def describe(nodes: DataFrame, schema: AnySchema) -> DataFrame:
@@ -69,26 +59,16 @@ def describe(nodes: DataFrame, schema: AnySchema) -> DataFrame:
     return _named(schema.attach(nodes), schema)
 
 
-def _named(attached: DataFrame, schema: AnySchema) -> DataFrame:
-    edge = F.col("edge_attr_idx")
-    names = {"edge_attr": F.get("names", edge), "split_attr": F.get("names", "split_attr_idx")}
-    decoded = schema.decode(attached, edge, paths.last_position("path"), "edge_value")
-    return decoded.withColumns(names).drop(*ATTACHED_COLUMNS)
-
-
-def with_ids(nodes: DataFrame, branch_factor: Column) -> DataFrame:
-    """Add ``parent_id`` and ``node_id``; the root is 0 and its parent -1."""
-    is_root = F.col("depth") == 0
-    parent = paths.ancestor("path", F.col("depth") - 1)
-    parent_id = F.when(is_root, -1).otherwise(paths.node_id(parent, branch_factor))
-    own_id = paths.child_id(F.col("parent_id"), paths.last_position("path"), branch_factor)
-    return nodes.withColumn("parent_id", parent_id).withColumn(
-        "node_id", F.when(is_root, 0).otherwise(own_id)
-    )
+def with_ids(nodes: DataFrame, branch_factor: Sql | int) -> DataFrame:
+    """Add ``node_id`` and ``parent_id``; the root is 0 and its parent -1."""
+    parent_id = paths.node_id(paths.ancestor("path", "depth - 1"), branch_factor)
+    own_id = paths.child_id("parent_id", paths.last_position("path"), branch_factor)
+    with_parent = derive(nodes, parent_id=f"if(depth = 0, -1, {parent_id})")
+    return derive(with_parent, node_id=f"if(depth = 0, 0, {own_id})")
 
 
 def with_trail(
-    nodes: DataFrame, schema: Schema, keys: Sequence[str], value: Column, name: str
+    nodes: DataFrame, schema: Schema, keys: Sequence[str], value: Sql, name: str
 ) -> DataFrame:
     """Add an array of ``value`` at each of the node's ancestors, the root first.
 
@@ -97,57 +77,64 @@ def with_trail(
     each tier continues the trails of the one above. ``value`` must not be null on inner nodes.
     """
     levels = schema.block_levels(nodes.sparkSession)
-    depth = F.col("depth")
     done = None
     for top in range(0, schema.width, levels):
-        tier = nodes.where(depth.between(top, top + levels)).withColumns(
-            {"_block": paths.ancestor("path", top), "_order": paths.positions("path")}
+        tier = derive(
+            nodes.where(f"depth BETWEEN {top} AND {top + levels}"),
+            _block=paths.ancestor("path", top),
+            _order=paths.positions("path"),
         )
         block = [*keys, "_block"] if top or not keys else keys
-        so_far = (
-            Window.partitionBy(*block).orderBy("_order").rowsBetween(Window.unboundedPreceding, 0)
-        )
-        latest = [
-            F.last(F.when(depth == level, value), ignorenulls=True).over(so_far)
+        so_far = over(block, "_order", "UNBOUNDED PRECEDING AND CURRENT ROW")
+        latest = listed(
+            f"last(if(depth = {level}, {value}, NULL)) IGNORE NULLS {so_far}"
             for level in range(top, top + levels)
-        ]
-        tier = tier.withColumn(name, F.slice(F.array(*latest), 1, depth - top))
+        )
+        tier = derive(tier, **{name: f"slice(array({latest}), 1, depth - {top})"})
         if done is not None:
             done = checkpointed(done)
-            above = done.where(depth == top).select(
-                *keys, F.col("path").alias("_block"), F.col(name).alias("_above")
+            above = done.where(f"depth = {top}").selectExpr(
+                *map(quoted, keys), "path AS _block", f"{name} AS _above"
             )
-            tier = tier.where(depth > top).join(above, block)
-            tier = tier.withColumn(name, F.concat("_above", name))
-        tier = tier.select(*nodes.columns, name)
+            tier = tier.where(f"depth > {top}").join(above, block)
+            tier = derive(tier, **{name: f"concat(_above, {name})"})
+        tier = tier.drop("_block", "_order", "_above")
         done = tier if done is None else done.unionByName(tier)
     return done
 
 
 def with_used(nodes: DataFrame, schema: Schema, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``used``, the attributes tested on the way, and ``edge_attr_idx``, the last of them."""
-    used = with_trail(nodes, schema, keys, F.col("split_attr_idx"), "used")
-    return used.withColumn("edge_attr_idx", F.try_element_at("used", F.lit(-1)))
+    used = with_trail(nodes, schema, keys, "split_attr_idx", "used")
+    return derive(used, edge_attr_idx="try_element_at(used, -1)")
 
 
 def with_fallback(nodes: DataFrame, schema: Schema, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``fallback``: ``path`` and ``label`` of the deepest labelled node on the way, if any."""
-    own = F.struct("path", "label")
-    labelled = F.filter(F.concat("_trail", F.array(own)), lambda node: node["label"].isNotNull())
-    return (
-        with_trail(nodes, schema, keys, own, "_trail")
-        .withColumn("fallback", computed_once(F.try_element_at(labelled, F.lit(-1))))
-        .drop("_trail")
-    )
+    own = "struct(path, label)"
+    labelled = f"filter(concat(_trail, array({own})), node -> node.label IS NOT NULL)"
+    trailed = with_trail(nodes, schema, keys, own, "_trail")
+    return derive(trailed, fallback=f"try_element_at({labelled}, -1)").drop("_trail")
 
 
 def tree_sizes(nodes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per completed tree: its training rows, nodes, leaves, depth and the root's split."""
-    is_root = F.col("depth") == 0
-    return nodes.groupBy(*keys).agg(
-        F.max("n").alias("n_train"),
-        F.count("*").alias("n_nodes"),
-        F.count_if(F.col("kind") != INNER).alias("n_leaves"),
-        F.max("depth").alias("max_depth"),
-        F.max(F.when(is_root, F.col("split_attr_idx"))).alias("root_attr_idx"),
+    return aggregate(
+        nodes,
+        keys,
+        n_train="max(n)",
+        n_nodes="count(*)",
+        n_leaves="count_if(kind <> 'inner')",
+        max_depth="max(depth)",
+        root_attr_idx="max(if(depth = 0, split_attr_idx, NULL))",
     )
+
+
+def _empty_leaf(nodes: DataFrame) -> dict[str, Sql]:
+    return {name: value for name, value in _EMPTY_LEAF.items() if name in nodes.columns}
+
+
+def _named(attached: DataFrame, schema: AnySchema) -> DataFrame:
+    decoded = schema.decode(attached, "edge_attr_idx", paths.last_position("path"), "edge_value")
+    named = derive(decoded, edge_attr="names[edge_attr_idx]", split_attr="names[split_attr_idx]")
+    return named.drop(*ATTACHED_COLUMNS)

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from treeframe.functions import paths
+from treeframe.functions.sql import literal
 from treeframe.operators.domains import declared_domains
-from treeframe.operators.examples import check_rows
 from treeframe.operators.prediction import Predictor
-from treeframe.operators.rules import INNER
 from treeframe.operators.schema import Schema
+from treeframe.operators.validation import check_rows
 from treeframe.sources.tables import load_table
 
 DEALER = ["dealer_id"]
@@ -34,7 +33,7 @@ class CarTables:
         """The ratings whose values are all declared, with ``features`` and ``label``."""
         ratings = self.ratings()
         valid = check_rows(ratings, self.schema).where("valid")
-        return valid.select(*ratings.columns, "features", "label")
+        return valid.selectExpr(*ratings.columns, "features", "label")
 
     def offers(self) -> DataFrame:
         """The change feed of unlabelled cars, as stored."""
@@ -50,7 +49,7 @@ class CarTables:
 
     def model(self, name: str) -> DataFrame:
         """The node table of one model."""
-        return self.models().where(F.col("model_name") == name).drop(*MODEL)
+        return self.models().where(f"model_name = {literal(name)}").drop(*MODEL)
 
     def live_predictor(self) -> Predictor:
         """The model in service, ready to label rows."""
@@ -60,11 +59,11 @@ class CarTables:
         return load_table(self._spark, self._data_dir, name)
 
     def _nodes(self, name: str, keys: list[str]) -> DataFrame:
-        return self._load(name).select(
+        return self._load(name).selectExpr(
             *keys,
-            F.col("node_path").alias("path"),
-            paths.depth("node_path").alias("depth"),
+            "node_path AS path",
+            f"{paths.depth('node_path')} AS depth",
             "kind",
-            F.when(F.col("kind") == INNER, F.col("attr_idx")).alias("split_attr_idx"),
-            F.col("node_label").alias("label"),
+            "if(kind = 'inner', attr_idx, NULL) AS split_attr_idx",
+            "node_label AS label",
         )

@@ -5,16 +5,15 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from treeframe.functions.entropy import denoised
+from treeframe.functions.sql import derive
 from treeframe.jobs import report_archive
 from treeframe.jobs.collection import TreeStore, train_collection
 from treeframe.jobs.ingest import ExampleStore
 from treeframe.jobs.stores import CountStore, DomainStore, monthly_batches
-from treeframe.operators import counts, domains, examples
+from treeframe.operators import counts, domains, validation
 from treeframe.operators.ranking import rank_by_gain
-from treeframe.operators.rules import LEAF
 from treeframe.operators.schema import Schemas
 from treeframe.operators.splits import scores
 from treeframe.operators.trees import tree_sizes
@@ -39,19 +38,19 @@ def header_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which datasets strict training would accept, and what is wrong with the others."""
-    return examples.validate_datasets(_lines(spark, data_dir), _schemas(spark, data_dir))
+    return validation.validate_datasets(_lines(spark, data_dir), _schemas(spark, data_dir))
 
 
 def domain_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's declared and used number of values, and each dataset's branch factor."""
     schemas = _schemas(spark, data_dir)
-    checked = examples.check_lines(_lines(spark, data_dir), schemas)
+    checked = validation.check_lines(_lines(spark, data_dir), schemas)
     return domains.cardinality(headers.header_domains(schemas.headers, DATASET), checked, DATASET)
 
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undeclared and missing values on which strict training would stop, with their counts."""
-    checked = examples.check_lines(_lines(spark, data_dir), _schemas(spark, data_dir))
+    checked = validation.check_lines(_lines(spark, data_dir), _schemas(spark, data_dir))
     return domains.violations(checked, DATASET)
 
 
@@ -60,7 +59,7 @@ def extend_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     schemas = _schemas(spark, data_dir)
     store = DomainStore(spark, fresh_folder(spark, "domains"), DATASET)
     store.declare(headers.header_domains(schemas.headers, DATASET))
-    store.extend(examples.check_lines(_lines(spark, data_dir), schemas), min_rows=3)
+    store.extend(validation.check_lines(_lines(spark, data_dir), schemas), min_rows=3)
     return store.read().select("dataset_id", "attr_idx", "value_idx", "value", "is_new")
 
 
@@ -68,20 +67,19 @@ def ingest_data_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every line once into the examples table or the quarantine, and say where it went."""
     store = ExampleStore(spark, fresh_folder(spark, "examples"))
     store.load(_lines(spark, data_dir), _schemas(spark, data_dir))
-    features = F.col("feature_text").alias("features")
-    return store.outcomes().select(
-        "file_id", "line_no", "dataset_id", "status", "bad_idx", features, "label"
+    return derive(store.outcomes(), features="feature_text").select(
+        "file_id", "line_no", "dataset_id", "status", "bad_idx", "features", "label"
     )
 
 
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a stored count table by adding the valid lines one month at a time."""
-    schemas = _schemas(spark, data_dir)
+    valid = _valid_lines(spark, data_dir, _schemas(spark, data_dir))
+    rows = derive(valid, features=validation.ATTRIBUTE_FIELDS)
     store = CountStore(spark, fresh_folder(spark, "counts"), DATASET)
-    for month, lines in monthly_batches(_lines(spark, data_dir), "written_at"):
-        valid = examples.check_lines(lines, schemas).where("valid")
-        store.add(month, valid.withColumn("features", examples.attribute_fields()))
-    return store.read().withColumn("n_batches", F.col("n_batches").cast("int"))
+    for month, in_month in monthly_batches(_lines(spark, data_dir), "written_at").items():
+        store.add(month, rows.where(in_month))
+    return derive(store.read(), n_batches="int(n_batches)")
 
 
 def branch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,17 +92,15 @@ def rank_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dataset's attributes, ranked by how much they say about its class."""
     schemas = _schemas(spark, data_dir)
     scored = scores(counts.contingency(_valid_lines(spark, data_dir, schemas), DATASET), DATASET)
-    return (
-        schemas.attach(rank_by_gain(scored, DATASET))
-        .withColumns({"attr": F.get("names", "attr_idx"), **denoised("cond_entropy", "gain")})
-        .select("dataset_id", "attr_idx", "attr", "n", "cond_entropy", "gain", "gain_rank")
-    )
+    ranked = schemas.attach(rank_by_gain(scored, DATASET))
+    named = derive(ranked, attr="names[attr_idx]", **denoised("cond_entropy", "gain"))
+    return named.select("dataset_id", "attr_idx", "attr", "n", "cond_entropy", "gain", "gain_rank")
 
 
 def conflicting_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with equal attributes but different classes, which no tree can tell apart."""
     valid = _valid_lines(spark, data_dir, _schemas(spark, data_dir))
-    return counts.conflicts(valid.withColumn("features", examples.attribute_text()), DATASET)
+    return counts.conflicts(derive(valid, features=validation.ATTRIBUTE_TEXT), DATASET)
 
 
 def train_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +118,9 @@ def retrain_changed_datasets(
 ) -> DataFrame:
     """Train on the lines before a day, then retrain only the datasets that got lines since."""
     lines = _lines(spark, data_dir)
-    is_new = F.col("written_at").cast("date") >= second_run_from
+    is_new = f"written_at >= DATE '{second_run_from}'"
     store = TreeStore(spark, fresh_folder(spark, "trees"), _schemas(spark, data_dir))
-    store.retrain(1, lines.where(~is_new))
+    store.retrain(1, lines.where(f"NOT {is_new}"))
     store.retrain(2, lines, is_new)
     return tree_sizes(store.nodes(), [*DATASET, "run_no"]).withColumnRenamed("n_train", "n_lines")
 
@@ -133,8 +129,9 @@ def import_tree_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the complete printed reports back into a stored node table."""
     archive = load_table(spark, data_dir, "report_files")
     nodes = report_archive.import_reports(archive, fresh_folder(spark, "imported"))
-    is_leaf = (F.col("kind") == LEAF).alias("is_leaf")
-    return nodes.select("report_id", "path", "depth", "edge_attr", "edge_value", is_leaf, "label")
+    return nodes.selectExpr(
+        "report_id", "path", "depth", "edge_attr", "edge_value", "kind = 'leaf' AS is_leaf", "label"
+    )
 
 
 def score_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,4 +162,4 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid_lines(spark: SparkSession, data_dir: str, schemas: Schemas) -> DataFrame:
-    return examples.check_lines(_lines(spark, data_dir), schemas).where("valid")
+    return validation.check_lines(_lines(spark, data_dir), schemas).where("valid")

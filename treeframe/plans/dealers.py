@@ -6,15 +6,14 @@ The first eight are the steps of growing every tree by one level, each available
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from treeframe.functions import paths
 from treeframe.functions.entropy import denoised
+from treeframe.functions.sql import derive
 from treeframe.jobs.resumable import ResumableTraining
 from treeframe.model import Model
 from treeframe.operators import counts, prediction, rendering, routing, splits
 from treeframe.operators.examples import collapse
-from treeframe.operators.rules import INNER, OPEN
 from treeframe.operators.trees import describe, with_ids, with_used
 from treeframe.plans.car_tables import DEALER, LIVE_MODEL, CarTables
 from treeframe.session import fresh_folder
@@ -46,7 +45,7 @@ def contingency_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dense_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full, zero-filled count cube of every undecided node."""
     cars = CarTables(spark, data_dir)
-    undecided = cars.dealer_trees().where(F.col("kind") == OPEN)
+    undecided = cars.dealer_trees().where("kind = 'open'")
     cube = counts.densify(undecided, _counts(cars), NODE, cars.schema)
     return _with_value_text(cars, cube).select(*NODE, "attr_idx", "value", "label", "n")
 
@@ -54,25 +53,23 @@ def dense_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class entropy that each candidate attribute would leave at each undecided node."""
     measures = ["score", "cond_entropy", "gain"]
-    scored = _scores(CarTables(spark, data_dir)).withColumns(denoised(*measures))
+    scored = derive(_scores(CarTables(spark, data_dir)), **denoised(*measures))
     return scored.select(*NODE, "attr_idx", "n", *measures)
 
 
 def best_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most informative unused attribute of each undecided node."""
     cars = CarTables(spark, data_dir)
-    return (
-        splits.best_split(_scores(cars), NODE)
-        .withColumns({"attr": cars.schema.name_of("attr_idx"), **denoised("cond_entropy")})
-        .select(*NODE, "attr_idx", "attr", "cond_entropy", "n_tied")
-    )
+    best = splits.best_split(_scores(cars), NODE)
+    named = derive(best, attr=cars.schema.name_of("attr_idx"), **denoised("cond_entropy"))
+    return named.select(*NODE, "attr_idx", "attr", "cond_entropy", "n_tied")
 
 
 def decide_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each undecided node becomes a leaf or splits, with its label and the reason."""
     cars = CarTables(spark, data_dir)
-    split_attr = cars.schema.name_of("split_attr_idx").alias("split_attr")
-    return _decisions(cars).select(*NODE, "n", "label", "decision", split_attr)
+    decided = derive(_decisions(cars), split_attr=cars.schema.name_of("split_attr_idx"))
+    return decided.select(*NODE, "n", "label", "decision", "split_attr")
 
 
 def expand_children(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +77,14 @@ def expand_children(spark: SparkSession, data_dir: str) -> DataFrame:
     cars = CarTables(spark, data_dir)
     schema = cars.schema
     children = describe(splits.expand(_decisions(cars), schema, DEALER), schema)
-    unused = F.array_except(F.sequence(F.lit(0), F.lit(schema.width - 1)), "used")
-    return with_ids(children, F.lit(max(schema.sizes))).select(
+    unused = f"array_except(sequence(0, {schema.width - 1}), used)"
+    return with_ids(children, max(schema.sizes)).selectExpr(
         *NODE,
-        paths.ancestor("path", F.col("depth") - 1).alias("parent_path"),
+        f"{paths.ancestor('path', 'depth - 1')} AS parent_path",
         "node_id",
         "edge_attr",
         "edge_value",
-        F.array_join(unused.cast("array<string>"), ",").alias("unused"),
+        f"array_join(CAST({unused} AS array<string>), ',') AS unused",
         "n",
     )
 
@@ -96,7 +93,7 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the unfinished trees to the end, in two sittings that share only the saved levels."""
     cars = CarTables(spark, data_dir)
     folder = fresh_folder(spark, "resumed")
-    examples = collapse(cars.valid_ratings(), DEALER)
+    examples = collapse(cars.valid_ratings(), DEALER).rows
 
     stopped = ResumableTraining(spark, f"{folder}/levels", cars.schema, DEALER)
     stopped.begin(cars.dealer_trees())
@@ -119,7 +116,7 @@ def majority_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def node_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which leaves and undecided nodes hold a single class, and how mixed the others are."""
     cars = CarTables(spark, data_dir)
-    ends = cars.dealer_trees().where(F.col("kind") != INNER)
+    ends = cars.dealer_trees().where("kind <> 'inner'")
     summary = counts.summarise_nodes(ends, counts.class_counts(_routed_ratings(cars), NODE), DEALER)
     return summary.select(*NODE, "n", "n_classes", "is_pure", "entropy")
 
@@ -173,13 +170,14 @@ def _counts(cars: CarTables) -> DataFrame:
 
 
 def _scores(cars: CarTables) -> DataFrame:
-    splittable = _undecided_rows(cars).where(F.size("used") < cars.schema.width)
-    return splits.scores(counts.contingency(splittable, NODE), NODE)
+    splittable = _undecided_rows(cars).where(f"size(used) < {cars.schema.width}")
+    # A node has at most one cell per declared value and class, so one shuffle serves all sums.
+    return splits.scores(counts.contingency(splittable, NODE).repartition(*NODE), NODE)
 
 
 def _decisions(cars: CarTables) -> DataFrame:
-    return splits.decide(_trees_with_used(cars).where(F.col("kind") == OPEN), _counts(cars), DEALER)
+    return splits.decide(_trees_with_used(cars).where("kind = 'open'"), _counts(cars), DEALER)
 
 
 def _with_value_text(cars: CarTables, table: DataFrame) -> DataFrame:
-    return cars.schema.decode(table, F.col("attr_idx"), F.col("value"), "value")
+    return cars.schema.decode(table, "attr_idx", "value", "value")

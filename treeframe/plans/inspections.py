@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from treeframe.functions.sampling import fold_of
 from treeframe.model import Model, fit_table
 from treeframe.operators import domains, evaluation, pruning, ranking, sketches
 from treeframe.operators.bayes import naive_bayes
 from treeframe.operators.ensembles import Ensemble, boost, grow_forest
-from treeframe.operators.lookup import checkpointed
 from treeframe.operators.rules import GrowthRules
+from treeframe.operators.staging import checkpointed
 from treeframe.session import fresh_folder
 from treeframe.sources.delimited import export_dataset
 from treeframe.sources.tables import load_table
@@ -37,7 +37,7 @@ CHECKS = (
 )
 CODES = ("workshop", "model_code", "defect_code")
 READINGS = ("mileage_km", "age_months", "exhaust")
-# One inspection in this many is kept out of training, to judge the result by.
+# One inspection in this many is kept out of training, to measure the result on.
 HOLD_OUT_EVERY = 5
 
 
@@ -54,7 +54,7 @@ def derive_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_dataset_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the judged inspections as a header file and data files, and read the lines back."""
+    """Write the inspections with a verdict as a header and data files, and read them back."""
     folder = fresh_folder(spark, "export")
     header_path, data_path = f"{folder}/header", f"{folder}/data"
     export_dataset(_inspections(spark, data_dir), CHECKS, TARGET, header_path, data_path)
@@ -67,7 +67,7 @@ def export_dataset_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_by_gain_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks and codes ranked by gain ratio, which does not reward thousands of values."""
     attributes = [*CHECKS, *CODES]
-    scored = ranking.attribute_scores(_judged(spark, data_dir, attributes), attributes)
+    scored = ranking.attribute_scores(_with_verdict(spark, data_dir, attributes), attributes)
     return ranking.rank_by_gain_ratio(scored).select(
         "attr", "n_values", "gain", "split_info", "gain_ratio", "ratio_rank"
     )
@@ -75,18 +75,18 @@ def rank_by_gain_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_pair_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which checks matter only together, and which repeat each other."""
-    return ranking.pair_gains(_judged(spark, data_dir), CHECKS)
+    return ranking.pair_gains(_with_verdict(spark, data_dir), CHECKS)
 
 
 def select_attributes_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six checks that together say most about the verdict, in the order of their choice."""
-    return ranking.select_forward(_judged(spark, data_dir), CHECKS, steps=6)
+    return ranking.select_forward(_with_verdict(spark, data_dir), CHECKS, steps=6)
 
 
 def numeric_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most informative cut of each numeric reading."""
     rows = _inspections(spark, data_dir).withColumnRenamed(TARGET, "label")
-    return ranking.cut_points(rows.where(F.col("label").isNotNull()), READINGS)
+    return ranking.cut_points(rows.where("label IS NOT NULL"), READINGS)
 
 
 def fit_tree_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def bagged_forest(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
     training, held_out = _split(spark, data_dir)
     rules = GrowthRules(max_depth=5, attributes_per_split=4, seed=seed)
     forest = _stored(spark, grow_forest(training, CHECKS, ID, n_trees=20, rules=rules))
-    return forest.vote(held_out, ID).select(ID, "prediction", F.col("votes").cast("int"))
+    return forest.vote(held_out, ID).selectExpr(ID, "prediction", "int(votes) AS votes")
 
 
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ def approx_quantile_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_split_scores(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Each check's gain on a random tenth of the inspections, or on 20,000 if that is more."""
     return sketches.sampled_gains(
-        _judged(spark, data_dir), CHECKS, ID, fraction=0.1, min_sample=20_000, seed=seed
+        _with_verdict(spark, data_dir), CHECKS, ID, fraction=0.1, min_sample=20_000, seed=seed
     )
 
 
@@ -162,15 +162,17 @@ def _inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "inspections")
 
 
-def _judged(spark: SparkSession, data_dir: str, attributes: Sequence[str] = CHECKS) -> DataFrame:
+def _with_verdict(
+    spark: SparkSession, data_dir: str, attributes: Sequence[str] = CHECKS
+) -> DataFrame:
     rows = domains.select_roles(_inspections(spark, data_dir), attributes, TARGET, [ID])
-    return rows.where(F.col("label").isNotNull())
+    return rows.where("label IS NOT NULL")
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = _judged(spark, data_dir)
-    held_out = fold_of(ID, HOLD_OUT_EVERY) == 0
-    return rows.where(~held_out), rows.where(held_out)
+    rows = _with_verdict(spark, data_dir)
+    fold = fold_of(ID, HOLD_OUT_EVERY)
+    return rows.where(f"{fold} <> 0"), rows.where(f"{fold} = 0")
 
 
 def _tree_with_holdout(spark: SparkSession, data_dir: str) -> Model:
@@ -183,4 +185,4 @@ def _tree_with_holdout(spark: SparkSession, data_dir: str) -> Model:
 
 def _stored(spark: SparkSession, ensemble: Ensemble) -> Ensemble:
     members = Model(ensemble.nodes, ensemble.schema, ["tree_no"])
-    return Ensemble(members.save(fresh_folder(spark, "ensemble")).nodes, ensemble.schema)
+    return replace(ensemble, nodes=members.save(fresh_folder(spark, "ensemble")).nodes)

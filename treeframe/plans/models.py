@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from treeframe.functions.sql import constant, derive, literal, period_start, quoted
 from treeframe.jobs.stores import PredictionStore, monthly_batches
 from treeframe.model import Model
 from treeframe.operators import evaluation
 from treeframe.operators.counts import class_counts, class_counts_along_paths, class_shares
-from treeframe.operators.routing import Router, distinct_list, for_each
+from treeframe.operators.routing import Router
 from treeframe.operators.trees import describe, with_used
-from treeframe.functions.columns import period_start
 from treeframe.plans.car_tables import DEALER, LIVE_MODEL, MODEL, TRIAL_MODEL, CarTables
 from treeframe.session import fresh_folder
 from treeframe.sources.textfiles import read_ordered_lines, write_ordered_lines
@@ -39,8 +38,9 @@ def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     store = PredictionStore(
         spark, fresh_folder(spark, "predictions"), cars.live_predictor(), "offer_id", DEALER
     )
-    for month, changes in monthly_batches(cars.offers(), "arrived_at"):
-        store.apply(month, changes)
+    offers = cars.offers()
+    for month, in_month in monthly_batches(offers, "arrived_at").items():
+        store.apply(month, offers.where(in_month))
     return store.read()
 
 
@@ -54,8 +54,9 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted classes for every model, over all ratings with a declared class."""
     cars = CarTables(spark, data_dir)
-    judged = cars.ratings().withColumn("label", F.col(cars.schema.target))
-    rows = cars.schema.encode(judged.where(F.col("label").isin(*cars.schema.classes)))
+    labelled = derive(cars.ratings(), label=quoted(cars.schema.target))
+    declared = labelled.where(f"array_contains({literal(cars.schema.classes)}, label)")
+    rows = cars.schema.encode(declared)
     routed = Router(cars.models(), cars.schema, MODEL).route(_per_model(cars, rows))
     return evaluation.confusion(routed, MODEL)
 
@@ -70,11 +71,9 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaf_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How differently each month's offers spread over the live tree's leaves than ratings do."""
     cars = CarTables(spark, data_dir)
-    offers = cars.offers().withColumn("month", period_start("offered_at", "month"))
-    dated = cars.schema.encode(offers.where(F.col("offered_at").isNotNull()))
-    return evaluation.leaf_drift(
-        cars.model(LIVE_MODEL), cars.schema, cars.valid_ratings(), dated, "month"
-    )
+    dated = cars.offers().where("offered_at IS NOT NULL")
+    offers = cars.schema.encode(derive(dated, month=period_start("offered_at", "month")))
+    return evaluation.leaf_drift(cars.model(LIVE_MODEL), cars.schema, cars.valid_ratings(), offers)
 
 
 def write_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,5 +87,7 @@ def write_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _per_model(cars: CarTables, rows: DataFrame) -> DataFrame:
     """The rows once for each model, merged first so that only distinct examples are repeated."""
-    names = distinct_list(cars.models(), "model_name")
-    return for_each(class_counts(rows, ["features"]), "model_name", names)
+    # The registry holds a handful of named models and does not grow with the data.
+    names = [row.model_name for row in cars.models().where("path = ''").collect()]
+    every_model = f"explode({constant(names, 'array<string>')})"
+    return derive(class_counts(rows, ["features"]), model_name=every_model)

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from treeframe.functions.categories import UNDECLARED
 from treeframe.functions.sampling import fold_of
+from treeframe.functions.sql import derive
 from treeframe.model import Model, fit
 from treeframe.operators import evaluation, pruning
-from treeframe.operators.examples import balance_classes, check_rows, collapse
+from treeframe.operators.examples import balance_classes, collapse
 from treeframe.operators.growth import grow
-from treeframe.operators.lookup import checkpointed
-from treeframe.operators.rules import LEAF
+from treeframe.operators.validation import check_rows
 from treeframe.plans.car_tables import DEALER, CarTables
 from treeframe.session import fresh_folder
 from treeframe.sources.tables import save_table
@@ -25,15 +24,15 @@ def encode_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating's values as their declared positions, null where null or undeclared."""
     cars = CarTables(spark, data_dir)
     positions = (
-        F.nullif(F.col("positions")[index], F.lit(UNDECLARED)).alias(f"{name}_idx")
+        f"nullif(positions[{index}], {UNDECLARED}) AS {name}_idx"
         for index, name in enumerate([*cars.schema.attributes, "label"])
     )
-    return check_rows(cars.ratings(), cars.schema).select("rating_id", *positions)
+    return check_rows(cars.ratings(), cars.schema).selectExpr("rating_id", *positions)
 
 
 def fit_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store the full tree of the valid ratings, quarantining the others."""
-    return _fit_and_save(spark, CarTables(spark, data_dir), []).select(
+    return _fit_and_save(spark, CarTables(spark, data_dir), []).selectExpr(
         "path",
         "depth",
         "node_id",
@@ -41,7 +40,7 @@ def fit_tree(spark: SparkSession, data_dir: str) -> DataFrame:
         "edge_attr",
         "edge_value",
         "split_attr",
-        (F.col("kind") == LEAF).alias("is_leaf"),
+        "kind = 'leaf' AS is_leaf",
         "n",
         "label",
     )
@@ -66,8 +65,8 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "scoring")
     Model.grow(collapse(cars.valid_ratings()), cars.schema).save(f"{folder}/model")
     scored = Model.load(spark, f"{folder}/model").predict(cars.offers())
-    leaf_path = F.when(F.col("outcome") == LEAF, F.col("path")).alias("path")
-    predictions = scored.select("offer_id", "revision", leaf_path, "prediction")
+    leaf_path = "if(outcome = 'leaf', path, NULL) AS path"
+    predictions = scored.selectExpr("offer_id", "revision", leaf_path, "prediction")
     return save_table(predictions, f"{folder}/predictions")
 
 
@@ -80,7 +79,7 @@ def attribute_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full tree's accuracy on unseen ratings, by five-fold cross-validation."""
     cars = CarTables(spark, data_dir)
-    rows = cars.valid_ratings().withColumn("fold", fold_of("rating_id", FOLDS))
+    rows = derive(cars.valid_ratings(), fold=fold_of("rating_id", FOLDS))
     return evaluation.cross_validate(rows, cars.schema, FOLDS).select(
         "fold", "n_train", "n_nodes", "n_test", "n_correct", "n_unanswered", "accuracy"
     )
@@ -92,14 +91,14 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     months = evaluation.monthly_backtest(
         cars.valid_ratings(), cars.schema, happened="rated_at", arrived="arrived_at"
     )
-    root_attr = cars.schema.name_of("root_attr_idx").alias("root_attr")
-    return months.select("month", "n_train", root_attr, "n_test", "n_correct", "accuracy")
+    root_attr = f"{cars.schema.name_of('root_attr_idx')} AS root_attr"
+    return months.selectExpr("month", "n_train", root_attr, "n_test", "n_correct", "accuracy")
 
 
 def prune_cost_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best pruning of the full tree at three prices per leaf."""
     cars = CarTables(spark, data_dir)
-    nodes = checkpointed(Model.grow(collapse(cars.valid_ratings()), cars.schema).nodes)
+    nodes = Model.grow(collapse(cars.valid_ratings()), cars.schema).nodes
     pruned = pruning.prune_cost_complexity(nodes, cars.schema, LEAF_PRICE_DIVISORS)
     return pruned.select("divisor", "path", "split_attr", "n", "label")
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from treeframe.functions.entropy import denoised
+from treeframe.functions.sql import derive
 from treeframe.model import fit_table
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.ranking import attribute_scores
@@ -15,39 +15,32 @@ from treeframe.sources.tables import load_table
 
 def rank_bucketed_lineitems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket the line items and find which category says most about the unit-price class."""
-    price, quantity = F.col("l_extendedprice"), F.col("l_quantity")
     attributes = {
-        "price": F.when(price < 35_000, "low").when(price < 70_000, "mid").otherwise("high"),
-        "qty": F.when(quantity <= 10, "few").when(quantity <= 35, "some").otherwise("many"),
-        "flag": F.col("l_returnflag"),
-        "status": F.col("l_linestatus"),
+        "price": """CASE WHEN l_extendedprice < 35000 THEN 'low'
+                         WHEN l_extendedprice < 70000 THEN 'mid' ELSE 'high' END""",
+        "qty": """CASE WHEN l_quantity <= 10 THEN 'few'
+                       WHEN l_quantity <= 35 THEN 'some' ELSE 'many' END""",
+        "flag": "l_returnflag",
+        "status": "l_linestatus",
     }
-    unit_price_class = (
-        F.when(price < 1_000 * quantity, "cheap")
-        .when(price < 3_500 * quantity, "fair")
-        .otherwise("dear")
-    )
-    rows = (
-        load_table(spark, data_dir, "lineitem")
-        .dropna(subset=["l_extendedprice", "l_quantity", "l_returnflag", "l_linestatus"])
-        .withColumns({**attributes, "label": unit_price_class})
-    )
-    return (
-        mark_best(attribute_scores(rows, list(attributes)))
-        .withColumns(denoised("cond_entropy", "gain"))
-        .select("attr_idx", "attr", "n", "cond_entropy", "gain", "is_best")
-    )
+    unit_price_class = """CASE WHEN l_extendedprice < 1000 * l_quantity THEN 'cheap'
+                               WHEN l_extendedprice < 3500 * l_quantity THEN 'fair'
+                               ELSE 'dear' END"""
+    sources = ["l_extendedprice", "l_quantity", "l_returnflag", "l_linestatus"]
+    items = load_table(spark, data_dir, "lineitem").dropna(subset=sources)
+    scored = attribute_scores(derive(items, label=unit_price_class, **attributes), list(attributes))
+    ranked = derive(mark_best(scored), **denoised("cond_entropy", "gain"))
+    return ranked.select("attr_idx", "attr", "n", "cond_entropy", "gain", "is_best")
 
 
 def fit_tree_joined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn an order's status from its priority and year and its customer's segment and region."""
-    nations = load_table(spark, data_dir, "nation").join(
-        load_table(spark, data_dir, "region"), F.col("n_regionkey") == F.col("r_regionkey")
+    customer, nation, region = (
+        load_table(spark, data_dir, name) for name in ("customer", "nation", "region")
     )
-    customers = (
-        load_table(spark, data_dir, "customer")
-        .join(nations, F.col("c_nationkey") == F.col("n_nationkey"))
-        .selectExpr("c_custkey AS customer", "c_mktsegment AS segment", "r_name AS region")
+    places = nation.join(region, nation.n_regionkey == region.r_regionkey)
+    customers = customer.join(places, customer.c_nationkey == places.n_nationkey).selectExpr(
+        "c_custkey AS customer", "c_mktsegment AS segment", "r_name AS region"
     )
     orders = load_table(spark, data_dir, "orders").selectExpr(
         "o_custkey AS customer",

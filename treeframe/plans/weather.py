@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from treeframe.functions.sampling import fold_of
+from treeframe.functions.sql import derive
 from treeframe.operators.evaluation import class_metrics, confusion
-from treeframe.operators.examples import check_lines, collapse
+from treeframe.operators.examples import collapse
 from treeframe.operators.growth import grow
 from treeframe.operators.routing import Router
+from treeframe.operators.validation import check_lines
 from treeframe.sources.headers import schema_from_header
 from treeframe.sources.tables import load_table
 
-# One line in this many is kept out of training, to judge the result by.
+# One line in this many is kept out of training, to measure the result on.
 HOLD_OUT_EVERY = 5
 
 
@@ -21,7 +22,7 @@ def holdout_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train from raw lines, and measure precision, recall and F1 per class on held-out ones."""
     schema = schema_from_header(load_table(spark, data_dir, "weather_header"))
     valid = check_lines(load_table(spark, data_dir, "weather_lines"), schema).where("valid")
-    marked = valid.withColumn("held_out", fold_of("line_no", HOLD_OUT_EVERY) == 0)
+    marked = derive(valid, held_out=f"{fold_of('line_no', HOLD_OUT_EVERY)} = 0")
     examples = collapse(marked, ["held_out"])
-    tree = Router(grow(examples.where(~F.col("held_out"))), schema)
-    return class_metrics(confusion(tree.route(examples.where("held_out"))), schema.classes)
+    tree = Router(grow(examples.where("NOT held_out")), schema)
+    return class_metrics(confusion(tree.route(examples.rows.where("held_out"))), schema.classes)

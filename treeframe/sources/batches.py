@@ -30,17 +30,17 @@ class _BatchTable:
         """The names of the committed batches, oldest first."""
         return [folder.split(".")[1] for folder in self._commits.names()]
 
-    def _commit(self, batch: str, rows: DataFrame) -> None:
+    def _commit(self, batch: str, rows: DataFrame, sequence_no: int) -> None:
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"A batch name holds letters, digits, '_' and '-' only: {batch!r}")
-        folder = f"{len(self._commits.names()):010d}.{batch}.{uuid.uuid4().hex}"
+        folder = f"{sequence_no:010d}.{batch}.{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._path}/{folder}")
         self._commits.create_marker(folder)
         self._schema = rows.schema
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
-            raise FileNotFoundError(f"No batch has been committed to {self._path}")
+            raise FileNotFoundError(f"No such batch has been committed to {self._path}")
         reader = self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
         table = reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
         self._schema = table.schema
@@ -52,16 +52,14 @@ class AppendTable(_BatchTable):
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add the rows, unless a batch of that name is already in."""
-        if batch not in self.batches():
-            self._commit(batch, rows)
-
-    def read(self) -> DataFrame:
-        """All committed rows."""
-        return self._read(self._commits.names())
+        applied = self.batches()
+        if batch not in applied:
+            self._commit(batch, rows, len(applied))
 
-    def read_last(self) -> DataFrame:
-        """The rows of the newest batch."""
-        return self._read(self._commits.names()[-1:])
+    def read(self, batch: str | None = None) -> DataFrame:
+        """All committed rows, or those of one batch."""
+        folders = self._commits.names()
+        return self._read([name for name in folders if batch in (None, name.split(".")[1])])
 
 
 class SnapshotTable(_BatchTable):
@@ -71,7 +69,7 @@ class SnapshotTable(_BatchTable):
         """Replace the table, None at first, by ``change`` of it, unless the batch is already in."""
         applied = self.batches()
         if batch not in applied:
-            self._commit(batch, change(self.read() if applied else None))
+            self._commit(batch, change(self.read() if applied else None), len(applied))
 
     def read(self) -> DataFrame:
         """The newest version."""

@@ -5,29 +5,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from treeframe.functions.categories import as_field, split_fields
-from treeframe.functions.columns import as_column, computed_once
+from treeframe.functions.sql import derive, listed, literal, once, quoted
 from treeframe.operators.domains import select_roles
+from treeframe.session import concurrently
 from treeframe.sources.headers import CLASS_PREFIX
-from treeframe.sources.textfiles import read_lines, write_ordered_lines
-
-
-def to_columns(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``n_fields`` and a text column per leading field of ``line``, null where it is missing."""
-    fields = {name: F.get("_fields", index) for index, name in enumerate(columns)}
-    return (
-        lines.withColumn("_fields", computed_once(split_fields("line")))
-        .withColumns({"n_fields": F.size("_fields"), **fields})
-        .drop("_fields")
-    )
+from treeframe.sources.textfiles import read_lines
 
 
 def read_delimited(spark: SparkSession, path: str, n_attributes: int) -> DataFrame:
-    """Data files as ``n_fields, f0, f1, ..., label``, keeping blank and malformed lines."""
+    """Data files as ``n_fields, f0, f1, ..., label``, with null for a missing field.
+
+    Every line is kept, also a blank or malformed one, and no value is checked.
+    """
     columns = [*(f"f{index}" for index in range(n_attributes)), "label"]
-    return to_columns(read_lines(spark, path), columns).select("n_fields", *columns)
+    return derive(read_lines(spark, path), fields=once(split_fields("line"))).selectExpr(
+        "size(fields) AS n_fields",
+        *(f"get(fields, {index}) AS {name}" for index, name in enumerate(columns)),
+    )
 
 
 def export_dataset(
@@ -38,18 +34,18 @@ def export_dataset(
     The format cannot quote, so each space, comma, colon and line break in a value becomes ``_``,
     as does an empty value. The header lists each column's values in code point order.
     """
-    columns = [*attributes, "label"]
-    fields = (
-        select_roles(table, attributes, target)
-        .where(F.col("label").isNotNull())
-        .select(*(as_field(name).alias(name) for name in columns))
-    )
-    fields.select(F.concat_ws(",", *map(as_column, columns))).write.text(data_path)
+    rows = select_roles(table, attributes, target).where("label IS NOT NULL")
+    columns = [quoted(name) for name in rows.columns]
+    data = rows.selectExpr(f"concat_ws(',', {listed(map(as_field, columns))})")
+
+    def header_line(opening: str, column: str) -> str:
+        exported = f"array_distinct(transform(collect_set({column}), text -> {as_field('text')}))"
+        return f"{literal(opening)} || array_join(sort_array({exported}), ', ')"
 
     openings = [*(f"{name}: " for name in attributes), CLASS_PREFIX]
-    lines = (
-        F.concat(F.lit(opening), F.array_join(F.sort_array(F.collect_set(as_column(name))), ", "))
-        for opening, name in zip(openings, columns)
+    header = rows.selectExpr(rf"concat_ws('\n', {listed(map(header_line, openings, columns))})")
+    concurrently(
+        table.sparkSession,
+        lambda: data.write.text(data_path),
+        lambda: header.write.text(header_path),
     )
-    header = fields.agg(F.concat_ws("\n", *lines).alias("line"), F.lit(1).alias("line_no"))
-    write_ordered_lines(header, header_path)

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from treeframe.errors import SchemaError
 from treeframe.functions.categories import split_fields
-from treeframe.functions.columns import computed_once
+from treeframe.functions.sql import Sql, derive, listed, once, quoted
+from treeframe.operators.domains import DOMAIN_COLUMNS
 from treeframe.operators.schema import Schema
+from treeframe.session import Limit
 from treeframe.sources.textfiles import read_files
 
 # The line prefixes of the header format. The final space is part of each.
@@ -26,6 +27,24 @@ NAME_PREFIX = "Name File: "
 ATTRIBUTES_PREFIX = "Attributes values: "
 CLASS_PREFIX = "Class values: "
 
+# Each line that declares a column, as its name (null for the class) and its list of values.
+_COLUMNS: Sql = rf"""
+transform(
+    filter(split(coalesce(file_text, ''), '\r\n|\r|\n'),
+           line -> line <> '' AND NOT startswith(line, '{NAME_PREFIX}')
+                              AND NOT startswith(line, '{ATTRIBUTES_PREFIX}')),
+    line -> if(startswith(line, '{CLASS_PREFIX}'),
+               struct(NULL AS name, substr(line, {len(CLASS_PREFIX) + 1}) AS list),
+               struct(split_part(line, ':', 1) AS name, split_part(line, ':', 2) AS list)))"""
+
+_FAULTS: dict[str, Sql] = {
+    "no_attribute": "size(names) = 0",
+    "no_class": "size(names) = size(_columns)",
+    "class_not_last": "exists(slice(reverse(_columns.name), 2, size(_columns)), n -> n IS NULL)",
+    "no_values": "exists(declared, known -> size(known) = 0)",
+    "repeated_value": "exists(declared, known -> size(array_distinct(known)) < size(known))",
+}
+
 
 def parse_headers(files: DataFrame) -> DataFrame:
     """Replace each ``file_text`` by what it declares.
@@ -33,52 +52,33 @@ def parse_headers(files: DataFrame) -> DataFrame:
     Adds the attributes' ``names``, the ``declared`` values of each column with the classes last,
     the header's ``faults``, and ``sound`` for a header that has none.
     """
-    lines = F.split(F.coalesce("file_text", F.lit("")), "\r\n|\r|\n")
-    n_lines, n_attributes = F.size("lines"), F.size("names")
-    first_class_line = F.array_position(F.transform("lines", _is_class_line), True)
-    faults = {
-        "no_attribute": n_attributes == 0,
-        "no_class": n_attributes == n_lines,
-        "class_not_last": first_class_line.between(1, n_lines - 1),
-        "no_values": F.exists("declared", lambda values: F.size(values) == 0),
-        "repeated_value": F.exists("declared", lambda values: F.array_distinct(values) != values),
-    }
-    found = F.array_compact(F.array(*(F.when(holds, fault) for fault, holds in faults.items())))
-    attribute_lines = F.filter("lines", lambda line: ~_is_class_line(line))
-    return (
-        files.withColumn("lines", computed_once(F.filter(lines, _declares_column)))
-        .withColumns(
-            {
-                "names": F.transform(attribute_lines, lambda line: F.substring_index(line, ":", 1)),
-                "declared": F.transform("lines", _declared_values),
-            }
-        )
-        .withColumn("faults", computed_once(found))
-        .withColumn("sound", F.size("faults") == 0)
-        .drop("file_text", "lines")
+    values = f"transform({split_fields('list')}, piece -> replace(piece, ' '))"
+    parsed = derive(
+        derive(files, _columns=once(_COLUMNS)),
+        names="array_compact(_columns.name)",
+        declared=f"transform(_columns.list, list -> {values})",
     )
+    faults = listed(f"if({holds}, '{fault}', NULL)" for fault, holds in _FAULTS.items())
+    inspected = derive(parsed, faults=once(f"array_compact(array({faults}))"))
+    return derive(inspected, sound="size(faults) = 0").drop("file_text", "_columns")
 
 
 def header_faults(headers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per parsed header and ``fault``."""
-    return headers.select(*keys, F.explode("faults").alias("fault"))
+    return headers.selectExpr(*map(quoted, keys), "explode(faults) AS fault")
 
 
 def header_domains(headers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The domain table of the sound ones among parsed headers. The class column has no name."""
-    return (
-        headers.where("sound")
-        .select(*keys, "names", F.posexplode("declared").alias("attr_idx", "values"))
-        .select("*", F.posexplode("values").alias("value_idx", "value"))
-        .select(
-            *keys,
-            "attr_idx",
-            "value_idx",
-            F.get("names", "attr_idx").alias("attr"),
-            (F.col("attr_idx") == F.size("names")).alias("is_target"),
-            "value",
-        )
+    columns = headers.where("sound").selectExpr("*", "posexplode(declared) AS (attr_idx, known)")
+    values = columns.selectExpr(
+        *map(quoted, keys),
+        "attr_idx",
+        "get(names, attr_idx) AS attr",
+        "attr_idx = size(names) AS is_target",
+        "posexplode(known) AS (value_idx, value)",
     )
+    return values.select(*keys, *DOMAIN_COLUMNS)
 
 
 def read_domains(spark: SparkSession, path: str) -> DataFrame:
@@ -89,24 +89,13 @@ def read_domains(spark: SparkSession, path: str) -> DataFrame:
 def schema_from_header(files: DataFrame) -> Schema:
     """The schema in a table of exactly one header file; raises `SchemaError` if it is unsound."""
     headers = parse_headers(files)
-    found = headers.select("file_name", "faults").take(2)
+    is_short = f"size(flatten(declared)) <= {Limit.LISTED_VALUES.of(files.sparkSession)}"
+    found = derive(headers, declared=f"if({is_short}, declared, NULL)").take(2)
     if len(found) != 1:
-        raise SchemaError(f"Expected one non-empty header file, found {'more' if found else 'none'}")
-    if found[0].faults:
-        raise SchemaError(f"Header {found[0].file_name} is unsound: {', '.join(found[0].faults)}")
-    return Schema.of(header_domains(headers))
-
-
-def _is_class_line(line: Column) -> Column:
-    return line.startswith(CLASS_PREFIX)
-
-
-def _declares_column(line: Column) -> Column:
-    return (line != "") & ~line.startswith(NAME_PREFIX) & ~line.startswith(ATTRIBUTES_PREFIX)
-
-
-def _declared_values(line: Column) -> Column:
-    after_prefix = F.substr(line, F.lit(len(CLASS_PREFIX) + 1))
-    between_colons = F.split_part(line, F.lit(":"), F.lit(2))
-    pieces = split_fields(F.when(_is_class_line(line), after_prefix).otherwise(between_colons))
-    return F.transform(pieces, lambda piece: F.replace(piece, F.lit(" "), F.lit("")))
+        raise SchemaError("Expected exactly one non-empty header file")
+    header = found[0]
+    if header.faults:
+        raise SchemaError(f"Header {header.file_name} is unsound: {', '.join(header.faults)}")
+    if header.declared is None:
+        return Schema.of(header_domains(headers))
+    return Schema.from_lists([*header.names, None], header.declared)

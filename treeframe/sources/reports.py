@@ -8,11 +8,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeframe.functions.columns import computed_once
-from treeframe.functions.paths import ROOT
+from treeframe.functions.sql import Sql, derive, once, quoted
 from treeframe.operators.rendering import (
     CLOSING_BANNER,
     EMPTY_LABEL,
@@ -21,7 +20,15 @@ from treeframe.operators.rendering import (
     OPENING_BANNER,
     TEST_SEPARATOR,
 )
-from treeframe.operators.rules import INNER, LEAF
+
+_MARGIN: Sql = rf"length(regexp_extract(line, r'^(?:\Q{INDENT}\E)*+', 0))"
+_LABEL_AT: Sql = f"instr(line, '{LABEL_SEPARATOR}')"
+# Each body line as its depth, its "name = value" test and, on a leaf, its label.
+_ENTRIES: Sql = f"""
+zip_with(body, transform(body, line -> {_MARGIN}), (line, margin) -> struct(
+    int(margin DIV {len(INDENT)}) + 1 AS depth,
+    substr(substring_index(line, '{LABEL_SEPARATOR}', 1), margin + 1) AS test,
+    if({_LABEL_AT} > 0, substr(line, {_LABEL_AT} + {len(LABEL_SEPARATOR)}), NULL) AS label))"""
 
 _OUTLINE = "array<struct<path: string, trail: array<int>, children: array<int>>>"
 _LINE_INDEXES = pa.list_(pa.int32())
@@ -36,17 +43,12 @@ def split_reports(files: DataFrame, timed: bool = True) -> DataFrame:
     The body is null for a report that is missing or cut off. A ``timed`` report opens with a line
     that gives the training time; the reports that this library writes have none.
     """
-    opening = 1 if timed else 0
-    lines = F.array_remove(F.split("file_text", "\n"), "")
-    n_body = F.size("lines") - opening - 2
-    complete = (F.get("lines", opening) == OPENING_BANNER) & (
-        F.try_element_at("lines", F.lit(-1)) == CLOSING_BANNER
-    )
-    return (
-        files.withColumn("lines", computed_once(lines))
-        .withColumn("body", F.when(complete, F.slice("lines", opening + 2, n_body)))
-        .drop("file_text", "lines")
-    )
+    opening = 2 if timed else 1
+    complete = f"""try_element_at(_lines, {opening}) = '{OPENING_BANNER}'
+                   AND try_element_at(_lines, -1) = '{CLOSING_BANNER}'"""
+    body = f"if({complete}, slice(_lines, {opening + 1}, size(_lines) - {opening + 1}), NULL)"
+    lines = derive(files, _lines=once(r"array_remove(split(file_text, '\n'), '')"))
+    return derive(lines, body=body).drop("file_text", "_lines")
 
 
 def report_nodes(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,30 +57,24 @@ def report_nodes(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
     A report knows names rather than positions, so an inner node has ``split_attr`` and, in
     ``branches``, the values that lead to its children. Only leaves have a label.
     """
-
-    def to_node(place: Column, index: Column) -> Column:
-        own = F.get("entries", index - 1)
-        is_leaf = F.when(index == 0, F.size("entries") == 0).otherwise(own["label"].isNotNull())
-        return F.struct(
-            place["path"].alias("path"),
-            F.size(place["trail"]).alias("depth"),
-            F.when(is_leaf, LEAF).otherwise(INNER).alias("kind"),
-            _tested_name(own["test"]).alias("edge_attr"),
-            _tested_value(own["test"]).alias("edge_value"),
-            F.when(own["label"] != EMPTY_LABEL, own["label"]).alias("label"),
-            F.transform(place["children"], _test_of_line).alias("child_tests"),
-        )
-
-    return (
-        _outlined(reports)
-        .select(*keys, F.inline(F.transform("outline", to_node)))
-        .withColumns(
-            {
-                "split_attr": _tested_name(F.get("child_tests", 0)),
-                "branches": F.transform("child_tests", _tested_value),
-            }
-        )
-        .drop("child_tests")
+    nodes = """transform(outline, (place, i) -> struct(
+        place.path AS path,
+        size(place.trail) AS depth,
+        if(i = 0, size(entries) = 0, get(entries, i - 1).label IS NOT NULL) AS is_leaf,
+        get(entries, i - 1) AS own,
+        transform(place.children, child -> entries[child].test) AS child_tests))"""
+    report = [quoted(key) for key in keys]
+    placed = _outlined(reports).selectExpr(*report, f"inline({nodes})")
+    return placed.selectExpr(
+        *report,
+        "path",
+        "depth",
+        "if(is_leaf, 'leaf', 'inner') AS kind",
+        f"{_tested_name('own.test')} AS edge_attr",
+        f"{_tested_value('own.test')} AS edge_value",
+        f"nullif(own.label, '{EMPTY_LABEL}') AS label",
+        f"{_tested_name('get(child_tests, 0)')} AS split_attr",
+        f"transform(child_tests, test -> {_tested_value('test')}) AS branches",
     )
 
 
@@ -87,30 +83,23 @@ def report_rules(reports: DataFrame) -> DataFrame:
 
     A rule is a leaf's printed label and the set of tests on its path, as one canonical text.
     """
-
-    def to_rule(place: Column, index: Column) -> Column:
-        label = F.get("entries", index - 1)["label"]
-        tests = F.sort_array(F.array_distinct(F.transform(place["trail"], _test_of_line)))
-        return F.when(label.isNotNull(), F.concat_ws("\n", label, tests))
-
-    summary = {
-        "root_attr": _tested_name(_test_of_line(F.lit(0))),
-        "rules": F.array_distinct(F.array_compact(F.transform("outline", to_rule))),
-    }
-    return _outlined(reports).withColumns(summary).drop("body", "entries", "outline")
+    tests = "sort_array(array_distinct(transform(outline[i + 1].trail, at -> entries[at].test)))"
+    rule = rf"if(entry.label IS NULL, NULL, concat_ws('\n', entry.label, {tests}))"
+    return derive(
+        _outlined(reports),
+        root_attr=_tested_name("get(entries, 0).test"),
+        rules=f"array_distinct(array_compact(transform(entries, (entry, i) -> {rule})))",
+    ).drop("body", "entries", "outline")
 
 
 def _outlined(reports: DataFrame) -> DataFrame:
-    """Add ``entries``, the parsed body lines, and ``outline``, the place of the root and of each."""
+    """Add ``entries``, the parsed body lines, and ``outline``: the root's place, then theirs."""
 
     def outlines(depths: pa.Array) -> pa.Array:
         return pa.array([_outline(report) for report in depths.to_pylist()], _OUTLINE_ARROW)
 
-    return (
-        reports.where(F.col("body").isNotNull())
-        .withColumn("entries", computed_once(F.transform("body", _parse_line)))
-        .withColumn("outline", F.arrow_udf(outlines, _OUTLINE)("entries.depth"))
-    )
+    parsed = derive(reports.where("body IS NOT NULL"), entries=once(_ENTRIES))
+    return parsed.withColumn("outline", F.arrow_udf(outlines, _OUTLINE)("entries.depth"))
 
 
 def _outline(depths: list[int]) -> list[dict]:
@@ -119,7 +108,7 @@ def _outline(depths: list[int]) -> list[dict]:
     This takes a stack, which column expressions could only imitate in quadratic time. ``trail``
     lists the lines from the root down to the node, and ``children`` those directly under it.
     """
-    places = [{"path": ROOT, "trail": [], "children": []}]
+    places = [{"path": "", "trail": [], "children": []}]
     stack = [(0, places[0])]
     for line, depth in enumerate(depths):
         while stack[-1][0] >= depth:
@@ -132,26 +121,10 @@ def _outline(depths: list[int]) -> list[dict]:
     return places
 
 
-def _parse_line(line: Column) -> Column:
-    margin = F.length(F.regexp_extract(line, rf"^(?:\Q{INDENT}\E)*+", 0))
-    test = F.substr(F.substring_index(line, LABEL_SEPARATOR, 1), margin + 1)
-    label_at = F.instr(line, LABEL_SEPARATOR)
-    return F.struct(
-        ((margin / len(INDENT)).cast("int") + 1).alias("depth"),
-        test.alias("test"),
-        F.when(label_at > 0, F.substr(line, label_at + len(LABEL_SEPARATOR))).alias("label"),
-    )
-
-
-def _test_of_line(line: Column) -> Column:
-    return F.get("entries", line)["test"]
-
-
-def _tested_value(test: Column) -> Column:
+def _tested_value(test: Sql) -> Sql:
     # Values hold no space, whereas a name may hold anything, even the separator.
-    return F.substring_index(test, " ", -1)
+    return f"substring_index({test}, ' ', -1)"
 
 
-def _tested_name(test: Column) -> Column:
-    length = F.length(test) - F.length(_tested_value(test)) - len(TEST_SEPARATOR)
-    return F.substr(test, F.lit(1), length)
+def _tested_name(test: Sql) -> Sql:
+    return f"left({test}, length({test}) - length({_tested_value(test)}) - {len(TEST_SEPARATOR)})"

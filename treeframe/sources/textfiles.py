@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from treeframe.operators.ordering import chunked_sums
 from treeframe.sources.folders import Folder
 
-_BYTE_ORDER_MARK = "﻿"
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line`` for every line of a file, or of the files in a folder."""
-    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line"))
+    return spark.read.text(path).selectExpr("_metadata.file_name", "value AS line")
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``file_text`` for a file, or for each non-empty file in a folder."""
-    text = F.regexp_replace("value", f"^{_BYTE_ORDER_MARK}", "").alias("file_text")
-    return spark.read.text(path, wholetext=True).select("_metadata.file_name", text)
+    without_byte_order_mark = r"regexp_replace(value, r'^\x{FEFF}', '') AS file_text"
+    files = spark.read.text(path, wholetext=True)
+    return files.selectExpr("_metadata.file_name", without_byte_order_mark)
 
 
 def write_ordered_lines(lines: DataFrame, path: str, key: str | None = None) -> None:
@@ -29,10 +27,10 @@ def write_ordered_lines(lines: DataFrame, path: str, key: str | None = None) ->
     are. Text written to the same place before is replaced; a folder that holds anything else is
     refused.
     """
-    own = ("part-", "_SUCCESS") if key is None else (f"{key}=", "_SUCCESS")
-    foreign = [name for name in Folder(lines.sparkSession, path).names() if not name.startswith(own)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not an earlier text output")
+    own = ("_SUCCESS", "_temporary", ".spark-staging", "part-" if key is None else f"{key}=")
+    for name in Folder(lines.sparkSession, path).names():
+        if not name.startswith(own):
+            raise FileExistsError(f"{path} holds {name}, which is not an earlier text output")
     keys = [] if key is None else [key]
     writer = lines.orderBy(*keys, "line_no").select(*keys, "line").write.mode("overwrite")
     if keys:
@@ -44,16 +42,13 @@ def read_ordered_lines(spark: SparkSession, path: str, key: str | None = None) -
     """Read back what `write_ordered_lines` wrote, numbering the lines from 1 as they lie."""
     keys = [] if key is None else [key]
     schema = ", ".join(f"{name} string" for name in ("value", *keys))
+    files = spark.read.schema(schema).text(path)
     # A task reads a file split from start to end, so the ids rise with the lines of a split.
-    lines = (
-        spark.read.schema(schema)
-        .text(path)
-        .select(
-            *keys,
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line"),
-        )
+    lines = files.selectExpr(
+        *keys,
+        "struct(_metadata.file_path, _metadata.file_block_start) AS split",
+        "monotonically_increasing_id() AS read_order",
+        "value AS line",
     )
-    numbered = chunked_sums(lines, keys, "split", ["read_order"], {"line_no": F.lit(1)})
+    numbered = chunked_sums(lines, keys, "split", ["read_order"], {"line_no": "1"})
     return numbered.select(*keys, "line_no", "line")

@@ -4,22 +4,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from treeframe.functions.columns import constant_table, period_start
 from treeframe.functions.entropy import denoised
-from treeframe.functions.paths import ROOT
+from treeframe.functions.sql import Sql, constant_table, derive, literal, period_start, quoted
 from treeframe.jobs.stores import CountStore
 from treeframe.model import Model
 from treeframe.operators.counts import contingency, merge_counts
-from treeframe.operators.examples import check_lines, check_rows, sift
+from treeframe.operators.examples import Examples, sift
 from treeframe.operators.routing import frontier_rows
-from treeframe.operators.rules import INNER, LEAF, OPEN
 from treeframe.operators.schema import Schema
 from treeframe.operators.splits import decide, expand, mark_best, scores
 from treeframe.operators.trees import describe
+from treeframe.operators.validation import check_lines, check_rows
+from treeframe.session import concurrently
 from treeframe.sources.batches import AppendTable, SnapshotTable
 from treeframe.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start_batches
 
@@ -40,7 +39,7 @@ class WeeklyGains:
 
     def take(self, batch: str, rows: DataFrame) -> None:
         """Apply one batch. Taking it again changes nothing."""
-        dated = rows.withColumn("week_start", period_start(self._timestamp, "week"))
+        dated = derive(rows, week_start=period_start(quoted(self._timestamp), "week"))
         usable = check_rows(dated.dropna(subset="week_start"), self._schema).where("valid")
         self._counts.add(batch, usable)
         self.gains.update(batch, lambda _: self._current_gains())
@@ -48,8 +47,8 @@ class WeeklyGains:
     def _current_gains(self) -> DataFrame:
         week = ["week_start"]
         ranked = mark_best(scores(self._counts.read().repartition(*week), week), week)
-        attr = self._schema.name_of("attr_idx").alias("attr")
-        return ranked.withColumns(denoised("gain")).select(*week, attr, "n", "gain", "is_best")
+        named = derive(ranked, attr=self._schema.name_of("attr_idx"), **denoised("gain"))
+        return named.select(*week, "attr", "n", "gain", "is_best")
 
 
 class RefreshedTree:
@@ -73,9 +72,16 @@ class RefreshedTree:
     def take(self, batch: str, lines: DataFrame) -> None:
         """Apply one batch. Taking it again changes nothing."""
         sifted = sift(check_lines(lines, self._schema), evidence=lines.columns)
-        self.quarantine.append(batch, sifted.rejected)
-        self._examples.update(batch, lambda stored: merge_counts(stored, sifted.examples))
-        self.tree.update(batch, lambda _: Model.grow(self._examples.read(), self._schema).nodes)
+        new = sifted.examples.rows
+        concurrently(
+            lines.sparkSession,
+            lambda: self.quarantine.append(batch, sifted.rejected),
+            lambda: self._examples.update(batch, lambda stored: merge_counts(stored, new)),
+        )
+        self.tree.update(batch, lambda _: self._current_tree())
+
+    def _current_tree(self) -> DataFrame:
+        return Model.grow(Examples.of(self._examples.read()), self._schema).nodes
 
 
 class IncrementalTree:
@@ -114,39 +120,36 @@ class IncrementalTree:
 
     def model(self) -> Model:
         """The tree so far. A node's ``n`` is the number of rows on which its label rests."""
-        closed = F.when(F.col("kind") == OPEN, LEAF).otherwise(F.col("kind"))
-        nodes = self._nodes.read().withColumn("kind", closed).drop("used")
+        nodes = derive(self._nodes.read(), kind="if(kind = 'open', 'leaf', kind)").drop("used")
         return Model(describe(nodes, self._schema), self._schema)
 
     def _seedling(self) -> DataFrame:
-        root = {"path": ROOT, "depth": 0, "kind": OPEN, "used": [], "n": 0}
         columns = (
             "path: string, depth: int, kind: string, used: array<int>, edge_attr_idx: int, "
             "split_attr_idx: int, n: bigint, label: string"
         )
-        return constant_table(self._spark, [root], columns)
+        return constant_table(self._spark, [("", 0, "open", [], None, None, 0, None)], columns)
 
     def _count(self, nodes: DataFrame, stored: DataFrame | None, rows: DataFrame) -> DataFrame:
         examples = check_rows(rows, self._schema).where("valid").select("features", "label")
         counts = contingency(frontier_rows(examples, nodes, self._schema), ["path"])
         if stored is not None:
-            stored = stored.join(nodes.where(F.col("kind") == OPEN), "path", "left_semi")
+            stored = stored.join(nodes.where("kind = 'open'"), "path", "left_semi")
         return merge_counts(stored, counts)
 
     def _split(self, nodes: DataFrame) -> DataFrame:
-        leaves = nodes.where(F.col("kind") == OPEN)
+        leaves = nodes.where("kind = 'open'")
         decided = decide(leaves, self._counts.read(), ready=self._is_ready())
         # A young leaf keeps the label from its parent's counts until it has seen as many rows.
-        better_founded = F.greatest(F.struct("n", "label"), "inherited")
-        labelled = decided.join(
-            leaves.select("path", F.struct("n", "label").alias("inherited")), "path"
-        ).withColumns({"n": better_founded["n"], "label": better_founded["label"]})
-        grown = expand(labelled, self._schema, with_parents=True).withColumn(
-            "kind", F.when(F.col("kind") == INNER, INNER).otherwise(OPEN)
+        inherited = leaves.selectExpr("path", "struct(n, label) AS inherited")
+        firmer = "greatest(struct(n, label), inherited)"
+        labelled = derive(decided.join(inherited, "path"), n=f"{firmer}.n", label=f"{firmer}.label")
+        grown = derive(
+            expand(labelled, self._schema, with_parents=True),
+            kind="if(kind = 'inner', 'inner', 'open')",
         )
-        return nodes.where(F.col("kind") == INNER).unionByName(grown.select(*nodes.columns))
+        return nodes.where("kind = 'inner'").union(grown.select(*nodes.columns))
 
-    def _is_ready(self) -> Column:
-        doubt = F.log2("n_classes") * F.sqrt(math.log(1 / self._risk) / (2 * F.col("n")))
-        close_call = (doubt < self._tie_bits) & (F.col("gain") > doubt)
-        return (F.col("lead") > doubt) | close_call
+    def _is_ready(self) -> Sql:
+        doubt = f"log2(n_classes) * sqrt({literal(math.log(1 / self._risk))} / (2 * n))"
+        return f"margin > {doubt} OR ({doubt} < {literal(self._tie_bits)} AND gain > {doubt})"

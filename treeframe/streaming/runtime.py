@@ -7,7 +7,6 @@ from types import MappingProxyType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from treeframe.sources.tables import TABLE_SCHEMAS
@@ -36,7 +35,7 @@ def stream_table(
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """``file_name`` and ``line`` for the text files that land under ``path``."""
     lines = _reader(spark, files_per_batch).text(path)
-    return lines.select("_metadata.file_name", F.col("value").alias("line"))
+    return lines.selectExpr("_metadata.file_name", "value AS line")
 
 
 def start_batches(

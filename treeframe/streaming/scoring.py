@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from treeframe.functions.sql import constant, literal, quoted
+from treeframe.operators.lookup import Lookup
 from treeframe.operators.prediction import Predictor
-from treeframe.operators.schema import Schema
-from treeframe.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start_appending
+from treeframe.sources.batches import AppendTable
+from treeframe.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start_appending, start_batches
 
 
 class LivePredictions:
@@ -24,10 +23,9 @@ class LivePredictions:
     def start(self, offers: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of offers, skipping withdrawals."""
         revision = ["offer_id", "revision"]
-        stuck = (F.col("outcome") == "stuck").alias("stuck")
         predictions = (
-            self._model.predict(offers.where(~F.col("withdrawn")))
-            .select(*revision, "path", stuck, "prediction")
+            self._model.predict(offers.where("NOT withdrawn"))
+            .selectExpr(*revision, "path", "outcome = 'stuck' AS stuck", "prediction")
             .dropDuplicates(revision)
         )
         return start_appending(predictions, f"{self._folder}/predictions", self._folder, trigger)
@@ -40,61 +38,72 @@ class LivePredictions:
 class DelayedLabels:
     """Pairs the prediction for each offer's first revision with the ratings made soon after it.
 
-    Either side may arrive first and late by any amount; the other waits in the join's state. An
-    offer is kept in ``slices`` copies, each meeting a part of its ratings, so that a much-rated
-    offer does not fall to one task. The number must stay the same for a folder.
+    Either side may arrive first and late by any amount, so nothing can ever be forgotten. A
+    streaming join would keep all ratings of an offer under one state key. Here both sides are
+    appended to a table instead, and each batch joins just the offers and days that it touches,
+    with a much-rated offer sliced like any other busy key.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        model: Predictor,
-        schema: Schema,
-        horizon: timedelta = timedelta(days=7),
-        slices: int = 4,
+        self, spark: SparkSession, folder: str, model: Predictor, horizon_days: int = 7
     ) -> None:
-        self._spark = spark
+        self._events = AppendTable(spark, f"{folder}/events")
+        self._pairs = AppendTable(spark, f"{folder}/pairs")
         self._folder = folder
         self._model = model
-        self._schema = schema
-        self._horizon = horizon
-        self._slices = slices
+        self._horizon_days = horizon_days
 
     def start(
         self, offers: DataFrame, ratings: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
     ) -> StreamingQuery:
         """Follow a stream of offers and one of ratings."""
-        firsts = offers.where((F.col("revision") == 1) & F.col("offered_at").isNotNull())
-        predicted = (
-            self._model.predict(firsts)
-            .select("offer_id", "offered_at", "prediction")
-            .dropDuplicates(["offer_id"])
-            .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(self._slices - 1))))
+        schema = self._model.schema
+        actual = quoted(schema.target)
+        rated = ratings.where(f"array_contains({literal(schema.classes)}, {actual})").selectExpr(
+            "offer_id", "rating_id", "rated_at AS happened_at", f"{actual} AS label"
         )
-        actual = F.col(self._schema.target)
-        judged = (
-            ratings.where(actual.isin(*self._schema.classes))
-            .select("rating_id", "offer_id", "rated_at", actual.alias("actual"))
-            .dropna()
-            .dropDuplicates(["rating_id"])
-            .withColumn("slice", F.pmod(F.hash("rating_id"), F.lit(self._slices)))
+        offered = self._model.predict(offers.where("revision = 1")).selectExpr(
+            "offer_id", "NULL", "offered_at", "prediction"
         )
-        delay = F.col("rated_at") - F.col("offered_at")
+        events = rated.dropna().union(offered).dropna(subset=["offer_id", "happened_at"])
+        dated = events.selectExpr("*", "date(happened_at) AS day")
+        return start_batches(dated, self._take, self._folder, trigger)
+
+    def read(self) -> DataFrame:
+        """The pairs so far: ``rating_id, offer_id, delay_seconds, prediction, actual, correct``."""
+        return self._pairs.read().drop("day")
+
+    def _take(self, batch: str, events: DataFrame) -> None:
+        self._events.append(batch, events)
+        arrived = self._events.read(batch)
+        # Both rows of a new pair are near some new row, so Parquet statistics skip other days.
+        span = arrived.selectExpr("string(min(day))", "string(max(day))").first()
+        first, last = (constant(day, "date") for day in span)
+        near = f"day BETWEEN {first} - {self._horizon_days} AND {last} + {self._horizon_days}"
+        nearby = self._events.read().where(near)
+
+        offers = (
+            nearby.where("rating_id IS NULL")
+            .selectExpr("offer_id", "happened_at AS offered_at", "label AS prediction")
+            .distinct()
+            .join(arrived.select("offer_id").distinct(), "offer_id", "left_semi")
+        )
+        delay = "(happened_at - offered_at)"
         pairs = (
-            judged.join(predicted, ["offer_id", "slice"])
-            .where(delay.between(F.lit(timedelta(0)), F.lit(self._horizon)))
-            .select(
+            Lookup.of(offers, ["offer_id"])
+            .join(nearby.where("rating_id IS NOT NULL"))
+            .where(f"{delay} BETWEEN INTERVAL 0 DAYS AND INTERVAL {self._horizon_days} DAYS")
+            .selectExpr(
                 "rating_id",
                 "offer_id",
-                delay.cast("bigint").alias("delay_seconds"),
+                f"bigint({delay}) AS delay_seconds",
                 "prediction",
-                "actual",
-                F.col("actual").eqNullSafe(F.col("prediction")).alias("correct"),
+                "label AS actual",
+                "label <=> prediction AS correct",
+                "day",
             )
+            .distinct()
         )
-        return start_appending(pairs, f"{self._folder}/pairs", self._folder, trigger)
-
-    def read(self) -> DataFrame:
-        """The pairs so far: ``rating_id, offer_id, delay_seconds, prediction, actual, correct``."""
-        return self._spark.read.parquet(f"{self._folder}/pairs")
+        if self._pairs.batches():
+            pairs = pairs.join(self._pairs.read().where(near), "rating_id", "left_anti")
+        self._pairs.append(batch, pairs)

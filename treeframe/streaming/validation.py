@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from treeframe.functions.columns import total
+from treeframe.functions.sql import aggregate, derive, listed, quoted, total
 from treeframe.operators.counts import merge_counts
-from treeframe.operators.examples import check_lines
-from treeframe.operators.lookup import checkpointed
 from treeframe.operators.schema import Schemas
+from treeframe.operators.staging import checkpointed
+from treeframe.operators.validation import check_lines
+from treeframe.session import concurrently
 from treeframe.sources.batches import AppendTable, SnapshotTable
 from treeframe.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start_batches
 
@@ -35,24 +35,24 @@ class LineMonitor:
     def take(self, batch: str, lines: DataFrame) -> None:
         """Apply one batch of lines not seen before. Taking it again changes nothing."""
         day = [*self._schemas.keys, "day"]
-        rejected = F.when(~F.col("valid"), F.struct(*lines.columns, "status", "bad_idx"))
-        # Stored once, so that the two tables do not each run the deduplication.
-        tallied = checkpointed(
-            check_lines(lines, self._schemas)
-            .withColumns({"day": F.col("written_at").cast("date"), "rejected": rejected})
-            .groupBy(*day, "sound", "valid", "rejected")
-            .count()
+        evidence = listed(map(quoted, [*lines.columns, "status", "bad_idx"]))
+        checked = derive(
+            check_lines(lines, self._schemas),
+            day="date(written_at)",
+            rejected=f"if(valid, NULL, struct({evidence}))",
         )
-        self.quarantine.append(batch, tallied.where(~F.col("valid")).select("rejected.*"))
-
-        checkable = F.col("sound").eqNullSafe(True)
+        # Stored once, so that the two tables do not each run the deduplication.
+        tallied = checkpointed(aggregate(checked, [*day, "sound", "rejected"], n="count(*)"))
+        rejected = tallied.where("rejected IS NOT NULL").select("rejected.*")
         findings = {
-            "n_lines": F.lit(True),
-            "n_valid": F.col("valid"),
-            "n_invalid": checkable & ~F.col("valid"),
-            "n_unchecked": ~checkable,
+            "n_lines": total("n"),
+            "n_valid": total("n", "rejected IS NULL"),
+            "n_invalid": total("n", "sound AND rejected IS NOT NULL"),
+            "n_unchecked": total("n", "sound IS NOT TRUE"),
         }
-        counts = tallied.groupBy(*day).agg(
-            *(total("count", holds).alias(name) for name, holds in findings.items())
+        counts = aggregate(tallied, day, **findings)
+        concurrently(
+            lines.sparkSession,
+            lambda: self.quarantine.append(batch, rejected),
+            lambda: self.daily.update(batch, lambda old: merge_counts(old, counts, list(findings))),
         )
-        self.daily.update(batch, lambda stored: merge_counts(stored, counts, list(findings)))
