@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import io
+import itertools
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from treeframe import Limit
+from treeframe.sources.folders import Folder
 
 # Limits so low that small tables take the plans meant for very large ones.
 CLUSTER_PLANS = {
@@ -72,3 +80,48 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
     rows = (tuple(row) for row in table.select(*(columns or ["*"])).collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def table_of(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A small table; ``columns`` is written as ``name type, ...``."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def text_table(spark: SparkSession, rows: Iterable[Sequence], names: Iterable[str]) -> DataFrame:
+    """A small table of text columns."""
+    return table_of(spark, rows, ", ".join(f"`{name}` string" for name in names))
+
+
+def physical_plan(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs the action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+@contextmanager
+def crashing_commit(after: int = 0) -> Iterator[None]:
+    """Expect the block to die between writing a batch and committing it, after so many commits."""
+    commits, create_marker = itertools.count(), Folder.create_marker
+
+    def crash(folder: Folder, name: str) -> None:
+        if next(commits) >= after:
+            raise OSError("simulated crash")
+        create_marker(folder, name)
+
+    with patch.object(Folder, "create_marker", crash):
+        with pytest.raises(Exception, match="simulated crash"):
+            yield

@@ -152,7 +152,8 @@ def positions(path: str) -> str:
 def node_id(path: str, branch_factor: str) -> str:
     """The breadth-first number of the node at the path, null beyond 64 bits."""
     steps = f"list_prepend(0::HUGEINT, ({positions(path)})::HUGEINT[])"
-    return f"TRY_CAST(list_reduce({steps}, lambda id, p: id * {branch_factor} + p + 1) AS BIGINT)"
+    step = f"least(id * {branch_factor} + p + 1, {2**63})"
+    return f"TRY_CAST(list_reduce({steps}, lambda id, p: {step}) AS BIGINT)"
 
 
 def derived_examples(names: tuple[str, ...]) -> str:
