@@ -22,7 +22,8 @@ examples AS (
            CASE WHEN l_extendedprice < 1000 * l_quantity THEN 'cheap'
                 WHEN l_extendedprice < 3500 * l_quantity THEN 'fair' ELSE 'dear' END AS label
     FROM lineitem
-    WHERE NOT isnan(l_extendedprice) AND NOT isnan(l_quantity)
+    -- Compared as text, since DuckDB answers isnan from Parquet statistics that omit NaN.
+    WHERE l_extendedprice::VARCHAR NOT LIKE '%nan' AND l_quantity::VARCHAR NOT LIKE '%nan'
       AND l_returnflag IS NOT NULL AND l_linestatus IS NOT NULL)""",
     ROOT_CELLS,
     SCORES,
