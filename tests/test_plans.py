@@ -34,6 +34,7 @@ EXPECTED = {
     "score_from_reports": datasets_sql.REPORT_PREDICTIONS,
     "train_all_datasets": datasets_sql.DATASET_TREES,
     "validate_datasets": datasets_sql.DATASET_VERDICTS,
+    "audit_trees": dealers_sql.TREE_AUDITS,
     "best_split": dealers_sql.BEST_SPLITS,
     "contingency_counts": dealers_sql.CONTINGENCY_COUNTS,
     "decide_nodes": dealers_sql.NODE_DECISIONS,

@@ -9,9 +9,9 @@ import pytest
 from tests import brute_force
 from tests.samples import NOISY_DOMAINS, noisy_rows
 from tests.support import physical_plan, rows_of, settings, table_of, text_table
-from treeframe import Limit, Model, Schema, fit
+from treeframe import Limit, MalformedTreeError, Model, Schema, fit
 from treeframe.operators.pruning import prune
-from treeframe.operators.trees import with_used
+from treeframe.operators.trees import audit, with_used
 
 SCHEMA = Schema.declare(NOISY_DOMAINS)
 LISTS = list(NOISY_DOMAINS.values())
@@ -59,6 +59,16 @@ def test_prediction_is_one_join_and_shuffles_no_rows(spark, nodes):
     assert "hashpartitioning" not in plan
 
 
+def test_a_damaged_tree_is_found_and_refused(spark, nodes, any_block_size):
+    leaves = [path for path, split in SPLITS.items() if split is None]
+    repeated = nodes.where(f"path = '{leaves[0]}'")
+    damaged = nodes.where(f"path NOT IN ('{leaves[1]}', '{leaves[-1]}')").union(repeated)
+    assert rows_of(audit(nodes, SCHEMA), "n_nodes", "n_missing", "n_surplus") == [(len(TREE), 0, 0)]
+    assert rows_of(audit(damaged, SCHEMA), "n_missing", "n_surplus") == [(2, 1)]
+    with pytest.raises(MalformedTreeError):
+        Model(damaged, SCHEMA).predict(text_table(spark, [], NOISY_DOMAINS))
+
+
 def test_used_attributes_are_those_of_the_ancestors(nodes, any_block_size):
     def used(path):
         steps = path.split(".") if path else []

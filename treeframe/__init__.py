@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from treeframe.errors import InputError, InvalidRowsError, SchemaError
+from treeframe.errors import InputError, InvalidRowsError, MalformedTreeError, SchemaError
 from treeframe.model import Model, fit, fit_table
 from treeframe.operators.rules import GrowthRules
 from treeframe.operators.schema import Schema
@@ -15,6 +15,7 @@ __all__ = [
     "InputError",
     "InvalidRowsError",
     "Limit",
+    "MalformedTreeError",
     "Model",
     "Schema",
     "SchemaError",

@@ -1,4 +1,4 @@
-"""Errors raised for input that cannot be trained on."""
+"""Errors raised for input that cannot be used."""
 
 
 class InputError(ValueError):
@@ -11,3 +11,7 @@ class SchemaError(InputError):
 
 class InvalidRowsError(InputError):
     """Strict training met rows with missing or undeclared values."""
+
+
+class MalformedTreeError(InputError):
+    """A node table does not hold the nodes that its splits call for."""

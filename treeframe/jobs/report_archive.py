@@ -12,6 +12,7 @@ from treeframe.functions.sql import aggregate, derive, listed, once, quoted
 from treeframe.operators.ordering import number_rows
 from treeframe.operators.routing import Router, leaf_label
 from treeframe.operators.schema import Schemas
+from treeframe.operators.staging import measured
 from treeframe.session import concurrently
 from treeframe.sources.reports import report_nodes, report_rules, split_reports
 from treeframe.sources.tables import save_table
@@ -52,7 +53,11 @@ def score_from_reports(lines: DataFrame, archive: DataFrame, schemas: Schemas) -
 
 def diff_reports(archive: DataFrame) -> DataFrame:
     """For each complete report with a predecessor, the rules kept, added and removed since."""
-    numbered = number_rows(_complete_reports(archive), ["dataset_id"], _AGE, "turn")
+    reports = _complete_reports(archive)
+    # Only the ids are ordered, so that the texts of a much-retrained dataset stay spread out.
+    ids, found = measured(reports.select("dataset_id", *_AGE), size="count(*)")
+    turns = number_rows(ids, ["dataset_id"], _AGE, "turn", found["size"])
+    numbered = reports.join(turns.select("report_id", "turn"), "report_id")
     # A report is parsed once, then meets its predecessor in one group and its successor in another.
     report = "struct(report_id, root_attr, rules)"
     pairs = aggregate(

@@ -34,7 +34,7 @@ def naive_bayes(
     log_scores = []
     for index, n in enumerate(class_sizes.values()):
         base = math.log(n) - sum(math.log(n + evidence.measures[width]) for width in widths)
-        log_scores.append(f"{literal(base)} + {total(f'log_counts[{index}]')}")
+        log_scores.append(f"{literal(base)} + {total(f'get(log_counts, {index})')}")
     scored = aggregate(
         evidence.join(candidates(text_features(rows, attributes, id_column)), "left"),
         [id_column],

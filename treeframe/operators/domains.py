@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from treeframe.errors import SchemaError
 from treeframe.functions.categories import UNDECLARED, as_category, as_text, name_at
 from treeframe.functions.sql import aggregate, derive, listed, over, quoted
-from treeframe.operators.ordering import number_rows
+from treeframe.operators.ordering import number_rows, running_sums
 from treeframe.operators.staging import measured
 
 DOMAIN_COLUMNS = ("attr_idx", "value_idx", "attr", "is_target", "value")
@@ -102,8 +102,16 @@ def extend_domains(
     declarable = undeclared_fields(checked.where("status = 'undeclared'")).where(
         "value <> '' AND NOT value RLIKE '[ :]'"
     )
-    frequent = aggregate(declarable, value, n="count(*)").where(f"n >= {min_rows}")
-    new, found = measured(frequent.join(domains, value, "left_anti"), size="count(*)")
-    ends = aggregate(domains, [*column, "attr", "is_target"], last_idx="max(value_idx)")
-    placed = number_rows(new, column, ["value"], "place", found["size"]).join(ends, column)
-    return derive(placed, value_idx="int(last_idx + place)").select(*keys, *DOMAIN_COLUMNS)
+    frequent = aggregate(
+        derive(declarable, is_target="attr_idx = size(names)"),
+        [*value, "attr", "is_target"],
+        n="count(*)",
+    ).where(f"n >= {min_rows}")
+    # A null value, which sorts first, stands for all the stored values of its column.
+    column_facts = [*column, "attr", "is_target"]
+    stored = aggregate(domains, column_facts, value="string(NULL)", places="count(*)")
+    new = derive(frequent.join(domains, value, "left_anti"), places="1").select(*stored.columns)
+    queue, found = measured(stored.union(new), size="count(*)")
+    placed = running_sums(queue, column, ["value"], {"places": "places"}, found["size"])
+    added = derive(placed.where("value IS NOT NULL"), value_idx="int(places - 1)")
+    return added.select(*keys, *DOMAIN_COLUMNS)

@@ -96,7 +96,8 @@ def monthly_backtest(rows: DataFrame, schema: Schema, happened: str, arrived: st
     examples = collapse(dated, ["month", "known_in"])
     months = _months(examples.rows)
     every_month = constant(months, "array<date>")
-    training = examples.for_each("month", every_month, len(months)).where("known_in < month")
+    later_months = f"filter({every_month}, start -> known_in < start)"
+    training = examples.for_each("month", later_months, len(months))
     trials = derive(one_row(rows.sparkSession), month=f"explode({every_month})")
     return train_and_test(training, examples, schema, trials).where("n_train > 0")
 
@@ -173,7 +174,8 @@ def leaf_drift(nodes: DataFrame, schema: Schema, baseline: DataFrame, rows: Data
     )
     grid = derive(bins, month=f"explode({constant(_months(seen), 'array<date>')})")
     # Both sets of shares sum to 1, so their divisors cancel out of the logarithm.
-    psi = "sum(found * ln(found / usual)) / sum(found) - sum(usual * ln(found / usual)) / sum(usual)"
+    log_ratio = "ln(found / usual)"
+    psi = f"sum(found * {log_ratio}) / sum(found) - sum(usual * {log_ratio}) / sum(usual)"
     return aggregate(
         derive(grid.join(seen, ["month", "bin"], "left"), found="coalesce(n, 0) + 1"),
         ["month"],

@@ -24,7 +24,10 @@ CELLS: Sql = total("array_size(features)")
 
 @dataclass(frozen=True)
 class Examples:
-    """An example table that is cheap to read again, and an upper bound on its ``cells``."""
+    """An example table that is cheap to read again, and its number of ``cells``.
+
+    For the examples of several trees an upper bound will do.
+    """
 
     rows: DataFrame
     cells: int
@@ -34,10 +37,6 @@ class Examples:
         """Measure an example table that is already stored."""
         return cls(stored, stored.selectExpr(CELLS).first()[0])
 
-    def where(self, condition: Sql) -> Examples:
-        """The examples for which the condition holds."""
-        return Examples(self.rows.where(condition), self.cells)
-
     def for_each(self, key: str, values: Sql, at_most: int) -> Examples:
         """Each example under every value of an array, for trees that share their examples."""
         return Examples(derive(self.rows, **{key: f"explode({values})"}), self.cells * at_most)

@@ -9,10 +9,12 @@ therefore spread over the cluster like any other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from treeframe.functions import paths
 from treeframe.functions.sql import aggregate, constant, derive, once, one_row, quoted
@@ -62,7 +64,7 @@ def grow(
     if wanted is not None:
         grown = keyed.select(*keys).distinct()
         return with_empty_roots(nodes, wanted.select(*keys).join(grown, list(keys), "left_anti"))
-    if not keys and keyed.isEmpty():
+    if not keys and not examples.cells:
         return with_empty_roots(nodes, one_row(spark))
     return nodes
 
@@ -83,20 +85,14 @@ def _split_crowded(
     levels = []
     while frontier is not None:
         counts = contingency(rows.where("crowded"), node, cells=CELLS)
-        decisions = derive(
-            decide(frontier, counts, keys, rules),
-            branches="children.value",
-            deeper=f"filter(children, child -> child.cells > {limit}).value",
-        )
-        decided = Lookup.of(
-            decisions.drop("children"), node, written, go_on="bool_or(size(deeper) > 0)"
-        )
-        levels.append(decided.table)
-
-        moves = decided.table.select(*node, "kind", "split_attr_idx", "deeper")
-        placed = Lookup(moves, node, decided.size_bytes).join(rows, "left")
-        moved = descend(placed.where("NOT kind <=> 'leaf'"))
-        rows = derive(moved, crowded="array_contains(deeper, position)").select(*columns)
+        decisions = _sort_children(decide(frontier, counts, keys, rules), rules, limit)
+        decided = Lookup.of(decisions, node, written, go_on="bool_or(size(deeper) > 0)")
+        levels += [decided.table, _settled_leaves(decided.table)]
+
+        moves = decided.table.select(*node, "split_attr_idx", "deeper", "unsettled")
+        moved = descend(Lookup(moves, node, decided.size_bytes).join(rows, "left"))
+        needed = moved.where("crowded IS NOT TRUE OR array_contains(unsettled, position)")
+        rows = derive(needed, crowded="array_contains(deeper, position)").select(*columns)
         if not decided.measures["go_on"]:
             break
         if len(levels) % JOINS_PER_CHECKPOINT == 0 or not decided.fits_broadcast:
@@ -106,6 +102,46 @@ def _split_crowded(
     return levels, rows
 
 
+def _sort_children(decided: DataFrame, rules: GrowthRules, limit: int) -> DataFrame:
+    """Part each split's children into ``settled`` leaves and the ``unsettled`` branches.
+
+    ``deeper`` lists the unsettled ones that are still crowded.
+    """
+
+    def may_split(child: Column) -> Column:
+        return (child["n_classes"] > 1) & rules.allows(F.col("depth") + 1, child["n"], math.inf)
+
+    parts = {
+        "settled": F.filter("children", lambda child: ~may_split(child)),
+        "unsettled": F.filter("children", may_split),
+    }
+    return derive(
+        decided.withColumns(parts),
+        branches="children.value",
+        deeper=f"filter(unsettled, child -> child.cells > {limit}).value",
+        unsettled="unsettled.value",
+    ).drop("children")
+
+
+def _settled_leaves(decided: DataFrame) -> DataFrame:
+    """The children whose parent's counts show them to be leaves, which saves them a pass."""
+    return derive(
+        derive(decided, child="explode(settled)"),
+        path=paths.child("path", "child.value"),
+        depth="depth + 1",
+        kind="'leaf'",
+        edge_attr_idx="split_attr_idx",
+        split_attr_idx="NULL",
+        branches="NULL",
+        gain="NULL",
+        n="child.n",
+        weight="child.weight",
+        label="child.top.label",
+        n_label="child.top.n",
+        label_weight="child.top.weight",
+    )
+
+
 def _crowded_roots(
     rows: DataFrame, keys: Sequence[str], limit: int
 ) -> tuple[DataFrame | None, DataFrame]:

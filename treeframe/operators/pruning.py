@@ -16,6 +16,7 @@ from treeframe.functions.sql import Sql, aggregate, derive, listed, literal, quo
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.schema import Schema
 from treeframe.operators.staging import checkpointed
+from treeframe.operators.trees import tiers
 
 _SPLIT_COLUMNS = ("split_attr_idx", "split_attr", "gain")
 # The root counts as its own parent.
@@ -53,7 +54,7 @@ def prune(nodes: DataFrame, schema: Schema, keys: Sequence[str], merit: Sql) ->
         if(kind = 'inner', struct(path, depth, -({merit}) AS benefit), NULL))"""
     given = nodes.selectExpr(*tree, f"inline({shares})").where("path IS NOT NULL")
     splits = aggregate(given, [*keys, "path", "depth"], benefit="sum(benefit)")
-    kept = checkpointed(_paying_splits(splits, schema, keys))
+    kept = checkpointed(_paying_splits(splits, tiers(nodes, schema), keys))
 
     def marked(table: DataFrame, path: Sql, mark: str) -> DataFrame:
         marks = kept.selectExpr(*tree, "path AS _kept", f"true AS {mark}")
@@ -67,17 +68,17 @@ def prune(nodes: DataFrame, schema: Schema, keys: Sequence[str], merit: Sql) ->
     )
 
 
-def _paying_splits(splits: DataFrame, schema: Schema, keys: Sequence[str]) -> DataFrame:
+def _paying_splits(
+    splits: DataFrame, spans: Sequence[tuple[int, int]], keys: Sequence[str]
+) -> DataFrame:
     """The splits left after dropping, deepest first, each subtree of no positive total benefit.
 
     Trees are cut into tiers of bounded blocks. All levels of a block share one shuffle, and a
     block that survives enters the tier above as a single row.
     """
-    levels = schema.block_levels(splits.sparkSession)
     block = [*keys, "_block"]
-    tiers, from_below = [], None
-    for top in reversed(range(0, schema.width, levels)):
-        bottom = min(top + levels, schema.width)
+    survivors, from_below = [], None
+    for top, bottom in reversed(spans):
         tier = splits.where(f"depth >= {top} AND depth < {bottom}")
         if from_below is not None:
             tier = tier.unionByName(from_below)
@@ -90,10 +91,10 @@ def _paying_splits(splits: DataFrame, schema: Schema, keys: Sequence[str]) -> Da
             tier = checkpointed(tier)
             totals = aggregate(tier, block, depth=str(top), benefit="sum(benefit)")
             from_below = totals.withColumnRenamed("_block", "path")
-        tiers.append((tier, bottom))
+        survivors.append((tier, bottom))
 
     kept, alive = [], None
-    for tier, bottom in reversed(tiers):
+    for tier, bottom in reversed(survivors):
         if alive is not None:
             tier = tier.join(alive, block, "left_semi")
         kept.append(tier.where(f"depth < {bottom}").select(*keys, "path"))

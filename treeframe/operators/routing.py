@@ -12,9 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from treeframe.errors import MalformedTreeError
 from treeframe.functions import paths
 from treeframe.functions.categories import position_in
-from treeframe.functions.sql import Sql, aggregate, derive, listed, once, over
+from treeframe.functions.sql import Sql, aggregate, derive, listed, once, over, total
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.schema import Schema
 
@@ -43,12 +44,16 @@ class Router:
         else:
             fanout = schema.size_of("split_attr_idx")
         levels = None if schema is None else schema.block_levels(nodes.sparkSession)
-        self._blocks = Lookup.of(
+        packed = Lookup.of(
             _pack(nodes, keys, levels, fields, fanout),
             [*keys, "_block"],
             depth="max(element_at(_nodes, -1).depth)",
+            malformed="bool_or(size(_nodes) <> _expected)",
         )
-        self._depth = self._blocks.measures["depth"] or 1
+        if packed.measures["malformed"]:
+            raise MalformedTreeError("A tree lacks nodes or has surplus ones for its domains")
+        self._blocks = Lookup(packed.table.drop("_expected"), packed.keys, packed.size_bytes)
+        self._depth = packed.measures["depth"] or 1
         self._levels = levels or self._depth
 
     def route(self, rows: DataFrame, name: str = "node", features: str = "features") -> DataFrame:
@@ -65,10 +70,10 @@ class Router:
         for top in range(0, self._depth, self._levels):
             if top == 0:
                 # A plain constant would be folded away and leave the join without a key.
-                block, entry = once("''"), "_nodes[0]"
+                block, entry = once("''"), "get(_nodes, 0)"
             else:
                 block = f"if({name}.depth = {top}, {name}.path, NULL)"
-                entry = f"coalesce(_nodes[0], {name})"
+                entry = f"coalesce(get(_nodes, 0), {name})"
             rows = self._blocks.join(derive(rows, _block=block), "left")
             steps = min(self._levels, self._depth - top)
             for move in (entry, *[step] * (steps - 1), once(step)):
@@ -104,13 +109,14 @@ def _pack(
     nodes: DataFrame, keys: Sequence[str], levels: int | None, fields: Sequence[str], fanout: Sql
 ) -> DataFrame:
     """One row per block, its nodes in breadth-first order so that siblings are adjacent."""
-    homes = "array('')"
+    homes, inside = "array('')", "true"
     if levels is not None:
         # A node on the border between two tiers ends one block and, if it splits, starts another.
         above = paths.ancestor("path", f"depth - 1 - (depth - 1) % {levels}")
         homes = f"""CASE WHEN depth = 0 THEN array(path)
                          WHEN depth % {levels} = 0 AND kind = 'inner' THEN array({above}, path)
                          ELSE array({above}) END"""
+        inside = f"depth % {levels} > 0 OR path = _block"
     block = [*keys, "_block"]
     before = over(block, "depth, _order", "UNBOUNDED PRECEDING AND 1 PRECEDING")
     placed = derive(
@@ -119,4 +125,4 @@ def _pack(
         first_child=f"int(coalesce(sum({fanout}) {before}, 0) + 1)",
     )
     packed = f"sort_array(collect_list(struct(slot, first_child, {listed(fields)})))"
-    return aggregate(placed, block, _nodes=packed)
+    return aggregate(placed, block, _nodes=packed, _expected=f"1 + {total(fanout, inside)}")

@@ -9,13 +9,24 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from treeframe.errors import SchemaError
 from treeframe.functions.categories import UNDECLARED, as_text, name_at, position_in
-from treeframe.functions.sql import Sql, aggregate, constant, derive, listed, once, one_row, quoted
+from treeframe.functions.sql import (
+    Sql,
+    aggregate,
+    constant,
+    derive,
+    listed,
+    literal,
+    once,
+    one_row,
+    quoted,
+)
 from treeframe.operators.domains import DOMAIN_COLUMNS, derive_domains, distinct_values
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.staging import checkpointed, row_bytes
@@ -113,13 +124,12 @@ class Schema:
         """The number of attributes, which is also the greatest depth of a tree."""
         return len(self.attributes)
 
-    @property
+    @cached_property
     def classes(self) -> tuple[str, ...]:
         """The classes in declared order, for results that have a part for each class."""
         if self.width in self.wide:
-            raise SchemaError(
-                f"Raise {Limit.LISTED_VALUES.setting} to list all {self.sizes[-1]} classes"
-            )
+            ordered = self.wide[self.width].table.orderBy("_position")
+            return tuple(row["_value"] for row in ordered.collect())
         return self.values[-1]
 
     @property
@@ -151,12 +161,11 @@ class Schema:
 
     def size_of(self, attr_idx: Sql) -> Sql:
         """The number of values of the attribute at that index."""
-        return f"get({constant(self.sizes, 'array<int>')}, {attr_idx})"
+        return f"get({literal(self.sizes)}, {attr_idx})"
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``sound``, the attributes' ``names`` and all the columns' ``sizes``."""
-        names, sizes = constant(self.attributes, "array<string>"), constant(self.sizes, "array<int>")
-        return derive(rows, sound="true", names=names, sizes=sizes)
+        return derive(rows, sound="true", names=literal(self.attributes), sizes=literal(self.sizes))
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add ``positions``: where each of the row's ``fields`` is in its column's domain."""

@@ -12,16 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeframe.functions import paths
-from treeframe.functions.entropy import TIE_TOLERANCE, commonest, xlog2
+from treeframe.functions.entropy import TIE_TOLERANCE, xlog2
 from treeframe.functions.sql import Sql, aggregate, derive, listed, over, quoted, total
 from treeframe.operators.rules import DRAW_MODULUS, FULL_GROWTH, GrowthRules, draw_order
 from treeframe.operators.schema import Schema
+from treeframe.session import shuffle_partitions
 
 SCORE_COLUMNS = ("attr_idx", "n", "n_values", "score", "cond_entropy", "gain", "split_info")
 # The attributes used on the way to any child of a node that splits.
 USED_BELOW: Sql = "concat(used, array(split_attr_idx))"
 
 
+def gather_by(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Bring each group's cells together, so that scoring them needs no further shuffle.
+
+    For counts over fixed domains, where a group has at most one cell per value and class.
+    """
+    return counts.repartition(shuffle_partitions(counts.sparkSession), *by)
+
+
 def scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How much each attribute of each group says about the class, in bits.
 
@@ -62,8 +71,7 @@ def decide(
     ``children`` summarises the branches of a split that have rows.
     """
     node = [*keys, "path"]
-    # A node's cells are bounded by its domains, so one shuffle can serve all later steps.
-    options = _options(counts.repartition(*node), node)
+    options = _options(gather_by(counts, node), node)
     if rules.attributes_per_split is not None:
         draw = draw_order(F.expr(tree_seed(keys, rules)), F.crc32("path"), F.col("attr_idx"))
         place = f"row_number() {over(node, 'draw, attr_idx')}"
@@ -72,15 +80,8 @@ def decide(
     by_gain = over(node, "gain DESC", "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
     options = derive(options, margin=f"gain - coalesce(nth_value(gain, 2) {by_gain}, 0)")
 
-    slack = TIE_TOLERANCE if "weight" in counts.columns else 0
-    heavy = f"filter(classes, own -> own.weight >= array_max(classes.weight) * (1 - {slack}))"
-    winners = best_split(options, node).withColumns(
-        {
-            "top": F.expr(f"array_max({heavy})"),
-            "n_classes": F.size("classes"),
-            "allowed": rules.allows(F.expr(paths.depth("path")), F.col("n"), F.col("gain")),
-        }
-    )
+    allowed = rules.allows(F.expr(paths.depth("path")), F.col("n"), F.col("gain"))
+    winners = _with_top_class(best_split(options, node), counts).withColumn("allowed", allowed)
     decided = derive(
         frontier.select(*node, "used").join(winners, node, "left"),
         decision=f"""CASE WHEN n IS NULL THEN 'empty'
@@ -129,7 +130,7 @@ def expand(
         "split_attr_idx": "NULL",
         "children": "NULL",
         "n": "coalesce(get(children, slot).n, 0)",
-        "label": "get(children, slot).label",
+        "label": "get(children, slot).top.label",
     }
     return decided.selectExpr("*", f"posexplode({seen_first}) AS (slot, position)").selectExpr(
         *map(quoted, keys),
@@ -158,7 +159,7 @@ def _options(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Scores per group and attribute, with its ``classes`` and would-be ``children``.
 
     Every cell is summed into two margins, its value's and its class's, so the class entropy needs
-    no second reading of the counts. Catalyst drops the two lists where they are not used.
+    no second reading of the counts. Catalyst drops the lists where they are not used.
     """
     option = [*by, "attr_idx"]
     weight = "weight" if "weight" in counts.columns else "double(n)"
@@ -171,13 +172,12 @@ def _options(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         weight=f"sum({weight})",
         cell_bits=f"sum({xlog2(weight)})",
         cells="sum(cells)" if "cells" in counts.columns else "0L",
-        n_classes="count(*)",
-        label=commonest("label", weight),
+        classes=f"collect_list(if(of_value, struct(label, n, {weight} AS weight), NULL))",
     )
     bits = xlog2("weight")
-    child = "struct(branch AS value, n, label, n_classes, cells)"
+    child = "struct(branch AS value, n, weight, top, n_classes, cells)"
     summed = aggregate(
-        margins,
+        _with_top_class(margins, counts),
         option,
         n=total("n", "of_value"),
         weight=total("weight", "of_value"),
@@ -194,3 +194,13 @@ def _options(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         gain=f"({bits} - class_bits - score) / weight",
         split_info=f"({bits} - value_bits) / weight",
     )
+
+
+def _with_top_class(groups: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``n_classes`` and ``top``: the heaviest of ``classes``, ties going to the greatest text.
+
+    Sums of weights tie within a tolerance, whereas plain counts are compared exactly.
+    """
+    slack = TIE_TOLERANCE if "weight" in counts.columns else 0
+    heavy = f"filter(classes, own -> own.weight >= array_max(classes.weight) * (1 - {slack}))"
+    return derive(groups, top=f"array_max({heavy})", n_classes="size(classes)")

@@ -44,7 +44,7 @@ def complete(nodes: DataFrame, schema: AnySchema) -> DataFrame:
         "parent_id": "node_id",
         "node_id": paths.child_id("node_id", "position", "array_max(sizes)"),
     }
-    unseen = "array_except(sequence(0, sizes[split_attr_idx] - 1), branches)"
+    unseen = "array_except(sequence(0, get(sizes, split_attr_idx) - 1), branches)"
     # The null position stands for the node itself.
     spread = derive(
         with_ids(schema.attach(nodes), "array_max(sizes)"),
@@ -67,6 +67,16 @@ def with_ids(nodes: DataFrame, branch_factor: Sql | int) -> DataFrame:
     return derive(with_parent, node_id=f"if(depth = 0, 0, {own_id})")
 
 
+def tiers(nodes: DataFrame, schema: Schema) -> list[tuple[int, int]]:
+    """The top and bottom depths of the tiers that cut the trees into subtrees of bounded size."""
+    levels = schema.block_levels(nodes.sparkSession)
+    depth = schema.width
+    if levels < depth:
+        # Trees over many attributes are usually far shallower than they could be.
+        depth = nodes.selectExpr("max(depth)").first()[0] or 1
+    return [(top, min(top + levels, depth)) for top in range(0, depth, levels)]
+
+
 def with_trail(
     nodes: DataFrame, schema: Schema, keys: Sequence[str], value: Sql, name: str
 ) -> DataFrame:
@@ -76,11 +86,10 @@ def with_trail(
     a window finds. A tree that could outgrow a window is cut into tiers of bounded subtrees, and
     each tier continues the trails of the one above. ``value`` must not be null on inner nodes.
     """
-    levels = schema.block_levels(nodes.sparkSession)
     done = None
-    for top in range(0, schema.width, levels):
+    for top, bottom in tiers(nodes, schema):
         tier = derive(
-            nodes.where(f"depth BETWEEN {top} AND {top + levels}"),
+            nodes.where(f"depth BETWEEN {top} AND {bottom}"),
             _block=paths.ancestor("path", top),
             _order=paths.positions("path"),
         )
@@ -88,7 +97,7 @@ def with_trail(
         so_far = over(block, "_order", "UNBOUNDED PRECEDING AND CURRENT ROW")
         latest = listed(
             f"last(if(depth = {level}, {value}, NULL)) IGNORE NULLS {so_far}"
-            for level in range(top, top + levels)
+            for level in range(top, bottom)
         )
         tier = derive(tier, **{name: f"slice(array({latest}), 1, depth - {top})"})
         if done is not None:
@@ -130,11 +139,40 @@ def tree_sizes(nodes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def audit(nodes: DataFrame, schema: Schema, keys: Sequence[str] = ()) -> DataFrame:
+    """Per tree: ``n_nodes``, ``n_open`` and ``max_depth``, and whether it is well formed.
+
+    A tree needs one root, and one child per declared value under each inner node. ``n_missing``
+    counts the nodes that it lacks and ``n_surplus`` the repeated or parentless ones.
+    """
+    fanout = schema.size_of("split_attr_idx")
+    children = f"transform(sequence(0, {fanout} - 1), at -> {paths.child('path', 'at')})"
+    calls_for = f"concat(array(''), coalesce({children}, array()))"
+    needed = derive(nodes, path=f"explode({calls_for})").select(*keys, "path")
+    places = aggregate(
+        nodes.unionByName(needed, allowMissingColumns=True),
+        [*keys, "path"],
+        wanted="int(bool_or(kind IS NULL))",
+        found="count(kind)",
+        n_open="count_if(kind = 'open')",
+        depth="max(depth)",
+    )
+    return aggregate(
+        places,
+        keys,
+        n_nodes="sum(found)",
+        n_open="sum(n_open)",
+        max_depth="max(depth)",
+        n_missing="count_if(found < wanted)",
+        n_surplus="sum(greatest(found - wanted, 0))",
+    )
+
+
 def _empty_leaf(nodes: DataFrame) -> dict[str, Sql]:
     return {name: value for name, value in _EMPTY_LEAF.items() if name in nodes.columns}
 
 
 def _named(attached: DataFrame, schema: AnySchema) -> DataFrame:
     decoded = schema.decode(attached, "edge_attr_idx", paths.last_position("path"), "edge_value")
-    named = derive(decoded, edge_attr="names[edge_attr_idx]", split_attr="names[split_attr_idx]")
-    return named.drop(*ATTACHED_COLUMNS)
+    names = {"edge_attr": "get(names, edge_attr_idx)", "split_attr": "get(names, split_attr_idx)"}
+    return derive(decoded, **names).drop(*ATTACHED_COLUMNS)

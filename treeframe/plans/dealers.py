@@ -14,7 +14,7 @@ from treeframe.jobs.resumable import ResumableTraining
 from treeframe.model import Model
 from treeframe.operators import counts, prediction, rendering, routing, splits
 from treeframe.operators.examples import collapse
-from treeframe.operators.trees import describe, with_ids, with_used
+from treeframe.operators.trees import audit, describe, with_ids, with_used
 from treeframe.plans.car_tables import DEALER, LIVE_MODEL, CarTables
 from treeframe.session import fresh_folder
 from treeframe.sources.tables import save_table
@@ -134,6 +134,12 @@ def render_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return Model(_described_trees(cars), cars.schema, DEALER).render()
 
 
+def audit_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tree's size and progress, and the structural faults that would misroute its rows."""
+    cars = CarTables(spark, data_dir)
+    return audit(cars.dealer_trees(), cars.schema, DEALER)
+
+
 def route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each offer row ends in its dealer's tree."""
     cars = CarTables(spark, data_dir)
@@ -171,8 +177,7 @@ def _counts(cars: CarTables) -> DataFrame:
 
 def _scores(cars: CarTables) -> DataFrame:
     splittable = _undecided_rows(cars).where(f"size(used) < {cars.schema.width}")
-    # A node has at most one cell per declared value and class, so one shuffle serves all sums.
-    return splits.scores(counts.contingency(splittable, NODE).repartition(*NODE), NODE)
+    return splits.scores(splits.gather_by(counts.contingency(splittable, NODE), NODE), NODE)
 
 
 def _decisions(cars: CarTables) -> DataFrame:

@@ -1,7 +1,15 @@
 """The results of `treeframe.plans.dealers` in DuckDB SQL."""
 
 from treeframe.plans.car_tables_sql import CAR_DOMAINS, CARS, DEALER_TREES, OUTLINES
-from treeframe.plans.shared_sql import SCORES, WALK, denoised, grown_nodes, node_id, statement
+from treeframe.plans.shared_sql import (
+    SCORES,
+    WALK,
+    denoised,
+    grown_nodes,
+    node_id,
+    positions,
+    statement,
+)
 
 _RATINGS_WALKED = (CARS, DEALER_TREES, "walkers AS (SELECT dealer_id AS tree, * FROM valid)", WALK)
 
@@ -164,6 +172,22 @@ TREE_LINES = statement(
     CARS, DEALER_TREES, OUTLINES, "SELECT tree AS dealer_id, line_no, line FROM outlines"
 )
 
+TREE_AUDITS = statement(
+    CARS,
+    """
+needed AS (
+    SELECT DISTINCT dealer_id, '' AS node_path, true AS is_needed FROM dealer_trees
+    UNION
+    SELECT dealer_id, ltrim(node_path || '.' || value_idx, '.'), true
+    FROM dealer_trees JOIN car_values USING (attr_idx) WHERE kind = 'inner')""",
+    f"""
+SELECT dealer_id, count(kind) AS n_nodes, count(*) FILTER (kind = 'open') AS n_open,
+       (max(len({positions("node_path")})) FILTER (kind IS NOT NULL))::INT AS max_depth,
+       count(*) FILTER (kind IS NULL) AS n_missing,
+       count(kind) - count(DISTINCT node_path) FILTER (is_needed AND kind IS NOT NULL) AS n_surplus
+FROM dealer_trees FULL JOIN needed USING (dealer_id, node_path) GROUP BY dealer_id""",
+)
+
 OFFER_ROUTES = statement(
     CARS,
     DEALER_TREES,

@@ -32,7 +32,10 @@ def encode_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store the full tree of the valid ratings, quarantining the others."""
-    return _fit_and_save(spark, CarTables(spark, data_dir), []).selectExpr(
+    cars = CarTables(spark, data_dir)
+    folder = fresh_folder(spark, "tree")
+    model = fit(cars.ratings(), cars.schema, quarantine=f"{folder}/quarantine")
+    return model.save(f"{folder}/model").nodes.selectExpr(
         "path",
         "depth",
         "node_id",
@@ -48,7 +51,9 @@ def fit_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_tree_per_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a separate tree for every dealer, and store them in one node table."""
-    nodes = _fit_and_save(spark, CarTables(spark, data_dir), DEALER)
+    cars = CarTables(spark, data_dir)
+    model = Model.grow(collapse(cars.valid_ratings(), DEALER), cars.schema, DEALER)
+    nodes = model.save(fresh_folder(spark, "dealer-trees")).nodes
     return nodes.select("dealer_id", "path", "split_attr", "n", "label")
 
 
@@ -101,9 +106,3 @@ def prune_cost_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes = Model.grow(collapse(cars.valid_ratings()), cars.schema).nodes
     pruned = pruning.prune_cost_complexity(nodes, cars.schema, LEAF_PRICE_DIVISORS)
     return pruned.select("divisor", "path", "split_attr", "n", "label")
-
-
-def _fit_and_save(spark: SparkSession, cars: CarTables, by: list[str]) -> DataFrame:
-    folder = fresh_folder(spark, "fitted")
-    model = fit(cars.ratings(), cars.schema, by, quarantine=f"{folder}/quarantine")
-    return model.save(f"{folder}/model").nodes

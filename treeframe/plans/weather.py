@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from treeframe.functions.sampling import fold_of
 from treeframe.functions.sql import derive
 from treeframe.operators.evaluation import class_metrics, confusion
-from treeframe.operators.examples import collapse
+from treeframe.operators.examples import Examples, collapse
 from treeframe.operators.growth import grow
 from treeframe.operators.routing import Router
 from treeframe.operators.validation import check_lines
@@ -23,6 +23,6 @@ def holdout_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = schema_from_header(load_table(spark, data_dir, "weather_header"))
     valid = check_lines(load_table(spark, data_dir, "weather_lines"), schema).where("valid")
     marked = derive(valid, held_out=f"{fold_of('line_no', HOLD_OUT_EVERY)} = 0")
-    examples = collapse(marked, ["held_out"])
-    tree = Router(grow(examples.where("NOT held_out")), schema)
-    return class_metrics(confusion(tree.route(examples.rows.where("held_out"))), schema.classes)
+    examples = collapse(marked, ["held_out"]).rows
+    tree = Router(grow(Examples.of(examples.where("NOT held_out"))), schema)
+    return class_metrics(confusion(tree.route(examples.where("held_out"))), schema.classes)

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from treeframe.session import shuffle_partitions
 from treeframe.sources.tables import TABLE_SCHEMAS
 
 # The arguments of DataStreamWriter.trigger, such as {"processingTime": "1 minute"}.
@@ -61,9 +62,10 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, trigger: Trigger
 ) -> StreamingQuery:
     # A query copies the settings as it starts, so the caller's session is left as it was.
-    lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": shuffle_partitions(spark)}
+    lent = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in lent:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
     finally:
