@@ -60,7 +60,7 @@ AWKWARD_ROWS = {
         for index, (dataset, at, body) in enumerate(_REPORTS)
     ]
     + [(-1, -1, _JUNE, "Elapsed time: 1\n\n---new tree---"), (-2, -1, _JUNE, None)],
-    "weather_lines": [(-5, ""), (-4, ",,"), (-3, "hazy,,?"), (-2, "hail,icy,?,still,clay,9,2,wait")],
+    "weather_lines": list(enumerate(["", ",,", "hazy,,?", "hail,icy,?,still,clay,9,2,wait"], -5)),
     "car_ratings": 2
     * [
         (-1, -1, None, datetime(2025, 6, 8), _MAY, *_CAR, "recall"),
@@ -91,7 +91,7 @@ AWKWARD_ROWS = {
 
 
 def copy_tables(source: str, target: Path, empty: bool = False) -> str:
-    """Copy the tables with `AWKWARD_ROWS` added or, if ``empty``, with only the fixed ones filled."""
+    """Copy the tables with `AWKWARD_ROWS` added or, if ``empty``, fill only the fixed ones."""
     for name in TABLES:
         table = pq.read_table(f"{source}/{name}.parquet")
         if not empty:

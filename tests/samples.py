@@ -86,7 +86,7 @@ NOISY_DOMAINS = {
     "a": ["z", "x", "unseen", "y"],
     "b": ["10", "9", "2", "1", "0", "7", "8", "5", "3"],
     "c": ["", " ", "it's", "${env:HOME}"],
-    "d": ["é", "é", "\\"],
+    "d": ["é", "e\u0301", "\\"],
     "e": ["only"],
     "kind": ["\U0001d4b5", "ｚ", "10", "9"],
 }

@@ -29,7 +29,8 @@ def numbered(spark, rows, attributes):
 def test_held_out_accuracy_is_well_above_the_commonest_class(spark, plan, lead, most_support):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     held_out = "FROM inspections WHERE verdict IS NOT NULL AND inspection_id % 5 = 0"
-    truth = {row["inspection_id"]: row["verdict"] for row in run_sql(held_out, data_dir).to_pylist()}
+    rows = run_sql(held_out, data_dir).to_pylist()
+    truth = {row["inspection_id"]: row["verdict"] for row in rows}
     answers = rows_of(plan(spark, data_dir))
 
     assert [row_id for row_id, _, _ in answers] == sorted(truth)

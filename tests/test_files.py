@@ -81,7 +81,7 @@ def test_header_faults(spark):
 
 
 def test_domains_from_one_header_or_a_folder(spark, tmp_path):
-    cities = "﻿Name File: c\r\n city : New York, Rome,,: note\rClass values: p\tq, \n"
+    cities = "\ufeffName File: c\r\n city : New York, Rome,,: note\rClass values: p\tq, \n"
     (tmp_path / "cities.txt").write_bytes(cities.encode())
     (tmp_path / "plain.txt").write_text("a:x\nClass values: p")
     (tmp_path / "unsound.txt").write_text("a: x")

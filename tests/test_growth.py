@@ -19,7 +19,8 @@ from tests.samples import (
     noisy_rows,
 )
 from tests.support import count_jobs, rows_of, settings, table_of, text_table
-from treeframe import GrowthRules, InvalidRowsError, Limit, Model, Schema, SchemaError, fit, fit_table
+from treeframe import GrowthRules, Limit, Model, Schema, fit, fit_table
+from treeframe.errors import InvalidRowsError, SchemaError
 from treeframe.operators import subtrees
 from treeframe.operators.examples import balance_classes, collapse
 from treeframe.operators.validation import check_rows

@@ -73,5 +73,5 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_any_text_survives_as_a_constant(spark):
-    texts = ["", "it's", '"', "\\", "\\u0041", "\\n", "\n\t\0", "${env:HOME}", "%_", "/*", "𝒵", None]
+    texts = ["", "it's", '"', "\\", "\\u0041", "\\n", "\n\t\0", "${env:HOME}", "%_/*", "𝒵", None]
     assert one_row(spark).selectExpr(constant(texts, "array<string>")).first()[0] == texts

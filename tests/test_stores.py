@@ -139,8 +139,9 @@ def test_the_highest_revision_wins_whenever_it_arrives(spark, tmp_path):
     store = PredictionStore(spark, str(tmp_path), Predictor(model.nodes, schema), "id")
     early = [(1, 1, False, "x"), (2, 2, True, "x"), (3, 2, False, "y"), (4, 1, True, "x")]
     late = [(1, 2, False, "y"), (2, 1, False, "x"), (3, 1, False, "x"), (4, 2, False, None)] * 2
+    columns = "id int, revision int, withdrawn boolean, a string"
     for batch, rows in (("early", early), ("late", late), ("early-again", early)):
-        store.apply(batch, table_of(spark, rows, "id int, revision int, withdrawn boolean, a string"))
+        store.apply(batch, table_of(spark, rows, columns))
     assert rows_of(store.read()) == [(1, 2, "q"), (3, 2, "q"), (4, 2, None)]
 
 

@@ -82,10 +82,10 @@ def _split_crowded(
     node = [*keys, "path"]
     frontier, rows = _crowded_roots(rows, keys, limit)
     columns = rows.columns
-    levels = []
+    levels, stacked_joins = [], 0
     while frontier is not None:
         counts = contingency(rows.where("crowded"), node, cells=CELLS)
-        decisions = _sort_children(decide(frontier, counts, keys, rules), rules, limit)
+        decisions = _part_children(decide(frontier, counts, keys, rules), rules, limit)
         decided = Lookup.of(decisions, node, written, go_on="bool_or(size(deeper) > 0)")
         levels += [decided.table, _settled_leaves(decided.table)]
 
@@ -95,14 +95,15 @@ def _split_crowded(
         rows = derive(needed, crowded="array_contains(deeper, position)").select(*columns)
         if not decided.measures["go_on"]:
             break
-        if len(levels) % JOINS_PER_CHECKPOINT == 0 or not decided.fits_broadcast:
-            rows = checkpointed(rows)
+        stacked_joins += 1
+        if stacked_joins == JOINS_PER_CHECKPOINT or not decided.fits_broadcast:
+            rows, stacked_joins = checkpointed(rows), 0
         branches = derive(decided.table, position="explode(deeper)")
         frontier = derive(branches, path=paths.child("path", "position"), used=USED_BELOW)
     return levels, rows
 
 
-def _sort_children(decided: DataFrame, rules: GrowthRules, limit: int) -> DataFrame:
+def _part_children(decided: DataFrame, rules: GrowthRules, limit: int) -> DataFrame:
     """Part each split's children into ``settled`` leaves and the ``unsettled`` branches.
 
     ``deeper`` lists the unsettled ones that are still crowded.

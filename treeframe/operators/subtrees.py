@@ -52,7 +52,9 @@ def finish_subtrees(rows: DataFrame, keys: Sequence[str], rules: GrowthRules) ->
 
     def grow_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_nodes(batches, node):
-            yield from _grow_levels(table, list(keys), rules)
+            widths = pc.list_value_length(table["features"])
+            for width in pc.unique(widths):
+                yield from _grow_levels(table.filter(pc.equal(widths, width)), keys, rules)
 
     return (
         rows.selectExpr(*columns)
@@ -62,16 +64,6 @@ def finish_subtrees(rows: DataFrame, keys: Sequence[str], rules: GrowthRules) ->
     )
 
 
-class _Examples(NamedTuple):
-    """Per example: its node in the level, where its features start, its class and amounts."""
-
-    node: np.ndarray
-    start: np.ndarray
-    label: np.ndarray
-    n: np.ndarray
-    weight: np.ndarray
-
-
 def _node_starts(table: pa.Table, node: Sequence[str]) -> np.ndarray:
     starts = np.zeros(len(table), bool)
     starts[0] = True
@@ -96,58 +88,39 @@ def _whole_nodes(batches: Iterator[pa.RecordBatch], node: Sequence[str]) -> Iter
         yield pa.Table.from_batches(held)
 
 
-def _grow_levels(table: pa.Table, keys: list[str], rules: GrowthRules) -> Iterator[pa.RecordBatch]:
-    """Yield the nodes of all the table's subtrees, one level at a time."""
+def _grow_levels(
+    table: pa.Table, keys: Sequence[str], rules: GrowthRules
+) -> Iterator[pa.RecordBatch]:
+    """Yield, level by level, the subtrees of whole nodes that have equally many attributes."""
     first = _node_starts(table, [*keys, "path"])
-    widths = pc.list_value_length(table["features"]).to_numpy().astype(np.int64)
-    values = pc.list_flatten(table["features"]).to_numpy()
+    features = pc.list_flatten(table["features"]).to_numpy().reshape(len(table), -1).T.copy()
     labels = pc.unique(table["label"]).sort()
     weighted = "weight" in table.column_names
+    level = _Level.of_roots(table.take(first), len(features))
     examples = _Examples(
-        np.repeat(np.arange(len(first)), np.diff(first, append=len(table))),
-        np.cumsum(widths) - widths,
-        pc.index_in(table["label"], labels).to_numpy(),
-        table["n"].to_numpy().astype(float),
-        table["weight" if weighted else "n"].to_numpy().astype(float),
+        row=np.arange(len(table)),
+        node=np.repeat(np.arange(len(first)), np.diff(first, append=len(table))),
+        label=pc.index_in(table["label"], labels).to_numpy(),
+        n=table["n"].to_numpy().astype(float),
+        weight=table["weight" if weighted else "n"].to_numpy().astype(float),
     )
 
-    roots = table.take(first).combine_chunks()
-    used = roots["used"].to_pylist()
-    unused = np.arange(widths.max()) < widths[first, None]
-    unused[pc.list_parent_indices(roots["used"]), pc.list_flatten(roots["used"])] = False
-    root, path = np.arange(len(first)), roots["path"].combine_chunks()
-    depth = np.array([len(attrs) for attrs in used], np.int32)
-    edge = np.array([attrs[-1] if attrs else -1 for attrs in used], np.int32)
-
-    while len(root):
+    while len(level.path):
         classes = _Classes(examples, len(labels), TIE_TOLERANCE if weighted else 0.0)
-        offered = unused & (classes.mixed & rules.allows(depth, classes.n, np.inf))[:, None]
-        if rules.attributes_per_split is not None:
-            seeds = roots["tree_seed"].to_numpy()[root]
-            offered &= _draw_ranks(seeds, path, offered) < rules.attributes_per_split
-        left = _scores(examples, values, classes, offered) / classes.weight[:, None]
-        best = np.argmax(left <= left.min(axis=1, keepdims=True) + TIE_TOLERANCE, axis=1)
-        gain = classes.entropy - left[np.arange(len(root)), best]
-        splits = offered.any(axis=1) & rules.allows(depth, classes.n, gain)
-
-        examples = _Examples(*(column[splits[examples.node]] for column in examples))
-        taken = values[examples.start + best[examples.node]]
-        fanout = int(taken.max(initial=0)) + 1
-        children, child_of_example = _distinct(examples.node * fanout + taken)
-        parent, position = np.divmod(children, fanout)
-        offsets = np.searchsorted(parent, np.arange(len(root) + 1)).astype(np.int32)
-        position = pa.array(position, pa.int32())
-
+        split_attr, gain = _choose_splits(level, examples, features, classes, rules)
+        is_leaf = split_attr < 0
+        examples, parent, position = _descend(examples, features, split_attr)
+        first_child = np.searchsorted(parent, np.arange(len(is_leaf) + 1)).astype(np.int32)
         yield pa.record_batch(
             {
-                **{key: roots[key].take(root).combine_chunks() for key in keys},
-                "path": path,
-                "depth": depth,
-                "kind": pc.if_else(splits, "inner", "leaf"),
-                "edge_attr_idx": pa.array(edge, pa.int32(), mask=edge < 0),
-                "split_attr_idx": pa.array(best, pa.int32(), mask=~splits),
-                "branches": pa.ListArray.from_arrays(offsets, position, mask=pa.array(~splits)),
-                "gain": pa.array(gain, mask=~splits),
+                **{key: level.roots[key].take(level.root).combine_chunks() for key in keys},
+                "path": level.path,
+                "depth": level.depth,
+                "kind": pc.if_else(is_leaf, "leaf", "inner"),
+                "edge_attr_idx": pa.array(level.edge_attr, pa.int32(), mask=level.depth == 0),
+                "split_attr_idx": pa.array(split_attr, pa.int32(), mask=is_leaf),
+                "branches": pa.ListArray.from_arrays(first_child, position, mask=pa.array(is_leaf)),
+                "gain": pa.array(gain, mask=is_leaf),
                 "n": classes.n.astype(np.int64),
                 "weight": classes.weight,
                 "label": labels.take(classes.label),
@@ -155,13 +128,49 @@ def _grow_levels(table: pa.Table, keys: list[str], rules: GrowthRules) -> Iterat
                 "label_weight": classes.label_weight,
             }
         )
+        level = level.children(parent, position, split_attr[parent])
+
+
+class _Examples(NamedTuple):
+    """Per example still in play: its row of the table, its node of the level, class and amounts."""
+
+    row: np.ndarray
+    node: np.ndarray
+    label: np.ndarray
+    n: np.ndarray
+    weight: np.ndarray
+
+
+class _Level(NamedTuple):
+    """Per node of a level: which of the subtrees' ``roots`` it lies under, and where."""
+
+    roots: pa.Table
+    root: np.ndarray
+    path: pa.Array
+    depth: np.ndarray
+    edge_attr: np.ndarray
+    unused: np.ndarray
+
+    @classmethod
+    def of_roots(cls, roots: pa.Table, width: int) -> _Level:
+        used = roots["used"].to_pylist()
+        return cls(
+            roots,
+            root=np.arange(len(roots)),
+            path=roots["path"].combine_chunks(),
+            depth=np.array([len(own) for own in used], np.int32),
+            edge_attr=np.array([own[-1] if own else -1 for own in used]),
+            unused=np.array([[attr not in own for attr in range(width)] for own in used]),
+        )
 
-        examples = examples._replace(node=child_of_example)
-        root, depth, edge, unused = root[parent], depth[parent] + 1, best[parent], unused[parent]
-        unused[np.arange(len(parent)), edge] = False
-        above = path.take(parent)
+    def children(self, parent: np.ndarray, position: pa.Array, edge_attr: np.ndarray) -> _Level:
+        above = self.path.take(parent)
         separator = pc.if_else(pc.equal(above, ""), "", ".").cast(above.type)
         path = pc.binary_join_element_wise(above, position.cast(above.type), separator)
+        unused = self.unused[parent]
+        unused[np.arange(len(parent)), edge_attr] = False
+        depth = self.depth[parent] + 1
+        return _Level(self.roots, self.root[parent], path, depth, edge_attr, unused)
 
 
 class _Classes:
@@ -183,15 +192,43 @@ class _Classes:
         self.entropy = (_xlog2(self.weight) - np.add.reduceat(_xlog2(weight), first)) / self.weight
 
 
+def _choose_splits(
+    level: _Level, examples: _Examples, features: np.ndarray, classes: _Classes, rules: GrowthRules
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the attribute to split on, or -1 for a leaf, and its gain."""
+    may_split = classes.mixed & rules.allows(level.depth, classes.n, np.inf)
+    offered = level.unused & may_split[:, None]
+    if rules.attributes_per_split is not None:
+        offered &= _draw_ranks(level, offered) < rules.attributes_per_split
+    left = _scores(examples, features, classes, offered) / classes.weight[:, None]
+    best = np.argmax(left <= left.min(axis=1, keepdims=True) + TIE_TOLERANCE, axis=1)
+    gain = classes.entropy - left[np.arange(len(best)), best]
+    splits = offered.any(axis=1) & rules.allows(level.depth, classes.n, gain)
+    return np.where(splits, best, -1), gain
+
+
+def _descend(
+    examples: _Examples, features: np.ndarray, split_attr: np.ndarray
+) -> tuple[_Examples, np.ndarray, pa.Array]:
+    """The examples at the next level, and the parent and position of each of its nodes."""
+    goes_on = split_attr[examples.node] >= 0
+    examples = _Examples(*(column[goes_on] for column in examples))
+    taken = features[split_attr[examples.node], examples.row]
+    fanout = int(taken.max(initial=0)) + 1
+    children, child_of_example = _distinct(examples.node * fanout + taken)
+    parent, position = np.divmod(children, fanout)
+    return examples._replace(node=child_of_example), parent, pa.array(position, pa.int32())
+
+
 def _scores(
-    examples: _Examples, values: np.ndarray, classes: _Classes, offered: np.ndarray
+    examples: _Examples, features: np.ndarray, classes: _Classes, offered: np.ndarray
 ) -> np.ndarray:
     """Per node and attribute, weight times the entropy left; infinite where not offered."""
     scores = np.full(offered.shape, np.inf)
     for attr in np.flatnonzero(offered.any(axis=0)):
         wanted = offered[:, attr]
         members = np.flatnonzero(wanted[examples.node])
-        value, weight = values[examples.start[members] + attr], examples.weight[members]
+        value, weight = features[attr][examples.row[members]], examples.weight[members]
         size = int(value.max()) + 1
         cells, cell_weight = _sums(classes.margin_of_example[members] * size + value, weight)
         cell_node = classes.node_of_margin[cells // size]
@@ -202,8 +239,10 @@ def _scores(
     return scores
 
 
-def _draw_ranks(seeds: np.ndarray, path: pa.Array, offered: np.ndarray) -> np.ndarray:
-    crc = np.array([zlib.crc32(text.encode()) for text in path.to_pylist()], np.int64)
+def _draw_ranks(level: _Level, offered: np.ndarray) -> np.ndarray:
+    """Per node, each attribute's place in a random order that has the offered ones first."""
+    seeds = level.roots["tree_seed"].to_numpy()[level.root]
+    crc = np.array([zlib.crc32(path.encode()) for path in level.path.to_pylist()], np.int64)
     order = draw_order(seeds[:, None], crc[:, None], np.arange(offered.shape[1]))
     return np.where(offered, order, np.inf).argsort(axis=1, kind="stable").argsort(axis=1)
 

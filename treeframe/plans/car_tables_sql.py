@@ -39,7 +39,8 @@ tested AS (
            list_append(p.tests, v.attr || ' = ' || v.value)
     FROM tested p
     JOIN car_values v ON v.attr_idx = p.attr_idx
-    JOIN trees t ON t.tree = p.tree AND t.node_path = ltrim(p.node_path || '.' || v.value_idx, '.')),
+    JOIN trees t
+      ON t.tree = p.tree AND t.node_path = ltrim(p.node_path || '.' || v.value_idx, '.')),
 outlines AS (
     SELECT tree, row_number() OVER (PARTITION BY tree ORDER BY {positions("node_path")}) AS line_no,
            repeat('|----', len(tests) - 1) || tests[-1]

@@ -27,7 +27,8 @@ header_columns AS (
            CASE WHEN NOT is_target THEN split_part(line, ':', 1) END AS attr,
            rtrim(CASE WHEN is_target THEN substr(line, 15) ELSE split_part(line, ':', 2) END, ',')
                AS listed,
-           CASE WHEN listed = '' THEN [] ELSE string_split(replace(listed, ' ', ''), ',') END AS known
+           CASE WHEN listed = '' THEN []
+                ELSE string_split(replace(listed, ' ', ''), ',') END AS known
     FROM header_lines),
 faults AS (
     SELECT dataset_id, 'no_attribute' AS fault FROM {files}
@@ -58,8 +59,9 @@ split_lines AS (
     FROM {lines}),
 located AS (
     SELECT * EXCLUDE (declared),
-           list_transform(declared, lambda known, i: coalesce(list_position(known, fields[i]), 0) - 1)
-               AS places
+           list_transform(
+               declared, lambda known, i: coalesce(list_position(known, fields[i]), 0) - 1
+           ) AS places
     FROM split_lines LEFT JOIN sound USING (dataset_id)),
 checked AS (
     SELECT *, CASE WHEN dataset_id NOT IN (SELECT dataset_id FROM {files}) THEN 'no_header'
@@ -173,7 +175,9 @@ BRANCH_TOTALS = statement(
     _CHECKED,
     _EXAMPLES,
     ROOT_CELLS,
-    "seen AS (SELECT grp AS tree, attr_idx, value AS value_idx, sum(n) AS size FROM cells GROUP BY ALL)",
+    """
+seen AS (
+    SELECT grp AS tree, attr_idx, value AS value_idx, sum(n) AS size FROM cells GROUP BY ALL)""",
     """
 SELECT dataset_id, attr_idx, value_idx, value, coalesce(size, 0)::BIGINT AS n,
        coalesce(size, 0) / n_valid AS share
@@ -192,7 +196,8 @@ ATTRIBUTE_RANKS = statement(
 SELECT dataset_id, attr_idx, names[attr_idx + 1] AS attr, n,
        {denoised("cond_entropy")} AS cond_entropy, {denoised("gain")} AS gain,
        (SELECT 1 + count(*) FROM scores other
-        WHERE other.grp = own.grp AND own.cond_entropy - other.cond_entropy > 1e-10)::INT AS gain_rank
+        WHERE other.grp = own.grp
+          AND own.cond_entropy - other.cond_entropy > 1e-10)::INT AS gain_rank
 FROM scores own JOIN sound ON dataset_id = grp""",
 )
 
@@ -251,9 +256,10 @@ body_lines AS (
                  regexp_extract(unnest(body), '^((?:\|----)*)([^:]*) = ([^ :]*)( : .*)?$',
                                 ['margin', 'attr', 'value', 'suffix']) AS part
           FROM complete)),
-linked AS (
+linked AS MATERIALIZED (
     SELECT own.*, coalesce(above.place, -1) AS parent,
-           row_number() OVER (PARTITION BY own.report_id, above.place ORDER BY own.place) - 1 AS rank
+           row_number() OVER (PARTITION BY own.report_id, above.place ORDER BY own.place) - 1
+               AS rank
     FROM body_lines own
     ASOF LEFT JOIN body_lines above
       ON above.report_id = own.report_id AND above.depth = own.depth - 1

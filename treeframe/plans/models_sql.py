@@ -3,7 +3,12 @@
 from treeframe.plans.car_tables_sql import CARS, MODEL_TREES, OUTLINES
 from treeframe.plans.shared_sql import WALK, statement
 
-OFFERS_IN_LIVE_MODEL = (CARS, MODEL_TREES, "walkers AS (SELECT 'live' AS tree, * FROM offers)", WALK)
+OFFERS_IN_LIVE_MODEL = (
+    CARS,
+    MODEL_TREES,
+    "walkers AS (SELECT 'live' AS tree, * FROM offers)",
+    WALK,
+)
 _OFFERS_AND_RATINGS_IN_LIVE_MODEL = (
     CARS,
     MODEL_TREES,

@@ -60,7 +60,8 @@ OFFER_SCORES = statement(
     GROWN_TREES,
     "walkers AS (SELECT 0 AS tree, * FROM offers)",
     WALK,
-    "SELECT offer_id, revision, CASE WHEN kind = 'leaf' THEN path END AS path, prediction FROM ends",
+    """
+SELECT offer_id, revision, CASE WHEN kind = 'leaf' THEN path END AS path, prediction FROM ends""",
 )
 
 ATTRIBUTE_IMPORTANCE = statement(
@@ -69,7 +70,8 @@ ATTRIBUTE_IMPORTANCE = statement(
 gains AS (
     SELECT p.split_attr AS attr, p.path, p.depth,
            (p.bits - sum(c.bits)) / (SELECT count(*) FROM valid) AS gain
-    FROM nodes p JOIN nodes c ON c.parent = p.path GROUP BY p.split_attr, p.path, p.depth, p.bits)""",
+    FROM nodes p JOIN nodes c ON c.parent = p.path
+    GROUP BY p.split_attr, p.path, p.depth, p.bits)""",
     f"""
 SELECT attr, count(path) AS n_splits, min(depth) AS min_depth,
        {denoised("coalesce(sum(gain), 0)")} AS importance
@@ -107,7 +109,8 @@ MONTHLY_ACCURACY = statement(
     """
 examples AS (
     SELECT tree, x, label
-    FROM (SELECT DISTINCT tree FROM walkers) JOIN valid ON rated_at < tree AND arrived_at < tree)""",
+    FROM (SELECT DISTINCT tree FROM walkers)
+    JOIN valid ON rated_at < tree AND arrived_at < tree)""",
     EXAMPLE_ROOTS,
     *_GROWTH,
     GROWN_TREES,

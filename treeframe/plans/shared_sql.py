@@ -76,7 +76,8 @@ placed AS (
             FROM (SELECT *, unnest(range(len(x)))::INT AS a, unnest(x) AS v FROM placed)
             WHERE NOT list_contains(used, a) GROUP BY ALL),
         branches AS (
-            SELECT tree, path, a, v, sum(w) AS size, sum(w) * log2(sum(w)) - sum(w * log2(w)) AS bits
+            SELECT tree, path, a, v, sum(w) AS size,
+                   sum(w) * log2(sum(w)) - sum(w * log2(w)) AS bits
             FROM tallies GROUP BY ALL),
         options AS (
             SELECT tree, path, a, sum(bits) / sum(size) AS remainder FROM branches GROUP BY ALL),
