@@ -6,17 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treeframe.functions.sql import constant, derive
-from treeframe.operators.counts import contingency
+from treeframe.functions import paths
+from treeframe.functions.sql import derive
+from treeframe.operators.examples import Examples
+from treeframe.operators.growth import grow
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.routing import frontier_rows
+from treeframe.operators.rules import GrowthRules
 from treeframe.operators.schema import Schema
-from treeframe.operators.splits import decide, descend, expand
-from treeframe.operators.staging import checkpointed
-from treeframe.operators.trees import with_used
+from treeframe.operators.splits import descend
+from treeframe.operators.trees import complete, with_used
 from treeframe.sources.batches import AppendTable
 
-_SAVED = ("path", "depth", "kind", "used", "split_attr_idx", "open_branches", "label")
+_SAVED = ("path", "depth", "kind", "split_attr_idx", "label")
+_PLACED = ("path", "used", "features", "label", "n")
+_ONE_LEVEL = GrowthRules(max_depth=1)
 
 
 class ResumableTraining:
@@ -36,9 +40,7 @@ class ResumableTraining:
 
     def begin(self, nodes: DataFrame) -> None:
         """Save the trees to start from, unless the folder already holds some."""
-        start = with_used(nodes, self._schema, self._keys)
-        saved = derive(start, open_branches=constant(None, "array<int>"))
-        self._levels.append("start", saved.select(*self._keys, *_SAVED))
+        self._levels.append("start", nodes.select(*self._keys, *_SAVED))
 
     def levels_done(self) -> int:
         """How many levels have been saved since `begin`."""
@@ -46,8 +48,7 @@ class ResumableTraining:
 
     def nodes(self) -> DataFrame:
         """The trees as last saved."""
-        closed = self._levels.read().where("kind <> 'open'")
-        return closed.union(self._frontier()).drop("open_branches")
+        return self._levels.read().where("kind <> 'open'").union(self._frontier())
 
     def run(self, examples: DataFrame, max_levels: int | None = None) -> bool:
         """Grow the open nodes from the saved state, by all levels or by at most ``max_levels``.
@@ -57,35 +58,35 @@ class ResumableTraining:
         frontier = self._frontier()
         if frontier.isEmpty():
             return True
-        columns = [*self._keys, "path", "used", "features", "label", "n"]
-        rows = frontier_rows(examples, self.nodes(), self._schema, self._keys)
-        # A node has at most one level to go for each attribute, so the loop ends by returning.
+        trees = with_used(self.nodes(), self._schema, self._keys)
+        rows = frontier_rows(examples, trees, self._schema, self._keys)
+        # No node has more levels to go than there are attributes.
         for _ in range(self._schema.width if max_levels is None else max_levels):
-            rows = checkpointed(rows.select(*columns))
-            level = self._commit(self._next_level(frontier, rows))
+            placed = Examples.store(rows.select(*self._keys, *_PLACED))
+            level = self._commit(self._next_level(placed, frontier))
             if not level.measures["n_open"]:
                 return True
-            frontier = level.table.where("kind = 'open'")
-            moves = level.table.where("size(open_branches) > 0").select(
-                *level.keys, "split_attr_idx", "open_branches"
-            )
-            moved = descend(Lookup(moves, level.keys, level.size_bytes).join(rows))
-            rows = moved.where("array_contains(open_branches, position)")
+            splits = level.narrowed("split_attr_idx", where="kind = 'inner'")
+            rows = level.narrowed(where="kind = 'open'").join(descend(splits.join(placed.rows)))
+            # From here on a node is open only because it has rows.
+            frontier = None
         return False
 
     def _frontier(self) -> DataFrame:
         return self._levels.read(self._levels.batches()[-1]).where("kind = 'open'")
 
-    def _next_level(self, frontier: DataFrame, rows: DataFrame) -> DataFrame:
-        decided = decide(frontier, contingency(rows, [*self._keys, "path"]), self._keys)
-        width = self._schema.width
-        mixed = "filter(children, child -> child.n_classes > 1).value"
-        level = derive(
-            expand(decided, self._schema, self._keys, with_parents=True),
-            kind=f"if(n_classes <= 1 OR depth = {width}, 'leaf', kind)",
-            open_branches=f"if(depth + 1 < {width}, {mixed}, NULL)",
-        )
-        return level.select(*self._keys, *_SAVED)
+    def _next_level(self, placed: Examples, frontier: DataFrame | None) -> DataFrame:
+        """Grow each open node as a tree of its own, one level deep, and graft that back on."""
+        examples = Examples(placed.rows.withColumnRenamed("path", "origin"), placed.cells)
+        wanted = None if frontier is None else frontier.withColumnRenamed("path", "origin")
+        stumps = grow(examples, [*self._keys, "origin"], _ONE_LEVEL, wanted)
+        depth = f"{paths.depth('origin')} + depth"
+        return derive(
+            complete(stumps, self._schema),
+            path=paths.child("origin", paths.last_position("path")),
+            depth=depth,
+            kind=f"if(depth = 1 AND n_label < n AND {depth} < {self._schema.width}, 'open', kind)",
+        ).select(*self._keys, *_SAVED)
 
     def _commit(self, level: DataFrame) -> Lookup:
         batch = f"level-{self.levels_done() + 1}"

@@ -32,6 +32,12 @@ class Examples:
     rows: DataFrame
     cells: int
 
+    @classmethod
+    def store(cls, rows: DataFrame) -> Examples:
+        """Checkpoint and measure an example table."""
+        stored, found = measured(rows, cells=CELLS)
+        return cls(stored, found["cells"])
+
     @classmethod
     def of(cls, stored: DataFrame) -> Examples:
         """Measure an example table that is already stored."""
@@ -54,8 +60,7 @@ class Sifted:
 def collapse(rows: DataFrame, keys: Sequence[str] = ()) -> Examples:
     """Store rows with ``features`` and ``label`` as examples."""
     merged = aggregate(rows, [*keys, "features", "label"], n=f"sum({row_count(rows)})")
-    stored, found = measured(merged, cells=CELLS)
-    return Examples(stored, found["cells"])
+    return Examples.store(merged)
 
 
 def sift(checked: DataFrame, keys: Sequence[str] = (), evidence: Sequence[str] = ()) -> Sifted:

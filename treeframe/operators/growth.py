@@ -33,8 +33,9 @@ QUICK_CELLS = 1_000_000
 # Examples are stored afresh once this many joins have been stacked on them.
 JOINS_PER_CHECKPOINT = 4
 
-# A plain constant path would be folded away and leave the joins on it without a key.
-_AT_ROOT = {"path": once("''"), "used": constant([], "array<int>")}
+# A plain constant would be folded away and leave the joins on the path without a key.
+_ROOT_PATH = once("''")
+_NONE_USED = constant([], "array<int>")
 
 
 def grow(
@@ -45,13 +46,15 @@ def grow(
 ) -> DataFrame:
     """Grow a tree for each non-null value of ``keys``, and return the nodes that examples reach.
 
-    A positive ``weight`` column, if present, replaces ``n`` in entropies and labels. An inner node
-    lists its children in ``branches``; `treeframe.operators.trees.complete` adds the empty ones.
+    The examples may have a positive ``weight``, which replaces ``n`` in entropies and labels, and
+    with keys also ``used``, the attributes that their tree must not split on. An inner node lists
+    its children in ``branches``; `treeframe.operators.trees.complete` adds the empty ones.
     The keys in ``wanted``, like a tree without keys, get an empty root if they have no examples.
     """
     keyed = examples.rows.dropna(subset=list(keys)) if keys else examples.rows
     spark = keyed.sparkSession
-    rows, levels = derive(keyed, **_AT_ROOT), []
+    used = "used" if "used" in keyed.columns else _NONE_USED
+    rows, levels = derive(keyed, path=_ROOT_PATH, used=used), []
     limit = _task_cells(spark, examples.cells)
     if examples.cells > limit:
         levels, rows = _split_crowded(rows, keys, rules, limit)
@@ -89,8 +92,8 @@ def _split_crowded(
         decided = Lookup.of(decisions, node, written, go_on="bool_or(size(deeper) > 0)")
         levels += [decided.table, _settled_leaves(decided.table)]
 
-        moves = decided.table.select(*node, "split_attr_idx", "deeper", "unsettled")
-        moved = descend(Lookup(moves, node, decided.size_bytes).join(rows, "left"))
+        moves = decided.narrowed("split_attr_idx", "deeper", "unsettled")
+        moved = descend(moves.join(rows, "left"))
         needed = moved.where("crowded IS NOT TRUE OR array_contains(unsettled, position)")
         rows = derive(needed, crowded="array_contains(deeper, position)").select(*columns)
         if not decided.measures["go_on"]:
@@ -148,9 +151,10 @@ def _crowded_roots(
 ) -> tuple[DataFrame | None, DataFrame]:
     """The roots with more than ``limit`` cells, if any, and the rows with theirs ``crowded``."""
     if not keys:
-        return derive(one_row(rows.sparkSession), **_AT_ROOT), derive(rows, crowded="true")
-    sizes = aggregate(rows, keys, crowded=f"{CELLS} > {limit}")
+        root = one_row(rows.sparkSession)
+        return derive(root, path=_ROOT_PATH, used=_NONE_USED), derive(rows, crowded="true")
+    sizes = aggregate(rows, [*keys, "path", "used"], crowded=f"{CELLS} > {limit}")
     roots = Lookup.of(sizes.where("crowded"), keys)
     if not roots.size_bytes:
         return None, rows
-    return derive(roots.table, **_AT_ROOT), roots.join(rows, "left")
+    return roots.table, roots.narrowed("crowded").join(rows, "left")

@@ -39,6 +39,11 @@ class Lookup:
         """Whether the table is small enough to be sent to every executor."""
         return self.size_bytes <= Limit.BROADCAST_BYTES.of(self.table.sparkSession)
 
+    def narrowed(self, *columns: str, where: Sql = "true") -> Lookup:
+        """Only the keys and the given columns, of some of the rows. The size stays a bound."""
+        table = self.table.where(where).select(*self.keys, *columns)
+        return Lookup(table, self.keys, self.size_bytes)
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table: by broadcast if it fits, else with busy keys sliced."""
         if self.fits_broadcast:

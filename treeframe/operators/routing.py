@@ -52,7 +52,7 @@ class Router:
         )
         if packed.measures["malformed"]:
             raise MalformedTreeError("A tree lacks nodes or has surplus ones for its domains")
-        self._blocks = Lookup(packed.table.drop("_expected"), packed.keys, packed.size_bytes)
+        self._blocks = packed.narrowed("_nodes")
         self._depth = packed.measures["depth"] or 1
         self._levels = levels or self._depth
 

@@ -94,7 +94,7 @@ def decide(
         *map(quoted, node),
         "used",
         "decision",
-        "size(used) AS depth",
+        f"{paths.depth('path')} AS depth",
         "if(decision = 'split', 'inner', 'leaf') AS kind",
         "try_element_at(used, -1) AS edge_attr_idx",
         "if(decision = 'split', attr_idx, NULL) AS split_attr_idx",
@@ -113,9 +113,8 @@ def expand(
 ) -> DataFrame:
     """One open child per declared value of every split, also where no row goes.
 
-    A child's ``n``, ``label`` and ``n_classes`` come from its parent's counts, so it needs no
-    pass of its own to be recognised as a leaf. ``with_parents`` also keeps the decided nodes
-    themselves, which then are computed only once.
+    A child's ``n`` and ``label`` come from its parent's counts. ``with_parents`` also keeps the
+    decided nodes themselves, which then are computed only once.
     """
     declared = f"sequence(0, {schema.size_of('split_attr_idx')} - 1)"
     seen_first = f"array_union(children.value, {declared})"
@@ -128,7 +127,6 @@ def expand(
         "used": USED_BELOW,
         "edge_attr_idx": "split_attr_idx",
         "split_attr_idx": "NULL",
-        "children": "NULL",
         "n": "coalesce(get(children, slot).n, 0)",
         "label": "get(children, slot).top.label",
     }
@@ -136,7 +134,6 @@ def expand(
         *map(quoted, keys),
         f"{paths.child('path', 'position')} AS path",
         *(f"if(position IS NULL, {name}, {value}) AS {name}" for name, value in of_child.items()),
-        "if(position IS NULL, NULL, coalesce(get(children, slot).n_classes, 0)) AS n_classes",
     )
 
 

@@ -117,7 +117,7 @@ def _grow_levels(
                 "path": level.path,
                 "depth": level.depth,
                 "kind": pc.if_else(is_leaf, "leaf", "inner"),
-                "edge_attr_idx": pa.array(level.edge_attr, pa.int32(), mask=level.depth == 0),
+                "edge_attr_idx": pa.array(level.edge_attr, pa.int32(), mask=level.edge_attr < 0),
                 "split_attr_idx": pa.array(split_attr, pa.int32(), mask=is_leaf),
                 "branches": pa.ListArray.from_arrays(first_child, position, mask=pa.array(is_leaf)),
                 "gain": pa.array(gain, mask=is_leaf),
@@ -153,12 +153,12 @@ class _Level(NamedTuple):
 
     @classmethod
     def of_roots(cls, roots: pa.Table, width: int) -> _Level:
-        used = roots["used"].to_pylist()
+        used, paths = roots["used"].to_pylist(), roots["path"].to_pylist()
         return cls(
             roots,
             root=np.arange(len(roots)),
             path=roots["path"].combine_chunks(),
-            depth=np.array([len(own) for own in used], np.int32),
+            depth=np.array([path.count(".") + bool(path) for path in paths], np.int32),
             edge_attr=np.array([own[-1] if own else -1 for own in used]),
             unused=np.array([[attr not in own for attr in range(width)] for own in used]),
         )

@@ -101,7 +101,7 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = ResumableTraining(spark, f"{folder}/levels", cars.schema, DEALER)
     restarted.run(examples)
 
-    finished = save_table(restarted.nodes().drop("used"), f"{folder}/nodes")
+    finished = save_table(restarted.nodes(), f"{folder}/nodes")
     return finished.select(*NODE, "kind", "split_attr_idx", "label")
 
 
