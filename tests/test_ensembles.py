@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from tests import brute_force
 from tests.samples import NOISY_DOMAINS, noisy_rows
 from tests.support import rows_of, run_sql, settings, text_table
 from treeframe import GrowthRules, Limit
@@ -54,6 +55,33 @@ def test_a_forest_depends_on_its_seed_but_not_on_partitioning(spark):
     assert len({n for _, _, _, n, _ in roots}) > 1 < len({split for _, _, split, _, _ in roots})
 
 
+def test_votes_match_brute_force_also_for_unseen_values(spark):
+    training = numbered(spark, noisy_rows(80, 18), ATTRIBUTES)
+    rules = GrowthRules(max_depth=3, attributes_per_split=2)
+    forest = grow_forest(training, ATTRIBUTES, "id", 4, rules)
+    trees = {}
+    for tree_no, *node in rows_of(forest.nodes, "tree_no", "path", "split_attr_idx", "label"):
+        trees.setdefault(tree_no, {})[node[0]] = node
+
+    def vote(tree, row):
+        path, split, label = tree[""]
+        while split is not None and row[split] in forest.schema.values[split]:
+            child = brute_force.child_path(path, forest.schema.values[split].index(row[split]))
+            if child not in tree:
+                break
+            path, split, label = tree[child]
+        return label
+
+    rows = [*noisy_rows(60, 19), ("new",) * 6]
+    expected = []
+    for index, row in enumerate(rows):
+        ballots = Counter(vote(tree, row) for tree in trees.values())
+        votes, winner = max((votes, label) for label, votes in ballots.items())
+        expected.append((str(index), winner, votes, votes / 4))
+    unlabelled = numbered(spark, rows, ATTRIBUTES).drop("label")
+    assert rows_of(forest.vote(unlabelled, "id")) == sorted(expected)
+
+
 def test_boosting_weights_match_a_worked_example(spark):
     # The first stump, on b, errs on 3 rows of 10. Those then weigh 7 of 14 together, and the
     # stump on a errs on two of the others.

@@ -178,6 +178,21 @@ def test_typed_table_is_read_as_text_whatever_its_columns_are_called(spark, any_
     assert all(status == answer for status, answer in rows_of(predicted, "status", "prediction"))
 
 
+def test_merging_equal_rows_does_not_change_the_tree(spark):
+    table = text_table(spark, TENNIS_ROWS * 3, TENNIS_DOMAINS)
+    *attributes, target = TENNIS_DOMAINS
+    merged, unmerged = (
+        rows_of(fit_table(table, attributes, target, merge_equal_rows=merge).nodes, *NODE)
+        for merge in (True, False)
+    )
+    assert merged == unmerged and len(merged) == 8
+
+
+def test_a_key_may_not_shadow_a_node_column(spark):
+    with pytest.raises(SchemaError, match="'depth'"):
+        fit_table(text_table(spark, [], ["depth", "a", "class"]), ["a"], "class", by=["depth"])
+
+
 def test_invalid_rows_raise_or_are_quarantined(spark, tmp_path):
     rows = [("x", "p"), ("w", "p"), ("w", "p"), ("x", None)]
     table = text_table(spark, rows, ["status", "class"])

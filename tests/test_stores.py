@@ -123,6 +123,17 @@ def test_counts_take_each_batch_once_across_restarts(spark, tmp_path):
     assert rows_of(CountStore(spark, str(tmp_path)).read()) == expected
 
 
+def test_an_interrupted_backfill_adds_only_the_missing_months(spark, tmp_path):
+    rows = [(["x"], "p", at) for at in (datetime(2025, 1, 31, 23), datetime(2025, 2, 1), None)]
+    history = table_of(spark, rows, "features array<string>, label string, at timestamp_ntz")
+    store = CountStore(spark, str(tmp_path))
+    with crashing_commit(after=1):
+        store.backfill(history, "at")
+    assert rows_of(store.read(), "n", "n_batches") == [(1, 1)]
+    store.backfill(history, "at")
+    assert rows_of(store.read(), "n", "n_batches") == [(3, 3)]
+
+
 def test_domains_grow_at_the_end_and_only_once(spark, tmp_path, schemas):
     store = DomainStore(spark, str(tmp_path), schemas.keys)
     store.declare(header_domains(schemas.headers, schemas.keys))

@@ -65,7 +65,7 @@ def test_lines_count_once_on_their_own_day(spark, tmp_path):
         job.start(lines.stream).awaitTermination()
     job.start(lines.stream).awaitTermination()
 
-    assert rows_of(job.daily.read()) == [
+    assert rows_of(job.daily()) == [
         (1, date(2025, 3, 3), 3, 1, 2, 0),
         (1, date(2025, 6, 1), 1, 1, 0, 0),
         (2, date(2025, 3, 3), 1, 0, 0, 1),

@@ -2,31 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treeframe.functions.sql import Sql, aggregate, derive, listed, period_start, quoted
+from treeframe.functions.sql import aggregate, derive, listed, period_start, quoted
 from treeframe.operators.counts import contingency, merge_counts
 from treeframe.operators.domains import extend_domains
 from treeframe.operators.prediction import Predictor
+from treeframe.operators.staging import measured, written
 from treeframe.sources.batches import AppendTable, SnapshotTable
 
 
-def monthly_batches(rows: DataFrame, timestamp: str) -> dict[str, Sql]:
-    """A name and a filter for each calendar month of a non-null timestamp, oldest first.
-
-    A table without rows gives one empty batch, so that a store filled from it still exists.
-    """
-    column = quoted(timestamp)
-    months = rows.selectExpr(f"string({period_start(column, 'month')})").distinct().collect()
-    filters = {
-        start: f"{column} >= DATE '{start}' AND {column} < add_months(DATE '{start}', 1)"
-        for (start,) in sorted(months)
-    }
-    return filters or {"empty": "false"}
-
-
 class CountStore:
     """A count table that takes in each batch of rows without rescanning the earlier ones."""
 
@@ -36,13 +24,22 @@ class CountStore:
 
     def add(self, batch: str, rows: DataFrame) -> None:
         """Add the counts of rows with ``features`` and ``label``, unless the batch is in."""
-        counts = derive(contingency(rows, self._by), n_batches="1L")
-        self._table.update(batch, lambda stored: merge_counts(stored, counts, ["n", "n_batches"]))
+        self._merge(batch, contingency(rows, self._by))
+
+    def backfill(self, rows: DataFrame, timestamp: str) -> None:
+        """Add a history as one batch per calendar month, reading it only once."""
+        dated = derive(rows, month=period_start(quoted(timestamp), "month"))
+        for month, counts in _monthly_batches(contingency(dated, [*self._by, "month"])):
+            self._merge(month, counts)
 
     def read(self) -> DataFrame:
         """The count table, with the ``n_batches`` that added to each cell."""
         return self._table.read()
 
+    def _merge(self, batch: str, counts: DataFrame) -> None:
+        cells = derive(counts, n_batches="1L")
+        self._table.update(batch, lambda stored: merge_counts(stored, cells, ["n", "n_batches"]))
+
 
 class DomainStore:
     """A domain table that only grows, so that the branch numbers of stored trees stay right."""
@@ -84,15 +81,34 @@ class PredictionStore:
 
     def apply(self, batch: str, changes: DataFrame) -> None:
         """Insert, update and withdraw as the changes say. Applying them again changes nothing."""
-        scored = self._model.predict(changes).select(self._key, *self._state)
-
-        def merge(stored: DataFrame | None) -> DataFrame:
-            versions = scored if stored is None else scored.unionByName(stored)
-            newest = f"max_by(struct({listed(map(quoted, self._state))}), revision)"
-            return aggregate(versions, [self._key], newest=newest).select(self._key, "newest.*")
+        self._merge(batch, self._model.predict(changes).select(self._key, *self._state))
 
-        self._table.update(batch, merge)
+    def backfill(self, changes: DataFrame, timestamp: str) -> None:
+        """Apply a history as one batch per calendar month, reading it only once."""
+        dated = derive(self._model.predict(changes), month=period_start(quoted(timestamp), "month"))
+        for month, scored in _monthly_batches(dated.select(self._key, *self._state, "month")):
+            self._merge(month, scored)
 
     def read(self) -> DataFrame:
         """One row per entity that is not withdrawn."""
         return self._table.read().where("NOT withdrawn").drop("withdrawn")
+
+    def _merge(self, batch: str, scored: DataFrame) -> None:
+        newest = f"max_by(struct({listed(map(quoted, self._state))}), revision)"
+
+        def merged(stored: DataFrame | None) -> DataFrame:
+            versions = scored if stored is None else scored.unionByName(stored)
+            return aggregate(versions, [self._key], newest=newest).select(self._key, "newest.*")
+
+        self._table.update(batch, merged)
+
+
+def _monthly_batches(rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """The rows of each ``month`` as a named batch, oldest first.
+
+    A table without rows gives one empty batch, so that a store filled from it still exists.
+    """
+    by_month = partial(written, partition_by="month")
+    stored, found = measured(rows, by_month, months="collect_set(struct(month))")
+    for month in sorted((row.month for row in found["months"]), key=str) or [None]:
+        yield str(month), stored.where(stored.month.eqNullSafe(month)).drop("month")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from treeframe.errors import SchemaError
 from treeframe.functions.categories import as_category
 from treeframe.functions.sql import derive, quoted
 from treeframe.operators.domains import select_roles
@@ -21,6 +22,16 @@ from treeframe.operators.validation import check_rows, invalid_rows_error
 from treeframe.session import concurrently
 from treeframe.sources.tables import save_table
 
+# Tree keys travel beside the columns of the example, count and node tables.
+_RESERVED_NAMES = frozenset(
+    """
+    allowed attr_idx bad_idx branch branches cells child children class classes copies crowded
+    decision declared deeper depth draw features fields gain kind label margin n names node node_id
+    origin outcome parent_id path place position positions prediction record rejected score settled
+    sizes slot sound status top unsettled used valid value weight
+    """.split()
+)
+
 
 @dataclass(frozen=True)
 class Model:
@@ -90,6 +101,7 @@ def fit(
     Rows with a null or undeclared value raise `InvalidRowsError`, unless ``quarantine`` names a
     new table to write them to, each as a ``record`` with the reason.
     """
+    _check_keys(by)
     checked = check_rows(derive(rows, _record="struct(*)"), schema)
     evidence = [] if quarantine is None else ["record"]
     sifted = sift(derive(checked, record="_record"), by, evidence)
@@ -106,11 +118,21 @@ def fit_table(
     target: str,
     by: Sequence[str] = (),
     rules: GrowthRules = FULL_GROWTH,
+    merge_equal_rows: bool = True,
 ) -> Model:
     """Learn from a typed table that declares nothing: domains are the values that occur.
 
-    Attributes are read as text with null as ``?``. Rows without a target are left out.
+    Attributes are read as text with null as ``?``. Rows without a target are left out. Turning
+    off ``merge_equal_rows`` saves a shuffle on tables in which nearly all rows differ.
     """
+    _check_keys(by)
     rows = select_roles(table, attributes, target, by).where("label IS NOT NULL")
-    examples, schema = derive_examples(rows, attributes, by)
+    n = "count(*)" if merge_equal_rows else None
+    examples, schema = derive_examples(rows, attributes, by, n)
     return Model.grow(examples, schema, by, rules)
+
+
+def _check_keys(keys: Sequence[str]) -> None:
+    for key in keys:
+        if key.lower() in _RESERVED_NAMES or not key.isidentifier():
+            raise SchemaError(f"Rename column {key!r} to use it as a tree key")

@@ -90,16 +90,24 @@ def sift(checked: DataFrame, keys: Sequence[str] = (), evidence: Sequence[str] =
 
 
 def derive_examples(
-    rows: DataFrame, attributes: Sequence[str], keys: Sequence[str] = (), n: Sql = "count(*)"
+    rows: DataFrame,
+    attributes: Sequence[str],
+    keys: Sequence[str] = (),
+    n: Sql | None = "count(*)",
 ) -> tuple[Examples, Schema]:
     """The examples and the derived schema of labelled category rows, in one scan.
 
-    ``n`` is the aggregate to take of equal rows.
+    ``n`` is the aggregate to take of equal rows. None leaves them unmerged, which saves a shuffle
+    where there are so many attributes that hardly any rows are equal.
     """
-    merged = aggregate(rows, [*keys, *attributes, "label"], _n=n)
-    distinct, found = measured(merged, size="count(*)")
-    schema = Schema.derive(distinct, attributes)
-    encoded = schema.encode(distinct).selectExpr(*map(quoted, keys), "features", "label", "_n AS n")
+    columns = [*keys, *attributes, "label"]
+    if n is None:
+        merged = rows.selectExpr(*map(quoted, columns), "1L AS _n")
+    else:
+        merged = aggregate(rows, columns, _n=n)
+    stored, found = measured(merged, size="count(*)")
+    schema = Schema.derive(stored, attributes)
+    encoded = schema.encode(stored).selectExpr(*map(quoted, keys), "features", "label", "_n AS n")
     return Examples(encoded, found["size"] * len(attributes)), schema
 
 

@@ -4,11 +4,16 @@ Joining rows to a node table once per level would shuffle them once per level as
 trees outgrow a broadcast. Instead the trees are packed into *blocks*, arrays that each hold a
 subtree of as many levels as the domains prove to fit, and a row crosses a block by array lookups
 in generated code. Most trees are a single block, so a walk is a single join.
+
+Generated code reads a block in place. Rows with more columns than ``spark.sql.codegen.maxFields``
+fall out of it and copy their block, so route very wide rows by id or raise that setting.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +24,8 @@ from treeframe.functions.sql import Sql, aggregate, derive, listed, once, over,
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.schema import Schema
 
+_IS_TOP: Sql = "_block = ''"
+
 
 class Router:
     """Packed trees, ready to route any number of tables or streams.
@@ -48,11 +55,15 @@ class Router:
             _pack(nodes, keys, levels, fields, fanout),
             [*keys, "_block"],
             depth="max(element_at(_nodes, -1).depth)",
+            top_share=f"try_divide({total('size(_nodes)', _IS_TOP)}, sum(size(_nodes)))",
             malformed="bool_or(size(_nodes) <> _expected)",
         )
         if packed.measures["malformed"]:
             raise MalformedTreeError("A tree lacks nodes or has surplus ones for its domains")
-        self._blocks = packed.narrowed("_nodes")
+        # The top of a tree may fit a broadcast even if the whole does not.
+        top_bytes = math.ceil(packed.size_bytes * (packed.measures["top_share"] or 0))
+        self._tops = replace(packed.narrowed("_nodes", where=_IS_TOP), size_bytes=top_bytes)
+        self._blocks = packed.narrowed("_nodes", where=f"NOT {_IS_TOP}")
         self._depth = packed.measures["depth"] or 1
         self._levels = levels or self._depth
 
@@ -70,11 +81,12 @@ class Router:
         for top in range(0, self._depth, self._levels):
             if top == 0:
                 # A plain constant would be folded away and leave the join without a key.
-                block, entry = once("''"), "get(_nodes, 0)"
+                rows = self._tops.join(derive(rows, _block=once("''")), "left")
+                entry = "get(_nodes, 0)"
             else:
                 block = f"if({name}.depth = {top}, {name}.path, NULL)"
+                rows = self._blocks.join(derive(rows, _block=block), "left")
                 entry = f"coalesce(get(_nodes, 0), {name})"
-            rows = self._blocks.join(derive(rows, _block=block), "left")
             steps = min(self._levels, self._depth - top)
             for move in (entry, *[step] * (steps - 1), once(step)):
                 rows = derive(rows, **{name: move})

@@ -20,7 +20,7 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def written(table: DataFrame) -> DataFrame:
+def written(table: DataFrame, partition_by: str | None = None) -> DataFrame:
     """As `checkpointed`, but as Parquet, for a table that a loop joins back to its own source.
 
     A checkpoint inherits the size estimate of its plan. Joins multiply such estimates, so in a
@@ -28,7 +28,7 @@ def written(table: DataFrame) -> DataFrame:
     size.
     """
     path = fresh_folder(table.sparkSession, "step")
-    table.write.parquet(path)
+    table.write.parquet(path, partitionBy=partition_by)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

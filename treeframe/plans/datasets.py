@@ -11,7 +11,7 @@ from treeframe.functions.sql import derive
 from treeframe.jobs import report_archive
 from treeframe.jobs.collection import TreeStore, train_collection
 from treeframe.jobs.ingest import ExampleStore
-from treeframe.jobs.stores import CountStore, DomainStore, monthly_batches
+from treeframe.jobs.stores import CountStore, DomainStore
 from treeframe.operators import counts, domains, validation
 from treeframe.operators.ranking import rank_by_gain
 from treeframe.operators.schema import Schemas
@@ -75,10 +75,8 @@ def ingest_data_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a stored count table by adding the valid lines one month at a time."""
     valid = _valid_lines(spark, data_dir, _schemas(spark, data_dir))
-    rows = derive(valid, features=validation.ATTRIBUTE_FIELDS)
     store = CountStore(spark, fresh_folder(spark, "counts"), DATASET)
-    for month, in_month in monthly_batches(_lines(spark, data_dir), "written_at").items():
-        store.add(month, rows.where(in_month))
+    store.backfill(derive(valid, features=validation.ATTRIBUTE_FIELDS), "written_at")
     return derive(store.read(), n_batches="int(n_batches)")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from treeframe.functions.sql import constant, derive, literal, period_start, quoted
-from treeframe.jobs.stores import PredictionStore, monthly_batches
+from treeframe.jobs.stores import PredictionStore
 from treeframe.model import Model
 from treeframe.operators import evaluation
 from treeframe.operators.counts import class_counts, class_counts_along_paths, class_shares
@@ -38,9 +38,7 @@ def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     store = PredictionStore(
         spark, fresh_folder(spark, "predictions"), cars.live_predictor(), "offer_id", DEALER
     )
-    offers = cars.offers()
-    for month, in_month in monthly_batches(offers, "arrived_at").items():
-        store.apply(month, offers.where(in_month))
+    store.backfill(cars.offers(), "arrived_at")
     return store.read()
 
 

@@ -16,6 +16,9 @@ from treeframe.sources.tables import TABLE_SCHEMAS
 Trigger = Mapping[str, Any]
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
+# A backlog is taken in bounded batches, which also bounds what any one key can bring to a task.
+FILES_PER_BATCH = 1_000
+
 # Rows may be repeated or late by any amount, so state never expires and must live off the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,13 +30,15 @@ STATE_SETTINGS = {
 
 
 def stream_table(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land under ``path``, with the declared schema of ``table``."""
     return _reader(spark, files_per_batch).schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """``file_name`` and ``line`` for the text files that land under ``path``."""
     lines = _reader(spark, files_per_batch).text(path)
     return lines.selectExpr("_metadata.file_name", "value AS line")
@@ -53,9 +58,8 @@ def start_appending(stream: DataFrame, path: str, folder: str, trigger: Trigger)
     return _start(stream.sparkSession, writer, folder, trigger)
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
 
 
 def _start(

@@ -6,34 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from treeframe.functions.sql import aggregate, derive, listed, quoted, total
-from treeframe.operators.counts import merge_counts
 from treeframe.operators.schema import Schemas
 from treeframe.operators.staging import checkpointed
 from treeframe.operators.validation import check_lines
 from treeframe.session import concurrently
-from treeframe.sources.batches import AppendTable, SnapshotTable
+from treeframe.sources.batches import AppendTable
 from treeframe.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start_batches
 
+_FINDINGS = {
+    "n_lines": total("n"),
+    "n_valid": total("n", "rejected IS NULL"),
+    "n_invalid": total("n", "sound AND rejected IS NOT NULL"),
+    "n_unchecked": total("n", "sound IS NOT TRUE"),
+}
+
 
 class LineMonitor:
-    """Keeps ``daily`` counts of good and bad lines per dataset, and a ``quarantine`` of bad ones.
+    """Keeps daily counts of good and bad lines per dataset, and a ``quarantine`` of bad ones.
 
     A line that is delivered again counts once, and a late one counts under its own day.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schemas: Schemas) -> None:
-        self.daily = SnapshotTable(spark, f"{folder}/daily")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
+        self._tallies = AppendTable(spark, f"{folder}/tallies")
         self._folder = folder
         self._schemas = schemas
 
     def start(self, lines: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of ``dataset_id, file_id, line_no, written_at, line``."""
         first_deliveries = lines.dropDuplicates(["file_id", "line_no"])
-        return start_batches(first_deliveries, self.take, self._folder, trigger)
+        return start_batches(first_deliveries, self._take, self._folder, trigger)
+
+    def daily(self) -> DataFrame:
+        """Lines per dataset and ``day``: valid, invalid, and unchecked for want of a header."""
+        sums = {name: f"sum({name})" for name in _FINDINGS}
+        return aggregate(self._tallies.read(), [*self._schemas.keys, "day"], **sums)
 
-    def take(self, batch: str, lines: DataFrame) -> None:
-        """Apply one batch of lines not seen before. Taking it again changes nothing."""
+    def _take(self, batch: str, lines: DataFrame) -> None:
         day = [*self._schemas.keys, "day"]
         evidence = listed(map(quoted, [*lines.columns, "status", "bad_idx"]))
         checked = derive(
@@ -44,15 +54,8 @@ class LineMonitor:
         # Stored once, so that the two tables do not each run the deduplication.
         tallied = checkpointed(aggregate(checked, [*day, "sound", "rejected"], n="count(*)"))
         rejected = tallied.where("rejected IS NOT NULL").select("rejected.*")
-        findings = {
-            "n_lines": total("n"),
-            "n_valid": total("n", "rejected IS NULL"),
-            "n_invalid": total("n", "sound AND rejected IS NOT NULL"),
-            "n_unchecked": total("n", "sound IS NOT TRUE"),
-        }
-        counts = aggregate(tallied, day, **findings)
         concurrently(
             lines.sparkSession,
             lambda: self.quarantine.append(batch, rejected),
-            lambda: self.daily.update(batch, lambda old: merge_counts(old, counts, list(findings))),
+            lambda: self._tallies.append(batch, aggregate(tallied, day, **_FINDINGS)),
         )
