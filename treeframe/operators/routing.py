@@ -67,36 +67,38 @@ class Router:
         self._depth = packed.measures["depth"] or 1
         self._levels = levels or self._depth
 
-    def route(self, rows: DataFrame, name: str = "node", features: str = "features") -> DataFrame:
+    def route(self, rows: DataFrame, name: str = "node", features: Sql = "features") -> DataFrame:
         """Add a struct column with the last node that each row reaches, null if it has no tree.
 
         That node is a leaf, an open node, or an inner node without a branch for the row's value.
+        ``features`` is evaluated after the join, so that it does not add to a shuffle.
         """
-        position = f"get({features}, {name}.split_attr_idx)"
-        if self._lists_branches:
-            position = position_in(f"{name}.branches", position)
-        child = f"if({position} >= 0, get(_nodes, {name}.first_child + {position}), NULL)"
-        step = f"coalesce({child}, {name})"
-
-        for top in range(0, self._depth, self._levels):
-            if top == 0:
-                # A plain constant would be folded away and leave the join without a key.
-                rows = self._tops.join(derive(rows, _block=once("''")), "left")
-                entry = "get(_nodes, 0)"
-            else:
-                block = f"if({name}.depth = {top}, {name}.path, NULL)"
-                rows = self._blocks.join(derive(rows, _block=block), "left")
-                entry = f"coalesce(get(_nodes, 0), {name})"
-            steps = min(self._levels, self._depth - top)
-            for move in (entry, *[step] * (steps - 1), once(step)):
-                rows = derive(rows, **{name: move})
-            rows = rows.drop("_block", "_nodes")
-        return rows
+        # A plain constant would be folded away and leave the join without a key.
+        rows = self._tops.join(derive(rows, _block=once("''")), "left")
+        rows = derive(rows, _walker=once(features), **{name: "get(_nodes, 0)"})
+        rows = self._cross_block(rows, name, 0)
+        for top in range(self._levels, self._depth, self._levels):
+            block = f"if({name}.depth = {top}, {name}.path, NULL)"
+            rows = self._blocks.join(derive(rows, _block=block), "left")
+            rows = derive(rows, **{name: f"coalesce(get(_nodes, 0), {name})"})
+            rows = self._cross_block(rows, name, top)
+        return rows.drop("_walker")
 
     def paths(self, rows: DataFrame) -> DataFrame:
         """The rows that have a tree, each with the ``path`` of the last node it reaches."""
         return derive(self.route(rows).where("node IS NOT NULL"), path="node.path").drop("node")
 
+    def _cross_block(self, rows: DataFrame, node: str, top: int) -> DataFrame:
+        """Take a step for each level of the row's block; a row that cannot move stays put."""
+        position = f"get(_walker, {node}.split_attr_idx)"
+        if self._lists_branches:
+            position = position_in(f"{node}.branches", position)
+        child = f"if({position} >= 0, get(_nodes, {node}.first_child + {position}), NULL)"
+        step = f"coalesce({child}, {node})"
+        for _ in range(min(self._levels, self._depth - top) - 1):
+            rows = derive(rows, **{node: step})
+        return derive(rows, **{node: once(step)}).drop("_block", "_nodes")
+
 
 def leaf_label(node: str = "node") -> Sql:
     """The label of a routed row's leaf, null if its walk ended anywhere else."""
