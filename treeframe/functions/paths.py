@@ -24,6 +24,11 @@ def child(path: Sql, position: Sql) -> Sql:
     return f"concat_ws('.', if({path} = '', NULL, {path}), CAST({position} AS string))"
 
 
+def descendant(path: Sql, steps: Sql) -> Sql:
+    """The path of the node that an array of further positions leads to."""
+    return f"concat_ws('.', if({path} = '', NULL, {path}), CAST({steps} AS array<string>))"
+
+
 def ancestor(path: Sql, at_depth: Sql | int) -> Sql:
     """The path of the ancestor at the given depth; a shallower node is returned as it is."""
     return f"substring_index({path}, '.', {at_depth})"

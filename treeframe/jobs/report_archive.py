@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from treeframe.functions.categories import position_in, split_fields
-from treeframe.functions.sql import aggregate, derive, listed, once, quoted
+from treeframe.functions.sql import aggregate, derive, listed, quoted
 from treeframe.operators.ordering import number_rows
 from treeframe.operators.routing import Router, leaf_label
 from treeframe.operators.schema import Schemas
@@ -45,7 +45,7 @@ def score_from_reports(lines: DataFrame, archive: DataFrame, schemas: Schemas) -
     indexed = derive(named, split_attr_idx=position_in("names", "split_attr"))
     # Each tree came out of one row of the archive, so it is known to fit one.
     router = Router(indexed, None, ["dataset_id"], ["report_id"])
-    routed = router.route(derive(lines, features=once(split_fields("line"))))
+    routed = router.route(lines, features=split_fields("line"))
     return routed.where("node IS NOT NULL").selectExpr(
         *map(quoted, lines.columns), "node.report_id", f"{leaf_label()} AS prediction"
     )

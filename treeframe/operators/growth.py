@@ -24,7 +24,7 @@ from treeframe.operators.lookup import Lookup
 from treeframe.operators.rules import FULL_GROWTH, GrowthRules
 from treeframe.operators.splits import USED_BELOW, decide, descend
 from treeframe.operators.staging import checkpointed, written
-from treeframe.operators.subtrees import NODE_TYPES, finish_subtrees
+from treeframe.operators.subtrees import finish_subtrees
 from treeframe.operators.trees import with_empty_roots
 from treeframe.session import Limit
 
@@ -33,6 +33,10 @@ QUICK_CELLS = 1_000_000
 # Examples are stored afresh once this many joins have been stacked on them.
 JOINS_PER_CHECKPOINT = 4
 
+_GROWN_COLUMNS = (
+    *("path", "depth", "kind", "edge_attr_idx", "split_attr_idx", "branches"),
+    *("gain", "n", "label", "n_label"),
+)
 # A plain constant would be folded away and leave the joins on the path without a key.
 _ROOT_PATH = once("''")
 _NONE_USED = constant([], "array<int>")
@@ -59,9 +63,9 @@ def grow(
     if examples.cells > limit:
         levels, rows = _split_crowded(rows, keys, rules, limit)
 
-    columns = [*map(quoted, keys), *NODE_TYPES]
-    if "weight" not in keyed.columns:
-        columns = [name for name in columns if name not in ("weight", "label_weight")]
+    columns = [*map(quoted, keys), *_GROWN_COLUMNS]
+    if "weight" in keyed.columns:
+        columns += ["weight", "label_weight"]
     parts = (*levels, finish_subtrees(rows, keys, rules))
     nodes = reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
     if wanted is not None:

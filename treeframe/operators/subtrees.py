@@ -17,15 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from treeframe.functions import paths
 from treeframe.functions.entropy import TIE_TOLERANCE
-from treeframe.functions.sql import quoted
+from treeframe.functions.sql import derive, quoted
 from treeframe.operators.rules import GrowthRules, draw_order
 from treeframe.operators.splits import tree_seed
 
-NODE_TYPES = {
-    "path": "string",
+# What a task gives for each node, after the keys and the path of its subtree's root.
+_NODE_TYPES = {
+    "steps": "array<int>",
     "depth": "int",
-    "kind": "string",
     "edge_attr_idx": "int",
     "split_attr_idx": "int",
     "branches": "array<int>",
@@ -48,27 +49,29 @@ def finish_subtrees(rows: DataFrame, keys: Sequence[str], rules: GrowthRules) ->
         columns.append("weight")
     if rules.attributes_per_split is not None:
         columns.append(f"{tree_seed(keys, rules)} AS tree_seed")
-    own = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in NODE_TYPES.items()))
+    own = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in _NODE_TYPES.items()))
 
     def grow_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_nodes(batches, node):
             widths = pc.list_value_length(table["features"])
             for width in pc.unique(widths):
-                yield from _grow_levels(table.filter(pc.equal(widths, width)), keys, rules)
+                yield from _grow_levels(table.filter(pc.equal(widths, width)), node, rules)
 
-    return (
+    nodes = (
         rows.selectExpr(*columns)
         .repartition(*node)
         .sortWithinPartitions(*node)
-        .mapInArrow(grow_partition, StructType([*(rows.schema[key] for key in keys), *own]))
+        .mapInArrow(grow_partition, StructType([*(rows.schema[name] for name in node), *own]))
     )
+    kind = "if(split_attr_idx IS NULL, 'leaf', 'inner')"
+    return derive(nodes, path=paths.descendant("path", "steps"), kind=kind)
 
 
 def _node_starts(table: pa.Table, node: Sequence[str]) -> np.ndarray:
     starts = np.zeros(len(table), bool)
     starts[0] = True
     for name in node:
-        starts[1:] |= pc.not_equal(table[name][1:], table[name][:-1]).to_numpy()
+        starts[1:] |= _numpy(pc.not_equal(table[name][1:], table[name][:-1]).cast(pa.int8())) > 0
     return np.flatnonzero(starts)
 
 
@@ -89,43 +92,43 @@ def _whole_nodes(batches: Iterator[pa.RecordBatch], node: Sequence[str]) -> Iter
 
 
 def _grow_levels(
-    table: pa.Table, keys: Sequence[str], rules: GrowthRules
+    table: pa.Table, node: Sequence[str], rules: GrowthRules
 ) -> Iterator[pa.RecordBatch]:
     """Yield, level by level, the subtrees of whole nodes that have equally many attributes."""
-    first = _node_starts(table, [*keys, "path"])
-    features = pc.list_flatten(table["features"]).to_numpy().reshape(len(table), -1).T.copy()
+    first = _node_starts(table, node)
+    features = _numpy(pc.list_flatten(table["features"])).reshape(len(table), -1).T.copy()
     labels = pc.unique(table["label"]).sort()
     weighted = "weight" in table.column_names
-    level = _Level.of_roots(table.take(first), len(features))
+    level = _Level.of_roots(table.take(_arrow(first)), len(features))
     examples = _Examples(
         row=np.arange(len(table)),
         node=np.repeat(np.arange(len(first)), np.diff(first, append=len(table))),
-        label=pc.index_in(table["label"], labels).to_numpy(),
-        n=table["n"].to_numpy().astype(float),
-        weight=table["weight" if weighted else "n"].to_numpy().astype(float),
+        label=_numpy(pc.index_in(table["label"], labels)),
+        n=_numpy(table["n"]).astype(float),
+        weight=_numpy(table["weight" if weighted else "n"]).astype(float),
     )
 
-    while len(level.path):
+    while len(level.root):
         classes = _Classes(examples, len(labels), TIE_TOLERANCE if weighted else 0.0)
         split_attr, gain = _choose_splits(level, examples, features, classes, rules)
-        is_leaf = split_attr < 0
+        splits = split_attr >= 0
         examples, parent, position = _descend(examples, features, split_attr)
-        first_child = np.searchsorted(parent, np.arange(len(is_leaf) + 1)).astype(np.int32)
+        n_nodes, n_steps = level.steps.shape
+        roots = level.roots.select(node).take(_arrow(level.root))
         yield pa.record_batch(
             {
-                **{key: level.roots[key].take(level.root).combine_chunks() for key in keys},
-                "path": level.path,
-                "depth": level.depth,
-                "kind": pc.if_else(is_leaf, "leaf", "inner"),
-                "edge_attr_idx": pa.array(level.edge_attr, pa.int32(), mask=level.edge_attr < 0),
-                "split_attr_idx": pa.array(split_attr, pa.int32(), mask=is_leaf),
-                "branches": pa.ListArray.from_arrays(first_child, position, mask=pa.array(is_leaf)),
-                "gain": pa.array(gain, mask=is_leaf),
-                "n": classes.n.astype(np.int64),
-                "weight": classes.weight,
-                "label": labels.take(classes.label),
-                "n_label": classes.n_label.astype(np.int64),
-                "label_weight": classes.label_weight,
+                **{name: roots[name].combine_chunks() for name in node},
+                "steps": _arrow_lists(level.steps.ravel(), np.full(n_nodes, n_steps)),
+                "depth": _arrow(level.depth, np.int32),
+                "edge_attr_idx": _arrow(level.edge_attr, np.int32, level.edge_attr >= 0),
+                "split_attr_idx": _arrow(split_attr, np.int32, splits),
+                "branches": _arrow_lists(position, np.bincount(parent, minlength=n_nodes)),
+                "gain": _arrow(gain, np.float64, splits),
+                "n": _arrow(classes.n),
+                "weight": _arrow(classes.weight, np.float64),
+                "label": labels.take(_arrow(classes.label)),
+                "n_label": _arrow(classes.n_label),
+                "label_weight": _arrow(classes.label_weight, np.float64),
             }
         )
         level = level.children(parent, position, split_attr[parent])
@@ -142,35 +145,38 @@ class _Examples(NamedTuple):
 
 
 class _Level(NamedTuple):
-    """Per node of a level: which of the subtrees' ``roots`` it lies under, and where."""
+    """Per node of a level: which of the subtrees' ``roots`` it lies under, by which steps."""
 
     roots: pa.Table
     root: np.ndarray
-    path: pa.Array
+    steps: np.ndarray
     depth: np.ndarray
     edge_attr: np.ndarray
     unused: np.ndarray
 
     @classmethod
     def of_roots(cls, roots: pa.Table, width: int) -> _Level:
-        used, paths = roots["used"].to_pylist(), roots["path"].to_pylist()
+        used, root_paths = roots["used"].to_pylist(), roots["path"].to_pylist()
         return cls(
             roots,
             root=np.arange(len(roots)),
-            path=roots["path"].combine_chunks(),
-            depth=np.array([path.count(".") + bool(path) for path in paths], np.int32),
+            steps=np.empty((len(roots), 0), int),
+            depth=np.array([path.count(".") + bool(path) for path in root_paths]),
             edge_attr=np.array([own[-1] if own else -1 for own in used]),
             unused=np.array([[attr not in own for attr in range(width)] for own in used]),
         )
 
-    def children(self, parent: np.ndarray, position: pa.Array, edge_attr: np.ndarray) -> _Level:
-        above = self.path.take(parent)
-        separator = pc.if_else(pc.equal(above, ""), "", ".").cast(above.type)
-        path = pc.binary_join_element_wise(above, position.cast(above.type), separator)
+    def children(self, parent: np.ndarray, position: np.ndarray, edge_attr: np.ndarray) -> _Level:
+        steps = np.column_stack([self.steps[parent], position])
         unused = self.unused[parent]
         unused[np.arange(len(parent)), edge_attr] = False
         depth = self.depth[parent] + 1
-        return _Level(self.roots, self.root[parent], path, depth, edge_attr, unused)
+        return _Level(self.roots, self.root[parent], steps, depth, edge_attr, unused)
+
+    def full_paths(self) -> Iterator[str]:
+        root_paths = self.roots["path"].to_pylist()
+        for root, steps in zip(self.root, self.steps.tolist()):
+            yield ".".join([root_paths[root], *map(str, steps)]).removeprefix(".")
 
 
 class _Classes:
@@ -209,7 +215,7 @@ def _choose_splits(
 
 def _descend(
     examples: _Examples, features: np.ndarray, split_attr: np.ndarray
-) -> tuple[_Examples, np.ndarray, pa.Array]:
+) -> tuple[_Examples, np.ndarray, np.ndarray]:
     """The examples at the next level, and the parent and position of each of its nodes."""
     goes_on = split_attr[examples.node] >= 0
     examples = _Examples(*(column[goes_on] for column in examples))
@@ -217,7 +223,7 @@ def _descend(
     fanout = int(taken.max(initial=0)) + 1
     children, child_of_example = _distinct(examples.node * fanout + taken)
     parent, position = np.divmod(children, fanout)
-    return examples._replace(node=child_of_example), parent, pa.array(position, pa.int32())
+    return examples._replace(node=child_of_example), parent, position
 
 
 def _scores(
@@ -241,12 +247,28 @@ def _scores(
 
 def _draw_ranks(level: _Level, offered: np.ndarray) -> np.ndarray:
     """Per node, each attribute's place in a random order that has the offered ones first."""
-    seeds = level.roots["tree_seed"].to_numpy()[level.root]
-    crc = np.array([zlib.crc32(path.encode()) for path in level.path.to_pylist()], np.int64)
+    seeds = _numpy(level.roots["tree_seed"])[level.root]
+    crc = np.array([zlib.crc32(path.encode()) for path in level.full_paths()], np.int64)
     order = draw_order(seeds[:, None], crc[:, None], np.arange(offered.shape[1]))
     return np.where(offered, order, np.inf).argsort(axis=1, kind="stable").argsort(axis=1)
 
 
+# PyArrow's usual conversions load pandas, which takes a new worker longer than most tasks do.
+def _numpy(column: pa.ChunkedArray) -> np.ndarray:
+    return np.from_dlpack(column.combine_chunks())
+
+
+def _arrow(values: np.ndarray, dtype: type = np.int64, valid: np.ndarray | None = None) -> pa.Array:
+    bitmap = None if valid is None else pa.py_buffer(np.packbits(valid, bitorder="little"))
+    buffers = [bitmap, pa.py_buffer(np.ascontiguousarray(values, dtype))]
+    return pa.Array.from_buffers(pa.from_numpy_dtype(dtype), len(values), buffers)
+
+
+def _arrow_lists(items: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    return pa.ListArray.from_arrays(_arrow(offsets, np.int32), _arrow(items, np.int32))
+
+
 def _is_dense(keys: np.ndarray) -> bool:
     return keys.max(initial=0) < 8 * len(keys)
 
