@@ -125,10 +125,14 @@ def test_lines_keep_their_order_across_many_files_and_splits(spark, tmp_path):
     assert rows_of(read_ordered_lines(spark, str(tmp_path), "model")) == rows[:1] + rows[800:]
 
 
-def test_a_folder_with_other_content_is_not_overwritten(spark, tmp_path):
+def test_a_failed_write_leaves_the_older_text_and_other_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError):
-        write_ordered_lines(table_of(spark, [(1, "x")], "line_no int, line string"), str(tmp_path))
+    lines = table_of(spark, [(1, "old")], "line_no int, line string")
+    write_ordered_lines(lines, str(tmp_path))
+    failing = lines.selectExpr("line_no", "if(line_no = 1, raise_error('broken'), line) AS line")
+    with pytest.raises(Exception, match="broken"):
+        write_ordered_lines(failing, str(tmp_path))
+    assert text_in(tmp_path) == "old\n"
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 

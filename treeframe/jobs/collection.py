@@ -61,12 +61,14 @@ class TreeStore:
         batch = f"run-{run_no}"
         if batch in self._runs.batches():
             return
-        keys = self._schemas.keys
+        schemas, keys = self._schemas, self._schemas.keys
         if is_new is not None:
-            arrivals = check_lines(lines.where(is_new), self._schemas).where("valid")
-            lines = Lookup.of(arrivals.select(*keys).distinct(), keys).join(lines, "left_semi")
-        examples = collapse(check_lines(lines, self._schemas).where("valid"), keys)
-        nodes = complete(grow(examples, keys), self._schemas)
+            # With only the changed datasets' headers, one join both picks and checks the lines.
+            arrivals = check_lines(lines.where(is_new), schemas).where("valid")
+            changed = arrivals.select(*keys).distinct()
+            schemas = Schemas(schemas.headers.join(changed, keys, "left_semi"), keys)
+        examples = collapse(check_lines(lines, schemas).where("sound AND valid"), keys)
+        nodes = complete(grow(examples, keys), schemas)
         self._runs.append(batch, derive(nodes, run_no=str(run_no)))
 
     def nodes(self) -> DataFrame:

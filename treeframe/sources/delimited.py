@@ -32,7 +32,8 @@ def export_dataset(
     """Write the rows that have a target as data files, with a header under which all are valid.
 
     The format cannot quote, so each space, comma, colon and line break in a value becomes ``_``,
-    as does an empty value. The header lists each column's values in code point order.
+    as does an empty value. The header lists each column's values in code point order; being one
+    file, it suits columns of few enough values to branch on.
     """
     rows = select_roles(table, attributes, target).where("label IS NOT NULL")
     columns = [quoted(name) for name in rows.columns]

@@ -22,3 +22,10 @@ class Folder:
     def create_marker(self, name: str) -> None:
         """Create an empty file, failing if there already is one of that name."""
         self._files.create(self._hadoop_path(self._root, name), False).close()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename an entry; both names are relative to the folder."""
+        source_path, target_path = (self._hadoop_path(self._root, own) for own in (source, target))
+        self._files.mkdirs(target_path.getParent())
+        if not self._files.rename(source_path, target_path):
+            raise OSError(f"Could not move {source_path} to {target_path}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from treeframe.operators.ordering import chunked_sums
@@ -24,18 +26,22 @@ def write_ordered_lines(lines: DataFrame, path: str, key: str | None = None) ->
     """Write ``line`` in ``line_no`` order, as part files whose names sort in that order too.
 
     With a ``key``, each of its values gets a subfolder, and those of other values stay as they
-    are. Text written to the same place before is replaced; a folder that holds anything else is
-    refused.
+    are. Text written to the same place before is replaced only once the new text is complete, and
+    is kept under ``_history``, which Spark does not read.
     """
-    own = ("_SUCCESS", "_temporary", ".spark-staging", "part-" if key is None else f"{key}=")
-    for name in Folder(lines.sparkSession, path).names():
-        if not name.startswith(own):
-            raise FileExistsError(f"{path} holds {name}, which is not an earlier text output")
     keys = [] if key is None else [key]
-    writer = lines.orderBy(*keys, "line_no").select(*keys, "line").write.mode("overwrite")
-    if keys:
-        writer = writer.partitionBy(*keys).option("partitionOverwriteMode", "dynamic")
-    writer.text(path)
+    version = f"_history/{uuid.uuid4().hex}"
+    draft = f"{path}/{version}/draft"
+    lines.orderBy(*keys, "line_no").select(*keys, "line").write.partitionBy(*keys).text(draft)
+
+    folder = Folder(lines.sparkSession, path)
+    new = Folder(lines.sparkSession, draft).names()
+    for name in folder.names():
+        if name in new or name.startswith("part-"):
+            folder.move(name, f"{version}/replaced/{name}")
+    # The success marker goes last, since it tells readers that the text is whole.
+    for name in sorted(new, key=lambda name: name == "_SUCCESS"):
+        folder.move(f"{version}/draft/{name}", name)
 
 
 def read_ordered_lines(spark: SparkSession, path: str, key: str | None = None) -> DataFrame:
