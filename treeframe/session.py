@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Encoded examples compress so well that a megabyte of them is a long task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    # Each level and each batch runs the same generated code again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
