@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.awkward_tables import copy_tables
-from tests.support import assert_same_table, physical_plan, run_sql
+from tests.support import assert_same_table, physical_plan, run_sql, settings
 from treeframe.plans import (
     datasets_sql,
     dealers_sql,
@@ -132,3 +134,12 @@ def test_plan_matches_sql_without_cross_joins_or_row_udfs(spark, awkward_dir, na
 def test_plan_matches_sql_on_empty_tables(spark, empty_dir, name):
     result = all_plans()[name](spark, empty_dir)
     assert_same_table(result.toArrow(), run_sql(EXPECTED[name], empty_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "n_columns"), [("predict", 8), ("rank_by_gain_ratio", 16), ("validate_datasets", 2)]
+)
+def test_plan_scans_its_table_once_and_only_the_columns_it_needs(spark, data_dir, name, n_columns):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        plan = physical_plan(all_plans()[name](spark, data_dir))
+    assert [scan.count(":") for scan in re.findall("ReadSchema: (.*)", plan)] == [n_columns]

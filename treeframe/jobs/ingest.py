@@ -31,28 +31,26 @@ class ExampleStore:
         A load that is repeated, overlaps an earlier one or was cut short adds only what is missing.
         """
         origin = [*LINE_ID, *schemas.keys]
-        checked = check_lines(self._unseen(lines.select(*origin, "line").distinct()), schemas)
-        parted = checked.selectExpr(
-            *origin,
-            "valid",
-            "if(valid, features, NULL) AS features",
-            f"if(valid, {ATTRIBUTE_TEXT}, NULL) AS feature_text",
-            "if(valid, label, NULL) AS label",
-            "if(valid, NULL, line) AS line",
-            "status",
-            "bad_idx",
-        ).persist()
-        loaded = parted.where("valid").select(*origin, "features", "feature_text", "label")
-        rejected = parted.where("NOT valid").select(*origin, "line", "status", "bad_idx")
+        unseen = self._unseen(lines.select(*origin, "line"))
+        # Each table reads the input itself, which costs less than caching all of it for the few
+        # bad lines, and those are picked out before their shuffle.
+        loaded = (
+            check_lines(unseen.distinct(), schemas)
+            .where("valid")
+            .selectExpr(*origin, "features", f"{ATTRIBUTE_TEXT} AS feature_text", "label")
+        )
+        rejected = (
+            check_lines(unseen, schemas)
+            .where("NOT valid")
+            .select(*origin, "line", "status", "bad_idx")
+            .distinct()
+        )
         batch = uuid.uuid4().hex
-        try:
-            concurrently(
-                lines.sparkSession,
-                lambda: self.examples.append(batch, loaded),
-                lambda: self.quarantine.append(batch, rejected),
-            )
-        finally:
-            parted.unpersist()
+        concurrently(
+            lines.sparkSession,
+            lambda: self.examples.append(batch, loaded),
+            lambda: self.quarantine.append(batch, rejected),
+        )
 
     def outcomes(self) -> DataFrame:
         """Both tables as one, where ``status`` is ``loaded`` or the reason for quarantine."""
@@ -65,6 +63,8 @@ class ExampleStore:
             return lines
         # The range lets Parquet statistics skip the stored files that cannot match.
         first, last = map(literal, lines.selectExpr("min(file_id)", "max(file_id)").first())
+        # Copies are merged first, or they would all meet in one task of the join.
+        lines = lines.distinct()
         for table in filled:
             nearby = table.read().where(f"file_id BETWEEN {first} AND {last}")
             lines = lines.join(nearby, LINE_ID, "left_anti")

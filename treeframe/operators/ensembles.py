@@ -97,6 +97,7 @@ def boost(
         # Raise the weight of the errors, keeping the total weight as it is.
         stress = math.exp(vote_weight)
         scale = 1 / (1 - error + error * stress)
-        factor = f"if(node.label = label, {literal(scale)}, {literal(scale * stress)})"
-        routed = Router(nodes, schema).route(weighted)
-        weighted = checkpointed(derive(routed, weight=f"weight * {factor}").drop("node"))
+        factors = {"if_right": literal(scale), "if_wrong": literal(scale * stress)}
+        routed = Router(derive(nodes, **factors), schema, carry=list(factors)).route(weighted)
+        weight = "weight * if(node.label = label, node.if_right, node.if_wrong)"
+        weighted = checkpointed(derive(routed, weight=weight).drop("node"))

@@ -11,8 +11,8 @@ from treeframe.operators.domains import violations
 from treeframe.operators.schema import AnySchema, Schema, Schemas
 
 # The attribute values of a valid checked line, as an array and as comma-separated text.
-ATTRIBUTE_FIELDS: Sql = "slice(fields, 1, size(names))"
-ATTRIBUTE_TEXT: Sql = "substring_index(line, ',', size(names))"
+ATTRIBUTE_FIELDS: Sql = "slice(fields, 1, array_size(names))"
+ATTRIBUTE_TEXT: Sql = "substring_index(line, ',', array_size(names))"
 
 VIOLATIONS_SHOWN = 10
 
