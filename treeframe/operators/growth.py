@@ -34,8 +34,16 @@ QUICK_CELLS = 1_000_000
 JOINS_PER_CHECKPOINT = 4
 
 _GROWN_COLUMNS = (
-    *("path", "depth", "kind", "edge_attr_idx", "split_attr_idx", "branches"),
-    *("gain", "n", "label", "n_label"),
+    "path",
+    "depth",
+    "kind",
+    "edge_attr_idx",
+    "split_attr_idx",
+    "branches",
+    "gain",
+    "n",
+    "label",
+    "n_label",
 )
 # A plain constant would be folded away and leave the joins on the path without a key.
 _ROOT_PATH = once("''")
