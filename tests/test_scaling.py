@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -66,10 +68,24 @@ def test_running_sums(spark, any_scale, keys):
     assert rows_of(summed, "at", "so_far") == expected
 
 
+def stand_in_session(master, conf):
+    context = Mock(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(sparkContext=context, conf=conf)
+
+
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(stand_in_session("yarn", {}))
+    session = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(session) == "hdfs:///shared"
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_only_a_local_session_falls_back_on_a_temporary_folder():
+    session = stand_in_session("local[2]", {})
+    folder = shared_folder(session)
+    assert Path(folder).is_dir()
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
 def test_any_text_survives_as_a_constant(spark):
