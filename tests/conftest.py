@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
-from tests.support import CLUSTER_PLANS, settings
+from tests.support import CLUSTER_PLANS, data_folder, settings
 from treeframe import build_session
 
 
@@ -22,7 +20,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(params=["small-data plans", "cluster plans"])

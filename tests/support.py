@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import io
 import itertools
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
@@ -14,7 +14,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,13 @@ CLUSTER_PLANS = {
 }
 
 
+def data_folder(scale: str) -> str:
+    """The folder of test tables at one scale, such as ``sf0.01``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a block."""
@@ -96,9 +104,37 @@ def text_table(spark: SparkSession, rows: Iterable[Sequence], names: Iterable[st
 
 def physical_plan(table: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        table.explain()
-    return printed.getvalue()
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def watched_actions(watch: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``watch`` every table that the block is about to write, checkpoint or fetch."""
+
+    def watching(action: Callable) -> Callable:
+        def watched(owner, *args, **kwargs):
+            watch(owner._df if isinstance(owner, DataFrameWriter) else owner)
+            return action(owner, *args, **kwargs)
+
+        return watched
+
+    actions = {
+        DataFrameWriter: ("parquet", "text"),
+        ClassicDataFrame: ("checkpoint", "collect", "toArrow"),
+    }
+    with ExitStack() as patches:
+        for kind, names in actions.items():
+            for name in names:
+                patches.enter_context(patch.object(kind, name, watching(getattr(kind, name))))
+        yield
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of everything that the block writes, checkpoints or fetches."""
+    plans: list[str] = []
+    with watched_actions(lambda table: plans.append(physical_plan(table))):
+        yield plans
 
 
 def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
-import os
 from collections import Counter
 
 import pytest
 
 from tests import brute_force
 from tests.samples import NOISY_DOMAINS, noisy_rows
-from tests.support import rows_of, run_sql, settings, text_table
+from tests.support import data_folder, rows_of, run_sql, settings, text_table
 from treeframe import GrowthRules, Limit
 from treeframe.operators.ensembles import boost, grow_forest
 from treeframe.plans import inspections
@@ -28,7 +27,7 @@ def numbered(spark, rows, attributes):
     [(inspections.bagged_forest, 0.25, 20), (inspections.boosted_trees, 0.22, 1)],
 )
 def test_held_out_accuracy_is_well_above_the_commonest_class(spark, plan, lead, most_support):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    data_dir = data_folder("sf0.01")
     held_out = "FROM inspections WHERE verdict IS NOT NULL AND inspection_id % 5 = 0"
     rows = run_sql(held_out, data_dir).to_pylist()
     truth = {row["inspection_id"]: row["verdict"] for row in rows}
