@@ -9,12 +9,14 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeframe.functions.sql import Sql, aggregate, derive, quoted
-from treeframe.operators.staging import Store, checkpointed, measured, row_bytes
+from treeframe.functions.sql import Sql, aggregate, derive, once, quoted
+from treeframe.operators.staging import Store, checkpointed, measured, rereadable, row_bytes
 from treeframe.session import Limit, shuffle_partitions
 
 # The busiest keys are sliced. Any other key holds under 1/HOT_KEYS of the rows and joins unsliced.
 HOT_KEYS = 20_000
+# A stream's keys cannot be counted ahead, so every one of them is cut into this many slices.
+STREAM_SLICES = 8
 
 
 @dataclass(frozen=True)
@@ -44,23 +46,29 @@ class Lookup:
         table = self.table.where(where).select(*self.keys, *columns)
         return Lookup(table, self.keys, self.size_bytes)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the table: by broadcast if it fits, else with busy keys sliced."""
+    def join(self, rows: DataFrame, how: str = "inner", few_per_key: bool = False) -> DataFrame:
+        """Join ``rows`` to the table: by broadcast if it fits, else with busy keys sliced.
+
+        Finding the busy keys takes a pass over the keys of ``rows``, so rows that cost more than a
+        scan are stored first. ``few_per_key`` promises that no key is busy, which saves both.
+        """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
-        if rows.isStreaming:
-            # A stream's keys cannot be counted ahead, but its trigger bounds each batch.
+        if few_per_key:
             return rows.join(self.table.hint("merge"), list(self.keys), how)
-        return self._salted_join(rows, how)
+        if rows.isStreaming:
+            sides = (derive(side, _slices=str(STREAM_SLICES)) for side in (rows, self.table))
+        else:
+            rows = rereadable(rows)
+            hot = self._hot_keys(rows)
+            sides = (self._with_slices(side, hot) for side in (rows, self.table))
+        return self._salted_join(*sides, how)
 
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        hot = self._hot_keys(rows)
+    def _salted_join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         # The input partition, unlike a hash of the row, also spreads exact copies. A retried
         # task reads the same partition and so picks the same slices.
-        left = derive(self._with_slices(rows, hot), _slice="spark_partition_id() % _slices")
-        right = derive(
-            self._with_slices(self.table, hot), _slice="explode(sequence(0, _slices - 1))"
-        )
+        left = derive(rows, _slice="spark_partition_id() % _slices")
+        right = derive(table, _slice="explode(sequence(0, _slices - 1))")
         joined = left.join(right.drop("_slices").hint("merge"), [*self.keys, "_slice"], how)
         return joined.drop("_slice", "_slices")
 
@@ -83,3 +91,15 @@ class Lookup:
         matches = (f"{quoted(key)} <=> _hot_{index}" for index, key in enumerate(self.keys))
         joined = side.join(F.broadcast(hot), F.expr(" AND ".join(matches)), "left")
         return joined.selectExpr(*map(quoted, side.columns), "coalesce(_slices, 1) AS _slices")
+
+
+class Summary:
+    """One stored row of aggregates, which can be put beside any rows without leaving Spark."""
+
+    def __init__(self, table: DataFrame, /, **aggregates: Sql) -> None:
+        self._lookup = Lookup.of(aggregate(table, [], _all="''", **aggregates), ["_all"])
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the aggregates to every row."""
+        # A plain constant would be folded away and leave the join without a key.
+        return self._lookup.join(derive(rows, _all=once("''")), "left").drop("_all")

@@ -9,9 +9,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from treeframe.functions.sql import Sql, aggregate, derive, listed, over, quoted
+from treeframe.operators.lookup import Lookup
 from treeframe.operators.staging import checkpointed
 from treeframe.session import Limit, shuffle_partitions
 
@@ -61,19 +61,19 @@ def chunked_sums(
     """`running_sums` for rows already cut into bounded, consecutive runs ordered by ``chunk``."""
     piece = [*keys, chunk]
     earlier = over(keys, chunk, "UNBOUNDED PRECEDING AND 1 PRECEDING")
+    # As one struct, since structs are equal even where their fields are null.
+    key = f"struct({listed(map(quoted, piece))})"
     # Only a chunk's first group can have begun earlier, so there is at most a row per chunk.
     carried = (
         aggregate(rows, piece, **{name: f"sum({amount})" for name, amount in amounts.items()})
         .selectExpr(
-            *(f"{quoted(name)} AS _piece_{index}" for index, name in enumerate(piece)),
+            f"{key} AS _piece",
             *(f"sum({name}) {earlier} AS _before_{name}" for name in amounts),
         )
         .dropna(subset=[f"_before_{name}" for name in amounts])
     )
-    same_piece = (f"{quoted(name)} <=> _piece_{index}" for index, name in enumerate(piece))
-    joined = _windowed_sums(rows, piece, order, amounts).join(
-        F.broadcast(carried), F.expr(" AND ".join(same_piece)), "left"
-    )
+    summed = derive(_windowed_sums(rows, piece, order, amounts), _piece=key)
+    joined = Lookup.of(carried, ["_piece"]).join(summed, "left", few_per_key=True)
     raised = {name: f"{name} + coalesce(_before_{name}, 0)" for name in amounts}
     return derive(joined, **raised).drop(*carried.columns)
 

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from treeframe.functions.sql import Sql, listed, quoted
 from treeframe.session import fresh_folder, shared_folder
+from treeframe.sources.folders import Folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+_ROW_BY_ROW_STEPS = frozenset({"Project", "Filter", "Generate", "Union"})
+
 
 def checkpointed(table: DataFrame) -> DataFrame:
     """Compute the table once and cut its lineage."""
@@ -25,11 +28,23 @@ def written(table: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     A checkpoint inherits the size estimate of its plan. Joins multiply such estimates, so in a
     loop the number of their digits doubles with each turn until planning stalls. Files have a real
-    size.
+    size. The new folder that holds them is released when the application ends.
     """
-    path = fresh_folder(table.sparkSession, "step")
+    spark = table.sparkSession
+    path = fresh_folder(spark, "step")
     table.write.parquet(path, partitionBy=partition_by)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    Folder(spark, path).release_on_exit()
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def rereadable(table: DataFrame) -> DataFrame:
+    """The table, stored first if reading it twice would repeat a join, a shuffle or Python code."""
+
+    def only_scans(step: Any) -> bool:
+        inputs = [step.children().apply(index) for index in range(step.children().size())]
+        return not inputs or step.nodeName() in _ROW_BY_ROW_STEPS and all(map(only_scans, inputs))
+
+    return table if only_scans(table._jdf.queryExecution().optimizedPlan()) else checkpointed(table)
 
 
 def measured(
