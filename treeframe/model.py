@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from treeframe.errors import SchemaError
-from treeframe.functions.categories import as_category
-from treeframe.functions.sql import derive, quoted
+from treeframe.functions.categories import MISSING
+from treeframe.functions.sql import derive, literal, quoted
 from treeframe.operators.domains import select_roles
 from treeframe.operators.examples import Examples, derive_examples, sift
 from treeframe.operators.growth import grow
@@ -26,9 +26,9 @@ from treeframe.sources.tables import save_table
 _RESERVED_NAMES = frozenset(
     """
     allowed attr_idx bad_idx branch branches cells child children class classes copies crowded
-    decision declared deeper depth draw features fields gain kind label margin n names node node_id
+    decision declared depth draw fates features fields gain kind label margin n names node node_id
     origin outcome parent_id path place position positions prediction record rejected score settled
-    sizes slot sound status top unsettled used valid value weight
+    sizes slot sound status top used valid value weight
     """.split()
 )
 
@@ -57,28 +57,33 @@ class Model:
         """The model that `save` wrote to ``path``."""
         nodes = spark.read.parquet(f"{path}/nodes")
         keys = tuple(nodes.columns[: nodes.columns.index("path")])
-        return cls(nodes, Schema.of(spark.read.parquet(f"{path}/domains")), keys)
+        domains = spark.read.parquet(f"{path}/domains")
+        schema = replace(Schema.of(domains), nulls_as_category="null_value" in domains.columns)
+        return cls(nodes, schema, keys)
 
     def save(self, path: str) -> Model:
-        """Write the tables ``domains`` and ``nodes`` to a new folder; the result reads them."""
+        """Write the tables ``domains`` and ``nodes`` to a new folder; the result reads them.
+
+        If null attributes stand for a category, the domains name it in a column ``null_value``.
+        """
         spark = self.nodes.sparkSession
+        domains = self.schema.domains(spark)
+        if self.schema.nulls_as_category:
+            domains = derive(domains, null_value=literal(MISSING))
         keys_first = dict.fromkeys([*self.keys, "path", *self.nodes.columns])
         nodes, _ = concurrently(
             spark,
             lambda: save_table(self.nodes.selectExpr(*map(quoted, keys_first)), f"{path}/nodes"),
-            lambda: save_table(self.schema.domains(spark), f"{path}/domains"),
+            lambda: save_table(domains, f"{path}/domains"),
         )
         return Model(nodes, self.schema, self.keys)
 
-    def predict(self, rows: DataFrame, nulls_as_category: bool = False) -> DataFrame:
-        """Add ``path``, ``outcome`` and ``prediction`` to every row.
+    def predict(self, rows: DataFrame, **names: str) -> DataFrame:
+        """Add ``path``, ``outcome`` and ``prediction`` to every row, reading it as training did.
 
-        ``nulls_as_category`` first reads the attributes as `fit_table` does, null as ``?``.
+        Other names for them can be given, as in ``outcome="walk"``. No column is ever overwritten.
         """
-        if nulls_as_category:
-            names = self.schema.attributes
-            rows = derive(rows, **{name: as_category(quoted(name)) for name in names})
-        return Predictor(self.nodes, self.schema, self.keys).predict(rows)
+        return Predictor(self.nodes, self.schema, self.keys).predict(rows, **names)
 
     def render(self) -> DataFrame:
         """The trees as numbered, indented lines."""
@@ -122,13 +127,13 @@ def fit_table(
 ) -> Model:
     """Learn from a typed table that declares nothing: domains are the values that occur.
 
-    Attributes are read as text with null as ``?``. Rows without a target are left out. Turning
-    off ``merge_equal_rows`` saves a shuffle on tables in which nearly all rows differ.
+    Attributes are read as text with null as ``?``, and the model reads them so when it predicts.
+    Rows without a target are left out. Turning off ``merge_equal_rows`` saves a shuffle on tables
+    in which nearly all rows differ.
     """
     _check_keys(by)
     rows = select_roles(table, attributes, target, by).where("label IS NOT NULL")
-    n = "count(*)" if merge_equal_rows else None
-    examples, schema = derive_examples(rows, attributes, by, n)
+    examples, schema = derive_examples(rows, attributes, by, merge_equal_rows)
     return Model.grow(examples, schema, by, rules)
 
 

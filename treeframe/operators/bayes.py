@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from treeframe.functions.entropy import TIE_TOLERANCE
-from treeframe.functions.sql import aggregate, derive, listed, literal, quoted, total
-from treeframe.operators.counts import candidates, class_counts, contingency, text_features
-from treeframe.operators.lookup import Lookup
-from treeframe.operators.staging import checkpointed
+from treeframe.functions.sql import aggregate, derive, quoted, total
+from treeframe.operators.counts import class_counts, contingency, text_features
+from treeframe.operators.lookup import Lookup, Summary
+from treeframe.operators.staging import checkpointed, measured, row_bytes
 
 
 def naive_bayes(
@@ -20,34 +19,42 @@ def naive_bayes(
     """The most probable class of each row, as ``prediction``, and its ``probability``.
 
     Both tables hold category columns. Counts are smoothed by adding one, so a value that training
-    never saw is no obstacle. Ties go to the greatest text.
+    never saw is no obstacle. Ties go to the greatest text. A row looks up each of its values and
+    is scored where it is; without training rows its answer is null.
     """
     counts = checkpointed(contingency(text_features(training, attributes, "label")))
-    class_sizes = dict(class_counts(counts.where("attr_idx = 0"), []).collect())
-    if not class_sizes:
-        return derive(rows.select(id_column), prediction="string(NULL)", probability="double(NULL)")
-
-    cell = ["attr_idx", "value"]
-    log_counts = listed(total("log1p(n)", f"label = {literal(label)}") for label in class_sizes)
-    widths = {f"width_{i}": f"count_if(attr_idx = {i})" for i in range(len(attributes))}
-    evidence = Lookup.of(aggregate(counts, cell, log_counts=f"array({log_counts})"), cell, **widths)
-    log_scores = []
-    for index, n in enumerate(class_sizes.values()):
-        base = math.log(n) - sum(math.log(n + evidence.measures[width]) for width in widths)
-        log_scores.append(f"{literal(base)} + {total(f'get(log_counts, {index})')}")
-    scored = aggregate(
-        evidence.join(candidates(text_features(rows, attributes, id_column)), "left"),
-        [id_column],
-        log_scores=f"array({listed(log_scores)})",
+    class_sizes = class_counts(counts.where("attr_idx = 0"), [])
+    classes = Summary(class_sizes, classes="sort_array(collect_list(struct(label, n)))")
+
+    # For each value, an array with a term for each class.
+    seen = aggregate(counts, ["attr_idx", "value"], seen="collect_list(struct(label, n))")
+    log_counts = """map_values(map_zip_with(map_from_entries(classes), map_from_entries(seen),
+                                            (label, size, n) -> log1p(coalesce(n, 0))))"""
+    measures = {}
+    for index in range(len(attributes)):
+        measures[f"values_{index}"] = f"count_if(attr_idx = {index})"
+        measures[f"bytes_{index}"] = total(row_bytes(["value", "terms"]), f"attr_idx = {index}")
+    evidence, found = measured(
+        classes.attach(seen).selectExpr("attr_idx", "value", f"{log_counts} AS terms"), **measures
     )
 
+    asked, log_score = text_features(rows, attributes, id_column), "ln(class.n)"
+    for index in range(len(attributes)):
+        own = evidence.where(f"attr_idx = {index}").selectExpr("value", f"terms AS terms_{index}")
+        lookup = Lookup(own, ["value"], found[f"bytes_{index}"])
+        asked = lookup.join(derive(asked, value=f"features[{index}]"), "left")
+        log_score += f" + coalesce(terms_{index}[at], 0) - ln(class.n + {found[f'values_{index}']})"
+
     # Odds are taken relative to the best class, so that many small factors cannot underflow.
-    weighed = scored.selectExpr(
+    weighed = classes.attach(asked).selectExpr(
         quoted(id_column),
-        "transform(log_scores, score -> exp(score - array_max(log_scores))) AS odds",
+        "classes.label AS labels",
+        f"transform(classes, (class, at) -> {log_score}) AS log_scores",
+        "array_repeat(array_max(log_scores), size(log_scores)) AS best_scores",
+        "zip_with(log_scores, best_scores, (own, best) -> exp(own - best)) AS odds",
         "aggregate(odds, 0D, (so_far, own) -> so_far + own) AS all_odds",
     )
-    options = f"zip_with({literal(list(class_sizes))}, odds, (label, own) -> struct(label, own))"
+    options = "zip_with(labels, odds, (label, own) -> struct(label, own))"
     tied = f"filter({options}, entry -> 1 - entry.own <= {TIE_TOLERANCE} * all_odds)"
     return derive(weighed, best=f"array_max({tied})").selectExpr(
         quoted(id_column), "best.label AS prediction", "best.own / all_odds AS probability"

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from treeframe.functions import paths
-from treeframe.functions.categories import position_in
 from treeframe.functions.entropy import commonest, entropy
 from treeframe.functions.sql import Sql, aggregate, derive, listed, literal, over, quoted, row_count
 from treeframe.operators.schema import AnySchema, Schema
@@ -48,10 +47,13 @@ def merge_counts(
     stored: DataFrame | None, batch: DataFrame, amounts: Sequence[str] = ("n",)
 ) -> DataFrame:
     """Add two tables cell by cell; every column but the ``amounts`` identifies the cell."""
-    if stored is None:
-        return batch
-    cell = [name for name in batch.columns if name not in amounts]
-    return aggregate(batch.unionByName(stored), cell, **{name: f"sum({name})" for name in amounts})
+    return batch if stored is None else sum_cells(batch.unionByName(stored), amounts)
+
+
+def sum_cells(counts: DataFrame, amounts: Sequence[str] = ("n",)) -> DataFrame:
+    """One row for each cell of a table in which cells may repeat."""
+    cell = [name for name in counts.columns if name not in amounts]
+    return aggregate(counts, cell, **{name: f"sum({name})" for name in amounts})
 
 
 def densify(groups: DataFrame, counts: DataFrame, by: Sequence[str], schema: Schema) -> DataFrame:
@@ -60,19 +62,17 @@ def densify(groups: DataFrame, counts: DataFrame, by: Sequence[str], schema: Sch
     Only the sparse counts are shuffled, one row per group and attribute. The zeros are generated
     after the join.
     """
-    classes = literal(schema.classes)
-    cell = f"bigint(value) * {len(schema.classes)} + class_idx"
+    cell = f"bigint(value) * {schema.n_classes} + class_idx"
     seen = aggregate(
-        derive(counts, class_idx=position_in(classes, "label")),
+        schema.with_declared_class(counts),
         [*by, "attr_idx"],
         seen=f"map_from_entries(collect_list(struct({cell}, n)))",
     )
-    grid = (
+    grid = schema.for_each_class(
         groups.select(*by)
         .selectExpr("*", f"posexplode({literal(schema.sizes[:-1])}) AS (attr_idx, size)")
         .join(seen, [*by, "attr_idx"], "left")
         .selectExpr("*", "explode(sequence(0, size - 1)) AS value")
-        .selectExpr("*", f"posexplode({classes}) AS (class_idx, label)")
     )
     filled = derive(grid, n=f"coalesce(try_element_at(seen, {cell}), 0)")
     return filled.select(*by, "attr_idx", "value", "label", "n")
@@ -84,7 +84,8 @@ def branch_totals(rows: DataFrame, by: Sequence[str], schema: AnySchema) -> Data
     sizes = aggregate(candidates(rows), [*attribute, "value"], n=f"sum({row_count(rows)})")
     seen = aggregate(sizes, attribute, seen="collect_list(struct(value, n))", n_rows="sum(n)")
     seen_first = "array_union(seen.value, sequence(0, sizes[attr_idx] - 1))"
-    branches = schema.attach(seen).selectExpr("*", f"posexplode({seen_first}) AS (slot, value_idx)")
+    attached = schema.attach(seen, few_per_key=True)
+    branches = attached.selectExpr("*", f"posexplode({seen_first}) AS (slot, value_idx)")
     return schema.decode(branches, "attr_idx", "value_idx", "value").selectExpr(
         *map(quoted, attribute),
         "value_idx",

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from treeframe.functions.entropy import commonest
 from treeframe.functions.sampling import times_resampled, uniform_draw
-from treeframe.functions.sql import aggregate, derive, listed, literal, quoted, total
-from treeframe.operators.examples import Examples, derive_examples
+from treeframe.functions.sql import derive, literal, once, quoted, total
+from treeframe.operators.ballots import with_ballots
+from treeframe.operators.examples import derive_examples
 from treeframe.operators.growth import grow
-from treeframe.operators.routing import Router
 from treeframe.operators.rules import GrowthRules
 from treeframe.operators.schema import Schema
 from treeframe.operators.staging import checkpointed, measured, written
@@ -25,7 +24,7 @@ LEAST_ERROR = 1e-10
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Trees in one node table, each with its ``vote_weight`` and a ``tree_no`` from 0.
+    """Trees in one stored node table, each with its ``vote_weight`` and a ``tree_no`` from 0.
 
     Empty leaves are left out, so a walk ends at the deepest node that had training rows.
     """
@@ -36,15 +35,18 @@ class Ensemble:
 
     def vote(self, rows: DataFrame, id_column: str) -> DataFrame:
         """Per row: the ``prediction`` with most ``votes``, and its ``vote_share``."""
-        router = Router(self.nodes, self.schema, ["tree_no"], ["vote_weight"])
-        asked = derive(self.schema.encode(rows), tree_no=f"explode({literal(range(self.n_trees))})")
-        ballots = derive(router.route(asked), choice="node.label")
-        return aggregate(
-            aggregate(ballots, [id_column, "choice"], votes="sum(node.vote_weight)"),
-            [id_column],
-            prediction=commonest("choice", "votes"),
-            votes="max(votes)",
-            vote_share="max(votes) / sum(votes)",
+        roots = self.nodes.where("depth = 0").select("tree_no", "vote_weight")
+        says = literal([say for _, say in sorted(roots.collect())])
+        asked = with_ballots(self.schema.encode(rows), self.nodes, self.schema, self.n_trees)
+        added = "0D, (so_far, say) -> so_far + say"
+        backing = f"zip_with(ballots, {says}, (ballot, say) -> if(ballot <=> choice, say, 0D))"
+        tally = f"struct(aggregate({backing}, {added}) AS votes, choice AS label)"
+        best = f"array_max(transform(array_distinct(ballots), choice -> {tally}))"
+        return derive(asked, best=best).selectExpr(
+            quoted(id_column),
+            "best.label AS prediction",
+            "best.votes",
+            f"best.votes / aggregate({says}, {added}) AS vote_share",
         )
 
 
@@ -53,36 +55,39 @@ def grow_forest(
 ) -> Ensemble:
     """Grow trees side by side, each on its own resample of the category rows (Breiman 2001).
 
-    A resample is a count per row, drawn from the row's id and summed while equal rows are
-    merged, so the input is read once and never copied.
+    A resample is a count per row and tree, drawn from the row's id whenever it is needed, so the
+    rows are stored only once.
     """
-    draws = {
-        f"_draw_{tree_no}": uniform_draw(rules.seed, str(tree_no), quoted(id_column))
-        for tree_no in range(n_trees)
-    }
-    counts = listed(f"sum({times_resampled(draw)})" for draw in draws)
-    merged, schema = derive_examples(derive(rows, **draws), attributes, n=f"array({counts})")
-    resamples = merged.rows.selectExpr("features", "label", "posexplode(n) AS (tree_no, n)")
-    nodes = grow(Examples(resamples.where("n > 0"), merged.cells * n_trees), ["tree_no"], rules)
-    return Ensemble(derive(nodes, vote_weight="1D"), schema, n_trees)
+    examples, schema = derive_examples(rows, attributes, [id_column], merge=False)
+    per_tree = examples.for_each("tree_no", literal(range(n_trees)), n_trees)
+    draw = once(uniform_draw(rules.seed, "tree_no", quoted(id_column)))
+    resamples = derive(derive(per_tree.rows, _draw=draw), n=f"bigint({times_resampled('_draw')})")
+    drawn = resamples.where("n > 0").select("tree_no", "features", "label", "n")
+    nodes = grow(replace(per_tree, rows=drawn), ["tree_no"], rules)
+    return Ensemble(checkpointed(derive(nodes, vote_weight="1D")), schema, n_trees)
 
 
 def boost(
-    rows: DataFrame, attributes: Sequence[str], max_trees: int, rules: GrowthRules
+    rows: DataFrame,
+    attributes: Sequence[str],
+    max_trees: int,
+    rules: GrowthRules,
+    merge_equal_rows: bool = True,
 ) -> Ensemble:
     """Grow trees in turn, each stressing the category rows that those before got wrong.
 
     Weights follow SAMME (Zhu et al. 2009). Boosting ends early at a tree that makes no errors or
-    does no better than guessing.
+    does no better than guessing. The examples are stored once: a row's weight is an expression of
+    what the earlier trees say about it.
     """
-    merged, schema = derive_examples(rows, attributes)
-    weighted = derive(merged.rows, weight="double(n)")
-    rivals = max(schema.sizes[-1] - 1, 1)
+    examples, schema = derive_examples(rows, attributes, merge=merge_equal_rows)
+    weighted = derive(examples.rows, weight="double(n)")
+    rivals = max(schema.n_classes - 1, 1)
     is_leaf = "kind = 'leaf'"
     error_rate = f"try_divide({total('weight - label_weight', is_leaf)}, max(weight))"
-    trees = []
+    trees, factors = [], []
     while True:
-        grown = grow(Examples(weighted, merged.cells), rules=rules)
+        grown = grow(replace(examples, rows=weighted), rules=rules)
         nodes, found = measured(grown, written, error=error_rate)
         error = max(found["error"] or 0.0, LEAST_ERROR)
         # Nine digits, so that the order of floating-point sums cannot change a vote.
@@ -97,7 +102,8 @@ def boost(
         # Raise the weight of the errors, keeping the total weight as it is.
         stress = math.exp(vote_weight)
         scale = 1 / (1 - error + error * stress)
-        factors = {"if_right": literal(scale), "if_wrong": literal(scale * stress)}
-        routed = Router(derive(nodes, **factors), schema, carry=list(factors)).route(weighted)
-        weight = "weight * if(node.label = label, node.if_right, node.if_wrong)"
-        weighted = checkpointed(derive(routed, weight=weight).drop("node"))
+        factors.append([scale, scale * stress])
+        own = f"zip_with(ballots, {literal(factors)}, (ballot, pair) -> pair[int(ballot <> label)])"
+        weight = f"aggregate({own}, double(n), (so_far, factor) -> so_far * factor)"
+        judged = with_ballots(examples.rows, reduce(DataFrame.union, trees), schema, len(trees))
+        weighted = derive(judged, weight=weight).drop("ballots")

@@ -34,10 +34,10 @@ def confusion(routed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return aggregate(answered, [*by, "actual", "predicted"], n=f"sum({row_count(routed)})")
 
 
-def class_metrics(matrix: DataFrame, classes: Sequence[str]) -> DataFrame:
+def class_metrics(matrix: DataFrame, schema: Schema) -> DataFrame:
     """Precision, recall and F1 of every class from a `confusion` matrix, null where undefined."""
     involved = "explode(array_distinct(array(actual, coalesce(predicted, actual))))"
-    every_class = derive(one_row(matrix.sparkSession), label=f"explode({literal(classes)})")
+    every_class = schema.for_each_class(one_row(matrix.sparkSession)).select("label")
     tallies = aggregate(
         derive(matrix, label=involved).unionByName(every_class, allowMissingColumns=True),
         ["label"],

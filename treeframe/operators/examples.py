@@ -9,43 +9,51 @@ the product of its domains.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from treeframe.functions.sql import Sql, aggregate, derive, listed, quoted, row_count, total
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.schema import Schema
-from treeframe.operators.staging import measured
+from treeframe.operators.staging import checkpointed, measured
 
 # Aggregate: the attribute values in a group of examples, which is the measure of its work.
 CELLS: Sql = total("array_size(features)")
+_EXTENT = {
+    "cells": CELLS,
+    "node_cells": f"""least({CELLS}, approx_count_distinct(label, 0.1)
+                      * max(array_size(features)) * (max(array_max(features)) + 1))""",
+}
 
 
 @dataclass(frozen=True)
 class Examples:
     """An example table that is cheap to read again, and its number of ``cells``.
 
-    For the examples of several trees an upper bound will do.
+    For the examples of several trees an upper bound will do. ``node_cells`` is about the most
+    cells that the count table of one node can have.
     """
 
     rows: DataFrame
     cells: int
+    node_cells: int
 
     @classmethod
     def store(cls, rows: DataFrame) -> Examples:
         """Checkpoint and measure an example table."""
-        stored, found = measured(rows, cells=CELLS)
-        return cls(stored, found["cells"])
+        stored, found = measured(rows, **_EXTENT)
+        return cls(stored, **found)
 
     @classmethod
     def of(cls, stored: DataFrame) -> Examples:
         """Measure an example table that is already stored."""
-        return cls(stored, stored.selectExpr(CELLS).first()[0])
+        return cls(stored, *stored.selectExpr(*_EXTENT.values()).first())
 
     def for_each(self, key: str, values: Sql, at_most: int) -> Examples:
         """Each example under every value of an array, for trees that share their examples."""
-        return Examples(derive(self.rows, **{key: f"explode({values})"}), self.cells * at_most)
+        repeated = derive(self.rows, **{key: f"explode({values})"})
+        return replace(self, rows=repeated, cells=self.cells * at_most)
 
 
 @dataclass(frozen=True)
@@ -78,37 +86,32 @@ def sift(checked: DataFrame, keys: Sequence[str] = (), evidence: Sequence[str] =
     )
     stored, found = measured(
         aggregate(parted, [*keys, "features", "label", "rejected"], n="count(*)"),
-        cells=CELLS,
         n_rejected=total("n", "rejected IS NOT NULL"),
+        **_EXTENT,
     )
-    rejected = stored.where("rejected IS NOT NULL")
+    rejected, n_rejected = stored.where("rejected IS NOT NULL"), found.pop("n_rejected")
     return Sifted(
-        Examples(stored.where("rejected IS NULL").drop("rejected"), found["cells"]),
+        Examples(stored.where("rejected IS NULL").drop("rejected"), **found),
         rejected.selectExpr(*map(quoted, keys), "rejected.*", "n AS copies"),
-        found["n_rejected"],
+        n_rejected,
     )
 
 
 def derive_examples(
-    rows: DataFrame,
-    attributes: Sequence[str],
-    keys: Sequence[str] = (),
-    n: Sql | None = "count(*)",
+    rows: DataFrame, attributes: Sequence[str], keys: Sequence[str] = (), merge: bool = True
 ) -> tuple[Examples, Schema]:
-    """The examples and the derived schema of labelled category rows, in one scan.
+    """The examples and the derived schema of labelled category rows, which are encoded once.
 
-    ``n`` is the aggregate to take of equal rows. None leaves them unmerged, which saves a shuffle
-    where there are so many attributes that hardly any rows are equal.
+    With ``merge``, equal rows are merged first, in the only scan of the input. Without, the input
+    is scanned twice but never shuffled, which is cheaper where hardly any rows are equal.
     """
-    columns = [*keys, *attributes, "label"]
-    if n is None:
-        merged = rows.selectExpr(*map(quoted, columns), "1L AS _n")
+    if merge:
+        rows = checkpointed(aggregate(rows, [*keys, *attributes, "label"], _n="count(*)"))
     else:
-        merged = aggregate(rows, columns, _n=n)
-    stored, found = measured(merged, size="count(*)")
-    schema = Schema.derive(stored, attributes)
-    encoded = schema.encode(stored).selectExpr(*map(quoted, keys), "features", "label", "_n AS n")
-    return Examples(encoded, found["size"] * len(attributes)), schema
+        rows = derive(rows, _n="1L")
+    schema = replace(Schema.derive(rows, attributes), nulls_as_category=True)
+    encoded = schema.encode(rows).selectExpr(*map(quoted, keys), "features", "label", "_n AS n")
+    return Examples.store(encoded), schema
 
 
 def balance_classes(examples: Examples, keys: Sequence[str] = ()) -> Examples:
@@ -116,4 +119,4 @@ def balance_classes(examples: Examples, keys: Sequence[str] = ()) -> Examples:
     group = [*keys, "label"]
     totals = Lookup.of(aggregate(examples.rows, group, _n_class="sum(n)"), group)
     weighted = derive(totals.join(examples.rows), weight="n / _n_class").drop("_n_class")
-    return Examples(weighted, examples.cells)
+    return replace(examples, rows=weighted)

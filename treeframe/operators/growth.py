@@ -4,34 +4,36 @@ The work is divided as in PLANET (Panda et al. 2009). A *crowded* node, one with
 than a task should hold, is decided from a count table, and all crowded nodes of a level share
 one scan that shuffles only counts. When none is left, one shuffle takes each example to its node
 and the remaining subtrees are finished side by side. A tree that holds a third of the data is
-therefore spread over the cluster like any other.
+therefore spread over the cluster like any other, and the top of a lone tree is always decided by
+aggregation, however few its examples are.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeframe.functions import paths
-from treeframe.functions.sql import aggregate, constant, derive, once, one_row, quoted
+from treeframe.functions.sql import aggregate, constant, derive, once, one_row, quoted, total
 from treeframe.operators.counts import contingency
 from treeframe.operators.examples import CELLS, Examples
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.rules import FULL_GROWTH, GrowthRules
-from treeframe.operators.splits import USED_BELOW, decide, descend
-from treeframe.operators.staging import checkpointed, written
+from treeframe.operators.splits import EDGE_ATTR, decide, descend
+from treeframe.operators.staging import written
 from treeframe.operators.subtrees import finish_subtrees
 from treeframe.operators.trees import with_empty_roots
 from treeframe.session import Limit
 
-# A task gets through this many cells in less time than it takes to schedule a counting pass.
-QUICK_CELLS = 1_000_000
-# Examples are stored afresh once this many joins have been stacked on them.
-JOINS_PER_CHECKPOINT = 4
+# The examples of crowded nodes are stored apart from the others once a pass would read this many
+# times their size, or replay this many broadcast joins.
+IDLE_FACTOR = 3
+JOINS_PER_STAGING = 3
 
 _GROWN_COLUMNS = (
     "path",
@@ -66,15 +68,15 @@ def grow(
     keyed = examples.rows.dropna(subset=list(keys)) if keys else examples.rows
     spark = keyed.sparkSession
     used = "used" if "used" in keyed.columns else _NONE_USED
-    rows, levels = derive(keyed, path=_ROOT_PATH, used=used), []
-    limit = _task_cells(spark, examples.cells)
-    if examples.cells > limit:
-        levels, rows = _split_crowded(rows, keys, rules, limit)
+    rows = derive(keyed, path=_ROOT_PATH, used=used)
+    levels, for_tasks = _split_crowded(replace(examples, rows=rows), keys, rules)
+    parts = [_with_settled_leaves(reduce(DataFrame.union, levels))] if levels else []
+    if for_tasks is not None:
+        parts.append(finish_subtrees(for_tasks, keys, rules))
 
     columns = [*map(quoted, keys), *_GROWN_COLUMNS]
     if "weight" in keyed.columns:
         columns += ["weight", "label_weight"]
-    parts = (*levels, finish_subtrees(rows, keys, rules))
     nodes = reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
     if wanted is not None:
         grown = keyed.select(*keys).distinct()
@@ -85,88 +87,101 @@ def grow(
 
 
 def _task_cells(spark: SparkSession, cells: int) -> int:
-    """The most cells one task may get: its fair share, within what memory allows."""
-    fair_share = cells // spark.sparkContext.defaultParallelism
-    return min(max(fair_share, QUICK_CELLS), Limit.TASK_CELLS.of(spark))
+    """The most cells one task may get: its fair share, within what memory allows, and never all."""
+    fair_share = cells // max(spark.sparkContext.defaultParallelism, 2)
+    return min(fair_share, Limit.TASK_CELLS.of(spark))
 
 
 def _split_crowded(
-    rows: DataFrame, keys: Sequence[str], rules: GrowthRules, limit: int
-) -> tuple[list[DataFrame], DataFrame]:
-    """Decide crowded nodes level by level; return them, and the rows at the nodes below."""
-    node = [*keys, "path"]
-    frontier, rows = _crowded_roots(rows, keys, limit)
-    columns = rows.columns
-    levels, stacked_joins = [], 0
-    while frontier is not None:
-        counts = contingency(rows.where("crowded"), node, cells=CELLS)
-        decisions = _part_children(decide(frontier, counts, keys, rules), rules, limit)
-        decided = Lookup.of(decisions, node, written, go_on="bool_or(size(deeper) > 0)")
-        levels += [decided.table, _settled_leaves(decided.table)]
-
-        moves = decided.narrowed("split_attr_idx", "deeper", "unsettled")
-        moved = descend(moves.join(rows, "left"))
-        needed = moved.where("crowded IS NOT TRUE OR array_contains(unsettled, position)")
-        rows = derive(needed, crowded="array_contains(deeper, position)").select(*columns)
-        if not decided.measures["go_on"]:
-            break
-        stacked_joins += 1
-        if stacked_joins == JOINS_PER_CHECKPOINT or not decided.fits_broadcast:
-            rows, stacked_joins = checkpointed(rows), 0
-        branches = derive(decided.table, position="explode(deeper)")
-        frontier = derive(branches, path=paths.child("path", "position"), used=USED_BELOW)
-    return levels, rows
-
-
-def _part_children(decided: DataFrame, rules: GrowthRules, limit: int) -> DataFrame:
-    """Part each split's children into ``settled`` leaves and the ``unsettled`` branches.
-
-    ``deeper`` lists the unsettled ones that are still crowded.
+    examples: Examples, keys: Sequence[str], rules: GrowthRules
+) -> tuple[list[DataFrame], DataFrame | None]:
+    """Decide crowded nodes level by level; return them, and any rows at open nodes below."""
+    spark, node = examples.rows.sparkSession, [*keys, "path"]
+    limit = _task_cells(spark, examples.cells)
+    rows, crowded_cells = _mark_crowded_roots(examples, keys, limit)
+    columns, needs_tasks = rows.columns, bool(keys) or not crowded_cells
+    levels, set_aside, scanned_cells, stacked_joins = [], [], examples.cells, 0
+    while crowded_cells:
+        mostly_idle = scanned_cells > max(IDLE_FACTOR * crowded_cells, Limit.GROUP_ROWS.of(spark))
+        if mostly_idle or stacked_joins >= JOINS_PER_STAGING:
+            staged = written(rows, partition_by="crowded")
+            set_aside.append(staged.where("NOT crowded"))
+            rows, scanned_cells, stacked_joins = staged.where("crowded"), crowded_cells, 0
+
+        placed = derive(rows.where("crowded"), edge_attr_idx=EDGE_ATTR)
+        counts = contingency(placed, [*node, "edge_attr_idx"], cells=CELLS)
+        decisions = decide(None, counts, keys, rules, node_cells=examples.node_cells)
+        decided = Lookup.of(
+            _with_fates(decisions, rules, limit),
+            node,
+            crowded_cells=total("crowded_cells"),
+            needs_tasks="bool_or(array_contains(fates, false))",
+        )
+        levels.append(decided.table)
+        crowded_cells = decided.measures["crowded_cells"]
+        needs_tasks = needs_tasks or decided.measures["needs_tasks"]
+
+        moved = descend(decided.narrowed("split_attr_idx", "fates").join(rows, "left"))
+        fated = derive(moved, crowded="if(crowded, get(fates, position), false)")
+        rows = fated.select(*columns).where("crowded IS NOT NULL")
+        stacked_joins += 1 if decided.fits_broadcast else JOINS_PER_STAGING
+    return levels, reduce(DataFrame.unionByName, set_aside, rows) if needs_tasks else None
+
+
+def _with_fates(decided: DataFrame, rules: GrowthRules, limit: int) -> DataFrame:
+    """Say what becomes of each split's children.
+
+    ``settled`` are those that the counts already show to be leaves, which saves them a pass.
+    ``fates`` has, at the position of each other child, whether it is still crowded.
     """
 
     def may_split(child: Column) -> Column:
-        return (child["n_classes"] > 1) & rules.allows(F.col("depth") + 1, child["n"], math.inf)
+        allowed = rules.allows(F.col("depth") + 1, child["n"], math.inf)
+        return child.withField("open", (child["n_classes"] > 1) & ~F.col("last_attr") & allowed)
 
-    parts = {
-        "settled": F.filter("children", lambda child: ~may_split(child)),
-        "unsettled": F.filter("children", may_split),
-    }
+    fate = f"if(child.open, child.cells > {limit}, NULL)"
+    # No row asks for a position that has no child, so the next child's fate may fill it.
+    positions = "child.value - coalesce(get(children, slot - 1).value, -1)"
     return derive(
-        decided.withColumns(parts),
+        decided.withColumn("children", F.transform("children", may_split)),
         branches="children.value",
-        deeper=f"filter(unsettled, child -> child.cells > {limit}).value",
-        unsettled="unsettled.value",
+        settled="filter(children, child -> NOT child.open)",
+        fates=f"flatten(transform(children, (child, slot) -> array_repeat({fate}, {positions})))",
+        crowded_cells=f"aggregate(children, 0L, (sum, child) -> sum + if({fate}, child.cells, 0))",
     ).drop("children")
 
 
-def _settled_leaves(decided: DataFrame) -> DataFrame:
-    """The children whose parent's counts show them to be leaves, which saves them a pass."""
+def _with_settled_leaves(decided: DataFrame) -> DataFrame:
+    of_leaf = {
+        "path": paths.child("path", "child.value"),
+        "depth": "depth + 1",
+        "kind": "'leaf'",
+        "edge_attr_idx": "split_attr_idx",
+        "split_attr_idx": "NULL",
+        "branches": "NULL",
+        "gain": "NULL",
+        "n": "child.n",
+        "weight": "child.weight",
+        "label": "child.top.label",
+        "n_label": "child.top.n",
+        "label_weight": "child.top.weight",
+    }
+    # The null child stands for the decided node itself.
     return derive(
-        derive(decided, child="explode(settled)"),
-        path=paths.child("path", "child.value"),
-        depth="depth + 1",
-        kind="'leaf'",
-        edge_attr_idx="split_attr_idx",
-        split_attr_idx="NULL",
-        branches="NULL",
-        gain="NULL",
-        n="child.n",
-        weight="child.weight",
-        label="child.top.label",
-        n_label="child.top.n",
-        label_weight="child.top.weight",
+        derive(decided, child="explode(concat(array(NULL), coalesce(settled, array())))"),
+        **{name: f"if(child IS NULL, {name}, {value})" for name, value in of_leaf.items()},
     )
 
 
-def _crowded_roots(
-    rows: DataFrame, keys: Sequence[str], limit: int
-) -> tuple[DataFrame | None, DataFrame]:
-    """The roots with more than ``limit`` cells, if any, and the rows with theirs ``crowded``."""
+def _mark_crowded_roots(
+    examples: Examples, keys: Sequence[str], limit: int
+) -> tuple[DataFrame, int]:
+    """The rows, ``crowded`` if their root has more than ``limit`` cells, and those roots' cells."""
     if not keys:
-        root = one_row(rows.sparkSession)
-        return derive(root, path=_ROOT_PATH, used=_NONE_USED), derive(rows, crowded="true")
-    sizes = aggregate(rows, [*keys, "path", "used"], crowded=f"{CELLS} > {limit}")
-    roots = Lookup.of(sizes.where("crowded"), keys)
+        return derive(examples.rows, crowded="true"), examples.cells
+    sizes = aggregate(examples.rows, keys, cells=CELLS)
+    roots = Lookup.of(sizes.where(f"cells > {limit}"), keys, crowded_cells=total("cells"))
     if not roots.size_bytes:
-        return None, rows
-    return roots.table, roots.narrowed("crowded").join(rows, "left")
+        return examples.rows, 0
+    marked = derive(roots.join(examples.rows, "left"), crowded="cells IS NOT NULL")
+    return marked.drop("cells"), roots.measures["crowded_cells"]

@@ -6,13 +6,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from treeframe.errors import SchemaError
 from treeframe.functions.sql import derive, listed, literal, quoted
+from treeframe.operators import routing
 from treeframe.operators.counts import class_counts_along_paths, class_maps
 from treeframe.operators.lookup import Lookup
-from treeframe.operators.routing import Router, leaf_label, outcome
+from treeframe.operators.routing import Router
 from treeframe.operators.schema import Schema
 from treeframe.operators.trees import with_fallback
 
+_WORKING_COLUMNS = "_block _features _node _nodes _position _slice _slices _value _walker".split()
+
 
 class Predictor:
     """Trees packed once, to label any number of tables or streams of attribute columns."""
@@ -22,15 +26,28 @@ class Predictor:
         self._keys = keys
         self._router = Router(nodes, schema, keys)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(
+        self,
+        rows: DataFrame,
+        *,
+        path: str = "path",
+        outcome: str = "outcome",
+        prediction: str = "prediction",
+    ) -> DataFrame:
         """Keep every row, adding the ``path`` and ``outcome`` of its walk and its ``prediction``.
 
         The prediction is null unless the row reaches a leaf that has a label. Values that the
-        walk does not test may be null or undeclared.
+        walk does not test may be null or undeclared. The arguments name the new columns; a name
+        that the rows already have raises `SchemaError`.
         """
+        _refuse_clashes(rows, [path, outcome, prediction])
         routed = self._router.route(self.schema.encode(rows, "_features"), "_node", "_features")
-        answer = {"outcome": outcome("_node"), "prediction": leaf_label("_node")}
-        return derive(routed, path="_node.path", **answer).drop("_features", "_node")
+        return routed.selectExpr(
+            *map(quoted, rows.columns),
+            f"_node.path AS {quoted(path)}",
+            f"{routing.outcome('_node')} AS {quoted(outcome)}",
+            f"{routing.leaf_label('_node')} AS {quoted(prediction)}",
+        )
 
     def probabilities(self, rows: DataFrame, examples: DataFrame) -> DataFrame:
         """A row per class for each of ``rows``, which have the ``path`` that `predict` gave them.
@@ -40,15 +57,11 @@ class Predictor:
         """
         node = [*self._keys, "path"]
         counts = class_counts_along_paths(self._router.paths(examples), self._keys)
-        classes = self.schema.classes
-        per_class = derive(
-            Lookup.of(class_maps(counts, node), node).join(rows, "left"),
-            label=f"explode({literal(classes)})",
-            support="coalesce(n_reaching, 0)",
-        )
+        counted = Lookup.of(class_maps(counts, node), node).join(rows, "left")
+        per_class = derive(self.schema.for_each_class(counted), support="coalesce(n_reaching, 0)")
         of_class = "coalesce(try_element_at(n_by_class, label), 0)"
-        smoothed = derive(per_class, probability=f"({of_class} + 1) / (support + {len(classes)})")
-        return smoothed.drop("n_reaching", "n_by_class")
+        share = f"({of_class} + 1) / (support + {self.schema.n_classes})"
+        return derive(per_class, probability=share).drop("n_reaching", "n_by_class", "class_idx")
 
 
 def predict_with_fallback(
@@ -57,8 +70,10 @@ def predict_with_fallback(
     """Answer each row from the deepest labelled node it reaches, in the first source with one.
 
     ``sources`` maps a name to a node table and its keys, in order of preference. Adds ``source``,
-    ``path`` and ``prediction``, all null if no source has an answer.
+    ``path`` and ``prediction``, all null if no source has an answer. Rows that already have such a
+    column raise `SchemaError`.
     """
+    _refuse_clashes(rows, ["source", "path", "prediction"])
     routed = schema.encode(rows, "_features")
     answers = {}
     for index, (source, (nodes, keys)) in enumerate(sources.items()):
@@ -73,3 +88,11 @@ def predict_with_fallback(
         f"{first_answer}.path AS path",
         f"{first_answer}.label AS prediction",
     )
+
+
+def _refuse_clashes(rows: DataFrame, added: Sequence[str]) -> None:
+    taken = {name.lower() for name in rows.columns}
+    for name in (*added, *_WORKING_COLUMNS):
+        if name.lower() in taken:
+            raise SchemaError(f"Prediction would overwrite the column {name!r}; rename one of them")
+        taken.add(name.lower())

@@ -6,7 +6,7 @@ Unless stated otherwise, ``rows`` have a non-null text column per attribute and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations, combinations_with_replacement, cycle
 
 from pyspark.sql import DataFrame
@@ -24,18 +24,21 @@ from treeframe.functions.sql import (
     literal,
     over,
     quoted,
-    total,
 )
 from treeframe.operators.counts import class_counts, contingency, text_features
-from treeframe.operators.examples import collapse
+from treeframe.operators.lookup import Lookup
 from treeframe.operators.ordering import running_sums
 from treeframe.operators.splits import scores
 from treeframe.operators.staging import checkpointed, measured
 
 
 def attribute_scores(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """`treeframe.operators.splits.scores` over all rows, with each attribute's name as ``attr``."""
-    scored = scores(contingency(text_features(rows, attributes, "label")))
+    """`treeframe.operators.splits.scores` over all rows, with each attribute's name as ``attr``.
+
+    Every attribute gets a row; without any rows its scores are zero.
+    """
+    counts = contingency(text_features(rows, attributes, "label"))
+    scored = scores(_with_blank_cells(counts, zip(range(len(attributes))), "attr_idx: int"))
     return derive(scored, attr=name_at(attributes))
 
 
@@ -67,7 +70,10 @@ def pair_gains(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
         "interaction": f"gain - {of_both_alone('gain')}",
         "mutual_info": f"{of_both_alone('split_info')} - split_info",
     }
-    pairs = derive(scores(_pair_counts(rows, attributes), ["partner_idx"]), **measures)
+    every_pair = combinations_with_replacement(range(len(attributes)), 2)
+    counts = _pair_counts(rows, attributes)
+    counts = _with_blank_cells(counts, every_pair, "attr_idx: int, partner_idx: int")
+    pairs = derive(scores(counts, ["partner_idx"]), **measures)
     return derive(pairs.where("attr_idx < partner_idx"), **denoised(*measures)).selectExpr(
         f"{name_at(attributes)} AS attr_a",
         f"{name_at(attributes, 'partner_idx')} AS attr_b",
@@ -81,12 +87,13 @@ def select_forward(rows: DataFrame, attributes: Sequence[str], steps: int) -> Da
     Returns a row per ``step`` with the ``attr`` added, the ``cond_entropy`` then left and the
     ``n_groups`` of values that occur. Each step scores all remaining attributes in one scan.
     """
-    examples = collapse(text_features(rows, attributes, "label"))
+    merged = class_counts(text_features(rows, attributes, "label"), ["features"])
+    examples, measures = measured(merged, size="count(*)")
     chosen, found = [], []
-    while examples.cells and len(chosen) < min(steps, len(attributes)):
+    while measures["size"] and len(chosen) < min(steps, len(attributes)):
         fixed = {f"chosen_{index}": f"features[{index}]" for index in chosen}
         counts = contingency(
-            derive(examples.rows, used=constant(chosen, "array<int>"), **fixed), list(fixed)
+            derive(examples, used=constant(chosen, "array<int>"), **fixed), list(fixed)
         )
         bits = f"{xlog2('sum(n)')} - sum({xlog2('n')})"
         groups = aggregate(counts, [*fixed, "attr_idx", "value"], n="sum(n)", bits=bits)
@@ -111,36 +118,35 @@ def cut_points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     long = rows.selectExpr("label", f"posexplode(array({readings})) AS (attr_idx, cut)")
     value = ["attr_idx", "cut"]
     cells, found = measured(class_counts(long.where("cut IS NOT NULL"), value), size="count(*)")
-    # For each class, its rows with a reading in each column.
-    class_sizes: dict[str, list[int]] = {}
-    for attr_idx, label, n in class_counts(cells, ["attr_idx"]).collect():
-        class_sizes.setdefault(label, [0] * len(columns))[attr_idx] = n
-    if not class_sizes:
-        result = "attr: string, cut: double, n_low: bigint, n_high: bigint, gain: double"
-        return constant_table(rows.sparkSession, [], result)
-
-    low = [f"class_{index}" for index in range(len(class_sizes))]
-    whole = [f"{constant(sizes, 'array<bigint>')}[attr_idx]" for sizes in class_sizes.values()]
-    high = [f"({everything} - {below})" for everything, below in zip(whole, low)]
-    of_class = (total("n", f"label = {literal(label)}") for label in class_sizes)
-    per_value = aggregate(cells, value, **dict(zip(low, of_class)))
-    sides = running_sums(per_value, ["attr_idx"], ["cut"], dict(zip(low, low)), found["size"])
-    gained = f"{_entropy_mass(whole)} - {_entropy_mass(low)} - {_entropy_mass(high)}"
+    of_class = ["attr_idx", "label"]
+    totals = Lookup.of(aggregate(cells, of_class, n_class="sum(n)"), of_class)
+    # Moving a cell's rows below the cut changes only its own class's part of the two entropies.
+    # So running sums of these changes score every cut, whatever the number of classes.
+    passed = running_sums(totals.join(cells), of_class, ["cut"], {"low": "n"}, found["size"])
+    change = f"{_side_bits('low', 'n_class')} - {_side_bits('low - n', 'n_class')}"
+    steps = aggregate(passed, value, n="sum(n)", change=f"sum({change})")
+    amounts = {"n_low": "n", "bits": "change"}
+    sides = running_sums(steps, ["attr_idx"], ["cut"], amounts, found["size"])
+    # Both broadcasts have one row per column.
+    sizes = F.broadcast(aggregate(totals.table, ["attr_idx"], n_all="sum(n_class)"))
+    gain = f"({xlog2('n_all')} - {_side_bits('n_low', 'n_all')} + bits) / n_all"
     cuts = checkpointed(
-        sides.selectExpr(
-            *value,
-            f"{_sum(low)} AS n_low",
-            f"{_sum(high)} AS n_high",
-            f"({gained}) / {_sum(whole)} AS gain",
-        ).where("n_high > 0")
+        sides.join(sizes, "attr_idx")
+        .selectExpr(*value, "n_low", "n_all - n_low AS n_high", f"{gain} AS gain")
+        .where("n_high > 0")
     )
-    # One row per column.
     tops = F.broadcast(aggregate(cuts, ["attr_idx"], top="max(gain)"))
     leaders = cuts.join(tops, "attr_idx").where(f"gain >= top - {TIE_TOLERANCE}")
     best = aggregate(leaders, ["attr_idx"], best="min(struct(cut, n_low, n_high, gain))")
     return derive(best.selectExpr(f"{name_at(columns)} AS attr", "best.*"), **denoised("gain"))
 
 
+def _with_blank_cells(counts: DataFrame, groups: Iterable[Sequence], columns: str) -> DataFrame:
+    """Add a cell of no rows to each group, so that it is scored even if it has no others."""
+    blank = derive(constant_table(counts.sparkSession, groups, columns), n="0L")
+    return counts.unionByName(blank, allowMissingColumns=True)
+
+
 def _with_rank(scored: DataFrame, by: Sequence[str], loss: Sql, name: str) -> DataFrame:
     rank = f"1 + size(filter(_losses, other -> {loss} - other > {TIE_TOLERANCE}))"
     compared = derive(scored, _losses=f"collect_list({loss}) {over(by)}")
@@ -184,9 +190,5 @@ def _pair_counts(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
     return class_counts(cells, ["attr_idx", "partner_idx", "value"])
 
 
-def _sum(amounts: Sequence[Sql]) -> Sql:
-    return f"({' + '.join(amounts)})"
-
-
-def _entropy_mass(class_sizes: Sequence[Sql]) -> Sql:
-    return f"({xlog2(_sum(class_sizes))} - {_sum([xlog2(size) for size in class_sizes])})"
+def _side_bits(low: Sql, whole: Sql) -> Sql:
+    return f"({xlog2(low)} + {xlog2(f'{whole} - ({low})')})"

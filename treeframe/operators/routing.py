@@ -5,24 +5,25 @@ trees outgrow a broadcast. Instead the trees are packed into *blocks*, arrays th
 subtree of as many levels as the domains prove to fit, and a row crosses a block by array lookups
 in generated code. Most trees are a single block, so a walk is a single join.
 
-Generated code reads a block in place. Rows with more columns than ``spark.sql.codegen.maxFields``
-fall out of it and copy their block, so route very wide rows by id or raise that setting.
+Generated code reads a block in place, whereas a row with more fields than
+``spark.sql.codegen.maxFields`` would copy it. Such rows cross with their columns bundled.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from treeframe.errors import MalformedTreeError
 from treeframe.functions import paths
 from treeframe.functions.categories import position_in
-from treeframe.functions.sql import Sql, aggregate, derive, listed, once, over, total
+from treeframe.functions.sql import Sql, aggregate, derive, listed, once, over, quoted, total
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.schema import Schema
+from treeframe.operators.staging import row_bytes
 
 _IS_TOP: Sql = "_block = ''"
 
@@ -43,6 +44,7 @@ class Router:
         keys: Sequence[str] = (),
         carry: Sequence[str] = (),
     ) -> None:
+        self._keys = keys
         self._lists_branches = "branches" in nodes.columns
         fields = ["path", "depth", "kind", "label", "split_attr_idx", *carry]
         if self._lists_branches:
@@ -55,14 +57,14 @@ class Router:
             _pack(nodes, keys, levels, fields, fanout),
             [*keys, "_block"],
             depth="max(element_at(_nodes, -1).depth)",
-            top_share=f"try_divide({total('size(_nodes)', _IS_TOP)}, sum(size(_nodes)))",
-            malformed="bool_or(size(_nodes) <> _expected)",
+            top_bytes=total(row_bytes([*keys, "_nodes"]), _IS_TOP),
+            malformed="bool_or(NOT _sound)",
         )
         if packed.measures["malformed"]:
             raise MalformedTreeError("A tree lacks nodes or has surplus ones for its domains")
         # The top of a tree may fit a broadcast even if the whole does not.
-        top_bytes = math.ceil(packed.size_bytes * (packed.measures["top_share"] or 0))
-        self._tops = replace(packed.narrowed("_nodes", where=_IS_TOP), size_bytes=top_bytes)
+        tops = packed.narrowed("_nodes", where=_IS_TOP)
+        self._tops = replace(tops, size_bytes=packed.measures["top_bytes"])
         self._blocks = packed.narrowed("_nodes", where=f"NOT {_IS_TOP}")
         self._depth = packed.measures["depth"] or 1
         self._levels = levels or self._depth
@@ -73,6 +75,19 @@ class Router:
         That node is a leaf, an open node, or an inner node without a branch for the row's value.
         ``features`` is evaluated after the join, so that it does not add to a shuffle.
         """
+        # On the way a row also holds a block, a node of it and the features.
+        n_fields = _count_fields(rows.schema) + 2 * _count_fields(self._tops.table.schema) + 4
+        if n_fields <= int(rows.sparkSession.conf.get("spark.sql.codegen.maxFields")):
+            return self._walk(rows, name, features)
+        bundles, unbundled = _bundle_by_type(rows.drop(name).schema)
+        narrow = rows.selectExpr(*map(quoted, self._keys), f"{features} AS _walker", *bundles)
+        return self._walk(narrow, name, "_walker").selectExpr(*unbundled, name)
+
+    def paths(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a tree, each with the ``path`` of the last node it reaches."""
+        return derive(self.route(rows).where("node IS NOT NULL"), path="node.path").drop("node")
+
+    def _walk(self, rows: DataFrame, name: str, features: Sql) -> DataFrame:
         # A plain constant would be folded away and leave the join without a key.
         rows = self._tops.join(derive(rows, _block=once("''")), "left")
         rows = derive(rows, _walker=once(features), **{name: "get(_nodes, 0)"})
@@ -84,10 +99,6 @@ class Router:
             rows = self._cross_block(rows, name, top)
         return rows.drop("_walker")
 
-    def paths(self, rows: DataFrame) -> DataFrame:
-        """The rows that have a tree, each with the ``path`` of the last node it reaches."""
-        return derive(self.route(rows).where("node IS NOT NULL"), path="node.path").drop("node")
-
     def _cross_block(self, rows: DataFrame, node: str, top: int) -> DataFrame:
         """Take a step for each level of the row's block; a row that cannot move stays put."""
         position = f"get(_walker, {node}.split_attr_idx)"
@@ -122,8 +133,15 @@ def frontier_rows(
 def _pack(
     nodes: DataFrame, keys: Sequence[str], levels: int | None, fields: Sequence[str], fanout: Sql
 ) -> DataFrame:
-    """One row per block, its nodes in breadth-first order so that siblings are adjacent."""
+    """One row per block, its nodes in breadth-first order so that siblings are adjacent.
+
+    A block is ``_sound`` if every slot holds the very node that a walk expects there.
+    """
     homes, inside = "array('')", "true"
+    positions = f"sequence(0, {fanout} - 1)"
+    if "branches" in fields and nodes.schema["branches"].dataType.elementType != StringType():
+        positions = "branches"
+    children = f"transform({positions}, at -> {paths.child('path', 'at')})"
     if levels is not None:
         # A node on the border between two tiers ends one block and, if it splits, starts another.
         above = paths.ancestor("path", f"depth - 1 - (depth - 1) % {levels}")
@@ -138,5 +156,33 @@ def _pack(
         slot=f"int(count(*) {before})",
         first_child=f"int(coalesce(sum({fanout}) {before}, 0) + 1)",
     )
-    packed = f"sort_array(collect_list(struct(slot, first_child, {listed(fields)})))"
-    return aggregate(placed, block, _nodes=packed, _expected=f"1 + {total(fanout, inside)}")
+    parent = f"if({fanout} > 0 AND ({inside}), struct(slot, {children} AS children), NULL)"
+    packed = aggregate(
+        placed,
+        block,
+        _nodes=f"sort_array(collect_list(struct(slot, first_child, {listed(fields)})))",
+        _below=f"flatten(sort_array(collect_list({parent})).children)",
+    )
+    return derive(packed, _sound="_nodes.path = array_prepend(_below, _block)").drop("_below")
+
+
+def _count_fields(data_type: DataType) -> int:
+    """The number of fields as Spark counts them against its limit for generated code."""
+    if isinstance(data_type, StructType):
+        return sum(_count_fields(field.dataType) for field in data_type)
+    if isinstance(data_type, MapType):
+        return _count_fields(data_type.keyType) + _count_fields(data_type.valueType)
+    return _count_fields(data_type.elementType) if isinstance(data_type, ArrayType) else 1
+
+
+def _bundle_by_type(columns: StructType) -> tuple[list[Sql], list[Sql]]:
+    """Expressions that put the columns of each type into one array, and that take them out."""
+    groups: dict[DataType, list[Sql]] = {}
+    unbundled = []
+    for column in columns:
+        group = groups.setdefault(column.dataType, [])
+        bundle = list(groups).index(column.dataType)
+        unbundled.append(f"_bundle_{bundle}[{len(group)}] AS {quoted(column.name)}")
+        group.append(quoted(column.name))
+    bundles = [f"array({listed(own)}) AS _bundle_{i}" for i, own in enumerate(groups.values())]
+    return bundles, unbundled

@@ -9,13 +9,12 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from treeframe.errors import SchemaError
-from treeframe.functions.categories import UNDECLARED, as_text, name_at, position_in
+from treeframe.functions.categories import UNDECLARED, as_category, as_text, name_at, position_in
 from treeframe.functions.sql import (
     Sql,
     aggregate,
@@ -28,7 +27,7 @@ from treeframe.functions.sql import (
     quoted,
 )
 from treeframe.operators.domains import DOMAIN_COLUMNS, derive_domains, distinct_values
-from treeframe.operators.lookup import Lookup
+from treeframe.operators.lookup import Lookup, Summary
 from treeframe.operators.staging import checkpointed, row_bytes
 from treeframe.session import Limit
 
@@ -42,13 +41,15 @@ class Schema:
     """The columns of one dataset, attributes first and the class last.
 
     The ``values`` of ordinary columns enter plans as constants. A column with too many for that
-    has an empty list there, stays in Spark under ``wide`` and is translated by a join.
+    has an empty list there, stays in Spark under ``wide`` and is translated by a join. With
+    ``nulls_as_category`` a null attribute is encoded as the value ``?``, else as undeclared.
     """
 
     columns: tuple[str | None, ...]
     sizes: tuple[int, ...]
     values: tuple[tuple[str, ...], ...]
     wide: Mapping[int, Lookup] = field(default_factory=dict)
+    nulls_as_category: bool = False
 
     def __post_init__(self) -> None:
         if len(self.columns) < 2:
@@ -124,13 +125,15 @@ class Schema:
         """The number of attributes, which is also the greatest depth of a tree."""
         return len(self.attributes)
 
-    @cached_property
-    def classes(self) -> tuple[str, ...]:
-        """The classes in declared order, for results that have a part for each class."""
-        if self.width in self.wide:
-            ordered = self.wide[self.width].table.orderBy("_position")
-            return tuple(row["_value"] for row in ordered.collect())
-        return self.values[-1]
+    @property
+    def n_classes(self) -> int:
+        """The number of declared classes."""
+        return self.sizes[-1]
+
+    @property
+    def node_cells(self) -> int:
+        """The most cells that the count table of one node can have."""
+        return sum(self.sizes[:-1]) * self.n_classes
 
     @property
     def node_bounds(self) -> list[int]:
@@ -163,8 +166,28 @@ class Schema:
         """The number of values of the attribute at that index."""
         return f"get({literal(self.sizes)}, {attr_idx})"
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``sound``, the attributes' ``names`` and all the columns' ``sizes``."""
+    def with_declared_class(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``label`` is a declared class, with its position as ``class_idx``."""
+        if self.width in self.wide:
+            found = self.wide[self.width].join(derive(rows, _value="label"))
+            return found.drop("_value").withColumnRenamed("_position", "class_idx")
+        position = position_in(constant(self.values[-1], "array<string>"), "label")
+        return derive(rows, class_idx=position).where(f"class_idx <> {UNDECLARED}")
+
+    def for_each_class(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every declared class, as ``class_idx`` and ``label``."""
+        if self.width in self.wide:
+            ordered = "sort_array(collect_list(struct(_position, _value)))._value"
+            rows = Summary(self.wide[self.width].table, _classes=ordered).attach(rows)
+        else:
+            rows = derive(rows, _classes=constant(self.values[-1], "array<string>"))
+        return rows.selectExpr("*", "posexplode(_classes) AS (class_idx, label)").drop("_classes")
+
+    def attach(self, rows: DataFrame, few_per_key: bool = False) -> DataFrame:
+        """Add ``sound``, the attributes' ``names`` and all the columns' ``sizes``.
+
+        These are constants here, so ``few_per_key`` matters only to `Schemas.attach`.
+        """
         return derive(rows, sound="true", names=literal(self.attributes), sizes=literal(self.sizes))
 
     def locate(self, rows: DataFrame) -> DataFrame:
@@ -174,7 +197,8 @@ class Schema:
 
     def encode(self, rows: DataFrame, name: str = "features") -> DataFrame:
         """Add an array with the positions of the attributes, read from the columns so named."""
-        texts = [as_text(quoted(attribute)) for attribute in self.attributes]
+        read = as_category if self.nulls_as_category else as_text
+        texts = [read(quoted(attribute)) for attribute in self.attributes]
         return self.with_positions(rows, texts, name)
 
     def with_positions(self, rows: DataFrame, texts: Sequence[Sql], name: str) -> DataFrame:
@@ -229,20 +253,23 @@ class Schemas:
         """One row per dataset that has a header, sound or not."""
         return self._lookup.table
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the columns of `Schema.attach`; ``sound`` is null for a dataset without a header."""
-        return self._lookup.join(rows, "left")
+    def attach(self, rows: DataFrame, few_per_key: bool = False) -> DataFrame:
+        """Add the columns of `Schema.attach`; ``sound`` is null for a dataset without a header.
+
+        ``few_per_key`` promises that no dataset has many rows, as in `Lookup.join`.
+        """
+        return self._lookup.join(rows, "left", few_per_key)
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """As `Schema.locate`, for attached rows; null without a sound header."""
         widest = self._lookup.measures["widest"] or 1
-        if widest <= _UNROLLED_COLUMNS:
-            each = (position_in(f"get(declared, {i})", f"get(fields, {i})") for i in range(widest))
-            positions = f"slice(array({listed(each)}), 1, array_size(declared))"
-        else:
-            position = position_in("known", "get(fields, i)")
-            positions = f"transform(declared, (known, i) -> {position})"
-        return derive(rows, positions=once(positions))
+        unrolled = range(min(widest, _UNROLLED_COLUMNS))
+        each = (position_in(f"get(declared, {i})", f"get(fields, {i})") for i in unrolled)
+        positions = f"slice(array({listed(each)}), 1, array_size(declared))"
+        if widest > _UNROLLED_COLUMNS:
+            looped = f"transform(declared, (known, i) -> {position_in('known', 'get(fields, i)')})"
+            positions = f"if(array_size(declared) > {_UNROLLED_COLUMNS}, {looped}, {positions})"
+        return derive(derive(rows, positions=positions), positions=once("positions"))
 
     def decode(self, rows: DataFrame, attr_idx: Sql, position: Sql, name: str) -> DataFrame:
         """As `Schema.decode`, for attached rows."""

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from treeframe.functions.categories import as_category, as_text, finite, name_at
+from treeframe.functions.categories import as_category, as_text, finite
 from treeframe.functions.sampling import uniform_draw
 from treeframe.functions.sql import Sql, aggregate, listed, literal, quoted
 from treeframe.operators.ranking import attribute_scores
@@ -22,8 +22,8 @@ def approx_cardinality(rows: DataFrame, columns: Sequence[str], precision: int =
     The relative standard error is about ``1.04 / sqrt(2 ** precision)``, by default 0.8%.
     """
     # The sketch skips empty strings, which are values here, hence the marker.
-    estimate = f"hll_sketch_estimate(hll_sketch_agg('=' || value, {precision}))"
-    return _per_column(rows, columns, as_text, n_null="count_if(value IS NULL)", n_values=estimate)
+    estimate = f"hll_sketch_estimate(hll_sketch_agg('=' || {{}}, {precision}))"
+    return _per_column(rows, columns, as_text, n_null="count_if({} IS NULL)", n_values=estimate)
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
@@ -33,7 +33,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     """
     threshold = 0.75 * min_share
     # A frequent-items sketch of m counters errs by at most 3.5 / m of the rows.
-    top = f"approx_top_k(value, {math.ceil(2 / min_share)}, {math.ceil(16 / min_share)})"
+    top = f"approx_top_k({{}}, {math.ceil(2 / min_share)}, {math.ceil(16 / min_share)})"
     return (
         _per_column(rows, columns, as_category, n_rows="count(*)", top=top)
         .selectExpr("attr", "n_rows", "inline(top) AS (value, n)")
@@ -47,9 +47,9 @@ def quantile_cuts(
 ) -> DataFrame:
     """The values that cut each column's ``n`` finite values into buckets of about equal size."""
     shares = literal([cut_no / buckets for cut_no in range(1, buckets)])
-    cuts = f"percentile_approx(value, {shares}, {math.ceil(1 / rank_error)})"
+    cuts = f"percentile_approx({{}}, {shares}, {math.ceil(1 / rank_error)})"
     return (
-        _per_column(rows, columns, finite, n="count(value)", cuts=cuts)
+        _per_column(rows, columns, finite, n="count({})", cuts=cuts)
         .selectExpr("attr", "n", "posexplode(cuts) AS (place, cut)")
         .selectExpr("attr", "place + 1 AS cut_no", "n", "cut")
     )
@@ -76,8 +76,12 @@ def sampled_gains(
 def _per_column(
     rows: DataFrame, columns: Sequence[str], read: Callable[[Sql], Sql], **aggregates: Sql
 ) -> DataFrame:
-    """``attr`` and the aggregates of ``value`` for each column, read in the given way."""
-    values = listed(read(quoted(name)) for name in columns)
-    long = rows.selectExpr(f"posexplode(array({values})) AS (attr_idx, value)")
-    summary = aggregate(long, ["attr_idx"], **aggregates)
-    return summary.selectExpr(f"{name_at(columns)} AS attr", *aggregates)
+    """A row per column, even of an empty table: ``attr`` and the aggregates of it as ``{}``."""
+
+    def summary(column: str) -> Sql:
+        value = read(quoted(column))
+        own = (f"{template.format(value)} AS {name}" for name, template in aggregates.items())
+        return f"struct({literal(column)} AS attr, {listed(own)})"
+
+    summaries = aggregate(rows, [], columns=f"array({listed(map(summary, columns))})")
+    return summaries.selectExpr("inline(columns)")

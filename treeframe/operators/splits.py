@@ -13,31 +13,39 @@ from pyspark.sql import functions as F
 
 from treeframe.functions import paths
 from treeframe.functions.entropy import TIE_TOLERANCE, xlog2
-from treeframe.functions.sql import Sql, aggregate, derive, listed, over, quoted, total
+from treeframe.functions.sql import Sql, aggregate, derive, listed, over, quoted
+from treeframe.operators.lookup import Lookup
 from treeframe.operators.rules import DRAW_MODULUS, FULL_GROWTH, GrowthRules, draw_order
 from treeframe.operators.schema import Schema
-from treeframe.session import shuffle_partitions
+from treeframe.operators.staging import written
+from treeframe.session import Limit, shuffle_partitions
 
 SCORE_COLUMNS = ("attr_idx", "n", "n_values", "score", "cond_entropy", "gain", "split_info")
 # The attributes used on the way to any child of a node that splits.
 USED_BELOW: Sql = "concat(used, array(split_attr_idx))"
+# The attribute that a node's parent splits on.
+EDGE_ATTR: Sql = "try_element_at(used, -1)"
 
+# What the margins of one attribute of one node add up to.
+_OPTION_SUMS = {
+    "n": "sum(if(of_value, part_n, 0))",
+    "weight": "sum(if(of_value, part_weight, 0))",
+    "n_values": "count_if(of_value AND part_n > 0)",
+    "score": "sum(if(of_value, part_bits - cell_bits, 0))",
+    "value_bits": "sum(if(of_value, part_bits, 0))",
+    "class_bits": "sum(if(of_value, 0, part_bits))",
+}
 
-def gather_by(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Bring each group's cells together, so that scoring them needs no further shuffle.
 
-    For counts over fixed domains, where a group has at most one cell per value and class.
-    """
-    return counts.repartition(shuffle_partitions(counts.sparkSession), *by)
-
-
-def scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def scores(counts: DataFrame, by: Sequence[str] = (), group_cells: int | None = None) -> DataFrame:
     """How much each attribute of each group says about the class, in bits.
 
     ``cond_entropy`` is the class entropy left within the attribute's values, ``score`` that times
     the group's size, ``gain`` the entropy removed, and ``split_info`` the values' own entropy.
+    ``group_cells`` is a bound on the cells of any group; a low one saves shuffles.
     """
-    return _options(counts, by).selectExpr(*map(quoted, by), *SCORE_COLUMNS)
+    options = aggregate(_margins(counts, by, group_cells), [*by, "attr_idx"], **_OPTION_SUMS)
+    return _with_entropies(options).selectExpr(*map(quoted, by), *SCORE_COLUMNS)
 
 
 def mark_best(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -57,49 +65,50 @@ def best_split(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def decide(
-    frontier: DataFrame,
+    frontier: DataFrame | None,
     counts: DataFrame,
     keys: Sequence[str] = (),
     rules: GrowthRules = FULL_GROWTH,
     ready: Sql = "true",
+    node_cells: int | None = None,
 ) -> DataFrame:
-    """Decide every frontier node (``keys, path, used``) from the count table of its rows.
+    """Decide every frontier node (``keys, path, used`` and any columns to keep) from its counts.
+
+    Without a frontier the nodes are those that have counts, which must then name the node's
+    ``edge_attr_idx``. ``node_cells`` is a bound on the cells of any node.
 
     ``decision`` is the first that applies of ``empty``, ``pure``, ``exhausted``, ``limited`` (by
     ``rules``, or because ``ready`` is false) and ``split``. ``ready`` may use ``n``,
     ``n_classes``, ``gain`` and ``margin``, the winner's advantage over the next attribute.
-    ``children`` summarises the branches of a split that have rows.
+    ``children`` summarises the branches of a split that have rows, and ``last_attr`` says whether
+    it leaves them no attribute.
     """
-    node = [*keys, "path"]
-    options = _options(gather_by(counts, node), node)
-    if rules.attributes_per_split is not None:
-        draw = draw_order(F.expr(tree_seed(keys, rules)), F.crc32("path"), F.col("attr_idx"))
-        place = f"row_number() {over(node, 'draw, attr_idx')}"
-        options = derive(options.withColumn("draw", draw), place=place)
-        options = options.where(f"place <= {rules.attributes_per_split}")
-    by_gain = over(node, "gain DESC", "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    options = derive(options, margin=f"gain - coalesce(nth_value(gain, 2) {by_gain}, 0)")
-
+    if frontier is None:
+        kept = [*keys, "path", "edge_attr_idx"]
+        winners = _winners(counts, kept, keys, rules, node_cells)
+    else:
+        node, placed = [*keys, "path"], derive(frontier, edge_attr_idx=EDGE_ATTR)
+        kept = placed.columns
+        winners = placed.join(_winners(counts, node, keys, rules, node_cells), node, "left")
     allowed = rules.allows(F.expr(paths.depth("path")), F.col("n"), F.col("gain"))
-    winners = _with_top_class(best_split(options, node), counts).withColumn("allowed", allowed)
+    # A node that has used every attribute is counted under the one it used last.
     decided = derive(
-        frontier.select(*node, "used").join(winners, node, "left"),
+        winners.withColumn("allowed", allowed),
         decision=f"""CASE WHEN n IS NULL THEN 'empty'
                           WHEN n_classes = 1 THEN 'pure'
-                          WHEN array_contains(used, attr_idx) THEN 'exhausted'
+                          WHEN attr_idx = edge_attr_idx THEN 'exhausted'
                           WHEN allowed AND ({ready}) THEN 'split'
                           ELSE 'limited' END""",
     )
     return decided.selectExpr(
-        *map(quoted, node),
-        "used",
+        *map(quoted, kept),
         "decision",
         f"{paths.depth('path')} AS depth",
         "if(decision = 'split', 'inner', 'leaf') AS kind",
-        "try_element_at(used, -1) AS edge_attr_idx",
         "if(decision = 'split', attr_idx, NULL) AS split_attr_idx",
         "if(decision = 'split', sort_array(children), NULL) AS children",
         "if(decision = 'split', gain, NULL) AS gain",
+        "last_attr",
         "coalesce(n, 0) AS n",
         "coalesce(weight, 0) AS weight",
         "top.label AS label",
@@ -152,45 +161,90 @@ def tree_seed(keys: Sequence[str], rules: GrowthRules) -> Sql:
     return f"pmod(xxhash64({listed([str(rules.seed), *map(quoted, keys)])}), {DRAW_MODULUS})"
 
 
-def _options(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Scores per group and attribute, with its ``classes`` and would-be ``children``.
+def _fits_task(counts: DataFrame, group_cells: int | None) -> bool:
+    """Whether one task may take a group that is known to have at most that many cells."""
+    return group_cells is not None and group_cells <= Limit.GROUP_ROWS.of(counts.sparkSession)
 
-    Every cell is summed into two margins, its value's and its class's, so the class entropy needs
-    no second reading of the counts. Catalyst drops the lists where they are not used.
+
+def _margins(counts: DataFrame, by: Sequence[str], group_cells: int | None) -> DataFrame:
+    """Every cell summed into two margins of its attribute: its value's and its class's.
+
+    So the class entropy needs no second reading of the counts. Groups that fit a task are brought
+    together first, after which nothing more is shuffled. Catalyst drops ``classes`` where unused.
     """
-    option = [*by, "attr_idx"]
+    if _fits_task(counts, group_cells):
+        counts = counts.repartition(shuffle_partitions(counts.sparkSession), *by)
     weight = "weight" if "weight" in counts.columns else "double(n)"
     sides = """array(named_struct('of_value', true, 'branch', value, 'class', string(NULL)),
                      named_struct('of_value', false, 'branch', NULL, 'class', label))"""
-    margins = aggregate(
+    return aggregate(
         counts.selectExpr("*", f"inline({sides})"),
-        [*option, "of_value", "branch", "class"],
-        n="sum(n)",
-        weight=f"sum({weight})",
+        [*by, "attr_idx", "of_value", "branch", "class"],
+        part_n="sum(n)",
+        part_weight=f"sum({weight})",
+        part_bits=xlog2(f"sum({weight})"),
         cell_bits=f"sum({xlog2(weight)})",
         cells="sum(cells)" if "cells" in counts.columns else "0L",
         classes=f"collect_list(if(of_value, struct(label, n, {weight} AS weight), NULL))",
     )
-    bits = xlog2("weight")
-    child = "struct(branch AS value, n, weight, top, n_classes, cells)"
-    summed = aggregate(
-        _with_top_class(margins, counts),
+
+
+def _with_entropies(options: DataFrame) -> DataFrame:
+    masses = {
+        "cond_entropy": "score",
+        "gain": f"{xlog2('weight')} - class_bits - score",
+        "split_info": f"{xlog2('weight')} - value_bits",
+    }
+    per_row = {name: f"coalesce(try_divide({mass}, weight), 0)" for name, mass in masses.items()}
+    return derive(options, **per_row)
+
+
+def _winners(
+    counts: DataFrame,
+    node: Sequence[str],
+    keys: Sequence[str],
+    rules: GrowthRules,
+    node_cells: int | None,
+) -> DataFrame:
+    """A row per node with its winning attribute, its ``top`` class and the winner's ``children``.
+
+    Only the winner's margins are ever listed. A node that might not fit a task is scored by
+    partial sums, so that an attribute with any number of values stays spread over the cluster.
+    """
+    option, margins = [*node, "attr_idx"], _margins(counts, node, node_cells)
+    if _fits_task(counts, node_cells):
+        sums = {name: f"{summed} {over(option)}" for name, summed in _OPTION_SUMS.items()}
+        winning = _of_best_attribute(derive(margins, **sums), node, keys, rules)
+    else:
+        margins = written(margins)
+        best = _of_best_attribute(aggregate(margins, option, **_OPTION_SUMS), node, keys, rules)
+        winning = Lookup.of(best.drop("edge_attr_idx"), [*keys, "path", "attr_idx"]).join(margins)
+    part = "part_n AS n, part_weight AS weight"
+    child = f"struct(branch AS value, {part}, top, n_classes, cells)"
+    winners = aggregate(
+        _with_top_class(winning, counts),
         option,
-        n=total("n", "of_value"),
-        weight=total("weight", "of_value"),
-        n_values="count_if(of_value)",
-        score=total(f"{bits} - cell_bits", "of_value"),
-        value_bits=total(bits, "of_value"),
-        class_bits=total(bits, "NOT of_value"),
-        classes="collect_list(if(of_value, NULL, struct(class AS label, n, weight)))",
+        **{name: f"max({name})" for name in ("n", "weight", "gain", "margin", "last_attr")},
+        classes=f"collect_list(if(of_value, NULL, struct(class AS label, {part})))",
         children=f"collect_list(if(of_value, {child}, NULL))",
     )
-    return derive(
-        summed,
-        cond_entropy="score / weight",
-        gain=f"({bits} - class_bits - score) / weight",
-        split_info=f"({bits} - value_bits) / weight",
-    )
+    return _with_top_class(winners, counts)
+
+
+def _of_best_attribute(
+    summed: DataFrame, node: Sequence[str], keys: Sequence[str], rules: GrowthRules
+) -> DataFrame:
+    """Of rows that carry their attribute's sums, those of the best attribute on offer."""
+    group = over(node)
+    last_attr = f"min(attr_idx) {group} = max(attr_idx) {group}"
+    offered = derive(_with_entropies(summed), last_attr=last_attr)
+    if rules.attributes_per_split is not None:
+        draw = draw_order(F.expr(tree_seed(keys, rules)), F.crc32("path"), F.col("attr_idx"))
+        place = f"dense_rank() {over(node, 'draw, attr_idx')}"
+        offered = derive(offered.withColumn("draw", draw), place=place)
+        offered = offered.where(f"place <= {rules.attributes_per_split}")
+    margin = f"gain - coalesce(max(if(is_best, NULL, gain)) {group}, 0)"
+    return derive(mark_best(offered, node), margin=margin).where("is_best")
 
 
 def _with_top_class(groups: DataFrame, counts: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from treeframe.functions.entropy import TIE_TOLERANCE
 from treeframe.functions.sql import derive, quoted
 from treeframe.operators.rules import GrowthRules, draw_order
 from treeframe.operators.splits import tree_seed
+from treeframe.session import shuffle_partitions
 
 # What a task gives for each node, after the keys and the path of its subtree's root.
 _NODE_TYPES = {
@@ -59,7 +60,7 @@ def finish_subtrees(rows: DataFrame, keys: Sequence[str], rules: GrowthRules) ->
 
     nodes = (
         rows.selectExpr(*columns)
-        .repartition(*node)
+        .repartition(shuffle_partitions(rows.sparkSession), *node)
         .sortWithinPartitions(*node)
         .mapInArrow(grow_partition, StructType([*(rows.schema[name] for name in node), *own]))
     )
