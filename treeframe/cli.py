@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 from collections.abc import Sequence
 
@@ -59,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(all_plans()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir", help="the folder of Parquet tables")
     query.add_argument("output", help="the Parquet table to create")
+    query.add_argument("--output-dir", help="the folder for the models or tables that it stores")
     query.set_defaults(run=_query)
     return parser
 
@@ -86,4 +88,8 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    all_plans()[arguments.name](spark, arguments.data_dir).write.parquet(arguments.output)
+    plan = all_plans()[arguments.name]
+    options = {"output_dir": arguments.output_dir} if arguments.output_dir else {}
+    if options and "output_dir" not in inspect.signature(plan).parameters:
+        raise InputError(f"{arguments.name} stores nothing, so it takes no --output-dir")
+    plan(spark, arguments.data_dir, **options).write.parquet(arguments.output)

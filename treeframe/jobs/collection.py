@@ -59,7 +59,7 @@ class TreeStore:
         Without ``is_new`` every dataset is trained. Repeating a run changes nothing.
         """
         batch = f"run-{run_no}"
-        if batch in self._runs.batches():
+        if batch in self._runs:
             return
         schemas, keys = self._schemas, self._schemas.keys
         if is_new is not None:

@@ -58,7 +58,7 @@ class ExampleStore:
         return loaded.unionByName(self.quarantine.read(), allowMissingColumns=True)
 
     def _unseen(self, lines: DataFrame) -> DataFrame:
-        filled = [table for table in (self.examples, self.quarantine) if table.batches()]
+        filled = [table for table in (self.examples, self.quarantine) if table.n_batches()]
         if not filled:
             return lines
         # The range lets Parquet statistics skip the stored files that cannot match.

@@ -1,6 +1,8 @@
 """Work on an archive of printed reports: importing, scoring from and comparing them.
 
-The archive is a table of ``report_id, dataset_id, written_at, file_text``.
+The archive is a table of ``report_id, dataset_id, written_at, file_text``. By default a report is
+complete only if it opens with a timing line; ``timed=False`` also accepts those without one, such
+as the reports that this library writes.
 """
 
 from __future__ import annotations
@@ -20,9 +22,9 @@ from treeframe.sources.tables import save_table
 _AGE = ["written_at", "report_id"]
 
 
-def import_reports(archive: DataFrame, output_path: str) -> DataFrame:
+def import_reports(archive: DataFrame, output_path: str, timed: bool = True) -> DataFrame:
     """Write the ``nodes`` of complete reports and list the ``rejected`` ones; return the nodes."""
-    reports = split_reports(archive)
+    reports = split_reports(archive, timed)
     nodes = report_nodes(reports, ["report_id", "dataset_id"])
     rejected = reports.where("body IS NULL").drop("body")
     return concurrently(
@@ -32,17 +34,19 @@ def import_reports(archive: DataFrame, output_path: str) -> DataFrame:
     )[0]
 
 
-def score_from_reports(lines: DataFrame, archive: DataFrame, schemas: Schemas) -> DataFrame:
+def score_from_reports(
+    lines: DataFrame, archive: DataFrame, schemas: Schemas, timed: bool = True
+) -> DataFrame:
     """Add ``report_id`` and ``prediction`` from the newest complete report of each line's dataset.
 
     Lines are matched to branches by text, so they need not be valid under today's header. Those
     of a dataset without a sound header or a complete report are left out.
     """
     latest = f"max_by(struct(report_id, body), struct({listed(_AGE)}))"
-    newest = aggregate(_complete_reports(archive), ["dataset_id"], newest=latest)
-    nodes = report_nodes(newest.select("dataset_id", "newest.*"), ["dataset_id", "report_id"])
-    named = schemas.attach(nodes).where("sound")
-    indexed = derive(named, split_attr_idx=position_in("names", "split_attr"))
+    newest = aggregate(_complete_reports(archive, timed), ["dataset_id"], newest=latest)
+    named = schemas.attach(newest.select("dataset_id", "newest.*"), few_per_key=True).where("sound")
+    nodes = report_nodes(named, ["dataset_id", "report_id", "names"])
+    indexed = derive(nodes, split_attr_idx=position_in("names", "split_attr"))
     # Each tree came out of one row of the archive, so it is known to fit one.
     router = Router(indexed, None, ["dataset_id"], ["report_id"])
     routed = router.route(lines, features=split_fields("line"))
@@ -51,9 +55,9 @@ def score_from_reports(lines: DataFrame, archive: DataFrame, schemas: Schemas) -
     )
 
 
-def diff_reports(archive: DataFrame) -> DataFrame:
+def diff_reports(archive: DataFrame, timed: bool = True) -> DataFrame:
     """For each complete report with a predecessor, the rules kept, added and removed since."""
-    reports = _complete_reports(archive)
+    reports = _complete_reports(archive, timed)
     # Only the ids are ordered, so that the texts of a much-retrained dataset stay spread out.
     ids, found = measured(reports.select("dataset_id", *_AGE), size="count(*)")
     turns = number_rows(ids, ["dataset_id"], _AGE, "turn", found["size"])
@@ -77,5 +81,5 @@ def diff_reports(archive: DataFrame) -> DataFrame:
     )
 
 
-def _complete_reports(archive: DataFrame) -> DataFrame:
-    return split_reports(archive).where("body IS NOT NULL")
+def _complete_reports(archive: DataFrame, timed: bool) -> DataFrame:
+    return split_reports(archive, timed).where("body IS NOT NULL")

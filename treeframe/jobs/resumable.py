@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,7 +45,7 @@ class ResumableTraining:
 
     def levels_done(self) -> int:
         """How many levels have been saved since `begin`."""
-        return len(self._levels.batches()) - 1
+        return self._levels.n_batches() - 1
 
     def nodes(self) -> DataFrame:
         """The trees as last saved."""
@@ -73,11 +74,11 @@ class ResumableTraining:
         return False
 
     def _frontier(self) -> DataFrame:
-        return self._levels.read(self._levels.batches()[-1]).where("kind = 'open'")
+        return self._levels.read_newest().where("kind = 'open'")
 
     def _next_level(self, placed: Examples, frontier: DataFrame | None) -> DataFrame:
         """Grow each open node as a tree of its own, one level deep, and graft that back on."""
-        examples = Examples(placed.rows.withColumnRenamed("path", "origin"), placed.cells)
+        examples = replace(placed, rows=placed.rows.withColumnRenamed("path", "origin"))
         wanted = None if frontier is None else frontier.withColumnRenamed("path", "origin")
         stumps = grow(examples, [*self._keys, "origin"], _ONE_LEVEL, wanted)
         depth = f"{paths.depth('origin')} + depth"
@@ -93,6 +94,6 @@ class ResumableTraining:
 
         def append(table: DataFrame) -> DataFrame:
             self._levels.append(batch, table)
-            return self._levels.read(batch)
+            return self._levels.read_newest()
 
         return Lookup.of(level, [*self._keys, "path"], append, n_open="count_if(kind = 'open')")

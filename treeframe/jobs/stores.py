@@ -1,4 +1,8 @@
-"""Stored counts, domains and predictions that are kept current batch by batch."""
+"""Stored counts, domains and predictions that are kept current batch by batch.
+
+A batch writes only what it changes. Changes are merged with the stored rows when the table is read,
+and for good when it is compacted.
+"""
 
 from __future__ import annotations
 
@@ -8,18 +12,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from treeframe.functions.sql import aggregate, derive, listed, period_start, quoted
-from treeframe.operators.counts import contingency, merge_counts
+from treeframe.operators.counts import contingency, sum_cells
 from treeframe.operators.domains import extend_domains
 from treeframe.operators.prediction import Predictor
 from treeframe.operators.staging import measured, written
-from treeframe.sources.batches import AppendTable, SnapshotTable
+from treeframe.sources.batches import AppendTable
 
 
 class CountStore:
-    """A count table that takes in each batch of rows without rescanning the earlier ones."""
+    """A count table that takes in each batch of rows without rescanning the earlier ones.
+
+    ``partition_by`` may name one of the ``by`` columns, such as a week, for `read_touched`.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, by: Sequence[str] = ()) -> None:
-        self._table = SnapshotTable(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        by: Sequence[str] = (),
+        partition_by: str | None = None,
+    ) -> None:
+        add_up = partial(sum_cells, amounts=["n", "n_batches"])
+        self._table = AppendTable(spark, path, add_up, partition_by)
         self._by = by
 
     def add(self, batch: str, rows: DataFrame) -> None:
@@ -31,14 +45,18 @@ class CountStore:
         dated = derive(rows, month=period_start(quoted(timestamp), "month"))
         for month, counts in _monthly_batches(contingency(dated, [*self._by, "month"])):
             self._merge(month, counts)
+        self._table.compact()
 
     def read(self) -> DataFrame:
         """The count table, with the ``n_batches`` that added to each cell."""
         return self._table.read()
 
+    def read_touched(self) -> DataFrame:
+        """The whole counts of just those partitions that the last batch added to."""
+        return self._table.read(self._table.newest_parts())
+
     def _merge(self, batch: str, counts: DataFrame) -> None:
-        cells = derive(counts, n_batches="1L")
-        self._table.update(batch, lambda stored: merge_counts(stored, cells, ["n", "n_batches"]))
+        self._table.append(batch, derive(counts, n_batches="1L"))
 
 
 class DomainStore:
@@ -55,7 +73,7 @@ class DomainStore:
     def extend(self, checked: DataFrame, min_rows: int = 3) -> None:
         """Add the undeclared values that at least ``min_rows`` checked lines hold, once each."""
         new = extend_domains(self.read(), checked, self._keys, min_rows)
-        batch = f"extension-{len(self._table.batches())}"
+        batch = f"extension-{self._table.n_batches()}"
         self._table.append(batch, derive(new, is_new="true"))
 
     def read(self) -> DataFrame:
@@ -74,7 +92,8 @@ class PredictionStore:
     def __init__(
         self, spark: SparkSession, path: str, model: Predictor, key: str, keep: Sequence[str] = ()
     ) -> None:
-        self._table = SnapshotTable(spark, path)
+        self._newest = partial(newest_rows, keys=[key], version="revision")
+        self._table = AppendTable(spark, path, self._newest)
         self._model = model
         self._key = key
         self._state = ["revision", "withdrawn", *keep, "prediction"]
@@ -88,25 +107,28 @@ class PredictionStore:
         dated = derive(self._model.predict(changes), month=period_start(quoted(timestamp), "month"))
         for month, scored in _monthly_batches(dated.select(self._key, *self._state, "month")):
             self._merge(month, scored)
+        self._table.compact()
 
     def read(self) -> DataFrame:
         """One row per entity that is not withdrawn."""
         return self._table.read().where("NOT withdrawn").drop("withdrawn")
 
     def _merge(self, batch: str, scored: DataFrame) -> None:
-        newest = f"max_by(struct({listed(map(quoted, self._state))}), revision)"
+        self._table.append(batch, self._newest(scored))
 
-        def merged(stored: DataFrame | None) -> DataFrame:
-            versions = scored if stored is None else scored.unionByName(stored)
-            return aggregate(versions, [self._key], newest=newest).select(self._key, "newest.*")
 
-        self._table.update(batch, merged)
+def newest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Of the rows of each key, the one with the highest ``version``."""
+    others = listed(quoted(name) for name in rows.columns if name not in keys)
+    newest = aggregate(rows, keys, newest=f"max_by(struct({others}), {quoted(version)})")
+    return newest.select(*map(quoted, keys), "newest.*")
 
 
 def _monthly_batches(rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """The rows of each ``month`` as a named batch, oldest first.
 
-    A table without rows gives one empty batch, so that a store filled from it still exists.
+    A table without rows gives one empty batch, so that a store filled from it still exists. Only
+    the months are fetched, of which the calendar allows just so many.
     """
     by_month = partial(written, partition_by="month")
     stored, found = measured(rows, by_month, months="collect_set(struct(month))")

@@ -1,6 +1,7 @@
 """Ready-made queries over a folder of Parquet tables, each called as ``query(spark, data_dir)``.
 
 A plan only chooses the tables and parameters; the work is in the operators and jobs. Plans that
-store something write it to a new folder under ``spark.checkpoint.dir`` and return what they read
-back. Each ``*_sql`` module states the same results in DuckDB SQL, which the tests compare against.
+store something write it to ``output_dir``, by default a new folder under ``spark.checkpoint.dir``,
+and return what they read back. Each ``*_sql`` module states the same results in DuckDB SQL, which
+the tests compare against.
 """

@@ -54,28 +54,30 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return domains.violations(checked, DATASET)
 
 
-def extend_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_domains(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the declared domains, then append the new values that at least three lines hold."""
     schemas = _schemas(spark, data_dir)
-    store = DomainStore(spark, fresh_folder(spark, "domains"), DATASET)
+    store = DomainStore(spark, output_dir or fresh_folder(spark, "domains"), DATASET)
     store.declare(headers.header_domains(schemas.headers, DATASET))
     store.extend(validation.check_lines(_lines(spark, data_dir), schemas), min_rows=3)
     return store.read().select("dataset_id", "attr_idx", "value_idx", "value", "is_new")
 
 
-def ingest_data_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_data_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load every line once into the examples table or the quarantine, and say where it went."""
-    store = ExampleStore(spark, fresh_folder(spark, "examples"))
+    store = ExampleStore(spark, output_dir or fresh_folder(spark, "examples"))
     store.load(_lines(spark, data_dir), _schemas(spark, data_dir))
     return derive(store.outcomes(), features="feature_text").select(
         "file_id", "line_no", "dataset_id", "status", "bad_idx", "features", "label"
     )
 
 
-def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a stored count table by adding the valid lines one month at a time."""
     valid = _valid_lines(spark, data_dir, _schemas(spark, data_dir))
-    store = CountStore(spark, fresh_folder(spark, "counts"), DATASET)
+    store = CountStore(spark, output_dir or fresh_folder(spark, "counts"), DATASET)
     store.backfill(derive(valid, features=validation.ATTRIBUTE_FIELDS), "written_at")
     return derive(store.read(), n_batches="int(n_batches)")
 
@@ -90,7 +92,7 @@ def rank_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dataset's attributes, ranked by how much they say about its class."""
     schemas = _schemas(spark, data_dir)
     scored = scores(counts.contingency(_valid_lines(spark, data_dir, schemas), DATASET), DATASET)
-    ranked = schemas.attach(rank_by_gain(scored, DATASET))
+    ranked = schemas.attach(rank_by_gain(scored, DATASET), few_per_key=True)
     named = derive(ranked, attr="names[attr_idx]", **denoised("cond_entropy", "gain"))
     return named.select("dataset_id", "attr_idx", "attr", "n", "cond_entropy", "gain", "gain_rank")
 
@@ -101,32 +103,38 @@ def conflicting_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.conflicts(derive(valid, features=validation.ATTRIBUTE_TEXT), DATASET)
 
 
-def train_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_all_datasets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Grow and store the tree and the report of every dataset with a sound header."""
-    nodes = train_collection(
-        _lines(spark, data_dir), _schemas(spark, data_dir), fresh_folder(spark, "collection")
-    )
+    folder = output_dir or fresh_folder(spark, "collection")
+    nodes = train_collection(_lines(spark, data_dir), _schemas(spark, data_dir), folder)
     return nodes.select(
         "dataset_id", "path", "node_id", "edge_value", "split_attr_idx", "n", "label"
     )
 
 
 def retrain_changed_datasets(
-    spark: SparkSession, data_dir: str, second_run_from: date = SECOND_RUN_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    second_run_from: date = SECOND_RUN_FROM,
 ) -> DataFrame:
     """Train on the lines before a day, then retrain only the datasets that got lines since."""
     lines = _lines(spark, data_dir)
     is_new = f"written_at >= DATE '{second_run_from}'"
-    store = TreeStore(spark, fresh_folder(spark, "trees"), _schemas(spark, data_dir))
+    store = TreeStore(spark, output_dir or fresh_folder(spark, "trees"), _schemas(spark, data_dir))
     store.retrain(1, lines.where(f"NOT {is_new}"))
     store.retrain(2, lines, is_new)
     return tree_sizes(store.nodes(), [*DATASET, "run_no"]).withColumnRenamed("n_train", "n_lines")
 
 
-def import_tree_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_tree_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn the complete printed reports back into a stored node table."""
     archive = load_table(spark, data_dir, "report_files")
-    nodes = report_archive.import_reports(archive, fresh_folder(spark, "imported"))
+    nodes = report_archive.import_reports(archive, output_dir or fresh_folder(spark, "imported"))
     return nodes.selectExpr(
         "report_id", "path", "depth", "edge_attr", "edge_value", "kind = 'leaf' AS is_leaf", "label"
     )

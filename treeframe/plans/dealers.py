@@ -14,6 +14,7 @@ from treeframe.jobs.resumable import ResumableTraining
 from treeframe.model import Model
 from treeframe.operators import counts, prediction, rendering, routing, splits
 from treeframe.operators.examples import collapse
+from treeframe.operators.staging import checkpointed
 from treeframe.operators.trees import audit, describe, with_ids, with_used
 from treeframe.plans.car_tables import DEALER, LIVE_MODEL, CarTables
 from treeframe.session import fresh_folder
@@ -32,7 +33,8 @@ def frontier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpivot_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each undecided rating once for every attribute that its node could still split on."""
     cars = CarTables(spark, data_dir)
-    long = _with_value_text(cars, counts.candidates(_undecided_rows(cars)))
+    rows = routing.frontier_rows(cars.valid_ratings(), _trees_with_used(cars), cars.schema, DEALER)
+    long = _with_value_text(cars, counts.candidates(rows))
     return long.select("rating_id", *NODE, "attr_idx", "value", "label")
 
 
@@ -89,10 +91,10 @@ def expand_children(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grow the unfinished trees to the end, in two sittings that share only the saved levels."""
     cars = CarTables(spark, data_dir)
-    folder = fresh_folder(spark, "resumed")
+    folder = output_dir or fresh_folder(spark, "resumed")
     examples = collapse(cars.valid_ratings(), DEALER).rows
 
     stopped = ResumableTraining(spark, f"{folder}/levels", cars.schema, DEALER)
@@ -163,25 +165,34 @@ def _described_trees(cars: CarTables) -> DataFrame:
     return describe(_trees_with_used(cars), cars.schema)
 
 
+def _merged_ratings(cars: CarTables) -> DataFrame:
+    """A dealer's equal ratings as one row, so that the domains bound the rows that are routed."""
+    return counts.class_counts(cars.valid_ratings(), [*DEALER, "features"])
+
+
 def _routed_ratings(cars: CarTables) -> DataFrame:
-    return routing.Router(cars.dealer_trees(), cars.schema, DEALER).paths(cars.valid_ratings())
+    return routing.Router(cars.dealer_trees(), cars.schema, DEALER).paths(_merged_ratings(cars))
 
 
-def _undecided_rows(cars: CarTables) -> DataFrame:
-    return routing.frontier_rows(cars.valid_ratings(), _trees_with_used(cars), cars.schema, DEALER)
+def _undecided_ratings(cars: CarTables, trees: DataFrame) -> DataFrame:
+    return routing.frontier_rows(_merged_ratings(cars), trees, cars.schema, DEALER)
 
 
 def _counts(cars: CarTables) -> DataFrame:
-    return counts.contingency(_undecided_rows(cars), NODE)
+    return counts.contingency(_undecided_ratings(cars, _trees_with_used(cars)), NODE)
 
 
 def _scores(cars: CarTables) -> DataFrame:
-    splittable = _undecided_rows(cars).where(f"size(used) < {cars.schema.width}")
-    return splits.scores(splits.gather_by(counts.contingency(splittable, NODE), NODE), NODE)
+    undecided = _undecided_ratings(cars, _trees_with_used(cars))
+    splittable = undecided.where(f"size(used) < {cars.schema.width}")
+    return splits.scores(counts.contingency(splittable, NODE), NODE, cars.schema.node_cells)
 
 
 def _decisions(cars: CarTables) -> DataFrame:
-    return splits.decide(_trees_with_used(cars).where("kind = 'open'"), _counts(cars), DEALER)
+    trees = checkpointed(_trees_with_used(cars))
+    frontier = trees.where("kind = 'open'").select(*NODE, "used")
+    cells = counts.contingency(_undecided_ratings(cars, trees), NODE)
+    return splits.decide(frontier, cells, DEALER, node_cells=cars.schema.node_cells)
 
 
 def _with_value_text(cars: CarTables, table: DataFrame) -> DataFrame:

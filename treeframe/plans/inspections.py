@@ -12,7 +12,7 @@ from treeframe.model import Model, fit_table
 from treeframe.operators import domains, evaluation, pruning, ranking, sketches
 from treeframe.operators.bayes import naive_bayes
 from treeframe.operators.ensembles import Ensemble, boost, grow_forest
-from treeframe.operators.rules import GrowthRules
+from treeframe.operators.rules import FULL_GROWTH, GrowthRules
 from treeframe.operators.staging import checkpointed
 from treeframe.session import fresh_folder
 from treeframe.sources.delimited import export_dataset
@@ -53,9 +53,11 @@ def derive_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return domains.derive_domains(rows.withColumnRenamed("label", TARGET), attributes, TARGET)
 
 
-def export_dataset_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_dataset_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the inspections with a verdict as a header and data files, and read them back."""
-    folder = fresh_folder(spark, "export")
+    folder = output_dir or fresh_folder(spark, "export")
     header_path, data_path = f"{folder}/header", f"{folder}/data"
     export_dataset(_inspections(spark, data_dir), CHECKS, TARGET, header_path, data_path)
     header = read_ordered_lines(spark, header_path).selectExpr(
@@ -89,17 +91,17 @@ def numeric_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.cut_points(rows.where("label IS NOT NULL"), READINGS)
 
 
-def fit_tree_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_tree_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the full tree over the twelve checks, and store it with its derived domains."""
-    model = fit_table(_inspections(spark, data_dir), CHECKS, TARGET)
-    nodes = model.save(fresh_folder(spark, "wide")).nodes
+    model = _fit(_with_verdict(spark, data_dir))
+    nodes = model.save(output_dir or fresh_folder(spark, "wide")).nodes
     return nodes.select("path", "depth", "edge_value", "split_attr", "n", "label")
 
 
 def fit_tree_limited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a tree of manageable size by limiting depth, node size and gain."""
     rules = GrowthRules(max_depth=6, min_rows=50, min_gain=0.01)
-    model = fit_table(_inspections(spark, data_dir), CHECKS, TARGET, rules=rules)
+    model = _fit(_with_verdict(spark, data_dir), rules)
     return model.nodes.select("path", "edge_value", "split_attr", "n", "label")
 
 
@@ -116,19 +118,24 @@ def prune_reduced_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return pruned.select("path", "split_attr", "n", "label", "n_held")
 
 
-def bagged_forest(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def bagged_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+) -> DataFrame:
     """Train and store a random forest of 20 trees, and label the held-out inspections by vote."""
     training, held_out = _split(spark, data_dir)
     rules = GrowthRules(max_depth=5, attributes_per_split=4, seed=seed)
-    forest = _stored(spark, grow_forest(training, CHECKS, ID, n_trees=20, rules=rules))
-    return forest.vote(held_out, ID).selectExpr(ID, "prediction", "int(votes) AS votes")
+    forest = grow_forest(training, CHECKS, ID, n_trees=20, rules=rules)
+    stored = _stored(forest, output_dir or fresh_folder(spark, "forest"))
+    return stored.vote(held_out, ID).selectExpr(ID, "prediction", "int(votes) AS votes")
 
 
-def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Boost and store ten trees of depth 2, and label the held-out inspections by weighted vote."""
     training, held_out = _split(spark, data_dir)
-    trees = _stored(spark, boost(training, CHECKS, max_trees=10, rules=GrowthRules(max_depth=2)))
-    return trees.vote(held_out, ID).select(ID, "prediction", "vote_share")
+    rules = GrowthRules(max_depth=2)
+    trees = boost(training, CHECKS, max_trees=10, rules=rules, merge_equal_rows=False)
+    stored = _stored(trees, output_dir or fresh_folder(spark, "boosted"))
+    return stored.vote(held_out, ID).select(ID, "prediction", "vote_share")
 
 
 def naive_bayes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,14 +182,19 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return rows.where(f"{fold} <> 0"), rows.where(f"{fold} = 0")
 
 
+def _fit(rows: DataFrame, rules: GrowthRules = FULL_GROWTH) -> Model:
+    # Few inspections agree in all twelve checks, so merging them would be a wasted shuffle.
+    return fit_table(rows, CHECKS, "label", rules=rules, merge_equal_rows=False)
+
+
 def _tree_with_holdout(spark: SparkSession, data_dir: str) -> Model:
     training, held_out = _split(spark, data_dir)
-    model = fit_table(training, CHECKS, "label")
+    model = _fit(training)
     schema = model.schema
     nodes = evaluation.with_holdout(checkpointed(model.nodes), schema.encode(held_out), schema)
     return Model(nodes, schema)
 
 
-def _stored(spark: SparkSession, ensemble: Ensemble) -> Ensemble:
+def _stored(ensemble: Ensemble, path: str) -> Ensemble:
     members = Model(ensemble.nodes, ensemble.schema, ["tree_no"])
-    return replace(ensemble, nodes=members.save(fresh_folder(spark, "ensemble")).nodes)
+    return replace(ensemble, nodes=members.save(path).nodes)

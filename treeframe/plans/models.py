@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treeframe.functions.sql import constant, derive, literal, period_start, quoted
+from treeframe.functions.sql import derive, period_start, quoted
 from treeframe.jobs.stores import PredictionStore
 from treeframe.model import Model
 from treeframe.operators import evaluation
 from treeframe.operators.counts import class_counts, class_counts_along_paths, class_shares
+from treeframe.operators.lookup import Summary
 from treeframe.operators.routing import Router
 from treeframe.operators.trees import describe, with_used
 from treeframe.plans.car_tables import DEALER, LIVE_MODEL, MODEL, TRIAL_MODEL, CarTables
@@ -32,12 +33,13 @@ def predict_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Maintain each offer's current prediction by applying the feed one month at a time."""
     cars = CarTables(spark, data_dir)
-    store = PredictionStore(
-        spark, fresh_folder(spark, "predictions"), cars.live_predictor(), "offer_id", DEALER
-    )
+    folder = output_dir or fresh_folder(spark, "predictions")
+    store = PredictionStore(spark, folder, cars.live_predictor(), "offer_id", DEALER)
     store.backfill(cars.offers(), "arrived_at")
     return store.read()
 
@@ -53,7 +55,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted classes for every model, over all ratings with a declared class."""
     cars = CarTables(spark, data_dir)
     labelled = derive(cars.ratings(), label=quoted(cars.schema.target))
-    declared = labelled.where(f"array_contains({literal(cars.schema.classes)}, label)")
+    declared = cars.schema.with_declared_class(labelled)
     rows = cars.schema.encode(declared)
     routed = Router(cars.models(), cars.schema, MODEL).route(_per_model(cars, rows))
     return evaluation.confusion(routed, MODEL)
@@ -74,18 +76,19 @@ def leaf_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.leaf_drift(cars.model(LIVE_MODEL), cars.schema, cars.valid_ratings(), offers)
 
 
-def write_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_tree_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every model as a text report in a folder of its own, and read the lines back."""
     cars = CarTables(spark, data_dir)
     nodes = describe(with_used(cars.models(), cars.schema, MODEL), cars.schema)
-    folder = fresh_folder(spark, "reports")
+    folder = output_dir or fresh_folder(spark, "reports")
     write_ordered_lines(Model(nodes, cars.schema, MODEL).report(), folder, "model_name")
     return read_ordered_lines(spark, folder, "model_name")
 
 
 def _per_model(cars: CarTables, rows: DataFrame) -> DataFrame:
     """The rows once for each model, merged first so that only distinct examples are repeated."""
-    # The registry holds a handful of named models and does not grow with the data.
-    names = [row.model_name for row in cars.models().where("path = ''").collect()]
-    every_model = f"explode({constant(names, 'array<string>')})"
-    return derive(class_counts(rows, ["features"]), model_name=every_model)
+    registry = Summary(cars.models().where("path = ''"), model_name="collect_list(model_name)")
+    examples = registry.attach(class_counts(rows, ["features"]))
+    return derive(examples, model_name="explode(model_name)")

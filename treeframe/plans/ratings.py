@@ -30,10 +30,10 @@ def encode_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_rows(cars.ratings(), cars.schema).selectExpr("rating_id", *positions)
 
 
-def fit_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and store the full tree of the valid ratings, quarantining the others."""
     cars = CarTables(spark, data_dir)
-    folder = fresh_folder(spark, "tree")
+    folder = output_dir or fresh_folder(spark, "tree")
     model = fit(cars.ratings(), cars.schema, quarantine=f"{folder}/quarantine")
     return model.save(f"{folder}/model").nodes.selectExpr(
         "path",
@@ -49,11 +49,13 @@ def fit_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_tree_per_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_tree_per_dealer(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn a separate tree for every dealer, and store them in one node table."""
     cars = CarTables(spark, data_dir)
     model = Model.grow(collapse(cars.valid_ratings(), DEALER), cars.schema, DEALER)
-    nodes = model.save(fresh_folder(spark, "dealer-trees")).nodes
+    nodes = model.save(output_dir or fresh_folder(spark, "dealer-trees")).nodes
     return nodes.select("dealer_id", "path", "split_attr", "n", "label")
 
 
@@ -64,10 +66,10 @@ def fit_tree_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.nodes.select("path", "split_attr", "n", "weight", "label")
 
 
-def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a tree, save it, load it again and store its prediction for every offer row."""
     cars = CarTables(spark, data_dir)
-    folder = fresh_folder(spark, "scoring")
+    folder = output_dir or fresh_folder(spark, "scoring")
     Model.grow(collapse(cars.valid_ratings()), cars.schema).save(f"{folder}/model")
     scored = Model.load(spark, f"{folder}/model").predict(cars.offers())
     leaf_path = "if(outcome = 'leaf', path, NULL) AS path"

@@ -25,4 +25,4 @@ def holdout_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = derive(valid, held_out=f"{fold_of('line_no', HOLD_OUT_EVERY)} = 0")
     examples = collapse(marked, ["held_out"]).rows
     tree = Router(grow(Examples.of(examples.where("NOT held_out"))), schema)
-    return class_metrics(confusion(tree.route(examples.where("held_out"))), schema.classes)
+    return class_metrics(confusion(tree.route(examples.where("held_out"))), schema)

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from treeframe.functions.categories import as_field, split_fields
-from treeframe.functions.sql import derive, listed, literal, once, quoted
-from treeframe.operators.domains import select_roles
+from treeframe.functions.sql import aggregate, derive, listed, literal, once, one_row, quoted
+from treeframe.operators.domains import distinct_values, select_roles
 from treeframe.session import concurrently
 from treeframe.sources.headers import CLASS_PREFIX
 from treeframe.sources.textfiles import read_lines
@@ -35,18 +35,18 @@ def export_dataset(
     as does an empty value. The header lists each column's values in code point order; being one
     file, it suits columns of few enough values to branch on.
     """
+    spark = table.sparkSession
     rows = select_roles(table, attributes, target).where("label IS NOT NULL")
     columns = [quoted(name) for name in rows.columns]
     data = rows.selectExpr(f"concat_ws(',', {listed(map(as_field, columns))})")
 
-    def header_line(opening: str, column: str) -> str:
-        exported = f"array_distinct(transform(collect_set({column}), text -> {as_field('text')}))"
-        return f"{literal(opening)} || array_join(sort_array({exported}), ', ')"
-
-    openings = [*(f"{name}: " for name in attributes), CLASS_PREFIX]
-    header = rows.selectExpr(rf"concat_ws('\n', {listed(map(header_line, openings, columns))})")
-    concurrently(
-        table.sparkSession,
-        lambda: data.write.text(data_path),
-        lambda: header.write.text(header_path),
+    openings = literal([*(f"{name}: " for name in attributes), CLASS_PREFIX])
+    every_line = derive(one_row(spark), attr_idx=f"explode({literal(range(len(columns)))})")
+    values = distinct_values(rows, rows.columns).unionByName(every_line, allowMissingColumns=True)
+    header = (
+        aggregate(values, ["attr_idx"], declared=f"sort_array(collect_set({as_field('value')}))")
+        .repartition(1)
+        .sortWithinPartitions("attr_idx")
+        .selectExpr(f"{openings}[attr_idx] || array_join(declared, ', ')")
     )
+    concurrently(spark, lambda: data.write.text(data_path), lambda: header.write.text(header_path))

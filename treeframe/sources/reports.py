@@ -21,6 +21,8 @@ from treeframe.operators.rendering import (
     TEST_SEPARATOR,
 )
 
+# A line that holds a number and, unlike a line of a tree, no test.
+_TIMING_LINE = rf"^(?!.*{TEST_SEPARATOR}).*\d"
 _MARGIN: Sql = rf"length(regexp_extract(line, r'^(?:\Q{INDENT}\E)*+', 0))"
 _LABEL_AT: Sql = f"instr(line, '{LABEL_SEPARATOR}')"
 # Each body line as its depth, its "name = value" test and, on a leaf, its label.
@@ -40,13 +42,14 @@ _OUTLINE_ARROW = pa.list_(
 def split_reports(files: DataFrame, timed: bool = True) -> DataFrame:
     """Replace each ``file_text`` by ``body``, the lines between its banners.
 
-    The body is null for a report that is missing or cut off. A ``timed`` report opens with a line
-    that gives the training time; the reports that this library writes have none.
+    The body is null for a report that is missing or cut off. A report may open with a line that
+    gives the training time, and with ``timed`` it must. Those that this library writes have none.
     """
-    opening = 2 if timed else 1
+    untimed = "NULL" if timed else "1"
+    opening = f"if(try_element_at(_lines, 1) RLIKE r'{_TIMING_LINE}', 2, {untimed})"
     complete = f"""try_element_at(_lines, {opening}) = '{OPENING_BANNER}'
                    AND try_element_at(_lines, -1) = '{CLOSING_BANNER}'"""
-    body = f"if({complete}, slice(_lines, {opening + 1}, size(_lines) - {opening + 1}), NULL)"
+    body = f"if({complete}, slice(_lines, {opening} + 1, size(_lines) - {opening} - 1), NULL)"
     lines = derive(files, _lines=once(r"array_remove(split(file_text, '\n'), '')"))
     return derive(lines, body=body).drop("file_text", "_lines")
 

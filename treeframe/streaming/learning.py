@@ -3,32 +3,52 @@
 from __future__ import annotations
 
 import math
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from treeframe.functions.entropy import denoised
 from treeframe.functions.sql import Sql, constant_table, derive, literal, period_start, quoted
-from treeframe.jobs.stores import CountStore
+from treeframe.jobs.stores import CountStore, newest_rows
 from treeframe.model import Model
 from treeframe.operators.counts import contingency, merge_counts
-from treeframe.operators.examples import Examples, sift
+from treeframe.operators.examples import Examples, collapse, sift
+from treeframe.operators.lookup import Lookup
 from treeframe.operators.routing import frontier_rows
 from treeframe.operators.schema import Schema
-from treeframe.operators.splits import decide, expand, mark_best, scores
+from treeframe.operators.splits import decide, descend, expand, mark_best, scores
+from treeframe.operators.staging import checkpointed, written
 from treeframe.operators.trees import describe
 from treeframe.operators.validation import check_lines, check_rows
 from treeframe.session import concurrently
 from treeframe.sources.batches import AppendTable, SnapshotTable
 from treeframe.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start_batches
 
+_NODE_TYPES = {
+    "path": "string",
+    "depth": "int",
+    "kind": "string",
+    "used": "array<int>",
+    "edge_attr_idx": "int",
+    "split_attr_idx": "int",
+    "n": "bigint",
+    "label": "string",
+}
+_CELL_COLUMNS = ("path", "attr_idx", "value", "label", "n")
+
 
 class WeeklyGains:
-    """Keeps ``gains``: each attribute's information gain per week, revised when late rows come."""
+    """Keeps ``gains``: each attribute's information gain per week, revised when late rows come.
+
+    A batch reads and scores only the weeks that it has rows for.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: Schema, timestamp: str) -> None:
-        self.gains = SnapshotTable(spark, f"{folder}/gains")
-        self._counts = CountStore(spark, f"{folder}/counts", ["week_start"])
+        # A week only ever gains rows, so its newest result is the one that counts the most.
+        newest = partial(newest_rows, keys=["week_start", "attr"], version="n")
+        self.gains = AppendTable(spark, f"{folder}/gains", newest)
+        self._counts = CountStore(spark, f"{folder}/counts", ["week_start"], "week_start")
         self._folder = folder
         self._schema = schema
         self._timestamp = timestamp
@@ -42,11 +62,11 @@ class WeeklyGains:
         dated = derive(rows, week_start=period_start(quoted(self._timestamp), "week"))
         usable = check_rows(dated.dropna(subset="week_start"), self._schema).where("valid")
         self._counts.add(batch, usable)
-        self.gains.update(batch, lambda _: self._current_gains())
+        self.gains.append(batch, self._revised_gains())
 
-    def _current_gains(self) -> DataFrame:
+    def _revised_gains(self) -> DataFrame:
         week = ["week_start"]
-        ranked = mark_best(scores(self._counts.read().repartition(*week), week), week)
+        ranked = mark_best(scores(self._counts.read_touched(), week, self._schema.node_cells), week)
         named = derive(ranked, attr=self._schema.name_of("attr_idx"), **denoised("gain"))
         return named.select(*week, "attr", "n", "gain", "is_best")
 
@@ -87,9 +107,12 @@ class RefreshedTree:
 class IncrementalTree:
     """Grows a Hoeffding tree (Domingos and Hulten 2000) from an endless stream.
 
-    Only the count tables of the current leaves are kept. After each batch a leaf splits if, but
-    for a chance of ``risk``, its best attribute would still lead after infinitely many rows, or if
-    the leaders are known to be within ``tie_bits`` of each other and to be worth something.
+    Only the count tables of the current leaves are kept. A leaf splits if, but for a chance of
+    ``risk``, its best attribute would still lead after infinitely many rows, or if the leaders are
+    known to be within ``tie_bits`` of each other and to be worth something.
+
+    The batch in hand follows each new split down to the children, which may then split in turn. So
+    the evidence alone decides how deep the tree gets, not the number of batches it comes in.
     """
 
     def __init__(
@@ -101,8 +124,8 @@ class IncrementalTree:
         tie_bits: float = 0.1,
     ) -> None:
         self._spark = spark
-        self._nodes = SnapshotTable(spark, f"{folder}/nodes")
-        self._counts = SnapshotTable(spark, f"{folder}/counts")
+        # The nodes and, without a kind, their leaves' cells: one table, so one commit.
+        self._state = SnapshotTable(spark, f"{folder}/state")
         self._folder = folder
         self._schema = schema
         self._risk = risk
@@ -113,42 +136,52 @@ class IncrementalTree:
         return start_batches(rows, self.take, self._folder, trigger)
 
     def take(self, batch: str, rows: DataFrame) -> None:
-        """Count one batch and split the leaves that are ready. Taking it again changes nothing."""
-        nodes = self._nodes.read() if self._nodes.batches() else self._seedling()
-        self._counts.update(batch, lambda stored: self._count(nodes, stored, rows))
-        self._nodes.update(batch, lambda _: self._split(nodes))
+        """Count one batch and split leaves until none is ready. Taking it again changes nothing."""
+        self._state.update(batch, lambda state: self._learn(state, rows))
 
     def model(self) -> Model:
         """The tree so far. A node's ``n`` is the number of rows on which its label rests."""
-        nodes = derive(self._nodes.read(), kind="if(kind = 'open', 'leaf', kind)").drop("used")
-        return Model(describe(nodes, self._schema), self._schema)
+        nodes = self._state.read().where("kind IS NOT NULL").select(*_NODE_TYPES).drop("used")
+        closed = derive(nodes, kind="if(kind = 'open', 'leaf', kind)")
+        return Model(describe(closed, self._schema), self._schema)
+
+    def _learn(self, state: DataFrame | None, rows: DataFrame) -> DataFrame:
+        nodes, earlier = self._seedling(), None
+        if state is not None:
+            nodes = state.where("kind IS NOT NULL").select(*_NODE_TYPES)
+            earlier = state.where("kind IS NULL").select(*_CELL_COLUMNS)
+        examples = collapse(check_rows(rows, self._schema).where("valid")).rows
+        placed, leaves = frontier_rows(examples, nodes, self._schema), nodes.where("kind = 'open'")
+        levels, cells = [nodes.where("kind = 'inner'")], []
+        while True:
+            cells.append(checkpointed(merge_counts(earlier, contingency(placed, ["path"]))))
+            decisions = self._decide(leaves, cells[-1])
+            level = Lookup.of(decisions, ["path"], written, n_splits="count(split_attr_idx)")
+            levels.append(level.table.select(*_NODE_TYPES))
+            if not level.measures["n_splits"]:
+                break
+            splits = level.narrowed("split_attr_idx", where="kind = 'inner'")
+            placed = descend(splits.join(placed)).select(*placed.columns)
+            leaves, earlier = expand(level.table, self._schema), None
+        tree = reduce(DataFrame.union, levels)
+        kept = reduce(DataFrame.union, cells).join(tree.where("kind = 'open'"), "path", "left_semi")
+        return tree.unionByName(kept, allowMissingColumns=True).hint("rebalance")
 
     def _seedling(self) -> DataFrame:
-        columns = (
-            "path: string, depth: int, kind: string, used: array<int>, edge_attr_idx: int, "
-            "split_attr_idx: int, n: bigint, label: string"
-        )
+        columns = ", ".join(f"{name}: {kind}" for name, kind in _NODE_TYPES.items())
         return constant_table(self._spark, [("", 0, "open", [], None, None, 0, None)], columns)
 
-    def _count(self, nodes: DataFrame, stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-        examples = check_rows(rows, self._schema).where("valid").select("features", "label")
-        counts = contingency(frontier_rows(examples, nodes, self._schema), ["path"])
-        if stored is not None:
-            stored = stored.join(nodes.where("kind = 'open'"), "path", "left_semi")
-        return merge_counts(stored, counts)
-
-    def _split(self, nodes: DataFrame) -> DataFrame:
-        leaves = nodes.where("kind = 'open'")
-        decided = decide(leaves, self._counts.read(), ready=self._is_ready())
+    def _decide(self, leaves: DataFrame, counts: DataFrame) -> DataFrame:
+        frontier = leaves.selectExpr("path", "used", "struct(n, label) AS inherited")
+        ready, node_cells = self._is_ready(), self._schema.node_cells
         # A young leaf keeps the label from its parent's counts until it has seen as many rows.
-        inherited = leaves.selectExpr("path", "struct(n, label) AS inherited")
         firmer = "greatest(struct(n, label), inherited)"
-        labelled = derive(decided.join(inherited, "path"), n=f"{firmer}.n", label=f"{firmer}.label")
-        grown = derive(
-            expand(labelled, self._schema, with_parents=True),
+        return derive(
+            decide(frontier, counts, ready=ready, node_cells=node_cells),
             kind="if(kind = 'inner', 'inner', 'open')",
+            n=f"{firmer}.n",
+            label=f"{firmer}.label",
         )
-        return nodes.where("kind = 'inner'").union(grown.select(*nodes.columns))
 
     def _is_ready(self) -> Sql:
         doubt = f"log2(n_classes) * sqrt({literal(math.log(1 / self._risk))} / (2 * n))"

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from treeframe.functions.sql import constant, literal, quoted
+from treeframe.functions.sql import quoted
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.prediction import Predictor
 from treeframe.sources.batches import AppendTable
@@ -40,15 +43,15 @@ class DelayedLabels:
 
     Either side may arrive first and late by any amount, so nothing can ever be forgotten. A
     streaming join would keep all ratings of an offer under one state key. Here both sides are
-    appended to a table instead, and each batch joins just the offers and days that it touches,
-    with a much-rated offer sliced like any other busy key.
+    appended to a table partitioned by day instead. A batch reads only the days within the horizon
+    of its own, and a much-rated offer is sliced like any other busy key.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, model: Predictor, horizon_days: int = 7
     ) -> None:
-        self._events = AppendTable(spark, f"{folder}/events")
-        self._pairs = AppendTable(spark, f"{folder}/pairs")
+        self._events = AppendTable(spark, f"{folder}/events", partition_by="day")
+        self._pairs = AppendTable(spark, f"{folder}/pairs", partition_by="day")
         self._folder = folder
         self._model = model
         self._horizon_days = horizon_days
@@ -58,10 +61,10 @@ class DelayedLabels:
     ) -> StreamingQuery:
         """Follow a stream of offers and one of ratings."""
         schema = self._model.schema
-        actual = quoted(schema.target)
-        rated = ratings.where(f"array_contains({literal(schema.classes)}, {actual})").selectExpr(
-            "offer_id", "rating_id", "rated_at AS happened_at", f"{actual} AS label"
+        labelled = ratings.selectExpr(
+            "offer_id", "rating_id", "rated_at AS happened_at", f"{quoted(schema.target)} AS label"
         )
+        rated = schema.with_declared_class(labelled).select(*labelled.columns)
         offered = self._model.predict(offers.where("revision = 1")).selectExpr(
             "offer_id", "NULL", "offered_at", "prediction"
         )
@@ -75,12 +78,10 @@ class DelayedLabels:
 
     def _take(self, batch: str, events: DataFrame) -> None:
         self._events.append(batch, events)
-        arrived = self._events.read(batch)
-        # Both rows of a new pair are near some new row, so Parquet statistics skip other days.
-        span = arrived.selectExpr("string(min(day))", "string(max(day))").first()
-        first, last = (constant(day, "date") for day in span)
-        near = f"day BETWEEN {first} - {self._horizon_days} AND {last} + {self._horizon_days}"
-        nearby = self._events.read().where(near)
+        arrived = self._events.read_newest()
+        # Both rows of a new pair are near some new row.
+        near = _days_around(self._events.newest_parts(), self._horizon_days)
+        nearby = self._events.read(near)
 
         offers = (
             nearby.where("rating_id IS NULL")
@@ -104,6 +105,12 @@ class DelayedLabels:
             )
             .distinct()
         )
-        if self._pairs.batches():
-            pairs = pairs.join(self._pairs.read().where(near), "rating_id", "left_anti")
+        if self._pairs.n_batches():
+            pairs = pairs.join(self._pairs.read(near), "rating_id", "left_anti")
         self._pairs.append(batch, pairs)
+
+
+def _days_around(days: Iterable[str], reach: int) -> set[str]:
+    centres = (date.fromisoformat(day).toordinal() for day in days)
+    numbers = {centre + shift for centre in centres for shift in range(-reach, reach + 1)}
+    return {str(date.fromordinal(own)) for own in numbers if 1 <= own <= date.max.toordinal()}
