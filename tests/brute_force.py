@@ -15,7 +15,8 @@ def class_weights(rows, weight_of=None):
 
 def entropy(rows, weight_of=None):
     weights = class_weights(rows, weight_of)
-    return -sum(w / weights.total() * math.log2(w / weights.total()) for w in weights.values())
+    total = weights.total()
+    return -sum(weight / total * math.log2(weight / total) for weight in weights.values())
 
 
 def entropy_left(rows, columns, weight_of=None):

@@ -13,6 +13,7 @@ from unittest.mock import patch
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from treeframe import Limit
+from treeframe.operators import growth
 from treeframe.sources.folders import Folder
 
 # Limits so low that small tables take the plans meant for very large ones.
@@ -90,6 +92,11 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def stored_rows(folder: Path) -> int:
+    """How many rows have ever been written under the folder."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
 def table_of(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A small table; ``columns`` is written as ``name type, ...``."""
     schema = StructType.fromDDL(columns)
@@ -137,6 +144,25 @@ def recorded_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def subtrees_stay_small() -> Iterator[None]:
+    """Expect the block to leave to tasks only subtrees with at most half of their tree's cells."""
+    split_crowded, checked = growth._split_crowded, []
+
+    def checking(examples, *arguments):
+        levels, rows = split_crowded(examples, *arguments)
+        assert rows_of(levels[0], "path") == [("",)]
+        if rows is not None:
+            sizes = rows.selectExpr("path", "size(features) AS cells").groupBy("path").sum("cells")
+            assert all(path and cells <= examples.cells / 2 for path, cells in sizes.collect())
+        checked.append(examples)
+        return levels, rows
+
+    with patch.object(growth, "_split_crowded", checking):
+        yield
+    assert checked
+
+
 def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many Spark jobs the action runs."""
     context, group = spark.sparkContext, uuid.uuid4().hex

@@ -9,7 +9,15 @@ import pytest
 
 from tests import brute_force
 from tests.samples import NOISY_DOMAINS, noisy_rows
-from tests.support import data_folder, rows_of, run_sql, settings, text_table
+from tests.support import (
+    data_folder,
+    physical_plan,
+    rows_of,
+    run_sql,
+    settings,
+    text_table,
+    watched_actions,
+)
 from treeframe import GrowthRules, Limit
 from treeframe.operators.ensembles import boost, grow_forest
 from treeframe.plans import inspections
@@ -54,7 +62,8 @@ def test_a_forest_depends_on_its_seed_but_not_on_partitioning(spark):
     assert len({n for _, _, _, n, _ in roots}) > 1 < len({split for _, _, split, _, _ in roots})
 
 
-def test_votes_match_brute_force_also_for_unseen_values(spark):
+@pytest.mark.parametrize("block_nodes", [Limit.BLOCK_NODES.default, 60], ids=["flat", "joined"])
+def test_votes_match_brute_force_also_for_unseen_values(spark, block_nodes):
     training = numbered(spark, noisy_rows(80, 18), ATTRIBUTES)
     rules = GrowthRules(max_depth=3, attributes_per_split=2)
     forest = grow_forest(training, ATTRIBUTES, "id", 4, rules)
@@ -78,7 +87,10 @@ def test_votes_match_brute_force_also_for_unseen_values(spark):
         votes, winner = max((votes, label) for label, votes in ballots.items())
         expected.append((str(index), winner, votes, votes / 4))
     unlabelled = numbered(spark, rows, ATTRIBUTES).drop("label")
-    assert rows_of(forest.vote(unlabelled, "id")) == sorted(expected)
+    with settings(spark, {Limit.BLOCK_NODES.setting: block_nodes}):
+        voted = forest.vote(unlabelled, "id")
+    assert "hashpartitioning" not in physical_plan(voted)
+    assert rows_of(voted) == sorted(expected)
 
 
 def test_boosting_weights_match_a_worked_example(spark):
@@ -92,16 +104,19 @@ def test_boosting_weights_match_a_worked_example(spark):
     assert [weight for _, _, weight in roots] == pytest.approx([math.log(7 / 3), math.log(6)])
 
 
-def test_many_boosting_stages_by_aggregation_equal_those_in_tasks(spark):
+def test_boosting_stores_its_examples_once_and_is_the_same_under_other_limits(spark):
     rows = numbered(spark, noisy_rows(150, 15), ATTRIBUTES)
 
     def trees():
         nodes = boost(rows, ATTRIBUTES, 4, GrowthRules(max_depth=1)).nodes
         return rows_of(nodes, "tree_no", "path", "split_attr_idx", "label", "vote_weight")
 
-    in_tasks = trees()
-    with settings(spark, {Limit.TASK_CELLS.setting: 400}):
-        assert trees() == in_tasks
+    stored = []
+    with watched_actions(lambda table: stored.extend(table.columns)):
+        usual = trees()
+    assert stored.count("features") == 1 and usual[-1][0] == 3
+    with settings(spark, {Limit.TASK_CELLS.setting: 400, Limit.BLOCK_NODES.setting: 10}):
+        assert trees() == usual
 
 
 @pytest.mark.parametrize("rows", [["xp", "yp"], ["xp", "xq"]], ids=["one class", "pure noise"])

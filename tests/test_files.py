@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from tests.samples import TENNIS_DOMAINS, TENNIS_LINES, TENNIS_TREE, header_text
-from tests.support import rows_of, settings, table_of, text_table
+from tests.support import rows_of, settings, subtrees_stay_small, table_of, text_table
 from treeframe import InvalidRowsError, Model, SchemaError
 from treeframe.cli import main
 from treeframe.jobs.files import train_from_files
@@ -33,7 +33,8 @@ def text_in(folder) -> str:
 
 
 def test_training_writes_the_report_and_quarantines_bad_lines(spark, tmp_path, any_scale):
-    run = train_from_files(spark, *tennis_files(tmp_path, BAD_LINES + TENNIS_LINES))
+    with subtrees_stay_small():
+        run = train_from_files(spark, *tennis_files(tmp_path, BAD_LINES + TENNIS_LINES))
     report = ["---new tree---", "", *TENNIS_TREE, "", "---end tree---"]
     assert text_in(run.report_path).splitlines() == report
     assert run.n_quarantined == len(BAD_LINES) and run.training_seconds > 0

@@ -174,7 +174,7 @@ def test_typed_table_is_read_as_text_whatever_its_columns_are_called(spark, any_
         "size. cm = 11 : big",
         "size. cm = 2 : small",
     ]
-    predicted = model.predict(table.dropna(subset="status"), nulls_as_category=True)
+    predicted = model.predict(table.dropna(subset="status"))
     assert all(status == answer for status, answer in rows_of(predicted, "status", "prediction"))
 
 

@@ -3,11 +3,24 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.awkward_tables import copy_tables
-from tests.support import assert_same_table, physical_plan, run_sql, settings
+from tests.support import (
+    CLUSTER_PLANS,
+    assert_same_table,
+    physical_plan,
+    rows_of,
+    run_sql,
+    settings,
+    subtrees_stay_small,
+    watched_actions,
+)
+from treeframe import Model
+from treeframe.cli import main
 from treeframe.plans import (
     datasets_sql,
     dealers_sql,
@@ -18,6 +31,8 @@ from treeframe.plans import (
     weather_sql,
 )
 from treeframe.plans.catalog import all_plans
+from treeframe.session import shared_folder
+from treeframe.sources.tables import load_table
 
 EXPECTED = {
     "branch_totals": datasets_sql.BRANCH_TOTALS,
@@ -94,6 +109,8 @@ WITHOUT_SQL = {
     "bagged_forest",
     "boosted_trees",
 }
+SCALES = {"small-data plans": {}, "cluster plans": CLUSTER_PLANS}
+QUERIES_AT_ONCE = 6
 
 
 @pytest.fixture(scope="module")
@@ -106,17 +123,94 @@ def empty_dir(data_dir, tmp_path_factory):
     return copy_tables(data_dir, tmp_path_factory.mktemp("empty"), empty=True)
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, awkward_dir):
+    """The result and all physical plans of each query that a selected test asks for.
+
+    Small queries mostly wait for planning, so they run side by side, each in its own session.
+    """
+    plans = defaultdict(list)
+
+    def run(name, scale):
+        session = spark.newSession()
+        with settings(session, SCALES[scale]):
+            return all_plans()[name](session, awkward_dir).toArrow(), plans[session]
+
+    shared_folder(spark)
+    selected = (item.callspec for item in request.session.items if "runs" in item.fixturenames)
+    wanted = sorted({(call.params["name"], call.params["scale"]) for call in selected})
+    with watched_actions(lambda table: plans[table.sparkSession].append(physical_plan(table))):
+        with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+            return {key: pool.submit(run, *key) for key in wanted}
+
+
 def test_every_plan_is_checked():
     assert set(all_plans()) == set(EXPECTED) | WITHOUT_SQL
 
 
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", EXPECTED)
-def test_plan_matches_sql_without_cross_joins_or_row_udfs(spark, awkward_dir, name):
-    result = all_plans()[name](spark, awkward_dir)
-    assert_same_table(result.toArrow(), run_sql(EXPECTED[name], awkward_dir))
-    plan = physical_plan(result)
+def test_plan_matches_sql_without_cross_joins_or_row_udfs(runs, awkward_dir, name, scale):
+    result, plans = runs[name, scale].result()
+    assert_same_table(result, run_sql(EXPECTED[name], awkward_dir))
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in plan
+        assert slow_step not in "".join(plans)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize(
+    ("name", "costly_step", "times"),
+    [
+        ("train_all_datasets", "grow_partition", 1),
+        ("retrain_changed_datasets", "grow_partition", 2),
+        ("rank_attributes", "posexplode(features", 1),
+        ("branch_totals", "posexplode(features", 1),
+        ("score_from_reports", "outlines(", 1),
+    ],
+)
+def test_costly_steps_are_not_repeated_for_a_lookup(runs, name, scale, costly_step, times):
+    assert "".join(runs[name, scale].result()[1]).count(costly_step) == times
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "attribute_importance",
+        "fit_tree",
+        "fit_tree_class_weights",
+        "fit_tree_joined_orders",
+        "holdout_class_metrics",
+        "prune_cost_complexity",
+        "train_and_score",
+    ],
+)
+def test_no_task_gets_the_root_or_most_of_a_lone_tree(spark, data_dir, name):
+    with subtrees_stay_small():
+        all_plans()[name](spark, data_dir)
+
+
+def test_a_later_job_loads_the_tree_from_where_the_caller_put_it(spark, data_dir, tmp_path):
+    options = [data_dir, str(tmp_path / "result"), "--output-dir", str(tmp_path / "cars")]
+    assert main(["query", "predict", *options]) == 1
+    assert main(["query", "fit_tree", *options]) == 0
+    model = Model.load(spark, str(tmp_path / "cars" / "model"))
+    scored = model.predict(load_table(spark, data_dir, "car_offers"))
+    expected = run_sql(EXPECTED["train_and_score"], data_dir).drop_columns("path")
+    assert_same_table(scored.select(expected.column_names).toArrow(), expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "n_rows", "zeros"),
+    [
+        ("approx_domain_cardinality", 15, ["n_null", "n_values"]),
+        ("approx_split_scores", 12, ["n_sample", "gain"]),
+        ("attribute_pair_gains", 66, ["joint_gain", "interaction", "mutual_info"]),
+        ("rank_bucketed_lineitems", 4, ["n", "cond_entropy", "gain"]),
+        ("rank_by_gain_ratio", 15, ["n_values", "gain", "split_info", "gain_ratio"]),
+    ],
+)
+def test_a_fixed_set_of_rows_is_returned_for_empty_tables(spark, empty_dir, name, n_rows, zeros):
+    assert rows_of(all_plans()[name](spark, empty_dir), *zeros) == [(0,) * len(zeros)] * n_rows
 
 
 @pytest.mark.parametrize(

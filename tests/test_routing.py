@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
 from tests import brute_force
 from tests.samples import NOISY_DOMAINS, noisy_rows
 from tests.support import physical_plan, rows_of, settings, table_of, text_table
-from treeframe import Limit, MalformedTreeError, Model, Schema, fit
+from treeframe import Limit, MalformedTreeError, Model, Schema, SchemaError, fit, fit_table
 from treeframe.operators.pruning import prune
 from treeframe.operators.trees import audit, with_used
 
@@ -18,6 +19,7 @@ LISTS = list(NOISY_DOMAINS.values())
 TREE = brute_force.grow(noisy_rows(300, 7), LISTS)
 SPLITS = {path: split for path, split, _, _ in TREE}
 LABELS = {path: label for path, _, _, label in TREE}
+NODE_COLUMNS = "path string, depth int, kind string, split_attr_idx int, label string"
 
 
 @pytest.fixture(scope="module")
@@ -26,8 +28,7 @@ def nodes(spark):
         (path, path.count(".") + bool(path), "leaf" if split is None else "inner", split, label)
         for path, split, _, label in TREE
     ]
-    columns = "path string, depth int, kind string, split_attr_idx int, label string"
-    return table_of(spark, rows, columns)
+    return table_of(spark, rows, NODE_COLUMNS)
 
 
 @pytest.fixture(params=[Limit.BLOCK_NODES.default, 50], ids=["one block", "three tiers"])
@@ -69,6 +70,46 @@ def test_a_damaged_tree_is_found_and_refused(spark, nodes, any_block_size):
         Model(damaged, SCHEMA).predict(text_table(spark, [], NOISY_DOMAINS))
 
 
+def test_a_repeated_node_cannot_stand_in_for_its_missing_sibling(spark):
+    rows = [("", 0, "inner", 0, "p"), ("0", 1, "leaf", None, "p"), ("0", 1, "leaf", None, "p")]
+    model = Model(table_of(spark, rows, NODE_COLUMNS), Schema.declare({"a": "xy", "class": "pq"}))
+    with pytest.raises(MalformedTreeError):
+        model.predict(text_table(spark, ["y"], ["a"]))
+
+
+def test_prediction_never_overwrites_a_column(spark):
+    table = text_table(spark, [("x", "won"), ("y", "lost")], ["a", "Outcome"])
+    model = fit_table(table, ["a"], "Outcome")
+    with pytest.raises(SchemaError, match="'outcome'"):
+        model.predict(table)
+    predicted = model.predict(table, outcome="walk")
+    assert predicted.columns == ["a", "Outcome", "path", "walk", "prediction"]
+    expected = [("x", "won", "0", "leaf", "won"), ("y", "lost", "1", "leaf", "lost")]
+    assert rows_of(predicted) == expected
+
+
+def test_a_saved_model_remembers_whether_null_is_a_category(spark, tmp_path):
+    table = text_table(spark, [(None, "p"), ("x", "q")], ["a", "class"])
+    fit_table(table, ["a"], "class").save(str(tmp_path / "derived"))
+    declared = Schema.declare({"a": "?x", "class": "pq"})
+    fit(table.fillna("?"), declared).save(str(tmp_path / "declared"))
+    for name, for_null in (("derived", "p"), ("declared", None)):
+        predicted = Model.load(spark, str(tmp_path / name)).predict(table)
+        assert rows_of(predicted, "a", "prediction") == [(None, for_null), ("x", "q")]
+
+
+def test_wide_rows_cross_the_tree_in_generated_code_and_keep_their_columns(spark, nodes):
+    kinds = ("length(b) + {}", "nullif(a, 'z') || {}", "map(d, {})", "struct(a, {})", "NULL")
+    extra = [f"{kinds[i % 5].format(i)} AS `extra.{i}`" for i in range(150)]
+    narrow = text_table(spark, noisy_rows(20, 21), NOISY_DOMAINS).checkpoint()
+    model = Model(nodes, SCHEMA)
+    predicted = model.predict(narrow.selectExpr(*extra, "*"))
+    assert predicted.collect() == model.predict(narrow).selectExpr(*extra, "*").collect()
+    final_plan = physical_plan(predicted).split("Initial Plan")[0]
+    assert re.search(r"\*\(\d+\) BroadcastHashJoin", final_plan)
+    assert all("*(" in step for step in final_plan.splitlines() if "first_child" in step)
+
+
 def test_used_attributes_are_those_of_the_ancestors(nodes, any_block_size):
     def used(path):
         steps = path.split(".") if path else []

@@ -8,11 +8,11 @@ import pytest
 
 from tests import brute_force
 from tests.samples import NOISY_DOMAINS, noisy_rows
-from tests.support import crashing_commit, rows_of, table_of, text_table
+from tests.support import crashing_commit, rows_of, stored_rows, table_of, text_table
 from treeframe import Schema, fit
 from treeframe.jobs.collection import TreeStore, train_collection
 from treeframe.jobs.ingest import ExampleStore
-from treeframe.jobs.report_archive import import_reports
+from treeframe.jobs.report_archive import diff_reports, import_reports, score_from_reports
 from treeframe.jobs.resumable import ResumableTraining
 from treeframe.jobs.stores import CountStore, DomainStore, PredictionStore
 from treeframe.operators.examples import collapse
@@ -20,9 +20,10 @@ from treeframe.operators.growth import grow
 from treeframe.operators.prediction import Predictor
 from treeframe.operators.schema import Schemas
 from treeframe.operators.validation import check_lines, check_rows
-from treeframe.sources.batches import AppendTable, SnapshotTable
+from treeframe.sources.batches import COMPACTION_WIDTH, AppendTable, SnapshotTable
 from treeframe.sources.headers import header_domains, parse_headers
 from treeframe.sources.tables import TABLE_SCHEMAS
+from treeframe.sources.textfiles import write_ordered_lines
 
 HEADER = "a: x, y\nb: u, v\nClass values: p, q"
 
@@ -63,6 +64,55 @@ def test_a_snapshot_does_not_disturb_readers_of_the_last(spark, tmp_path):
     assert rows_of(spark.read.parquet(*table.superseded())) == [(0,)]
 
 
+def test_small_batches_are_compacted_but_never_rewrite_a_large_one(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path))
+    table.append("large", spark.range(-50_000, 0))
+    large = set(table.read().inputFiles())
+    names = [f"small-{number}" for number in range(2 * COMPACTION_WIDTH + 2)]
+    for number, name in enumerate(names):
+        rows = spark.range(number, number + 1, numPartitions=1)
+        if number == COMPACTION_WIDTH:
+            with crashing_commit(after=1):
+                table.append(name, rows)
+        table.append(name, rows)
+        assert rows_of(table.read_newest()) == [(number,)]
+
+    reopened = AppendTable(spark, str(tmp_path))
+    reopened.append(names[0], spark.range(1))
+    assert reopened.batches() == ["large", *names]
+    assert rows_of(reopened.read().where("id >= 0")) == [(number,) for number in range(len(names))]
+    assert large < set(reopened.read().inputFiles())
+    assert len(list(tmp_path.glob("_commits/[0-9]*"))) < COMPACTION_WIDTH
+
+
+def test_a_partitioned_table_reads_only_the_parts_asked_for(spark, tmp_path):
+    def reopened():
+        return AppendTable(spark, str(tmp_path), partition_by="id")
+
+    reopened().append("empty", spark.range(0))
+    assert (reopened().newest_parts(), rows_of(reopened().read(["1"]))) == ([], [])
+    reopened().append("first", spark.range(3))
+    reopened().append("second", spark.range(2, 4))
+    assert reopened().newest_parts() == ["2", "3"]
+    found = reopened().read(["2", "9"])
+    assert (rows_of(found), len(found.inputFiles())) == ([(2,), (2,)], 2)
+
+
+def test_a_batch_about_one_key_writes_one_row(spark, tmp_path):
+    schema = Schema.declare({"a": "xy", "class": "pq"})
+    model = Predictor(fit(text_table(spark, ["xp", "yq"], schema.columns), schema).nodes, schema)
+    counts = CountStore(spark, str(tmp_path / "counts"), ["id"])
+    predictions = PredictionStore(spark, str(tmp_path / "predictions"), model, "id")
+    for revision, keys in enumerate([500, 1]):
+        rows = spark.range(keys).selectExpr("id", "'x' AS a")
+        counts.add(str(revision), rows.selectExpr("id", "array(a) AS features", "'p' AS label"))
+        changes = rows.selectExpr("*", f"{revision} AS revision", "false AS withdrawn")
+        predictions.apply(str(revision), changes)
+    assert stored_rows(tmp_path / "counts") == stored_rows(tmp_path / "predictions") == 501
+    assert rows_of(counts.read().where("id < 2"), "id", "n") == [(0, 2), (1, 1)]
+    assert rows_of(predictions.read().where("id < 2")) == [(0, 1, "p"), (1, 0, "p")]
+
+
 def test_a_collection_stores_trees_reports_and_what_it_left_out(spark, tmp_path, schemas):
     lines = [(1, "x,u,p"), (1, "y,u,q"), (1, "z,u,q"), (4, "x"), (5, "x"), (5, "y")]
     nodes = train_collection(data_lines(spark, lines), schemas, str(tmp_path))
@@ -180,11 +230,29 @@ def test_training_survives_a_stop_and_a_half_written_level(spark, tmp_path, any_
 
 
 def test_importing_lists_the_incomplete_reports(spark, tmp_path):
-    # Made-up reports, two of them cut off on purpose.
+    # Made-up reports, two of them cut off and one without its time on purpose.
     whole = "Elapsed time: 1.5\n\n---new tree---\n\na = x : null\n\n---end tree---"
-    texts = [whole, whole[:-1], whole[:35], None]
+    texts = [whole, whole[:-1], whole[:35], None, whole.replace("1.5", "unknown")]
     rows = [(report, 1, datetime(2025, 1, 1), text) for report, text in enumerate(texts)]
     nodes = import_reports(table_of(spark, rows, TABLE_SCHEMAS["report_files"]), str(tmp_path))
     assert rows_of(nodes, "report_id", "path", "label") == [(0, "", None), (0, "0", None)]
     rejected = spark.read.parquet(str(tmp_path / "rejected"))
-    assert rows_of(rejected, "report_id") == [(1,), (2,), (3,)]
+    assert rows_of(rejected, "report_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_written_reports_can_be_imported_scored_from_and_compared(spark, tmp_path, schemas):
+    schema, reports = Schema.declare({"a": "xy", "b": "uv", "class": "pq"}), []
+    for day, examples in enumerate((["xup", "yuq"], ["xup", "xvq"]), start=1):
+        model = fit(text_table(spark, examples, schema.columns), schema)
+        write_ordered_lines(model.report(), str(tmp_path / str(day)))
+        text = "".join(part.read_text() for part in sorted(tmp_path.glob(f"{day}/part-*")))
+        reports.append((day, 1, datetime(2025, 1, day), text))
+    archive = table_of(spark, reports, TABLE_SCHEMAS["report_files"])
+
+    assert import_reports(archive, str(tmp_path / "timed")).isEmpty()
+    nodes = import_reports(archive, str(tmp_path / "any"), timed=False).where("report_id = 1")
+    assert rows_of(nodes, "edge_value", "label") == [(None, None), ("x", "p"), ("y", "q")]
+    scored = score_from_reports(data_lines(spark, [(1, "x,v")]), archive, schemas, timed=False)
+    assert rows_of(scored, "report_id", "prediction") == [(2, "q")]
+    changes = diff_reports(archive, timed=False)
+    assert rows_of(changes, "n_kept", "n_added", "root_changed") == [(0, 2, True)]

@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
+import random
+import re
 import uuid
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 
 from tests import brute_force
 from tests.samples import CAR_DOMAINS, TENNIS_DOMAINS, TENNIS_LINES, TENNIS_ROWS, car_rows
-from tests.support import crashing_commit, rows_of, table_of, text_table
-from treeframe import Schema, fit
+from tests.support import (
+    crashing_commit,
+    rows_of,
+    settings,
+    stored_rows,
+    subtrees_stay_small,
+    table_of,
+    text_table,
+    watched_actions,
+)
+from treeframe import Limit, Schema, fit
 from treeframe.operators.prediction import Predictor
 from treeframe.operators.schema import Schemas
+from treeframe.session import concurrently
 from treeframe.sources.headers import parse_headers
 from treeframe.sources.tables import TABLE_SCHEMAS
 from treeframe.streaming.learning import IncrementalTree, RefreshedTree, WeeklyGains
@@ -75,13 +88,15 @@ def test_lines_count_once_on_their_own_day(spark, tmp_path):
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
-def test_each_revision_is_predicted_once(spark, tmp_path, safety_model):
+@pytest.mark.parametrize("broadcast_bytes", [Limit.BROADCAST_BYTES.default, 0])
+def test_each_revision_is_predicted_once(spark, tmp_path, safety_model, broadcast_bytes):
     offers = Landing(spark, tmp_path, "car_offers")
     first = [offer(1, SAFE), offer(1, SAFE), offer(2, UNTESTED, at=None)]
     for rows in (first, [*first, offer(1, UNSAFE, 2), offer(2, SAFE, 2, withdrawn=True)]):
         offers.deliver(*rows)
         job = LivePredictions(spark, str(tmp_path / "job"), safety_model)
-        job.start(offers.stream).awaitTermination()
+        with settings(spark, {Limit.BROADCAST_BYTES.setting: broadcast_bytes}):
+            job.start(offers.stream).awaitTermination()
     assert rows_of(job.read()) == [
         (1, 1, "2", False, "vgood"),
         (1, 2, "0", False, "unacc"),
@@ -120,6 +135,20 @@ def test_ratings_pair_once_whichever_side_comes_first(spark, tmp_path, safety_mo
     ]
 
 
+def test_a_very_late_rating_reads_only_the_days_around_it(spark, tmp_path, safety_model):
+    offers, ratings = (Landing(spark, tmp_path, table) for table in ("car_offers", "car_ratings"))
+    job = DelayedLabels(spark, str(tmp_path / "job"), safety_model)
+    offers.deliver(*(offer(number, SAFE, at=MONDAY + 30 * number * DAY) for number in range(4)))
+    job.start(offers.stream, ratings.stream).awaitTermination()
+
+    files = []
+    ratings.deliver(rating(1, 0, MONDAY + DAY), rating(2, 3, MONDAY + 90 * DAY))
+    with watched_actions(lambda table: files.extend(table.inputFiles())):
+        job.start(offers.stream, ratings.stream).awaitTermination()
+    assert set(re.findall("=2025-(..-..)", str(files))) == {"03-03", "03-04", "06-01"}
+    assert rows_of(job.read(), "rating_id", "offer_id") == [(1, 0), (2, 3)]
+
+
 def test_a_late_row_revises_its_week(spark, tmp_path):
     ratings = Landing(spark, tmp_path, "car_ratings")
 
@@ -134,6 +163,7 @@ def test_a_late_row_revises_its_week(spark, tmp_path):
     assert best_after(*on_time) == [(date(2025, 3, 3), "buying", 1, 0.0), next_week]
     late = rating(4, None, MONDAY + 6.9 * DAY, "unacc", UNSAFE)
     assert best_after(late) == [(date(2025, 3, 3), "safety", 2, 1.0), next_week]
+    assert stored_rows(tmp_path / "job" / "gains") == (2 + 1) * CARS.width
 
 
 def test_the_published_tree_covers_files_that_are_gone(spark, tmp_path):
@@ -143,28 +173,42 @@ def test_the_published_tree_covers_files_that_are_gone(spark, tmp_path):
     for start, end in ((0, 2), (2, 7), (7, 14)):
         delivery = landing / f"{start}.txt"
         delivery.write_text("\n".join([*TENNIS_LINES[start:end], "not valid"]))
-        job.start(stream_lines(spark, str(landing))).awaitTermination()
+        with subtrees_stay_small():
+            job.start(stream_lines(spark, str(landing))).awaitTermination()
         delivery.unlink()
         expected = brute_force.grow(TENNIS_ROWS[:end], list(TENNIS_DOMAINS.values()))
         assert rows_of(job.tree.read(), "path", "split_attr_idx", "n", "label") == expected
     assert rows_of(job.quarantine.read(), "file_name") == [("0.txt",), ("2.txt",), ("7.txt",)]
 
 
-def test_an_incremental_tree_waits_for_evidence_and_then_learns(spark, tmp_path):
-    cars = car_rows()
-    training = [car for index, car in enumerate(cars) if index % 5]
-    held_out = text_table(spark, cars[::5], CARS.columns)
+def test_an_incremental_tree_waits_for_evidence_and_counts_each_batch_once(spark, tmp_path):
+    few = car_rows()[::85]
+    rows = text_table(spark, [*few, (*UNTESTED, "acc")], CARS.columns)
     job = IncrementalTree(spark, str(tmp_path), CARS)
+    with crashing_commit():
+        job.take("few", rows)
+    for _ in range(2):
+        job.take("few", rows)
+    assert rows_of(job.model().nodes, "path", "kind", "n") == [("", "leaf", len(few))]
 
-    job.take("few", text_table(spark, [*training[::70], (*UNTESTED, "acc")], CARS.columns))
-    assert rows_of(job.model().nodes, "path", "kind", "n") == [("", "leaf", len(training[::70]))]
 
-    plenty = text_table(spark, training * 20, CARS.columns)
-    for batch in ("1", "2", "2", "3", "4"):
-        job.take(batch, plenty)
-    model = job.model()
-    assert rows_of(model.nodes.selectExpr("max(depth)", "min_by(split_attr, depth)")) == [
-        (4, "safety")
-    ]
-    answers = rows_of(model.predict(held_out), "class_label", "prediction")
-    assert sum(actual == predicted for actual, predicted in answers) / len(answers) > 0.85
+def test_an_incremental_tree_grows_alike_however_its_rows_are_delivered(spark, tmp_path):
+    cars = car_rows()
+    training = [car for index, car in enumerate(cars) if index % 5] * 20
+    random.Random(22).shuffle(training)
+    held_out = text_table(spark, cars[::5], CARS.columns)
+
+    def learn(deliveries):
+        folder = tmp_path / str(deliveries)
+        job = IncrementalTree(spark, str(folder), CARS)
+        for batch in range(deliveries):
+            job.take(str(batch), text_table(spark, training[batch::deliveries], CARS.columns))
+        model = job.model()
+        depth, root = model.nodes.selectExpr("max(depth)", "min_by(split_attr, depth)").first()
+        answers = rows_of(model.predict(held_out), "class_label", "prediction")
+        assert root == "safety" and stored_rows(folder) / deliveries < len(training) / 20
+        return depth, sum(actual == predicted for actual, predicted in answers) / len(answers)
+
+    depths, accuracies = zip(*concurrently(spark, *(partial(learn, n) for n in (1, 4, 8))))
+    assert min(depths) >= max(max(depths) - 1, 5)
+    assert min(accuracies) > max(max(accuracies) - 0.03, 0.85)
