@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 
 from treeframe.llm.arrays import flat, gram_hashes, nested, offsets_of, sigmoid, tally
 from treeframe.llm.documents import bound_batches, texts_of, whole_text
-from treeframe.llm.tokens import LETTER_AND_SYMBOL_RUNS, split_runs
+from treeframe.llm.tokens import LETTER_AND_SYMBOL_RUNS, Terms, split_runs
 from treeframe.llm.training import SHARDS, labelled_texts
 from treeframe.operators.staging import checkpointed
 
 MAX_EXAMPLES = 20_000
 MIN_SCORE = 0.3
 
-# Two coordinates are not hashed: the intercept, and the count of n-grams that the text has had
-# before, by which a text that loops is known whatever its words are.
-INTERCEPT, REPEATS, RESERVED = 0, 1, 2
+# Three coordinates are not hashed: the intercept, the count of n-grams that the text has had before,
+# and that of words which echo one just before them. So a text that loops is known in any words.
+INTERCEPT, REPEATS, ECHOES, RESERVED = range(4)
+ECHO_DISTANCES = (1, 2)
 
 
 class NgramFeatures(NamedTuple):
@@ -43,7 +44,7 @@ class NgramFeatures(NamedTuple):
         words = split_runs(texts, LETTER_AND_SYMBOL_RUNS).terms()
         hashes, owners = words.hashes(), words.owners()
         first = np.arange(len(texts)) << self.bits
-        keys = [first | INTERCEPT, first | REPEATS]
+        keys = [first | reserved for reserved in range(RESERVED)]
         for length in range(1, self.longest + 1):
             grams = (gram_hashes(hashes, length) >> np.uint64(64 - self.bits)).view(np.int64)
             owner = owners[: len(grams)]
@@ -53,6 +54,7 @@ class NgramFeatures(NamedTuple):
         text, coordinate = cells >> self.bits, cells & (2**self.bits - 1)
         total = np.bincount(text, counts) - RESERVED
         counts[coordinate == REPEATS] = total - (np.bincount(text) - RESERVED)
+        counts[coordinate == ECHOES] = sum(_echoes(words, gap) for gap in ECHO_DISTANCES)
         values = np.sqrt(counts / np.maximum(total, 1)[text], dtype=np.float32)
         values[coordinate == INTERCEPT] = 1
         return text, coordinate, values
@@ -61,10 +63,10 @@ class NgramFeatures(NamedTuple):
 class Ftrl(NamedTuple):
     """The learning rate (``alpha``, ``beta``) and the penalties of FTRL-Proximal."""
 
-    alpha: float = 2.0
-    beta: float = 0.05
+    alpha: float = 20.0
+    beta: float = 1.0
     l1: float = 0.01
-    l2: float = 0.01
+    l2: float = 0.001
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The regularised leader, given the summed gradients ``z`` and their summed squares."""
@@ -147,6 +149,13 @@ def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
     return docs.where(model.score(whole_text()) >= min_score)
 
 
+def _echoes(words: Terms, gap: int) -> np.ndarray:
+    """For each text, how many words equal the one ``gap`` places before."""
+    equal = np.flatnonzero(words.codes[gap:] == words.codes[:-gap])
+    text = np.searchsorted(words.offsets, equal, "right") - 1
+    return np.bincount(text[equal + gap < words.offsets[text + 1]], None, len(words.offsets) - 1)
+
+
 def _epoch(examples: DataFrame, learner: Ftrl, start: np.ndarray) -> np.ndarray:
     """Pass once over each shard from the same state, and average the states they reach."""
 
