@@ -2,8 +2,9 @@
 
 Each sentence gets a logistic score from the cues it holds, and a document is toxic if any of its
 sentences is: the scores are combined by a noisy-or. Only documents are labelled, so training
-raises the cues of whichever sentences best explain those labels. A small leak explains toxic
-documents without any cue, so that wrong labels do not make long clean texts look toxic.
+raises the cues of whichever sentences best explain those labels. A sentence without cues scores
+zero, and a small leak explains the toxic documents that have none. So length alone, however
+great, never makes a text look toxic.
 """
 
 from __future__ import annotations
@@ -34,7 +35,9 @@ SENTENCE_END = re.compile(rb"[.!?\n](?:(?<=\n)|[\"')\]]*\s)")
 
 # A cue is at least this many times as common among toxic documents as among clean ones.
 MIN_LIFT = 3
-START_BIAS, START_LEAK = -9.0, -4.0
+# The weights of a sentence's cues must add up to this for it to score one half.
+EVEN_WEIGHT = 9.0
+START_LEAK = -4.0
 # Resilient backpropagation: the first and largest step, and the factors that adapt it.
 FIRST_STEP, LARGEST_STEP, FASTER, SLOWER = 0.3, 1.0, 1.3, 0.5
 
@@ -90,26 +93,23 @@ class Sentences:
 
 
 class ToxicityModel(NamedTuple):
-    """Hashed cues, and ``parameters``: their weights, the sentence bias and the leak's logit."""
+    """Hashed cues, and ``parameters``: their weights followed by the leak's logit."""
 
     cues: np.ndarray
     parameters: np.ndarray
 
     def predict(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
         """The probability of being toxic for each sentence and for each document."""
-        bias, leak = self.parameters[-2:]
-        logits = bias + np.bincount(bags.sentences, self.parameters[bags.cues], bags.offsets[-1])
-        hazards = np.logaddexp(0, logits)
+        hazards = np.logaddexp(0, self._logits(bags)) - np.logaddexp(0, -EVEN_WEIGHT)
         summed = np.bincount(owners_of(bags.offsets), hazards, len(bags.offsets) - 1)
-        return sigmoid(logits), -np.expm1(-summed - np.logaddexp(0, leak))
+        return -np.expm1(-hazards), -np.expm1(-summed - np.logaddexp(0, self.parameters[-1]))
 
     def gradient(self, bags: Bags, labels: np.ndarray) -> np.ndarray:
         """The gradient of the document labels' negative log-likelihood."""
-        sentence, document = self.predict(bags)
-        surprise = 1 - labels / document
-        by_logit = sentence * surprise[owners_of(bags.offsets)]
+        surprise = 1 - labels / self.predict(bags)[1]
+        by_logit = sigmoid(self._logits(bags)) * surprise[owners_of(bags.offsets)]
         by_cue = np.bincount(bags.cues, by_logit[bags.sentences], len(self.cues))
-        return np.append(by_cue, [by_logit.sum(), sigmoid(self.parameters[-1]) * surprise.sum()])
+        return np.append(by_cue, sigmoid(self.parameters[-1]) * surprise.sum())
 
     def judge(self, text: Column, min_score: float = MIN_SCORE) -> Column:
         """A struct with the fields that `score_toxicity` describes."""
@@ -124,6 +124,10 @@ class ToxicityModel(NamedTuple):
 
         return toxicity(text)
 
+    def _logits(self, bags: Bags) -> np.ndarray:
+        weights = np.bincount(bags.sentences, self.parameters[bags.cues], bags.offsets[-1])
+        return weights - EVEN_WEIGHT
+
 
 def train_toxicity(
     docs: DataFrame,
@@ -149,7 +153,7 @@ def train_toxicity(
     chosen = _choose_cues(texts, sizes["toxic"], sizes["clean"], max_cues)
     cues = chosen["feature"].to_numpy()
     odds = np.log(chosen["toxic"].to_numpy() / (chosen["clean"].to_numpy() + 10))
-    parameters = np.append(odds - START_BIAS - 1, [START_BIAS, START_LEAK])
+    parameters = np.append(np.maximum(EVEN_WEIGHT + odds - 1, 0), START_LEAK)
     examples = checkpointed(_as_bags(texts, cues))
 
     stride, heading = np.full(len(parameters), FIRST_STEP), np.zeros(len(parameters))
@@ -161,9 +165,9 @@ def train_toxicity(
         stride = np.minimum(stride, LARGEST_STEP)
         heading = np.where(agreement < 0, 0, np.sign(gradient))
         parameters = parameters - heading * stride
-        parameters[:-2] = np.maximum(parameters[:-2], 0)
-    used = parameters[:-2] > 0
-    return ToxicityModel(cues[used], parameters[np.append(used, [True, True])])
+        parameters[:-1] = np.maximum(parameters[:-1], 0)
+    used = parameters[:-1] > 0
+    return ToxicityModel(cues[used], parameters[np.append(used, True)])
 
 
 def score_toxicity(
