@@ -15,7 +15,7 @@ from treeframe.llm.vectors import matrix, vectors_of
 from treeframe.llm.vp_tree import Search, VantageTree
 from treeframe.operators.staging import measured, written
 
-PRUNING_FACTOR = 2.0
+PRUNING_FACTOR = 1.5
 LEAF_SIZE = 128
 # Components in a shard and in a block of queries. A task holds one of each at a time.
 SHARD_VALUES = 2**20
