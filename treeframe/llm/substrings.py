@@ -34,6 +34,7 @@ WINDOW_WORDS = 13
 MINIMISER_WORDS = 3
 # Corpus text per bucket. About three times as much arrives, since super-k-mers overlap.
 BUCKET_BYTES = 1_500_000
+PORTION_BYTES = 4 * BUCKET_BYTES
 # Common grams are spotted in one of this many documents. They steer routing, never results.
 SAMPLE_ONE_IN = 50
 COMMON_GRAM_COUNT = 10
@@ -69,9 +70,7 @@ class Routing(NamedTuple):
         return np.where(keys == NEVER, gram_hashes(word_hashes, self.window_words)[starts], keys)
 
 
-def find_repeats(
-    docs: DataFrame, window_words: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES
-) -> DataFrame:
+def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """For every row: ``doc_id``, ``n_words``, ``n_removed``, ``spans`` and ``kept_text``.
 
     A word is removed if it lies in a window of ``window_words`` words that also occurs in a
@@ -83,7 +82,7 @@ def find_repeats(
     each on its own and never against each other. A row without an id is neither earlier nor later
     than any: it loses nothing and takes nothing. An empty table gives no rows.
     """
-    rows = _cut_repeats(docs.select("doc_id", "text"), window_words, bucket_bytes)
+    rows = _cut_repeats(docs.select("doc_id", "text"), window_words)
     return rows.select("doc_id", "n_words", "n_removed", "spans", "kept_text")
 
 
@@ -94,7 +93,7 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     its text is null. Where a text is shortened, a column ``n_chars`` is brought up to date.
     """
     used = ("doc_id", "text", "n_chars")
-    rows = _cut_repeats(set_aside(docs, *used), window_words, BUCKET_BYTES)
+    rows = _cut_repeats(set_aside(docs, *used), window_words)
     edits = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text")}
     edited = {
         field.name: F.when(F.col("n_removed") > 0, edits[field.name].try_cast(field.dataType))
@@ -106,14 +105,12 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     return restore(remaining, docs, *used)
 
 
-def repeated_spans(
-    docs: DataFrame, window_words: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES
-) -> DataFrame:
+def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id``, ``variant`` and the ``spans`` of `find_repeats`, for the texts that have any."""
     if window_words < 1:
         raise ValueError("A window needs at least one word")
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    n_buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes
+    n_buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
     n_buckets = max(n_buckets, docs.sparkSession.sparkContext.defaultParallelism)
     gram_words = min(MINIMISER_WORDS, window_words)
     routing = Routing(window_words, gram_words, _common_grams(texts, gram_words))
@@ -121,17 +118,17 @@ def repeated_spans(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor()
         for batch in batches:
-            parcels = list(_parcels(batch, routing, n_buckets))
-            buckets = pa.array([bucket for bucket, _ in parcels], pa.int64())
-            packed = pa.array([parcel.pack(compressor) for _, parcel in parcels], pa.binary())
+            mail = list(parcels(batch, routing, n_buckets))
+            buckets = pa.array([bucket for bucket, _ in mail], pa.int64())
+            packed = pa.array([parcel.pack(compressor) for _, parcel in mail], pa.binary())
             yield pa.record_batch({"bucket": buckets, "parcel": packed})
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompressor = zstandard.ZstdDecompressor()
         rows = (row for batch in batches for row in zip(*map(objects, batch.columns)))
         for _, bucket in groupby(rows, itemgetter(0)):
-            parcels = (Stretches.unpack(packed, decompressor) for _, packed in bucket)
-            for spans in _settle_bucket(parcels, window_words, portion_bytes=4 * bucket_bytes):
+            mail = (Stretches.unpack(packed, decompressor) for _, packed in bucket)
+            for spans in _settle_bucket(mail, window_words):
                 yield pa.record_batch(list(spans), ["doc_id", "variant", "first", "size"])
 
     pieces = (
@@ -179,7 +176,7 @@ def _common_grams(texts: DataFrame, gram_words: int) -> np.ndarray:
     return np.packbits(table, bitorder="little")
 
 
-def _parcels(
+def parcels(
     batch: pa.RecordBatch, routing: Routing, n_buckets: int
 ) -> Iterator[tuple[int, Stretches]]:
     """The batch's super-k-mers by bucket, and one parcel without text: spans that are settled."""
@@ -204,11 +201,9 @@ def _parcels(
         yield buckets[start], Stretches(super_kmers[:, start:end], b" ".join(passages[start:end]))
 
 
-def _settle_bucket(
-    parcels: Iterator[Stretches], window_words: int, portion_bytes: int
-) -> Iterator[np.ndarray]:
-    held, room = [], portion_bytes
-    for parcel in parcels:
+def _settle_bucket(mail: Iterator[Stretches], window_words: int) -> Iterator[np.ndarray]:
+    held, room = [], PORTION_BYTES
+    for parcel in mail:
         if not parcel.text:
             yield parcel.origins
             continue
@@ -216,18 +211,18 @@ def _settle_bucket(
         room -= len(parcel.text)
         if room < 0:
             spans, held = settle(Stretches.concatenate(held), window_words, keep_rest=True)
-            room = max(portion_bytes, len(held[0].text))
+            room = max(PORTION_BYTES, len(held[0].text))
             yield spans
     if held:
         yield settle(Stretches.concatenate(held), window_words, keep_rest=False)[0]
 
 
-def _cut_repeats(rows: DataFrame, window_words: int, bucket_bytes: int) -> DataFrame:
+def _cut_repeats(rows: DataFrame, window_words: int) -> DataFrame:
     @F.arrow_udf("struct<n_words: long, n_removed: long, kept_text: string>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return _without_spans(texts, spans)
 
-    found = repeated_spans(rows, window_words, bucket_bytes).withColumnRenamed("doc_id", "key")
+    found = repeated_spans(rows, window_words).withColumnRenamed("doc_id", "key")
     keyed = rows.withColumns({"key": F.col("doc_id").cast("long"), "variant": variant()})
     joined = Lookup.of(found, ["key", "variant"], written).join(keyed, "left")
     return (
