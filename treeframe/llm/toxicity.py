@@ -28,7 +28,7 @@ from treeframe.operators.staging import checkpointed, measured
 MAX_EXAMPLES = 40_000
 MAX_CUES = 4_096
 MIN_SCORE = 0.5
-STEM_CHARS = 5
+STEM_CHARS = (4, 5, 6, 7)
 # Punctuation outside ASCII that clings to words.
 CLINGING_MARKS = "«»‘’‚“”„…–—¡¿"
 SENTENCE_END = re.compile(rb"[.!?\n](?:(?<=\n)|[\"')\]]*\s)")
@@ -59,7 +59,7 @@ class Bags(NamedTuple):
 class Sentences:
     """A batch of texts cut after line breaks and closing punctuation; each piece has a word.
 
-    A word has two features, whatever its case: itself, and its first letters.
+    A word's features, whatever its case, are the word itself and its stems of several lengths.
     """
 
     def __init__(self, texts: pa.Array) -> None:
@@ -74,8 +74,11 @@ class Sentences:
         self.first_word = first_word[worded]
         self.words = tokens.terms()
         plain = pc.utf8_trim(pc.utf8_lower(self.words.distinct.cast(pa.string())), CLINGING_MARKS)
-        stems = pc.utf8_slice_codeunits(plain, 0, STEM_CHARS)
-        self.features = np.stack([hash_each(plain), ~hash_each(stems)]).view(np.int64)
+        features = [hash_each(plain)]
+        for length in STEM_CHARS:
+            stems = pc.utf8_slice_codeunits(plain, 0, length).dictionary_encode()
+            features.append(~hash_each(stems.dictionary)[stems.indices.to_numpy()])
+        self.features = np.stack(features).view(np.int64)
 
     def text(self, sentence: int) -> str:
         """One sentence as it was written."""
@@ -137,7 +140,7 @@ def train_toxicity(
     max_examples: int = MAX_EXAMPLES,
     max_cues: int = MAX_CUES,
     steps: int = 30,
-    penalty: float = 0.2,
+    penalty: float = 0.4,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` marks as 1 (toxic) or 0.
 
