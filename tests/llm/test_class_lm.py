@@ -13,7 +13,13 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCS, WORDS, bag, docs_of, with_clashing_columns
 from tests.support import rows_of
-from treeframe.llm.class_lm import DISCOUNT, TRANSITION_PRIOR, score_texts, train_class_model
+from treeframe.llm.class_lm import (
+    DISCOUNT,
+    TRANSITION_PRIOR,
+    ClassModel,
+    score_texts,
+    train_class_model,
+)
 from treeframe.llm.exchange import best_class, likelihood
 
 # A made-up language in which three kinds of words always follow each other in turn.
@@ -79,6 +85,13 @@ def test_the_probabilities_after_any_class_add_up_to_one(model):
     assert model.transitions() @ (emitted / model.class_masses()) == pytest.approx(np.ones(6))
 
 
+def test_a_saved_model_scores_as_before(spark, tmp_path, model):
+    docs = docs_of(spark, [(1, grammatical(1) + " unseen")])
+    model.save(spark, str(tmp_path))
+    loaded = ClassModel.load(spark, str(tmp_path))
+    assert rows_of(score_texts(docs, loaded)) == rows_of(score_texts(docs, model))
+
+
 def test_a_word_moves_to_the_class_with_the_greatest_likelihood():
     chance = np.random.default_rng(3)
     for _ in range(20):

@@ -12,7 +12,14 @@ import pytest
 
 from tests.llm.corpora import ODD_DOCS, bag, docs_of, prose, with_clashing_columns
 from tests.support import rows_of, table_of
-from treeframe.llm.quality import Ftrl, NgramFeatures, keep_good, score_quality, train_quality
+from treeframe.llm.quality import (
+    Ftrl,
+    NgramFeatures,
+    QualityModel,
+    keep_good,
+    score_quality,
+    train_quality,
+)
 from treeframe.llm.toxicity import Bags, Sentences, ToxicityModel, score_toxicity, train_toxicity
 from treeframe.llm.training import labelled_texts
 
@@ -111,6 +118,14 @@ def test_models_without_examples_reject_nothing(spark):
     assert not bag(score_quality(nothing, quality)) and not bag(score_toxicity(nothing, toxicity))
 
 
+def test_saved_models_score_as_before(spark, tmp_path, quality_model, toxicity_model):
+    docs = docs_of(spark, [(1, junk(1)), (2, insulting(2)[0])])
+    kinds = (QualityModel, score_quality), (ToxicityModel, score_toxicity)
+    for model, (kind, score) in zip((quality_model, toxicity_model), kinds):
+        model.save(spark, path := str(tmp_path / kind.__name__))
+        assert rows_of(score(docs, kind.load(spark, path))) == rows_of(score(docs, model))
+
+
 def test_offending_sentences_are_located_from_document_labels(spark, toxicity_model):
     toxic = {i: insulting(i, 50_000 if i == 1000 else 200) for i in range(1000, 1030)}
     rows = [(i, text) for i, (text, _) in toxic.items()]
@@ -140,14 +155,16 @@ def test_sentences_end_at_punctuation_and_line_breaks_but_never_span_texts():
 
 def test_the_noisy_or_and_its_gradient():
     bags = Bags(np.array([0, 2, 2, 5]), np.array([0, 0, 3, 4]), np.array([0, 1, 1, 0]))
-    labels, parameters = np.array([1.0, 1.0, 0.0]), np.array([2.0, 0.5, -1.0, -3.0])
+    labels, parameters = np.array([1.0, 1.0, 0.0]), np.array([8.0, 2.5, -3.0])
 
     def loss(own):
         documents = ToxicityModel(np.arange(2), own).predict(bags)[1]
         return -np.log(np.where(labels, documents, 1 - documents)).sum()
 
     model = ToxicityModel(np.arange(2), parameters)
-    all_harmless = math.prod(1 / (1 + math.exp(logit)) for logit in (1.5, -1.0, -3.0))
-    assert model.predict(bags)[1][0] == pytest.approx(1 - all_harmless)
+    sentences, documents = model.predict(bags)
+    assert sentences == pytest.approx([0.817552, 0, 0, 0.001378, 0.268851], abs=1e-6)
+    harmless = np.array([0.182448, 1, 0.998622 * 0.731149]) / (1 + math.exp(-3))
+    assert documents == pytest.approx(1 - harmless, abs=1e-6)
     slopes = [(loss(parameters + h) - loss(parameters - h)) / 2e-6 for h in 1e-6 * np.eye(4)]
     assert model.gradient(bags, labels) == pytest.approx(slopes)

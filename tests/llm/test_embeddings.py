@@ -11,7 +11,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_VECTORS, vector_table, with_clashing_columns
 from tests.support import rows_of
 from treeframe.llm.embedding_dedup import embedding_groups, table_shape
-from treeframe.llm.neighbours import build_index, nearest_neighbours, recall
+from treeframe.llm.neighbours import VectorIndex, build_index, nearest_neighbours, recall
 from treeframe.llm.vp_tree import Search, VantageTree
 
 WIDTH = 16
@@ -78,8 +78,10 @@ def test_factor_one_is_exact_for_any_lengths_ties_and_odd_rows(spark):
     assert rows_of(found) == brute_force.nearest(rows, lambda own: own % 4 == 0, 7)
 
 
-def test_all_other_vectors_are_returned_if_they_are_few(spark):
-    index = build_index(vector_table(spark, [(1, [1.0]), (2, [-2.0]), (3, [-2.0])]))
+def test_a_saved_index_returns_all_other_vectors_if_they_are_few(spark, tmp_path):
+    table = vector_table(spark, [(1, [1.0]), (2, [-2.0]), (3, [-2.0])])
+    build_index(table).save(spark, str(tmp_path))
+    index = VectorIndex.load(spark, str(tmp_path))
     queries = vector_table(spark, [(1, [1.0, 5.0])])
     assert rows_of(nearest_neighbours(index, queries, 20)) == [(1, 1, 2, -2.0), (1, 2, 3, -2.0)]
 

@@ -17,7 +17,13 @@ from treeframe.llm.automaton import TokenAutomaton
 from treeframe.llm.bpe import BpeCodec, decode_documents, encode_documents
 from treeframe.llm.queries import TOKENIZER
 from treeframe.llm.token_counts import count_tokens
-from treeframe.llm.tokenizer import PreTokenizer, TokenizerFile, token_bytes, token_text, tokenizer_path
+from treeframe.llm.tokenizer import (
+    PreTokenizer,
+    TokenizerFile,
+    token_bytes,
+    token_text,
+    tokenizer_path,
+)
 
 # Made-up scraps that meet at every kind of border between pre-tokens.
 SCRAPS = [
@@ -96,13 +102,14 @@ def test_decoding_skips_unknown_ids_and_mends_broken_characters(spark, library,
     chance = random.Random(3)
     sequences = [chance.choices([*range(256), 50_256, 60_000], k=8) for _ in range(300)]
     expected = [library.decode(ids, skip_special_tokens=False) for ids in sequences]
-    table = table_of(spark, enumerate([*sequences, None, [None, -1, 0]]), "doc_id int, ids array<int>")
+    sequences += [None, [None, -1, 0]]
+    table = table_of(spark, enumerate(sequences), "doc_id int, ids array<int>")
     found = rows_of(decode_documents(table, codec), "doc_id", "text")
     assert [text for _, text in found] == [*expected, "", "!"]
 
 
 @pytest.mark.parametrize("broadcast_terms", [0, 50, 10**6])
-def test_counts_match_the_library_however_pre_tokens_are_joined(spark, expected_ids, broadcast_terms):
+def test_counts_match_the_library_however_they_are_joined(spark, expected_ids, broadcast_terms):
     docs = with_clashing_columns(docs_of(spark, ROWS))
     assert bag(count_tokens(docs, tokenizer_path(TOKENIZER), broadcast_terms)) == Counter(
         (doc_id, len((text or "").encode()), len(ids))

@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 Text operators read the columns ``doc_id`` and ``text``, vector operators ``vec_id`` and
-``embedding``. An operator that measures returns the id and its own columns only; one that filters,
-edits or reorders returns exactly the columns it was given. So no other column of the input can
-clash with a name used here. Nothing else in the library imports this package.
+``embedding``; ids are integers. An operator that measures returns the id and its own columns only,
+and one that filters, edits or reorders returns exactly the columns it was given. So no other column
+of the input can clash with a name used here. Nothing else in the library imports this package.
 """

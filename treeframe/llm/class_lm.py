@@ -13,15 +13,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeframe.llm.arrays import places, tally
 from treeframe.llm.documents import texts_of
 from treeframe.llm.exchange import BOUNDARY, exchange_classes
+from treeframe.llm.storage import load_arrays, save_arrays
 from treeframe.llm.tokens import Terms, hash_each, split_runs
 from treeframe.llm.vocabulary import BROADCAST_TERMS, commonest, count_terms, sum_over_terms
-from treeframe.operators.staging import written
+from treeframe.operators.staging import rereadable, written
 
 ENDING_BYTES = 3
 # Added to the count of every pair of classes.
@@ -41,6 +42,11 @@ class Units(NamedTuple):
     common: pa.Array
     n_endings: int
 
+    @classmethod
+    def for_vocabulary(cls, vocabulary: DataFrame, common_words: int, n_endings: int) -> Units:
+        """The units in which that many of the vocabulary's words stand alone."""
+        return cls(commonest(vocabulary, common_words)["term"].combine_chunks(), n_endings)
+
     @property
     def size(self) -> int:
         """The number of units."""
@@ -71,6 +77,21 @@ class ClassModel(NamedTuple):
     pairs: np.ndarray
     types: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ClassModel:
+        """The model that `save` wrote to ``path``."""
+        vocabulary = spark.read.parquet(f"{path}/vocabulary")
+        arrays = load_arrays(spark, f"{path}/arrays")
+        units = Units.for_vocabulary(vocabulary, *arrays.pop("units").tolist())
+        return cls(vocabulary, units, **arrays)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
+        counts = {"classes": self.classes, "pairs": self.pairs, "types": self.types}
+        units = len(self.units.common), self.units.n_endings
+        save_arrays(spark, f"{path}/arrays", units=units, **counts)
+
     def transitions(self) -> np.ndarray:
         """The smoothed probability of each class (columns) after each class."""
         smoothed = self.pairs + TRANSITION_PRIOR
@@ -103,9 +124,9 @@ def train_class_model(
     """
     if min(n_classes, n_endings) < 1 or 1 + common_words + n_endings > 2**15:
         raise ValueError("There must be a class and an ending, and fewer than 32,768 units")
-    texts = texts_of(docs)
+    texts = rereadable(texts_of(docs))
     vocabulary = written(count_terms(texts, lower_words))
-    units = Units(commonest(vocabulary, common_words)["term"].combine_chunks(), n_endings)
+    units = Units.for_vocabulary(vocabulary, common_words, n_endings)
     classes, pairs = exchange_classes(_count_bigrams(texts, units), units.size, n_classes, sweeps)
 
     @F.arrow_udf("int")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from treeframe.llm.documents import restore, set_aside
-from treeframe.operators.staging import checkpointed
+from treeframe.operators.staging import checkpointed, rereadable
 from treeframe.session import shuffle_partitions
 
 # The weight under the key None is shared by all sources that are not named, null included.
@@ -103,7 +103,7 @@ def _schedule(rows: DataFrame, weights: Weights, block_docs: int) -> DataFrame:
         raise ValueError(f"At most {MAX_CYCLE} sources can have a weight of their own")
     spark = rows.sparkSession
     names = sorted(name for name in weights if name is not None)
-    ranked, sizes = _rank_within_lanes(_with_lanes(rows, names))
+    ranked, sizes = _rank_within_lanes(_with_lanes(rereadable(rows), names))
     wanted = [weights.get(name, 0) if i in sizes else 0 for i, name in enumerate([*names, None])]
     shares = _whole_shares(wanted)
     cycle = _cycle(spark, shares)

@@ -7,10 +7,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from treeframe.llm.documents import bound_batches
+from treeframe.llm.storage import load_arrays, save_arrays
 from treeframe.llm.vectors import matrix, vectors_of
 from treeframe.llm.vp_tree import Search, VantageTree
 from treeframe.operators.staging import measured, written
@@ -33,6 +34,17 @@ class VectorIndex(NamedTuple):
     n_shards: int
     width: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> VectorIndex:
+        """The index that `save` wrote to ``path``."""
+        shape = load_arrays(spark, f"{path}/arrays")["shape"]
+        return cls(spark.read.parquet(f"{path}/trees"), *shape.tolist())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the index to a new folder."""
+        self.trees.write.parquet(f"{path}/trees")
+        save_arrays(spark, f"{path}/arrays", shape=[self.n_shards, self.width])
+
 
 def build_index(
     embeddings: DataFrame, shard_values: int = SHARD_VALUES, leaf_size: int = LEAF_SIZE

@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeframe.llm.arrays import flat, gram_hashes, nested, offsets_of, sigmoid, tally
 from treeframe.llm.documents import bound_batches, texts_of, whole_text
+from treeframe.llm.storage import load_arrays, save_arrays
 from treeframe.llm.tokens import LETTER_AND_SYMBOL_RUNS, Terms, split_runs
 from treeframe.llm.training import SHARDS, labelled_texts
 from treeframe.operators.staging import checkpointed
@@ -23,8 +24,8 @@ from treeframe.operators.staging import checkpointed
 MAX_EXAMPLES = 20_000
 MIN_SCORE = 0.3
 
-# Three coordinates are not hashed: the intercept, the count of n-grams that the text has had before,
-# and that of words which echo one just before them. So a text that loops is known in any words.
+# Three coordinates are not hashed: the intercept, the n-grams that the text has had before, and the
+# words that echo one just before them. So a text that loops is known whatever its words are.
 INTERCEPT, REPEATS, ECHOES, RESERVED = range(4)
 ECHO_DISTANCES = (1, 2)
 
@@ -89,6 +90,16 @@ class QualityModel(NamedTuple):
     features: NgramFeatures
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that `save` wrote to ``path``."""
+        arrays = load_arrays(spark, path)
+        return cls(NgramFeatures(*arrays["features"].tolist()), arrays["weights"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        save_arrays(spark, path, **self._asdict())
+
     def score(self, text: Column) -> Column:
         """The probability that the text is good: the sigmoid of a sparse dot product."""
 

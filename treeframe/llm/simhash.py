@@ -16,7 +16,7 @@ from treeframe.llm.components import connected_components, smallest_ids
 from treeframe.llm.documents import restore, set_aside, texts_of, variant
 from treeframe.llm.pigeonhole import BITS, hamming_links
 from treeframe.operators.lookup import Lookup
-from treeframe.operators.staging import measured, written
+from treeframe.operators.staging import measured, rereadable, written
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -76,6 +76,7 @@ def drop_near_duplicates(
     Of different texts with that id, the one with the least checksum stays. A row without an id
     stays only if no row of its group has one. All texts without words form one group.
     """
+    docs = rereadable(docs)
     groups = simhash_groups(docs, shingle_words, max_distance)
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), variant().alias("variant"))
     keepers = groups.groupBy("root").agg(

@@ -28,7 +28,7 @@ from treeframe.llm.documents import restore, set_aside, texts_of, variant, whole
 from treeframe.llm.tokens import binary_array, joined_bytes, split_runs
 from treeframe.llm.windows import SIZE, Stretches, Windows, settle, sliding_minimum
 from treeframe.operators.lookup import Lookup
-from treeframe.operators.staging import written
+from treeframe.operators.staging import rereadable, written
 
 WINDOW_WORDS = 13
 MINIMISER_WORDS = 3
@@ -109,7 +109,8 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     """``doc_id``, ``variant`` and the ``spans`` of `find_repeats`, for the texts that have any."""
     if window_words < 1:
         raise ValueError("A window needs at least one word")
-    texts = texts_of(docs).where("doc_id IS NOT NULL")
+    # What a task sends depends on its batches, so a retry must read the rows in the same order.
+    texts = rereadable(texts_of(docs).where("doc_id IS NOT NULL"))
     n_buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
     n_buckets = max(n_buckets, docs.sparkSession.sparkContext.defaultParallelism)
     gram_words = min(MINIMISER_WORDS, window_words)
@@ -148,6 +149,31 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     )
 
 
+def parcels(
+    batch: pa.RecordBatch, routing: Routing, n_buckets: int
+) -> Iterator[tuple[int, Stretches]]:
+    """The batch's super-k-mers by bucket, and one parcel without text: spans that are settled."""
+    tokens = split_runs(batch["text"])
+    words, sizes = tokens.terms(), np.diff(tokens.offsets)
+    origins = np.stack([batch["doc_id"].to_numpy(), batch["variant"].to_numpy(), 0 * sizes, sizes])
+    windows = Windows(origins, words.codes, routing.window_words)
+    repeated = windows.repeated()
+    if repeated.any():
+        yield batch["variant"][0].as_py() % n_buckets, Stretches(windows.spans(repeated), b"")
+
+    pending = np.flatnonzero(~repeated)
+    keys = routing.keys(words.hashes(), windows.starts[pending])
+    runs = run_offsets(keys, pending - np.arange(len(pending)), windows.stretch[pending])
+    buckets = (keys[runs[:-1]] % np.uint64(n_buckets)).astype(np.int64)
+    order = np.argsort(buckets, kind="stable")
+    first, last, buckets = pending[runs[:-1]][order], pending[runs[1:] - 1][order], buckets[order]
+    super_kmers = windows.cover(first, last)
+    passages = tokens.passages(windows.starts[first], super_kmers[SIZE])
+    cuts = run_offsets(buckets).tolist()
+    for start, end in zip(cuts, cuts[1:]):
+        yield buckets[start], Stretches(super_kmers[:, start:end], b" ".join(passages[start:end]))
+
+
 def _table_cells(grams: np.ndarray) -> np.ndarray:
     return grams.astype(np.int32) & (2**COMMON_TABLE_BITS - 1)
 
@@ -176,31 +202,6 @@ def _common_grams(texts: DataFrame, gram_words: int) -> np.ndarray:
     return np.packbits(table, bitorder="little")
 
 
-def parcels(
-    batch: pa.RecordBatch, routing: Routing, n_buckets: int
-) -> Iterator[tuple[int, Stretches]]:
-    """The batch's super-k-mers by bucket, and one parcel without text: spans that are settled."""
-    tokens = split_runs(batch["text"])
-    words, sizes = tokens.terms(), np.diff(tokens.offsets)
-    origins = np.stack([batch["doc_id"].to_numpy(), batch["variant"].to_numpy(), 0 * sizes, sizes])
-    windows = Windows(origins, words.codes, routing.window_words)
-    repeated = windows.repeated()
-    if repeated.any():
-        yield batch["variant"][0].as_py() % n_buckets, Stretches(windows.spans(repeated), b"")
-
-    pending = np.flatnonzero(~repeated)
-    keys = routing.keys(words.hashes(), windows.starts[pending])
-    runs = run_offsets(keys, pending - np.arange(len(pending)), windows.stretch[pending])
-    buckets = (keys[runs[:-1]] % np.uint64(n_buckets)).astype(np.int64)
-    order = np.argsort(buckets, kind="stable")
-    first, last, buckets = pending[runs[:-1]][order], pending[runs[1:] - 1][order], buckets[order]
-    super_kmers = windows.cover(first, last)
-    passages = tokens.passages(windows.starts[first], super_kmers[SIZE])
-    cuts = run_offsets(buckets).tolist()
-    for start, end in zip(cuts, cuts[1:]):
-        yield buckets[start], Stretches(super_kmers[:, start:end], b" ".join(passages[start:end]))
-
-
 def _settle_bucket(mail: Iterator[Stretches], window_words: int) -> Iterator[np.ndarray]:
     held, room = [], PORTION_BYTES
     for parcel in mail:
@@ -222,6 +223,7 @@ def _cut_repeats(rows: DataFrame, window_words: int) -> DataFrame:
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return _without_spans(texts, spans)
 
+    rows = rereadable(rows)
     found = repeated_spans(rows, window_words).withColumnRenamed("doc_id", "key")
     keyed = rows.withColumns({"key": F.col("doc_id").cast("long"), "variant": variant()})
     joined = Lookup.of(found, ["key", "variant"], written).join(keyed, "left")

@@ -11,7 +11,7 @@ from treeframe.llm.arrays import objects
 from treeframe.llm.documents import texts_of
 from treeframe.llm.tokenizer import PreTokenizer, TokenizerFile, token_text
 from treeframe.llm.vocabulary import BROADCAST_TERMS, count_terms, sum_over_terms
-from treeframe.operators.staging import written
+from treeframe.operators.staging import rereadable, written
 
 
 def count_tokens(
@@ -38,7 +38,7 @@ def count_tokens(
     def pieces(terms: pa.Array) -> pa.Array:
         return pa.array(map(count, objects(terms)), pa.int64())
 
-    texts = texts_of(docs)
+    texts = rereadable(texts_of(docs))
     vocabulary = written(count_terms(texts, split).withColumn("n_tokens", pieces("term")))
     sized = vocabulary.withColumn("n_bytes", F.length("term"))
     sums = sum_over_terms(texts, split, sized, ["n_bytes", "n_tokens"], {}, broadcast_terms)

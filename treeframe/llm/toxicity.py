@@ -16,11 +16,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeframe.llm.arrays import flat, nested, offsets_of, owners_of, places, sigmoid, tally
 from treeframe.llm.documents import texts_of
+from treeframe.llm.storage import load_arrays, save_arrays
 from treeframe.llm.tokens import LETTER_RUNS, hash_each, joined_bytes, split_runs
 from treeframe.llm.training import labelled_texts
 from treeframe.operators.staging import checkpointed, measured
@@ -101,6 +102,15 @@ class ToxicityModel(NamedTuple):
     cues: np.ndarray
     parameters: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model that `save` wrote to ``path``."""
+        return cls(**load_arrays(spark, path))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        save_arrays(spark, path, **self._asdict())
+
     def predict(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
         """The probability of being toxic for each sentence and for each document."""
         hazards = np.logaddexp(0, self._logits(bags)) - np.logaddexp(0, -EVEN_WEIGHT)

@@ -60,8 +60,9 @@ def sum_over_terms(
     Returns for each row of ``texts`` its ``doc_id``, a sum for each vocabulary column named in
     ``values``, and the result of each function in ``measures``. Unlisted terms add nothing.
 
-    The commonest terms, which are most of the text and all of the skew, are joined where the text
-    is read. Only the frequencies of the others are shuffled.
+    The commonest terms, which are most of the text and nearly all of the skew, are joined where
+    the text is read. Only the frequencies of the others are shuffled, into a plain join that
+    adaptive execution splits should a very long or unlisted term be common after all.
     """
     common = commonest(vocabulary, broadcast_terms)
     common_terms = common["term"].combine_chunks()
@@ -95,7 +96,7 @@ def sum_over_terms(
 def _settled_rows(keys: pa.RecordBatch, sums: Sequence[np.ndarray]) -> pa.RecordBatch:
     """A row per text with what is known so far. Its term only spreads these rows over the join."""
     count, width = len(keys), len(sums)
-    spread = mixed(keys["variant"].to_numpy() + np.arange(count))
+    spread = mixed(keys["variant"].to_numpy() + keys["doc_id"].fill_null(0).to_numpy())
     return pa.record_batch(
         {
             "doc_id": keys["doc_id"],
