@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import CLUSTER_PLANS, data_folder, settings
 from treeframe import build_session
+from treeframe.session import shared_folder
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,7 @@ def spark():
         {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
     )
     session.sparkContext.setLogLevel("ERROR")
+    shared_folder(session)
     return session
 
 
