@@ -166,5 +166,5 @@ def test_the_noisy_or_and_its_gradient():
     assert sentences == pytest.approx([0.817552, 0, 0, 0.001378, 0.268851], abs=1e-6)
     harmless = np.array([0.182448, 1, 0.998622 * 0.731149]) / (1 + math.exp(-3))
     assert documents == pytest.approx(1 - harmless, abs=1e-6)
-    slopes = [(loss(parameters + h) - loss(parameters - h)) / 2e-6 for h in 1e-6 * np.eye(4)]
+    slopes = [(loss(parameters + h) - loss(parameters - h)) / 2e-6 for h in 1e-6 * np.eye(3)]
     assert model.gradient(bags, labels) == pytest.approx(slopes)
