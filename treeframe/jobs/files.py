@@ -54,7 +54,11 @@ def train_from_files(
     sifted = sift(checked, evidence=["file_name", "line"])
     if strict and sifted.n_rejected:
         raise invalid_rows_error(checked, sifted.n_rejected)
-    model = Model.grow(sifted.examples, schema, rules=rules).save(f"{run_path}/model")
+    model, _ = concurrently(
+        spark,
+        lambda: Model.grow(sifted.examples, schema, rules=rules).save(f"{run_path}/model"),
+        lambda: save_table(sifted.rejected, f"{run_path}/quarantine"),
+    )
     run = TrainingRun(
         report_path=f"{output_path}/report",
         model_path=f"{run_path}/model",
@@ -62,12 +66,7 @@ def train_from_files(
         n_quarantined=sifted.n_rejected,
         training_seconds=time.perf_counter() - started,
     )
-
-    concurrently(
-        spark,
-        lambda: save_table(sifted.rejected, run.quarantine_path),
-        lambda: write_ordered_lines(model.report(), run.report_path),
-    )
+    write_ordered_lines(model.report(), run.report_path)
     return run
 
 

@@ -47,9 +47,9 @@ _GROWN_COLUMNS = (
     "label",
     "n_label",
 )
-# A plain constant would be folded away and leave the joins on the path without a key.
+# Plain constants would be folded away, and leave the joins and shuffles by node without a key.
 _ROOT_PATH = once("''")
-_NONE_USED = constant([], "array<int>")
+_NONE_USED = once(constant([], "array<int>"))
 
 
 def grow(
