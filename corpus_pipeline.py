@@ -45,14 +45,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text; a null text has no ids."""
     bound_batches(spark)
-    codec = BpeCodec(tokenizer_path(TOKENIZER))
-    encoded = docs.select("doc_id", "source", "text", codec.encode(whole_text()).alias("ids"))
-    return encoded.select(
+    coded = BpeCodec(tokenizer_path(TOKENIZER)).round_trip(whole_text())
+    return docs.select("doc_id", "source", "text", coded.alias("coded")).select(
         "doc_id",
         "source",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (codec.decode(F.col("ids")) == whole_text()).alias("lossless"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        "coded.ids",
+        (F.col("coded.decoded") == whole_text()).alias("lossless"),
     )
 
 

@@ -87,7 +87,7 @@ def test_the_automaton_agrees_with_the_library_on_joined_tokens(library, codec):
     for label in automaton.labels:
         word = label + b"".join(chance.choices(automaton.labels, k=chance.randrange(3)))
         expected = [token.id for token in library.model.tokenize(token_text(word))]
-        assert [codec.ids[automaton.labels[arc]] for arc in automaton.path(word)] == expected
+        assert [codec.id_of_arc[arc] for arc in automaton.path(word)] == expected
 
 
 def test_encoding_matches_the_library_and_decodes_to_the_text(spark, codec, expected_ids):

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from treeframe.llm.arrays import flat, nested, objects
 from treeframe.llm.automaton import TokenAutomaton
 from treeframe.llm.documents import bound_batches, texts_of
-from treeframe.llm.tokenizer import PreTokenizer, TokenizerFile, token_bytes
-from treeframe.llm.tokens import binary_array, joined_bytes
+from treeframe.llm.tokenizer import PreTokenizer, TokenizerFile, token_bytes, token_text
+from treeframe.llm.tokens import joined_bytes
 
 ID_BYTES = 4
 # A task remembers the ids of this many recent pre-tokens, of at most this length.
@@ -28,57 +28,63 @@ class BpeCodec:
 
     def __init__(self, tokenizer_path: str) -> None:
         tokenizer = TokenizerFile.load(tokenizer_path)
-        self.specials = tokenizer.specials
-        self.ids = {
-            token_bytes(token): number
-            for token, number in tokenizer.vocabulary.items()
-            if token not in self.specials
-        }
         merges = [(token_bytes(left), token_bytes(right)) for left, right in tokenizer.merges]
         self.automaton = TokenAutomaton.compile(merges)
+        self.id_of_arc = [tokenizer.vocabulary[token_text(own)] for own in self.automaton.labels]
+        self._split = PreTokenizer(tokenizer.specials)
+        self._specials = {text.encode(): number for text, number in tokenizer.specials.items()}
+        label_of = dict(zip(self.id_of_arc, self.automaton.labels))
+        label_of |= {number: special for special, number in self._specials.items()}
+        # The empty label at the end stands for every unknown id.
+        labels = [label_of.get(number, b"") for number in range(max(label_of) + 2)]
+        self._labels = pa.array(labels, pa.large_binary())
 
     def encode(self, text: Column) -> Column:
         """The token ids of a text: those of the arcs on each pre-token's path."""
-        automaton, split = self.automaton, PreTokenizer(self.specials)
-        id_of_arc = [self.ids[label] for label in automaton.labels]
-        specials = {special.encode(): [number] for special, number in self.specials.items()}
-
-        def packed_ids(word: bytes) -> bytes:
-            ids = specials.get(word) or [id_of_arc[arc] for arc in automaton.path(word)]
-            return array("i", ids).tobytes()
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            remembered = lru_cache(REMEMBERED_WORDS)(packed_ids)
-            for texts in batches:
-                words = split(texts)
-                encoded = [
-                    remembered(word) if len(word) <= REMEMBERED_BYTES else packed_ids(word)
-                    for word in objects(words.distinct)
-                ]
-                data, bounds = joined_bytes(pa.array(encoded, pa.large_binary()).take(words.codes))
-                yield nested(np.frombuffer(data, np.int32), bounds[words.offsets] // ID_BYTES)
+            return self._encoded(batches)
 
         return encode(text)
 
     def decode(self, ids: Column) -> Column:
         """The text that token ids stand for: the labels of their arcs, end to end."""
-        label_of = {self.ids[label]: label for label in self.automaton.labels}
-        label_of |= {number: special.encode() for special, number in self.specials.items()}
-        unknown = max(label_of) + 1
-        labels = pa.array([label_of.get(n, b"") for n in range(unknown + 1)], pa.large_binary())
+        labels = self._labels
 
         @F.arrow_udf("string")
         def decode(sequences: pa.Array) -> pa.Array:
-            numbers, offsets = flat(sequences)
-            numbers = np.where((numbers >= 0) & (numbers < unknown), numbers, unknown)
-            data, bounds = joined_bytes(labels.take(numbers.astype(np.int32)))
-            cuts = bounds[offsets]
-            texts = [data[start:end].decode(errors="replace") for start, end in zip(cuts, cuts[1:])]
-            return pa.array(texts, pa.string())
+            return _spelled(sequences, labels)
 
         return decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``ids`` and their ``decoded`` text, from one Python worker."""
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in self._encoded(batches):
+                decoded = _spelled(ids, self._labels)
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return round_trip(text)
+
+    def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        remembered = lru_cache(REMEMBERED_WORDS)(self._packed_ids)
+        for texts in batches:
+            words = self._split(texts)
+            packed = [
+                remembered(word) if len(word) <= REMEMBERED_BYTES else self._packed_ids(word)
+                for word in objects(words.distinct)
+            ]
+            data, bounds = joined_bytes(pa.array(packed, pa.large_binary()).take(words.codes))
+            yield nested(np.frombuffer(data, np.int32), bounds[words.offsets] // ID_BYTES)
+
+    def _packed_ids(self, word: bytes) -> bytes:
+        if word in self._specials:
+            return array("i", [self._specials[word]]).tobytes()
+        return array("i", [self.id_of_arc[arc] for arc in self.automaton.path(word)]).tobytes()
+
 
 def encode_documents(docs: DataFrame, codec: BpeCodec) -> DataFrame:
     """``doc_id`` and token ``ids`` of every row, in the order of the rows and without a shuffle.
@@ -100,12 +106,10 @@ def decode_documents(encoded: DataFrame, codec: BpeCodec) -> DataFrame:
     return encoded.select("doc_id", "ids", codec.decode(F.col("ids")).alias("text"))
 
 
-def ids_as_bytes(ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form that trainers map to memory."""
-
-    @F.arrow_udf("binary")
-    def pack(sequences: pa.Array) -> pa.Array:
-        numbers, offsets = flat(sequences)
-        return binary_array(numbers.astype("<u4").tobytes(), ID_BYTES * offsets)
-
-    return pack(ids)
+def _spelled(sequences: pa.Array, labels: pa.Array) -> pa.Array:
+    numbers, offsets = flat(sequences)
+    numbers = np.where((numbers >= 0) & (numbers < len(labels)), numbers, len(labels) - 1)
+    data, bounds = joined_bytes(labels.take(numbers.astype(np.int32)))
+    cuts = bounds[offsets]
+    texts = [data[start:end].decode(errors="replace") for start, end in zip(cuts, cuts[1:])]
+    return pa.array(texts, pa.string())

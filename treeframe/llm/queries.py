@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeframe.llm import quality, toxicity
-from treeframe.llm.bpe import BpeCodec, decode_documents, encode_documents, ids_as_bytes
+from treeframe.llm.arrays import flat
+from treeframe.llm.bpe import BpeCodec
 from treeframe.llm.class_lm import score_texts, train_class_model
+from treeframe.llm.documents import texts_of
 from treeframe.llm.embedding_dedup import embedding_groups
 from treeframe.llm.mixing import damped_weights, schedule_sources
 from treeframe.llm.neighbours import build_index, nearest_neighbours
@@ -71,13 +78,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checksums of every document's token ids and of the text that they decode to."""
-    codec = BpeCodec(tokenizer_path(TOKENIZER))
-    encoded = encode_documents(load_table(spark, data_dir, "documents"), codec)
-    return decode_documents(encoded, codec).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(ids_as_bytes(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+    coded = BpeCodec(tokenizer_path(TOKENIZER)).round_trip(F.col("text"))
+    digest = F.arrow_udf(_digest_ids, "n_tokens long, ids_sha256 string, decoded string")
+    return (
+        texts_of(load_table(spark, data_dir, "documents"))
+        .select("doc_id", digest(coded).alias("coded"))
+        .select("doc_id", "coded.*")
+        .selectExpr("doc_id", "n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
     )
 
 
@@ -106,6 +113,17 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "labels").where(~in_fold(0, of=5))
 
 
+def _digest_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Replace ids by their number and their checksum as little-endian unsigned 32-bit integers."""
+    for coded in batches:
+        ids, offsets = flat(coded.field("ids"))
+        sequences = np.split(ids.astype("<u4"), offsets[1:-1])
+        columns = np.diff(offsets), [hashlib.sha256(own).hexdigest() for own in sequences]
+        yield pa.StructArray.from_arrays(
+            [*map(pa.array, columns), coded.field("decoded")], ["n_tokens", "ids_sha256", "decoded"]
+        )
+
+
 def _with_predictions(scores: DataFrame, min_score: float) -> DataFrame:
     return scores.select(
         "doc_id",
