@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCS, prose, with_clashing_columns
-from tests.support import table_of
+from tests.support import physical_plan, table_of
 from treeframe.operators.staging import written
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -41,7 +41,9 @@ def results(spark, tmp_path_factory):
     tables = [store(spark, folder, [*CLEAN, *JUNK, *COPIES, *QUOTING, *ODD_DOCS])]
     for _, stage in corpus_pipeline.STAGES:
         assert tables[-1].dtypes == tables[0].dtypes
-        tables.append(written(stage(spark, tables[-1], folder)))
+        result = stage(spark, tables[-1], folder)
+        assert physical_plan(result).count("EvalPython") <= 1
+        tables.append(written(result))
     return [table.collect() for table in tables[1:]]
 
 

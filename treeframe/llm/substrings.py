@@ -229,7 +229,8 @@ def _cut_repeats(rows: DataFrame, window_words: int) -> DataFrame:
     joined = Lookup.of(found, ["key", "variant"], written).join(keyed, "left")
     return (
         joined.withColumn("spans", F.coalesce("spans", F.array()))
-        .withColumn("cut", cut(whole_text(), "spans"))
+        # So marked, a later filter is not pushed below the cut, which would then be made twice.
+        .withColumn("cut", cut.asNondeterministic()(whole_text(), "spans"))
         .select("*", "cut.*")
     )
 
