@@ -29,6 +29,7 @@ from treeframe.llm.tokens import binary_array, joined_bytes, split_runs
 from treeframe.llm.windows import SIZE, Stretches, Windows, settle, sliding_minimum
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.staging import rereadable, written
+from treeframe.session import shuffle_partitions
 
 WINDOW_WORDS = 13
 MINIMISER_WORDS = 3
@@ -120,7 +121,7 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
         compressor = zstandard.ZstdCompressor()
         for batch in batches:
             mail = list(parcels(batch, routing, n_buckets))
-            buckets = pa.array([bucket for bucket, _ in mail], pa.int64())
+            buckets = pa.array([bucket for bucket, _ in mail], pa.int32())
             packed = pa.array([parcel.pack(compressor) for _, parcel in mail], pa.binary())
             yield pa.record_batch({"bucket": buckets, "parcel": packed})
 
@@ -133,8 +134,8 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
                 yield pa.record_batch(list(spans), ["doc_id", "variant", "first", "size"])
 
     pieces = (
-        texts.mapInArrow(send, "bucket long, parcel binary")
-        .repartition("bucket")
+        texts.mapInArrow(send, "bucket int, parcel binary")
+        .repartitionById(min(n_buckets, shuffle_partitions(docs.sparkSession)), "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(receive, SPAN_SCHEMA)
         .distinct()
