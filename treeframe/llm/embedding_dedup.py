@@ -25,6 +25,7 @@ from treeframe.llm.arrays import flat, nested
 from treeframe.llm.buckets import TILE_ROWS, map_tiles, tiled
 from treeframe.llm.components import connected_components, smallest_ids, stars
 from treeframe.llm.documents import bound_batches
+from treeframe.llm.selection import hash_sample
 from treeframe.llm.tokens import binary_array, joined_bytes
 from treeframe.llm.vectors import matrix, unit_rows, vectors_of
 from treeframe.operators.lookup import Lookup
@@ -109,7 +110,8 @@ def embedding_groups(
     key_bits, n_tables = table_shape(sizes["total"], min_cosine, recall)
     shape = sizes["width"], SKETCH_BITS + key_bits * n_tables
     planes = np.random.default_rng(seed).normal(size=shape)
-    centres = _dense_centres(distinct, sizes["width"], min_cosine)
+    sample = hash_sample(distinct, "item", CORE_SAMPLE, sizes["total"]).toArrow()
+    centres = _dense_centres(matrix(sample["embedding"], sizes["width"]), min_cosine)
     hasher = SignHasher(planes, n_tables, centres, min_cosine)
 
     @F.arrow_udf(_HASHES_SCHEMA)
@@ -146,22 +148,22 @@ def core_cosine(min_cosine: float) -> float:
     return math.sqrt((1 + min_cosine) / 2) + 1e-9
 
 
-def _dense_centres(distinct: DataFrame, width: int, min_cosine: float) -> np.ndarray:
+def _dense_centres(sample: np.ndarray, min_cosine: float) -> np.ndarray:
     """The means of the densest clouds of a sample. They save work, and make no false link."""
-    sample = distinct.orderBy(F.xxhash64("item")).limit(CORE_SAMPLE).select("embedding").toArrow()
-    units = unit_rows(matrix(sample["embedding"], width))
+    units = unit_rows(sample)
     near = units @ units.T >= min_cosine
     free, centres = np.ones(len(units), bool), []
     for vector in np.argsort(-near.sum(axis=1), kind="stable"):
         if free[vector] and (cloud := near[vector] & free).sum() >= CORE_VECTORS:
             centres.append(units[cloud].mean(axis=0))
             free &= ~cloud
-    return unit_rows(np.array(centres).reshape(-1, width))
+    return unit_rows(np.array(centres).reshape(-1, sample.shape[1]))
 
 
 def _core_links(hashed: DataFrame) -> DataFrame:
     """An edge from each vector of a core to its first one, with its links inside the core."""
     members = hashed.where(F.col("core") != NO_CORE)
+    # The sample has room for only so many cores.
     cores = members.groupBy("core").agg(F.min("item").alias("other"), F.sum("copies").alias("n"))
     return members.join(F.broadcast(cores), "core").selectExpr(
         "item AS node", "other", "n - copies AS n_links"

@@ -15,11 +15,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from treeframe.llm.arrays import owners_of, ranges, slabs, tally
 from treeframe.llm.buckets import TILE_ROWS, map_tiles, tiled
 from treeframe.llm.components import EDGE_SCHEMA, stars
+from treeframe.llm.selection import hash_sample
 
 BITS = 64
 # Fingerprints from which the correlation of bits is judged. They decide cost, never results.
@@ -71,7 +71,7 @@ def hamming_links(
     if not 0 <= max_distance < BITS // 2 or not 2 <= (n_parts or 2) <= BITS:
         raise ValueError("The distance must be from 0 to 31 bits, and the parts from 2 to 64")
     values = fingerprints.select("fingerprint")
-    sample = values.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_SIZE).toArrow()
+    sample = hash_sample(values, "fingerprint", SAMPLE_SIZE, total).toArrow()
     n_parts = n_parts or cheapest_part_count(total, max_distance)
     layout = group_correlated_bits(sample["fingerprint"].to_numpy(), n_parts)
     parts = _measure_parts(values, layout, total, max_distance)

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from treeframe.llm.arrays import gram_hashes, objects, offsets_of, owners_of, run_offsets, tally
 from treeframe.llm.documents import restore, set_aside, texts_of, variant, whole_text
+from treeframe.llm.selection import most_frequent
 from treeframe.llm.tokens import binary_array, joined_bytes, split_runs
 from treeframe.llm.windows import SIZE, Stretches, Windows, settle, sliding_minimum
 from treeframe.operators.lookup import Lookup
-from treeframe.operators.staging import rereadable, written
+from treeframe.operators.staging import checkpointed, rereadable, written
 from treeframe.session import shuffle_partitions
 
 WINDOW_WORDS = 13
@@ -187,17 +188,15 @@ def _common_grams(texts: DataFrame, gram_words: int) -> np.ndarray:
             grams, n = tally(gram_hashes(split_runs(batch["text"]).terms().hashes(), gram_words))
             yield pa.record_batch({"gram": grams.view(np.int64), "n": n})
 
-    common = (
+    repeating = checkpointed(
         texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_ONE_IN)) == 0)
         .select("text")
         .mapInArrow(count, "gram long, n long")
         .groupBy("gram")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= COMMON_GRAM_COUNT)
-        .orderBy(F.desc("n"), "gram")
-        .limit(MAX_COMMON_GRAMS)
-        .toArrow()
     )
+    common = most_frequent(repeating, "gram", MAX_COMMON_GRAMS).toArrow()
     table = np.zeros(2**COMMON_TABLE_BITS, bool)
     table[_table_cells(common["gram"].to_numpy())] = True
     return np.packbits(table, bitorder="little")

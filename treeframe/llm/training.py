@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeframe.llm.documents import texts_of
+from treeframe.llm.selection import hash_sample
+from treeframe.operators.staging import measured
 
 SHARDS = 8
 
@@ -21,14 +23,14 @@ def labelled_texts(
     Labels other than 0 and 1, labels without an id, and ids with contradicting labels are ignored.
     Of several rows with one id, the greatest text is used.
     """
-    chosen = (
+    usable, found = measured(
         labels.where(F.col("doc_id").isNotNull() & F.col(label).cast("double").isin(0, 1))
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.avg(F.col(label).cast("double")).alias("label"))
-        .where(F.col("label").isin(0, 1))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
+        .where(F.col("label").isin(0, 1)),
+        total="count(*)",
     )
+    chosen = hash_sample(usable, "doc_id", max_examples, found["total"])
     return (
         texts_of(docs)
         .join(F.broadcast(chosen), "doc_id")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeframe.llm.arrays import mixed, nested, places, tally
+from treeframe.llm.selection import most_frequent
 from treeframe.llm.tokens import Terms, binary_array
 
 Split = Callable[[pa.Array], Terms]
@@ -37,14 +38,7 @@ def count_terms(texts: DataFrame, split: Split) -> DataFrame:
 def commonest(vocabulary: DataFrame, count: int) -> pa.Table:
     """The rows of the ``count`` commonest terms that are short enough to be broadcast."""
     short = vocabulary.where(F.length("term") <= BROADCAST_TERM_BYTES)
-    # A histogram by powers of two finds how rare a chosen term can be, so that few are sorted.
-    magnitude = F.floor(F.log2("n"))
-    least, reached = 0, 0
-    for least, terms in sorted(short.groupBy(magnitude).count().collect(), reverse=True):
-        reached += terms
-        if reached >= count:
-            break
-    return short.where(magnitude >= least).orderBy(F.desc("n"), "term").limit(count).toArrow()
+    return most_frequent(short, "term", count).toArrow()
 
 
 def sum_over_terms(
