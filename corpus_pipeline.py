@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from treeframe.llm.bpe import BpeCodec
 from treeframe.llm.documents import bound_batches, whole_text
-from treeframe.llm.mixing import damped_weights, mix_sources
+from treeframe.llm.mixing import damped_weights, mix_sources, with_stored_positions
 from treeframe.llm.quality import keep_good, train_quality
 from treeframe.llm.queries import TOKENIZER, training_labels
 from treeframe.llm.simhash import drop_near_duplicates
@@ -43,12 +43,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, and whether they decode to its text; a null text has no ids."""
+    """Each row's place in the mixture, its token ids, and whether they decode to its text."""
     bound_batches(spark)
     coded = BpeCodec(tokenizer_path(TOKENIZER)).round_trip(whole_text())
-    return docs.select("doc_id", "source", "text", coded.alias("coded")).select(
+    placed = with_stored_positions(docs.select("doc_id", "source", "text"))
+    return placed.withColumn("coded", coded).select(
         "doc_id",
         "source",
+        "position",
         F.size("coded.ids").cast("long").alias("n_tokens"),
         "coded.ids",
         (F.col("coded.decoded") == whole_text()).alias("lossless"),

@@ -10,7 +10,13 @@ import pytest
 
 from tests.llm.corpora import bag, with_clashing_columns
 from tests.support import recorded_plans, rows_of, settings, table_of
-from treeframe.llm.mixing import damped_weights, mix_sources, schedule_sources
+from treeframe.llm.mixing import (
+    damped_weights,
+    mix_sources,
+    schedule_sources,
+    with_stored_positions,
+)
+from treeframe.operators.staging import written
 
 COLUMNS = "doc_id bigint, source string"
 
@@ -93,6 +99,16 @@ def test_the_mixture_comes_in_order_with_its_columns_untouched(spark):
     assert all(row.asDict() == originals[row.doc_id].asDict() for row in mixed)
 
 
+def test_the_order_survives_being_stored_in_many_files(spark, any_scale):
+    docs, weights = corpus(spark, {"a": 300, "b": 200}), {"a": 2, "b": 1}
+    expected = rows_of(schedule_sources(docs, weights, 1).where("in_mix"), "position", "doc_id")
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        mixture = mix_sources(docs, weights, block_docs=1).checkpoint()
+    assert len(written(mixture).inputFiles()) > 1
+    for table in (written(mixture), mixture):
+        assert rows_of(with_stored_positions(table), "position", "doc_id") == expected
+
+
 def test_an_empty_table_gives_an_empty_mixture(spark):
     docs = corpus(spark, {})
     assert damped_weights(docs) == {}

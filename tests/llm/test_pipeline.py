@@ -77,6 +77,9 @@ def test_the_dominant_source_is_cut_back(results):
 
 def test_every_mixed_document_is_encoded_without_loss(results):
     assert Counter(row.doc_id for row in results[4]) == Counter(row.doc_id for row in results[3])
+    in_order = sorted(results[4], key=lambda row: row.position)
+    assert [row.position for row in in_order] == list(range(len(in_order)))
+    assert {row.source for row in in_order[:48]} >= {"hot", "a", "b"}
     assert all(row.lossless and row.n_tokens == len(row.ids) for row in results[4])
 
 

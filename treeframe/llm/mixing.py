@@ -15,12 +15,15 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from treeframe.llm.documents import restore, set_aside
-from treeframe.operators.staging import checkpointed, rereadable
+from treeframe.operators.lookup import Lookup
+from treeframe.operators.ordering import running_sums
+from treeframe.operators.staging import checkpointed, rereadable, written
 from treeframe.session import shuffle_partitions
 
 # The weight under the key None is shared by all sources that are not named, null included.
@@ -77,6 +80,24 @@ def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = BLOCK_DOCS)
     return restore(scheduled.where("in_mix").orderBy("position"), docs, "doc_id", "source")
 
 
+def with_stored_positions(mixture: DataFrame) -> DataFrame:
+    """Set ``position``: each row's number from 0 in the order in which the table was written.
+
+    Spark reads files in any order, so a stored mixture's order is recovered from their names and
+    their row numbers, without a shuffle. A table that is not read from Parquet is stored first.
+    """
+    origin = {"_file": F.col("_metadata.file_path"), "position": F.col("_metadata.row_index")}
+    try:
+        rows = mixture.withColumns(origin)
+    except AnalysisException:
+        rows = written(mixture).withColumns(origin)
+    files = checkpointed(rows.groupBy("_file").count())
+    ends = running_sums(files, [], ["_file"], {"rows_so_far": "count"})
+    starts = Lookup.of(ends.selectExpr("_file", "rows_so_far - count AS _start"), ["_file"])
+    placed = starts.join(rows, few_per_key=True)
+    return placed.withColumn("position", F.expr("_start + position")).drop("_file", "_start")
+
+
 def damped_weights(docs: DataFrame, exponent: float = 0.5, cycle: int = 1_000) -> Weights:
     """Whole-number weights, about ``cycle`` in all, that keep large sources from dominating.
 
