@@ -14,7 +14,7 @@ from treeframe.llm.documents import bound_batches
 from treeframe.llm.storage import load_arrays, save_arrays
 from treeframe.llm.vectors import matrix, vectors_of
 from treeframe.llm.vp_tree import Search, VantageTree
-from treeframe.operators.staging import measured, written
+from treeframe.operators.staging import checkpointed, measured, written
 
 PRUNING_FACTOR = 1.5
 LEAF_SIZE = 128
@@ -22,6 +22,10 @@ LEAF_SIZE = 128
 SHARD_VALUES = 2**20
 BLOCK_VALUES = 2**17
 MIN_SHARDS = 6
+# A block searches up to this many shards in one task, which merges their lists before the shuffle.
+SHARDS_PER_VISIT = 16
+# Parquet buffers rows by their number, and these rows are whole trees.
+TREES_PER_FILE = 8
 
 _TREE_SCHEMA = "shard long, ids binary, vectors binary, vantage binary, radius binary"
 _BLOCK_SCHEMA = "block long, query_ids binary, queries binary"
@@ -42,7 +46,7 @@ class VectorIndex(NamedTuple):
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the index to a new folder."""
-        self.trees.write.parquet(f"{path}/trees")
+        self.trees.write.option("maxRecordsPerFile", TREES_PER_FILE).parquet(f"{path}/trees")
         save_arrays(spark, f"{path}/arrays", shape=[self.n_shards, self.width])
 
 
@@ -66,7 +70,7 @@ def build_index(
         return pa.table({"shard": shard["shard"][:1], **arrays})
 
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)))
-    trees = written(dealt.groupBy("shard").applyInArrow(plant, _TREE_SCHEMA))
+    trees = checkpointed(dealt.groupBy("shard").applyInArrow(plant, _TREE_SCHEMA))
     return VectorIndex(trees, n_shards, width)
 
 
@@ -91,6 +95,9 @@ def nearest_neighbours(
     queries, total, width = _usable(queries)
     width, index_width = max(width, index.width), index.width
     n_blocks = max(-(-total * width // block_values), 1)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    fewest_visits = -(-index.n_shards // SHARDS_PER_VISIT)
+    n_visits = min(max(fewest_visits, 2 * cores // n_blocks), index.n_shards)
 
     def pack(block: pa.Table) -> pa.Table:
         arrays = block["vec_id"].to_numpy(), matrix(block["embedding"], width)
@@ -110,10 +117,12 @@ def nearest_neighbours(
         queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
         .groupBy("block")
         .applyInArrow(pack, _BLOCK_SCHEMA)
-        .selectExpr("*", f"explode(sequence(0L, {index.n_shards - 1}L)) AS shard")
+        .selectExpr("*", f"explode(sequence(0L, {n_visits - 1}L)) AS visit")
     )
-    trees = index.trees.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1}L)) AS block")
-    found = trees.join(blocks.hint("merge"), ["shard", "block"]).mapInArrow(
+    trees = index.trees.selectExpr(
+        "*", f"shard % {n_visits} AS visit", f"explode(sequence(0L, {n_blocks - 1}L)) AS block"
+    )
+    found = trees.join(blocks.hint("merge"), ["visit", "block"]).mapInArrow(
         search, "query_id long, vec_id long, score double"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
