@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from treeframe.llm.arrays import owners_of, ranges, slabs, tally
+from treeframe.llm.arrays import owners_of, ranges, slabs
 from treeframe.llm.buckets import TILE_ROWS, map_tiles, tiled
 from treeframe.llm.components import EDGE_SCHEMA, stars
 from treeframe.llm.selection import hash_sample
