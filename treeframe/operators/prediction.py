@@ -42,12 +42,12 @@ class Predictor:
         """
         _refuse_clashes(rows, [path, outcome, prediction])
         routed = self._router.route(self.schema.encode(rows, "_features"), "_node", "_features")
-        return routed.selectExpr(
-            *map(quoted, rows.columns),
-            f"_node.path AS {quoted(path)}",
-            f"{routing.outcome('_node')} AS {quoted(outcome)}",
-            f"{routing.leaf_label('_node')} AS {quoted(prediction)}",
-        )
+        answer = {
+            path: "_node.path",
+            outcome: routing.outcome("_node"),
+            prediction: routing.leaf_label("_node"),
+        }
+        return derive(routed, **answer).drop("_features", "_node")
 
     def probabilities(self, rows: DataFrame, examples: DataFrame) -> DataFrame:
         """A row per class for each of ``rows``, which have the ``path`` that `predict` gave them.
