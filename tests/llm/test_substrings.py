@@ -13,6 +13,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCS, bag, docs_of, prose, reworded, with_clashing_columns
 from tests.support import rows_of, settings
 from treeframe.llm import substrings, windows
+from treeframe.llm.parcels import unpack
 from treeframe.llm.substrings import find_repeats, remove_repeats
 
 NOTICE = prose("notice", 30)
@@ -23,12 +24,12 @@ def summary(repeats):
     return Counter((*counts, " ".join(brute_force.words(text))) for *counts, text in rows)
 
 
-def parcels_of(texts, common=0):
+def parcels_of(texts, common=0, n_buckets=50):
     ids = np.arange(len(texts))
     batch = pa.record_batch({"doc_id": ids, "variant": ids, "text": texts})
     table = np.full(2**substrings.COMMON_TABLE_BITS // 8, common, np.uint8)
-    parcels = substrings.parcels(batch, substrings.Routing(13, 3, table), n_buckets=50)
-    return [parcel for _, parcel in parcels if parcel.text]
+    _, travelling = substrings.super_kmers(batch, substrings.Routing(13, 3, table), n_buckets)
+    return travelling
 
 
 def test_shared_passages_copies_and_odd_rows_match_brute_force(spark, any_scale):
@@ -87,12 +88,21 @@ def test_windows_are_compared_by_their_words_when_all_hashes_collide(monkeypatch
 
 
 def test_consecutive_windows_travel_together_and_copies_only_once():
-    parcels = parcels_of([prose(1, 5_000)] * 9)
-    sizes = np.hstack([parcel.origins[windows.SIZE] for parcel in parcels])
+    sizes = unpack(parcels_of([prose(1, 5_000)] * 9)).origins[windows.SIZE]
     assert (sizes - 12).sum() == 5_000 - 12
     assert sizes.sum() < 3.3 * 5_000
 
 
+def test_plain_and_compressed_parcels_unpack_together():
+    words = prose(2, 3_000).split()
+    small, large = (parcels_of([" ".join(words)], n_buckets=count) for count in (10**8, 2))
+    assert not small["compressed"][0].as_py() and large["compressed"][0].as_py()
+    origins, text = unpack(pa.concat_batches([small, large, small]))
+    assert origins.shape[1] == 3 * unpack(large).origins.shape[1]
+    stretches = zip(origins[windows.FIRST], origins[windows.SIZE])
+    assert text.decode().split() == [own for at, size in stretches for own in words[at : at + size]]
+
+
 def test_windows_of_common_grams_are_spread_over_the_buckets():
     text = " ".join(random.Random(4).choices("ab", k=3_000))
     crowded, spread = (parcels_of([text], common) for common in (0x00, 0xFF))

@@ -19,15 +19,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeframe.llm.arrays import gram_hashes, objects, offsets_of, owners_of, run_offsets, tally
+from treeframe.llm.arrays import gram_hashes, offsets_of, owners_of, run_offsets, tally
 from treeframe.llm.documents import restore, set_aside, texts_of, variant, whole_text
+from treeframe.llm.parcels import PARCEL_SCHEMA, pack, unpack
 from treeframe.llm.selection import most_frequent
 from treeframe.llm.tokens import binary_array, joined_bytes, split_runs
-from treeframe.llm.windows import SIZE, Stretches, Windows, settle, sliding_minimum
+from treeframe.llm.windows import SIZE, VARIANT, Stretches, Windows, settle, sliding_minimum
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.staging import checkpointed, rereadable, written
 from treeframe.session import shuffle_partitions
@@ -119,23 +119,15 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     routing = Routing(window_words, gram_words, _common_grams(texts, gram_words))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor()
         for batch in batches:
-            mail = list(parcels(batch, routing, n_buckets))
-            buckets = pa.array([bucket for bucket, _ in mail], pa.int32())
-            packed = pa.array([parcel.pack(compressor) for _, parcel in mail], pa.binary())
-            yield pa.record_batch({"bucket": buckets, "parcel": packed})
+            yield from super_kmers(batch, routing, n_buckets)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decompressor = zstandard.ZstdDecompressor()
-        rows = (row for batch in batches for row in zip(*map(objects, batch.columns)))
-        for _, bucket in groupby(rows, itemgetter(0)):
-            mail = (Stretches.unpack(packed, decompressor) for _, packed in bucket)
-            for spans in _settle_bucket(mail, window_words):
-                yield pa.record_batch(list(spans), ["doc_id", "variant", "first", "size"])
+        for spans in _settle_buckets(batches, window_words):
+            yield pa.record_batch(list(spans), ["doc_id", "variant", "first", "size"])
 
     pieces = (
-        texts.mapInArrow(send, "bucket int, parcel binary")
+        texts.mapInArrow(send, PARCEL_SCHEMA)
         .repartitionById(min(n_buckets, shuffle_partitions(docs.sparkSession)), "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(receive, SPAN_SCHEMA)
@@ -151,17 +143,17 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     )
 
 
-def parcels(
+def super_kmers(
     batch: pa.RecordBatch, routing: Routing, n_buckets: int
-) -> Iterator[tuple[int, Stretches]]:
-    """The batch's super-k-mers by bucket, and one parcel without text: spans that are settled."""
+) -> Iterator[pa.RecordBatch]:
+    """The batch's parcels. Spans that it settles itself go, without text, to a negative bucket."""
     tokens = split_runs(batch["text"])
     words, sizes = tokens.terms(), np.diff(tokens.offsets)
     origins = np.stack([batch["doc_id"].to_numpy(), batch["variant"].to_numpy(), 0 * sizes, sizes])
     windows = Windows(origins, words.codes, routing.window_words)
     repeated = windows.repeated()
-    if repeated.any():
-        yield batch["variant"][0].as_py() % n_buckets, Stretches(windows.spans(repeated), b"")
+    settled = windows.spans(repeated)
+    yield pack(np.full(settled.shape[1], -1 - origins[VARIANT, 0] % n_buckets), settled, [])
 
     pending = np.flatnonzero(~repeated)
     keys = routing.keys(words.hashes(), windows.starts[pending])
@@ -169,11 +161,8 @@ def parcels(
     buckets = (keys[runs[:-1]] % np.uint64(n_buckets)).astype(np.int64)
     order = np.argsort(buckets, kind="stable")
     first, last, buckets = pending[runs[:-1]][order], pending[runs[1:] - 1][order], buckets[order]
-    super_kmers = windows.cover(first, last)
-    passages = tokens.passages(windows.starts[first], super_kmers[SIZE])
-    cuts = run_offsets(buckets).tolist()
-    for start, end in zip(cuts, cuts[1:]):
-        yield buckets[start], Stretches(super_kmers[:, start:end], b" ".join(passages[start:end]))
+    covers = windows.cover(first, last)
+    yield pack(buckets, covers, tokens.passages(windows.starts[first], covers[SIZE]))
 
 
 def _table_cells(grams: np.ndarray) -> np.ndarray:
@@ -202,19 +191,28 @@ def _common_grams(texts: DataFrame, gram_words: int) -> np.ndarray:
     return np.packbits(table, bitorder="little")
 
 
-def _settle_bucket(mail: Iterator[Stretches], window_words: int) -> Iterator[np.ndarray]:
-    held, room = [], PORTION_BYTES
-    for parcel in mail:
-        if not parcel.text:
-            yield parcel.origins
+def _deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Stretches]]:
+    """Sorted parcels unpacked, as much of one bucket at a time as a batch holds."""
+    for batch in batches:
+        buckets = batch["bucket"].to_numpy()
+        cuts = run_offsets(buckets)
+        for start, end in zip(cuts, cuts[1:]):
+            yield buckets[start], unpack(batch[start:end])
+
+
+def _settle_buckets(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[np.ndarray]:
+    for bucket, deliveries in groupby(_deliveries(batches), itemgetter(0)):
+        if bucket < 0:
+            yield from (settled.origins for _, settled in deliveries)
             continue
-        held.append(parcel)
-        room -= len(parcel.text)
-        if room < 0:
-            spans, held = settle(Stretches.concatenate(held), window_words, keep_rest=True)
-            room = max(PORTION_BYTES, len(held[0].text))
-            yield spans
-    if held:
+        held, room = [], PORTION_BYTES
+        for _, stretches in deliveries:
+            if room < 0:
+                spans, held = settle(Stretches.concatenate(held), window_words, keep_rest=True)
+                room = max(PORTION_BYTES, len(held[0].text))
+                yield spans
+            held.append(stretches)
+            room -= len(stretches.text)
         yield settle(Stretches.concatenate(held), window_words, keep_rest=False)[0]
 
 

@@ -1,4 +1,4 @@
-"""Windows of consecutive words inside a task: finding equal ones, and packing them to travel."""
+"""Windows of consecutive words inside a task, and which of them an earlier document has."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
 from treeframe.llm.arrays import gram_hashes, offsets_of, owners_of, ranges, run_offsets
@@ -16,8 +15,6 @@ from treeframe.llm.tokens import split_runs
 # A stretch is described by four integers: its document's id and variant, the number of its first
 # word in that document, and its number of words.
 DOC_ID, VARIANT, FIRST, SIZE = range(4)
-ORIGIN_BYTES = 4 * 8
-COUNT_BYTES = 4
 
 
 class Stretches(NamedTuple):
@@ -26,23 +23,6 @@ class Stretches(NamedTuple):
     origins: np.ndarray
     text: bytes
 
-    def pack(self, compressor: zstandard.ZstdCompressor) -> bytes:
-        """One compressed string. Bytes of equal significance are put together, as most are zero."""
-        count = self.origins.shape[1]
-        planes = np.ascontiguousarray(self.origins.T, "<i8").view(np.uint8).T
-        header = count.to_bytes(COUNT_BYTES, "little") + planes.tobytes()
-        stream = compressor.compressobj(len(header) + len(self.text))
-        blocks = stream.compress(header), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        return b"".join([*blocks, stream.compress(self.text), stream.flush()])
-
-    @classmethod
-    def unpack(cls, packed: bytes, decompressor: zstandard.ZstdDecompressor) -> Stretches:
-        """The reverse of `pack`."""
-        data = decompressor.decompress(packed)
-        size = ORIGIN_BYTES * int.from_bytes(data[:COUNT_BYTES], "little")
-        planes = np.frombuffer(data, np.uint8, size, COUNT_BYTES).reshape(ORIGIN_BYTES, -1)
-        return cls(np.ascontiguousarray(planes.T).view("<i8").T, data[COUNT_BYTES + size :])
-
     @classmethod
     def concatenate(cls, parts: Sequence[Stretches]) -> Stretches:
         """All the stretches of the parts."""
