@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -15,6 +16,8 @@ from tests.support import rows_of, settings
 from treeframe.llm import substrings, windows
 from treeframe.llm.parcels import unpack
 from treeframe.llm.substrings import find_repeats, remove_repeats
+from treeframe.llm.tokens import split_runs
+from treeframe.llm.word_codes import Codebook, split_packed
 
 NOTICE = prose("notice", 30)
 
@@ -24,11 +27,12 @@ def summary(repeats):
     return Counter((*counts, " ".join(brute_force.words(text))) for *counts, text in rows)
 
 
-def parcels_of(texts, common=0, n_buckets=50):
+def parcels_of(texts, common=0, n_buckets=50, coded=()):
     ids = np.arange(len(texts))
     batch = pa.record_batch({"doc_id": ids, "variant": ids, "text": texts})
     table = np.full(2**substrings.COMMON_TABLE_BITS // 8, common, np.uint8)
-    _, travelling = substrings.super_kmers(batch, substrings.Routing(13, 3, table), n_buckets)
+    routing, codebook = substrings.Routing(13, 3, table), Codebook.of(pa.array(coded, pa.string()))
+    _, travelling = substrings.super_kmers(batch, routing, codebook, n_buckets)
     return travelling
 
 
@@ -103,6 +107,27 @@ def test_plain_and_compressed_parcels_unpack_together():
     assert text.decode().split() == [own for at, size in stretches for own in words[at : at + size]]
 
 
+def test_packed_words_are_equal_exactly_if_the_words_are():
+    # Control characters and the like spell the very bytes that lead the codes.
+    characters = [chr(point) for point in range(0x900) if chr(point) not in string.whitespace]
+    distinct = [*characters, "\U0010ffff", "\x00\x00", *(f"w{i}" for i in range(9_000))]
+    words = [*distinct, *random.Random(5).choices(distinct, k=20_000)]
+    codebook = Codebook.of(pa.array(distinct[1::2]))
+    assert {len(code) for code in codebook.codes.to_pylist()} == {1, 2, 3}
+    plain = split_runs(pa.array(["", "\t \n".join(words), ""])).terms()
+    assert np.array_equal(split_packed(codebook.pack(plain).data).terms().codes, plain.codes)
+
+
+def test_packing_halves_parcels_that_are_too_small_to_compress():
+    text = prose(3, 3_000)
+    spelled, packed = (
+        unpack(parcels_of([text], n_buckets=10**8, coded=coded))
+        for coded in ([], sorted(set(text.split())))
+    )
+    assert np.array_equal(packed.origins, spelled.origins)
+    assert len(packed.text) < len(spelled.text) / 2
+
+
 def test_windows_of_common_grams_are_spread_over_the_buckets():
     text = " ".join(random.Random(4).choices("ab", k=3_000))
     crowded, spread = (parcels_of([text], common) for common in (0x00, 0xFF))

@@ -26,10 +26,10 @@ _ORIGIN = np.dtype([("doc_id", "<i8"), ("variant", "<u4"), ("first", "<u4"), ("s
 def pack(buckets: np.ndarray, origins: np.ndarray, passages: Sequence[bytes]) -> pa.RecordBatch:
     """The parcels of stretches sorted by bucket. With no passages they carry only the origins."""
     cuts = run_offsets(buckets)
-    sizes = np.fromiter(map(len, passages), int) + 1 if passages else np.zeros(len(buckets), int)
+    sizes = np.fromiter(map(len, passages), int) if passages else np.zeros(len(buckets), int)
     contents = [
         binary_array(np.rec.fromarrays(origins, _ORIGIN).tobytes(), _ORIGIN.itemsize * cuts),
-        binary_array(b" ".join([*passages, b""]), offsets_of(sizes)[cuts]),
+        binary_array(b"".join(passages), offsets_of(sizes)[cuts]),
     ]
     compressed = sum(own.nbytes for own in contents) >= WORTH_COMPRESSING_BYTES * len(cuts)
     if compressed:

@@ -2,7 +2,7 @@
 
 A window's minimiser is the least hash among the short word grams inside it. Equal windows have
 equal minimisers, and so do most neighbouring ones. Consecutive windows with one minimiser
-therefore travel to its bucket as a single string, and sorting there finds equal windows exactly.
+therefore travel to its bucket as one packed string, and sorting there finds equal windows exactly.
 
 Three things keep a bucket small however common a passage is. Copies are settled within each batch
 of documents before anything travels. Common grams are never minimisers: a window without another
@@ -22,23 +22,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treeframe.functions.sql import total
 from treeframe.llm.arrays import gram_hashes, offsets_of, owners_of, run_offsets, tally
 from treeframe.llm.documents import restore, set_aside, texts_of, variant, whole_text
 from treeframe.llm.parcels import PARCEL_SCHEMA, pack, unpack
 from treeframe.llm.selection import most_frequent
-from treeframe.llm.tokens import binary_array, joined_bytes, split_runs
+from treeframe.llm.tokens import Terms, binary_array, joined_bytes, split_runs
+from treeframe.llm.vocabulary import commonest, count_terms
 from treeframe.llm.windows import SIZE, VARIANT, Stretches, Windows, settle, sliding_minimum
+from treeframe.llm.word_codes import Codebook
 from treeframe.operators.lookup import Lookup
-from treeframe.operators.staging import checkpointed, rereadable, written
+from treeframe.operators.staging import checkpointed, measured, rereadable, written
 from treeframe.session import shuffle_partitions
 
 WINDOW_WORDS = 13
 MINIMISER_WORDS = 3
-# Corpus text per bucket. About three times as much arrives, since super-k-mers overlap.
+# Corpus text per bucket. Overlaps triple what arrives, and packing about halves it.
 BUCKET_BYTES = 1_500_000
-PORTION_BYTES = 4 * BUCKET_BYTES
-# Common grams are spotted in one of this many documents. They steer routing, never results.
+PORTION_BYTES = 4_000_000
+# Common grams and words are spotted in one of this many documents. They steer routing and packing,
+# never results.
 SAMPLE_ONE_IN = 50
+MAX_CODED_WORDS = 250_000
 COMMON_GRAM_COUNT = 10
 MAX_COMMON_GRAMS = 1_000_000
 COMMON_TABLE_BITS = 23
@@ -113,14 +118,17 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
         raise ValueError("A window needs at least one word")
     # What a task sends depends on its batches, so a retry must read the rows in the same order.
     texts = rereadable(texts_of(docs).where("doc_id IS NOT NULL"))
-    n_buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
-    n_buckets = max(n_buckets, docs.sparkSession.sparkContext.defaultParallelism)
+    sample, corpus = measured(texts.drop("variant"), _sampled, size=total("octet_length(text)"))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(1 + corpus["size"] // BUCKET_BYTES, cores)
     gram_words = min(MINIMISER_WORDS, window_words)
-    routing = Routing(window_words, gram_words, _common_grams(texts, gram_words))
+    routing = Routing(window_words, gram_words, _common_grams(sample, gram_words))
+    coded = commonest(checkpointed(count_terms(sample, _words)), MAX_CODED_WORDS)
+    codebook = Codebook.of(coded["term"].combine_chunks())
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from super_kmers(batch, routing, n_buckets)
+            yield from super_kmers(batch, routing, codebook, n_buckets)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for spans in _settle_buckets(batches, window_words):
@@ -144,11 +152,11 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
 
 
 def super_kmers(
-    batch: pa.RecordBatch, routing: Routing, n_buckets: int
+    batch: pa.RecordBatch, routing: Routing, codebook: Codebook, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """The batch's parcels. Spans that it settles itself go, without text, to a negative bucket."""
-    tokens = split_runs(batch["text"])
-    words, sizes = tokens.terms(), np.diff(tokens.offsets)
+    words = _words(batch["text"])
+    sizes = np.diff(words.offsets)
     origins = np.stack([batch["doc_id"].to_numpy(), batch["variant"].to_numpy(), 0 * sizes, sizes])
     windows = Windows(origins, words.codes, routing.window_words)
     repeated = windows.repeated()
@@ -162,25 +170,32 @@ def super_kmers(
     order = np.argsort(buckets, kind="stable")
     first, last, buckets = pending[runs[:-1]][order], pending[runs[1:] - 1][order], buckets[order]
     covers = windows.cover(first, last)
-    yield pack(buckets, covers, tokens.passages(windows.starts[first], covers[SIZE]))
+    yield pack(buckets, covers, codebook.pack(words).passages(windows.starts[first], covers[SIZE]))
+
+
+def _words(texts: pa.Array) -> Terms:
+    return split_runs(texts).terms()
+
+
+def _sampled(texts: DataFrame) -> DataFrame:
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_ONE_IN)) == 0
+    return written(texts.where(chosen).select("text"))
 
 
 def _table_cells(grams: np.ndarray) -> np.ndarray:
     return grams.astype(np.int32) & (2**COMMON_TABLE_BITS - 1)
 
 
-def _common_grams(texts: DataFrame, gram_words: int) -> np.ndarray:
+def _common_grams(sample: DataFrame, gram_words: int) -> np.ndarray:
     """A bit table of fixed size in which the hashes of the commonest grams are set."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, n = tally(gram_hashes(split_runs(batch["text"]).terms().hashes(), gram_words))
+            grams, n = tally(gram_hashes(_words(batch["text"]).hashes(), gram_words))
             yield pa.record_batch({"gram": grams.view(np.int64), "n": n})
 
     repeating = checkpointed(
-        texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_ONE_IN)) == 0)
-        .select("text")
-        .mapInArrow(count, "gram long, n long")
+        sample.mapInArrow(count, "gram long, n long")
         .groupBy("gram")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= COMMON_GRAM_COUNT)

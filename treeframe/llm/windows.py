@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from treeframe.llm.arrays import gram_hashes, offsets_of, owners_of, ranges, run_offsets
-from treeframe.llm.tokens import split_runs
+from treeframe.llm.word_codes import split_packed
 
 # A stretch is described by four integers: its document's id and variant, the number of its first
 # word in that document, and its number of words.
@@ -18,7 +17,7 @@ DOC_ID, VARIANT, FIRST, SIZE = range(4)
 
 
 class Stretches(NamedTuple):
-    """Runs of consecutive words. ``origins`` has a column for each; ``text`` holds all in turn."""
+    """Runs of packed words. ``origins`` has a column for each; ``text`` holds all in turn."""
 
     origins: np.ndarray
     text: bytes
@@ -26,7 +25,7 @@ class Stretches(NamedTuple):
     @classmethod
     def concatenate(cls, parts: Sequence[Stretches]) -> Stretches:
         """All the stretches of the parts."""
-        return cls(np.hstack([part.origins for part in parts]), b" ".join(p.text for p in parts))
+        return cls(np.hstack([part.origins for part in parts]), b"".join(p.text for p in parts))
 
 
 class Windows:
@@ -88,14 +87,14 @@ def settle(
     stretches: Stretches, length: int, keep_rest: bool
 ) -> tuple[np.ndarray, list[Stretches]]:
     """The spans of repeated windows and, if asked for, the stretches that hold any other window."""
-    tokens = split_runs(pa.array([stretches.text], pa.large_binary()))
+    tokens = split_packed(stretches.text)
     windows = Windows(stretches.origins, tokens.terms().codes, length)
     repeated = windows.repeated()
     if not keep_rest:
         return windows.spans(repeated), []
     rest = np.flatnonzero(np.bincount(windows.stretch[~repeated]))
     text = tokens.passages(windows.first_word[rest], stretches.origins[SIZE, rest])
-    return windows.spans(repeated), [Stretches(stretches.origins[:, rest], b" ".join(text))]
+    return windows.spans(repeated), [Stretches(stretches.origins[:, rest], b"".join(text))]
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
