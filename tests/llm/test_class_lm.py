@@ -53,7 +53,7 @@ def class_scores(model, training, rows):
             for a, b in zip(chain, chain[1:])
         ]
         for word, own in zip(words, chain[1:]):
-            mass = counts[word] - DISCOUNT if counts[word] else DISCOUNT * types[own] + 1
+            mass = max(counts[word] - DISCOUNT, 0) + (DISCOUNT * types[own] + 1) / (types[own] + 1)
             chances.append(mass / (sizes[own] + 1))
         yield math.fsum(map(math.log10, chances))
 
@@ -78,10 +78,24 @@ def test_unseen_grammatical_text_beats_word_counts_and_scrambled_text(spark, mod
     assert fluent.perplexity == pytest.approx(20, rel=0.1)
 
 
+def test_gibberish_is_less_likely_than_text_with_some_new_words(spark):
+    def with_new_words(seed):
+        return " ".join(f"{grammatical(f'{seed}-{i}', 3)} new{seed}x{i}" for i in range(15))
+
+    training = docs_of(spark, [(i, with_new_words(i)) for i in range(60)])
+    model = train_class_model(training, n_classes=5, common_words=60, n_endings=3, sweeps=2)
+    rows = [(1, with_new_words("unseen")), (2, " ".join(f"qzx{i}" for i in range(60)))]
+    rows += [(3, "new0x10"), (4, "old0x10")]
+    scored = rows_of(score_texts(docs_of(spark, rows), model), "doc_id", "perplexity")
+    fluent, gibberish, seen_once, never_seen = (perplexity for _, perplexity in scored)
+    assert seen_once < never_seen
+    assert 10 * fluent < gibberish
+
+
 def test_the_probabilities_after_any_class_add_up_to_one(model):
     emitted = model.unknown_masses()
     for word_class, n in rows_of(model.vocabulary, "word_class", "n"):
-        emitted[word_class] += n - DISCOUNT
+        emitted[word_class] += n - DISCOUNT + model.unknown_masses()[word_class]
     assert model.transitions() @ (emitted / model.class_masses()) == pytest.approx(np.ones(6))
 
 

@@ -27,7 +27,7 @@ from treeframe.operators.staging import rereadable, written
 ENDING_BYTES = 3
 # Added to the count of every pair of classes.
 TRANSITION_PRIOR = 0.5
-# Taken from the count of every word, and given to the unknown word of its class.
+# Taken from the count of every word, and shared by all words of its class and one unknown word.
 DISCOUNT = 0.75
 BIGRAMS_AT_ONCE = 4_000_000
 
@@ -104,8 +104,11 @@ class ClassModel(NamedTuple):
         return masses
 
     def unknown_masses(self) -> np.ndarray:
-        """The count that each class gives to its unknown word."""
-        return DISCOUNT * self.types + 1
+        """The count of each class's unknown word, which every known word gets on top of its own.
+
+        So no unseen word is likelier than a seen one of its class, and gibberish scores badly.
+        """
+        return (DISCOUNT * self.types + 1) / (self.types + 1)
 
 
 def train_class_model(
@@ -153,8 +156,8 @@ def score_texts(
     result, and an empty table gives none.
     """
     units, classes = model.units, model.classes
-    unknown = np.log10(model.unknown_masses())
-    steps = np.log10(model.transitions() / model.class_masses()) + unknown
+    unknown = model.unknown_masses()
+    steps = np.log10(model.transitions() * unknown / model.class_masses())
 
     def as_if_unknown(words: Terms) -> np.ndarray:
         chain = classes[units.chain(words)]
@@ -165,7 +168,7 @@ def score_texts(
         {
             "known": F.lit(1.0),
             "base": F.log10(F.col("n") + 1),
-            "gain": F.log10(F.col("n") - DISCOUNT) - F.lit(unknown)[F.col("word_class")],
+            "gain": F.log10(1 + (F.col("n") - DISCOUNT) / F.lit(unknown)[F.col("word_class")]),
         }
     )
     measures = {"n_tokens": lambda words: np.diff(words.offsets) + 1, "floor": as_if_unknown}
