@@ -19,6 +19,7 @@ from tests.support import (
     watched_actions,
 )
 from treeframe import GrowthRules, Limit
+from treeframe.operators import ballots as committee
 from treeframe.operators.ensembles import boost, grow_forest
 from treeframe.plans import inspections
 
@@ -62,8 +63,13 @@ def test_a_forest_depends_on_its_seed_but_not_on_partitioning(spark):
     assert len({n for _, _, _, n, _ in roots}) > 1 < len({split for _, _, split, _, _ in roots})
 
 
-@pytest.mark.parametrize("block_nodes", [Limit.BLOCK_NODES.default, 60], ids=["flat", "joined"])
-def test_votes_match_brute_force_also_for_unseen_values(spark, block_nodes):
+@pytest.mark.parametrize(
+    ("block_nodes", "unrolled"),
+    [(Limit.BLOCK_NODES.default, 10**6), (Limit.BLOCK_NODES.default, 2), (60, 2)],
+    ids=["written out", "looped", "joined"],
+)
+def test_votes_match_brute_force_also_for_unseen_values(spark, monkeypatch, block_nodes, unrolled):
+    monkeypatch.setattr(committee, "UNROLLED_INTEGERS", unrolled)
     training = numbered(spark, noisy_rows(80, 18), ATTRIBUTES)
     rules = GrowthRules(max_depth=3, attributes_per_split=2)
     forest = grow_forest(training, ATTRIBUTES, "id", 4, rules)

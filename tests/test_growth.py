@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from fractions import Fraction
+from unittest.mock import patch
 
 import pytest
 
@@ -18,10 +19,10 @@ from tests.samples import (
     car_rows,
     noisy_rows,
 )
-from tests.support import count_jobs, rows_of, settings, table_of, text_table
+from tests.support import count_jobs, physical_plan, rows_of, settings, table_of, text_table
 from treeframe import GrowthRules, Limit, Model, Schema, fit, fit_table
 from treeframe.errors import InvalidRowsError, SchemaError
-from treeframe.operators import subtrees
+from treeframe.operators import growth, subtrees
 from treeframe.operators.examples import balance_classes, collapse
 from treeframe.operators.validation import check_rows
 
@@ -129,6 +130,16 @@ def test_limits_match_brute_force(spark, either_method):
     assert rows_of(nodes, *NODE) == expected
 
 
+def test_the_last_level_is_counted_even_where_a_node_would_fit_a_task(spark):
+    rows = noisy_rows(500, 4)
+    expected = brute_force.grow(rows, NOISY_LISTS, lambda depth, n, gain: depth < 2)
+    table = text_table(spark, rows, NOISY_DOMAINS)
+    with patch.object(growth, "_task_cells", lambda spark, cells: cells - 1):
+        nodes = fit(table, NOISY_SCHEMA, rules=GrowthRules(max_depth=2)).nodes
+    assert "MapInArrow" not in physical_plan(nodes)
+    assert rows_of(nodes, *NODE) == expected
+
+
 def test_class_weights_match_brute_force(spark, either_method):
     rows = noisy_rows(200, 5)
     sizes = Counter(row[-1] for row in rows)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row
 
@@ -14,6 +17,9 @@ from treeframe.session import Limit
 # In the flat form a node is a run of integers: its split attribute or -1, the number of its label,
 # and where the run of the next node starts, for an undeclared value and for each declared one.
 _LABEL, _FIRST_BRANCH = 1, 3
+# A walk that is written out is much faster than a loop, but triples with every level. It may put
+# this many integers into the plan.
+UNROLLED_INTEGERS = 10_000
 
 
 def with_ballots(rows: DataFrame, nodes: DataFrame, schema: Schema, n_trees: int) -> DataFrame:
@@ -23,11 +29,13 @@ def with_ballots(rows: DataFrame, nodes: DataFrame, schema: Schema, n_trees: int
     Larger ones are joined one after another.
     """
     limit = Limit.BLOCK_NODES.of(rows.sparkSession)
-    outline = nodes.select("depth", "tree_no", "path", "split_attr_idx", "label")
+    outline = nodes.select("tree_no", "depth", "path", "split_attr_idx", "label")
     fetched = outline.coalesce(1).limit(limit + 1).collect()
     splits = (node.split_attr_idx for node in fetched if node.split_attr_idx is not None)
     if max(len(fetched), sum(schema.sizes[attr] for attr in splits)) <= limit:
-        return derive(rows, ballots=_flat_walks(fetched, schema, n_trees))
+        trees = groupby(sorted(fetched, key=itemgetter(0, 1, 2)), itemgetter(0))
+        walks = (_flat_walk(tree, schema) for _, tree in trees)
+        return derive(rows, ballots=f"array({listed(walks)})")
 
     router, earlier = Router(nodes, schema, ["tree_no"]), "array()"
     for tree_no in range(n_trees):
@@ -37,22 +45,28 @@ def with_ballots(rows: DataFrame, nodes: DataFrame, schema: Schema, n_trees: int
     return rows
 
 
-def _flat_walks(nodes: Sequence[Row], schema: Schema, n_trees: int) -> Sql:
-    runs, start_of, labels = [], {}, {}
-    for depth, tree_no, path, split, label in sorted(nodes, key=lambda node: node[:3]):
-        start = start_of[tree_no, path] = len(runs)
+def _flat_walk(nodes: Iterable[Row], schema: Schema) -> Sql:
+    """The ballot of one tree, whose nodes come in order of depth."""
+    runs, start_of, labels, depth = [], {}, {}, 0
+    for _, depth, path, split, label in nodes:
+        start = start_of[path] = len(runs)
         runs += [-1 if split is None else split, labels.setdefault(label, len(labels))]
         if split is not None:
             runs += [start] * (1 + schema.sizes[split])
         if depth:
             parent, _, position = path.rpartition(".")
-            runs[start_of[tree_no, parent] + _FIRST_BRANCH + int(position)] = start
+            runs[start_of[parent] + _FIRST_BRANCH + int(position)] = start
 
     # As text, which Spark parses much faster than so many literals.
-    table = f"CAST(split('{listed(map(str, runs))}', ',') AS array<int>)"
-    roots = literal([start_of[tree_no, ""] for tree_no in range(n_trees)])
-    levels = literal(range(max(node.depth for node in nodes) or 1))
-    step = f"coalesce(runs[at + {_FIRST_BRANCH} + get(features, runs[at])], at)"
-    end = f"aggregate({levels}, root, (at, level) -> {step})"
-    ballot = f"{constant(list(labels), 'array<string>')}[runs[{end} + {_LABEL}]]"
-    return f"transform(array({table}), runs -> transform({roots}, root -> {ballot}))[0]"
+    table = f"CAST(split('{','.join(map(str, runs))}', ',') AS array<int>)"
+    if len(runs) * 3**depth <= UNROLLED_INTEGERS:
+        end = reduce(lambda at, _: _step(table, at), range(depth), "0")
+        label_no = f"{table}[{end} + {_LABEL}]"
+    else:
+        end = f"aggregate({literal(range(depth))}, 0, (at, level) -> {_step('runs', 'at')})"
+        label_no = f"transform(array({table}), runs -> runs[{end} + {_LABEL}])[0]"
+    return f"{constant(list(labels), 'array<string>')}[{label_no}]"
+
+
+def _step(runs: Sql, at: Sql) -> Sql:
+    return f"coalesce({runs}[{at} + {_FIRST_BRANCH} + get(features, {runs}[{at}])], {at})"

@@ -88,7 +88,7 @@ def boost(
     trees, factors = [], []
     while True:
         grown = grow(replace(examples, rows=weighted), rules=rules)
-        nodes, found = measured(grown, written, error=error_rate)
+        nodes, found = measured(grown.hint("rebalance"), written, error=error_rate)
         error = max(found["error"] or 0.0, LEAST_ERROR)
         # Nine digits, so that the order of floating-point sums cannot change a vote.
         vote_weight = round(math.log(rivals * (1 - error) / error), 9)

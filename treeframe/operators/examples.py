@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from treeframe.functions.sql import Sql, aggregate, derive, listed, quoted, row_count, total
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.schema import Schema
-from treeframe.operators.staging import checkpointed, measured
+from treeframe.operators.staging import checkpointed, measured, spread
 
 # Aggregate: the attribute values in a group of examples, which is the measure of its work.
 CELLS: Sql = total("array_size(features)")
@@ -103,7 +103,7 @@ def derive_examples(
     """The examples and the derived schema of labelled category rows, which are encoded once.
 
     With ``merge``, equal rows are merged first, in the only scan of the input. Without, the input
-    is scanned twice but never shuffled, which is cheaper where hardly any rows are equal.
+    is scanned twice and shuffled only if tiny, which is cheaper where hardly any rows are equal.
     """
     if merge:
         rows = checkpointed(aggregate(rows, [*keys, *attributes, "label"], _n="count(*)"))
@@ -111,7 +111,7 @@ def derive_examples(
         rows = derive(rows, _n="1L")
     schema = replace(Schema.derive(rows, attributes), nulls_as_category=True)
     encoded = schema.encode(rows).selectExpr(*map(quoted, keys), "features", "label", "_n AS n")
-    return Examples.store(encoded), schema
+    return Examples.store(encoded if merge else spread(encoded)), schema
 
 
 def balance_classes(examples: Examples, keys: Sequence[str] = ()) -> Examples:

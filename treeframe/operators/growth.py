@@ -132,14 +132,16 @@ def _with_fates(decided: DataFrame, rules: GrowthRules, limit: int) -> DataFrame
     """Say what becomes of each split's children.
 
     ``settled`` are those that the counts already show to be leaves, which saves them a pass.
-    ``fates`` has, at the position of each other child, whether it is still crowded.
+    ``fates`` has, at the position of each other child, whether it is still crowded. On the last
+    level that may split, all count as crowded: one count table ends them, and no row is shuffled.
     """
 
     def may_split(child: Column) -> Column:
         allowed = rules.allows(F.col("depth") + 1, child["n"], math.inf)
         return child.withField("open", (child["n_classes"] > 1) & ~F.col("last_attr") & allowed)
 
-    fate = f"if(child.open, child.cells > {limit}, NULL)"
+    last_level = "false" if rules.max_depth is None else f"depth + 2 = {rules.max_depth}"
+    fate = f"if(child.open, child.cells > {limit} OR {last_level}, NULL)"
     # No row asks for a position that has no child, so the next child's fate may fill it.
     positions = "child.value - coalesce(get(children, slot - 1).value, -1)"
     return derive(

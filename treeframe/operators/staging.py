@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from treeframe.functions.sql import Sql, listed, quoted
-from treeframe.session import fresh_folder, shared_folder
+from treeframe.session import Limit, fresh_folder, shared_folder
 from treeframe.sources.folders import Folder
 
 Store = Callable[[DataFrame], DataFrame]
@@ -47,6 +47,14 @@ def rereadable(table: DataFrame) -> DataFrame:
     return table if only_scans(table._jdf.queryExecution().optimizedPlan()) else checkpointed(table)
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """The table, dealt to all cores if it is so small that its own splits would leave them idle."""
+    spark = table.sparkSession
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    is_small = size <= Limit.BROADCAST_BYTES.of(spark)
+    return table.repartition(spark.sparkContext.defaultParallelism) if is_small else table
+
+
 def measured(
     table: DataFrame, store: Store = checkpointed, /, **aggregates: Sql
 ) -> tuple[DataFrame, dict[str, Any]]:
