@@ -15,6 +15,7 @@ from treeframe.llm.buckets import TILE_ROWS
 from treeframe.llm.components import connected_components, smallest_ids
 from treeframe.llm.documents import restore, set_aside, texts_of, variant
 from treeframe.llm.pigeonhole import BITS, hamming_links
+from treeframe.llm.sparse_lookup import SparseLookup
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.staging import measured, rereadable, written
 
@@ -78,12 +79,14 @@ def drop_near_duplicates(
     """
     docs = rereadable(docs)
     groups = simhash_groups(docs, shingle_words, max_distance)
+    surplus = SparseLookup.of(_surplus_keys(groups), ["key"], written, repeats="bool_or(one_stays)")
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), variant().alias("variant"))
-    keepers = groups.groupBy("root").agg(
-        F.expr("min_by(struct(doc_id, variant), struct(doc_id IS NULL, doc_id, variant)) AS key")
-    )
-    rows = set_aside(docs, "doc_id", "text").withColumn("key", key).dropDuplicates(["key"])
-    return restore(rows.join(keepers, "key", "left_semi"), docs, "doc_id", "text")
+    rows = set_aside(docs, "doc_id", "text").withColumn("key", key)
+    kept = surplus.annotate(rows).where("one_stays IS NULL")
+    if surplus.measures["repeats"]:
+        repeated = SparseLookup.of(surplus.table.where("one_stays"), ["key"])
+        kept = kept.unionByName(repeated.annotate(rows).where("one_stays").dropDuplicates(["key"]))
+    return restore(kept, docs, "doc_id", "text")
 
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -102,6 +105,17 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return fingerprints(text.cast("binary"))
 
 
+def _surplus_keys(groups: DataFrame) -> DataFrame:
+    """The ``key`` of every row that goes, and whether ``one_stays`` of the rows with that key."""
+    keyed = groups.selectExpr("root", "struct(doc_id, variant) AS key")
+    members = written(keyed.groupBy("root", "key").count())
+    first = "min_by(key, struct(key.doc_id IS NULL, key.doc_id, key.variant)) AS keeper"
+    crowds = members.groupBy("root").agg(F.expr(first), F.sum("count").alias("size"))
+    keepers = Lookup.of(crowds.where("size > 1").drop("size"), ["root"])
+    surplus = keepers.join(members).where("key != keeper OR count > 1")
+    return surplus.selectExpr("key", "key = keeper AS one_stays")
+
+
 def _majority_bits(words: list[bytes], shingle_words: int) -> np.ndarray:
     length = max(min(shingle_words, len(words)), 1)
     count = len(words) - length + 1

@@ -27,11 +27,11 @@ from treeframe.llm.arrays import gram_hashes, offsets_of, owners_of, run_offsets
 from treeframe.llm.documents import restore, set_aside, texts_of, variant, whole_text
 from treeframe.llm.parcels import PARCEL_SCHEMA, pack, unpack
 from treeframe.llm.selection import most_frequent
+from treeframe.llm.sparse_lookup import SparseLookup
 from treeframe.llm.tokens import Terms, binary_array, joined_bytes, split_runs
 from treeframe.llm.vocabulary import commonest, count_terms
 from treeframe.llm.windows import SIZE, VARIANT, Stretches, Windows, settle, sliding_minimum
 from treeframe.llm.word_codes import Codebook
-from treeframe.operators.lookup import Lookup
 from treeframe.operators.staging import checkpointed, measured, rereadable, written
 from treeframe.session import shuffle_partitions
 
@@ -239,7 +239,7 @@ def _cut_repeats(rows: DataFrame, window_words: int) -> DataFrame:
     rows = rereadable(rows)
     found = repeated_spans(rows, window_words).withColumnRenamed("doc_id", "key")
     keyed = rows.withColumns({"key": F.col("doc_id").cast("long"), "variant": variant()})
-    joined = Lookup.of(found, ["key", "variant"], written).join(keyed, "left")
+    joined = SparseLookup.of(found, ["key", "variant"], written).annotate(keyed)
     return (
         joined.withColumn("spans", F.coalesce("spans", F.array()))
         # So marked, a later filter is not pushed below the cut, which would then be made twice.
