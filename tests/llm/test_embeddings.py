@@ -11,7 +11,14 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_VECTORS, vector_table, with_clashing_columns
 from tests.support import rows_of
 from treeframe.llm.embedding_dedup import embedding_groups, table_shape
-from treeframe.llm.neighbours import VectorIndex, build_index, nearest_neighbours, recall
+from treeframe.llm.neighbours import (
+    LEAF_SIZE,
+    PRUNING_FACTOR,
+    VectorIndex,
+    build_index,
+    nearest_neighbours,
+    recall,
+)
 from treeframe.llm.vp_tree import Search, VantageTree
 
 WIDTH = 16
@@ -94,6 +101,26 @@ def test_the_default_factor_keeps_recall_high_on_clustered_vectors(spark):
     assert recall(exact.where("rank <= 5"), exact) == 0.25
 
 
+@pytest.mark.parametrize(
+    "lengths",
+    [
+        pytest.param(np.random.default_rng(11).lognormal(0, 1, 4096), id="log-normal"),
+        pytest.param(np.append(np.ones(4095), 4), id="one long outlier"),
+        pytest.param(np.append(np.ones(4095), 100), id="one huge outlier"),
+    ],
+)
+def test_the_default_factor_loses_no_neighbour_when_lengths_differ(lengths):
+    vectors = np.random.default_rng(12).normal(size=(len(lengths), 64))
+    vectors *= (lengths / np.linalg.norm(vectors, axis=1))[:, None]
+    ids = np.arange(len(vectors))
+    tree = VantageTree.build(ids, vectors, LEAF_SIZE)
+    found = Search(tree, ids[:50], vectors[:50], 20, PRUNING_FACTOR).ids
+    products = vectors[:50] @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    exact = np.argsort(-products)[:, :20]
+    assert np.mean([np.isin(*lists) for lists in zip(exact, found)]) == 1
+
+
 def test_a_larger_factor_compares_fewer_vectors():
     vectors = clouds(10, [50] * 80, 0.1, 6)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)

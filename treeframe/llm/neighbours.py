@@ -85,6 +85,7 @@ def nearest_neighbours(
 
     The score is the inner product of the original vectors in double precision, and ties go to the
     smaller id. With ``factor`` 1 the search is exact; a larger one prunes more and may miss some.
+    Shards whose vectors differ in length are searched exactly whatever the factor.
     Every block of queries searches every shard, and the shards' lists are merged.
 
     A query never finds the vector with its own id, and gets all others if they are fewer than

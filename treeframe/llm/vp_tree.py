@@ -16,6 +16,8 @@ from treeframe.llm.vectors import unit_rows
 # Bounds are loosened by more than their rounding errors, so that no tie is ever pruned.
 DISTANCE_SLACK = 1e-6
 PRODUCT_SLACK = 1e-12
+# Lengths this close, relative to the longest, are equal but for rounding in half precision.
+LENGTH_SLACK = 1e-3
 
 
 class VantageTree(NamedTuple):
@@ -52,13 +54,19 @@ class Search:
 
     A branch is skipped if ``factor`` times the least distance that the triangle inequality allows
     it exceeds the distance of the k-th best so far. Places that stay empty score minus infinity.
+
+    The factor only applies if the tree's vectors are equally long; any other is searched exactly.
+    There the added coordinate puts the shorter vectors far from every query, near neighbours and
+    strangers alike, so a bound stretched by any factor would skip most of them.
     """
 
     def __init__(
         self, tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float
     ) -> None:
-        self.tree, self.query_ids, self.queries, self.factor = tree, query_ids, queries, factor
+        self.tree, self.query_ids, self.queries = tree, query_ids, queries
         self.points = _on_sphere(tree.vectors)
+        shortest = np.linalg.norm(self.points[:, :-1], axis=1).min()
+        self.factor = factor if shortest >= 1 - LENGTH_SLACK else 1
         self.directions = np.pad(unit_rows(queries), ((0, 0), (0, 1)))
         self.ids = np.zeros((len(queries), k), np.int64)
         self.scores = np.full((len(queries), k), -np.inf)
