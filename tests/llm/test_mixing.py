@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.corpora import bag, with_clashing_columns
 from tests.support import recorded_plans, rows_of, settings, table_of
+from treeframe.llm.fair_cycle import fair_cycle
 from treeframe.llm.mixing import (
     damped_weights,
     mix_sources,
@@ -71,10 +72,39 @@ def test_the_order_does_not_depend_on_partitioning_and_needs_no_python(spark):
         assert rows_of(schedule_sources(docs.repartition(5), weights)) == rows_of(schedule)
 
 
-def test_a_dominant_source_is_damped_and_tiny_ones_are_pooled(spark):
-    docs = corpus(spark, {"hot": 900, "a": 140, "b": 140, "c": 4, "d": 6, None: 10})
-    # The four lanes average 300, so the hot one counts as 300 * sqrt(3) of about 820.
-    assert damped_weights(docs, cycle=100) == {"hot": 63, "a": 17, "b": 17, None: 2}
+def test_a_dominant_source_is_damped_and_tiny_ones_keep_their_own_weights(spark):
+    sizes = {"hot": 900, "a": 140, "b": 140, "c": 4, "d": 6, None: 10}
+    weights = damped_weights(corpus(spark, sizes), block_docs=1)
+    # The six sources average 200, so the hot one counts as 200 * sqrt(4.5).
+    assert dict(weights.collect()) == {**sizes, "hot": 425}
+
+
+def test_a_long_tail_stays_whole_and_every_source_keeps_its_own_deadlines(spark, any_scale):
+    tail = {None: 1, **{f"s{i}": 1 + i % 20 for i in range(1_200)}}
+    docs = corpus(spark, {"hot": 12_000, **tail})
+    rows = schedule_sources(docs, damped_weights(docs)).where("in_mix").collect()
+    kept = Counter(row.source for row in rows)
+    # The average is 20.5, so the hot source counts as sqrt(20.5 * 12,000), give or take a block.
+    assert kept.pop("hot") == pytest.approx(496, abs=8)
+    assert kept == tail
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    blocks = sorted({(row.slot, row.source, row.block, row.target_weight) for row in rows})
+    served = Counter()
+    for place, (slot, source, block, weight) in enumerate(blocks):
+        assert (slot, block) == (place, served[source])
+        assert abs(block - weight * slot) < 1 and abs(block + 1 - weight * (slot + 1)) < 1
+        served[source] += 1
+
+
+@pytest.mark.parametrize("stretch", [1, 7, 64])
+def test_stretches_give_the_cycle_of_one_long_run(spark, stretch):
+    shares, members = [97, 2, 41, 1, 12, 30, 5], [1, 6, 2, 9, 1, 1, 4]
+    slots = {(lane, i): shares[lane] for lane, n in enumerate(members) for i in range(n)}
+    rates = {source: Fraction(n, sum(slots.values())) for source, n in slots.items()}
+    turns = rows_of(fair_cycle(spark, shares, members, stretch), "offset", "lane", "turn")
+    order = [(lane, turn % members[lane]) for _, lane, turn in turns]
+    assert order == earliest_deadline_first(rates, slots)
+    assert len({(lane, turn) for _, lane, turn in turns}) == len(turns)
 
 
 def test_odd_rows_get_places_and_unweighted_ones_none(spark):
@@ -111,7 +141,7 @@ def test_the_order_survives_being_stored_in_many_files(spark, any_scale):
 
 def test_an_empty_table_gives_an_empty_mixture(spark):
     docs = corpus(spark, {})
-    assert damped_weights(docs) == {}
+    assert not bag(damped_weights(docs)) and not bag(mix_sources(docs, damped_weights(docs)))
     assert not bag(mix_sources(docs, {})) and not bag(schedule_sources(docs, {"a": 1}))
 
 

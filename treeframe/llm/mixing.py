@@ -6,7 +6,8 @@ ceil((j + 1) / w). Every slot takes the released block with the earliest deadlin
 missed, so after t slots each source has had w * t blocks, give or take less than one.
 
 With whole-number weights the schedule repeats after as many slots as they add up to. One such
-cycle is worked out, and every block finds its slot from that by arithmetic. All of it is Spark SQL.
+cycle, which may be as long as the whole mixture, is worked out by `fair_cycle`, and every block
+finds its slot from that by arithmetic. All of it is Spark SQL.
 """
 
 from __future__ import annotations
@@ -16,47 +17,28 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, IntegralType
 
 from treeframe.llm.documents import restore, set_aside
+from treeframe.llm.fair_cycle import DEADLINE, RELEASE, fair_cycle, longs
 from treeframe.operators.lookup import Lookup
-from treeframe.operators.ordering import running_sums
+from treeframe.operators.ordering import number_rows, running_sums
 from treeframe.operators.staging import checkpointed, rereadable, written
 from treeframe.session import shuffle_partitions
 
-# The weight under the key None is shared by all sources that are not named, null included.
-Weights = Mapping[str | None, float | Fraction]
+# In a mapping, the weight under the key None is shared by all sources that are not named, null
+# included. A table has a whole-number ``weight`` for any number of values of ``source``.
+NamedWeights = Mapping[str | None, float | Fraction]
+Weights = NamedWeights | DataFrame
 
 BLOCK_DOCS = 8
-# Bounds the cycle and, as each source takes a slot of it, the table of sources. Both are broadcast.
+# A mapping is written into the plan, and is refused if it needs a longer cycle. A table never is.
 MAX_CYCLE = 20_000
 RANGES_PER_PARTITION = 16
 SCHEDULE_COLUMNS = ("target_weight", "block", "release", "deadline", "slot", "position", "in_mix")
 
-# A lane without a share has neither: its blocks are never released.
-_RELEASE = "IF({share} > 0, ({block} * cycle) DIV {share}, NULL)"
-_DEADLINE = "IF({share} > 0, (({block} + 1) * cycle + {share} - 1) DIV {share}, NULL)"
-_MOST_URGENT = f"""
-    array_min(transform(state.served, (next, lane) -> IF(
-        {_RELEASE.format(block="next", share="shares[lane]")} <= now,
-        struct({_DEADLINE.format(block="next", share="shares[lane]")} AS deadline, lane AS lane),
-        NULL
-    ))).lane
-"""
-_LANE_OF_EACH_SLOT = f"""
-    aggregate(
-        sequence(0, cycle - 1),
-        struct(array_repeat(0L, size(shares)) AS served, CAST(array() AS array<int>) AS lanes),
-        (state, now) -> transform(array({_MOST_URGENT}), chosen -> struct(
-            transform(state.served, (n, lane) -> n + int(lane = chosen)) AS served,
-            array_append(state.lanes, chosen) AS lanes
-        ))[0],
-        state -> state.lanes
-    )
-"""
-
 
 def schedule_sources(docs: DataFrame, weights: Weights, block_docs: int = BLOCK_DOCS) -> DataFrame:
     """Every row's ``doc_id``, ``source`` and place in the mixture (`SCHEDULE_COLUMNS`).
@@ -64,7 +46,8 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_docs: int = BLOCK_
     A source's documents are taken in the order of a hash of their ids, ``block_docs`` to a block;
     its last block may be short. Sorting by ``position`` gives the interleaving. The mixture ends
     at the first slot whose source has run out, since the weights cannot be met after that; later
-    rows keep their places but are not ``in_mix``. Equal deadlines go to the first source by name.
+    rows keep their places but are not ``in_mix``. Equal deadlines go to the first source by name;
+    with a table of weights, to the greater weight before that.
 
     Weights are relative, and sources without documents are left out of them. Rows whose source
     has no weight get no place. Texts are not read. Repeated rows and rows without an id each take
@@ -98,79 +81,121 @@ def with_stored_positions(mixture: DataFrame) -> DataFrame:
     return placed.withColumn("position", F.expr("_start + position")).drop("_file", "_start")
 
 
-def damped_weights(docs: DataFrame, exponent: float = 0.5, cycle: int = 1_000) -> Weights:
-    """Whole-number weights, about ``cycle`` in all, that keep large sources from dominating.
+def damped_weights(
+    docs: DataFrame, exponent: float = 0.5, block_docs: int = BLOCK_DOCS
+) -> DataFrame:
+    """A ``weight`` for every ``source``, null included, that keeps large ones from dominating.
 
-    A source k times as large as the average counts as k ** ``exponent`` times as large. Smaller
-    ones count as they are, so none runs out early. Sources with under one in ``cycle`` documents
-    and rows without a source share the weight of None, which is 0 if even together they are as few.
+    A source k times as large as the average counts as k ** ``exponent`` times as large, and smaller
+    ones count as they are. The weight is the number of blocks that so many documents take. Mixed
+    with the same ``block_docs``, no source of up to average size loses a document.
     """
     sizes = checkpointed(docs.groupBy(F.col("source").cast("string").alias("source")).count())
-    total = sizes.agg(F.sum("count")).first()[0]
-    if not total:
-        return {}
-    named = F.when(F.col("count") * cycle >= total, F.col("source"))
-    counts = dict(sizes.groupBy(named).agg(F.sum("count")).collect())
-    average = total / len(counts)
-    damped = {name: min(n, average * (n / average) ** exponent) for name, n in counts.items()}
-    whole = math.fsum(damped.values())
-    return {name: max(int(cycle * n / whole), int(name is not None)) for name, n in damped.items()}
+    average = sizes.agg(F.avg("count")).first()[0] or 1.0
+    damped = F.least("count", average * (F.col("count") / average) ** exponent)
+    return sizes.select("source", F.ceil(damped / block_docs).alias("weight"))
 
 
 def _schedule(rows: DataFrame, weights: Weights, block_docs: int) -> DataFrame:
-    if block_docs < 1 or any(weight < 0 for weight in weights.values()):
-        raise ValueError("Blocks need at least one document, and weights cannot be negative")
-    if len(weights) > MAX_CYCLE:
-        raise ValueError(f"At most {MAX_CYCLE} sources can have a weight of their own")
-    spark = rows.sparkSession
-    names = sorted(name for name in weights if name is not None)
-    ranked, sizes = _rank_within_lanes(_with_lanes(rereadable(rows), names))
-    wanted = [weights.get(name, 0) if i in sizes else 0 for i, name in enumerate([*names, None])]
-    shares = _whole_shares(wanted)
-    cycle = _cycle(spark, shares)
-
-    blocks = [-(-sizes.get(lane, 0) // block_docs) for lane in range(len(shares))]
-    first_missing = spark.range(1).select(F.posexplode(_longs(blocks)).alias("lane", "block"))
-    end = _with_slots(first_missing, shares, cycle).agg(F.min("slot")).first()[0] or 0
-
-    placed = _with_slots(ranked.selectExpr("*", f"rank DIV {block_docs} AS block"), shares, cycle)
-    return placed.selectExpr(
+    if block_docs < 1:
+        raise ValueError("Blocks need at least one document")
+    _check_weights(weights)
+    dealt = _with_parts(_with_queues(rereadable(rows), weights))
+    counts = checkpointed(dealt.groupBy("queue", "part").count())
+    sizes = counts.groupBy("queue").agg(F.sum("count").alias("count"))
+    with_lanes = _lanes_by_weight if isinstance(weights, DataFrame) else _lanes_by_name
+    queues = Lookup.of(with_lanes(sizes, weights), ["queue"])
+    lanes = sorted(queues.table.select("lane", "share", "members").distinct().collect())
+    shares, members = [lane.share for lane in lanes], [lane.members for lane in lanes]
+    cycle = sum(lane.share * lane.members for lane in lanes)
+    turns = Lookup.of(fair_cycle(rows.sparkSession, shares, members), ["lane", "turn"])
+
+    first_missing = queues.table.selectExpr("*", f"(count - 1) DIV {block_docs} + 1 AS block")
+    end = _with_slots(first_missing, turns, cycle).agg(F.min("slot")).first()[0] or 0
+
+    blocks = _ranked(dealt, counts, queues).selectExpr("*", f"rank DIV {block_docs} AS block")
+    return _with_slots(blocks, turns, cycle).selectExpr(
         "*",
         "coalesce(share / nullif(cycle, 0), 0D) AS target_weight",
-        f"{_RELEASE.format(block='block', share='share')} AS release",
-        f"{_DEADLINE.format(block='block', share='share')} AS deadline",
+        f"{RELEASE.format(block='block', share='share')} AS release",
+        f"{DEADLINE.format(block='block', share='share')} AS deadline",
         f"slot * {block_docs} + rank % {block_docs} AS position",
         f"coalesce(slot < {end}, false) AS in_mix",
     )
 
 
-def _with_lanes(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Number the named sources; all the others share the lane after theirs."""
-    listed = F.posexplode(F.lit(list(names)).cast("array<string>")).alias("lane", "name")
-    lanes = F.broadcast(rows.sparkSession.range(1).select(listed))
-    joined = rows.join(lanes, F.col("source").cast("string") == F.col("name"), "left")
-    return joined.drop("name").fillna({"lane": len(names)})
+def _check_weights(weights: Weights) -> None:
+    if isinstance(weights, DataFrame):
+        whole = isinstance(weights.schema["weight"].dataType, IntegralType)
+        if not whole or not weights.where("weight < 0").isEmpty():
+            raise ValueError("The weights of a table must be whole numbers, and not negative")
+    elif any(weight < 0 for weight in weights.values()):
+        raise ValueError("Sources cannot have negative weights")
+    elif len(weights) > MAX_CYCLE:
+        raise ValueError(f"Give the weights of more than {MAX_CYCLE} sources as a table")
 
 
-def _rank_within_lanes(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """Add each row's ``rank`` from 0 in its lane, and count the lanes' rows.
+def _queue(source: str) -> Column:
+    """A key for each source that is never null and sorts by name, with the null source last."""
+    return F.coalesce(F.concat(F.lit("+"), F.col(source).cast("string")), F.lit("-"))
 
-    A lane is cut into ranges of the hash that orders it. Each range is numbered on its own and
-    raised by the sizes of those before it, so a dominant source is spread over all tasks.
-    """
+
+def _with_queues(rows: DataFrame, weights: Weights) -> DataFrame:
+    """Give each source its ``queue``. Those that a mapping leaves out share the null source's."""
+    if isinstance(weights, DataFrame):
+        return rows.withColumn("queue", _queue("source"))
+    listed = F.explode(F.lit(list(weights)).cast("array<string>")).alias("name")
+    names = F.broadcast(rows.sparkSession.range(1).select(listed))
+    joined = rows.join(names, F.col("source").cast("string") == F.col("name"), "left")
+    return joined.withColumn("queue", _queue("name")).drop("name")
+
+
+def _with_parts(rows: DataFrame) -> DataFrame:
+    """Cut the queues into ranges of the hash that orders them, to spread a dominant source."""
     bits = (RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
-    draw = F.xxhash64("doc_id")
-    ties = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    dealt = rows.withColumn("part", F.shiftright(draw, 64 - bits))
-    counts = checkpointed(dealt.groupBy("lane", "part").count())
-    before = F.sum("count").over(Window.partitionBy("lane").orderBy("part")) - F.col("count")
-    within = F.row_number().over(Window.partitionBy("lane", "part").orderBy(draw, *ties)) - 1
-    ranked = (
-        dealt.withColumn("within", within)
-        .join(counts.select("lane", "part", before.alias("before")), ["lane", "part"])
+    return rows.withColumn("part", F.shiftright(F.xxhash64("doc_id"), 64 - bits))
+
+
+def _ranked(dealt: DataFrame, counts: DataFrame, queues: Lookup) -> DataFrame:
+    """Add each row's ``rank`` from 0 in its queue, and the columns of ``queues``.
+
+    Each part is numbered on its own and raised by the ``counts`` of those before it.
+    """
+    ties = [field.name for field in dealt.schema if isinstance(field.dataType, AtomicType)]
+    in_part = Window.partitionBy("queue", "part").orderBy(F.xxhash64("doc_id"), *ties)
+    before = F.sum("count").over(Window.partitionBy("queue").orderBy("part")) - F.col("count")
+    parts = counts.select("queue", "part", before.alias("before"))
+    return (
+        dealt.withColumn("within", F.row_number().over(in_part) - 1)
+        .join(queues.join(parts, "left", few_per_key=True), ["queue", "part"])
         .withColumn("rank", F.col("before") + F.col("within"))
     )
-    return ranked, dict(counts.groupBy("lane").agg(F.sum("count")).collect())
+
+
+def _lanes_by_weight(sizes: DataFrame, weights: DataFrame) -> DataFrame:
+    """Make the queues with the same ``share`` the ``members`` of one ``lane``, greatest first."""
+    given = weights.groupBy(_queue("source").alias("queue")).agg(F.sum("weight").alias("share"))
+    queues = checkpointed(sizes.join(given.where("share > 0"), "queue"))
+    # Distinct whole numbers that add up to n are fewer than the square root of 2n.
+    lanes = dict(sorted(queues.groupBy("share").count().collect(), reverse=True))
+    lane = (F.array_position(longs(list(lanes)), F.col("share")) - 1).cast("int")
+    numbered = number_rows(queues, ["share"], ["queue"], "member", max(lanes.values(), default=0))
+    return numbered.withColumns(
+        {"lane": lane, "members": longs(list(lanes.values()))[lane], "member": F.col("member") - 1}
+    )
+
+
+def _lanes_by_name(sizes: DataFrame, weights: NamedWeights) -> DataFrame:
+    """Make each queue that has a ``share`` the only member of a ``lane``, in the order of names."""
+    present = sorted(row.queue for row in sizes.collect())
+    wanted = {queue: weights.get(None if queue == "-" else queue[1:], 0) for queue in present}
+    shares = {queue: n for queue, n in zip(wanted, _whole_shares(list(wanted.values()))) if n}
+    listed = F.posexplode(F.lit(list(shares)).cast("array<string>")).alias("lane", "queue")
+    lanes = sizes.sparkSession.range(1).select(listed)
+    share = longs(list(shares.values()))[F.col("lane")]
+    return sizes.join(lanes, "queue").withColumns(
+        {"share": share, "members": F.lit(1), "member": F.lit(0)}
+    )
 
 
 def _whole_shares(weights: Sequence[float | Fraction]) -> list[int]:
@@ -183,27 +208,9 @@ def _whole_shares(weights: Sequence[float | Fraction]) -> list[int]:
     return [int(cycle * weight / total) for weight in exact]
 
 
-def _cycle(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
-    """One cycle under earliest deadline first: the ``offset`` of each ``turn`` of each ``lane``."""
-    setting = spark.range(1).select(
-        _longs(shares).alias("shares"), F.lit(sum(shares)).cast("long").alias("cycle")
-    )
-    slots = setting.where("cycle > 0").selectExpr(
-        f"posexplode({_LANE_OF_EACH_SLOT}) AS (offset, lane)"
+def _with_slots(blocks: DataFrame, turns: Lookup, cycle: int) -> DataFrame:
+    taking = blocks.selectExpr(
+        "*", f"{cycle}L AS cycle", "(block % share) * members + member AS turn"
     )
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("offset")) - 1
-    return checkpointed(slots.withColumn("turn", turn.cast("long")))
-
-
-def _with_slots(blocks: DataFrame, shares: Sequence[int], cycle: DataFrame) -> DataFrame:
-    share = F.nullif(_longs(shares)[F.col("lane")], F.lit(0))
-    return (
-        blocks.withColumns({"share": share, "cycle": F.lit(sum(shares))})
-        .selectExpr("*", "block % share AS turn")
-        .join(F.broadcast(cycle), ["lane", "turn"], "left")
-        .selectExpr("*", "(block DIV share) * cycle + offset AS slot")
-    )
-
-
-def _longs(values: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+    joined = turns.join(taking, "left", few_per_key=True)
+    return joined.selectExpr("*", "(block DIV share) * cycle + offset AS slot")
