@@ -138,6 +138,17 @@ def test_offending_sentences_are_located_from_document_labels(spark, toxicity_mo
             assert found.sentence == toxic[row.doc_id][0].split(".")[found.number].strip() + "."
 
 
+def test_every_term_of_a_large_toxic_vocabulary_is_learnt(spark):
+    # Made-up insults, no two of which share a stem.
+    toxic = [f"Kalo {i:04d}blorg." for i in range(2_000)]
+    texts = list(enumerate(toxic * 4 + ["Kalo mika."] * 12_000))
+    labels = labels_of(spark, [(i, int("blorg" in text)) for i, text in texts])
+    model = train_toxicity(docs_of(spark, texts), labels, "mark")
+    scored = score_toxicity(docs_of(spark, [*texts[:2_000], texts[-1]]), model)
+    flagged = rows_of(scored.where("score >= 0.5"), "doc_id")
+    assert len(flagged) == 2_000 and max(flagged) == (1_999,)
+
+
 def test_toxicity_of_odd_rows(spark, toxicity_model):
     rows = [*ODD_DOCS, (1, "Kalo.\n«GRÜZZ», blorg!")]
     scored = score_toxicity(with_clashing_columns(docs_of(spark, rows)), toxicity_model).collect()

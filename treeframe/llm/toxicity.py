@@ -27,7 +27,6 @@ from treeframe.llm.training import labelled_texts
 from treeframe.operators.staging import checkpointed, measured
 
 MAX_EXAMPLES = 40_000
-MAX_CUES = 4_096
 MIN_SCORE = 0.5
 STEM_CHARS = (4, 5, 6, 7)
 # Punctuation outside ASCII that clings to words.
@@ -148,13 +147,12 @@ def train_toxicity(
     label: str = "toxic",
     *,
     max_examples: int = MAX_EXAMPLES,
-    max_cues: int = MAX_CUES,
     steps: int = 30,
     penalty: float = 0.4,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` marks as 1 (toxic) or 0.
 
-    The ``max_cues`` features most typical of toxic documents may get a weight, which is never
+    Every feature that is typical of toxic documents may get a weight, which is never
     negative and costs ``penalty`` per unit. Each step sums the gradient over the examples in
     Spark. Odd labels are treated as in `labelled_texts`; without toxic examples there are no cues.
     """
@@ -163,7 +161,7 @@ def train_toxicity(
         toxic="count_if(label = 1)",
         clean="count_if(label = 0)",
     )
-    chosen = _choose_cues(texts, sizes["toxic"], sizes["clean"], max_cues)
+    chosen = _choose_cues(texts, sizes["toxic"], sizes["clean"])
     cues = chosen["feature"].to_numpy()
     odds = np.log(chosen["toxic"].to_numpy() / (chosen["clean"].to_numpy() + 10))
     parameters = np.append(np.maximum(EVEN_WEIGHT + odds - 1, 0), START_LEAK)
@@ -198,8 +196,8 @@ def score_toxicity(
     return texts_of(docs).select("doc_id", verdict).select("doc_id", "verdict.*")
 
 
-def _choose_cues(texts: DataFrame, toxic: int, clean: int, max_cues: int) -> pa.Table:
-    """The features whose documents are toxic most significantly more often than others."""
+def _choose_cues(texts: DataFrame, toxic: int, clean: int) -> pa.Table:
+    """All features that several toxic documents have, at `MIN_LIFT` times the clean ones' rate."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,19 +209,13 @@ def _choose_cues(texts: DataFrame, toxic: int, clean: int, max_cues: int) -> pa.
             counts = [np.bincount(feature[label == y], minlength=len(features)) for y in (1, 0)]
             yield pa.record_batch([features, *counts], ["feature", "toxic", "clean"])
 
-    rate = (toxic + 1) / (toxic + clean + 2)
-    evidence = " + ".join(
-        f"IF({n} > 0, {n} * ln({n} / (toxic + clean) / {expected!r}D), 0)"
-        for n, expected in (("toxic", rate), ("clean", 1 - rate))
-    )
     return (
         texts.mapInArrow(count, "feature long, toxic long, clean long")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(f"toxic > 1 AND toxic * {clean} >= clean * {MIN_LIFT * toxic}")
-        .orderBy(F.expr(evidence).desc(), "feature")
-        .limit(max_cues)
         .toArrow()
+        .sort_by("feature")
     )
 
 
