@@ -20,7 +20,7 @@ from treeframe.llm.class_lm import (
     score_texts,
     train_class_model,
 )
-from treeframe.llm.exchange import best_class, likelihood
+from treeframe.llm.exchange import BLOCK_WORDS, Dealing, best_class, best_classes, likelihood
 
 # A made-up language in which three kinds of words always follow each other in turn.
 KINDS = [WORDS[start : start + 20] for start in (0, 20, 40)]
@@ -69,6 +69,35 @@ def test_exchange_keeps_the_kinds_of_words_apart(model):
     assert not (first & second or first & third or second & third)
 
 
+def test_thousands_of_words_that_end_alike_are_placed_by_their_own_neighbours(spark):
+    kinds = [[f"{first}{i}ing" for i in range(3_000)] for first in "xy"]
+    texts = [f"{mark} {word} {mark}{mark}" for mark, kind in zip("ab", kinds) for word in kind]
+    model = train_class_model(docs_of(spark, list(enumerate(texts * 5))))
+    assert len(set(model.units.of(pa.array(kinds[0] + kinds[1], pa.binary())))) == 6_000
+    # Blocks move their words at the same time, so a few of each kind may meet in a class.
+    first, second = (Counter(classes_of(model, kind)) for kind in kinds)
+    assert (first & second).total() < 0.05 * 6_000
+    assert model.pairs.sum() == 4 * 5 * len(texts)
+
+
+def test_blocks_grow_in_number_with_the_vocabulary():
+    assert Dealing.of(1_000 * BLOCK_WORDS, 0).n_blocks == 1_000
+
+
+def test_words_choose_together_as_each_would_alone():
+    chance = np.random.default_rng(4)
+    chain = np.array([0, *chance.integers(1, 40, 600), 0])
+    bigrams = np.zeros((40, 40))
+    np.add.at(bigrams, (chain[:-1], chain[1:]), 1)
+    classes, repeats = np.array([0, *chance.integers(1, 7, 39)]), bigrams.diagonal()
+    member, others = np.eye(7)[classes], bigrams - np.diag(repeats)
+    contexts = np.stack([others @ member, others.T @ member], axis=1)
+    found = best_classes(member.T @ bigrams @ member, classes, contexts, repeats)
+    for word in range(1, 40):
+        rest = member * (np.arange(40) != word)[:, None]
+        assert found[word] == best_class(rest.T @ bigrams @ rest, *contexts[word], repeats[word])
+
+
 def test_unseen_grammatical_text_beats_word_counts_and_scrambled_text(spark, model):
     text = grammatical("unseen")
     rows = [(1, text), (2, " ".join(reversed(text.split())))]

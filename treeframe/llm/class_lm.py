@@ -13,23 +13,27 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeframe.llm.arrays import places, tally
 from treeframe.llm.documents import texts_of
-from treeframe.llm.exchange import BOUNDARY, exchange_classes
+from treeframe.llm.exchange import BOUNDARY, PARCEL_SCHEMA, Dealing, exchange_classes
 from treeframe.llm.storage import load_arrays, save_arrays
 from treeframe.llm.tokens import Terms, hash_each, split_runs
-from treeframe.llm.vocabulary import BROADCAST_TERMS, commonest, count_terms, sum_over_terms
-from treeframe.operators.staging import rereadable, written
+from treeframe.llm.vocabulary import BROADCAST_TERMS, count_terms, sum_over_terms
+from treeframe.operators.staging import measured, rereadable, written
 
+# A word seen this often is placed by its own neighbours.
+MIN_COUNT = 5
+# A first clustering, in which only so many words stand alone, gives all words a class to start in.
+SEED_WORDS = 3_000
 ENDING_BYTES = 3
 # Added to the count of every pair of classes.
 TRANSITION_PRIOR = 0.5
 # Taken from the count of every word, and shared by all words of its class and one unknown word.
 DISCOUNT = 0.75
-BIGRAMS_AT_ONCE = 4_000_000
+# Each bigram is sorted twice, once for each of its words.
+BIGRAMS_AT_ONCE = 2_000_000
 
 
 class Units(NamedTuple):
@@ -37,15 +41,30 @@ class Units(NamedTuple):
 
     A rare word has too few neighbours to be placed by them. Tying it to its ending also gives
     every unseen word a class. Unit 0 is the boundary between texts.
+
+    The common words are known by their 64-bit hashes, ascending in ``common``, and numbered from
+    the commonest by ``ranks``. So each takes twelve bytes in a task, however long it is.
     """
 
-    common: pa.Array
+    common: np.ndarray
+    ranks: np.ndarray
     n_endings: int
 
     @classmethod
-    def for_vocabulary(cls, vocabulary: DataFrame, common_words: int, n_endings: int) -> Units:
-        """The units in which that many of the vocabulary's words stand alone."""
-        return cls(commonest(vocabulary, common_words)["term"].combine_chunks(), n_endings)
+    def for_vocabulary(
+        cls, vocabulary: DataFrame, min_count: int, common_words: int | None, n_endings: int
+    ) -> Units:
+        """The units in which the words that `train_class_model` describes stand alone."""
+
+        @F.arrow_udf("long")
+        def hashed(words: pa.Array) -> pa.Array:
+            return pa.array(hash_each(words).view(np.int64))
+
+        words = vocabulary.where(F.col("n") >= min_count).select(hashed("term"), "n").toArrow()
+        hashes, n = (column.to_numpy() for column in words.columns)
+        commonest_first = hashes[np.lexsort((hashes, -n))[:common_words]].view(np.uint64)
+        ranks = np.argsort(commonest_first, kind="stable").astype(np.int32)
+        return cls(commonest_first[ranks], ranks, n_endings)
 
     @property
     def size(self) -> int:
@@ -54,10 +73,14 @@ class Units(NamedTuple):
 
     def of(self, words: pa.Array) -> np.ndarray:
         """The unit of each word."""
-        place = places(words, self.common)
         endings = pc.binary_slice(words, -ENDING_BYTES, 2**31 - 1).dictionary_encode()
         group = (hash_each(endings.dictionary) % np.uint64(self.n_endings)).astype(np.int32)
-        return 1 + np.where(place >= 0, place, len(self.common) + group[endings.indices.to_numpy()])
+        units = len(self.common) + group[endings.indices.to_numpy()]
+        if len(self.common):
+            hashes = hash_each(words)
+            place = np.searchsorted(self.common, hashes) % len(self.common)
+            units = np.where(self.common[place] == hashes, self.ranks[place], units)
+        return 1 + units
 
     def chain(self, words: Terms) -> np.ndarray:
         """The units of a batch of texts in order, with one boundary before and after each text."""
@@ -82,15 +105,14 @@ class ClassModel(NamedTuple):
         """The model that `save` wrote to ``path``."""
         vocabulary = spark.read.parquet(f"{path}/vocabulary")
         arrays = load_arrays(spark, f"{path}/arrays")
-        units = Units.for_vocabulary(vocabulary, *arrays.pop("units").tolist())
+        units = Units(arrays.pop("common"), arrays.pop("ranks"), arrays.pop("n_endings").item())
         return cls(vocabulary, units, **arrays)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
         self.vocabulary.write.parquet(f"{path}/vocabulary")
         counts = {"classes": self.classes, "pairs": self.pairs, "types": self.types}
-        units = len(self.units.common), self.units.n_endings
-        save_arrays(spark, f"{path}/arrays", units=units, **counts)
+        save_arrays(spark, f"{path}/arrays", **self.units._asdict(), **counts)
 
     def transitions(self) -> np.ndarray:
         """The smoothed probability of each class (columns) after each class."""
@@ -115,28 +137,41 @@ def train_class_model(
     docs: DataFrame,
     n_classes: int = 48,
     *,
-    common_words: int = 3_000,
+    min_count: int = MIN_COUNT,
+    common_words: int | None = None,
     n_endings: int = 1_000,
     sweeps: int = 8,
 ) -> ClassModel:
     """Count all words and bigrams of ``docs``, and cluster the words into ``n_classes`` classes.
 
-    The ``common_words`` commonest words are exchanged one by one and the others in ``n_endings``
-    groups; see `Units`. Every word keeps its own count. A repeated row counts again, a null text
-    is an empty one, and without documents all classes are equally likely.
+    Every word seen ``min_count`` times is exchanged on its own, or on request only the commonest
+    ``common_words`` of them. The others go in ``n_endings`` groups; see `Units`. Every word keeps
+    its own count. A repeated row counts again, a null text is an empty one, and without documents
+    all classes are equally likely.
     """
-    if min(n_classes, n_endings) < 1 or 1 + common_words + n_endings > 2**15:
-        raise ValueError("There must be a class and an ending, and fewer than 32,768 units")
+    if min(n_classes, n_endings) < 1:
+        raise ValueError("There must be a class and an ending")
     texts = rereadable(texts_of(docs))
-    vocabulary = written(count_terms(texts, lower_words))
-    units = Units.for_vocabulary(vocabulary, common_words, n_endings)
-    classes, pairs = exchange_classes(_count_bigrams(texts, units), units.size, n_classes, sweeps)
-
-    @F.arrow_udf("int")
-    def class_of(words: pa.Array) -> pa.Array:
-        return pa.array(classes[units.of(words)])
-
-    vocabulary = vocabulary.withColumn("word_class", class_of("term"))
+    vocabulary, sizes = measured(count_terms(texts, lower_words), written, tokens="sum(n)")
+
+    def cluster(units: Units, start: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        dealing = Dealing.of(units.size, sizes["tokens"] or 0)
+        bigrams = _count_bigrams(texts, units, dealing)
+        return exchange_classes(bigrams, dealing, n_classes, sweeps, start)
+
+    units, start = Units.for_vocabulary(vocabulary, min_count, common_words, n_endings), None
+    if len(units.common) > SEED_WORDS:
+        alone = units.ranks < SEED_WORDS
+        coarse = Units(units.common[alone], units.ranks[alone], n_endings)
+        seeded, _ = cluster(coarse, None)
+        columns = _by_unit(units, np.arange(units.size)), _by_unit(coarse, seeded)
+        words = vocabulary.where(F.col("n") >= min_count).select(*columns).toDF("unit", "seed")
+        unit, seed = (column.to_numpy() for column in words.toArrow().columns)
+        start = np.pad(seeded[-n_endings:], (1 + len(units.common), 0))
+        start[unit] = seed
+    classes, pairs = cluster(units, start)
+
+    vocabulary = vocabulary.withColumn("word_class", _by_unit(units, classes))
     counted = dict(vocabulary.groupBy("word_class").count().collect())
     types = np.array([counted.get(number, 0) for number in range(len(pairs))])
     return ClassModel(vocabulary, units, classes, pairs, types)
@@ -192,26 +227,28 @@ def lower_words(texts: pa.Array) -> Terms:
     return split_runs(pc.ascii_lower(texts)).terms()
 
 
-def _count_bigrams(texts: DataFrame, units: Units) -> DataFrame:
+def _by_unit(units: Units, values: np.ndarray) -> Column:
+    """The value that belongs to the unit of each ``term``."""
+
+    @F.arrow_udf("int")
+    def value_of(words: pa.Array) -> pa.Array:
+        return pa.array(values[units.of(words)], pa.int32())
+
+    return value_of("term")
+
+
+def _count_bigrams(texts: DataFrame, units: Units, dealing: Dealing) -> DataFrame:
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        pairs, n = tally(np.concatenate(held))
-        return pa.record_batch({"pair": pairs, "n": n})
+        return dealing.parcels(np.concatenate([[BOUNDARY], *held], dtype=np.int32))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            chain = units.chain(lower_words(batch["text"]))
-            held.append(chain[:-1] * units.size + chain[1:])
+            held.append(units.chain(lower_words(batch["text"]))[1:])
             if sum(map(len, held)) >= BIGRAMS_AT_ONCE:
                 yield counted(held)
                 held = []
         if held:
             yield counted(held)
 
-    return (
-        texts.select("text")
-        .mapInArrow(count, "pair int, n long")
-        .groupBy("pair")
-        .agg(F.sum("n").alias("n"))
-        .selectExpr(f"int(pair DIV {units.size}) AS left", f"pair % {units.size} AS right", "n")
-    )
+    return texts.select("text").mapInArrow(count, PARCEL_SCHEMA)

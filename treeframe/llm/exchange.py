@@ -15,29 +15,64 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from treeframe.llm.arrays import run_offsets, slabs, tally
 from treeframe.operators.staging import checkpointed
 
-BLOCKS = 24
+MIN_BLOCKS = 24
+# There are as many blocks as it takes to give none more words than this, or on average bigrams.
+BLOCK_WORDS, BLOCK_BIGRAMS = 20_000, 1_000_000
+# Words too rare to sway each other choose their classes together: up to so many at a time, which
+# make up about this share of the text at most.
+BATCH_WORDS, BATCH_SHARE = 128, 1e-3
 BOUNDARY = 0
 AFTER, BEFORE = 0, 1
+PARCEL_SCHEMA = "number int, parcel binary"
+
+
+class Dealing(NamedTuple):
+    """Word w belongs to block w % ``n_blocks``, and its bigrams travel there in parcels."""
+
+    n_words: int
+    n_blocks: int
+
+    @classmethod
+    def of(cls, n_words: int, n_bigrams: int) -> Dealing:
+        """The dealing for a text of about ``n_bigrams`` tokens."""
+        needed = max(-(-n_words // BLOCK_WORDS), -(-n_bigrams // BLOCK_BIGRAMS))
+        return cls(n_words, max(needed, MIN_BLOCKS))
+
+    def parcels(self, chain: np.ndarray) -> pa.RecordBatch:
+        """The counts of all bigrams in a chain of words, as rows of `PARCEL_SCHEMA`."""
+        span = 2 * -(-self.n_words // self.n_blocks) * self.n_words
+        place, number = np.divmod(chain.astype(np.int64), self.n_blocks)
+        own = number * span + 2 * self.n_words * place
+        keys, n = tally(np.concatenate([own[:-1] + chain[1:], own[1:] + self.n_words + chain[:-1]]))
+        cuts = np.searchsorted(keys, span * np.arange(self.n_blocks + 1))
+        filled = np.flatnonzero(np.diff(cuts))
+        parts = zip(filled, map(slice, cuts[filled], cuts[filled + 1]))
+        parcels = [_packed(keys[part] - block * span, n[part]) for block, part in parts]
+        columns = [pa.array(filled, pa.int32()), pa.array(parcels, pa.binary())]
+        return pa.record_batch(columns, ["number", "parcel"])
 
 
 class Block(NamedTuple):
-    """The bigrams of the words ``number``, ``number + BLOCKS`` and so on.
+    """The bigrams of the words ``number``, ``number + n_blocks`` and so on.
 
     The i-th of these words has ``other`` on its side s ``n`` times, where ``row`` is 2 * i + s.
     """
 
     number: int
+    n_blocks: int
     row: np.ndarray
     other: np.ndarray
     n: np.ndarray
 
     def words(self, n_words: int) -> np.ndarray:
         """The words of the block."""
-        return np.arange(self.number, n_words, BLOCKS)
+        return np.arange(self.number, n_words, self.n_blocks)
 
     def contexts(self, classes: np.ndarray, width: int) -> np.ndarray:
         """How often each word of the block has each class after it and before it."""
@@ -53,20 +88,23 @@ class Block(NamedTuple):
 
 
 def exchange_classes(
-    bigrams: DataFrame, n_words: int, n_classes: int, sweeps: int
+    parcels: DataFrame, dealing: Dealing, n_classes: int, sweeps: int, start: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The best classes met in ``sweeps`` sweeps, and the counts of their pairs.
 
-    ``bigrams`` counts, in ``n``, how often ``right`` follows ``left``. Words start out dealt in
-    turn to the classes 1 to ``n_classes``.
+    ``parcels`` holds the bigrams as `Dealing.parcels` gives them. Words start out dealt in turn to
+    the classes 1 to ``n_classes``. Exchange finds a local optimum only, so if ``start`` is given,
+    as many sweeps are made from those classes too.
     """
-    blocks = _stored_blocks(bigrams)
-    classes = (np.arange(n_words, dtype=np.int32) - 1) % n_classes + 1
-    classes[BOUNDARY] = BOUNDARY
-    met = [(classes, _class_pairs(blocks, classes, n_classes + 1))]
-    for sweep in range(sweeps):
-        classes = _sweep(blocks, *met[-1], half=sweep % 2)
-        met.append((classes, _class_pairs(blocks, classes, n_classes + 1)))
+    blocks, met = _stored_blocks(parcels, dealing), []
+    in_turn = (np.arange(dealing.n_words) - 1) % n_classes + 1
+    for first in [in_turn] if start is None else [in_turn, start]:
+        classes = first.astype(np.min_scalar_type(n_classes))
+        classes[BOUNDARY] = BOUNDARY
+        met.append((classes, _class_pairs(blocks, dealing, classes, n_classes + 1)))
+        for sweep in range(sweeps):
+            classes = _sweep(blocks, dealing, *met[-1], half=sweep % 2)
+            met.append((classes, _class_pairs(blocks, dealing, classes, n_classes + 1)))
     return max(met, key=lambda state: likelihood(state[1]))
 
 
@@ -88,73 +126,148 @@ def best_class(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, repeats
     return 1 + int(gain[1:].argmax())
 
 
+def best_classes(
+    pairs: np.ndarray, homes: np.ndarray, contexts: np.ndarray, repeats: np.ndarray
+) -> np.ndarray:
+    """`best_class` for many words, each taken out of ``pairs`` alone from its class in ``homes``.
+
+    Only the classes that a word has beside it are visited, and a rare word has few.
+    """
+    after, before = contexts[:, AFTER], contexts[:, BEFORE]
+    at_home, repeats = np.eye(len(pairs))[homes], repeats[:, None]
+    size, touching = after.sum(axis=1, keepdims=True) + repeats, after + before + repeats
+    sizes, inner = pairs.sum(axis=1) - at_home * size, pairs.diagonal() - at_home * touching
+    gain = (
+        (_nlogn(inner + touching) + _nlogn(inner))
+        - (_nlogn(inner + after) + _nlogn(inner + before))
+        - 2 * (_nlogn(sizes + size) - _nlogn(sizes))
+    )
+    for lines, near, far in ((pairs.T.copy(), after, before), (pairs, before, after)):
+        word, beside = np.nonzero(near)
+        n, without = near[word, beside], lines[beside]
+        without[np.arange(len(word)), homes[word]] -= n
+        own = np.flatnonzero(beside == homes[word])
+        without[own] -= (far + at_home * repeats)[word[own]]
+        first = run_offsets(word)[:-1]
+        gain[word[first]] += np.add.reduceat(_nlogn(without + n[:, None]) - _nlogn(without), first)
+    return 1 + gain[:, 1:].argmax(axis=1)
+
+
 def _nlogn(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    result = np.maximum(counts, 1.0)
+    return np.multiply(counts, np.log(result, out=result), out=result)
 
 
-def _stored_blocks(bigrams: DataFrame) -> DataFrame:
-    def pack(entries: pa.Table) -> pa.Table:
-        columns = {name: [entries[name].to_numpy().tobytes()] for name in ("row", "other", "n")}
-        return pa.table({"number": entries["number"][:1], **columns})
+def _packed(keys: np.ndarray, n: np.ndarray) -> bytes:
+    """Ascending keys and their counts, in about three bytes each."""
+    file, encoding = pa.BufferOutputStream(), {"key": "DELTA_BINARY_PACKED"}
+    table = pa.table({"key": keys, "n": n})
+    pq.write_table(table, file, use_dictionary=["n"], column_encoding=encoding, compression="zstd")
+    return file.getvalue().to_pybytes()
 
-    sides = bigrams.selectExpr(
-        f"stack(2, left, {AFTER}, right, right, {BEFORE}, left) AS (word, side, other)", "n"
-    )
-    packed = (
-        sides.selectExpr(
-            f"word % {BLOCKS} AS number",
-            f"int(2 * (word DIV {BLOCKS}) + side) AS row",
-            "other",
-            "double(n) AS n",
-        )
-        .groupBy("number")
-        .applyInArrow(pack, "number int, row binary, other binary, n binary")
-    )
-    tasks = min(BLOCKS, bigrams.sparkSession.sparkContext.defaultParallelism)
-    return checkpointed(packed.repartitionById(tasks, "number"))
 
+def _unpacked(parcel: pa.BinaryScalar) -> list[np.ndarray]:
+    table = pq.ParquetFile(pa.BufferReader(parcel.as_buffer())).read(use_threads=False)
+    return [column.to_numpy() for column in table.columns]
+
+
+def _stored_blocks(parcels: DataFrame, dealing: Dealing) -> DataFrame:
+    """One parcel for each block, with the counts of all its parcels added up."""
+
+    def added(held: list[list[np.ndarray]]) -> list[np.ndarray]:
+        keys, n = map(np.concatenate, zip(*held))
+        order = np.argsort(keys, kind="stable")
+        first = run_offsets(keys[order])[:-1]
+        return [keys[order[first]], np.add.reduceat(n[order], first)]
 
-def _map_blocks(blocks: DataFrame, work: Callable[[Block], np.ndarray]) -> dict[int, np.ndarray]:
+    def merge(block: pa.Table) -> pa.Table:
+        held, waiting = [], 0
+        for parcel in block["parcel"]:
+            held.append(_unpacked(parcel))
+            waiting += len(held[-1][0])
+            if waiting > 2 * BLOCK_BIGRAMS:
+                held, waiting = [added(held)], 0
+        return pa.table({"number": block["number"][:1], "parcel": [_packed(*added(held))]})
+
+    spark = parcels.sparkSession
+    tasks = min(dealing.n_blocks, spark.sparkContext.defaultParallelism)
+    merged = parcels.repartitionById(tasks, "number").groupBy("number")
+    return checkpointed(merged.applyInArrow(merge, PARCEL_SCHEMA))
+
+
+def _map_blocks(
+    blocks: DataFrame, dealing: Dealing, work: Callable[[Block], np.ndarray]
+) -> dict[int, np.ndarray]:
     """Run ``work`` on every block in Spark, and fetch its small results by block number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packed in (row for batch in batches for row in batch.to_pylist()):
-            row, other = (np.frombuffer(packed[name], np.int32) for name in ("row", "other"))
-            result = work(Block(packed["number"], row, other, np.frombuffer(packed["n"])))
-            columns = [packed["number"]], [result.astype(float).tobytes()]
-            yield pa.record_batch(list(columns), ["number", "result"])
+        for batch in batches:
+            for number, parcel in zip(batch["number"].to_pylist(), batch["parcel"]):
+                keys, n = _unpacked(parcel)
+                row = keys // dealing.n_words
+                result = work(Block(number, dealing.n_blocks, row, keys - row * dealing.n_words, n))
+                columns = [number], [result.tobytes()], [result.dtype.str]
+                yield pa.record_batch(list(columns), ["number", "result", "kind"])
 
-    results = blocks.mapInArrow(run, "number long, result binary").collect()
-    return {number: np.frombuffer(result) for number, result in results}
+    results = blocks.mapInArrow(run, "number long, result binary, kind string").collect()
+    return {number: np.frombuffer(result, kind) for number, result, kind in results}
 
 
-def _class_pairs(blocks: DataFrame, classes: np.ndarray, width: int) -> np.ndarray:
+def _class_pairs(
+    blocks: DataFrame, dealing: Dealing, classes: np.ndarray, width: int
+) -> np.ndarray:
     def count(block: Block) -> np.ndarray:
-        pairs, own = np.zeros((width, width)), classes[block.words(len(classes))]
-        np.add.at(pairs, own, block.contexts(classes, width)[:, AFTER])
-        return pairs
+        own = classes[block.words(len(classes))]
+        return _by_class(own, block.contexts(classes, width)[:, AFTER])
 
-    return sum(_map_blocks(blocks, count).values(), np.zeros(width**2)).reshape(width, width)
+    counts = _map_blocks(blocks, dealing, count).values()
+    return sum(counts, np.zeros(width**2)).reshape(width, width)
 
 
-def _sweep(blocks: DataFrame, classes: np.ndarray, pairs: np.ndarray, half: int) -> np.ndarray:
+def _sweep(
+    blocks: DataFrame, dealing: Dealing, classes: np.ndarray, pairs: np.ndarray, half: int
+) -> np.ndarray:
     def exchange(block: Block) -> np.ndarray:
         counts, chosen = pairs.copy(), classes[block.words(len(classes))]
         contexts, repeats = block.contexts(classes, len(pairs)), block.repeats(len(classes))
-        for word in range(half, len(chosen), 2):
-            if contexts[word].any() and chosen[word] != BOUNDARY:
-                contexts[word, :, chosen[word]] -= repeats[word]
-                _add_word(counts, chosen[word], -contexts[word], -repeats[word])
-                chosen[word] = best_class(counts, *contexts[word], repeats[word])
-                _add_word(counts, chosen[word], contexts[word], repeats[word])
+        sizes, words = contexts[:, AFTER].sum(axis=1), np.arange(half, len(chosen), 2)
+        words = words[(sizes[words] > 0) & (chosen[words] != BOUNDARY)]
+        contexts[words, :, chosen[words]] -= repeats[words, None]
+        capacity = max(int(BATCH_SHARE * pairs.sum()), 1)
+        for slab in slabs(np.maximum(sizes[words], capacity // BATCH_WORDS), capacity):
+            batch = words[slab]
+            chosen[batch] = _move_words(counts, chosen[batch], contexts[batch], repeats[batch])
         return chosen
 
     moved = classes.copy()
-    for number, chosen in _map_blocks(blocks, exchange).items():
-        moved[number::BLOCKS] = chosen
+    for number, chosen in _map_blocks(blocks, dealing, exchange).items():
+        moved[number :: dealing.n_blocks] = chosen
     return moved
 
 
+def _move_words(
+    pairs: np.ndarray, homes: np.ndarray, contexts: np.ndarray, repeats: np.ndarray
+) -> np.ndarray:
+    """The words' best classes, to which their counts in ``pairs`` are moved."""
+    if len(homes) == 1:
+        _add_word(pairs, homes[0], -contexts[0], -repeats[0])
+        best = best_class(pairs, *contexts[0], repeats[0])
+        _add_word(pairs, best, contexts[0], repeats[0])
+        return np.array([best])
+    chosen = best_classes(pairs, homes, contexts, repeats)
+    for sign, to in ((-1, homes), (1, chosen)):
+        after, before = (_by_class(to, contexts[:, side]) for side in (AFTER, BEFORE))
+        pairs += sign * (after + before.T + np.diag(np.bincount(to, repeats, len(pairs))))
+    return chosen
+
+
+def _by_class(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the words' rows for each class."""
+    width = rows.shape[1]
+    cells = classes.astype(np.int64)[:, None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), rows.ravel(), width**2).reshape(width, width)
+
+
 def _add_word(pairs: np.ndarray, to: int, context: np.ndarray, repeats: float) -> None:
     pairs[to] += context[AFTER]
     pairs[:, to] += context[BEFORE]
