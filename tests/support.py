@@ -163,6 +163,27 @@ def subtrees_stay_small() -> Iterator[None]:
     assert checked
 
 
+@contextmanager
+def tops_stay_on_spark() -> Iterator[None]:
+    """Expect the block to leave to tasks no node of any tree's top two levels."""
+    finish_subtrees = growth.finish_subtrees
+
+    def checking(rows, *arguments):
+        assert rows.where("NOT contains(path, '.')").isEmpty()
+        return finish_subtrees(rows, *arguments)
+
+    with patch.object(growth, "finish_subtrees", checking):
+        yield
+
+
+def files_read(table: DataFrame) -> int:
+    """How many files the scans of a table open, once Spark has pruned their partitions."""
+    scans = table._jdf.queryExecution().sparkPlan().collectLeaves()
+    steps = (scans.apply(index) for index in range(scans.size()))
+    of_files = (step for step in steps if step.nodeName().startswith("Scan parquet"))
+    return sum(step.selectedPartitions().totalNumberOfFiles() for step in of_files)
+
+
 def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many Spark jobs the action runs."""
     context, group = spark.sparkContext, uuid.uuid4().hex

@@ -3,25 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treeframe.functions import paths
 from treeframe.functions.sql import derive
-from treeframe.operators.examples import Examples
-from treeframe.operators.growth import grow
+from treeframe.operators.counts import contingency
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.routing import frontier_rows
-from treeframe.operators.rules import GrowthRules
 from treeframe.operators.schema import Schema
-from treeframe.operators.splits import descend
+from treeframe.operators.splits import decide, descend, expand
+from treeframe.operators.staging import checkpointed
 from treeframe.operators.trees import complete, with_used
 from treeframe.sources.batches import AppendTable
 
-_SAVED = ("path", "depth", "kind", "split_attr_idx", "label")
+_SAVED = ("path", "depth", "kind", "split_attr_idx", "label", "used")
 _PLACED = ("path", "used", "features", "label", "n")
-_ONE_LEVEL = GrowthRules(max_depth=1)
 
 
 class ResumableTraining:
@@ -41,11 +37,12 @@ class ResumableTraining:
 
     def begin(self, nodes: DataFrame) -> None:
         """Save the trees to start from, unless the folder already holds some."""
-        self._levels.append("start", nodes.select(*self._keys, *_SAVED))
+        start = with_used(nodes, self._schema, self._keys)
+        self._levels.append("start", start.select(*self._keys, *_SAVED))
 
     def levels_done(self) -> int:
         """How many levels have been saved since `begin`."""
-        return self._levels.n_batches() - 1
+        return len(self._levels.batches()) - 1
 
     def nodes(self) -> DataFrame:
         """The trees as last saved."""
@@ -59,34 +56,30 @@ class ResumableTraining:
         frontier = self._frontier()
         if frontier.isEmpty():
             return True
-        trees = with_used(self.nodes(), self._schema, self._keys)
-        rows = frontier_rows(examples, trees, self._schema, self._keys)
+        rows = frontier_rows(examples, self.nodes(), self._schema, self._keys)
         # No node has more levels to go than there are attributes.
         for _ in range(self._schema.width if max_levels is None else max_levels):
-            placed = Examples.store(rows.select(*self._keys, *_PLACED))
-            level = self._commit(self._next_level(placed, frontier))
+            placed = checkpointed(rows.select(*self._keys, *_PLACED))
+            level = self._commit(self._next_level(frontier, placed))
             if not level.measures["n_open"]:
                 return True
             splits = level.narrowed("split_attr_idx", where="kind = 'inner'")
-            rows = level.narrowed(where="kind = 'open'").join(descend(splits.join(placed.rows)))
-            # From here on a node is open only because it has rows.
-            frontier = None
+            rows = level.narrowed(where="kind = 'open'").join(descend(splits.join(placed)))
+            frontier = level.table.where("kind = 'open'")
         return False
 
     def _frontier(self) -> DataFrame:
         return self._levels.read_newest().where("kind = 'open'")
 
-    def _next_level(self, placed: Examples, frontier: DataFrame | None) -> DataFrame:
-        """Grow each open node as a tree of its own, one level deep, and graft that back on."""
-        examples = replace(placed, rows=placed.rows.withColumnRenamed("path", "origin"))
-        wanted = None if frontier is None else frontier.withColumnRenamed("path", "origin")
-        stumps = grow(examples, [*self._keys, "origin"], _ONE_LEVEL, wanted)
-        depth = f"{paths.depth('origin')} + depth"
+    def _next_level(self, frontier: DataFrame, placed: DataFrame) -> DataFrame:
+        """The open nodes decided, and their children: open only if they can split in turn."""
+        schema, node = self._schema, [*self._keys, "path"]
+        undecided, counts = frontier.select(*node, "used"), contingency(placed, node)
+        decided = decide(undecided, counts, self._keys, node_cells=schema.node_cells)
+        is_done = f"kind = 'open' AND (n_classes < 2 OR depth = {schema.width})"
         return derive(
-            complete(stumps, self._schema),
-            path=paths.child("origin", paths.last_position("path")),
-            depth=depth,
-            kind=f"if(depth = 1 AND n_label < n AND {depth} < {self._schema.width}, 'open', kind)",
+            expand(decided, schema, self._keys, with_parents=True),
+            kind=f"if({is_done}, 'leaf', kind)",
         ).select(*self._keys, *_SAVED)
 
     def _commit(self, level: DataFrame) -> Lookup:

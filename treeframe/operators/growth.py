@@ -1,11 +1,11 @@
 """Growing multiway entropy trees (Quinlan 1986), any number of them at once.
 
-The work is divided as in PLANET (Panda et al. 2009). A *crowded* node, one with more examples
-than a task should hold, is decided from a count table, and all crowded nodes of a level share
-one scan that shuffles only counts. When none is left, one shuffle takes each example to its node
-and the remaining subtrees are finished side by side. A tree that holds a third of the data is
-therefore spread over the cluster like any other, and the top of a lone tree is always decided by
-aggregation, however few its examples are.
+The work is divided as in PLANET (Panda et al. 2009). The top levels of every tree are decided from
+count tables, and so is any deeper node with more examples than a task should hold. These are the
+*crowded* nodes. All those of a level, in all trees, share one scan that shuffles only counts. When
+none is left, one shuffle takes each example to its node and the deep remainders are finished side
+by side. So no task ever gets a whole tree, and one that holds a third of the data is spread over
+the cluster like any other.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeframe.functions import paths
-from treeframe.functions.sql import aggregate, constant, derive, once, one_row, quoted, total
+from treeframe.functions.sql import constant, derive, once, one_row, quoted, total
 from treeframe.operators.counts import contingency
 from treeframe.operators.examples import CELLS, Examples
 from treeframe.operators.lookup import Lookup
@@ -30,12 +30,14 @@ from treeframe.operators.subtrees import finish_subtrees
 from treeframe.operators.trees import with_empty_roots
 from treeframe.session import Limit
 
+# So many levels of every tree are decided by aggregation, however few its examples are.
+TOP_LEVELS = 2
 # The examples of crowded nodes are stored apart from the others once a pass would read this many
 # times their size, or replay this many broadcast joins.
 IDLE_FACTOR = 3
 JOINS_PER_STAGING = 3
 
-_GROWN_COLUMNS = (
+GROWN_COLUMNS = (
     "path",
     "depth",
     "kind",
@@ -70,17 +72,17 @@ def grow(
     used = "used" if "used" in keyed.columns else _NONE_USED
     rows = derive(keyed, path=_ROOT_PATH, used=used)
     levels, for_tasks = _split_crowded(replace(examples, rows=rows), keys, rules)
-    parts = [_with_settled_leaves(reduce(DataFrame.union, levels))] if levels else []
+    parts = [with_settled_leaves(reduce(DataFrame.union, levels))]
     if for_tasks is not None:
         parts.append(finish_subtrees(for_tasks, keys, rules))
 
-    columns = [*map(quoted, keys), *_GROWN_COLUMNS]
+    columns = [*map(quoted, keys), *GROWN_COLUMNS]
     if "weight" in keyed.columns:
         columns += ["weight", "label_weight"]
     nodes = reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
     if wanted is not None:
-        grown = keyed.select(*keys).distinct()
-        return with_empty_roots(nodes, wanted.select(*keys).join(grown, list(keys), "left_anti"))
+        roots = levels[0].select(*keys)
+        return with_empty_roots(nodes, wanted.select(*keys).join(roots, list(keys), "left_anti"))
     if not keys and not examples.cells:
         return with_empty_roots(nodes, one_row(spark))
     return nodes
@@ -98,10 +100,10 @@ def _split_crowded(
     """Decide crowded nodes level by level; return them, and any rows at open nodes below."""
     spark, node = examples.rows.sparkSession, [*keys, "path"]
     limit = _task_cells(spark, examples.cells)
-    rows, crowded_cells = _mark_crowded_roots(examples, keys, limit)
-    columns, needs_tasks = rows.columns, bool(keys) or not crowded_cells
+    rows, crowded_cells = derive(examples.rows, crowded="true"), examples.cells
+    columns, needs_tasks = rows.columns, False
     levels, set_aside, scanned_cells, stacked_joins = [], [], examples.cells, 0
-    while crowded_cells:
+    while crowded_cells or not levels:
         mostly_idle = scanned_cells > max(IDLE_FACTOR * crowded_cells, Limit.GROUP_ROWS.of(spark))
         if mostly_idle or stacked_joins >= JOINS_PER_STAGING:
             staged = written(rows, partition_by="crowded")
@@ -132,8 +134,8 @@ def _with_fates(decided: DataFrame, rules: GrowthRules, limit: int) -> DataFrame
     """Say what becomes of each split's children.
 
     ``settled`` are those that the counts already show to be leaves, which saves them a pass.
-    ``fates`` has, at the position of each other child, whether it is still crowded. On the last
-    level that may split, all count as crowded: one count table ends them, and no row is shuffled.
+    ``fates`` has, at the position of each other child, whether it is still crowded. All are on the
+    top levels, and on the last that may split: one count table ends them, and no row is shuffled.
     """
 
     def may_split(child: Column) -> Column:
@@ -141,7 +143,8 @@ def _with_fates(decided: DataFrame, rules: GrowthRules, limit: int) -> DataFrame
         return child.withField("open", (child["n_classes"] > 1) & ~F.col("last_attr") & allowed)
 
     last_level = "false" if rules.max_depth is None else f"depth + 2 = {rules.max_depth}"
-    fate = f"if(child.open, child.cells > {limit} OR {last_level}, NULL)"
+    crowded = f"child.cells > {limit} OR depth + 1 < {TOP_LEVELS} OR {last_level}"
+    fate = f"if(child.open, {crowded}, NULL)"
     # No row asks for a position that has no child, so the next child's fate may fill it.
     positions = "child.value - coalesce(get(children, slot - 1).value, -1)"
     return derive(
@@ -153,7 +156,8 @@ def _with_fates(decided: DataFrame, rules: GrowthRules, limit: int) -> DataFrame
     ).drop("children")
 
 
-def _with_settled_leaves(decided: DataFrame) -> DataFrame:
+def with_settled_leaves(decided: DataFrame) -> DataFrame:
+    """Decided nodes, and a leaf for each of the children that they list as ``settled``."""
     of_leaf = {
         "path": paths.child("path", "child.value"),
         "depth": "depth + 1",
@@ -173,17 +177,3 @@ def _with_settled_leaves(decided: DataFrame) -> DataFrame:
         derive(decided, child="explode(concat(array(NULL), coalesce(settled, array())))"),
         **{name: f"if(child IS NULL, {name}, {value})" for name, value in of_leaf.items()},
     )
-
-
-def _mark_crowded_roots(
-    examples: Examples, keys: Sequence[str], limit: int
-) -> tuple[DataFrame, int]:
-    """The rows, ``crowded`` if their root has more than ``limit`` cells, and those roots' cells."""
-    if not keys:
-        return derive(examples.rows, crowded="true"), examples.cells
-    sizes = aggregate(examples.rows, keys, cells=CELLS)
-    roots = Lookup.of(sizes.where(f"cells > {limit}"), keys, crowded_cells=total("cells"))
-    if not roots.size_bytes:
-        return examples.rows, 0
-    marked = derive(roots.join(examples.rows, "left"), crowded="cells IS NOT NULL")
-    return marked.drop("cells"), roots.measures["crowded_cells"]

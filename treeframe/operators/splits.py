@@ -122,8 +122,8 @@ def expand(
 ) -> DataFrame:
     """One open child per declared value of every split, also where no row goes.
 
-    A child's ``n`` and ``label`` come from its parent's counts. ``with_parents`` also keeps the
-    decided nodes themselves, which then are computed only once.
+    A child's ``n``, ``label`` and ``n_classes`` come from its parent's counts. ``with_parents``
+    also keeps the decided nodes themselves, which then are computed only once.
     """
     declared = f"sequence(0, {schema.size_of('split_attr_idx')} - 1)"
     seen_first = f"array_union(children.value, {declared})"
@@ -143,6 +143,7 @@ def expand(
         *map(quoted, keys),
         f"{paths.child('path', 'position')} AS path",
         *(f"if(position IS NULL, {name}, {value}) AS {name}" for name, value in of_child.items()),
+        "if(position IS NULL, NULL, coalesce(get(children, slot).n_classes, 0)) AS n_classes",
     )
 
 
