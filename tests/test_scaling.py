@@ -6,6 +6,7 @@ from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -14,7 +15,9 @@ from treeframe import Limit
 from treeframe.functions.sql import constant, one_row
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.ordering import running_sums
+from treeframe.operators.staging import release, written
 from treeframe.session import shared_folder
+from treeframe.sources.tables import save_table
 
 NO_BROADCAST = {
     Limit.BROADCAST_BYTES.setting: 0,
@@ -68,6 +71,15 @@ def test_running_sums(spark, any_scale, keys):
     assert rows_of(summed, "at", "so_far") == expected
 
 
+def test_only_the_files_of_an_intermediate_table_are_ever_released(spark, tmp_path):
+    given = save_table(spark.range(3), str(tmp_path / "given"))
+    step, other = written(given), written(given)
+    files = [Path(urlparse(file).path) for file in step.inputFiles()]
+    release(given, other.where("id > 0"), step, step)
+    assert files and not any(file.exists() for file in files)
+    assert rows_of(given) == rows_of(other) == [(0,), (1,), (2,)]
+
+
 def stand_in_session(master, conf):
     context = Mock(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=conf)

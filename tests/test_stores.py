@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import re
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests import brute_force
 from tests.samples import NOISY_DOMAINS, noisy_rows
-from tests.support import crashing_commit, rows_of, stored_rows, table_of, text_table
+from tests.support import (
+    crashing_commit,
+    files_read,
+    physical_plan,
+    rows_of,
+    stored_rows,
+    table_of,
+    text_table,
+)
 from treeframe import Schema, fit
 from treeframe.jobs.collection import TreeStore, train_collection
 from treeframe.jobs.ingest import ExampleStore
@@ -20,7 +30,7 @@ from treeframe.operators.growth import grow
 from treeframe.operators.prediction import Predictor
 from treeframe.operators.schema import Schemas
 from treeframe.operators.validation import check_lines, check_rows
-from treeframe.sources.batches import COMPACTION_WIDTH, AppendTable, SnapshotTable
+from treeframe.sources.batches import AppendTable, SnapshotTable
 from treeframe.sources.headers import header_domains, parse_headers
 from treeframe.sources.tables import TABLE_SCHEMAS
 from treeframe.sources.textfiles import write_ordered_lines
@@ -61,41 +71,60 @@ def test_a_snapshot_does_not_disturb_readers_of_the_last(spark, tmp_path):
     before = table.read()
     table.update("second", lambda stored: stored.selectExpr("id + 5 AS id"))
     assert (rows_of(before), rows_of(table.read())) == ([(0,)], [(5,)])
-    assert rows_of(spark.read.parquet(*table.superseded())) == [(0,)]
+    assert table.batches() == ["first", "second"]
 
 
-def test_small_batches_are_compacted_but_never_rewrite_a_large_one(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path))
-    table.append("large", spark.range(-50_000, 0))
-    large = set(table.read().inputFiles())
-    names = [f"small-{number}" for number in range(2 * COMPACTION_WIDTH + 2)]
+def test_batches_rewrite_nothing_and_a_compaction_changes_no_row(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), DataFrame.distinct)
+    names = [f"batch-{number}" for number in range(12)]
     for number, name in enumerate(names):
-        rows = spark.range(number, number + 1, numPartitions=1)
-        if number == COMPACTION_WIDTH:
-            with crashing_commit(after=1):
-                table.append(name, rows)
-        table.append(name, rows)
-        assert rows_of(table.read_newest()) == [(number,)]
+        table.append(name, spark.range(number, number + 2, numPartitions=1))
+    assert stored_rows(tmp_path) == 2 * len(names)
+    expected = [(number,) for number in range(len(names) + 1)]
+    with crashing_commit():
+        table.compact()
+    assert rows_of(table.read()) == expected
+    for _ in range(2):
+        table.compact()
+    assert len(list(tmp_path.glob("_done/[0-9]*"))) == len(names) + 1
 
-    reopened = AppendTable(spark, str(tmp_path))
-    reopened.append(names[0], spark.range(1))
-    assert reopened.batches() == ["large", *names]
-    assert rows_of(reopened.read().where("id >= 0")) == [(number,) for number in range(len(names))]
-    assert large < set(reopened.read().inputFiles())
-    assert len(list(tmp_path.glob("_commits/[0-9]*"))) < COMPACTION_WIDTH
+    reopened = AppendTable(spark, str(tmp_path), DataFrame.distinct)
+    reopened.append(names[0], spark.range(99))
+    assert (rows_of(reopened.read()), files_read(reopened.read())) == (expected, 1)
+    assert rows_of(reopened.read_newest()) == expected[-2:]
+    reopened.append("later", spark.range(-1, 1))
+    assert reopened.batches() == [*names, "later"]
+    assert rows_of(reopened.read()) == [(-1,), *expected]
 
 
-def test_a_partitioned_table_reads_only_the_parts_asked_for(spark, tmp_path):
+def test_spark_prunes_the_partitions_of_a_table_by_a_plain_filter(spark, tmp_path):
     def reopened():
-        return AppendTable(spark, str(tmp_path), partition_by="id")
-
-    reopened().append("empty", spark.range(0))
-    assert (reopened().newest_parts(), rows_of(reopened().read(["1"]))) == ([], [])
-    reopened().append("first", spark.range(3))
-    reopened().append("second", spark.range(2, 4))
-    assert reopened().newest_parts() == ["2", "3"]
-    found = reopened().read(["2", "9"])
-    assert (rows_of(found), len(found.inputFiles())) == ([(2,), (2,)], 2)
+        return AppendTable(spark, str(tmp_path), partition_by="key")
+
+    def keys(*bounds):
+        return spark.range(*bounds).selectExpr("concat('0', id) AS key", "id")
+
+    reopened().append("empty", keys(0))
+    assert rows_of(reopened().read().where("key = '01'")) == []
+    reopened().append("first", keys(3))
+    reopened().append("second", keys(2, 4))
+    found = reopened().read().where("key IN ('02', '09')")
+    assert re.search(r"PartitionFilters: \[key#\d+ IN", physical_plan(found))
+    assert (rows_of(found), files_read(found)) == ([("02", 2)] * 2, 2)
+
+
+def test_only_the_weeks_that_a_batch_touched_are_added_up(spark, tmp_path):
+    store = CountStore(spark, str(tmp_path), ["week"], partition_by="week")
+    weeks = [date(2025, 3, day) for day in (3, 10, 17, 24)]
+    columns = "week date, features array<string>, label string"
+    for batch, own in (("all", weeks), ("late", weeks[1:2])):
+        store.add(batch, table_of(spark, [(week, ["x"], "p") for week in own], columns))
+    touched = store.read_touched()
+    assert re.search(r"PartitionFilters: \[[^]]*week#", physical_plan(touched))
+    assert (rows_of(touched, "week", "n"), files_read(touched)) == ([(weeks[1], 2)], 2)
+    store.compact()
+    touched = store.read_touched()
+    assert (rows_of(touched, "week", "n"), files_read(touched)) == ([(weeks[1], 2)], 1)
 
 
 def test_a_batch_about_one_key_writes_one_row(spark, tmp_path):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import re
 import uuid
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -20,7 +19,6 @@ from tests.support import (
     subtrees_stay_small,
     table_of,
     text_table,
-    watched_actions,
 )
 from treeframe import Limit, Schema, fit
 from treeframe.operators.prediction import Predictor
@@ -77,6 +75,7 @@ def test_lines_count_once_on_their_own_day(spark, tmp_path):
     with crashing_commit(after=1):
         job.start(lines.stream).awaitTermination()
     job.start(lines.stream).awaitTermination()
+    job.compact()
 
     assert rows_of(job.daily()) == [
         (1, date(2025, 3, 3), 3, 1, 2, 0),
@@ -111,6 +110,7 @@ def test_ratings_pair_once_whichever_side_comes_first(spark, tmp_path, safety_mo
     def run():
         job = DelayedLabels(spark, str(tmp_path / "job"), safety_model)
         job.start(offers.stream, ratings.stream).awaitTermination()
+        job.compact()
         return rows_of(job.read())
 
     offers.deliver(offer(1, SAFE), offer(2, SAFE, revision=2), offer(3, SAFE, at=None))
@@ -141,11 +141,13 @@ def test_a_very_late_rating_reads_only_the_days_around_it(spark, tmp_path, safet
     offers.deliver(*(offer(number, SAFE, at=MONDAY + 30 * number * DAY) for number in range(4)))
     job.start(offers.stream, ratings.stream).awaitTermination()
 
-    files = []
+    # The days in between are corrupted on purpose, so that opening them would stop the job.
+    far = list(tmp_path.glob("job/events/*/day=2025-0[45]-*/part-*"))
+    assert len(far) == 2
+    for file in far:
+        file.write_bytes(b"unreadable")
     ratings.deliver(rating(1, 0, MONDAY + DAY), rating(2, 3, MONDAY + 90 * DAY))
-    with watched_actions(lambda table: files.extend(table.inputFiles())):
-        job.start(offers.stream, ratings.stream).awaitTermination()
-    assert set(re.findall("=2025-(..-..)", str(files))) == {"03-03", "03-04", "06-01"}
+    job.start(offers.stream, ratings.stream).awaitTermination()
     assert rows_of(job.read(), "rating_id", "offer_id") == [(1, 0), (2, 3)]
 
 
@@ -164,6 +166,8 @@ def test_a_late_row_revises_its_week(spark, tmp_path):
     late = rating(4, None, MONDAY + 6.9 * DAY, "unacc", UNSAFE)
     assert best_after(late) == [(date(2025, 3, 3), "safety", 2, 1.0), next_week]
     assert stored_rows(tmp_path / "job" / "gains") == (2 + 1) * CARS.width
+    WeeklyGains(spark, str(tmp_path / "job"), CARS, "rated_at").compact()
+    assert best_after(late, on_time[0]) == [(date(2025, 3, 3), "safety", 4, 1.0), next_week]
 
 
 def test_the_published_tree_covers_files_that_are_gone(spark, tmp_path):

@@ -1,7 +1,7 @@
 """Stored counts, domains and predictions that are kept current batch by batch.
 
 A batch writes only what it changes. Changes are merged with the stored rows when the table is read,
-and for good when it is compacted.
+and for good when its owner calls ``compact``.
 """
 
 from __future__ import annotations
@@ -10,19 +10,21 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from treeframe.functions.sql import aggregate, derive, listed, period_start, quoted
 from treeframe.operators.counts import contingency, sum_cells
 from treeframe.operators.domains import extend_domains
 from treeframe.operators.prediction import Predictor
-from treeframe.operators.staging import measured, written
+from treeframe.operators.staging import measured, release, written
 from treeframe.sources.batches import AppendTable
 
 
 class CountStore:
     """A count table that takes in each batch of rows without rescanning the earlier ones.
 
-    ``partition_by`` may name one of the ``by`` columns, such as a week, for `read_touched`.
+    ``partition_by`` may name one of the ``by`` columns that has few values and no nulls, such as a
+    week. A filter on it then reads only the matching folders.
     """
 
     def __init__(
@@ -35,6 +37,7 @@ class CountStore:
         add_up = partial(sum_cells, amounts=["n", "n_batches"])
         self._table = AppendTable(spark, path, add_up, partition_by)
         self._by = by
+        self._partition_by = partition_by
 
     def add(self, batch: str, rows: DataFrame) -> None:
         """Add the counts of rows with ``features`` and ``label``, unless the batch is in."""
@@ -45,6 +48,9 @@ class CountStore:
         dated = derive(rows, month=period_start(quoted(timestamp), "month"))
         for month, counts in _monthly_batches(contingency(dated, [*self._by, "month"])):
             self._merge(month, counts)
+
+    def compact(self) -> None:
+        """Add up the batches' counts for good, so that readers no longer have to."""
         self._table.compact()
 
     def read(self) -> DataFrame:
@@ -53,7 +59,8 @@ class CountStore:
 
     def read_touched(self) -> DataFrame:
         """The whole counts of just those partitions that the last batch added to."""
-        return self._table.read(self._table.newest_parts())
+        touched = self._table.read_newest().select(self._partition_by).distinct().collect()
+        return self.read().where(F.col(self._partition_by).isin([value for (value,) in touched]))
 
     def _merge(self, batch: str, counts: DataFrame) -> None:
         self._table.append(batch, derive(counts, n_batches="1L"))
@@ -73,7 +80,7 @@ class DomainStore:
     def extend(self, checked: DataFrame, min_rows: int = 3) -> None:
         """Add the undeclared values that at least ``min_rows`` checked lines hold, once each."""
         new = extend_domains(self.read(), checked, self._keys, min_rows)
-        batch = f"extension-{self._table.n_batches()}"
+        batch = f"extension-{len(self._table.batches())}"
         self._table.append(batch, derive(new, is_new="true"))
 
     def read(self) -> DataFrame:
@@ -107,6 +114,9 @@ class PredictionStore:
         dated = derive(self._model.predict(changes), month=period_start(quoted(timestamp), "month"))
         for month, scored in _monthly_batches(dated.select(self._key, *self._state, "month")):
             self._merge(month, scored)
+
+    def compact(self) -> None:
+        """Keep only each entity's highest revision, so that readers no longer have to find it."""
         self._table.compact()
 
     def read(self) -> DataFrame:
@@ -134,3 +144,4 @@ def _monthly_batches(rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     stored, found = measured(rows, by_month, months="collect_set(struct(month))")
     for month in sorted((row.month for row in found["months"]), key=str) or [None]:
         yield str(month), stored.where(stored.month.eqNullSafe(month)).drop("month")
+    release(stored)

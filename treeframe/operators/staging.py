@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from treeframe.sources.folders import Folder
 Store = Callable[[DataFrame], DataFrame]
 
 _ROW_BY_ROW_STEPS = frozenset({"Project", "Filter", "Generate", "Union"})
+_SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def checkpointed(table: DataFrame) -> DataFrame:
@@ -28,13 +30,25 @@ def written(table: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     A checkpoint inherits the size estimate of its plan. Joins multiply such estimates, so in a
     loop the number of their digits doubles with each turn until planning stalls. Files have a real
-    size. The new folder that holds them is released when the application ends.
+    size. The new folder that holds them goes on `release`, or else when the application ends.
     """
     spark = table.sparkSession
     path = fresh_folder(spark, "step")
     table.write.parquet(path, partitionBy=partition_by)
-    Folder(spark, path).release_on_exit()
-    return spark.read.schema(table.schema).parquet(path)
+    stored = spark.read.schema(table.schema).parquet(path)
+    _SCRATCH_FOLDERS[stored] = Folder(spark, path)
+    _SCRATCH_FOLDERS[stored].release_on_exit()
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `written` returned and that nothing will read again.
+
+    Any other table is left alone, even one derived from those.
+    """
+    for table in tables:
+        if table in _SCRATCH_FOLDERS:
+            _SCRATCH_FOLDERS.pop(table).release()
 
 
 def rereadable(table: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
     # Each level and each batch runs the same generated code again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The arrays that a task derives from a batch of text are some twenty times its size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(3 * 2**20),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,120 +1,76 @@
-"""Parquet tables that change by named batches, each applied wholly and at most once.
+"""Partitioned Parquet tables to which each named batch is applied wholly and at most once.
 
-A batch is written to a folder of its own and counts only once a marker names that folder. A
-crash therefore leaves nothing that a reader sees, and a batch offered again is recognised by its
-name. A folder may stand for several batches; the markers of those it replaces move to a history
-that readers never list. Nothing is overwritten or deleted. A table takes one writer at a time.
+A batch is written as a partition of its own, and an empty marker then says that it is done::
+
+    counts/_batch=0000000007.batch-7.3f9a.../week_start=2025-03-03/part-00000-....parquet
+    counts/_done/0000000007.batch-7.3f9a...
+
+Readers open only the partitions that have a marker, so a crash leaves nothing that they see, and a
+batch offered again is recognised by its name. Nothing is overwritten or deleted. A table takes one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from treeframe.functions.sql import derive, quoted
+from treeframe.functions.sql import quoted
 from treeframe.sources.folders import Folder
 
-# Folders are compacted once this many can be merged together.
-COMPACTION_WIDTH = 8
-# A folder of this size gains nothing by being merged, unless merging combines rows.
-LARGE_FOLDER_BYTES = 2**30
-
-_BATCH_NAME = re.compile(r"[\w-]+")
-_PART = "_part"
-
-
-class _Commit(NamedTuple):
-    """A folder that holds the batches numbered ``first`` to ``last``, named after the last."""
-
-    folder: str
-    batch: str
-    first: int
-    last: int
-
-    @classmethod
-    def parse(cls, folder: str) -> _Commit:
-        last, batch, _, *first = folder.split(".")
-        return cls(folder, batch, int(first[0] if first else last), int(last))
+_BATCH_NAME = re.compile(r"[^\W_][\w-]*")
+# The name under which a compaction stores its result. No batch can have it.
+_COMPACTED = "_compacted"
 
 
 class _BatchTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
-        self._root = Folder(spark, path)
-        self._markers = Folder(spark, f"{path}/_commits")
+        self._markers = Folder(spark, f"{path}/_done")
         self._schema: StructType | None = None
 
     def __contains__(self, batch: str) -> bool:
         if not _BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"A batch name holds letters, digits, '_' and '-' only: {batch!r}")
-        recent = {commit.batch for commit in self._marked()}
-        return batch in recent or self._root.has(f"_history/{batch}")
-
-    def n_batches(self) -> int:
-        """How many batches have been committed."""
-        return max((commit.last + 1 for commit in self._marked()), default=0)
+            raise ValueError(f"A batch name is a letter or digit, then those, _ or -: {batch!r}")
+        return batch in self.batches()
 
     def batches(self) -> list[str]:
-        """The names of all committed batches, oldest first."""
-        names = {commit.last: commit.batch for commit in (*self._history(), *self._marked())}
-        return [names[number] for number in sorted(names)]
-
-    def superseded(self) -> list[str]:
-        """The folders that later ones have replaced, which a retention job may expire."""
-        return [f"{self._path}/{commit.folder}" for commit in self._history()]
-
-    def _marked(self) -> list[_Commit]:
-        return [_Commit.parse(name) for name in self._markers.names()]
-
-    def _history(self) -> list[_Commit]:
-        history = f"{self._path}/_history"
-        batches = (f"{history}/{batch}" for batch in Folder(self._spark, history).names())
-        return [_Commit.parse(name) for own in batches for name in Folder(self._spark, own).names()]
-
-    def _current(self) -> list[_Commit]:
-        """The commits that no other one replaces, oldest first."""
-        current: list[_Commit] = []
-        for commit in sorted(self._marked(), key=lambda own: (-own.last, own.first)):
-            if not current or commit.last < current[0].first:
-                current.insert(0, commit)
-        return current
-
-    def _commit(self, rows: DataFrame, batch: str, first: int, last: int) -> None:
-        folder = f"{last:010d}.{batch}.{uuid.uuid4().hex}.{first}"
-        self._write(rows, f"{self._path}/{folder}")
-        self._markers.create_marker(folder)
+        """The names of the batches that are done, oldest first."""
+        return [name for name in map(_name_of, self._markers.names()) if name != _COMPACTED]
+
+    def _store(self, rows: DataFrame, batch: str, partition_by: str | None = None) -> None:
+        # The random part keeps a second attempt clear of whatever a crashed one has left.
+        marker = f"{len(self._markers.names()):010d}.{batch}.{uuid.uuid4().hex}"
+        rows.write.parquet(self._folder_of(marker), partitionBy=partition_by)
+        self._markers.create_marker(marker)
         self._schema = rows.schema
-        for old in set(self._marked()) - set(self._current()):
-            self._root.move(f"_commits/{old.folder}", f"_history/{old.batch}/{old.folder}")
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
+    def _scan(self, markers: Sequence[str]) -> DataFrame:
+        if not markers:
+            raise FileNotFoundError(f"No batch has been written to {self._path}")
+        folders = [self._folder_of(marker) for marker in markers]
+        self._schema = self._schema or self._stored_schema(folders[-1])
+        table = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return table.parquet(*folders).select(*map(quoted, self._schema.names))
+
+    def _stored_schema(self, folder: str) -> StructType:
+        return self._spark.read.parquet(folder).schema
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            raise FileNotFoundError(f"No such batch has been committed to {self._path}")
-        reader = self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
-        paths = (f"{self._path}/{folder}" for folder in folders)
-        table = reader.parquet(*paths, recursiveFileLookup=True)
-        self._schema = table.schema
-        return table
+    def _folder_of(self, marker: str) -> str:
+        return f"{self._path}/_batch={marker}"
 
 
 class AppendTable(_BatchTable):
     """A table made of the rows of all its batches. A batch writes only its own rows.
 
-    ``combine`` merges the rows of several batches that concern one key, such as by adding counts;
-    it is applied when reading and when compacting. With ``partition_by``, a column without nulls,
-    readers can ask for the parts that they need.
-
-    Folders are compacted now and then, but each only together with at least as many other bytes.
-    So small batches never cause a large folder to be rewritten, and the folders stay few.
+    ``combine`` groups the rows of several batches that concern one key, such as by adding counts;
+    it is applied when reading and when compacting. Each batch is partitioned further by the column
+    ``partition_by``, so that Spark answers a filter on it from the matching folders alone.
     """
 
     def __init__(
@@ -131,70 +87,40 @@ class AppendTable(_BatchTable):
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add the rows, already combined among themselves, unless a batch of that name is in."""
         if batch not in self:
-            number = self.n_batches()
-            self._commit(rows, batch, number, number)
-            self._merge(self._ripe(self._current()[:-1]))
+            self._add(rows, batch)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        current = self._current()
+        rows = self._scan(current)
+        return self._combine(rows) if self._combine and len(current) > 1 else rows
+
+    def read_newest(self) -> DataFrame:
+        """The rows of the last batch."""
+        markers = [marker for marker in self._markers.names() if _name_of(marker) != _COMPACTED]
+        return self._scan(markers[-1:])
 
     def compact(self) -> None:
-        """Merge all batches into one folder."""
-        self._merge(self._current())
+        """Combine all rows into one partition, which readers then open in place of those before."""
+        if len(self._current()) > 1:
+            self._add(self.read(), _COMPACTED)
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """All committed rows, or those of the given parts."""
-        return self._combined(self._current(), parts)
+    def _add(self, rows: DataFrame, batch: str) -> None:
+        if self._partition_by is not None:
+            if not self.batches():
+                # A partitioned write keeps no type of its column, and no file at all without rows.
+                rows.limit(0).write.parquet(f"{self._path}/_columns", mode="append")
+            rows = rows.hint("rebalance", self._partition_by)
+        self._store(rows, batch, self._partition_by)
 
-    def read_newest(self) -> DataFrame:
-        """The rows of the last batch, as long as `compact` has not been called since."""
-        return self._combined(self._current()[-1:])
-
-    def newest_parts(self) -> list[str]:
-        """The parts that the rows of `read_newest` lie in: their partition values as text."""
-        return self._parts(f"{self._path}/{self._current()[-1].folder}")
-
-    def _ripe(self, commits: Sequence[_Commit]) -> Sequence[_Commit]:
-        """The longest tail of the commits that is due to be merged."""
-        if len(commits) >= COMPACTION_WIDTH:
-            sizes = [self._root.size_of(commit.folder) for commit in commits]
-            for start in range(len(commits) - COMPACTION_WIDTH + 1):
-                largest = max(sizes[start:])
-                worthwhile = self._combine or largest < LARGE_FOLDER_BYTES
-                if worthwhile and 2 * largest <= sum(sizes[start:]):
-                    return commits[start:]
-        return []
-
-    def _merge(self, commits: Sequence[_Commit]) -> None:
-        if len(commits) > 1:
-            first, last = commits[0], commits[-1]
-            self._commit(self._combined(commits), last.batch, first.first, last.last)
-
-    def _combined(
-        self, commits: Sequence[_Commit], parts: Collection[str] | None = None
-    ) -> DataFrame:
-        folders = [commit.folder for commit in commits]
-        if parts is not None:
-            wanted = [
-                f"{folder}/{_PART}={part}"
-                for folder in folders
-                for part in self._parts(f"{self._path}/{folder}")
-                if part in parts
-            ]
-            rows = self._read(wanted) if wanted else self._read(folders[-1:]).limit(0)
-        else:
-            rows = self._read(folders)
-        return self._combine(rows) if self._combine and len(commits) > 1 else rows
-
-    def _parts(self, path: str) -> list[str]:
-        return [name.split("=")[1] for name in Folder(self._spark, path).names() if "=" in name]
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        if self._partition_by is None:
-            super()._write(rows, path)
-            return
-        parted = derive(rows, **{_PART: quoted(self._partition_by)})
-        parted.hint("rebalance", _PART).write.parquet(path, partitionBy=_PART)
-        if not self._parts(path):
-            # Without rows no part is written, and readers need a file to learn the columns from.
-            rows.limit(0).write.parquet(path, mode="append")
+    def _current(self) -> list[str]:
+        markers = self._markers.names()
+        compactions = (at for at, marker in enumerate(markers) if _name_of(marker) == _COMPACTED)
+        return markers[max(compactions, default=0) :]
+
+    def _stored_schema(self, folder: str) -> StructType:
+        columns = f"{self._path}/_columns/*.parquet"
+        return super()._stored_schema(columns if self._partition_by else folder)
 
 
 class SnapshotTable(_BatchTable):
@@ -203,9 +129,12 @@ class SnapshotTable(_BatchTable):
     def update(self, batch: str, change: Callable[[DataFrame | None], DataFrame]) -> None:
         """Replace the table, None at first, by ``change`` of it, unless the batch is already in."""
         if batch not in self:
-            number = self.n_batches()
-            self._commit(change(self.read() if number else None), batch, 0, number)
+            self._store(change(self.read() if self.batches() else None), batch)
 
     def read(self) -> DataFrame:
         """The newest version."""
-        return self._read([commit.folder for commit in self._current()[-1:]])
+        return self._scan(self._markers.names()[-1:])
+
+
+def _name_of(marker: str) -> str:
+    return marker.split(".")[1]

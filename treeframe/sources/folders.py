@@ -19,18 +19,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
-    def has(self, name: str) -> bool:
-        """Whether there is an entry of that name, found without listing the folder."""
-        return self._files.exists(self._hadoop_path(self._root, name))
-
-    def size_of(self, name: str) -> int:
-        """The bytes in all files of an entry."""
-        return self._files.getContentSummary(self._hadoop_path(self._root, name)).getLength()
-
     def release_on_exit(self) -> None:
         """Have a scratch folder that this application has just made removed when it ends."""
         self._files.deleteOnExit(self._root)
 
+    def release(self) -> None:
+        """Remove a folder early, if `release_on_exit` has marked it as this application's own."""
+        if self._files.cancelDeleteOnExit(self._root):
+            self._files.delete(self._root, True)
+
     def create_marker(self, name: str) -> None:
         """Create an empty file, failing if there already is one of that name."""
         self._files.create(self._hadoop_path(self._root, name), False).close()

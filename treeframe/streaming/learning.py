@@ -64,6 +64,11 @@ class WeeklyGains:
         self._counts.add(batch, usable)
         self.gains.append(batch, self._revised_gains())
 
+    def compact(self) -> None:
+        """Merge the batches so far for good. Call it while the job is stopped."""
+        self._counts.compact()
+        self.gains.compact()
+
     def _revised_gains(self) -> DataFrame:
         week = ["week_start"]
         ranked = mark_best(scores(self._counts.read_touched(), week, self._schema.node_cells), week)

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from treeframe.functions.sql import quoted
@@ -76,12 +77,18 @@ class DelayedLabels:
         """The pairs so far: ``rating_id, offer_id, delay_seconds, prediction, actual, correct``."""
         return self._pairs.read().drop("day")
 
+    def compact(self) -> None:
+        """Gather the small files of the batches so far. Call it while the job is stopped."""
+        self._events.compact()
+        self._pairs.compact()
+
     def _take(self, batch: str, events: DataFrame) -> None:
         self._events.append(batch, events)
         arrived = self._events.read_newest()
         # Both rows of a new pair are near some new row.
-        near = _days_around(self._events.newest_parts(), self._horizon_days)
-        nearby = self._events.read(near)
+        days = (row.day for row in arrived.select("day").distinct().collect())
+        near = F.col("day").isin(_days_around(days, self._horizon_days))
+        nearby = self._events.read().where(near)
 
         offers = (
             nearby.where("rating_id IS NULL")
@@ -105,12 +112,11 @@ class DelayedLabels:
             )
             .distinct()
         )
-        if self._pairs.n_batches():
-            pairs = pairs.join(self._pairs.read(near), "rating_id", "left_anti")
+        if self._pairs.batches():
+            pairs = pairs.join(self._pairs.read().where(near), "rating_id", "left_anti")
         self._pairs.append(batch, pairs)
 
 
-def _days_around(days: Iterable[str], reach: int) -> set[str]:
-    centres = (date.fromisoformat(day).toordinal() for day in days)
-    numbers = {centre + shift for centre in centres for shift in range(-reach, reach + 1)}
-    return {str(date.fromordinal(own)) for own in numbers if 1 <= own <= date.max.toordinal()}
+def _days_around(days: Iterable[date], reach: int) -> list[date]:
+    numbers = {day.toordinal() + shift for day in days for shift in range(-reach, reach + 1)}
+    return [date.fromordinal(own) for own in sorted(numbers) if 1 <= own <= date.max.toordinal()]

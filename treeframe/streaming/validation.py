@@ -43,6 +43,11 @@ class LineMonitor:
         sums = {name: f"sum({name})" for name in _FINDINGS}
         return aggregate(self._tallies.read(), [*self._schemas.keys, "day"], **sums)
 
+    def compact(self) -> None:
+        """Gather the small files of the batches so far. Call it while the job is stopped."""
+        self._tallies.compact()
+        self.quarantine.compact()
+
     def _take(self, batch: str, lines: DataFrame) -> None:
         day = [*self._schemas.keys, "day"]
         evidence = listed(map(quoted, [*lines.columns, "status", "bad_idx"]))
