@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
@@ -12,15 +13,21 @@ from tests.samples import NOISY_DOMAINS, noisy_rows
 from tests.support import (
     data_folder,
     physical_plan,
+    recorded_plans,
     rows_of,
     run_sql,
     settings,
     text_table,
     watched_actions,
 )
-from treeframe import GrowthRules, Limit
+from treeframe import GrowthRules, Limit, Schema
 from treeframe.operators import ballots as committee
+from treeframe.operators import lookahead
 from treeframe.operators.ensembles import boost, grow_forest
+from treeframe.operators.examples import balance_classes, collapse
+from treeframe.operators.lookahead import grow_shallow
+from treeframe.operators.trees import complete
+from treeframe.operators.validation import check_rows
 from treeframe.plans import inspections
 
 ATTRIBUTES = list(NOISY_DOMAINS)[:-1]
@@ -125,6 +132,40 @@ def test_boosting_stores_its_examples_once_and_is_the_same_under_other_limits(sp
         assert trees() == usual
 
 
+@pytest.mark.parametrize(
+    ("width", "rules"),
+    [(5, GrowthRules(2)), (2, GrowthRules(2)), (5, GrowthRules(2, min_rows=40, min_gain=0.05))],
+    ids=["plain", "two attributes", "limited"],
+)
+def test_two_levels_from_one_scan_match_brute_force(spark, width, rules):
+    domains = {name: NOISY_DOMAINS[name] for name in [*ATTRIBUTES[:width], list(NOISY_DOMAINS)[-1]]}
+    rows, schema = [(*row[:width], row[-1]) for row in noisy_rows(150, 21)], Schema.declare(domains)
+    examples = balance_classes(collapse(check_rows(text_table(spark, rows, domains), schema)))
+    nodes = grow_shallow(examples, schema, rules)
+    assert physical_plan(nodes).count("Generate posexplode") == 1
+
+    def may_split(depth, n, gain):
+        return depth < 2 and n >= rules.min_rows and gain >= (rules.min_gain or -1)
+
+    weight_of = {label: Fraction(1, n) for label, n in Counter(row[-1] for row in rows).items()}
+    expected = brute_force.grow(rows, list(domains.values()), may_split, weight_of)
+    assert rows_of(complete(nodes, schema), "path", "split_attr_idx", "n", "label") == expected
+
+
+def test_each_round_of_boosting_scans_the_examples_once(spark, monkeypatch):
+    rows = numbered(spark, noisy_rows(300, 16), ATTRIBUTES)
+
+    def trees():
+        nodes = boost(rows, ATTRIBUTES, 3, GrowthRules(max_depth=2)).nodes
+        return rows_of(nodes, "tree_no", "path", "split_attr_idx", "n", "label", "vote_weight")
+
+    with recorded_plans() as plans:
+        from_pairs = trees()
+    assert sum("features" in plan and "weight" in plan for plan in plans) == 3
+    monkeypatch.setattr(lookahead, "MAX_PAIRED_ATTRIBUTES", 0)
+    assert from_pairs == trees() and from_pairs[-1][0] == 2
+
+
 @pytest.mark.parametrize("rows", [["xp", "yp"], ["xp", "xq"]], ids=["one class", "pure noise"])
 def test_boosting_stops_when_there_is_nothing_to_learn(spark, rows):
     trees = boost(numbered(spark, rows, "a"), "a", 10, GrowthRules(max_depth=2))

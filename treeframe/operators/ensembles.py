@@ -14,6 +14,7 @@ from treeframe.functions.sql import derive, literal, once, quoted, total
 from treeframe.operators.ballots import with_ballots
 from treeframe.operators.examples import derive_examples
 from treeframe.operators.growth import grow
+from treeframe.operators.lookahead import grow_shallow
 from treeframe.operators.rules import GrowthRules
 from treeframe.operators.schema import Schema
 from treeframe.operators.staging import checkpointed, measured, written
@@ -78,17 +79,17 @@ def boost(
 
     Weights follow SAMME (Zhu et al. 2009). Boosting ends early at a tree that makes no errors or
     does no better than guessing. The examples are stored once: a row's weight is an expression of
-    what the earlier trees say about it.
+    what the earlier trees say about it. A tree of two levels takes one scan of them.
     """
     examples, schema = derive_examples(rows, attributes, merge=merge_equal_rows)
     weighted = derive(examples.rows, weight="double(n)")
     rivals = max(schema.n_classes - 1, 1)
     is_leaf = "kind = 'leaf'"
     error_rate = f"try_divide({total('weight - label_weight', is_leaf)}, max(weight))"
-    trees, factors = [], []
+    trees = []
     while True:
-        grown = grow(replace(examples, rows=weighted), rules=rules)
-        nodes, found = measured(grown.hint("rebalance"), written, error=error_rate)
+        grown = grow_shallow(replace(examples, rows=weighted), schema, rules)
+        nodes, found = measured(grown, written, error=error_rate)
         error = max(found["error"] or 0.0, LEAST_ERROR)
         # Nine digits, so that the order of floating-point sums cannot change a vote.
         vote_weight = round(math.log(rivals * (1 - error) / error), 9)
@@ -102,8 +103,6 @@ def boost(
         # Raise the weight of the errors, keeping the total weight as it is.
         stress = math.exp(vote_weight)
         scale = 1 / (1 - error + error * stress)
-        factors.append([scale, scale * stress])
-        own = f"zip_with(ballots, {literal(factors)}, (ballot, pair) -> pair[int(ballot <> label)])"
-        weight = f"aggregate({own}, double(n), (so_far, factor) -> so_far * factor)"
-        judged = with_ballots(examples.rows, reduce(DataFrame.union, trees), schema, len(trees))
-        weighted = derive(judged, weight=weight).drop("ballots")
+        factor = f"{literal([scale, scale * stress])}[int(ballots[0] <> label)]"
+        judged = with_ballots(weighted, derive(nodes, tree_no="0"), schema, 1)
+        weighted = derive(judged, weight=f"weight * {factor}").drop("ballots")
