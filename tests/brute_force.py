@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from fractions import Fraction
+from functools import cache
+from itertools import combinations, permutations
 
 
 def class_weights(rows, weight_of=None):
@@ -66,3 +69,124 @@ def prune(nodes, domains, merit, path=""):
     if not below or sum(best for best, _ in below) <= merit[path]:
         return merit[path], [path]
     return sum(best for best, _ in below), [path, *(p for _, kept in below for p in kept)]
+
+
+def predictor(nodes, domains):
+    """The function that gives a row its leaf's label, or None if its walk is stuck."""
+    tree = {path: (split, label) for path, split, _, label in nodes}
+
+    @cache
+    def predict(row):
+        path = ""
+        while (split := tree[path][0]) is not None:
+            if row[split] not in domains[split]:
+                return None
+            path = child_path(path, domains[split].index(row[split]))
+        return tree[path][1]
+
+    return predict
+
+
+def shapley_values(predict, background, row):
+    """The worth of no attribute, and what each adds on average over all orders of adding them."""
+    columns, others = range(len(row)), Counter(background)
+
+    @cache
+    def worth(given):
+        mixed = (tuple(row[i] if i in given else other[i] for i in columns) for other in others)
+        agreeing = (n for own, n in zip(mixed, others.values()) if predict(own) == predict(row))
+        return sum(agreeing) / len(background)
+
+    added = [[] for _ in columns]
+    for order in permutations(columns):
+        for place, column in enumerate(order):
+            before = frozenset(order[:place])
+            added[column].append(worth(before | {column}) - worth(before))
+    return worth(frozenset()), [math.fsum(own) / len(own) for own in added]
+
+
+def leaf_tests(nodes, domains, path="", tests=()):
+    """``(path, label, [(column, value), ...])`` of every leaf, in print order."""
+    _, split, _, label = next(node for node in nodes if node[0] == path)
+    if split is None:
+        return [(path, label, sorted(tests))]
+    return [
+        leaf
+        for position, value in enumerate(domains[split])
+        for leaf in leaf_tests(nodes, domains, child_path(path, position), (*tests, (split, value)))
+    ]
+
+
+def subsets(items):
+    return [part for size in range(len(items) + 1) for part in combinations(items, size)]
+
+
+def weak_slices(rows, names, min_rows, margin=Fraction(1, 10)):
+    """The weak slices of rows that have a value for each name and then whether they are errors."""
+    sizes, errors = Counter(), Counter()
+    for *values, is_error in rows:
+        slices = subsets([f"{name} = {own}" for name, own in zip(names, values) if own is not None])
+        sizes.update(slices)
+        errors.update(slices if is_error else [])
+    found = []
+    for tests, n in sizes.items():
+        if tests and n >= min_rows:
+            broader = max(Fraction(errors[part], sizes[part]) for part in subsets(tests)[:-1])
+            if Fraction(errors[tests], n) - broader >= margin:
+                counts = len(tests), n, errors[tests]
+                found.append((" AND ".join(tests), *counts, errors[tests] / n, float(broader)))
+    return sorted(found)
+
+
+def repaired(rows, domains):
+    """Each row with its bad cells filled, followed by their number."""
+    valid = [row for row in rows if all(value in known for value, known in zip(row, domains))]
+    trees = [
+        grow([(*row, row[column]) for row in valid], [*domains, None], used=(column,))
+        for column in range(len(domains) - 1)
+    ]
+
+    def filled(row, column):
+        labels = {path: label for path, _, n, label in trees[column] if n}
+        reached = (labels[path] for path in walk(trees[column], domains, row) if path in labels)
+        return [None, *reached][-1]
+
+    results = []
+    for row in rows:
+        bad = [column for column, known in enumerate(domains) if row[column] not in known]
+        values = (filled(row, column) if column in bad else own for column, own in enumerate(row))
+        results.append((*values, len(bad)))
+    return results
+
+
+def verified(body, names, domains, rows, path="", used=(), printed=None):
+    """``(path, n, label, best_attr_idx, finding)`` of a node and of the report lines under it."""
+    weights = class_weights(rows)
+    label = max(weights, key=lambda label: (weights[label], label), default=None)
+    unused = [column for column in range(len(names)) if column not in used and len(weights) > 1]
+    left = {column: entropy_left(rows, [column]) for column in unused}
+    best = min((own for own in unused if left[own] <= min(left.values()) + 1e-10), default=None)
+    if not body:
+        is_right = not path or printed == ("null" if label is None else label)
+        finding = "should_split" if best is not None else "ok" if is_right else "other_label"
+        return [(path, len(rows), label, best, finding)]
+
+    starts = [at for at, line in enumerate(body) if not line.startswith("|----")]
+    nodes, values = [], []
+    for position, (start, stop) in enumerate(zip(starts, [*starts[1:], len(body)])):
+        test, _, printed = body[start].partition(" : ")
+        name, _, value = test.rpartition(" = ")
+        column = names.index(name) if name in names else None
+        is_open = column is not None and value not in values
+        part = [row for row in rows if is_open and row[column] == value]
+        below = [line.removeprefix("|----") for line in body[start + 1 : stop]]
+        place = child_path(path, position), (*used, column)
+        nodes += verified(below, names, domains, part, *place, printed)
+        values.append(value)
+    if best is None:
+        finding = "should_stop"
+    elif column != best:
+        finding = "other_attr"
+    else:
+        finding = "ok" if values == domains[best] else "other_branches"
+    return [(path, len(rows), label, best, finding), *nodes]

@@ -13,10 +13,12 @@ from tests.support import (
     CLUSTER_PLANS,
     assert_same_table,
     physical_plan,
+    recorded_plans,
     rows_of,
     run_sql,
     settings,
     subtrees_stay_small,
+    tops_stay_on_spark,
     watched_actions,
 )
 from treeframe import Model
@@ -109,6 +111,14 @@ WITHOUT_SQL = {
     "bagged_forest",
     "boosted_trees",
 }
+# These are compared with brute force instead, in test_diagnostics.
+BY_BRUTE_FORCE = {
+    "counterfactual_changes",
+    "explain_predictions",
+    "find_weak_slices",
+    "repair_training_rows",
+    "verify_tree_reports",
+}
 SCALES = {"small-data plans": {}, "cluster plans": CLUSTER_PLANS}
 QUERIES_AT_ONCE = 6
 
@@ -145,7 +155,7 @@ def runs(request, spark, awkward_dir):
 
 
 def test_every_plan_is_checked():
-    assert set(all_plans()) == set(EXPECTED) | WITHOUT_SQL
+    assert set(all_plans()) == set(EXPECTED) | WITHOUT_SQL | BY_BRUTE_FORCE
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -189,6 +199,25 @@ def test_no_task_gets_the_root_or_most_of_a_lone_tree(spark, data_dir, name):
         all_plans()[name](spark, data_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bagged_forest",
+        "cross_validate",
+        "fit_tree_per_dealer",
+        "monthly_backtest",
+        "resume_training",
+        "retrain_changed_datasets",
+        "train_all_datasets",
+    ],
+)
+def test_the_tops_of_keyed_trees_are_decided_from_count_tables(spark, data_dir, name):
+    with recorded_plans() as plans, tops_stay_on_spark():
+        all_plans()[name](spark, data_dir)
+    deciding = [plan for plan in plans if "posexplode(features" in plan]
+    assert len(deciding) >= 2 and not any("MapInArrow" in plan for plan in deciding)
+
+
 def test_a_later_job_loads_the_tree_from_where_the_caller_put_it(spark, data_dir, tmp_path):
     options = [data_dir, str(tmp_path / "result"), "--output-dir", str(tmp_path / "cars")]
     assert main(["query", "predict", *options]) == 1

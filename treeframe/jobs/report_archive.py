@@ -1,4 +1,4 @@
-"""Work on an archive of printed reports: importing, scoring from and comparing them.
+"""Work on an archive of printed reports: importing, scoring from, comparing and verifying them.
 
 The archive is a table of ``report_id, dataset_id, written_at, file_text``. By default a report is
 complete only if it opens with a timing line; ``timed=False`` also accepts those without one, such
@@ -9,17 +9,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from treeframe.functions.categories import position_in, split_fields
-from treeframe.functions.sql import aggregate, derive, listed, quoted
+from treeframe.functions import paths
+from treeframe.functions.categories import UNDECLARED, position_in, split_fields
+from treeframe.functions.sql import Sql, aggregate, derive, listed, quoted
+from treeframe.operators.counts import contingency
+from treeframe.operators.examples import collapse
+from treeframe.operators.lookup import Lookup
 from treeframe.operators.ordering import number_rows
+from treeframe.operators.rendering import EMPTY_LABEL
 from treeframe.operators.routing import Router, leaf_label
 from treeframe.operators.schema import Schemas
-from treeframe.operators.staging import measured
+from treeframe.operators.splits import decide
+from treeframe.operators.staging import checkpointed, measured, spread
+from treeframe.operators.validation import check_lines
 from treeframe.session import concurrently
 from treeframe.sources.reports import report_nodes, report_rules, split_reports
 from treeframe.sources.tables import save_table
 
 _AGE = ["written_at", "report_id"]
+# How a printed node differs from the one that training would make now.
+_FINDING: Sql = f"""
+CASE WHEN printed.kind = 'leaf' AND kind = 'inner' THEN 'should_split'
+     WHEN printed.kind = 'inner' AND kind = 'leaf' THEN 'should_stop'
+     WHEN kind = 'inner' AND printed.split_attr_idx <> split_attr_idx THEN 'other_attr'
+     WHEN kind = 'inner' AND NOT printed.as_declared THEN 'other_branches'
+     WHEN kind = 'leaf' AND depth > 0 AND NOT printed.label <=> nullif(label, '{EMPTY_LABEL}')
+         THEN 'other_label'
+     ELSE 'ok' END"""
 
 
 def import_reports(archive: DataFrame, output_path: str, timed: bool = True) -> DataFrame:
@@ -81,5 +97,64 @@ def diff_reports(archive: DataFrame, timed: bool = True) -> DataFrame:
     )
 
 
+def verify_reports(
+    lines: DataFrame, archive: DataFrame, schemas: Schemas, timed: bool = True
+) -> DataFrame:
+    """Decide every node of every complete report again, from the valid lines that reach it today.
+
+    Returns ``report_id``, ``path``, those lines' number ``n`` and commonest ``label``, the
+    ``best_attr_idx`` that training would split on, and the first ``finding`` that applies:
+    ``should_split``, ``should_stop``, ``other_attr``, ``other_branches`` (not the declared values
+    in order), ``other_label`` or ``ok``.
+
+    A printed name means the first attribute so named. A line takes the first matching branch, and
+    stops where there is none. Reports of a dataset without a sound header are left out.
+
+    The lines are read once and merged. All nodes of all reports then share one count table.
+    """
+    nodes = checkpointed(_under_todays_headers(_complete_reports(archive, timed), schemas))
+    examples = collapse(check_lines(lines, schemas).where("valid"), ["dataset_id"])
+    reports = Lookup.of(nodes.where("depth = 0").select("dataset_id", "report_id"), ["dataset_id"])
+    # Each tree came out of one row of the archive, so it is known to fit one.
+    routed = Router(nodes, None, ["report_id"], ["trail"]).route(
+        reports.join(examples.rows), features="CAST(features AS array<string>)"
+    )
+    along_paths = derive(
+        derive(routed, depth="explode(sequence(0, node.depth))"),
+        path=paths.ancestor("node.path", "depth"),
+        used="array_distinct(slice(node.trail, 1, depth))",
+    )
+    frontier = nodes.selectExpr(
+        "report_id",
+        "path",
+        f"array_remove(array_distinct(trail), {UNDECLARED}) AS used",
+        "struct(kind, split_attr_idx, as_declared, label) AS printed",
+    )
+    counts = contingency(along_paths, ["report_id", "path"])
+    decided = decide(frontier, counts, ["report_id"], node_cells=examples.node_cells)
+    return derive(decided, best_attr_idx="split_attr_idx", finding=_FINDING).select(
+        "report_id", "path", "n", "label", "best_attr_idx", "finding"
+    )
+
+
+def _under_todays_headers(reports: DataFrame, schemas: Schemas) -> DataFrame:
+    """The reports' nodes, with names and values replaced by their positions in the headers."""
+    named = schemas.attach(spread(reports)).where("sound")
+    nodes = report_nodes(named, ["dataset_id", "report_id", "names", "declared"], with_trail=True)
+    declared = "get(declared, split_attr_idx)"
+    return derive(nodes, split_attr_idx=position_in("names", "split_attr")).selectExpr(
+        "dataset_id",
+        "report_id",
+        "path",
+        "depth",
+        "kind",
+        "label",
+        "split_attr_idx",
+        f"branches <=> {declared} AS as_declared",
+        f"transform(branches, value -> string({position_in(declared, 'value')})) AS branches",
+        f"transform(trail, name -> {position_in('names', 'name')}) AS trail",
+    )
+
+
 def _complete_reports(archive: DataFrame, timed: bool) -> DataFrame:
     return split_reports(archive, timed).where("body IS NOT NULL")

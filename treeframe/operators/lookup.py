@@ -1,4 +1,4 @@
-"""A join to a table with one row per key that is safe at any size and under any skew."""
+"""A join to a table with few rows per key that is safe at any size and under any skew."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ STREAM_SLICES = 8
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with one row per key and a known size, ready to be joined to many rows."""
+    """A stored table with few rows per key and a known size, ready to be joined to many rows."""
 
     table: DataFrame
     keys: Sequence[str]

@@ -15,7 +15,9 @@ from treeframe.operators.routing import Router
 from treeframe.operators.schema import Schema
 from treeframe.operators.trees import with_fallback
 
-_WORKING_COLUMNS = "_block _features _node _nodes _position _slice _slices _value _walker".split()
+_WORKING_COLUMNS = """
+    _answers _block _features _node _nodes _position _slice _slices _value _walker
+""".split()
 
 
 class Predictor:
@@ -40,7 +42,7 @@ class Predictor:
         walk does not test may be null or undeclared. The arguments name the new columns; a name
         that the rows already have raises `SchemaError`.
         """
-        _refuse_clashes(rows, [path, outcome, prediction])
+        refuse_clashes(rows, [path, outcome, prediction])
         routed = self._router.route(self.schema.encode(rows, "_features"), "_node", "_features")
         answer = {
             path: "_node.path",
@@ -73,7 +75,7 @@ def predict_with_fallback(
     ``path`` and ``prediction``, all null if no source has an answer. Rows that already have such a
     column raise `SchemaError`.
     """
-    _refuse_clashes(rows, ["source", "path", "prediction"])
+    refuse_clashes(rows, ["source", "path", "prediction"])
     routed = schema.encode(rows, "_features")
     answers = {}
     for index, (source, (nodes, keys)) in enumerate(sources.items()):
@@ -90,7 +92,8 @@ def predict_with_fallback(
     )
 
 
-def _refuse_clashes(rows: DataFrame, added: Sequence[str]) -> None:
+def refuse_clashes(rows: DataFrame, added: Sequence[str]) -> None:
+    """Raise `SchemaError` if the rows have a column that is to be added, or used on the way."""
     taken = {name.lower() for name in rows.columns}
     for name in (*added, *_WORKING_COLUMNS):
         if name.lower() in taken:

@@ -39,6 +39,10 @@ class CarTables:
         """The change feed of unlabelled cars, as stored."""
         return self._load("car_offers")
 
+    def revisions(self) -> DataFrame:
+        """The attributes of each revision of an offer, once however often it was sent."""
+        return self.offers().select("offer_id", "revision", *self.schema.attributes).distinct()
+
     def dealer_trees(self) -> DataFrame:
         """The node table of the dealers' own, mostly unfinished trees."""
         return self._nodes("dealer_trees", DEALER)

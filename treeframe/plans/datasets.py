@@ -79,6 +79,7 @@ def merge_counts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     valid = _valid_lines(spark, data_dir, _schemas(spark, data_dir))
     store = CountStore(spark, output_dir or fresh_folder(spark, "counts"), DATASET)
     store.backfill(derive(valid, features=validation.ATTRIBUTE_FIELDS), "written_at")
+    store.compact()
     return derive(store.read(), n_batches="int(n_batches)")
 
 
@@ -155,6 +156,15 @@ def diff_tree_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_archive.diff_reports(load_table(spark, data_dir, "report_files"))
 
 
+def verify_tree_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where training on today's lines would decide otherwise than each printed tree did."""
+    return report_archive.verify_reports(
+        _lines(spark, data_dir),
+        load_table(spark, data_dir, "report_files"),
+        _schemas(spark, data_dir),
+    )
+
+
 def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.parse_headers(load_table(spark, data_dir, "header_files"))
 

@@ -1,4 +1,4 @@
-"""Applying and watching the finished models in ``car_trees``."""
+"""Applying, explaining and watching the finished models in ``car_trees``."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from treeframe.jobs.stores import PredictionStore
 from treeframe.model import Model
 from treeframe.operators import evaluation
 from treeframe.operators.counts import class_counts, class_counts_along_paths, class_shares
+from treeframe.operators.explanation import Explainer
 from treeframe.operators.lookup import Summary
-from treeframe.operators.routing import Router
+from treeframe.operators.routing import Router, leaf_label
+from treeframe.operators.slices import weak_slices
 from treeframe.operators.trees import describe, with_used
 from treeframe.plans.car_tables import DEALER, LIVE_MODEL, MODEL, TRIAL_MODEL, CarTables
 from treeframe.session import fresh_folder
@@ -41,6 +43,7 @@ def upsert_predictions(
     folder = output_dir or fresh_folder(spark, "predictions")
     store = PredictionStore(spark, folder, cars.live_predictor(), "offer_id", DEALER)
     store.backfill(cars.offers(), "arrived_at")
+    store.compact()
     return store.read()
 
 
@@ -76,6 +79,33 @@ def leaf_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.leaf_drift(cars.model(LIVE_MODEL), cars.schema, cars.valid_ratings(), offers)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each value of an offer speaks for its predicted class, against the valid ratings."""
+    cars = CarTables(spark, data_dir)
+    explainer = Explainer(cars.model(LIVE_MODEL), cars.schema)
+    return explainer.contributions(cars.revisions(), cars.valid_ratings()).select(
+        "offer_id", "revision", "attr", "prediction", "base", "contribution"
+    )
+
+
+def counterfactual_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest changes to each offer that would make the live model give it each other class."""
+    cars = CarTables(spark, data_dir)
+    explainer = Explainer(cars.model(LIVE_MODEL), cars.schema)
+    return explainer.counterfactuals(cars.revisions()).select(
+        "offer_id", "revision", "target", "prediction", "path", "n_changes", "changes"
+    )
+
+
+def find_weak_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of attribute values, dealer and month on which the live model is weak."""
+    cars = CarTables(spark, data_dir)
+    routed = Router(cars.model(LIVE_MODEL), cars.schema).route(cars.valid_ratings())
+    dated = derive(routed, month="date_format(date(rated_at), 'yyyy-MM')")
+    dimensions = [*cars.schema.attributes, *DEALER, "month"]
+    return weak_slices(dated, dimensions, is_error=f"NOT {leaf_label()} <=> label")
+
+
 def write_tree_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from treeframe.functions.categories import UNDECLARED
 from treeframe.functions.sampling import fold_of
 from treeframe.functions.sql import derive
+from treeframe.jobs.repair import repair_table
 from treeframe.model import Model, fit
 from treeframe.operators import evaluation, pruning
 from treeframe.operators.examples import balance_classes, collapse
@@ -30,6 +31,15 @@ def encode_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_rows(cars.ratings(), cars.schema).selectExpr("rating_id", *positions)
 
 
+def repair_training_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the ratings with their null and undeclared attribute values filled in by trees."""
+    cars = CarTables(spark, data_dir)
+    ratings = cars.ratings().select("rating_id", *cars.schema.columns)
+    return repair_table(ratings, cars.schema, output_dir or fresh_folder(spark, "repair"))
+
+
 def fit_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and store the full tree of the valid ratings, quarantining the others."""
     cars = CarTables(spark, data_dir)

@@ -54,17 +54,20 @@ def split_reports(files: DataFrame, timed: bool = True) -> DataFrame:
     return derive(lines, body=body).drop("file_text", "_lines")
 
 
-def report_nodes(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
+def report_nodes(reports: DataFrame, keys: Sequence[str], with_trail: bool = False) -> DataFrame:
     """The node table of the complete ones among split reports.
 
     A report knows names rather than positions, so an inner node has ``split_attr`` and, in
-    ``branches``, the values that lead to its children. Only leaves have a label.
+    ``branches``, the values that lead to its children. Only leaves have a label. ``with_trail``
+    adds ``trail``, the names that the node's ancestors test, the root's first.
     """
-    nodes = """transform(outline, (place, i) -> struct(
+    trail = f"transform(place.trail, at -> {_tested_name('entries[at].test')})"
+    nodes = f"""transform(outline, (place, i) -> struct(
         place.path AS path,
         size(place.trail) AS depth,
         if(i = 0, size(entries) = 0, get(entries, i - 1).label IS NOT NULL) AS is_leaf,
         get(entries, i - 1) AS own,
+        {trail if with_trail else 'NULL'} AS trail,
         transform(place.children, child -> entries[child].test) AS child_tests))"""
     report = [quoted(key) for key in keys]
     placed = _outlined(reports).selectExpr(*report, f"inline({nodes})")
@@ -78,6 +81,7 @@ def report_nodes(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"nullif(own.label, '{EMPTY_LABEL}') AS label",
         f"{_tested_name('get(child_tests, 0)')} AS split_attr",
         f"transform(child_tests, test -> {_tested_value('test')}) AS branches",
+        *(["trail"] if with_trail else []),
     )
 
 
