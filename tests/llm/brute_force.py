@@ -4,12 +4,23 @@ from __future__ import annotations
 
 import math
 import re
+import struct
+import zlib
 from collections import Counter
+from fractions import Fraction
+from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import xxhash
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from tests.llm.corpora import usable_vectors
+from treeframe.llm import toxicity
+from treeframe.llm.arrays import MIX_FIRST, MIX_SECOND
+from treeframe.llm.queries import SECOND_TOKENIZER, TOKENIZER
+from treeframe.llm.tokenizer import token_bytes, tokenizer_path
 
 
 def words(text):
@@ -106,3 +117,157 @@ def unigram_scores(training, rows):
         score = math.fsum(math.log10((n + 1) / (total + len(counts) + 1)) for n in seen)
         results.append((doc_id, len(seen), sum(map(bool, seen)), total, score))
     return results
+
+
+def earliest_deadline_first(weights, blocks):
+    """The source of each slot, until one is called on that has no block left. Ties go by order."""
+    shares = {name: Fraction(weight) / sum(weights.values()) for name, weight in weights.items()}
+    served, order = Counter(), []
+    while True:
+        released = (name for name in shares if served[name] // shares[name] <= len(order))
+        name = min(released, key=lambda name: math.ceil((served[name] + 1) / shares[name]))
+        if served[name] == blocks[name]:
+            return order
+        served[name] += 1
+        order.append(name)
+
+
+def quality_score(model, text):
+    """The sigmoid of the weights of a text's n-grams, repeats and echoes."""
+    tokens = re.findall(rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff\s]+", (text or "").encode())
+    hashes, counts = [xxhash.xxh64_intdigest(token) for token in tokens], Counter()
+    for length in range(1, model.features.longest + 1):
+        for at in range(len(tokens) - length + 1):
+            value = 0
+            for own in hashes[at : at + length]:
+                value = (value * int(MIX_FIRST) + own) % 2**64
+            for shift, factor in ((30, MIX_FIRST), (27, MIX_SECOND), (31, 1)):
+                value = (value ^ value >> shift) * int(factor) % 2**64
+            counts[max(value >> 64 - model.features.bits, 3)] += 1
+    total = counts.total()
+    counts[1] = total - len(counts)
+    counts[2] = sum(left == right for gap in (1, 2) for left, right in zip(tokens, tokens[gap:]))
+    terms = (float(model.weights[at]) * math.sqrt(n / (total or 1)) for at, n in counts.items())
+    return 1 / (1 + math.exp(-float(model.weights[0]) - math.fsum(terms)))
+
+
+def toxicity_score(model, text):
+    """One minus the chance that neither the leak nor any sentence makes the text toxic."""
+    weight_of, chances = dict(zip(model.cues.view(np.uint64).tolist(), model.parameters)), []
+    for sentence in re.split(rb"\n|[.!?][\"')\]]*\s", (text or "").encode()):
+        features = set()
+        for word in re.findall(rb"[0-9A-Za-z\x80-\xff]+", sentence):
+            lower = "".join(letter.lower()[0] for letter in word.decode())
+            plain = lower.strip(toxicity.CLINGING_MARKS)
+            stems = (~xxhash.xxh64_intdigest(plain[:n].encode()) for n in toxicity.STEM_CHARS)
+            features |= {xxhash.xxh64_intdigest(plain.encode()), *(own % 2**64 for own in stems)}
+        if features:
+            logit = math.fsum(weight_of.get(own, 0) for own in features) - toxicity.EVEN_WEIGHT
+            chances.append((1 + math.exp(-toxicity.EVEN_WEIGHT)) / (1 + math.exp(logit)))
+    part = min(1, toxicity.DOUBT_SPAN / (len(chances) or 1))
+    harmless = math.prod(own**part if own > 0.5 else own for own in chances)
+    return 1 - harmless / (1 + math.exp(model.parameters[-1]))
+
+
+def rendezvous(key, weights):
+    """The shard with the shortest wait."""
+    of_key = 42 if key is None else xxhash.xxh64_intdigest(str(key).encode(), 42)
+    seed = xxhash.xxh64_intdigest(struct.pack("<Q", of_key), 42)
+
+    def wait(shard):
+        draw = ((xxhash.xxh64_intdigest(struct.pack("<i", shard), seed) >> 12) + 0.5) / 2**52
+        return -math.log(draw) / weights[shard]
+
+    return min((shard for shard in sorted(weights) if weights[shard]), key=wait)
+
+
+def shard_manifest(rows, weights):
+    """``(doc_id, size, text_crc32, shard, slot)`` of each row."""
+    encoded = ((doc_id, (text or "").encode()) for doc_id, text in rows)
+    records = [(doc_id, len(raw) + 16, zlib.crc32(raw)) for doc_id, raw in encoded]
+    filled, manifest = Counter(), []
+    for record in sorted(records, key=lambda own: (own[0] is not None, own[0] or 0, own[2])):
+        shard = rendezvous(record[0], weights)
+        manifest.append((*record, shard, filled[shard]))
+        filled[shard] += 1
+    return manifest
+
+
+@cache
+def _libraries():
+    first = Tokenizer.from_file(tokenizer_path(TOKENIZER))
+    first.encode_special_tokens = True
+    return first, SentencePieceProcessor(model_file=tokenizer_path(SECOND_TOKENIZER))
+
+
+def two_spellings(text):
+    """Each tokenizer's ``(id, bytes)`` tokens for the text, or none if either misspells it."""
+    first, second = _libraries()
+    spaced = " " + (text or "")
+    encoded = first.encode(spaced, add_special_tokens=False)
+    sides = [list(zip(encoded.ids, map(token_bytes, encoded.tokens))), []]
+    for number in second.encode(text or ""):
+        piece = second.id_to_piece(number)
+        byte = re.fullmatch("<0x(..)>", piece)
+        raw = bytes.fromhex(byte[1]) if byte else piece.replace("▁", " ").encode()
+        sides[1].append((number, raw))
+    is_faithful = all(b"".join(raw for _, raw in side) == spaced.encode() for side in sides)
+    return sides if is_faithful else [[], []]
+
+
+def alignment_summaries(rows):
+    """``(doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups)`` of each row."""
+    texts = []
+    for doc_id, text in rows:
+        a, b = sides = two_spellings(text)
+        token_of_byte = ([at for at, (_, raw) in enumerate(side) for _ in raw] for side in sides)
+        links = [(a[i][0], b[j][0]) for i, j in set(zip(*token_of_byte))]
+        ends = [list(accumulate(len(raw) for _, raw in side)) for side in sides]
+        cuts = set(ends[0]) & set(ends[1])
+        halves = (
+            "".join(f"{number}{' ' if end in cuts else ','}" for (number, _), end in zip(side, own))
+            for side, own in zip(sides, ends)
+        )
+        groups = ";".join(map("|".join, zip(*map(str.split, halves))))
+        texts.append(((doc_id, len(a), len(b), len(cuts), len(links)), links, groups))
+    counts, highest = Counter(link for _, links, _ in texts for link in links), Counter()
+    for (_, b_id), n in counts.items():
+        highest[b_id] = max(highest[b_id], n)
+    best = {link for link, n in counts.items() if n == highest[link[1]]}
+    return [
+        (*sizes, sum(link in best for link in links), sum(map(counts.get, links)), groups)
+        for sizes, links, groups in texts
+    ]
+
+
+def phrase_counts(rows, longest):
+    """For ``(text, lang)`` rows, the count of each ``(lang, *words)``; without words, of all."""
+    counts = Counter()
+    for text, lang in rows:
+        lang = "und" if lang is None else lang
+        for own in map(lower_words, re.split(r"[.,;:!?\x0A-\x0D]", text or "")):
+            counts[(lang,)] += len(own)
+            for length in range(1, longest + 1):
+                counts.update((lang, *own[at : at + length]) for at in range(len(own) - length + 1))
+    return counts
+
+
+def collocations(rows, min_count=30):
+    """``(lang, rank, phrase, a, l, r, n, score)`` for ``(text, lang)`` rows, in order."""
+    counts, longer = phrase_counts(rows, 4), Counter()
+    candidates = {key: a for key, a in counts.items() if len(key) > 2 and a >= min_count}
+    for (lang, *own), a in candidates.items():
+        for length in range(2, len(own)):
+            for inner in ((lang, *own[at : at + length]) for at in range(len(own) - length + 1)):
+                longer[inner] = max(longer[inner], a)
+    scored = []
+    for (lang, *own), a in candidates.items():
+        cuts = [(counts[(lang, *own[:k])], counts[(lang, *own[k:])]) for k in range(1, len(own))]
+        weakest = min(cuts, key=lambda cut: 2_000_000 * a // sum(cut))
+        if 100 * longer[(lang, *own)] < 80 * a:
+            scored.append((lang, -(2_000_000 * a // sum(weakest)), -a, " ".join(own), weakest))
+    ranks, ranked = Counter(), []
+    for lang, loss, rarity, phrase, weakest in sorted(scored):
+        ranks[lang] += 1
+        ranked.append((lang, ranks[lang], phrase, -rarity, *weakest, counts[(lang,)], -loss))
+    return ranked

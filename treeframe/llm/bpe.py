@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from treeframe.llm.arrays import flat, nested, objects
 from treeframe.llm.automaton import TokenAutomaton
-from treeframe.llm.documents import bound_batches, texts_of
+from treeframe.llm.documents import texts_of
 from treeframe.llm.tokenizer import PreTokenizer, TokenizerFile, token_bytes, token_text
 from treeframe.llm.tokens import joined_bytes
 
@@ -24,10 +24,15 @@ REMEMBERED_BYTES = 64
 
 
 class BpeCodec:
-    """A tokenizer file, compiled once. Its tables travel to the tasks, which read no file."""
+    """A tokenizer file, compiled once. Its tables travel to the tasks, which read no file.
 
-    def __init__(self, tokenizer_path: str) -> None:
+    ``labels`` holds the bytes of each id. Without ``match_specials``, no string is special.
+    """
+
+    def __init__(self, tokenizer_path: str, match_specials: bool = True) -> None:
         tokenizer = TokenizerFile.load(tokenizer_path)
+        if not match_specials:
+            tokenizer = tokenizer._replace(specials={})
         merges = [(token_bytes(left), token_bytes(right)) for left, right in tokenizer.merges]
         self.automaton = TokenAutomaton.compile(merges)
         self.id_of_arc = [tokenizer.vocabulary[token_text(own)] for own in self.automaton.labels]
@@ -37,7 +42,7 @@ class BpeCodec:
         label_of |= {number: special for special, number in self._specials.items()}
         # The empty label at the end stands for every unknown id.
         labels = [label_of.get(number, b"") for number in range(max(label_of) + 2)]
-        self._labels = pa.array(labels, pa.large_binary())
+        self.labels = pa.array(labels, pa.large_binary())
 
     def encode(self, text: Column) -> Column:
         """The token ids of a text: those of the arcs on each pre-token's path."""
@@ -50,7 +55,7 @@ class BpeCodec:
 
     def decode(self, ids: Column) -> Column:
         """The text that token ids stand for: the labels of their arcs, end to end."""
-        labels = self._labels
+        labels = self.labels
 
         @F.arrow_udf("string")
         def decode(sequences: pa.Array) -> pa.Array:
@@ -64,11 +69,15 @@ class BpeCodec:
         @F.arrow_udf("struct<ids: array<int>, decoded: string>")
         def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for ids in self._encoded(batches):
-                decoded = _spelled(ids, self._labels)
+                decoded = _spelled(ids, self.labels)
                 yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
         return round_trip(text)
 
+    def encode_batch(self, texts: pa.Array) -> pa.ListArray:
+        """As `encode`, for texts that a task already holds."""
+        return next(self._encoded(iter([texts])))
+
     def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         remembered = lru_cache(REMEMBERED_WORDS)(self._packed_ids)
         for texts in batches:
@@ -91,7 +100,7 @@ def encode_documents(docs: DataFrame, codec: BpeCodec) -> DataFrame:
 
     No begin or end token is added, a special string inside a text becomes its own token, and
     nothing is truncated. A null or empty text has no ids. Repeated rows and rows without an id
-    each get a result, and an empty table gives none.
+    each get a result, other columns are ignored, and an empty table gives no rows.
     """
     return texts_of(docs).select("doc_id", codec.encode(F.col("text")).alias("ids"))
 
@@ -102,7 +111,6 @@ def decode_documents(encoded: DataFrame, codec: BpeCodec) -> DataFrame:
     A null list gives the empty text. Null and unknown ids are skipped, and bytes that are not
     UTF-8 become U+FFFD.
     """
-    bound_batches(encoded.sparkSession)
     return encoded.select("doc_id", "ids", codec.decode(F.col("ids")).alias("text"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeframe.operators.lookup import Lookup
-from treeframe.operators.staging import measured, written
+from treeframe.operators.staging import measured, release, written
 
 EDGE_SCHEMA = "node long, other long"
 TASK_EDGES = 1_000_000
@@ -32,10 +32,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = _first_neighbours(edges, step=len(merges)).coalesce(tasks)
         merge = Lookup.of(leaders, ["node"], written)
         merges.append(merge.table)
+        spent = edges
         for _ in range(2):
             edges = merge.join(edges).selectExpr("other AS node", "root AS other")
         between = edges.where("node != other").coalesce(tasks)
         edges, count = _stored(between.mapInArrow(_thin, EDGE_SCHEMA))
+        release(spent)
     if not merges:
         return edges.selectExpr("node", "other AS root")
     return reduce(_follow, reversed(merges))

@@ -6,16 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeframe.functions.sql import quoted
+from treeframe.session import SESSION_DEFAULTS
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-# The arrays that a task derives from a batch of text are some twenty times its size.
-BATCH_BYTES = 3 * 2**20
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Keep the batches sent to Python small, unless the session has chosen their size itself."""
+    """Give a session that has not chosen a size for Arrow batches the library's default.
+
+    This is for the start of a whole job. No operator changes a setting.
+    """
     if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        spark.conf.set(BATCH_SETTING, SESSION_DEFAULTS[BATCH_SETTING])
 
 
 def whole_text() -> Column:
@@ -34,7 +36,6 @@ def variant() -> Column:
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``variant`` and ``text`` of every row, ready to be sent to Python."""
-    bound_batches(docs.sparkSession)
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         variant().alias("variant"),

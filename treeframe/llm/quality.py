@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeframe.llm.arrays import flat, gram_hashes, nested, offsets_of, sigmoid, tally
-from treeframe.llm.documents import bound_batches, texts_of, whole_text
+from treeframe.llm.documents import texts_of, whole_text
 from treeframe.llm.storage import load_arrays, save_arrays
 from treeframe.llm.tokens import LETTER_AND_SYMBOL_RUNS, Terms, split_runs
 from treeframe.llm.training import SHARDS, labelled_texts
@@ -148,15 +148,14 @@ def train_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score``, from 0 to 1, of every row, repeated or without an id as it may be.
 
-    Texts count in full. A null or empty one is scored by the intercept alone. An empty table
-    gives no rows.
+    Texts count in full. A null or empty one is scored by the intercept alone. Other columns are
+    ignored, and an empty table gives no rows.
     """
     return texts_of(docs).select("doc_id", model.score(F.col("text")).alias("score"))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, to which `score_quality` gives ``min_score`` or more."""
-    bound_batches(docs.sparkSession)
+    """The rows to which `score_quality` gives ``min_score`` or more, with any columns unchanged."""
     return docs.where(model.score(whole_text()) >= min_score)
 
 

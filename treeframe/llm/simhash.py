@@ -43,7 +43,8 @@ def simhash_groups(
 
     A null, empty or blank text has fingerprint zero and links like any other. Long texts count in
     full. Repeated rows each get a result. A row without an id links too, but never names a
-    component: ``component_id`` is null if no member has an id. An empty table gives no rows.
+    component: ``component_id`` is null if no member has an id. Other columns are ignored, and an
+    empty table gives no rows.
     """
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")

@@ -87,7 +87,8 @@ def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame
 
     A null text is an empty one, and long texts count in full. Rows that share an id are judged
     each on its own and never against each other. A row without an id is neither earlier nor later
-    than any: it loses nothing and takes nothing. An empty table gives no rows.
+    than any: it loses nothing and takes nothing. Other columns are ignored, and an empty table
+    gives no rows.
     """
     rows = _cut_repeats(docs.select("doc_id", "text"), window_words)
     return rows.select("doc_id", "n_words", "n_removed", "spans", "kept_text")
@@ -97,7 +98,8 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     """The documents without the passages that `find_repeats` finds.
 
     A document that loses all its words goes. One that loses none stays exactly as it is, even if
-    its text is null. Where a text is shortened, a column ``n_chars`` is brought up to date.
+    its text is null. Where a text is shortened, a column ``n_chars`` is brought up to date. Other
+    columns pass unchanged, whatever they are called.
     """
     used = ("doc_id", "text", "n_chars")
     rows = _cut_repeats(set_aside(docs, *used), window_words)

@@ -24,7 +24,8 @@ def count_tokens(
     ``broadcast_terms`` says how many pre-tokens are joined without a shuffle; it changes no count.
 
     A null or empty text has no tokens, a special string counts as one, and nothing is truncated.
-    Repeated rows and rows without an id each get a result, and an empty table gives none.
+    Repeated rows and rows without an id each get a result, other columns are ignored, and an empty
+    table gives no rows.
     """
     tokenizer = TokenizerFile.load(tokenizer_path)
     split = PreTokenizer(tokenizer.specials)

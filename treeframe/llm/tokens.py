@@ -44,11 +44,15 @@ class Tokens(NamedTuple):
 
     def terms(self) -> Terms:
         """Number the tokens so that equal bytes, and only those, get equal numbers."""
+        encoded = self.texts(np.arange(len(self.starts))).dictionary_encode()
+        return Terms(encoded.indices.to_numpy(), encoded.dictionary, self.offsets)
+
+    def texts(self, numbers: np.ndarray) -> pa.Array:
+        """The bytes of the tokens with the given numbers."""
         cuts = np.zeros(2 * len(self.starts) + 1, np.int32)
         cuts[1::2], cuts[2::2] = self.starts, self.ends
         gaps_and_tokens = binary_array(self.data, cuts)
-        encoded = gaps_and_tokens.take(np.arange(1, len(cuts) - 1, 2)).dictionary_encode()
-        return Terms(encoded.indices.to_numpy(), encoded.dictionary, self.offsets)
+        return gaps_and_tokens.take(2 * numbers + 1)
 
     def passages(self, first: np.ndarray, sizes: np.ndarray) -> list[bytes]:
         """Runs of consecutive tokens as they are written, with whatever lies between them."""
