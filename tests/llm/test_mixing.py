@@ -6,17 +6,17 @@ import math
 from collections import Counter
 from fractions import Fraction
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from tests.llm.brute_force import earliest_deadline_first
 from tests.llm.corpora import bag, with_clashing_columns
 from tests.support import recorded_plans, rows_of, settings, table_of
+from treeframe.llm.apportionment import SourceSizes
 from treeframe.llm.fair_cycle import fair_cycle
-from treeframe.llm.mixing import (
-    damped_weights,
-    mix_sources,
-    schedule_sources,
-    with_stored_positions,
-)
+from treeframe.llm.mixing import mix_sources, schedule_sources, with_stored_positions
+from treeframe.llm.queries import mixture_quotas
 from treeframe.operators.staging import written
 
 COLUMNS = "doc_id bigint, source string"
@@ -26,18 +26,6 @@ def corpus(spark, sizes):
     return table_of(spark, enumerate(Counter(sizes).elements()), COLUMNS)
 
 
-def earliest_deadline_first(shares, blocks):
-    """The source of each slot, until one is called on that has no block left."""
-    served, order = Counter(), []
-    while True:
-        released = (name for name in shares if served[name] // shares[name] <= len(order))
-        name = min(released, key=lambda name: (math.ceil((served[name] + 1) / shares[name]), name))
-        if served[name] == blocks[name]:
-            return order
-        served[name] += 1
-        order.append(name)
-
-
 @pytest.mark.parametrize(
     "weights",
     [
@@ -72,20 +60,43 @@ def test_the_order_does_not_depend_on_partitioning_and_needs_no_python(spark):
         assert rows_of(schedule_sources(docs.repartition(5), weights)) == rows_of(schedule)
 
 
-def test_a_dominant_source_is_damped_and_tiny_ones_keep_their_own_weights(spark):
-    sizes = {"hot": 900, "a": 140, "b": 140, "c": 4, "d": 6, None: 10}
-    weights = damped_weights(corpus(spark, sizes), block_docs=1)
-    # The six sources average 200, so the hot one counts as 200 * sqrt(4.5).
-    assert dict(weights.collect()) == {**sizes, "hot": 425}
+def test_a_budget_is_apportioned_exactly_and_no_source_gets_more_than_it_has(spark, any_scale):
+    sizes = {"hot": 900, "a": 400, "b": 100, "c": 4, None: 16}
+    sources = SourceSizes(corpus(spark, sizes))
+
+    def quotas(*arguments):
+        return dict(rows_of(sources.apportion(*arguments), "source", "quota"))
+
+    assert quotas() == quotas(10**9) == sizes
+    # The square roots are 30, 20, 10, 2 and 4. Twelve times that is more than the last three have.
+    assert quotas(720) == {**sizes, "hot": 360, "a": 240}
+    assert sorted(quotas(121, 0).values()) == [4, 16, 33, 34, 34]
+    targets = [("hot", 0.25), (None, 0.5), ("a", 0.75), ("b", 0.0), ("absent", 1.0)]
+    table = table_of(spark, targets, "source string, weight double")
+    assert quotas(216, table) == {"hot": 50, "a": 150, None: 16}
+    assert quotas(1_400, table) == {"hot": 900, "a": 400, None: 16}
+
+
+@pytest.mark.parametrize(
+    "sizes",
+    [
+        pytest.param({str(i): 490 if i < 20 else 1 for i in range(220)}, id="a long tail"),
+        pytest.param({"a": 50, "b": 50}, id="two sources"),
+        pytest.param({None: 30}, id="one source"),
+    ],
+)
+def test_the_usual_quotas_keep_every_document_unless_a_source_dominates(spark, sizes):
+    docs = corpus(spark, sizes)
+    assert bag(mix_sources(docs, mixture_quotas(docs))) == bag(docs)
 
 
 def test_a_long_tail_stays_whole_and_every_source_keeps_its_own_deadlines(spark, any_scale):
     tail = {None: 1, **{f"s{i}": 1 + i % 20 for i in range(1_200)}}
     docs = corpus(spark, {"hot": 12_000, **tail})
-    rows = schedule_sources(docs, damped_weights(docs)).where("in_mix").collect()
+    rows = schedule_sources(docs, mixture_quotas(docs)).where("in_mix").collect()
     kept = Counter(row.source for row in rows)
-    # The average is 20.5, so the hot source counts as sqrt(20.5 * 12,000), give or take a block.
-    assert kept.pop("hot") == pytest.approx(496, abs=8)
+    # A tenth of the 24,601 documents may go, and the hot source alone gives it.
+    assert kept.pop("hot") == 12_000 - 2_460
     assert kept == tail
     assert all(row.release <= row.slot < row.deadline for row in rows)
     blocks = sorted({(row.slot, row.source, row.block, row.target_weight) for row in rows})
@@ -107,6 +118,21 @@ def test_stretches_give_the_cycle_of_one_long_run(spark, stretch):
     assert len({(lane, turn) for _, lane, turn in turns}) == len(turns)
 
 
+def test_many_different_weights_give_the_plain_schedule(spark):
+    shares = dict(enumerate(range(120, 0, -1)))
+    turns = rows_of(fair_cycle(spark, list(shares.values()), [1] * 120, 100), "offset", "lane")
+    assert [lane for _, lane in turns] == earliest_deadline_first(shares, shares)
+
+
+def test_files_follow_each_other_by_number_beyond_their_padding(spark, tmp_path):
+    numbers = [("10001", "000"), ("99999", "999"), ("99999", "1000"), ("100000", "000")]
+    for place, (task, turn) in enumerate(numbers):
+        rows = pa.table({"expected": [2 * place, 2 * place + 1]})
+        pq.write_table(rows, tmp_path / f"part-{task}-0c12-c345-c{turn}.snappy.parquet")
+    placed = with_stored_positions(spark.read.parquet(str(tmp_path)))
+    assert rows_of(placed, "expected", "position") == [(place, place) for place in range(8)]
+
+
 def test_odd_rows_get_places_and_unweighted_ones_none(spark):
     rows = [(None, "a"), (None, "a"), (1, None), (1, None), (2, "zero")]
     weights = {"a": 1, None: 1, "zero": 0, "absent": 5}
@@ -141,7 +167,7 @@ def test_the_order_survives_being_stored_in_many_files(spark, any_scale):
 
 def test_an_empty_table_gives_an_empty_mixture(spark):
     docs = corpus(spark, {})
-    assert not bag(damped_weights(docs)) and not bag(mix_sources(docs, damped_weights(docs)))
+    assert not bag(mix_sources(docs, mixture_quotas(docs)))
     assert not bag(mix_sources(docs, {})) and not bag(schedule_sources(docs, {"a": 1}))
 
 

@@ -3,8 +3,10 @@
 A lane is a group of sources with the same share of the cycle. Their blocks have the same releases
 and deadlines, so they take turns, and one count of turns says how far each of them has got.
 
-The cycle is cut into stretches that are played through side by side. The counts at the start of a
-stretch are derived without playing the slots before it, and are exactly those of one long run.
+The cycle is cut into stretches that are worked out side by side. Each lane's count at the end of a
+stretch is derived without playing through the slots before it, and is exactly that of one long
+run. That names the blocks of the stretch, which then take their slots in order of urgency. So a
+slot costs about the same however many lanes there are.
 """
 
 from __future__ import annotations
@@ -14,62 +16,56 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from treeframe.functions.sql import Sql, aggregate, derive
 from treeframe.session import shuffle_partitions
 
 STRETCH_SLOTS = 1_024
 
-# A source without a share has neither: its blocks are never released.
-RELEASE = "IF({share} > 0, ({block} * cycle) DIV {share}, NULL)"
-DEADLINE = "IF({share} > 0, (({block} + 1) * cycle + {share} - 1) DIV {share}, NULL)"
-
-_NEXT_BLOCK = {"block": "(next DIV members[lane])", "share": "shares[lane]"}
-_MOST_URGENT = f"""
-    array_min(transform(state.served, (next, lane) -> IF(
-        {RELEASE.format(**_NEXT_BLOCK)} <= now,
-        struct({DEADLINE.format(**_NEXT_BLOCK)} AS deadline, lane AS lane),
-        NULL
-    ))).lane
-"""
-_LANE_OF_EACH_SLOT = f"""
-    aggregate(
-        sequence(start, stop - 1),
-        struct(served AS served, CAST(array() AS array<int>) AS lanes),
-        (state, now) -> transform(array({_MOST_URGENT}), chosen -> struct(
-            transform(state.served, (n, lane) -> n + int(lane = chosen)) AS served,
-            array_append(state.lanes, chosen) AS lanes
-        ))[0],
-        state -> state.lanes
-    )
-"""
-# No slot is idle, so this many of the blocks released before a slot are still waiting at it.
-_BACKLOG = """
-    aggregate(
-        zip_with(shares, members, (share, n) -> n * ((share * now + cycle - 1) DIV cycle)),
-        -now,
-        (total, released) -> total + released
-    )
-"""
+# Those left waiting are the least urgent, so the room is handed out from the latest deadline down.
+# Blocks with less room were released earlier, and take up the room of the later ones as well.
 _SERVED = """
     aggregate(
         newest,
-        struct(newest.room AS rooms, CAST(array() AS array<struct<lane: int, n: long>>) AS served),
+        struct(rooms AS free, CAST(array() AS array<long>) AS served),
         (state, own) -> transform(
-            array(least(own.blocks, array_min(zip_with(
-                state.rooms, newest, (room, other) -> IF(other.release >= own.release, room, NULL)
-            )))),
+            array(least(own.members, array_min(
+                slice(state.free, int(array_position(rooms, own.room)), size(rooms))
+            ))),
             waiting -> struct(
-                zip_with(state.rooms, newest, (room, other) ->
-                    room - IF(other.release >= own.release, waiting, 0)
-                ) AS rooms,
-                array_append(state.served, struct(own.lane AS lane, own.turns - waiting AS n))
-                    AS served
+                IF(waiting = 0, state.free, zip_with(state.free, rooms, (free, room) ->
+                    IF(room < own.room, free, free - waiting)
+                )) AS free,
+                state.served || array(own.released - waiting) AS served
             )
         )[0],
-        state -> sort_array(state.served).n
+        state -> state.served
+    )
+"""
+# The calendar has a character for each slot. The most urgent block books first, and takes the first
+# free slot from its release on, which is just where earliest-deadline-first would serve it.
+_BOOKED_SLOTS = """
+    aggregate(
+        blocks.ready,
+        struct(repeat('-', size(blocks)) AS calendar, CAST(array() AS array<int>) AS slots),
+        (state, ready) -> transform(array(locate('-', state.calendar, ready + 1)), slot -> struct(
+            overlay(state.calendar PLACING 'x' FROM slot) AS calendar,
+            state.slots || array(slot - 1) AS slots
+        ))[0],
+        state -> state.slots
     )
 """
 
 
+def release_of(block: Sql) -> Sql:
+    """The first slot that a block may take, given the columns ``share`` and ``cycle``."""
+    return f"({_wide(block)} * cycle DIV share)"
+
+
+def deadline_of(block: Sql) -> Sql:
+    """The slot before which a block is due."""
+    return f"(({_wide(f'{block} + 1')} * cycle + share - 1) DIV share)"
+
+
 def fair_cycle(
     spark: SparkSession, shares: Sequence[int], members: Sequence[int], stretch: int = STRETCH_SLOTS
 ) -> DataFrame:
@@ -77,58 +73,77 @@ def fair_cycle(
 
     Lane i has ``members[i]`` sources with ``shares[i]`` slots each. Ties go to the first lane.
     """
-    cycle = sum(share * n for share, n in zip(shares, members))
-    setting = {"shares": longs(shares), "members": longs(members), "cycle": F.expr(f"{cycle}L")}
-    slots = spark.range(cycle).toDF("now").withColumns(setting)
-    starts = spark.range(0, cycle, stretch).toDF("start").withColumns(setting)
-    newest = F.struct("deadline", "lane", "release", "room", "blocks", "turns")
+    cycle, tasks = sum(share * n for share, n in zip(shares, members)), shuffle_partitions(spark)
+    setting = {
+        "share": longs(shares)[F.col("lane")],
+        "members": longs(members)[F.col("lane")],
+        "cycle": F.expr(f"{cycle}L"),
+        "stop": F.expr(f"least(start + {stretch}, {cycle}L)"),
+    }
+    starts = spark.range(0, cycle, stretch).toDF("start").repartition(tasks, "start")
+    lanes = starts.select("start", F.posexplode(longs(shares)).alias("lane", "share"))
+    served = _served_by_stop(_newest_blocks(lanes.withColumns(setting)), tasks).withColumns(setting)
+    earlier = "lag(served, 1, 0) OVER (PARTITION BY lane ORDER BY start)"
+    active = derive(served, earlier=earlier).where("earlier < served").repartition(tasks, "start")
+    block = "turn DIV members"
+    booking = f"""struct({deadline_of(block)} AS deadline, lane, turn,
+                         int(greatest({release_of(block)} - start, 0)) AS ready)"""
+    stretches = aggregate(
+        derive(active, turn="explode(sequence(earlier, served - 1))"),
+        ["start"],
+        blocks=f"sort_array(collect_list({booking}))",
+    )
     return (
-        _newest_blocks(starts, slots, stretch)
-        .repartition(shuffle_partitions(spark), "start")
-        .groupBy("start")
-        .agg(F.sort_array(F.collect_list(newest), asc=False).alias("newest"))
-        .selectExpr("start", f"least(start + {stretch}, {cycle}) AS stop", f"{_SERVED} AS served")
-        .withColumns(setting)
-        .selectExpr("start", "served", f"posexplode({_LANE_OF_EACH_SLOT}) AS (step, lane)")
-        .selectExpr("start", "lane", "served[lane] AS before", "start + step AS offset")
-        .selectExpr(
-            "lane",
-            "before + row_number() OVER (PARTITION BY start, lane ORDER BY offset) - 1 AS turn",
-            "offset",
-        )
+        derive(stretches, slots=_BOOKED_SLOTS)
+        .selectExpr("start", "inline(arrays_zip(blocks, slots))")
+        .selectExpr("blocks.lane", "blocks.turn", "start + slots AS offset")
     )
 
 
 def longs(values: Sequence[int]) -> Column:
     """The values as a constant array."""
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})").cast("array<long>")
+    return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "").cast("array<long>")
 
 
-def _newest_blocks(starts: DataFrame, slots: DataFrame, stretch: int) -> DataFrame:
-    """For each start and lane, the first ``blocks`` that are not yet due, one for each member.
+def _newest_blocks(lanes: DataFrame) -> DataFrame:
+    """For each stretch and lane, the last ``block`` that its members release before the ``stop``.
 
-    All earlier ones have been served. Of the blocks released no later than these, at most ``room``
-    can still be waiting: the least backlog since. Those left waiting are always the least urgent,
-    so `_SERVED` hands out the room from the latest deadline down.
+    Only such blocks can still be waiting there. No slot is idle, so the backlog at a slot is the
+    number of blocks released before it less the number of slots. Of the blocks released no later
+    than these, at most ``room`` are waiting: the least backlog since.
     """
-    rest_of_stretch = f"PARTITION BY (now + {stretch - 1}) DIV {stretch} ORDER BY now DESC"
-    lows = slots.selectExpr("now", f"{_BACKLOG} AS backlog").selectExpr(
-        "now", f"min(backlog) OVER ({rest_of_stretch}) AS low"
+
+    def released_before(slot: Sql) -> Sql:
+        return f"(({_wide(slot)} * share + cycle - 1) DIV cycle)"
+
+    blocks = derive(
+        derive(lanes, last=f"{released_before('stop')} - 1"),
+        block=f"explode(sequence(least({released_before('start')}, last), last))",
     )
-    return (
-        starts.selectExpr("*", "posexplode(shares) AS (lane, share)")
-        .withColumn("block", F.expr("(share * start) DIV cycle"))
-        .selectExpr(
-            "start",
-            "lane",
-            "block",
-            "members[lane] AS blocks",
-            "members[lane] * (block + 1) AS turns",
-            f"{RELEASE.format(block='block', share='share')} AS release",
-            f"{DEADLINE.format(block='block', share='share')} AS deadline",
-        )
-        .selectExpr("*", f"greatest(release, start - {stretch}) + 1 AS now")
-        .join(lows, "now", "left")
-        .withColumn("low", F.expr("IF(release < start, low, NULL)"))
-        .selectExpr("*", "min(low) OVER (PARTITION BY lane, block ORDER BY start) AS room")
+    timed = derive(blocks, at=f"greatest({release_of('block')}, start - 1)")
+    backwards = "PARTITION BY start ORDER BY at DESC"
+    in_all = "sum(IF(block = last, members * (last + 1), 0)) OVER (PARTITION BY start)"
+    from_then_on = f"sum(members) OVER ({backwards})"
+    backlogs = derive(timed, at_stop=f"{in_all} - stop", backlog=f"{in_all} - {from_then_on} - at")
+    later = f"min(backlog) OVER ({backwards} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    newest = derive(backlogs, low=f"least({later}, at_stop)").where("block = last")
+    return derive(newest, room="min(low) OVER (PARTITION BY lane, block ORDER BY start)")
+
+
+def _served_by_stop(newest: DataFrame, tasks: int) -> DataFrame:
+    """How many turns each ``lane`` has been ``served`` by the end of each stretch."""
+    released = "members * (block + 1) AS released"
+    own = f"{deadline_of('block')} AS deadline, lane, room, members, {released}"
+    stretches = aggregate(
+        newest.repartition(tasks, "start"),
+        ["start"],
+        newest=f"sort_array(collect_list(struct({own})), false)",
+        rooms="sort_array(collect_set(room))",
     )
+    counts = derive(stretches, lane="newest.lane", served=_SERVED)
+    return counts.selectExpr("start", "inline(arrays_zip(lane, served))")
+
+
+def _wide(number: Sql) -> Sql:
+    """The number in a type in which its product with any other cannot overflow."""
+    return f"CAST({number} AS decimal(16))"

@@ -21,15 +21,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, IntegralType
 
+from treeframe.functions.sql import derive
 from treeframe.llm.documents import restore, set_aside
-from treeframe.llm.fair_cycle import DEADLINE, RELEASE, fair_cycle, longs
+from treeframe.llm.fair_cycle import deadline_of, fair_cycle, longs, release_of
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.ordering import number_rows, running_sums
 from treeframe.operators.staging import checkpointed, rereadable, written
 from treeframe.session import shuffle_partitions
 
 # In a mapping, the weight under the key None is shared by all sources that are not named, null
-# included. A table has a whole-number ``weight`` for any number of values of ``source``.
+# included. A table has a whole-number ``weight`` for any number of values of ``source``, or else a
+# ``quota`` of documents for each, such as `treeframe.llm.apportionment` gives.
 NamedWeights = Mapping[str | None, float | Fraction]
 Weights = NamedWeights | DataFrame
 
@@ -39,26 +41,38 @@ MAX_CYCLE = 20_000
 RANGES_PER_PARTITION = 16
 SCHEDULE_COLUMNS = ("target_weight", "block", "release", "deadline", "slot", "position", "in_mix")
 
+# Spark names a file after its task and its turn in that task. As text, these sort wrongly once they
+# outgrow their padding.
+_FILE_NUMBERS = {
+    "task": r"try_cast(regexp_extract(_file, r'part-(\d+)[^/]*$') AS long)",
+    "turn": r"try_cast(regexp_extract(_file, r'c(\d+)\.[^/-]*$') AS long)",
+}
+
 
 def schedule_sources(docs: DataFrame, weights: Weights, block_docs: int = BLOCK_DOCS) -> DataFrame:
     """Every row's ``doc_id``, ``source`` and place in the mixture (`SCHEDULE_COLUMNS`).
 
     A source's documents are taken in the order of a hash of their ids, ``block_docs`` to a block;
-    its last block may be short. Sorting by ``position`` gives the interleaving. The mixture ends
-    at the first slot whose source has run out, since the weights cannot be met after that; later
-    rows keep their places but are not ``in_mix``. Equal deadlines go to the first source by name;
-    with a table of weights, to the greater weight before that.
+    its last block may be short. Sorting by ``position`` gives the interleaving. Equal deadlines go
+    to the first source by name; with a table, to the greater weight before that.
+
+    With quotas, a source weighs as many blocks as its quota fills, and exactly the quotas are
+    ``in_mix``. With weights, the mixture ends at the first slot whose source has run out, since
+    they cannot be met after that. Either way the other rows keep their places.
 
     Weights are relative, and sources without documents are left out of them. Rows whose source
-    has no weight get no place. Texts are not read. Repeated rows and rows without an id each take
-    a place of their own. An empty table gives no rows.
+    has no weight get no place. Texts and other columns are not read. Repeated rows and rows without
+    an id each take a place of their own. An empty table gives no rows.
     """
     scheduled = _schedule(docs.select("doc_id", "source"), weights, block_docs)
     return scheduled.select("doc_id", "source", *SCHEDULE_COLUMNS)
 
 
 def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = BLOCK_DOCS) -> DataFrame:
-    """The rows that `schedule_sources` puts in the mixture, unchanged and in its order."""
+    """The rows that `schedule_sources` puts in the mixture, in its order.
+
+    They keep all their columns unchanged, whatever those are called.
+    """
     scheduled = _schedule(set_aside(docs, "doc_id", "source"), weights, block_docs)
     return restore(scheduled.where("in_mix").orderBy("position"), docs, "doc_id", "source")
 
@@ -66,36 +80,21 @@ def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = BLOCK_DOCS)
 def with_stored_positions(mixture: DataFrame) -> DataFrame:
     """Set ``position``: each row's number from 0 in the order in which the table was written.
 
-    Spark reads files in any order, so a stored mixture's order is recovered from their names and
-    their row numbers, without a shuffle. A table that is not read from Parquet is stored first.
+    Spark reads files in any order, so a stored mixture's order is recovered from the numbers in
+    their names and of their rows, without a shuffle. A table not read from Parquet is stored first.
     """
     origin = {"_file": F.col("_metadata.file_path"), "position": F.col("_metadata.row_index")}
     try:
         rows = mixture.withColumns(origin)
     except AnalysisException:
         rows = written(mixture).withColumns(origin)
-    files = checkpointed(rows.groupBy("_file").count())
-    ends = running_sums(files, [], ["_file"], {"rows_so_far": "count"})
+    files = checkpointed(derive(rows.groupBy("_file").count(), **_FILE_NUMBERS))
+    ends = running_sums(files, [], [*_FILE_NUMBERS, "_file"], {"rows_so_far": "count"})
     starts = Lookup.of(ends.selectExpr("_file", "rows_so_far - count AS _start"), ["_file"])
     placed = starts.join(rows, few_per_key=True)
     return placed.withColumn("position", F.expr("_start + position")).drop("_file", "_start")
 
 
-def damped_weights(
-    docs: DataFrame, exponent: float = 0.5, block_docs: int = BLOCK_DOCS
-) -> DataFrame:
-    """A ``weight`` for every ``source``, null included, that keeps large ones from dominating.
-
-    A source k times as large as the average counts as k ** ``exponent`` times as large, and smaller
-    ones count as they are. The weight is the number of blocks that so many documents take. Mixed
-    with the same ``block_docs``, no source of up to average size loses a document.
-    """
-    sizes = checkpointed(docs.groupBy(F.col("source").cast("string").alias("source")).count())
-    average = sizes.agg(F.avg("count")).first()[0] or 1.0
-    damped = F.least("count", average * (F.col("count") / average) ** exponent)
-    return sizes.select("source", F.ceil(damped / block_docs).alias("weight"))
-
-
 def _schedule(rows: DataFrame, weights: Weights, block_docs: int) -> DataFrame:
     if block_docs < 1:
         raise ValueError("Blocks need at least one document")
@@ -103,38 +102,48 @@ def _schedule(rows: DataFrame, weights: Weights, block_docs: int) -> DataFrame:
     dealt = _with_parts(_with_queues(rereadable(rows), weights))
     counts = checkpointed(dealt.groupBy("queue", "part").count())
     sizes = counts.groupBy("queue").agg(F.sum("count").alias("count"))
-    with_lanes = _lanes_by_weight if isinstance(weights, DataFrame) else _lanes_by_name
-    queues = Lookup.of(with_lanes(sizes, weights), ["queue"])
+    if isinstance(weights, DataFrame):
+        queues = Lookup.of(_lanes_by_weight(sizes, weights, block_docs), ["queue"])
+    else:
+        queues = Lookup.of(_lanes_by_name(sizes, weights), ["queue"])
     lanes = sorted(queues.table.select("lane", "share", "members").distinct().collect())
     shares, members = [lane.share for lane in lanes], [lane.members for lane in lanes]
     cycle = sum(lane.share * lane.members for lane in lanes)
     turns = Lookup.of(fair_cycle(rows.sparkSession, shares, members), ["lane", "turn"])
 
-    first_missing = queues.table.selectExpr("*", f"(count - 1) DIV {block_docs} + 1 AS block")
-    end = _with_slots(first_missing, turns, cycle).agg(F.min("slot")).first()[0] or 0
+    if "quota" in queues.table.columns:
+        in_mix = "rank < quota"
+    else:
+        missing = queues.table.selectExpr("*", f"(count - 1) DIV {block_docs} + 1 AS block")
+        in_mix = f"slot < {_with_slots(missing, turns, cycle).agg(F.min('slot')).first()[0] or 0}"
 
     blocks = _ranked(dealt, counts, queues).selectExpr("*", f"rank DIV {block_docs} AS block")
     return _with_slots(blocks, turns, cycle).selectExpr(
         "*",
         "coalesce(share / nullif(cycle, 0), 0D) AS target_weight",
-        f"{RELEASE.format(block='block', share='share')} AS release",
-        f"{DEADLINE.format(block='block', share='share')} AS deadline",
+        f"{release_of('block')} AS release",
+        f"{deadline_of('block')} AS deadline",
         f"slot * {block_docs} + rank % {block_docs} AS position",
-        f"coalesce(slot < {end}, false) AS in_mix",
+        f"coalesce({in_mix}, false) AS in_mix",
     )
 
 
 def _check_weights(weights: Weights) -> None:
     if isinstance(weights, DataFrame):
-        whole = isinstance(weights.schema["weight"].dataType, IntegralType)
-        if not whole or not weights.where("weight < 0").isEmpty():
-            raise ValueError("The weights of a table must be whole numbers, and not negative")
+        amount = _amount_column(weights)
+        whole = isinstance(weights.schema[amount].dataType, IntegralType)
+        if not whole or not weights.where(f"{amount} < 0").isEmpty():
+            raise ValueError("A table's weights or quotas must be whole numbers, and not negative")
     elif any(weight < 0 for weight in weights.values()):
         raise ValueError("Sources cannot have negative weights")
     elif len(weights) > MAX_CYCLE:
         raise ValueError(f"Give the weights of more than {MAX_CYCLE} sources as a table")
 
 
+def _amount_column(weights: DataFrame) -> str:
+    return "quota" if "quota" in weights.columns else "weight"
+
+
 def _queue(source: str) -> Column:
     """A key for each source that is never null and sorts by name, with the null source last."""
     return F.coalesce(F.concat(F.lit("+"), F.col(source).cast("string")), F.lit("-"))
@@ -172,10 +181,12 @@ def _ranked(dealt: DataFrame, counts: DataFrame, queues: Lookup) -> DataFrame:
     )
 
 
-def _lanes_by_weight(sizes: DataFrame, weights: DataFrame) -> DataFrame:
+def _lanes_by_weight(sizes: DataFrame, weights: DataFrame, block_docs: int) -> DataFrame:
     """Make the queues with the same ``share`` the ``members`` of one ``lane``, greatest first."""
-    given = weights.groupBy(_queue("source").alias("queue")).agg(F.sum("weight").alias("share"))
-    queues = checkpointed(sizes.join(given.where("share > 0"), "queue"))
+    amount = _amount_column(weights)
+    given = weights.groupBy(_queue("source").alias("queue")).agg(F.sum(amount).alias(amount))
+    share = "weight" if amount == "weight" else f"(least(quota, count) - 1) DIV {block_docs} + 1"
+    queues = checkpointed(derive(sizes.join(given.where(f"{amount} > 0"), "queue"), share=share))
     # Distinct whole numbers that add up to n are fewer than the square root of 2n.
     lanes = dict(sorted(queues.groupBy("share").count().collect(), reverse=True))
     lane = (F.array_position(longs(list(lanes)), F.col("share")) - 1).cast("int")
