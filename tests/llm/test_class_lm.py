@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_DOCS, WORDS, bag, docs_of, with_clashing_columns
+from tests.llm.corpora import ODD_DOCS, WORDS, bag, docs_of, prose, with_clashing_columns
 from tests.support import rows_of
+from treeframe.llm import exchange
 from treeframe.llm.class_lm import (
     DISCOUNT,
     TRANSITION_PRIOR,
@@ -20,7 +21,7 @@ from treeframe.llm.class_lm import (
     score_texts,
     train_class_model,
 )
-from treeframe.llm.exchange import BLOCK_WORDS, Dealing, best_class, best_classes, likelihood
+from treeframe.llm.exchange import Grid, best_classes, class_gains, likelihood
 
 # A made-up language in which three kinds of words always follow each other in turn.
 KINDS = [WORDS[start : start + 20] for start in (0, 20, 40)]
@@ -32,22 +33,26 @@ def grammatical(seed, n_words=60):
 
 
 def classes_of(model, words):
-    return model.classes[model.units.of(pa.array(words, pa.binary()))].tolist()
+    """The class of each of the words, and of all words of the vocabulary."""
+    endings = (zlib.crc32(word.encode()[-3:]) % len(model.endings) for word in words)
+    known = {term.decode(): own for term, _, own in model.vocabulary.collect()}
+    return dict(zip(words, model.endings[list(endings)].tolist())) | known
 
 
 def class_scores(model, training, rows):
     """The log10 probabilities that the model's classes give, with all counts made anew."""
     counts, pairs = Counter(), Counter()
+    class_of = classes_of(model, [own for _, text in rows for own in brute_force.lower_words(text)])
     for _, text in training:
         words = brute_force.lower_words(text)
-        chain = [0, *classes_of(model, words), 0]
+        chain = [0, *map(class_of.get, words), 0]
         counts.update(words)
         pairs.update(zip(chain, chain[1:]))
-    types = Counter(classes_of(model, list(counts)))
+    types = Counter(map(class_of.get, counts))
     sizes = Counter(before for before, _ in pairs.elements())
     for _, text in rows:
         words = brute_force.lower_words(text)
-        chain = [0, *classes_of(model, words), 0]
+        chain = [0, *map(class_of.get, words), 0]
         chances = [
             (pairs[a, b] + TRANSITION_PRIOR) / (sizes[a] + TRANSITION_PRIOR * len(model.pairs))
             for a, b in zip(chain, chain[1:])
@@ -65,7 +70,7 @@ def model(spark):
 
 
 def test_exchange_keeps_the_kinds_of_words_apart(model):
-    first, second, third = (set(classes_of(model, kind)) for kind in KINDS)
+    first, second, third = (set(map(classes_of(model, []).get, kind)) for kind in KINDS)
     assert not (first & second or first & third or second & third)
 
 
@@ -73,29 +78,41 @@ def test_thousands_of_words_that_end_alike_are_placed_by_their_own_neighbours(sp
     kinds = [[f"{first}{i}ing" for i in range(3_000)] for first in "xy"]
     texts = [f"{mark} {word} {mark}{mark}" for mark, kind in zip("ab", kinds) for word in kind]
     model = train_class_model(docs_of(spark, list(enumerate(texts * 5))))
-    assert len(set(model.units.of(pa.array(kinds[0] + kinds[1], pa.binary())))) == 6_000
-    # Blocks move their words at the same time, so a few of each kind may meet in a class.
-    first, second = (Counter(classes_of(model, kind)) for kind in kinds)
+    # Many words move at the same time, so a few of each kind may meet in a class.
+    first, second = (Counter(map(classes_of(model, []).get, kind)) for kind in kinds)
     assert (first & second).total() < 0.05 * 6_000
     assert model.pairs.sum() == 4 * 5 * len(texts)
 
 
-def test_blocks_grow_in_number_with_the_vocabulary():
-    assert Dealing.of(1_000 * BLOCK_WORDS, 0).n_blocks == 1_000
+def test_any_grid_gives_the_same_model_and_little_is_fetched(spark, monkeypatch, any_scale):
+    texts = [f"{grammatical(i)} rare{i} rare{i} {prose(i)}" for i in range(60)]
+    docs = docs_of(spark, enumerate(texts))
 
+    def trained(**options):
+        model = train_class_model(docs, n_classes=3, n_endings=3, sweeps=2, **options)
+        return model.vocabulary, model.endings.tolist(), model.pairs.tolist()
 
-def test_words_choose_together_as_each_would_alone():
-    chance = np.random.default_rng(4)
-    chain = np.array([0, *chance.integers(1, 40, 600), 0])
-    bigrams = np.zeros((40, 40))
-    np.add.at(bigrams, (chain[:-1], chain[1:]), 1)
-    classes, repeats = np.array([0, *chance.integers(1, 7, 39)]), bigrams.diagonal()
-    member, others = np.eye(7)[classes], bigrams - np.diag(repeats)
-    contexts = np.stack([others @ member, others.T @ member], axis=1)
-    found = best_classes(member.T @ bigrams @ member, classes, contexts, repeats)
-    for word in range(1, 40):
-        rest = member * (np.arange(40) != word)[:, None]
-        assert found[word] == best_class(rest.T @ bigrams @ rest, *contexts[word], repeats[word])
+    usual, fetched = trained(), []
+    for name, value in {"TILE_BIGRAMS": 150, "BLOCK_WORDS": 25}.items():
+        monkeypatch.setattr(exchange, name, value)
+    for action in ("collect", "toArrow"):
+
+        def counting(table, fetch=getattr(type(docs), action)):
+            fetched.append(fetch(table))
+            return fetched[-1]
+
+        monkeypatch.setattr(type(docs), action, counting)
+    vocabulary, *arrays = trained(broadcast_terms=20)
+    assert max(map(len, fetched)) <= 20
+    assert (rows_of(vocabulary), *arrays) == (rows_of(usual[0]), *usual[1:])
+
+
+@pytest.mark.parametrize(("n_words", "n_tokens"), [(10**4, 10**6), (10**9, 2 * 10**13)])
+def test_tiles_stripes_and_blocks_keep_their_size_as_the_corpus_grows(n_words, n_tokens):
+    grid = Grid.of(n_words, n_tokens)
+    assert n_tokens / grid.n_stripes**2 <= exchange.TILE_BIGRAMS
+    assert grid.side <= 1.01 * exchange.STRIPE_WORDS and grid.block_words <= exchange.BLOCK_WORDS
+    assert n_words <= grid.n_stripes * grid.side and (grid.n_stripes * grid.side) ** 2 < 2**63
 
 
 def test_unseen_grammatical_text_beats_word_counts_and_scrambled_text(spark, model):
@@ -112,7 +129,7 @@ def test_gibberish_is_less_likely_than_text_with_some_new_words(spark):
         return " ".join(f"{grammatical(f'{seed}-{i}', 3)} new{seed}x{i}" for i in range(15))
 
     training = docs_of(spark, [(i, with_new_words(i)) for i in range(60)])
-    model = train_class_model(training, n_classes=5, common_words=60, n_endings=3, sweeps=2)
+    model = train_class_model(training, n_classes=5, n_endings=3, sweeps=2)
     rows = [(1, with_new_words("unseen")), (2, " ".join(f"qzx{i}" for i in range(60)))]
     rows += [(3, "new0x10"), (4, "old0x10")]
     scored = rows_of(score_texts(docs_of(spark, rows), model), "doc_id", "perplexity")
@@ -136,22 +153,27 @@ def test_a_saved_model_scores_as_before(spark, tmp_path, model):
 
 
 def test_a_word_moves_to_the_class_with_the_greatest_likelihood():
-    chance = np.random.default_rng(3)
-    for _ in range(20):
-        chain = np.array([0, *chance.integers(1, 9, 120), 0])
-        classes = np.array([0, *chance.integers(1, 4, 7), 4])
-        counts = np.zeros((5, 5))
-        np.add.at(counts, (classes[chain[:-1]], classes[chain[1:]]), 1)
-        merges = [np.vstack([np.eye(4), np.eye(4)[to]]) for to in (1, 2, 3)]
-        expected = 1 + np.argmax([likelihood(merge.T @ counts @ merge) for merge in merges])
-        assert best_class(counts[:4, :4], counts[4, :4], counts[:4, 4], counts[4, 4]) == expected
+    chance = np.random.default_rng(4)
+    chain = np.array([0, *chance.integers(1, 40, 600), 0])
+    bigrams = np.zeros((40, 40))
+    np.add.at(bigrams, (chain[:-1], chain[1:]), 1)
+    classes, repeats = np.array([0, *chance.integers(1, 7, 39)]), bigrams.diagonal()
+    member, others = np.eye(7)[classes], bigrams - np.diag(repeats)
+    contexts = np.stack([others @ member, others.T @ member], axis=1)
+    gains = class_gains(member.T @ bigrams @ member, classes, contexts, repeats)
+    chosen = best_classes(np.arange(40), classes, gains)
+    for word in range(1, 40):
+        moved = [np.eye(7)[np.where(np.arange(40) == word, to, classes)] for to in range(1, 7)]
+        reached = np.array([likelihood(own.T @ bigrams @ own) for own in moved])
+        assert np.diff(gains[word, 1:]) == pytest.approx(np.diff(reached))
+        assert chosen[word] == 1 + reached.argmax()
 
 
 def test_scores_of_odd_rows_match_plain_arithmetic_however_words_are_joined(spark):
     training = [*((i, grammatical(i).upper()) for i in range(20)), *ODD_DOCS[1:10]]
     rows = [*training[:3], *ODD_DOCS, (99, "never seen kalo </s>")]
     docs = with_clashing_columns(docs_of(spark, training))
-    model = train_class_model(docs, n_classes=4, common_words=30, n_endings=7, sweeps=2)
+    model = train_class_model(docs, n_classes=4, min_count=200, n_endings=7, sweeps=2)
     unigrams = brute_force.unigram_scores(training, rows)
     expected = [(*row, own) for row, own in zip(unigrams, class_scores(model, training, rows))]
     for broadcast_terms in (0, 25):

@@ -2,7 +2,7 @@
 
 The probability of a word is that of its class after the class before, times that of the word
 within its class. Tokens are the words between ASCII white space, with A to Z lower-cased, and one
-end token for each text.
+end token for each text. The words and their classes are a table; the rest has a fixed size.
 """
 
 from __future__ import annotations
@@ -12,107 +12,52 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from treeframe.functions.sql import listed, literal
 from treeframe.llm.documents import texts_of
-from treeframe.llm.exchange import BOUNDARY, PARCEL_SCHEMA, Dealing, exchange_classes
+from treeframe.llm.exchange import BOUNDARY, Grid, exchange_classes, store_tiles
+from treeframe.llm.lexicon import LOOSE_TYPE, Lexicon, ending_of, lower_words, settle
 from treeframe.llm.storage import load_arrays, save_arrays
-from treeframe.llm.tokens import Terms, hash_each, split_runs
-from treeframe.llm.vocabulary import BROADCAST_TERMS, count_terms, sum_over_terms
-from treeframe.operators.staging import measured, rereadable, written
+from treeframe.llm.tallies import TALLY_SCHEMA
+from treeframe.llm.vocabulary import BROADCAST_TERMS, commonest, count_terms
+from treeframe.operators.ordering import number_rows
+from treeframe.operators.staging import measured, release, rereadable, written
 
 # A word seen this often is placed by its own neighbours.
 MIN_COUNT = 5
-# A first clustering, in which only so many words stand alone, gives all words a class to start in.
-SEED_WORDS = 3_000
-ENDING_BYTES = 3
 # Added to the count of every pair of classes.
 TRANSITION_PRIOR = 0.5
 # Taken from the count of every word, and shared by all words of its class and one unknown word.
 DISCOUNT = 0.75
-# Each bigram is sorted twice, once for each of its words.
-BIGRAMS_AT_ONCE = 2_000_000
+BIGRAMS_AT_ONCE = 1_000_000
 
-
-class Units(NamedTuple):
-    """What is exchanged between classes: a common word alone, or all rarer words that end alike.
-
-    A rare word has too few neighbours to be placed by them. Tying it to its ending also gives
-    every unseen word a class. Unit 0 is the boundary between texts.
-
-    The common words are known by their 64-bit hashes, ascending in ``common``, and numbered from
-    the commonest by ``ranks``. So each takes twelve bytes in a task, however long it is.
-    """
-
-    common: np.ndarray
-    ranks: np.ndarray
-    n_endings: int
-
-    @classmethod
-    def for_vocabulary(
-        cls, vocabulary: DataFrame, min_count: int, common_words: int | None, n_endings: int
-    ) -> Units:
-        """The units in which the words that `train_class_model` describes stand alone."""
-
-        @F.arrow_udf("long")
-        def hashed(words: pa.Array) -> pa.Array:
-            return pa.array(hash_each(words).view(np.int64))
-
-        words = vocabulary.where(F.col("n") >= min_count).select(hashed("term"), "n").toArrow()
-        hashes, n = (column.to_numpy() for column in words.columns)
-        commonest_first = hashes[np.lexsort((hashes, -n))[:common_words]].view(np.uint64)
-        ranks = np.argsort(commonest_first, kind="stable").astype(np.int32)
-        return cls(commonest_first[ranks], ranks, n_endings)
-
-    @property
-    def size(self) -> int:
-        """The number of units."""
-        return 1 + len(self.common) + self.n_endings
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        """The unit of each word."""
-        endings = pc.binary_slice(words, -ENDING_BYTES, 2**31 - 1).dictionary_encode()
-        group = (hash_each(endings.dictionary) % np.uint64(self.n_endings)).astype(np.int32)
-        units = len(self.common) + group[endings.indices.to_numpy()]
-        if len(self.common):
-            hashes = hash_each(words)
-            place = np.searchsorted(self.common, hashes) % len(self.common)
-            units = np.where(self.common[place] == hashes, self.ranks[place], units)
-        return 1 + units
-
-    def chain(self, words: Terms) -> np.ndarray:
-        """The units of a batch of texts in order, with one boundary before and after each text."""
-        return np.insert(self.of(words.distinct)[words.codes], words.offsets, BOUNDARY)
+_PARTIAL_SCORE = dict(doc_id="long", n_tokens="long", known="long", base="double", score="double")
 
 
 class ClassModel(NamedTuple):
-    """A trained model. ``vocabulary`` is a stored table of every training word's count.
+    """A trained model. ``vocabulary`` has every training word: ``term``, ``n`` and ``word_class``.
 
-    ``classes`` gives each unit's class, ``pairs`` counts the pairs of classes, and ``types`` counts
-    the distinct words of each class.
+    ``endings`` gives an unseen word its class, ``pairs`` counts the pairs of classes, and ``types``
+    counts the distinct words of each class.
     """
 
     vocabulary: DataFrame
-    units: Units
-    classes: np.ndarray
+    endings: np.ndarray
     pairs: np.ndarray
     types: np.ndarray
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ClassModel:
         """The model that `save` wrote to ``path``."""
-        vocabulary = spark.read.parquet(f"{path}/vocabulary")
-        arrays = load_arrays(spark, f"{path}/arrays")
-        units = Units(arrays.pop("common"), arrays.pop("ranks"), arrays.pop("n_endings").item())
-        return cls(vocabulary, units, **arrays)
+        return cls(spark.read.parquet(f"{path}/vocabulary"), **load_arrays(spark, f"{path}/arrays"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
-        self.vocabulary.write.parquet(f"{path}/vocabulary")
-        counts = {"classes": self.classes, "pairs": self.pairs, "types": self.types}
-        save_arrays(spark, f"{path}/arrays", **self.units._asdict(), **counts)
+        arrays = self._asdict()
+        arrays.pop("vocabulary").write.parquet(f"{path}/vocabulary")
+        save_arrays(spark, f"{path}/arrays", **arrays)
 
     def transitions(self) -> np.ndarray:
         """The smoothed probability of each class (columns) after each class."""
@@ -138,43 +83,50 @@ def train_class_model(
     n_classes: int = 48,
     *,
     min_count: int = MIN_COUNT,
-    common_words: int | None = None,
     n_endings: int = 1_000,
-    sweeps: int = 8,
+    sweeps: int = 9,
+    broadcast_terms: int = BROADCAST_TERMS,
 ) -> ClassModel:
     """Count all words and bigrams of ``docs``, and cluster the words into ``n_classes`` classes.
 
-    Every word seen ``min_count`` times is exchanged on its own, or on request only the commonest
-    ``common_words`` of them. The others go in ``n_endings`` groups; see `Units`. Every word keeps
-    its own count. A repeated row counts again, a null text is an empty one, and without documents
-    all classes are equally likely.
+    Every word seen ``min_count`` times is exchanged on its own. A rarer one has too few neighbours
+    for that, and moves with one of ``n_endings`` groups of words that end alike, which also gives
+    every unseen word a class. Every word keeps its own count. ``broadcast_terms`` only says how
+    many words are looked up without a shuffle.
+
+    Texts count in full. A repeated row counts again, a null text is an empty one, other columns
+    are ignored, and without documents all classes are equally likely.
     """
-    if min(n_classes, n_endings) < 1:
-        raise ValueError("There must be a class and an ending")
-    texts = rereadable(texts_of(docs))
-    vocabulary, sizes = measured(count_terms(texts, lower_words), written, tokens="sum(n)")
-
-    def cluster(units: Units, start: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        dealing = Dealing.of(units.size, sizes["tokens"] or 0)
-        bigrams = _count_bigrams(texts, units, dealing)
-        return exchange_classes(bigrams, dealing, n_classes, sweeps, start)
-
-    units, start = Units.for_vocabulary(vocabulary, min_count, common_words, n_endings), None
-    if len(units.common) > SEED_WORDS:
-        alone = units.ranks < SEED_WORDS
-        coarse = Units(units.common[alone], units.ranks[alone], n_endings)
-        seeded, _ = cluster(coarse, None)
-        columns = _by_unit(units, np.arange(units.size)), _by_unit(coarse, seeded)
-        words = vocabulary.where(F.col("n") >= min_count).select(*columns).toDF("unit", "seed")
-        unit, seed = (column.to_numpy() for column in words.toArrow().columns)
-        start = np.pad(seeded[-n_endings:], (1 + len(units.common), 0))
-        start[unit] = seed
-    classes, pairs = cluster(units, start)
-
-    vocabulary = vocabulary.withColumn("word_class", _by_unit(units, classes))
-    counted = dict(vocabulary.groupBy("word_class").count().collect())
-    types = np.array([counted.get(number, 0) for number in range(len(pairs))])
-    return ClassModel(vocabulary, units, classes, pairs, types)
+    if not (0 < n_classes < 2**15 and n_endings > 0):
+        raise ValueError("There must be an ending, and from 1 to 32,767 classes")
+    texts = rereadable(texts_of(docs).select("text"))
+    counted, sizes = measured(
+        count_terms(texts, lower_words),
+        written,
+        tokens="coalesce(sum(n), 0)",
+        singles=f"count_if(n >= {min_count})",
+    )
+    # To the clustering, the endings are the words from 1 on. The commonest real words follow them.
+    singles = counted.where(f"n >= {min_count}").withColumn("rarity", -F.col("n"))
+    ranked = number_rows(singles, [], ["rarity", "term"], "rank", sizes["singles"])
+    numbered = written(ranked.selectExpr("term", "n", f"{n_endings} + rank AS value"))
+    rare, ending = counted.where(f"n < {min_count}"), ending_of("term", n_endings)
+    common = commonest(numbered.union(rare.selectExpr("*", f"1 + {ending}")), broadcast_terms)
+
+    grid = Grid.of(1 + n_endings + sizes["singles"], sizes["tokens"])
+    tiles = _count_bigrams(texts, Lexicon.of(common, 1 + np.arange(n_endings)), numbered, grid)
+    classes, pairs = exchange_classes(tiles, grid, n_classes, sweeps)
+
+    endings = [own for _, own in sorted(classes.where(f"word BETWEEN 1 AND {n_endings}").collect())]
+    vocabulary = written(
+        numbered.join(classes.hint("merge"), F.col("value") == F.col("word"))
+        .select("term", "n", "word_class")
+        .union(rare.selectExpr("*", f"{literal(endings)}[{ending}]"))
+    )
+    release(counted, numbered)
+    types = dict(vocabulary.groupBy("word_class").count().collect())
+    by_class = [types.get(number, 0) for number in range(len(pairs))]
+    return ClassModel(vocabulary, np.array(endings), pairs, np.array(by_class))
 
 
 def score_texts(
@@ -188,67 +140,103 @@ def score_texts(
     shuffle.
 
     A null or empty text is the end token alone. Repeated rows and rows without an id each get a
-    result, and an empty table gives none.
+    result, other columns are ignored, and an empty table gives no rows.
     """
-    units, classes = model.units, model.classes
     unknown = model.unknown_masses()
+    # Each step is first priced as if it led to an unknown word; a known word then gains on that.
     steps = np.log10(model.transitions() * unknown / model.class_masses())
+    words = model.vocabulary.selectExpr(
+        "term",
+        "n",
+        "word_class AS value",
+        "log10(n + 1) AS base",
+        f"log10(1 + (n - {DISCOUNT}D) / {literal(unknown.tolist())}[word_class]) AS gain",
+    )
+    common = commonest(words, broadcast_terms)
+    lexicon = Lexicon.of(common, model.endings)
+    # The appended zero is what position -1, a boundary or a loose word, reads.
+    base, gain = (np.append(common[name].to_numpy(), 0.0) for name in ("base", "gain"))
 
-    def as_if_unknown(words: Terms) -> np.ndarray:
-        chain = classes[units.chain(words)]
-        starts = words.offsets[:-1] + np.arange(len(words.offsets) - 1)
-        return np.add.reduceat(steps[chain[:-1], chain[1:]], starts)
-
-    known_words = model.vocabulary.withColumns(
-        {
-            "known": F.lit(1.0),
-            "base": F.log10(F.col("n") + 1),
-            "gain": F.log10(1 + (F.col("n") - DISCOUNT) / F.lit(unknown)[F.col("word_class")]),
-        }
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            classes, found, starts, settled, loose = lexicon.read(batch["text"])
+            scores = steps[classes[:-1], classes[1:]] * settled + gain[found[1:]]
+            amounts = (found[1:] >= 0).astype(np.int64), base[found[1:]], scores
+            sums = [np.add.reduceat(amount, starts[:-1]) for amount in amounts]
+            columns = [batch["doc_id"], np.diff(starts), *sums, loose]
+            yield pa.record_batch(columns, [*_PARTIAL_SCORE, "loose"])
+
+    schema = f"{listed(map(' '.join, _PARTIAL_SCORE.items()))}, loose {LOOSE_TYPE}"
+    partial = texts_of(docs).select("doc_id", "text").mapInArrow(read, schema)
+    texts = written(partial.withColumn("row", F.monotonically_increasing_id()))
+    loose = settle(texts.selectExpr("row", "inline(loose)"), words)
+    into, onward = "steps[int(before)][int(own)]", "steps[int(own)][int(after)]"
+    rest = loose.withColumn("steps", F.expr(literal(steps.tolist()))).selectExpr(
+        "row",
+        "bigint(n IS NOT NULL) AS known",
+        "base",
+        f"if(before IS NULL, 0, {into}) + {onward} + coalesce(gain, 0) AS score",
+    )
+    sums = (
+        texts.drop("loose")
+        .unionByName(rest, allowMissingColumns=True)
+        .groupBy("row")
+        .agg(*(F.sum(name).alias(name) for name in _PARTIAL_SCORE))
     )
-    measures = {"n_tokens": lambda words: np.diff(words.offsets) + 1, "floor": as_if_unknown}
-    texts, values = texts_of(docs), ["known", "base", "gain"]
-    sums = sum_over_terms(texts, lower_words, known_words, values, measures, broadcast_terms)
     ends, total = int(model.pairs[BOUNDARY].sum()), int(model.pairs.sum())
     distinct = int(model.types.sum()) + (ends > 0)
     return sums.selectExpr(
         "doc_id",
-        "bigint(n_tokens) AS n_tokens",
-        f"bigint(known) + {int(ends > 0)} AS n_known",
+        "n_tokens",
+        f"known + {int(ends > 0)} AS n_known",
         f"{total}L AS train_tokens",
         f"base + log10({ends + 1}) - n_tokens * log10({total + distinct + 1}) AS base_score",
-        "floor + gain AS score",
-        "pow(10, -(floor + gain) / n_tokens) AS perplexity",
+        "score",
+        "pow(10, -score / n_tokens) AS perplexity",
     )
 
 
-def lower_words(texts: pa.Array) -> Terms:
-    """The words of the texts with A to Z lower-cased."""
-    return split_runs(pc.ascii_lower(texts)).terms()
+def _count_bigrams(texts: DataFrame, lexicon: Lexicon, words: DataFrame, grid: Grid) -> DataFrame:
+    """The tiles of all bigrams: the settled ones counted in place, the others after joins."""
 
+    def tallied(held: list[np.ndarray]) -> pa.RecordBatch:
+        return grid.tallies(*np.hstack([held.pop() for _ in range(len(held))]))
 
-def _by_unit(units: Units, values: np.ndarray) -> Column:
-    """The value that belongs to the unit of each ``term``."""
+    def is_full(held: list[np.ndarray]) -> bool:
+        return sum(pairs.shape[1] for pairs in held) >= BIGRAMS_AT_ONCE
 
-    @F.arrow_udf("int")
-    def value_of(words: pa.Array) -> pa.Array:
-        return pa.array(values[units.of(words)], pa.int32())
-
-    return value_of("term")
-
-
-def _count_bigrams(texts: DataFrame, units: Units, dealing: Dealing) -> DataFrame:
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        return dealing.parcels(np.concatenate([[BOUNDARY], *held], dtype=np.int32))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, blank = [], tallied([np.zeros((2, 0), np.int64)])
+        for batch, is_last in _with_last(batches):
+            chain = lexicon.read(batch["text"])
+            nothing = [pa.nulls(len(batch), column.type) for column in blank.columns]
+            yield pa.record_batch([*nothing, chain.loose], [*blank.column_names, "loose"])
+            held.append(np.stack([chain.values[:-1], chain.values[1:]])[:, chain.settled])
+            if is_last or is_full(held):
+                rows = tallied(held)
+                yield rows.append_column("loose", pa.nulls(len(rows), chain.loose.type))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in batches:
-            held.append(units.chain(lower_words(batch["text"]))[1:])
-            if sum(map(len, held)) >= BIGRAMS_AT_ONCE:
-                yield counted(held)
-                held = []
-        if held:
-            yield counted(held)
-
-    return texts.select("text").mapInArrow(count, PARCEL_SCHEMA)
+        for batch, is_last in _with_last(batches):
+            for pair in map(batch.select, (["before", "own"], ["own", "after"])):
+                held.append(np.stack([column.to_numpy() for column in pair.drop_null().columns]))
+            if is_last or is_full(held):
+                yield tallied(held)
+
+    first_pass = written(texts.mapInArrow(read, f"{TALLY_SCHEMA}, loose {LOOSE_TYPE}"))
+    loose = settle(first_pass.selectExpr("inline(loose)"), words).select("before", "own", "after")
+    settled = first_pass.where("address IS NOT NULL").drop("loose")
+    tiles = store_tiles(settled.union(loose.mapInArrow(count, TALLY_SCHEMA)), grid)
+    release(first_pass)
+    return tiles
+
+
+def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """Each batch, and whether it is the last."""
+    batches = iter(batches)
+    batch = next(batches, None)
+    while batch is not None:
+        following = next(batches, None)
+        yield batch, following is None
+        batch = following

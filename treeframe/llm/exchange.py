@@ -1,111 +1,155 @@
 """Word classes by exchange clustering (Kneser and Ney 1993; Uszkoreit and Brants 2008).
 
 A class bigram model's log-likelihood is, up to a constant, the sum of n log n over the counts of
-class pairs less twice that over the counts of classes. A word is exchanged into the class that
-raises it most. The words are dealt into blocks, each stored with all its bigrams; in a sweep every
-block exchanges half of its words in its own task, and then the class counts are made anew.
+class pairs less twice that over the counts of classes. In a sweep, a third of the words are each
+exchanged into the class that would raise it most, and the sweep stands if together they raise it.
+
+The bigram counts are a sparse matrix that is stored in square tiles, and the classes are a table
+with a row for each stripe of that grid. A sweep joins every tile to its two stripes, adds up by
+shuffle which classes each word has beside it, and writes the table anew. Only the counts of class
+pairs, summed in Spark, reach the driver. The neighbours of a common word lie in many tiles, and
+since all words of a sweep choose from the same counts, the grid has no bearing on the result.
 
 Word 0 is the boundary between texts and has class 0 to itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
-
-from treeframe.llm.arrays import run_offsets, slabs, tally
-from treeframe.operators.staging import checkpointed
-
-MIN_BLOCKS = 24
-# There are as many blocks as it takes to give none more words than this, or on average bigrams.
-BLOCK_WORDS, BLOCK_BIGRAMS = 20_000, 1_000_000
-# Words too rare to sway each other choose their classes together: up to so many at a time, which
-# make up about this share of the text at most.
-BATCH_WORDS, BATCH_SHARE = 128, 1e-3
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from treeframe.llm.arrays import mixed, run_offsets, tally
+from treeframe.llm.tallies import TALLY_SCHEMA, Tallies, summed
+from treeframe.operators.lookup import Lookup
+from treeframe.operators.staging import checkpointed, release, written
+from treeframe.session import shuffle_partitions
+
 BOUNDARY = 0
 AFTER, BEFORE = 0, 1
-PARCEL_SCHEMA = "number int, parcel binary"
+# Every word is offered a move once in so many sweeps.
+TURNS = 3
+# Words that share their arrays while they choose, which keeps those in the processor's cache.
+BATCH_WORDS = 128
+# Gains this close count as equal.
+GAIN_SLACK = 1e-6
+# About the most occurrences in a tile, and the most words in a stripe and in a block.
+TILE_BIGRAMS, STRIPE_WORDS, BLOCK_WORDS = 2_000_000, 500_000, 10_000
+MIN_STRIPES = 4
 
 
-class Dealing(NamedTuple):
-    """Word w belongs to block w % ``n_blocks``, and its bigrams travel there in parcels."""
+class Grid(NamedTuple):
+    """Words are dealt in turn to the *seats* of blocks, and consecutive blocks form a stripe."""
 
-    n_words: int
-    n_blocks: int
+    n_stripes: int
+    stripe_blocks: int
+    block_words: int
 
     @classmethod
-    def of(cls, n_words: int, n_bigrams: int) -> Dealing:
-        """The dealing for a text of about ``n_bigrams`` tokens."""
-        needed = max(-(-n_words // BLOCK_WORDS), -(-n_bigrams // BLOCK_BIGRAMS))
-        return cls(n_words, max(needed, MIN_BLOCKS))
-
-    def parcels(self, chain: np.ndarray) -> pa.RecordBatch:
-        """The counts of all bigrams in a chain of words, as rows of `PARCEL_SCHEMA`."""
-        span = 2 * -(-self.n_words // self.n_blocks) * self.n_words
-        place, number = np.divmod(chain.astype(np.int64), self.n_blocks)
-        own = number * span + 2 * self.n_words * place
-        keys, n = tally(np.concatenate([own[:-1] + chain[1:], own[1:] + self.n_words + chain[:-1]]))
-        cuts = np.searchsorted(keys, span * np.arange(self.n_blocks + 1))
-        filled = np.flatnonzero(np.diff(cuts))
-        parts = zip(filled, map(slice, cuts[filled], cuts[filled + 1]))
-        parcels = [_packed(keys[part] - block * span, n[part]) for block, part in parts]
-        columns = [pa.array(filled, pa.int32()), pa.array(parcels, pa.binary())]
-        return pa.record_batch(columns, ["number", "parcel"])
-
-
-class Block(NamedTuple):
-    """The bigrams of the words ``number``, ``number + n_blocks`` and so on.
-
-    The i-th of these words has ``other`` on its side s ``n`` times, where ``row`` is 2 * i + s.
-    """
+    def of(cls, n_words: int, n_bigrams: int) -> Grid:
+        """The grid for a text of so many distinct words and so many tokens."""
+        needed = math.isqrt(n_bigrams // TILE_BIGRAMS) + 1, -(-n_words // STRIPE_WORDS)
+        n_stripes = max(*needed, MIN_STRIPES)
+        stripe_blocks = -(-n_words // (n_stripes * BLOCK_WORDS))
+        return cls(n_stripes, stripe_blocks, -(-n_words // (n_stripes * stripe_blocks)))
+
+    @property
+    def n_blocks(self) -> int:
+        """The number of blocks in all."""
+        return self.n_stripes * self.stripe_blocks
+
+    @property
+    def side(self) -> int:
+        """The seats of a stripe."""
+        return self.stripe_blocks * self.block_words
+
+    def words(self, first_seat: int, count: int) -> np.ndarray:
+        """The words on consecutive seats."""
+        block, place = np.divmod(first_seat + np.arange(count), self.block_words)
+        return place * self.n_blocks + block
 
-    number: int
-    n_blocks: int
-    row: np.ndarray
-    other: np.ndarray
-    n: np.ndarray
+    def word_at(self, place: str) -> str:
+        """As SQL, the word at a place of the row's ``stripe``."""
+        seat = f"(stripe * {self.side} + {place})"
+        return f"({seat} % {self.block_words} * {self.n_blocks} + {seat} DIV {self.block_words})"
 
-    def words(self, n_words: int) -> np.ndarray:
-        """The words of the block."""
-        return np.arange(self.number, n_words, self.n_blocks)
+    def tallies(self, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
+        """The counts of some bigrams as rows of `TALLY_SCHEMA`, addressed to their tiles."""
+        (row, left), (column, right) = self._places(first), self._places(second)
+        keys, n = tally(((row * self.n_stripes + column) * self.side + left) * self.side + right)
+        return Tallies(*_split(keys, self.side**2), n).rows()
 
-    def contexts(self, classes: np.ndarray, width: int) -> np.ndarray:
-        """How often each word of the block has each class after it and before it."""
-        size = len(self.words(len(classes))) * 2 * width
-        cells = self.row * width + classes[self.other]
-        return np.bincount(cells, self.n, size).reshape(-1, 2, width)
+    def _places(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place, block = _split(words.astype(np.int64), self.n_blocks)
+        return _split(block * self.block_words + place, self.side)
 
-    def repeats(self, n_words: int) -> np.ndarray:
-        """How often each word of the block follows itself."""
-        words = self.words(n_words)
-        own = np.flatnonzero(self.other == np.repeat(words, 2)[self.row])
-        return np.bincount(self.row[own], self.n[own], 2 * len(words))[AFTER::2]
+
+class Side(NamedTuple):
+    """The first or the second words of a tile's bigrams, as ``places`` in a stripe of classes."""
+
+    stripe: int
+    places: np.ndarray
+    classes: np.ndarray
+
+
+def store_tiles(tallies: DataFrame, grid: Grid) -> DataFrame:
+    """Add up the rows that `Grid.tallies` gave, a bounded number of counts at a time.
+
+    Counts add up in any grouping, so a tile may stay in several rows, and Spark may cut a crowded
+    one among tasks.
+    """
+
+    def merged(held: list[Tallies]) -> pa.RecordBatch:
+        tile, keys, n = map(np.concatenate, zip(*held))
+        keys, n = summed(tile * grid.side**2 + keys, n)
+        return Tallies(*_split(keys, grid.side**2), n).rows()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for counts in map(Tallies.of_rows, batches):
+            cuts = run_offsets(counts.address)
+            for part in map(counts.take, map(slice, cuts, cuts[1:])):
+                if held and (part.address[0] != held[0].address[0] or size > TILE_BIGRAMS):
+                    yield merged(held)
+                    held, size = [], 0
+                held.append(part)
+                size += len(part.n)
+        if held:
+            yield merged(held)
+
+    together = tallies.hint("rebalance", "address").sortWithinPartitions("address")
+    return checkpointed(together.mapInArrow(merge, TALLY_SCHEMA))
 
 
 def exchange_classes(
-    parcels: DataFrame, dealing: Dealing, n_classes: int, sweeps: int, start: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The best classes met in ``sweeps`` sweeps, and the counts of their pairs.
+    tiles: DataFrame, grid: Grid, n_classes: int, sweeps: int
+) -> tuple[DataFrame, np.ndarray]:
+    """A table of each ``word`` and its ``word_class`` after the sweeps, and the class pair counts.
 
-    ``parcels`` holds the bigrams as `Dealing.parcels` gives them. Words start out dealt in turn to
-    the classes 1 to ``n_classes``. Exchange finds a local optimum only, so if ``start`` is given,
-    as many sweeps are made from those classes too.
+    Words start out dealt in turn to the classes 1 to ``n_classes``.
     """
-    blocks, met = _stored_blocks(parcels, dealing), []
-    in_turn = (np.arange(dealing.n_words) - 1) % n_classes + 1
-    for first in [in_turn] if start is None else [in_turn, start]:
-        classes = first.astype(np.min_scalar_type(n_classes))
-        classes[BOUNDARY] = BOUNDARY
-        met.append((classes, _class_pairs(blocks, dealing, classes, n_classes + 1)))
-        for sweep in range(sweeps):
-            classes = _sweep(blocks, dealing, *met[-1], half=sweep % 2)
-            met.append((classes, _class_pairs(blocks, dealing, classes, n_classes + 1)))
-    return max(met, key=lambda state: likelihood(state[1]))
+    classes = _first_classes(tiles.sparkSession, grid, n_classes)
+    pairs = _class_pairs(_with_classes(tiles, grid, classes), grid, n_classes + 1)
+    for sweep in range(sweeps):
+        moved = _sweep(tiles, grid, classes, pairs, sweep)
+        counted = _class_pairs(_with_classes(tiles, grid, moved), grid, n_classes + 1)
+        if likelihood(counted) > likelihood(pairs):
+            classes, moved, pairs = moved, classes, counted
+        release(moved.table)
+    seated = classes.table.selectExpr("stripe", "posexplode(classes) AS (place, own)")
+    return seated.selectExpr(f"{grid.word_at('place')} AS word", "int(own) AS word_class"), pairs
+
+
+def has_turn(words: np.ndarray, sweep: int) -> np.ndarray:
+    """Which words may move in a sweep. The turns are drawn anew once all have had theirs."""
+    draw, turn = divmod(sweep, TURNS)
+    return (mixed(words + (draw << 40)) % np.uint64(TURNS) == turn) & (words != BOUNDARY)
 
 
 def likelihood(pairs: np.ndarray) -> float:
@@ -113,25 +157,13 @@ def likelihood(pairs: np.ndarray) -> float:
     return float(_nlogn(pairs).sum() - 2 * _nlogn(pairs.sum(axis=1)).sum())
 
 
-def best_class(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, repeats: float) -> int:
-    """The class that gains most by a word that ``pairs`` leaves out; the lowest if several do."""
-    now, sizes, inner = _nlogn(pairs), pairs.sum(axis=1) + before, pairs.diagonal()
-    gain = (
-        (_nlogn(pairs + after) - now).sum(axis=1)
-        + (_nlogn(pairs + before[:, None]) - now).sum(axis=0)
-        + (_nlogn(inner + after + before + repeats) + _nlogn(inner))
-        - (_nlogn(inner + after) + _nlogn(inner + before))
-        - 2 * (_nlogn(sizes + after.sum() + repeats) - _nlogn(sizes))
-    )
-    return 1 + int(gain[1:].argmax())
-
-
-def best_classes(
+def class_gains(
     pairs: np.ndarray, homes: np.ndarray, contexts: np.ndarray, repeats: np.ndarray
 ) -> np.ndarray:
-    """`best_class` for many words, each taken out of ``pairs`` alone from its class in ``homes``.
+    """What each word, taken alone out of its class in ``homes``, would add in each class.
 
-    Only the classes that a word has beside it are visited, and a rare word has few.
+    ``contexts`` counts the classes of the other words after it and before it, and ``repeats`` how
+    often it follows itself. Only the classes beside a word are visited, and a rare word has few.
     """
     after, before = contexts[:, AFTER], contexts[:, BEFORE]
     at_home, repeats = np.eye(len(pairs))[homes], repeats[:, None]
@@ -150,125 +182,119 @@ def best_classes(
         without[own] -= (far + at_home * repeats)[word[own]]
         first = run_offsets(word)[:-1]
         gain[word[first]] += np.add.reduceat(_nlogn(without + n[:, None]) - _nlogn(without), first)
-    return 1 + gain[:, 1:].argmax(axis=1)
+    return gain
 
 
-def _nlogn(counts: np.ndarray) -> np.ndarray:
-    result = np.maximum(counts, 1.0)
-    return np.multiply(counts, np.log(result, out=result), out=result)
-
-
-def _packed(keys: np.ndarray, n: np.ndarray) -> bytes:
-    """Ascending keys and their counts, in about three bytes each."""
-    file, encoding = pa.BufferOutputStream(), {"key": "DELTA_BINARY_PACKED"}
-    table = pa.table({"key": keys, "n": n})
-    pq.write_table(table, file, use_dictionary=["n"], column_encoding=encoding, compression="zstd")
-    return file.getvalue().to_pybytes()
-
-
-def _unpacked(parcel: pa.BinaryScalar) -> list[np.ndarray]:
-    table = pq.ParquetFile(pa.BufferReader(parcel.as_buffer())).read(use_threads=False)
-    return [column.to_numpy() for column in table.columns]
-
-
-def _stored_blocks(parcels: DataFrame, dealing: Dealing) -> DataFrame:
-    """One parcel for each block, with the counts of all its parcels added up."""
-
-    def added(held: list[list[np.ndarray]]) -> list[np.ndarray]:
-        keys, n = map(np.concatenate, zip(*held))
-        order = np.argsort(keys, kind="stable")
-        first = run_offsets(keys[order])[:-1]
-        return [keys[order[first]], np.add.reduceat(n[order], first)]
-
-    def merge(block: pa.Table) -> pa.Table:
-        held, waiting = [], 0
-        for parcel in block["parcel"]:
-            held.append(_unpacked(parcel))
-            waiting += len(held[-1][0])
-            if waiting > 2 * BLOCK_BIGRAMS:
-                held, waiting = [added(held)], 0
-        return pa.table({"number": block["number"][:1], "parcel": [_packed(*added(held))]})
-
-    spark = parcels.sparkSession
-    tasks = min(dealing.n_blocks, spark.sparkContext.defaultParallelism)
-    merged = parcels.repartitionById(tasks, "number").groupBy("number")
-    return checkpointed(merged.applyInArrow(merge, PARCEL_SCHEMA))
-
-
-def _map_blocks(
-    blocks: DataFrame, dealing: Dealing, work: Callable[[Block], np.ndarray]
-) -> dict[int, np.ndarray]:
-    """Run ``work`` on every block in Spark, and fetch its small results by block number."""
+def best_classes(words: np.ndarray, homes: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """Each word's class of greatest gain: its home if that is one, else one drawn for the word.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Always taking the first would send all the words that want a class to themselves to one.
+    """
+    best = gains[:, 1:] >= gains[:, 1:].max(axis=1, keepdims=True) - GAIN_SLACK
+    draws = mixed(words[:, None] * gains.shape[1] + np.arange(1, gains.shape[1])) | np.uint64(1)
+    stays = best[np.arange(len(words)), homes - 1]
+    return np.where(stays, homes, 1 + (draws * best).argmax(axis=1))
+
+
+def _first_classes(spark: SparkSession, grid: Grid, n_classes: int) -> Lookup:
+    word = grid.word_at("place")
+    in_turn = f"smallint(if({word} = {BOUNDARY}, {BOUNDARY}, ({word} - 1) % {n_classes} + 1))"
+    classes = f"transform(sequence(0, {grid.side - 1}), place -> {in_turn}) AS classes"
+    stripes = spark.range(grid.n_stripes).toDF("stripe")
+    return Lookup.of(stripes.selectExpr("stripe", classes), ["stripe"])
+
+
+def _with_classes(tiles: DataFrame, grid: Grid, classes: Lookup) -> DataFrame:
+    for name, operator in (("first", "DIV"), ("second", "%")):
+        placed = tiles.withColumn("stripe", F.expr(f"address {operator} {grid.n_stripes}"))
+        tiles = classes.join(placed, few_per_key=True).withColumnRenamed("classes", name)
+    return tiles
+
+
+def _opened(
+    batches: Iterable[pa.RecordBatch], grid: Grid
+) -> Iterator[tuple[Side, Side, np.ndarray]]:
+    """The two sides and the counts of each tile that `_with_classes` gave."""
+    for tile in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        address, keys, n = Tallies.of_rows(tile)
+        classes = (tile[name].flatten().to_numpy().astype(np.int64) for name in ("first", "second"))
+        stripes = divmod(int(address[0]), grid.n_stripes)
+        yield *map(Side, stripes, _split(keys, grid.side), classes), n
+
+
+def _class_pairs(tiles: DataFrame, grid: Grid, width: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(width**2)
+        for first, second, n in _opened(batches, grid):
+            cells = first.classes[first.places] * width + second.classes[second.places]
+            total += np.bincount(cells, n, len(total))
+        yield pa.record_batch({"cell": np.flatnonzero(total), "n": total[total > 0]})
+
+    sums = tiles.mapInArrow(count, "cell long, n double").groupBy("cell").sum("n").toArrow()
+    cells, n = (column.to_numpy() for column in sums.columns)
+    return np.bincount(cells, n, width**2).reshape(width, width).astype(float)
+
+
+def _sweep(tiles: DataFrame, grid: Grid, classes: Lookup, pairs: np.ndarray, sweep: int) -> Lookup:
+    """The class table after every word whose turn it is has chosen."""
+    # Beside the classes, a word's context has a column for the word itself.
+    width = len(pairs) + 1
+    block_cells = grid.block_words * 2 * width
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first, second, n in _opened(batches, grid):
+            for direction, own, other in ((AFTER, first, second), (BEFORE, second, first)):
+                moves = has_turn(grid.words(own.stripe * grid.side, grid.side), sweep)
+                wanted = np.flatnonzero(moves[own.places])
+                place, neighbour = own.places[wanted], other.places[wanted]
+                beside = other.classes[neighbour]
+                beside[(place == neighbour) & (own.stripe == other.stripe)] = len(pairs)
+                cells, sums = summed((2 * place + direction) * width + beside, n[wanted])
+                block, cells = _split(cells, block_cells)
+                yield Tallies(own.stripe * grid.stripe_blocks + block, cells, sums).rows()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(block_cells)
         for batch in batches:
-            for number, parcel in zip(batch["number"].to_pylist(), batch["parcel"]):
-                keys, n = _unpacked(parcel)
-                row = keys // dealing.n_words
-                result = work(Block(number, dealing.n_blocks, row, keys - row * dealing.n_words, n))
-                columns = [number], [result.tobytes()], [result.dtype.str]
-                yield pa.record_batch(list(columns), ["number", "result", "kind"])
-
-    results = blocks.mapInArrow(run, "number long, result binary, kind string").collect()
-    return {number: np.frombuffer(result, kind) for number, result, kind in results}
-
+            _, cells, n = Tallies.of_rows(batch.filter(pc.is_valid(batch["keys"])))
+            counts += np.bincount(cells, n, block_cells)
+            for listed in pc.drop_null(batch["classes"]):
+                block, chosen = batch["address"][0].as_py(), listed.values.to_numpy().copy()
+        contexts = counts.reshape(-1, 2, width)
+        words = grid.words(block * grid.block_words, grid.block_words)
+        moving = np.flatnonzero(contexts[:, AFTER].any(axis=1))
+        for start in range(0, len(moving), BATCH_WORDS):
+            own = moving[start : start + BATCH_WORDS]
+            gains = class_gains(pairs, chosen[own], contexts[own, :, :-1], contexts[own, AFTER, -1])
+            chosen[own] = best_classes(words[own], chosen[own], gains)
+        yield pa.record_batch({"block": [block], "classes": [chosen]})
+
+    homes = classes.table.selectExpr(
+        "*", f"explode(sequence(0, {grid.stripe_blocks - 1})) AS part"
+    ).selectExpr(
+        f"stripe * {grid.stripe_blocks} + part AS address",
+        f"slice(classes, part * {grid.block_words} + 1, {grid.block_words}) AS classes",
+    )
+    tasks = min(grid.n_blocks, shuffle_partitions(tiles.sparkSession))
+    stripes = (
+        _with_classes(tiles, grid, classes)
+        .mapInArrow(tell, TALLY_SCHEMA)
+        .unionByName(homes, allowMissingColumns=True)
+        .repartitionById(tasks, F.col("address").cast("int"))
+        .groupBy(F.col("address").cast("int"))
+        .applyInArrow(choose, "block long, classes array<smallint>")
+        .groupBy(F.expr(f"block DIV {grid.stripe_blocks}").alias("stripe"))
+        .agg(F.expr("flatten(sort_array(collect_list(struct(block, classes))).classes) AS classes"))
+    )
+    return Lookup.of(stripes, ["stripe"], written)
 
-def _class_pairs(
-    blocks: DataFrame, dealing: Dealing, classes: np.ndarray, width: int
-) -> np.ndarray:
-    def count(block: Block) -> np.ndarray:
-        own = classes[block.words(len(classes))]
-        return _by_class(own, block.contexts(classes, width)[:, AFTER])
 
-    counts = _map_blocks(blocks, dealing, count).values()
-    return sum(counts, np.zeros(width**2)).reshape(width, width)
+def _split(numbers: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """Quotients and remainders, several times faster than ``divmod``."""
+    quotients = numbers // divisor
+    return quotients, numbers - quotients * divisor
 
 
-def _sweep(
-    blocks: DataFrame, dealing: Dealing, classes: np.ndarray, pairs: np.ndarray, half: int
-) -> np.ndarray:
-    def exchange(block: Block) -> np.ndarray:
-        counts, chosen = pairs.copy(), classes[block.words(len(classes))]
-        contexts, repeats = block.contexts(classes, len(pairs)), block.repeats(len(classes))
-        sizes, words = contexts[:, AFTER].sum(axis=1), np.arange(half, len(chosen), 2)
-        words = words[(sizes[words] > 0) & (chosen[words] != BOUNDARY)]
-        contexts[words, :, chosen[words]] -= repeats[words, None]
-        capacity = max(int(BATCH_SHARE * pairs.sum()), 1)
-        for slab in slabs(np.maximum(sizes[words], capacity // BATCH_WORDS), capacity):
-            batch = words[slab]
-            chosen[batch] = _move_words(counts, chosen[batch], contexts[batch], repeats[batch])
-        return chosen
-
-    moved = classes.copy()
-    for number, chosen in _map_blocks(blocks, dealing, exchange).items():
-        moved[number :: dealing.n_blocks] = chosen
-    return moved
-
-
-def _move_words(
-    pairs: np.ndarray, homes: np.ndarray, contexts: np.ndarray, repeats: np.ndarray
-) -> np.ndarray:
-    """The words' best classes, to which their counts in ``pairs`` are moved."""
-    if len(homes) == 1:
-        _add_word(pairs, homes[0], -contexts[0], -repeats[0])
-        best = best_class(pairs, *contexts[0], repeats[0])
-        _add_word(pairs, best, contexts[0], repeats[0])
-        return np.array([best])
-    chosen = best_classes(pairs, homes, contexts, repeats)
-    for sign, to in ((-1, homes), (1, chosen)):
-        after, before = (_by_class(to, contexts[:, side]) for side in (AFTER, BEFORE))
-        pairs += sign * (after + before.T + np.diag(np.bincount(to, repeats, len(pairs))))
-    return chosen
-
-
-def _by_class(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The sum of the words' rows for each class."""
-    width = rows.shape[1]
-    cells = classes.astype(np.int64)[:, None] * width + np.arange(width)
-    return np.bincount(cells.ravel(), rows.ravel(), width**2).reshape(width, width)
-
-
-def _add_word(pairs: np.ndarray, to: int, context: np.ndarray, repeats: float) -> None:
-    pairs[to] += context[AFTER]
-    pairs[:, to] += context[BEFORE]
-    pairs[to, to] += repeats
+def _nlogn(counts: np.ndarray) -> np.ndarray:
+    result = np.maximum(counts, 1.0)
+    return np.multiply(counts, np.log(result, out=result), out=result)
