@@ -9,7 +9,9 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_VECTORS, vector_table, with_clashing_columns
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
+from treeframe.llm import embedding_dedup
+from treeframe.llm.buckets import TILE_ROWS
 from treeframe.llm.embedding_dedup import embedding_groups, table_shape
 from treeframe.llm.neighbours import (
     LEAF_SIZE,
@@ -19,6 +21,8 @@ from treeframe.llm.neighbours import (
     nearest_neighbours,
     recall,
 )
+from treeframe.llm.sketches import Sketcher
+from treeframe.llm.vectors import unit_rows
 from treeframe.llm.vp_tree import Search, VantageTree
 
 WIDTH = 16
@@ -60,11 +64,55 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     assert sum(links[i] for i in range(1, 400, 2)) == 0
 
 
+def leaning(seed, count, mean_cosine, width=64):
+    """Unit vectors that share a direction, so that two of them have about the given cosine."""
+    scattered = unit_rows(np.random.default_rng(seed).normal(size=(count, width)))
+    return unit_rows(math.sqrt(1 - mean_cosine) * scattered + math.sqrt(mean_cosine / width))
+
+
+def turned(units, cosines, seed=0):
+    """For each unit vector another one at exactly the given cosine."""
+    aside = np.random.default_rng(seed).normal(size=units.shape)
+    aside = unit_rows(aside - units * (aside * units).sum(axis=1, keepdims=True))
+    return cosines[:, None] * units + np.sqrt(1 - cosines**2)[:, None] * aside
+
+
 @pytest.mark.parametrize("total", [0, 10**4, 10**9])
-def test_the_tables_promise_the_same_recall_at_every_size(total):
-    key_bits, n_tables = table_shape(total, 0.9, 0.999)
-    assert 1 - (1 - (1 - math.acos(0.9) / math.pi) ** key_bits) ** n_tables >= 0.999
-    assert total / 2**key_bits <= 128
+def test_crowded_buckets_get_longer_keys_and_the_same_recall(total):
+    shapes = [table_shape(leaning(1, 500, mean), total, 0.9, 0.999) for mean in (0, 0.5)]
+    for key_bits, n_tables in shapes:
+        assert 1 - (1 - (1 - math.acos(0.9) / math.pi) ** key_bits) ** n_tables >= 0.999
+    assert total / 2 ** shapes[0][0] <= TILE_ROWS / 4
+    assert shapes[0] < shapes[1] or not total
+
+
+@pytest.mark.parametrize("width", [3, 64, 512])
+def test_sketches_pass_every_close_pair_and_few_others(width):
+    units = leaning(2, 2_000, 0.5, width)
+    sketcher = Sketcher.draw(np.random.default_rng(3), width, 0.9)
+    probing, _ = sketcher.open(sketcher.sketch(units))
+    for cosine, passing in ((0.9, 1), (0.3, 0)):
+        _, stored = sketcher.open(sketcher.sketch(turned(units, np.full(len(units), cosine))))
+        assert np.mean((probing * stored).sum(axis=1) >= 0) == passing
+
+
+def test_vectors_that_share_a_direction_keep_the_recall_at_a_like_cost(spark, monkeypatch):
+    map_tiles, sent = embedding_dedup.map_tiles, {}
+
+    def weighing(entries, *arguments):
+        payload = "length(sketch)" if "sketch" in entries.columns else "8 * size(embedding || keys)"
+        sent[mean_cosine] += entries.selectExpr(f"sum(24 + {payload})").first()[0]
+        return map_tiles(entries, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "map_tiles", weighing)
+    for mean_cosine in (0, 0.5):
+        sent[mean_cosine], units = 0, leaning(4, 8_000, mean_cosine)
+        vectors = np.vstack([units, turned(units[:400], 0.9 + 1e-6 * (-1) ** np.arange(400))])
+        groups = embedding_groups(vector_table(spark, enumerate(vectors.tolist())))
+        found = {own for own, _ in rows_of(groups.where("n_links > 0"), "vec_id", "n_links")}
+        planted = {start + own for start in (0, 8_000) for own in range(0, 400, 2)}
+        assert found <= planted and len(found) >= 0.99 * len(planted)
+    assert sent[0.5] <= 3 * sent[0]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, [0.0])]], ids=["empty", "all unusable"])
@@ -128,3 +176,42 @@ def test_a_larger_factor_compares_fewer_vectors():
     tree = VantageTree.build(ids, vectors, leaf_size=16)
     exact, relaxed = (Search(tree, ids[::40], vectors[::40], 5, factor) for factor in (1, 3))
     assert relaxed.compared < exact.compared < 100 * len(vectors) / 10
+
+
+@pytest.mark.parametrize(
+    "lengths",
+    [
+        pytest.param(np.random.default_rng(13).lognormal(0, 0.5, 4096), id="log-normal"),
+        pytest.param(np.append(np.ones(4095), 0.998), id="one a little short"),
+        pytest.param(np.append(np.ones(4095), 100), id="one huge outlier"),
+    ],
+)
+def test_the_factor_prunes_whatever_the_lengths_and_the_default_keeps_recall(lengths):
+    vectors = unit_rows(np.random.default_rng(14).normal(size=(4096, 8))) * lengths[:, None]
+    ids = np.arange(len(vectors))
+    tree = VantageTree.build(ids, vectors, leaf_size=16)
+    exact, usual, hasty = (
+        Search(tree, ids[:100], vectors[:100], 20, factor) for factor in (1, PRUNING_FACTOR, 5)
+    )
+    assert 1.5 * hasty.compared < usual.compared < 0.9 * exact.compared
+    assert np.mean([np.isin(*lists) for lists in zip(exact.ids, usual.ids)]) >= 0.95
+
+
+def test_each_tree_travels_at_most_once_and_short_vectors_not_at_all(spark, monkeypatch):
+    lengths = np.random.default_rng(15).lognormal(0, 0.5, (3_000, 1))
+    rows = numbered(leaning(16, 3_000, 0, WIDTH) * lengths)
+    table = vector_table(spark, rows)
+    index = build_index(table, shard_values=100 * WIDTH, leaf_size=8)
+    repartition, shuffled = type(table).repartitionById, []
+
+    def watching(entries, *arguments):
+        shuffled.extend(rows_of(entries.where("tree IS NOT NULL").selectExpr("md5(tree)")))
+        return repartition(entries, *arguments)
+
+    monkeypatch.setattr(type(table), "repartitionById", watching)
+    queries = table.where("vec_id % 20 = 0")
+    found = nearest_neighbours(index, queries, 3, factor=1, block_values=5 * WIDTH)
+    assert 1 < len(shuffled) == len(set(shuffled)) < 0.7 * index.n_shards
+    assert "Join" not in physical_plan(found)
+    assert rows_of(found) == brute_force.nearest(rows, lambda own: own % 20 == 0, 3)
+    assert recall(nearest_neighbours(index, queries, 3), found) >= 0.95

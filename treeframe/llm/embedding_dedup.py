@@ -1,10 +1,14 @@
 """Near-duplicate embeddings by random-hyperplane hashing (Charikar 2002).
 
 Each table hashes a vector to the signs of its projections on some random hyperplanes, and only
-vectors that share a bucket are compared. Buckets first receive short sign sketches; a vector itself
+vectors that share a bucket are compared. Buckets first receive short sketches; a vector itself
 travels only to the buckets in which its sketch found a possible partner, and there the exact
 cosine decides. A pair counts in the first table in which it collides.
 
+Real embeddings share a direction, which crowds a few buckets of every table. So the length of the
+keys is not taken from the number of vectors, but from how crowded their angles make the buckets.
+Longer keys then get as many more tables as keep the recall.
+
 A dense cloud of near copies would make its buckets quadratic. But vectors within half the linking
 angle of one centre are all linked to each other, so the links inside such a core are counted
 without being listed, and only its links to the outside are searched.
@@ -24,27 +28,24 @@ from pyspark.sql import functions as F
 from treeframe.llm.arrays import flat, nested
 from treeframe.llm.buckets import TILE_ROWS, map_tiles, tiled
 from treeframe.llm.components import connected_components, smallest_ids, stars
-from treeframe.llm.documents import bound_batches
 from treeframe.llm.selection import hash_sample
-from treeframe.llm.tokens import binary_array, joined_bytes
+from treeframe.llm.sketches import Sketcher
 from treeframe.llm.vectors import matrix, unit_rows, vectors_of
 from treeframe.operators.lookup import Lookup
-from treeframe.operators.staging import measured, written
+from treeframe.operators.staging import measured, release, written
 
 MIN_COSINE = 0.9
 RECALL = 0.999
-# Keys get as many bits as leave about this many unrelated vectors in a bucket.
-BUCKET_VECTORS = 128
-KEY_BITS = range(6, 31)
-SKETCH_BITS = 256
-# A linked pair's sketches differ by more standard deviations than this once in a billion times.
-SKETCH_SLACK = 7
-# Cores are sought in a sample of this size, in which each must have this many vectors.
-CORE_SAMPLE = 2_000
+# Sending a vector to one more table costs about as much as comparing so many sketches.
+ENTRY_COST = 2_000
+KEY_BITS = range(4, 41)
+# Angles are measured and cores sought in a sample of this size. A core has so many vectors in it.
+SAMPLE_VECTORS = 2_000
 CORE_VECTORS = 8
 NO_CORE = -1
+PROJECTIONS_AT_ONCE = 2**21
 
-_HASHES_SCHEMA = "struct<keys: array<int>, sketch: binary, core: int>"
+_HASHES_SCHEMA = "struct<keys: array<long>, sketch: binary, core: int>"
 _SHORTLIST_COLUMNS = ["bucket", "tile", "item", "probes", "stored", "passive"]
 _SHORTLIST_SCHEMA = (
     "bucket long, tile long, item long, probes boolean, stored boolean, passive boolean"
@@ -52,25 +53,24 @@ _SHORTLIST_SCHEMA = (
 
 
 class SignHasher(NamedTuple):
-    """Hyperplanes for ``n_tables`` keys and one sketch, and the centres of the dense cores."""
+    """Hyperplanes for ``n_tables`` keys, a sketcher, and the centres of the dense cores."""
 
     planes: np.ndarray
     n_tables: int
+    sketcher: Sketcher
     centres: np.ndarray
     min_cosine: float
 
     def __call__(self, vectors: pa.Array) -> pa.Array:
         """Each vector's ``keys``, ``sketch`` and ``core``."""
         units = unit_rows(matrix(vectors, len(self.planes)))
-        signs, rows = units @ self.planes > 0, np.arange(len(units) + 1)
-        key_signs = signs[:, SKETCH_BITS:].reshape(len(units), self.n_tables, -1)
-        keys = key_signs @ (1 << np.arange(key_signs.shape[2], dtype=np.int32))
-        sketches = np.packbits(signs[:, :SKETCH_BITS]).tobytes()
+        signs = (units @ self.planes > 0).reshape(len(units), self.n_tables, -1)
+        keys = signs @ (1 << np.arange(signs.shape[2]))
         inside = units @ self.centres.T >= core_cosine(self.min_cosine)
         core = np.where(inside, np.arange(len(self.centres)), NO_CORE).max(axis=1, initial=NO_CORE)
         columns = (
-            nested(keys.ravel(), self.n_tables * rows),
-            binary_array(sketches, SKETCH_BITS // 8 * rows),
+            nested(keys.ravel(), self.n_tables * np.arange(len(units) + 1)),
+            self.sketcher.sketch(units),
             pa.array(core, pa.int32()),
         )
         return pa.StructArray.from_arrays(columns, ["keys", "sketch", "core"])
@@ -92,12 +92,11 @@ def embedding_groups(
     vector is kept. Exact copies are hashed once and each count as a link.
 
     Unusable vectors link with nothing and are kept; `vectors_of` defines them and says what
-    becomes of missing and repeated ids. A shorter vector is padded with zeros. An empty table
-    gives no rows.
+    becomes of missing and repeated ids. A shorter vector is padded with zeros. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("The cosine and the recall must lie between 0 and 1")
-    bound_batches(embeddings.sparkSession)
     vectors = written(vectors_of(embeddings))
     distinct, sizes = measured(
         vectors.where("embedding IS NOT NULL")
@@ -107,21 +106,25 @@ def embedding_groups(
         total="count(*)",
         width="coalesce(max(size(embedding)), 1)",
     )
-    key_bits, n_tables = table_shape(sizes["total"], min_cosine, recall)
-    shape = sizes["width"], SKETCH_BITS + key_bits * n_tables
-    planes = np.random.default_rng(seed).normal(size=shape)
-    sample = hash_sample(distinct, "item", CORE_SAMPLE, sizes["total"]).toArrow()
-    centres = _dense_centres(matrix(sample["embedding"], sizes["width"]), min_cosine)
-    hasher = SignHasher(planes, n_tables, centres, min_cosine)
+    sampled = hash_sample(distinct, "item", SAMPLE_VECTORS, sizes["total"]).toArrow()
+    sample = unit_rows(matrix(sampled["embedding"], sizes["width"]))
+    key_bits, n_tables = table_shape(sample, sizes["total"], min_cosine, recall)
+    chance = np.random.default_rng(seed)
+    planes = chance.normal(size=(sizes["width"], key_bits * n_tables))
+    sketcher = Sketcher.draw(chance, sizes["width"], min_cosine)
+    hasher = SignHasher(planes, n_tables, sketcher, _dense_centres(sample, min_cosine), min_cosine)
 
     @F.arrow_udf(_HASHES_SCHEMA)
     def hashes(batch: pa.Array) -> pa.Array:
-        return hasher(batch)
+        size = max(PROJECTIONS_AT_ONCE // planes.shape[1], 1)
+        parts = (batch[at : at + size] for at in range(0, len(batch), size))
+        return pa.concat_arrays(list(map(hasher, parts)))
 
     hashed = written(
         distinct.withColumn("hashes", hashes("embedding")).select(*distinct.columns, "hashes.*")
     )
     links = written(_searched_links(hashed, hasher, tile_rows).unionByName(_core_links(hashed)))
+    release(hashed)
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     components = smallest_ids(connected_components(links.select("node", "other")), "node")
     linked = Lookup.of(counts.join(components.drop("root"), "node", "left"), ["node"])
@@ -136,11 +139,29 @@ def embedding_groups(
     )
 
 
-def table_shape(total: int, min_cosine: float, recall: float) -> tuple[int, int]:
-    """The bits of a key and the number of tables for ``total`` distinct vectors."""
-    key_bits = min(max((total // BUCKET_VECTORS).bit_length(), KEY_BITS[0]), KEY_BITS[-1])
-    collision = (1 - math.acos(min_cosine) / math.pi) ** key_bits
-    return key_bits, max(math.ceil(math.log1p(-recall) / math.log1p(-collision)), 2)
+def table_shape(
+    sample: np.ndarray, total: int, min_cosine: float, recall: float
+) -> tuple[int, int]:
+    """The cheapest length of keys, and its number of tables, for ``total`` distinct vectors.
+
+    The angles within a sample of them say how many unrelated ones will share a vector's bucket.
+    They only steer the cost: the recall holds for any vectors.
+    """
+    cosines = (sample @ sample.T)[np.triu_indices(len(sample), 1)]
+    pairs, edges = np.histogram(cosines, 400, (-1, min_cosine))
+    agreements = 1 - np.arccos((edges[1:] + edges[:-1]) / 2) / math.pi
+
+    def tables(key_bits: int) -> int:
+        collision = (1 - math.acos(min_cosine) / math.pi) ** key_bits
+        return max(math.ceil(math.log1p(-recall) / math.log1p(-collision)), 2)
+
+    def cost(key_bits: int) -> float:
+        strangers = total * (pairs @ agreements**key_bits) / max(len(cosines), 1)
+        # A crowded bucket is also cut into tiles, and its entries are sent to several.
+        return tables(key_bits) * (ENTRY_COST + strangers * (1 + 2 * ENTRY_COST / TILE_ROWS))
+
+    key_bits = min(KEY_BITS, key=cost)
+    return key_bits, tables(key_bits)
 
 
 def core_cosine(min_cosine: float) -> float:
@@ -148,16 +169,15 @@ def core_cosine(min_cosine: float) -> float:
     return math.sqrt((1 + min_cosine) / 2) + 1e-9
 
 
-def _dense_centres(sample: np.ndarray, min_cosine: float) -> np.ndarray:
+def _dense_centres(units: np.ndarray, min_cosine: float) -> np.ndarray:
     """The means of the densest clouds of a sample. They save work, and make no false link."""
-    units = unit_rows(sample)
     near = units @ units.T >= min_cosine
     free, centres = np.ones(len(units), bool), []
     for vector in np.argsort(-near.sum(axis=1), kind="stable"):
         if free[vector] and (cloud := near[vector] & free).sum() >= CORE_VECTORS:
             centres.append(units[cloud].mean(axis=0))
             free &= ~cloud
-    return unit_rows(np.array(centres).reshape(-1, sample.shape[1]))
+    return unit_rows(np.array(centres).reshape(-1, units.shape[1]))
 
 
 def _core_links(hashed: DataFrame) -> DataFrame:
@@ -173,7 +193,7 @@ def _core_links(hashed: DataFrame) -> DataFrame:
 def _searched_links(hashed: DataFrame, hasher: SignHasher, tile_rows: int) -> DataFrame:
     """Edges that span the links found in the tables, and rows ``(v, v, n)`` that count them."""
     entries = hashed.selectExpr("*", "posexplode(keys) AS (table, key)").selectExpr(
-        "item", "sketch", "core", "shiftleft(bigint(table), 32) | key AS bucket"
+        "item", "sketch", "core", f"shiftleft(bigint(table), {KEY_BITS[-1]}) | key AS bucket"
     )
     # In each bucket the largest core only waits to be probed, so that it never meets itself.
     largest = (
@@ -189,13 +209,10 @@ def _searched_links(hashed: DataFrame, hasher: SignHasher, tile_rows: int) -> Da
         .selectExpr(*entries.columns, "core <=> largest AS passive")
         .selectExpr("*", "NOT passive AS probes", "true AS stored")
     )
-    flips = math.acos(hasher.min_cosine) / math.pi
-    deviation = math.sqrt(SKETCH_BITS * flips * (1 - flips) + 1)
-    max_flips = SKETCH_BITS * flips + SKETCH_SLACK * deviation
-    width, min_cosine = len(hasher.planes), hasher.min_cosine
+    width, sketcher, min_cosine = len(hasher.planes), hasher.sketcher, hasher.min_cosine
 
     def shortlist(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield rows.select(_SHORTLIST_COLUMNS).filter(_have_partners(rows, offsets, max_flips))
+        yield rows.select(_SHORTLIST_COLUMNS).filter(_have_partners(rows, offsets, sketcher))
 
     def verify(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield from _verified_links(rows, offsets, width, min_cosine)
@@ -218,12 +235,11 @@ def _tile_pairs(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[np.
         yield left, right, once & (group[left, None] != group[right])
 
 
-def _have_partners(rows: pa.RecordBatch, offsets: np.ndarray, max_flips: float) -> np.ndarray:
-    bits = np.unpackbits(np.frombuffer(joined_bytes(rows["sketch"])[0], np.uint8))
-    signs = bits.reshape(-1, SKETCH_BITS).astype(np.float32) * 2 - 1
+def _have_partners(rows: pa.RecordBatch, offsets: np.ndarray, sketcher: Sketcher) -> np.ndarray:
+    probing, stored = sketcher.open(rows["sketch"])
     wanted = np.zeros(len(rows), bool)
     for left, right, pairs in _tile_pairs(rows, offsets):
-        pairs &= signs[left] @ signs[right].T >= SKETCH_BITS - 2 * max_flips
+        pairs &= probing[left] @ stored[right].T >= 0
         wanted[left[pairs.any(axis=1)]] = wanted[right[pairs.any(axis=0)]] = True
     return wanted
 
@@ -235,7 +251,8 @@ def _verified_links(
     keys = flat(rows["keys"])[0].reshape(len(rows), -1)
     item, copies, bucket = (rows[name].to_numpy() for name in ("item", "copies", "bucket"))
     counts, edges = np.zeros(len(rows), np.int64), []
-    for (left, right, pairs), table in zip(_tile_pairs(rows, offsets), bucket[offsets[:-1]] >> 32):
+    tables = bucket[offsets[:-1]] >> KEY_BITS[-1]
+    for (left, right, pairs), table in zip(_tile_pairs(rows, offsets), tables):
         first, second = np.nonzero(pairs & (units[left] @ units[right].T >= min_cosine))
         first, second = left[first], right[second]
         for earlier in keys.T[:table]:

@@ -1,4 +1,10 @@
-"""Nearest neighbours by inner product, from one vantage-point tree per shard."""
+"""Nearest neighbours by inner product, from one vantage-point tree per shard.
+
+The shards are bands of length, the longest vectors first. Every query searches the first tree where
+it is read, which gives it a score to beat. A vector that is too short cannot reach that score at
+any angle, so the query then travels only to the shards before some last one. The trees stay with
+one task each, and blocks of queries stream past them.
+"""
 
 from __future__ import annotations
 
@@ -10,44 +16,63 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from treeframe.llm.documents import bound_batches
-from treeframe.llm.storage import load_arrays, save_arrays
+from treeframe.llm.arrays import nested, offsets_of
+from treeframe.llm.storage import load_arrays, pack_arrays, save_arrays, unpack_arrays
 from treeframe.llm.vectors import matrix, vectors_of
 from treeframe.llm.vp_tree import Search, VantageTree
-from treeframe.operators.staging import checkpointed, measured, written
+from treeframe.operators.staging import checkpointed, measured, release, spread, written
 
 PRUNING_FACTOR = 1.5
 LEAF_SIZE = 128
-# Components in a shard and in a block of queries. A task holds one of each at a time.
+# Components in a shard and in a block of queries.
 SHARD_VALUES = 2**20
 BLOCK_VALUES = 2**17
 MIN_SHARDS = 6
-# A block searches up to this many shards in one task, which merges their lists before the shuffle.
-SHARDS_PER_VISIT = 16
+# A task holds up to this many trees, which then share each block that it is sent.
+SHARDS_PER_TASK = 8
 # Parquet buffers rows by their number, and these rows are whole trees.
 TREES_PER_FILE = 8
+# Doubles span some 2,100 powers of two, which bounds the number of bands.
+BANDS_PER_OCTAVE = 16
 
-_TREE_SCHEMA = "shard long, ids binary, vectors binary, vantage binary, radius binary"
-_BLOCK_SCHEMA = "block long, query_ids binary, queries binary"
+# Components are scaled first, since their squares might overflow.
+_BAND = f"""
+transform(array(double(greatest(array_max(embedding), -array_min(embedding)))), scale -> floor(
+    {BANDS_PER_OCTAVE} * (log2(scale) + log2(
+        aggregate(embedding, 0D, (sum, own) -> sum + pow(own / scale, 2))
+    ) / 2)
+))[0]"""
+_FOUND_SCHEMA = "query_id long, vec_id long, score double"
 
 
 class VectorIndex(NamedTuple):
-    """A stored table with one tree per row, over vectors of ``width`` components."""
+    """A stored table with one tree per row, over vectors of ``width`` components.
+
+    ``bands`` lists the bands of length, longest first, and ``last_shards`` where they end.
+    """
 
     trees: DataFrame
-    n_shards: int
     width: int
+    bands: np.ndarray
+    last_shards: np.ndarray
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> VectorIndex:
         """The index that `save` wrote to ``path``."""
-        shape = load_arrays(spark, f"{path}/arrays")["shape"]
-        return cls(spark.read.parquet(f"{path}/trees"), *shape.tolist())
+        arrays = load_arrays(spark, f"{path}/arrays")
+        return cls(spark.read.parquet(f"{path}/trees"), arrays.pop("width").item(), **arrays)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the index to a new folder."""
-        self.trees.write.option("maxRecordsPerFile", TREES_PER_FILE).parquet(f"{path}/trees")
-        save_arrays(spark, f"{path}/arrays", shape=[self.n_shards, self.width])
+        arrays = self._asdict()
+        writer = arrays.pop("trees").write.option("maxRecordsPerFile", TREES_PER_FILE)
+        writer.parquet(f"{path}/trees")
+        save_arrays(spark, f"{path}/arrays", **arrays)
+
+    @property
+    def n_shards(self) -> int:
+        """The number of shards."""
+        return int(self.last_shards.max(initial=-1)) + 1
 
 
 def build_index(
@@ -55,23 +80,28 @@ def build_index(
 ) -> VectorIndex:
     """Index every usable vector; `vectors_of` says which are, and how odd ids are treated.
 
-    Vectors are dealt to shards by a hash of their ids, so that no group of copies crowds a shard.
-    A shorter vector is padded with zeros.
+    The bands are laid end to end and cut into shards of equal size. Within its band a vector is
+    placed by a hash of its id, so no group of copies or of equal lengths crowds a shard. A shorter
+    vector is padded with zeros, and other columns are ignored.
     """
     if leaf_size < 2:
         raise ValueError("A leaf must have room for two vectors")
-    vectors, total, width = _usable(embeddings)
-    n_shards = max(-(-total * width // shard_values), MIN_SHARDS)
+    vectors, total, width = _usable(vectors_of(embeddings).withColumn("band", F.expr(_BAND)))
+    capacity = max(min(shard_values // width, -(-total // MIN_SHARDS)), 1)
+    counted = vectors.groupBy("band").count().toArrow().sort_by([("band", "descending")])
+    offsets = offsets_of(counted["count"].to_numpy())
+    layout = vectors.sparkSession.createDataFrame(counted.append_column("start", [offsets[:-1]]))
 
     def plant(shard: pa.Table) -> pa.Table:
         rows = matrix(shard["embedding"], width)
         tree = VantageTree.build(shard["vec_id"].to_numpy(), rows, leaf_size)
-        arrays = {name: [array.tobytes()] for name, array in tree._asdict().items()}
-        return pa.table({"shard": shard["shard"][:1], **arrays})
+        return pa.table({"shard": shard["shard"][:1], "tree": [pack_arrays(*tree)]})
 
-    dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)))
-    trees = checkpointed(dealt.groupBy("shard").applyInArrow(plant, _TREE_SCHEMA))
-    return VectorIndex(trees, n_shards, width)
+    shard = f"(start + pmod(xxhash64(vec_id), count)) DIV {capacity} AS shard"
+    dealt = vectors.join(F.broadcast(layout), "band").selectExpr(shard, "vec_id", "embedding")
+    trees = checkpointed(dealt.groupBy("shard").applyInArrow(plant, "shard long, tree binary"))
+    release(vectors)
+    return VectorIndex(trees, width, counted["band"].to_numpy(), (offsets[1:] - 1) // capacity)
 
 
 def nearest_neighbours(
@@ -85,46 +115,49 @@ def nearest_neighbours(
 
     The score is the inner product of the original vectors in double precision, and ties go to the
     smaller id. With ``factor`` 1 the search is exact; a larger one prunes more and may miss some.
-    Shards whose vectors differ in length are searched exactly whatever the factor.
-    Every block of queries searches every shard, and the shards' lists are merged.
 
     A query never finds the vector with its own id, and gets all others if they are fewer than
-    ``k``. Unusable queries get no rows, and neither does anything from an empty index.
+    ``k``. Unusable queries get no rows, and neither does anything from an empty index. Other
+    columns are ignored.
     """
     if k < 1 or factor < 1:
         raise ValueError("Both k and the pruning factor must be at least 1")
-    queries, total, width = _usable(queries)
-    width, index_width = max(width, index.width), index.width
-    n_blocks = max(-(-total * width // block_values), 1)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    fewest_visits = -(-index.n_shards // SHARDS_PER_VISIT)
-    n_visits = min(max(fewest_visits, 2 * cores // n_blocks), index.n_shards)
-
-    def pack(block: pa.Table) -> pa.Table:
-        arrays = block["vec_id"].to_numpy(), matrix(block["embedding"], width)
-        columns = [block["block"][:1], *([array.tobytes()] for array in arrays)]
-        return pa.table(columns, ["block", "query_ids", "queries"])
+    spark = queries.sparkSession
+    first_shard = index.trees.agg(F.min("shard")).first()[0]
+    if first_shard is None:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    blocks, reached = measured(
+        _search_first_tree(index, first_shard, queries, k, factor, block_values),
+        last="coalesce(max(last_shard), 0)",
+    )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pair in (row for batch in batches for row in batch.to_pylist()):
-            query_ids = np.frombuffer(pair["query_ids"], np.int64)
-            asked = np.frombuffer(pair["queries"]).reshape(-1, width)
-            found = Search(_unpack_tree(pair, index_width, width), query_ids, asked, k, factor)
-            filled = found.scores > -np.inf
-            columns = query_ids[np.nonzero(filled)[0]], found.ids[filled], found.scores[filled]
-            yield pa.record_batch(list(columns), ["query_id", "vec_id", "score"])
-
-    blocks = (
-        queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
-        .groupBy("block")
-        .applyInArrow(pack, _BLOCK_SCHEMA)
-        .selectExpr("*", f"explode(sequence(0L, {n_visits - 1}L)) AS visit")
-    )
-    trees = index.trees.selectExpr(
-        "*", f"shard % {n_visits} AS visit", f"explode(sequence(0L, {n_blocks - 1}L)) AS block"
+        trees: list[VantageTree] = []
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if row["tree"] is not None:
+                trees.append(VantageTree(*unpack_arrays(row["tree"])))
+                continue
+            query_ids, asked, floors = unpack_arrays(row["block"])
+            for tree in trees:
+                yield _listed(Search(_widened(tree, asked), query_ids, asked, k, factor, floors))
+
+    n_wanted = max(reached["last"] - first_shard, 1)
+    per_task = min(-(-n_wanted // spark.sparkContext.defaultParallelism), SHARDS_PER_TASK)
+
+    def task_of(shard: str) -> str:
+        return f"int(({shard} - {first_shard + 1}) DIV {per_task})"
+
+    wanted = index.trees.where(f"shard > {first_shard} AND shard <= {reached['last']}")
+    visits = blocks.where(f"last_shard > {first_shard}").selectExpr(
+        f"explode(sequence(0, {task_of('last_shard')})) AS task", "block"
     )
-    found = trees.join(blocks.hint("merge"), ["visit", "block"]).mapInArrow(
-        search, "query_id long, vec_id long, score double"
+    found = (
+        wanted.selectExpr(f"{task_of('shard')} AS task", "tree")
+        .unionByName(visits, allowMissingColumns=True)
+        .repartitionById(-(-n_wanted // per_task), "task")
+        .sortWithinPartitions(F.isnull("tree"))
+        .mapInArrow(search, _FOUND_SCHEMA)
+        .union(blocks.selectExpr("inline(found)"))
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -137,22 +170,52 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 
 
-def _usable(embeddings: DataFrame) -> tuple[DataFrame, int, int]:
-    bound_batches(embeddings.sparkSession)
-    vectors, sizes = measured(
-        vectors_of(embeddings).where("embedding IS NOT NULL"),
+def _search_first_tree(
+    index: VectorIndex, shard: int, queries: DataFrame, k: int, factor: float, block_values: int
+) -> DataFrame:
+    """A row per ``block`` of queries, with what they ``found`` and the ``last_shard`` they need."""
+    queries, _, width = _usable(vectors_of(queries))
+    width, last_shards = max(width, index.width), index.last_shards
+    packed = index.trees.where(f"shard = {shard}").toArrow()["tree"][0].as_py()
+    # The logarithms of lengths that no vector of a band reaches, rounding errors and all.
+    ceilings = (index.bands + 1.001) / BANDS_PER_OCTAVE
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, size = VantageTree(*unpack_arrays(packed)), max(block_values // width, 1)
+        for block in (rows[at : at + size] for rows in batches for at in range(0, len(rows), size)):
+            query_ids, asked = block["vec_id"].to_numpy(), matrix(block["embedding"], width)
+            done = Search(_widened(tree, asked), query_ids, asked, k, factor)
+            shortest = (done.bars / done.query_lengths).min()
+            needed = ceilings >= (np.log2(shortest) if shortest > 0 else -np.inf)
+            found = _listed(done).to_struct_array()
+            yield pa.record_batch(
+                {
+                    "block": [pack_arrays(query_ids, asked, done.bars)],
+                    "last_shard": [last_shards[needed].max(initial=shard)],
+                    "found": nested(found, np.array([0, len(found)])),
+                }
+            )
+
+    schema = f"block binary, last_shard long, found array<struct<{_FOUND_SCHEMA}>>"
+    return spread(queries).mapInArrow(search, schema)
+
+
+def _usable(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+    stored, sizes = measured(
+        vectors.where("embedding IS NOT NULL"),
         written,
         total="count(*)",
         width="coalesce(max(size(embedding)), 1)",
     )
-    return vectors, sizes["total"], sizes["width"]
+    return stored, sizes["total"], sizes["width"]
 
 
-def _unpack_tree(row: dict, stored_width: int, width: int) -> VantageTree:
-    vectors = np.frombuffer(row["vectors"]).reshape(-1, stored_width)
-    return VantageTree(
-        np.frombuffer(row["ids"], np.int64),
-        np.pad(vectors, ((0, 0), (0, width - stored_width))),
-        np.frombuffer(row["vantage"], np.int64),
-        np.frombuffer(row["radius"]),
-    )
+def _widened(tree: VantageTree, queries: np.ndarray) -> VantageTree:
+    lacking = queries.shape[1] - tree.vectors.shape[1]
+    return tree._replace(vectors=np.pad(tree.vectors, ((0, 0), (0, lacking)))) if lacking else tree
+
+
+def _listed(search: Search) -> pa.RecordBatch:
+    filled = search.scores > -np.inf
+    columns = search.query_ids[np.nonzero(filled)[0]], search.ids[filled], search.scores[filled]
+    return pa.record_batch(list(columns), ["query_id", "vec_id", "score"])

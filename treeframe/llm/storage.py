@@ -1,4 +1,4 @@
-"""Keeping the arrays of a model as a small Parquet table, wherever Spark can write."""
+"""Keeping the arrays of a model as a small Parquet table, or in one binary value."""
 
 from __future__ import annotations
 
@@ -22,3 +22,18 @@ def save_arrays(spark: SparkSession, path: str, **arrays: ArrayLike) -> None:
 def load_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
     """What `save_arrays` wrote."""
     return {name: np.load(io.BytesIO(array)) for name, array in spark.read.parquet(path).collect()}
+
+
+def pack_arrays(*arrays: np.ndarray) -> bytes:
+    """The arrays as one binary value. Doubles take single precision where that loses nothing."""
+    file = io.BytesIO()
+    with np.errstate(over="ignore"):
+        singles = [own.astype(np.float32) if own.dtype == float else own for own in arrays]
+    np.savez(file, *(small if (small == own).all() else own for small, own in zip(singles, arrays)))
+    return file.getvalue()
+
+
+def unpack_arrays(packed: bytes) -> list[np.ndarray]:
+    """What `pack_arrays` was given."""
+    arrays = np.load(io.BytesIO(packed)).values()
+    return [own.astype(float) if own.dtype == np.float32 else own for own in arrays]

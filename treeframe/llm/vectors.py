@@ -43,3 +43,9 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
     """The rows scaled to length one, without overflow or underflow on the way."""
     scaled = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True, initial=0))[1])
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def polar(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' directions and their lengths."""
+    units = unit_rows(rows)
+    return units, np.einsum("ij,ij->i", units, rows)

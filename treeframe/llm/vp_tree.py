@@ -1,8 +1,9 @@
 """The vantage-point tree (Yianilos 1993) of one shard, searched by a block of queries at once.
 
-Inner products are no metric. So each vector gets one more coordinate that brings it to the length
-of the shard's longest (Bachrach et al. 2014); a query has zero there. On that sphere a larger
-inner product is a smaller distance, and the triangle inequality holds.
+Inner products are no metric, but distances between directions are. So the tree divides the vectors
+by direction, and the triangle inequality bounds the cosine that a query can have within a branch.
+That cosine times the branch's greatest length bounds the inner product. The pruning factor acts on
+the directions alone, and therefore means the same whatever the lengths are.
 """
 
 from __future__ import annotations
@@ -11,20 +12,18 @@ from typing import NamedTuple
 
 import numpy as np
 
-from treeframe.llm.vectors import unit_rows
+from treeframe.llm.vectors import polar
 
 # Bounds are loosened by more than their rounding errors, so that no tie is ever pruned.
 DISTANCE_SLACK = 1e-6
-PRODUCT_SLACK = 1e-12
-# Lengths this close, relative to the longest, are equal but for rounding in half precision.
-LENGTH_SLACK = 1e-3
+COSINE_SLACK = 1e-11
 
 
 class VantageTree(NamedTuple):
     """Vectors in the order of the leaves of a complete binary tree.
 
     Node 1 is the root and node n has the children 2n and 2n + 1. The first holds the half of n's
-    vectors that is nearest to the vector in row ``vantage[n]``, all within ``radius[n]`` of it.
+    vectors whose directions are nearest to that of row ``vantage[n]``, all within ``radius[n]``.
     """
 
     ids: np.ndarray
@@ -35,7 +34,7 @@ class VantageTree(NamedTuple):
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> VantageTree:
         """Halve the vectors until no leaf has more than ``leaf_size``, in any given order."""
-        points, order = _on_sphere(vectors), np.argsort(ids)
+        (points, _), order = polar(vectors), np.argsort(ids)
         n_leaves = 2 ** ((len(ids) - 1) // leaf_size).bit_length()
         vantage, radius = np.zeros(n_leaves, np.int64), np.zeros(n_leaves)
         for node in range(1, n_leaves):
@@ -52,32 +51,35 @@ class VantageTree(NamedTuple):
 class Search:
     """The ``k`` best vectors of a tree for each query, in ``ids`` and ``scores``, best first.
 
-    A branch is skipped if ``factor`` times the least distance that the triangle inequality allows
-    it exceeds the distance of the k-th best so far. Places that stay empty score minus infinity.
-
-    The factor only applies if the tree's vectors are equally long; any other is searched exactly.
-    There the added coordinate puts the shorter vectors far from every query, near neighbours and
-    strangers alike, so a bound stretched by any factor would skip most of them.
+    A branch is skipped if even its longest vector, at ``factor`` times the least distance that the
+    triangle inequality allows, would score below the k-th best so far. ``floors`` are scores that
+    the queries have reached elsewhere, below which nothing is sought. Places that stay empty score
+    minus infinity. ``compared`` counts the pairs of a query and a vector that were looked at.
     """
 
     def __init__(
-        self, tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float
+        self,
+        tree: VantageTree,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        factor: float,
+        floors: np.ndarray | None = None,
     ) -> None:
-        self.tree, self.query_ids, self.queries = tree, query_ids, queries
-        self.points = _on_sphere(tree.vectors)
-        shortest = np.linalg.norm(self.points[:, :-1], axis=1).min()
-        self.factor = factor if shortest >= 1 - LENGTH_SLACK else 1
-        self.directions = np.pad(unit_rows(queries), ((0, 0), (0, 1)))
+        self.tree, self.query_ids, self.queries, self.factor = tree, query_ids, queries, factor
+        self.points, self.lengths = polar(tree.vectors)
+        self.directions, self.query_lengths = polar(queries)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.scores = np.full((len(queries), k), -np.inf)
-        self.closeness = self.scores.copy()
+        self.bars = self.scores[:, -1].copy() if floors is None else floors.copy()
         self.compared = 0
 
-        # Each query's own leaf comes first, so that the rest is searched with a tight bound.
-        self.home = self._home_leaves()
-        for leaf in np.unique(self.home).tolist():
-            self._scan(leaf, np.flatnonzero(self.home == leaf))
-        self._visit(1, np.arange(len(queries)))
+        # Each query's own leaf comes first, so that the rest is searched against a high bar.
+        everyone, gaps = np.arange(len(queries)), np.zeros(len(queries))
+        self.home, hopeful = self._home_leaves(), self._may_reach(1, everyone, gaps)
+        for leaf in np.unique(self.home[hopeful]).tolist():
+            self._scan(leaf, np.flatnonzero(hopeful & (self.home == leaf)))
+        self._visit(1, everyone, gaps)
 
     def _home_leaves(self) -> np.ndarray:
         nodes = np.ones(len(self.queries), np.int64)
@@ -86,42 +88,50 @@ class Search:
             nodes = 2 * nodes + (distances >= self.tree.radius[nodes])
         return nodes
 
-    def _visit(self, node: int, asking: np.ndarray) -> None:
+    def _may_reach(self, node: int, asking: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        lengths = self.lengths[_rows_of(node, len(self.lengths))]
+        cosines = 1 - np.minimum(self.factor * gaps, 2) ** 2 / 2 + COSINE_SLACK
+        best = cosines * np.where(cosines > 0, lengths.max(), lengths.min())
+        return best * self.query_lengths[asking] >= self.bars[asking]
+
+    def _visit(self, node: int, asking: np.ndarray, gaps: np.ndarray) -> None:
+        hopeful = self._may_reach(node, asking, gaps)
+        asking, gaps = asking[hopeful], gaps[hopeful]
         if node >= len(self.tree.radius):
             self._scan(node, asking[self.home[asking] != node])
-            return
-        vantage = self.points[self.tree.vantage[node]]
-        outside = _distances(self.directions[asking], vantage) - self.tree.radius[node]
-        for child, gap in ((2 * node, outside), (2 * node + 1, -outside)):
-            reach = _chord(self.closeness[asking, -1])
-            hopeful = asking[self.factor * (gap - DISTANCE_SLACK) <= reach]
-            if len(hopeful):
-                self._visit(child, hopeful)
+        elif len(asking):
+            vantage = self.points[self.tree.vantage[node]]
+            outside = _distances(self.directions[asking], vantage) - self.tree.radius[node]
+            for child, gap in ((2 * node, outside), (2 * node + 1, -outside)):
+                self._visit(child, asking, np.maximum(gaps, gap - DISTANCE_SLACK))
 
     def _scan(self, leaf: int, asking: np.ndarray) -> None:
         rows, k = _rows_of(leaf, len(self.points)), self.ids.shape[1]
-        closeness = self.directions[asking] @ self.points[rows].T
-        self.compared += closeness.size
-        closeness[self.query_ids[asking, None] == self.tree.ids[rows]] = -np.inf
-        bar = np.partition(np.hstack([self.closeness[asking], closeness]), -k)[:, -k, None]
-        query, row = np.nonzero(closeness > bar - PRODUCT_SLACK)
-        self._admit(asking[query], row + rows.start, closeness[query, row])
-
-    def _admit(self, query: np.ndarray, row: np.ndarray, closeness: np.ndarray) -> None:
-        """Score candidates on the original vectors and merge them into their queries' lists."""
+        products = self.queries[asking] @ self.tree.vectors[rows].T
+        self.compared += products.size
+        products[self.query_ids[asking, None] == self.tree.ids[rows]] = -np.inf
+        bars = self.bars[asking]
+        if products.shape[1] > k and len(unset := np.flatnonzero(bars == -np.inf)):
+            bars[unset] = np.partition(products[unset], -k)[:, -k]
+        slack = COSINE_SLACK * self.lengths[rows].max() * self.query_lengths[asking]
+        query, row = np.nonzero((products >= (bars - slack)[:, None]) & (products > -np.inf))
+        if len(row):
+            self._admit(asking[query], row + rows.start)
+
+    def _admit(self, query: np.ndarray, row: np.ndarray) -> None:
+        """Score candidates exactly and merge them into their queries' lists."""
         # Unlike a matrix product, a fixed order of addition gives equal vectors equal scores.
         scores = np.zeros(len(row))
         for asked, stored in zip(self.queries.T, self.tree.vectors.T):
             scores += asked[query] * stored[row]
         touched, k = np.unique(query), self.ids.shape[1]
         query = np.concatenate([np.repeat(touched, k), query])
-        tables = self.ids, self.scores, self.closeness
-        entries = zip(tables, (self.tree.ids[row], scores, closeness))
-        ids, scores, closeness = (np.append(table[touched], new) for table, new in entries)
+        ids = np.append(self.ids[touched], self.tree.ids[row])
+        scores = np.append(self.scores[touched], scores)
         order = np.lexsort((ids, -scores, query))
         best = order[np.searchsorted(query[order], touched)[:, None] + np.arange(k)]
-        for table, merged in zip(tables, (ids, scores, closeness)):
-            table[touched] = merged[best]
+        self.ids[touched], self.scores[touched] = ids[best], scores[best]
+        self.bars[touched] = np.maximum(self.bars[touched], self.scores[touched, -1])
 
 
 def _rows_of(node: int, count: int) -> slice:
@@ -130,16 +140,6 @@ def _rows_of(node: int, count: int) -> slice:
     return slice(count * place >> depth, count * (place + 1) >> depth)
 
 
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.einsum("ij,ij->i", scaled, scaled)
-    return np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
-
-
 def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return _chord(np.einsum("...i,...i->...", points, others))
-
-
-def _chord(closeness: np.ndarray) -> np.ndarray:
-    """The distance of two unit vectors with the given inner product."""
-    return np.sqrt(np.maximum(2 - 2 * closeness, 0))
+    """The distances between unit vectors."""
+    return np.sqrt(np.maximum(2 - 2 * np.einsum("...i,...i->...", points, others), 0))
