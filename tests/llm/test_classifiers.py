@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCS, bag, docs_of, prose, with_clashing_columns
 from tests.support import rows_of, table_of
 from treeframe.llm.quality import (
@@ -179,3 +180,36 @@ def test_the_noisy_or_and_its_gradient():
     assert documents == pytest.approx(1 - harmless, abs=1e-6)
     slopes = [(loss(parameters + h) - loss(parameters - h)) / 2e-6 for h in 1e-6 * np.eye(3)]
     assert model.gradient(bags, labels) == pytest.approx(slopes)
+
+
+def test_doubts_stop_adding_up_with_length_but_an_offence_always_counts():
+    model = ToxicityModel(np.arange(2), np.array([6.0, 10.0, -9.0]))
+
+    def bags(n_sentences, offence):
+        # Every fiftieth sentence has the weak cue.
+        sentences = np.append(np.arange(0, n_sentences, 50), [1] * offence).astype(int)
+        return Bags(np.array([0, n_sentences]), sentences, (sentences == 1).astype(int))
+
+    short, long, offending = (
+        model.predict(bags(*case))[1].item() for case in [(100, 0), (10**5, 0), (10**5, 1)]
+    )
+    assert short == pytest.approx(long) and long < 0.1 and offending > 0.7
+
+    def loss(parameters):
+        sentences, documents = model._replace(parameters=parameters).predict(bags(1_000, 1))
+        return -np.log(1 - documents).sum() - 2 * np.log(1 - sentences[sentences < 0.5]).sum()
+
+    steps = 1e-5 * np.eye(3)
+    slopes = [(loss(model.parameters + h) - loss(model.parameters - h)) / 2e-5 for h in steps]
+    assert model.gradient(bags(1_000, 1), np.zeros(1), 2) == pytest.approx(slopes, rel=1e-4)
+
+
+def test_scores_of_odd_rows_match_plain_versions(spark, quality_model, toxicity_model):
+    texts = [text for _, text in ODD_DOCS] + [junk(1), junk(2), insulting(3, 3_000)[0]]
+    docs = docs_of(spark, enumerate(texts))
+    for model, score, plain in (
+        (quality_model, score_quality, brute_force.quality_score),
+        (toxicity_model, score_toxicity, brute_force.toxicity_score),
+    ):
+        found = [own for _, own in rows_of(score(docs, model), "doc_id", "score")]
+        assert found == pytest.approx([plain(model, text) for text in texts], abs=1e-6)

@@ -3,12 +3,19 @@
 Each sentence gets a logistic score from the cues it holds, and a document is toxic if any of its
 sentences is: the scores are combined by a noisy-or. Only documents are labelled, so training
 raises the cues of whichever sentences best explain those labels. A sentence without cues scores
-zero, and a small leak explains the toxic documents that have none. So length alone, however
-great, never makes a text look toxic.
+zero, and a small leak explains the toxic documents that have none.
+
+Clean prose holds a weak cue now and then, and under a plain noisy-or enough of it always looks
+toxic. So a *doubtful* sentence, one that scores under a half, acts only in part in a long text:
+together they count as much as those of an average stretch of `DOUBT_SPAN` sentences. Training also
+charges the doubts of clean documents as if those were several times as long, which starves the cues
+that cause them. A sentence that scores a half or more counts in full at any length, so a long clean
+text is still flagged if the model is wrong about one of its sentences.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -37,7 +44,11 @@ SENTENCE_END = re.compile(rb"[.!?\n](?:(?<=\n)|[\"')\]]*\s)")
 MIN_LIFT = 3
 # The weights of a sentence's cues must add up to this for it to score one half.
 EVEN_WEIGHT = 9.0
+# A sentence's hazard is minus the logarithm of its chance of being harmless.
+EVEN_HAZARD = math.log(2)
 START_LEAK = -4.0
+# Doubts add up over at most so many sentences. In training, those of clean texts cost so much more.
+DOUBT_SPAN, CLEAN_DOUBT_COST = 100, 4.0
 # Resilient backpropagation: the first and largest step, and the factors that adapt it.
 FIRST_STEP, LARGEST_STEP, FASTER, SLOWER = 0.3, 1.0, 1.3, 0.5
 
@@ -112,14 +123,21 @@ class ToxicityModel(NamedTuple):
 
     def predict(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
         """The probability of being toxic for each sentence and for each document."""
-        hazards = np.logaddexp(0, self._logits(bags)) - np.logaddexp(0, -EVEN_WEIGHT)
-        summed = np.bincount(owners_of(bags.offsets), hazards, len(bags.offsets) - 1)
+        hazards = self._hazards(bags)
+        acting = hazards * _strengths(bags, hazards)
+        summed = np.bincount(owners_of(bags.offsets), acting, len(bags.offsets) - 1)
         return -np.expm1(-hazards), -np.expm1(-summed - np.logaddexp(0, self.parameters[-1]))
 
-    def gradient(self, bags: Bags, labels: np.ndarray) -> np.ndarray:
-        """The gradient of the document labels' negative log-likelihood."""
+    def gradient(self, bags: Bags, labels: np.ndarray, doubt_cost: float = 0.0) -> np.ndarray:
+        """The gradient of the document labels' negative log-likelihood.
+
+        That loss is raised by ``doubt_cost`` times the hazard of clean texts' doubtful sentences.
+        """
+        owners, hazards = owners_of(bags.offsets), self._hazards(bags)
         surprise = 1 - labels / self.predict(bags)[1]
-        by_logit = sigmoid(self._logits(bags)) * surprise[owners_of(bags.offsets)]
+        charge = doubt_cost * (1 - labels[owners]) * (hazards < EVEN_HAZARD)
+        by_hazard = surprise[owners] * _strengths(bags, hazards) + charge
+        by_logit = sigmoid(self._logits(bags)) * by_hazard
         by_cue = np.bincount(bags.cues, by_logit[bags.sentences], len(self.cues))
         return np.append(by_cue, sigmoid(self.parameters[-1]) * surprise.sum())
 
@@ -136,6 +154,9 @@ class ToxicityModel(NamedTuple):
 
         return toxicity(text)
 
+    def _hazards(self, bags: Bags) -> np.ndarray:
+        return np.logaddexp(0, self._logits(bags)) - np.logaddexp(0, -EVEN_WEIGHT)
+
     def _logits(self, bags: Bags) -> np.ndarray:
         weights = np.bincount(bags.sentences, self.parameters[bags.cues], bags.offsets[-1])
         return weights - EVEN_WEIGHT
@@ -190,12 +211,19 @@ def score_toxicity(
     the highest-scoring ones; each with its number from 0, its score and its text.
 
     Texts count in full. A null or empty one has no sentences and scores the leak. Repeated rows and
-    rows without an id each get a result, and an empty table gives none.
+    rows without an id each get a result, other columns are ignored, and an empty table gives none.
     """
     verdict = model.judge(F.col("text"), min_score).alias("verdict")
     return texts_of(docs).select("doc_id", verdict).select("doc_id", "verdict.*")
 
 
+def _strengths(bags: Bags, hazards: np.ndarray) -> np.ndarray:
+    """The part of each sentence's hazard that acts on its document."""
+    sizes = np.diff(bags.offsets)
+    diluted = DOUBT_SPAN / np.maximum(sizes, DOUBT_SPAN)
+    return np.where(hazards < EVEN_HAZARD, np.repeat(diluted, sizes), 1.0)
+
+
 def _choose_cues(texts: DataFrame, toxic: int, clean: int) -> pa.Table:
     """All features that several toxic documents have, at `MIN_LIFT` times the clean ones' rate."""
 
@@ -246,7 +274,7 @@ def _summed_gradient(examples: DataFrame, model: ToxicityModel) -> np.ndarray:
             offsets = offsets_of(batch["size"].to_numpy())
             (sentences, hits), (cues, _) = flat(batch["sentences"]), flat(batch["cues"])
             bags = Bags(offsets, sentences + offsets[owners_of(hits)], cues)
-            total += model.gradient(bags, batch["label"].to_numpy())
+            total += model.gradient(bags, batch["label"].to_numpy(), CLEAN_DOUBT_COST)
         yield pa.record_batch({"gradient": [total.tobytes()]})
 
     shards = examples.mapInArrow(of_shard, "gradient binary").collect()
