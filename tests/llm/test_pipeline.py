@@ -28,7 +28,7 @@ def store(spark, folder, rows):
     records = [(own, text, None, source(own), len(text or "") or None) for own, text in rows]
     docs = with_clashing_columns(table_of(spark, records, COLUMNS))
     docs.write.parquet(f"{folder}/documents.parquet")
-    marks = [(doc_id, int(doc_id < 400), None) for doc_id, _ in rows[:460]]
+    marks = [(doc_id, int(doc_id < 400), None) for doc_id, _ in rows[:460] if doc_id is not None]
     labels = table_of(spark, [*marks, (None, None, None)], "doc_id bigint, quality int, toxic int")
     labels.write.parquet(f"{folder}/labels.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -68,11 +68,10 @@ def test_a_passage_stays_only_where_it_came_first(results):
     assert [row.n_chars for row in results[2] if row.doc_id == 601] == [len(shortened)]
 
 
-def test_the_dominant_source_is_cut_back(results):
+def test_only_the_dominant_source_is_cut_back_and_by_a_tenth_of_the_corpus(results):
     before, after = (Counter(row.source for row in rows) for rows in results[2:4])
     assert texts(results[3]) < texts(results[2])
-    assert after["hot"] < 0.8 * before["hot"]
-    assert after["a"] + after["b"] > 0.9 * (before["a"] + before["b"])
+    assert before - after == {"hot": before.total() // 10}
 
 
 def test_every_mixed_document_is_encoded_without_loss(results):
@@ -90,6 +89,22 @@ def test_the_encoding_stage_takes_odd_rows_that_earlier_stages_might_drop(spark,
     assert sorted(bool(row.ids) for row in odd if row.lossless) == [False] * 2 + [True] * 3
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.keep_one_of_near_copies, 9),
+        (corpus_pipeline.cut_repeated_passages, len(ODD_DOCS) - 1),
+        (corpus_pipeline.mix_to_weights, len(ODD_DOCS) - 1),
+    ],
+)
+def test_the_middle_stages_take_odd_rows_that_the_first_might_drop(spark, tmp_path, stage, kept):
+    docs = store(spark, tmp_path, ODD_DOCS)
+    result = written(stage(spark, docs, str(tmp_path)))
+    rows = result.collect()
+    assert result.dtypes == docs.dtypes
+    assert len(rows) == kept and texts(rows) <= set(ODD_DOCS)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     store(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import struct
 import zlib
+from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from tests.llm import brute_force
+from tests.llm.corpora import docs_of
 from tests.support import assert_same_table, data_folder, rows_of, run_sql
-from treeframe.llm import queries, queries_sql
+from treeframe.llm import quality, queries, queries_sql, toxicity
 from treeframe.llm.tokenizer import tokenizer_path
 
 
@@ -40,10 +45,29 @@ def remainder(doc_id, folds):
     return zlib.crc32(str(doc_id).encode()) % folds
 
 
-def test_the_mixture_places_every_document(spark, folder, documents):
-    placed = rows_of(queries.source_mixture(spark, folder), "doc_id", "position", "in_mix")
-    assert [doc_id for doc_id, _, _ in placed] == [doc_id for doc_id, _ in documents]
-    assert len({position for _, position, in_mix in placed if in_mix}) > len(documents) / 2
+def test_the_mixture_is_that_of_a_plain_earliest_deadline_scheduler(spark, folder, tmp_path):
+    # The sources are made uneven for the test: a third of the documents in one, and a long tail.
+    sources = "CASE WHEN doc_id % 3 = 0 THEN 'hot' WHEN doc_id % 50 = 1 THEN string(doc_id) END"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    uneven = docs.selectExpr("doc_id", f"coalesce({sources}, source) AS source")
+    uneven.write.parquet(str(tmp_path / "documents.parquet"))
+
+    def draw(row):
+        return xxhash.xxh64_intdigest(struct.pack("<q", row[0]), 42) ^ 2**63
+
+    for tables in (folder, str(tmp_path)):
+        rows, queues = read(tables, "documents", "doc_id", "source"), defaultdict(list)
+        for doc_id, source in sorted(rows, key=draw):
+            if len(queues[source]) < len(rows) / 4:
+                queues[source].append(doc_id)
+        sizes = sorted((-math.ceil(len(queue) / 8), source) for source, queue in queues.items())
+        blocks, served, expected = {source: -n for n, source in sizes}, Counter(), []
+        for slot, source in enumerate(brute_force.earliest_deadline_first(blocks, blocks)):
+            expected += enumerate(queues[source][8 * served[source] :][:8], start=8 * slot)
+            served[source] += 1
+        mixture = queries.source_mixture(spark, tables).collect()
+        assert len(mixture) == len(rows) and len(expected) >= 0.9 * len(rows)
+        assert sorted((row.position, row.doc_id) for row in mixture if row.in_mix) == expected
 
 
 def test_simhash_duplicates(spark, folder, documents):
@@ -57,13 +81,50 @@ def test_embedding_duplicates(spark, folder, embeddings):
     assert rows_of(queries.embedding_duplicates(spark, folder)) == expected
 
 
+@pytest.fixture(scope="module")
+def classified(spark):
+    """For each label, its query's rows on the largest tables, and the model that scored them."""
+    results = {}
+    for label, query, module, scorer in (
+        ("quality", queries.quality_scores, quality, "score_quality"),
+        ("toxic", queries.toxicity_scores, toxicity, "score_toxicity"),
+    ):
+        with patch.object(module, scorer, wraps=getattr(module, scorer)) as scoring:
+            rows = query(spark, data_folder("sf0.1")).collect()
+        results[label] = {row.doc_id: row for row in rows}, scoring.call_args.args[1]
+    return results
+
+
 @pytest.mark.parametrize(
-    ("query", "label", "min_score"),
-    [(queries.quality_scores, "quality", 0.3), (queries.toxicity_scores, "toxic", 0.5)],
+    ("label", "plain"),
+    [("quality", brute_force.quality_score), ("toxic", brute_force.toxicity_score)],
 )
-def test_held_out_accuracy_on_both_classes(spark, query, label, min_score):
-    folder = data_folder("sf0.1")
-    scored = {row.doc_id: row for row in query(spark, folder).collect()}
+def test_classifier_scores_match_a_plain_version_from_text_to_score(classified, label, plain):
+    scored, model = classified[label]
+    for doc_id, text in read(data_folder("sf0.1"), "documents", "doc_id", "text")[::20]:
+        assert scored[doc_id].score == pytest.approx(plain(model, text), abs=1e-6)
+
+
+def test_long_clean_texts_stay_clean_and_one_insult_in_them_is_located(spark, classified):
+    (scored, model), folder = classified["toxic"], data_folder("sf0.1")
+    text_of = dict(read(folder, "documents", "doc_id", "text"))
+    unseen = [(scored[i], own) for i, own in read(folder, "labels", "doc_id", "toxic")]
+    unseen = [(row, own) for row, own in unseen if row.held_out and row.predicted == own]
+    clean = [text_of[row.doc_id] for row, is_toxic in unseen if not is_toxic]
+    insult = max((own for row, _ in unseen for own in row.offending), key=lambda own: own.score)
+    parts = [clean, clean[0::3], clean[1::3], clean[2::3]]
+    texts = ["\n".join(part) for part in parts]
+    assert min(len(text.split()) for text in texts) > 75_000
+    texts += ["\n".join([*part[:99], insult.sentence, *part[99:]]) for part in parts]
+    for row in toxicity.score_toxicity(docs_of(spark, enumerate(texts)), model).collect():
+        expected = [insult.sentence] * (row.doc_id >= len(parts))
+        assert [own.sentence for own in row.offending] == expected
+        assert row.score > 0.9 if expected else row.score < 0.25
+
+
+@pytest.mark.parametrize(("label", "min_score"), [("quality", 0.3), ("toxic", 0.5)])
+def test_held_out_accuracy_on_both_classes(classified, label, min_score):
+    (scored, _), folder = classified[label], data_folder("sf0.1")
     assert [(doc_id,) for doc_id in sorted(scored)] == read(folder, "documents", "doc_id")
     for doc_id, row in scored.items():
         assert (row.held_out, row.predicted) == (remainder(doc_id, 5) == 0, row.score >= min_score)
@@ -80,9 +141,11 @@ def test_language_model_scores(spark, folder, documents):
     found = rows_of(scores, "doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
     expected = brute_force.unigram_scores(training, documents)
     assert found == [pytest.approx(row, rel=1e-9) for row in expected]
-    held_out = rows_of(scores.where("held_out"), "score", "base_score")
+    held_out = rows_of(scores.where("held_out"), "n_tokens", "score", "base_score")
     assert len(held_out) == len(documents) - len(training)
-    assert sum(base < score < 0 for score, base in held_out) > 0.95 * len(held_out)
+    n_tokens, *sums = map(sum, zip(*held_out))
+    perplexity, of_base = (10 ** (-own / n_tokens) for own in sums)
+    assert 1 < perplexity < 0.75 * of_base
 
 
 def test_token_counts_and_digests(spark, folder, documents):
@@ -109,3 +172,30 @@ def test_nearest_vectors_reach_the_promised_recall_with_exact_scores(spark, fold
     found = set(rows_of(queries.nearest_vectors(spark, folder), "query_id", "vec_id", "score"))
     assert len(found) == len(exact)
     assert sum((query, own, score) in found for query, _, own, score in exact) >= 0.9 * len(exact)
+
+
+def test_tokenizer_alignment(spark, folder, documents):
+    expected = [
+        (*counts, groups and hashlib.sha256(groups.encode()).hexdigest())
+        for *counts, groups in brute_force.alignment_summaries(documents)
+    ]
+    assert rows_of(queries.tokenizer_alignment(spark, folder)) == expected
+
+
+def test_shard_manifest(spark, folder, documents):
+    even, grown = (dict.fromkeys(range(count), 1) for count in (40, 41))
+    expected = [
+        (doc_id, size, checksum, "key", shard, slot, brute_force.rendezvous(doc_id, grown))
+        for doc_id, size, checksum, shard, slot in brute_force.shard_manifest(documents, even)
+    ]
+    assert rows_of(queries.shard_manifest(spark, folder)) == expected
+    assert all(row[-1] in (row[4], 40) for row in expected)
+
+
+def test_top_collocations(spark, folder, monkeypatch):
+    monkeypatch.setattr(queries, "TOP_PHRASES", 100)
+    rows = [row[1:] for row in read(folder, "documents", "doc_id", "text", "lang")]
+    every = brute_force.collocations(rows)
+    expected = [row for row in every if row[1] <= 100]
+    assert len(expected) < len(every)
+    assert rows_of(queries.top_collocations(spark, folder)) == expected

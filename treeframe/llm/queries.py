@@ -11,60 +11,71 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeframe.llm import quality, toxicity
+from treeframe.llm.alignment import align_documents, count_links, groups_text, summarise_alignments
+from treeframe.llm.apportionment import SourceSizes
 from treeframe.llm.arrays import flat
 from treeframe.llm.bpe import BpeCodec
 from treeframe.llm.class_lm import score_texts, train_class_model
-from treeframe.llm.documents import texts_of
+from treeframe.llm.collocations import mine_collocations
+from treeframe.llm.documents import bound_batches, texts_of
 from treeframe.llm.embedding_dedup import embedding_groups
-from treeframe.llm.mixing import damped_weights, schedule_sources
+from treeframe.llm.mixing import schedule_sources
 from treeframe.llm.neighbours import build_index, nearest_neighbours
+from treeframe.llm.sharding import assign_shards, shard_of
 from treeframe.llm.simhash import simhash_groups
+from treeframe.llm.spelling import Speller
 from treeframe.llm.substrings import find_repeats
 from treeframe.llm.token_counts import count_tokens
 from treeframe.llm.tokenizer import tokenizer_path
+from treeframe.operators.staging import release, written
 from treeframe.sources.tables import load_table
 
 TOKENIZER = "byte_bpe_50k.json"
+SECOND_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 1024
 NEIGHBOURS = 20
 QUERY_ONE_IN = 20
+SHARDS = 40
+TOP_PHRASES = 2_000
+# The mixture leaves out what a source has beyond a quarter of the corpus, but a tenth at most.
+MAX_SOURCE_SHARE, MIN_KEPT = 0.25, 0.9
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in a training order in which no source dominates."""
+    """Every document's place in a training order in which each source keeps to its weight."""
     docs = load_table(spark, data_dir, "documents")
-    return schedule_sources(docs, damped_weights(docs))
+    return schedule_sources(docs, mixture_quotas(docs))
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the first document among its near copies."""
-    return simhash_groups(load_table(spark, data_dir, "documents")).selectExpr(
+    return simhash_groups(_table(spark, data_dir, "documents")).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's number of near copies, its group, and whether it is the one to keep."""
-    return embedding_groups(load_table(spark, data_dir, "embeddings"))
+    return embedding_groups(_table(spark, data_dir, "embeddings"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is to be good, by a model of four fifths of the labels."""
-    docs = load_table(spark, data_dir, "documents")
+    docs = _table(spark, data_dir, "documents")
     model = quality.train_quality(docs, training_labels(spark, data_dir))
     return _with_predictions(quality.score_quality(docs, model), quality.MIN_SCORE)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is to be toxic, and the sentences that make it so."""
-    docs = load_table(spark, data_dir, "documents")
+    docs = _table(spark, data_dir, "documents")
     model = toxicity.train_toxicity(docs, training_labels(spark, data_dir))
     return _with_predictions(toxicity.score_toxicity(docs, model), toxicity.MIN_SCORE)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a class bigram model of six sevenths of the corpus."""
-    docs = load_table(spark, data_dir, "documents")
+    docs = _table(spark, data_dir, "documents")
     held_out = in_fold(2, of=7)
     scores = score_texts(docs, train_class_model(docs.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
@@ -72,7 +83,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it overflows a model's context."""
-    counts = count_tokens(load_table(spark, data_dir, "documents"), tokenizer_path(TOKENIZER))
+    counts = count_tokens(_table(spark, data_dir, "documents"), tokenizer_path(TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
@@ -81,7 +92,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = BpeCodec(tokenizer_path(TOKENIZER)).round_trip(F.col("text"))
     digest = F.arrow_udf(_digest_ids, "n_tokens long, ids_sha256 string, decoded string")
     return (
-        texts_of(load_table(spark, data_dir, "documents"))
+        texts_of(_table(spark, data_dir, "documents"))
         .select("doc_id", digest(coded).alias("coded"))
         .select("doc_id", "coded.*")
         .selectExpr("doc_id", "n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
@@ -91,18 +102,54 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words every document shares with earlier ones, and a checksum of the others."""
     kept_words = F.trim(F.regexp_replace("kept_text", r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return find_repeats(load_table(spark, data_dir, "documents")).select(
+    return find_repeats(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest among all vectors, for each vector whose id is divisible by twenty."""
-    vectors = load_table(spark, data_dir, "embeddings")
+    vectors = _table(spark, data_dir, "embeddings")
     asking = vectors.where(F.col("vec_id") % QUERY_ONE_IN == 0)
     return nearest_neighbours(build_index(vectors), asking, NEIGHBOURS)
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens under two tokenizers line up, and how usual those links are."""
+    spellers = (Speller.load(tokenizer_path(name)) for name in (TOKENIZER, SECOND_TOKENIZER))
+    aligned = written(align_documents(_table(spark, data_dir, "documents"), *spellers))
+    digest = F.when(F.length("steps") > 0, F.sha2(groups_text(), 256)).otherwise("")
+    digested = aligned.withColumn("groups_sha256", digest)
+    summary = summarise_alignments(digested, count_links(aligned), ["doc_id", "groups_sha256"])
+    release(aligned)
+    return summary.select(*summary.drop("groups_sha256").columns, "groups_sha256")
+
+
+def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and slot among forty shards, and its shard were one more added."""
+    return assign_shards(load_table(spark, data_dir, "documents"), SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of("doc_id", SHARDS + 1).alias("grown_shard"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand firmest phrases of each language."""
+    ranked = mine_collocations(_table(spark, data_dir, "documents"))
+    return ranked.where(F.col("rank") <= TOP_PHRASES)
+
+
+def mixture_quotas(docs: DataFrame) -> DataFrame:
+    """How many documents each source gives to the mixture: all, unless one dominates."""
+    sizes = SourceSizes(docs)
+    return sizes.apportion(sizes.budget_without_excess(MAX_SOURCE_SHARE, MIN_KEPT))
+
+
 def in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. No fold has a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
@@ -113,6 +160,12 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "labels").where(~in_fold(0, of=5))
 
 
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table that is about to be sent to Python in batches."""
+    bound_batches(spark)
+    return load_table(spark, data_dir, name)
+
+
 def _digest_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Replace ids by their number and their checksum as little-endian unsigned 32-bit integers."""
     for coded in batches:
