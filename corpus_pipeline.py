@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate twice, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but
-the last return the columns they were given. The operators' docstrings say what becomes of null,
-empty and repeated rows.
+the last return the columns they were given, whatever those are called. Every stage reads texts of
+any length whole, and makes an empty table of an empty one.
 """
 
 from __future__ import annotations
@@ -12,38 +12,57 @@ from pyspark.sql import functions as F
 
 from treeframe.llm.bpe import BpeCodec
 from treeframe.llm.documents import bound_batches, whole_text
-from treeframe.llm.mixing import damped_weights, mix_sources, with_stored_positions
+from treeframe.llm.mixing import mix_sources, with_stored_positions
 from treeframe.llm.quality import keep_good, train_quality
-from treeframe.llm.queries import TOKENIZER, training_labels
+from treeframe.llm.queries import TOKENIZER, mixture_quotas, training_labels
 from treeframe.llm.simhash import drop_near_duplicates
 from treeframe.llm.substrings import remove_repeats
 from treeframe.llm.tokenizer import tokenizer_path
-from treeframe.operators.staging import written
+from treeframe.operators.staging import release, written
 from treeframe.sources.tables import load_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the table ``labels`` and drop what the model rejects; without labels, nothing."""
+    """Learn from the table ``labels`` and drop what the model rejects; without labels, nothing.
+
+    A null text is scored as an empty one. Repeated rows share a fate, and a score at the bar stays.
+    """
+    bound_batches(spark)
     return keep_good(docs, train_quality(docs, training_labels(spark, sf_dir)))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group with fingerprints at most three bits apart."""
+    """Keep the first document of each group with fingerprints at most three bits apart.
+
+    Null and empty texts form one group. One row of a group stays, even if its ids tie or are null.
+    """
+    bound_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of 13 or more words that an earlier document has; drop what that empties."""
+    """Cut out runs of 13 or more words that an earlier document has; drop what that empties.
+
+    Null and empty texts stay as they are. Rows with equal or null ids take nothing from each other.
+    """
+    bound_batches(spark)
     return remove_repeats(docs, window_words=13)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources with the largest damped, and leave out what exceeds their weights."""
-    return mix_sources(docs, damped_weights(docs))
+    """Interleave the sources, holding back a dominant one by at most a tenth of the corpus.
+
+    The null source is one like any other. Repeated rows and null texts each take their place.
+    """
+    return mix_sources(docs, mixture_quotas(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's place in the mixture, its token ids, and whether they decode to its text."""
+    """Each row's place in the mixture, its token ids, and whether they decode to its text.
+
+    A null text is encoded as an empty one, and repeated rows each have a place. Of the given
+    columns only ``doc_id`` and ``source`` are kept.
+    """
     bound_batches(spark)
     coded = BpeCodec(tokenizer_path(TOKENIZER)).round_trip(whole_text())
     placed = with_stored_positions(docs.select("doc_id", "source", "text"))
@@ -67,8 +86,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, storing each result in the shared folder."""
+    """Apply the stages to the table ``documents``, each result stored until the next one is."""
     docs = load_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+        given, docs = docs, written(stage(spark, docs, sf_dir))
+        release(given)
     return docs
