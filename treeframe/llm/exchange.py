@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeframe.llm.arrays import mixed, run_offsets, tally
-from treeframe.llm.tallies import TALLY_SCHEMA, Tallies, summed
+from treeframe.llm.tallies import TALLY_SCHEMA, Tallies, in_portions, summed
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.staging import checkpointed, release, written
 from treeframe.session import shuffle_partitions
@@ -112,7 +112,7 @@ def store_tiles(tallies: DataFrame, grid: Grid) -> DataFrame:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for counts in map(Tallies.of_rows, batches):
+        for counts in map(Tallies.of_rows, in_portions(batches)):
             cuts = run_offsets(counts.address)
             for part in map(counts.take, map(slice, cuts, cuts[1:])):
                 if held and (part.address[0] != held[0].address[0] or size > TILE_BIGRAMS):

@@ -4,8 +4,9 @@ Nearly all word n-grams are rare, and spelling them out would take ten times the
 
 1. The texts are stored in pages. A prefix polynomial over a page's word hashes gives every n-gram
    its fingerprint by one subtraction (Karp and Rabin 1987).
-2. Each distinct n-gram of a page sends its fingerprint, its count and a pointer to its first
-   occurrence to the fingerprint's bucket. However common a phrase is, a page sends it once.
+2. A page lists its distinct n-grams by fingerprint, and sends each bucket a stretch of that list.
+   However common a phrase is, a page sends it once. The page's number and the place in its list
+   point to the n-gram's occurrences, and cost nothing: a stretch only says where it starts.
 3. A bucket adds up the counts, and returns to the pages the pointers of frequent fingerprints.
 4. Only those are spelled out, and then added up by their text. A collision can only make a
    fingerprint look too frequent, and this step undoes it.
@@ -22,10 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treeframe.functions.sql import total
 from treeframe.llm.arrays import mixed, nested, offsets_of, owners_of, ranges, run_offsets
 from treeframe.llm.documents import whole_text
-from treeframe.llm.tallies import TALLY_SCHEMA, Tallies
-from treeframe.llm.tokens import Tokens, binary_array, hash_each, joined_bytes, split_runs
+from treeframe.llm.tallies import TALLY_SCHEMA, Tallies, in_portions, read_keys, row_sizes
+from treeframe.llm.tokens import Tokens, hash_each, joined_bytes, split_runs
 from treeframe.operators.staging import measured, release, spread, written
 from treeframe.session import shuffle_partitions
 
@@ -37,9 +39,11 @@ BYTE_KINDS = bytes(BREAK if own in BREAKS else GAP if own in GAPS else WORD for
 
 # The base of the polynomial. It is odd, and so has an inverse modulo 2 ** 64.
 BASE = 0x9E3779B97F4A7C15
-# There is a bucket for so many n-grams. Within it, this many bytes tell fingerprints apart, so
+# There is a bucket for so many n-grams. Within it, this many bits tell fingerprints apart, so
 # that fingerprints grow longer with the corpus and collide equally seldom at every size.
-BUCKET_GRAMS, RESIDUE_BYTES = 4_000_000, 3
+BUCKET_GRAMS, RESIDUE_BITS = 4_000_000, 23
+# A task spells out the phrases of this many bytes of pages, and adds them up before they travel.
+TASK_PAGE_BYTES = 64 * 2**20
 
 
 class PhraseCounts(NamedTuple):
@@ -52,7 +56,7 @@ class PhraseCounts(NamedTuple):
 class Page:
     """The words of some texts.
 
-    The pointer to an n-gram is the number of its first word times ``longest``, plus n - 1.
+    An *occurrence* of an n-gram is the number of its first word times ``longest``, plus n - 1.
     """
 
     def __init__(self, stored: pa.BinaryScalar, longest: int) -> None:
@@ -67,78 +71,88 @@ class Page:
         self.languages, self.language = languages.dictionary, languages.indices.to_numpy()[text]
         self.longest = longest
 
-    def fingerprints(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pointers of the distinct n-grams in order, their counts and fingerprints."""
-        terms = self.words.terms()
+    def ngrams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The page's list: each distinct n-gram's first occurrence, count and fingerprint."""
+        terms, longest = self.words.terms(), self.longest
         codes = terms.codes.astype(np.int64) * len(self.languages) + self.language
         hashes = mixed(terms.hashes() + mixed(hash_each(self.languages))[self.language])
         prefix = np.append(np.uint64(0), np.cumsum(hashes * _powers(BASE, len(codes))))
-        unshift, bits = _powers(pow(BASE, -1, 2**64), len(codes)), len(codes).bit_length()
-        counts = np.zeros((len(codes), self.longest), np.int32)
-        for length in range(1, self.longest + 1):
-            last = self.piece[length - 1 :]
+        unshift = _powers(pow(BASE, -1, 2**64), len(codes))
+
+        def fingerprints(at: np.ndarray, further: np.ndarray | int) -> np.ndarray:
+            return (prefix[at + further + 1] - prefix[at]) * unshift[at]
+
+        def tagged(further: int) -> np.ndarray:
+            last = self.piece[further:]
             at = np.flatnonzero(self.piece[: len(last)] == last)
-            prints = ((prefix[at + length] - prefix[at]) * unshift[at]).view(np.int64)
-            at = np.sort(prints >> bits << bits | at) & (2**bits - 1)
-            # Equal fingerprints are now neighbours. The words decide whether they are one phrase.
-            runs = run_offsets(*(codes[at + step] for step in range(length)))
-            counts[at[runs[:-1]], length - 1] = np.diff(runs)
-        pointers = np.flatnonzero(counts)
-        at = pointers // self.longest
-        prints = (prefix[pointers - at * (self.longest - 1) + 1] - prefix[at]) * unshift[at]
-        return pointers, counts.ravel()[pointers], prints
-
-    def spelled(self, pointers: np.ndarray) -> tuple[pa.Array, pa.Array]:
-        """The language and the text of the phrases that the pointers lead to."""
-        at, further = np.divmod(pointers, self.longest)
+            occurrences = (at * longest + further).view(np.uint64)
+            return fingerprints(at, further) >> bits << bits | occurrences
+
+        bits = (longest * len(codes)).bit_length()
+        ordered = np.sort(np.concatenate([tagged(further) for further in range(longest)]))
+        occurrences = (ordered & (2**bits - 1)).view(np.int64)
+        at = occurrences // longest
+        further = occurrences - at * longest
+        # Equal fingerprints are now neighbours. Their words decide whether they are one phrase.
+        words = (codes[at + np.minimum(further, step)] for step in range(longest))
+        runs = run_offsets(further, *words)
+        first = runs[:-1]
+        return occurrences[first], np.diff(runs), fingerprints(at[first], further[first])
+
+    def spelled(self, occurrences: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        """The language and the text of the phrases at some occurrences."""
+        at, further = np.divmod(occurrences, self.longest)
         words = self.words.texts(ranges(at, further + 1))
         phrases = pc.binary_join(nested(words, offsets_of(further + 1)), pa.scalar(b" "))
         return self.languages.take(self.language[at]), phrases.cast(pa.string())
 
 
 def frequent_phrases(
-    docs: DataFrame, min_count: int, longest: int, residue_bytes: int = RESIDUE_BYTES
+    docs: DataFrame, min_count: int, longest: int, residue_bits: int = RESIDUE_BITS
 ) -> PhraseCounts:
     """Every phrase of 1 to ``longest`` words that occurs ``min_count`` times in one ``lang``.
 
     A to Z are lower-cased, words are parted by `GAPS`, no phrase crosses `BREAKS`, and overlapping
-    occurrences count. A phrase's words are joined by blanks. ``residue_bytes`` changes no result.
+    occurrences count. A phrase's words are joined by blanks. ``residue_bits`` changes no result.
 
     Texts count in full. A null text is empty and a null language is `UNKNOWN_LANGUAGE`. Repeated
     rows count again, other columns are ignored, and an empty table gives no rows.
     """
-    if min(min_count, longest) < 1 or not 1 <= residue_bytes <= RESIDUE_BYTES:
-        raise ValueError(f"Sizes start at 1, and residues have up to {RESIDUE_BYTES} bytes")
-    pages, found = measured(_pages(docs), written, words="coalesce(sum(n_words), 0)")
-    partitions = shuffle_partitions(docs.sparkSession)
-    n_buckets = max(-(-found["words"] * longest // BUCKET_GRAMS), partitions)
+    if min(min_count, longest, residue_bits) < 1:
+        raise ValueError("The count, the length and the residue must be at least 1")
+    spark = docs.sparkSession
+    pages, found = measured(
+        _pages(docs), written, words=total("n_words"), size=total("length(content)")
+    )
+    n_buckets = max(-(-found["words"] * longest // BUCKET_GRAMS), shuffle_partitions(spark))
+    n_tasks = max(-(-found["size"] // TASK_PAGE_BYTES), spark.sparkContext.defaultParallelism)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, stored in zip(batch["page"], batch["content"]):
-                yield _parcels(Page(stored, longest), number, n_buckets, residue_bytes)
+                yield _stretches(Page(stored, longest), number, n_buckets, residue_bits)
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _frequent_pointers(batches, min_count, residue_bytes)
+        for pointers in _frequent_pointers(batches, min_count, residue_bits):
+            yield pointers.rows().select(["address", "keys"]).rename_columns(["page", "places"])
 
-    def spell(stored: pa.Table, pointers: pa.Table) -> pa.Table:
-        page, names = Page(stored["content"][0], longest), ["lang", "phrase", "n"]
-        wanted = map(Tallies.of_rows, pointers.to_batches())
-        # The empty phrase carries the number of all words.
-        sizes = np.bincount(page.language, minlength=len(page.languages))
-        totals = [page.languages, pa.repeat("", len(sizes)), sizes]
-        parts = [totals, *([*page.spelled(own.keys), own.n] for own in wanted)]
-        return pa.concat_tables(pa.table(columns, names) for columns in parts)
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for stored, wanted in zip(batch["content"], batch["places"].fill_null([])):
+                yield from _phrases(Page(stored, longest), read_keys(wanted.values)[0])
 
     pointers = (
-        pages.mapInArrow(send, f"{TALLY_SCHEMA}, residues binary, page long")
+        pages.mapInArrow(send, f"{TALLY_SCHEMA}, page long, start long")
         .repartitionById(n_buckets, F.col("address").cast("int"))
-        .mapInArrow(sift, TALLY_SCHEMA)
+        .mapInArrow(sift, "page long, places binary")
+        .repartition(n_tasks, "page")
+        .groupBy("page")
+        .agg(F.collect_list("places").alias("places"))
     )
     verified = written(
-        pages.groupBy("page")
-        .cogroup(pointers.groupBy("address"))
-        .applyInArrow(spell, "lang string, phrase string, n long")
+        pages.repartition(n_tasks, "page")
+        .join(pointers.hint("shuffle_hash"), "page", "left")
+        .mapInArrow(spell, "lang string, phrase string, n long")
         .groupBy("lang", "phrase")
         .agg(F.sum("n").alias("n"))
         .where(f"n >= {min_count} OR phrase = ''")
@@ -172,39 +186,42 @@ def _pages(docs: DataFrame) -> DataFrame:
     return bound.withColumn("page", F.monotonically_increasing_id())
 
 
-def _parcels(page: Page, number: pa.Scalar, n_buckets: int, residue_bytes: int) -> pa.RecordBatch:
-    """A row for each bucket, with the pointers, counts and residues of its n-grams on the page."""
-    pointers, counts, prints = page.fingerprints()
-    bucket = ((prints >> 32) * n_buckets >> 32).view(np.int64)
-    ordered = np.sort(bucket << 32 | np.arange(len(bucket)))
-    bucket, order = ordered >> 32, ordered & (2**32 - 1)
-    residues = prints.astype("<u4")[order].view(np.uint8).reshape(-1, 4)[:, -residue_bytes:]
-    rows = Tallies(bucket, pointers[order], counts[order]).rows()
-    packed = binary_array(residues.tobytes(), residue_bytes * run_offsets(bucket))
-    sender = pa.repeat(number, len(rows))
-    return rows.append_column("residues", packed).append_column("page", sender)
+def _stretches(page: Page, number: pa.Scalar, n_buckets: int, residue_bits: int) -> pa.RecordBatch:
+    """A row for each bucket: its residues and counts, and their ``start`` in the page's list."""
+    _, counts, fingerprints = page.ngrams()
+    short = (fingerprints // -(-(2**64) // (n_buckets << residue_bits))).view(np.int64)
+    listed = Tallies(short >> residue_bits, short & (2**residue_bits - 1), counts)
+    rows = listed.rows().append_column("start", pa.array(listed.runs()[:-1]))
+    return rows.add_column(rows.num_columns - 1, "page", pa.repeat(number, len(rows)))
 
 
 def _frequent_pointers(
-    parcels: Iterable[pa.RecordBatch], min_count: int, residue_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    """The pointers of a bucket's frequent fingerprints, addressed to their pages.
+    stretches: Iterable[pa.RecordBatch], min_count: int, residue_bits: int
+) -> Iterator[Tallies]:
+    """The places of a bucket's frequent fingerprints, addressed to their pages.
 
     A pointer leaves at once if its fingerprint is already frequent. So fewer than ``min_count`` of
     them wait for any fingerprint, on however many pages it is.
     """
-    totals, waiting = np.zeros(256**residue_bytes, np.int64), []
-    for rows in parcels:
-        entries = Tallies.of_rows(rows.set_column(0, "address", rows["page"]))
-        raw = np.frombuffer(joined_bytes(rows["residues"])[0] + bytes(3), np.uint8)
-        words = np.ndarray(len(entries.n), "<u4", raw, strides=(residue_bytes,))
-        residues = words & (len(totals) - 1)
-        np.add.at(totals, residues, entries.n)
+    totals, waiting = np.zeros(2**residue_bits, np.int64), []
+    for rows in in_portions(stretches):
+        (_, residues, n), sizes = Tallies.of_rows(rows), row_sizes(rows)
+        page, start = rows["page"].to_numpy(), rows["start"].to_numpy()
+        pointers = Tallies(np.repeat(page, sizes), ranges(start, sizes), n)
+        np.add.at(totals, residues, n)
         frequent = totals[residues] >= min_count
-        yield entries.take(frequent).rows()
-        waiting.append((residues[~frequent], entries.take(~frequent)))
-    for residues, entries in waiting:
-        yield entries.take(totals[residues] >= min_count).rows()
+        yield pointers.take(frequent)
+        waiting.append((residues[~frequent], pointers.take(~frequent)))
+    for residues, pointers in waiting:
+        yield pointers.take(totals[residues] >= min_count)
+
+
+def _phrases(page: Page, places: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The phrases at some places of a page's list. The empty phrase counts all its words."""
+    occurrences, counts, _ = page.ngrams()
+    names, n_words = ["lang", "phrase", "n"], np.bincount(page.language, None, len(page.languages))
+    yield pa.record_batch([*page.spelled(occurrences[places]), counts[places]], names)
+    yield pa.record_batch([page.languages, pa.repeat("", len(n_words)), n_words], names)
 
 
 def _powers(base: int, count: int) -> np.ndarray:

@@ -7,15 +7,18 @@ same buffers, and so a batch costs about the same however many places it sends t
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from treeframe.llm.arrays import offsets_of, run_offsets
+from treeframe.llm.arrays import offsets_of, run_offsets, slabs
 from treeframe.llm.tokens import binary_array, joined_bytes
 
 TALLY_SCHEMA = "address long, keys binary, n binary"
+PORTION_COUNTS = 200_000
 
 
 class Tallies(NamedTuple):
@@ -28,18 +31,19 @@ class Tallies(NamedTuple):
     @classmethod
     def of_rows(cls, rows: pa.RecordBatch) -> Tallies:
         """The counts in some rows of `TALLY_SCHEMA`, one row after another."""
-        (gaps, offsets), (n, _) = _numbers(rows["keys"]), _numbers(rows["n"])
-        sizes, keys = np.diff(offsets), np.cumsum(gaps)
-        keys -= np.repeat((keys - gaps)[offsets[:-1]], sizes)
-        return cls(np.repeat(rows["address"].to_numpy(), sizes), keys, n)
+        (keys, offsets), (n, _) = read_keys(rows["keys"]), _numbers(rows["n"])
+        return cls(np.repeat(rows["address"].to_numpy(), np.diff(offsets)), keys, n)
+
+    def runs(self) -> np.ndarray:
+        """The offsets of the runs of ascending keys with one address."""
+        falls = np.flatnonzero(self.keys[1:] < self.keys[:-1]) + 1
+        return np.union1d(run_offsets(self.address), falls)
 
     def rows(self) -> pa.RecordBatch:
-        """A row of `TALLY_SCHEMA` for each run of ascending keys with one address."""
-        gaps = np.diff(self.keys, prepend=0)
-        offsets = np.union1d(run_offsets(self.address), np.flatnonzero(gaps < 0))
-        first = offsets[:-1]
-        gaps[first] = self.keys[first]
-        address = self.address[first].astype(np.int64)
+        """A row of `TALLY_SCHEMA` for each of the `runs`."""
+        offsets, gaps = self.runs(), np.diff(self.keys, prepend=0)
+        gaps[offsets[:-1]] = self.keys[offsets[:-1]]
+        address = self.address[offsets[:-1]].astype(np.int64)
         columns = [address, _varints(gaps, offsets), _varints(self.n, offsets)]
         return pa.record_batch(columns, ["address", "keys", "n"])
 
@@ -48,6 +52,26 @@ class Tallies(NamedTuple):
         return Tallies(*(column[chosen] for column in self))
 
 
+def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches that stay small when they are unpacked."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["n"]).fill_null(0).to_numpy()
+        yield from (batch[slab] for slab in slabs(sizes, PORTION_COUNTS))
+
+
+def row_sizes(rows: pa.RecordBatch) -> np.ndarray:
+    """How many counts each row holds."""
+    return np.diff(_numbers(rows["n"])[1])
+
+
+def read_keys(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in some values of the column ``keys``, and the offsets of those values."""
+    gaps, offsets = _numbers(packed)
+    keys = np.cumsum(gaps)
+    keys -= np.repeat(keys[offsets[:-1]] - gaps[offsets[:-1]], np.diff(offsets))
+    return keys, offsets
+
+
 def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the sum of each one's positive counts."""
     bits = int(n.max(initial=0)).bit_length()
