@@ -16,6 +16,7 @@ from treeframe.sources.folders import Folder
 Store = Callable[[DataFrame], DataFrame]
 
 _ROW_BY_ROW_STEPS = frozenset({"Project", "Filter", "Generate", "Union"})
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2**21, "parquet.page.size.row.check.min": 2}
 _SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
@@ -25,16 +26,22 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def written(table: DataFrame, partition_by: str | None = None) -> DataFrame:
+def written(
+    table: DataFrame, partition_by: str | None = None, long_rows: bool = False
+) -> DataFrame:
     """As `checkpointed`, but as Parquet, for a table that a loop joins back to its own source.
 
     A checkpoint inherits the size estimate of its plan. Joins multiply such estimates, so in a
     loop the number of their digits doubles with each turn until planning stalls. Files have a real
     size. The new folder that holds them goes on `release`, or else when the application ends.
+
+    Spark reads thousands of rows at a time, but never beyond a row group. ``long_rows``, such as
+    those with a large array, are therefore written in small groups.
     """
     spark = table.sparkSession
     path = fresh_folder(spark, "step")
-    table.write.parquet(path, partitionBy=partition_by)
+    writer = table.write.options(**(_SMALL_ROW_GROUPS if long_rows else {}))
+    writer.parquet(path, partitionBy=partition_by)
     stored = spark.read.schema(table.schema).parquet(path)
     _SCRATCH_FOLDERS[stored] = Folder(spark, path)
     _SCRATCH_FOLDERS[stored].release_on_exit()
