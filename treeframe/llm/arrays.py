@@ -72,6 +72,13 @@ def slabs(sizes: np.ndarray, capacity: int) -> Iterator[slice]:
     return map(slice, cuts[:-1], cuts[1:])
 
 
+def drained(held: list[np.ndarray]) -> np.ndarray:
+    """The arrays side by side. The list is emptied, so that they are not held twice."""
+    joined = np.hstack(held)
+    held.clear()
+    return joined
+
+
 def places(values: pa.Array, listed: pa.Array) -> np.ndarray:
     """The position of each value among the listed ones, or -1."""
     return pc.index_in(values, value_set=listed.cast(values.type)).fill_null(-1).to_numpy()

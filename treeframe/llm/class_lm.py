@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeframe.functions.sql import listed, literal
+from treeframe.llm.arrays import drained
 from treeframe.llm.documents import texts_of
 from treeframe.llm.exchange import BOUNDARY, Grid, exchange_classes, store_tiles
 from treeframe.llm.lexicon import LOOSE_TYPE, Lexicon, ending_of, lower_words, settle
@@ -168,7 +169,7 @@ def score_texts(
 
     schema = f"{listed(map(' '.join, _PARTIAL_SCORE.items()))}, loose {LOOSE_TYPE}"
     partial = texts_of(docs).select("doc_id", "text").mapInArrow(read, schema)
-    texts = written(partial.withColumn("row", F.monotonically_increasing_id()))
+    texts = written(partial.withColumn("row", F.monotonically_increasing_id()), long_rows=True)
     loose = settle(texts.selectExpr("row", "inline(loose)"), words)
     into, onward = "steps[int(before)][int(own)]", "steps[int(own)][int(after)]"
     rest = loose.withColumn("steps", F.expr(literal(steps.tolist()))).selectExpr(
@@ -200,7 +201,7 @@ def _count_bigrams(texts: DataFrame, lexicon: Lexicon, words: DataFrame, grid: G
     """The tiles of all bigrams: the settled ones counted in place, the others after joins."""
 
     def tallied(held: list[np.ndarray]) -> pa.RecordBatch:
-        return grid.tallies(*np.hstack([held.pop() for _ in range(len(held))]))
+        return grid.tallies(*drained(held))
 
     def is_full(held: list[np.ndarray]) -> bool:
         return sum(pairs.shape[1] for pairs in held) >= BIGRAMS_AT_ONCE
@@ -224,7 +225,8 @@ def _count_bigrams(texts: DataFrame, lexicon: Lexicon, words: DataFrame, grid: G
             if is_last or is_full(held):
                 yield tallied(held)
 
-    first_pass = written(texts.mapInArrow(read, f"{TALLY_SCHEMA}, loose {LOOSE_TYPE}"))
+    schema = f"{TALLY_SCHEMA}, loose {LOOSE_TYPE}"
+    first_pass = written(texts.mapInArrow(read, schema), long_rows=True)
     loose = settle(first_pass.selectExpr("inline(loose)"), words).select("before", "own", "after")
     settled = first_pass.where("address IS NOT NULL").drop("loose")
     tiles = store_tiles(settled.union(loose.mapInArrow(count, TALLY_SCHEMA)), grid)

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeframe.llm.arrays import mixed, run_offsets, tally
+from treeframe.llm.arrays import drained, mixed, run_offsets, tally
 from treeframe.llm.tallies import TALLY_SCHEMA, Tallies, in_portions, summed
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.staging import checkpointed, release, written
@@ -105,23 +105,22 @@ def store_tiles(tallies: DataFrame, grid: Grid) -> DataFrame:
     one among tasks.
     """
 
-    def merged(held: list[Tallies]) -> pa.RecordBatch:
-        tile, keys, n = map(np.concatenate, zip(*held))
-        keys, n = summed(tile * grid.side**2 + keys, n)
-        return Tallies(*_split(keys, grid.side**2), n).rows()
+    def merged(tile: int, held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, n = summed(*drained(held))
+        return Tallies(np.broadcast_to(tile, len(n)), keys, n).rows()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for counts in map(Tallies.of_rows, in_portions(batches)):
-            cuts = run_offsets(counts.address)
-            for part in map(counts.take, map(slice, cuts, cuts[1:])):
-                if held and (part.address[0] != held[0].address[0] or size > TILE_BIGRAMS):
-                    yield merged(held)
-                    held, size = [], 0
+        held, tile, size = [], None, 0
+        for address, *counts in map(Tallies.of_rows, in_portions(batches)):
+            cuts = run_offsets(address)
+            for start, part in zip(cuts, np.hsplit(np.stack(counts), cuts[1:-1])):
+                if held and (address[start] != tile or size > TILE_BIGRAMS):
+                    yield merged(tile, held)
+                    size = 0
+                tile, size = address[start], size + part.shape[1]
                 held.append(part)
-                size += len(part.n)
         if held:
-            yield merged(held)
+            yield merged(tile, held)
 
     together = tallies.hint("rebalance", "address").sortWithinPartitions("address")
     return checkpointed(together.mapInArrow(merge, TALLY_SCHEMA))
@@ -255,9 +254,9 @@ def _sweep(tiles: DataFrame, grid: Grid, classes: Lookup, pairs: np.ndarray, swe
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(block_cells)
-        for batch in batches:
+        for batch in in_portions(batches):
             _, cells, n = Tallies.of_rows(batch.filter(pc.is_valid(batch["keys"])))
-            counts += np.bincount(cells, n, block_cells)
+            np.add.at(counts, cells, n.astype(float))
             for listed in pc.drop_null(batch["classes"]):
                 block, chosen = batch["address"][0].as_py(), listed.values.to_numpy().copy()
         contexts = counts.reshape(-1, 2, width)
@@ -280,8 +279,9 @@ def _sweep(tiles: DataFrame, grid: Grid, classes: Lookup, pairs: np.ndarray, swe
         _with_classes(tiles, grid, classes)
         .mapInArrow(tell, TALLY_SCHEMA)
         .unionByName(homes, allowMissingColumns=True)
-        .repartitionById(tasks, F.col("address").cast("int"))
-        .groupBy(F.col("address").cast("int"))
+        .withColumn("address", F.col("address").cast("int"))
+        .repartitionById(tasks, "address")
+        .groupBy("address")
         .applyInArrow(choose, "block long, classes array<smallint>")
         .groupBy(F.expr(f"block DIV {grid.stripe_blocks}").alias("stripe"))
         .agg(F.expr("flatten(sort_array(collect_list(struct(block, classes))).classes) AS classes"))
