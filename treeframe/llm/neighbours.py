@@ -20,7 +20,7 @@ from treeframe.llm.arrays import nested, offsets_of
 from treeframe.llm.storage import load_arrays, pack_arrays, save_arrays, unpack_arrays
 from treeframe.llm.vectors import matrix, vectors_of
 from treeframe.llm.vp_tree import Search, VantageTree
-from treeframe.operators.staging import checkpointed, measured, release, spread, written
+from treeframe.operators.staging import measured, release, spread, written
 
 PRUNING_FACTOR = 1.5
 LEAF_SIZE = 128
@@ -53,6 +53,7 @@ class VectorIndex(NamedTuple):
 
     trees: DataFrame
     width: int
+    first_shard: int
     bands: np.ndarray
     last_shards: np.ndarray
 
@@ -60,7 +61,8 @@ class VectorIndex(NamedTuple):
     def load(cls, spark: SparkSession, path: str) -> VectorIndex:
         """The index that `save` wrote to ``path``."""
         arrays = load_arrays(spark, f"{path}/arrays")
-        return cls(spark.read.parquet(f"{path}/trees"), arrays.pop("width").item(), **arrays)
+        fields = {name: own if own.ndim else own.item() for name, own in arrays.items()}
+        return cls(spark.read.parquet(f"{path}/trees"), **fields)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the index to a new folder."""
@@ -99,9 +101,11 @@ def build_index(
 
     shard = f"(start + pmod(xxhash64(vec_id), count)) DIV {capacity} AS shard"
     dealt = vectors.join(F.broadcast(layout), "band").selectExpr(shard, "vec_id", "embedding")
-    trees = checkpointed(dealt.groupBy("shard").applyInArrow(plant, "shard long, tree binary"))
+    planted = dealt.groupBy("shard").applyInArrow(plant, "shard long, tree binary")
+    trees, found = measured(planted, first="coalesce(min(shard), 0)")
     release(vectors)
-    return VectorIndex(trees, width, counted["band"].to_numpy(), (offsets[1:] - 1) // capacity)
+    last_shards = (offsets[1:] - 1) // capacity
+    return VectorIndex(trees, width, found["first"], counted["band"].to_numpy(), last_shards)
 
 
 def nearest_neighbours(
@@ -122,12 +126,11 @@ def nearest_neighbours(
     """
     if k < 1 or factor < 1:
         raise ValueError("Both k and the pruning factor must be at least 1")
-    spark = queries.sparkSession
-    first_shard = index.trees.agg(F.min("shard")).first()[0]
-    if first_shard is None:
+    spark, first_shard = queries.sparkSession, index.first_shard
+    if not index.n_shards:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     blocks, reached = measured(
-        _search_first_tree(index, first_shard, queries, k, factor, block_values),
+        _search_first_tree(index, queries, k, factor, block_values),
         last="coalesce(max(last_shard), 0)",
     )
 
@@ -171,11 +174,11 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _search_first_tree(
-    index: VectorIndex, shard: int, queries: DataFrame, k: int, factor: float, block_values: int
+    index: VectorIndex, queries: DataFrame, k: int, factor: float, block_values: int
 ) -> DataFrame:
     """A row per ``block`` of queries, with what they ``found`` and the ``last_shard`` they need."""
     queries, _, width = _usable(vectors_of(queries))
-    width, last_shards = max(width, index.width), index.last_shards
+    width, shard, last_shards = max(width, index.width), index.first_shard, index.last_shards
     packed = index.trees.where(f"shard = {shard}").toArrow()["tree"][0].as_py()
     # The logarithms of lengths that no vector of a band reaches, rounding errors and all.
     ceilings = (index.bands + 1.001) / BANDS_PER_OCTAVE
