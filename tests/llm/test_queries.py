@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tests.llm import brute_force
 from tests.llm.corpora import docs_of
-from tests.support import assert_same_table, data_folder, rows_of, run_sql
+from tests.support import assert_same_table, data_folder, recorded_plans, rows_of, run_sql
 from treeframe.llm import quality, queries, queries_sql, toxicity
 from treeframe.llm.tokenizer import tokenizer_path
 
@@ -179,7 +179,9 @@ def test_tokenizer_alignment(spark, folder, documents):
         (*counts, groups and hashlib.sha256(groups.encode()).hexdigest())
         for *counts, groups in brute_force.alignment_summaries(documents)
     ]
-    assert rows_of(queries.tokenizer_alignment(spark, folder)) == expected
+    with recorded_plans() as plans:
+        assert rows_of(queries.tokenizer_alignment(spark, folder)) == expected
+    assert max(plan.count("Arrow") for plan in plans) == 1
 
 
 def test_shard_manifest(spark, folder, documents):

@@ -16,7 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from treeframe.llm.arrays import flat, nested, offsets_of, places, slabs, tally
 from treeframe.llm.documents import texts_of
@@ -29,7 +28,7 @@ A_ENDS, B_ENDS, CUT = 1, 2, 3
 # A longer text runs in several lanes, so that one text cannot keep a whole batch stepping.
 LANE_TOKENS = 128
 # The text that is aligned at a time, or else one whole text.
-SLAB_BYTES = 2**20
+SLAB_BYTES = 2**19
 # So many pairs of ids, the commonest, are sent to every task. The others are joined by shuffle.
 BROADCAST_PAIRS = 200_000
 
@@ -82,6 +81,8 @@ def align_documents(docs: DataFrame, a: Speller, b: Speller) -> DataFrame:
                 ids = [nested(side.ids, side.offsets) for side in sides]
                 columns = [batch["doc_id"][slab], *ids, binary_array(steps.tobytes(), offsets)]
                 yield pa.record_batch(columns, ["doc_id", *ALIGNMENT_COLUMNS])
+            # The worker outlives the task, and Arrow would go on holding what it has freed.
+            pa.default_memory_pool().release_unused()
 
     texts = spread(texts_of(docs).select("doc_id", "text"))
     return texts.mapInArrow(align, "doc_id long, a_ids array<int>, b_ids array<int>, steps binary")
@@ -188,25 +189,22 @@ def summarise_alignments(
     # The appended zero is what position -1, a pair that is not common, reads.
     values = [np.append(common[name].to_numpy(), 0) for name in ("best", "n")]
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            batch = Alignments.of(*rows.select(ALIGNMENT_COLUMNS).columns)
-            pairs = batch.pairs()
-            found = places(pa.array(pairs), listed)
-            rare = np.flatnonzero(found < 0)
-            columns = [
-                *(pc.list_value_length(rows[ids]).cast(pa.int64()) for ids in ("a_ids", "b_ids")),
-                batch.per_text(batch.steps == CUT),
-                np.diff(batch.offsets),
-                *(batch.per_text(value[found]) for value in values),
-                nested(pairs[rare], np.searchsorted(rare, batch.offsets)),
-            ]
-            yield pa.record_batch([*columns, rows["kept"]], [*_STATISTICS, "rare", "kept"])
-
-    wanted = aligned.select(*ALIGNMENT_COLUMNS, F.struct(*keep).alias("kept"))
-    schema = StructType.fromDDL(f"{' long, '.join(_STATISTICS)} long, rare array<long>")
-    partial = wanted.mapInArrow(summarise, schema.add(wanted.schema["kept"]))
-    texts = written(partial.withColumn("row", F.monotonically_increasing_id()))
+    @F.arrow_udf(f"{' long, '.join(_STATISTICS)} long, rare array<long>")
+    def summarise(a_ids: pa.Array, b_ids: pa.Array, steps: pa.Array) -> pa.Array:
+        batch = Alignments.of(a_ids, b_ids, steps)
+        pairs = batch.pairs()
+        found = places(pa.array(pairs), listed)
+        rare = np.flatnonzero(found < 0)
+        sizes = [pc.list_value_length(ids).cast(pa.int64()) for ids in (a_ids, b_ids)]
+        sums = [batch.per_text(batch.steps == CUT), np.diff(batch.offsets)]
+        sums += [batch.per_text(value[found]) for value in values]
+        unlisted = nested(pairs[rare], np.searchsorted(rare, batch.offsets))
+        columns = [*sizes, *map(pa.array, sums), unlisted]
+        return pa.StructArray.from_arrays(columns, [*_STATISTICS, "rare"])
+
+    sized = aligned.select(F.struct(*keep), summarise(*ALIGNMENT_COLUMNS)).toDF("kept", "own")
+    numbered = sized.selectExpr("kept", "own.*", "monotonically_increasing_id() AS row")
+    texts = written(numbered, long_rows=True)
     rest = (
         texts.selectExpr("row", "explode(rare) AS pair")
         .join(counts.hint("merge"), "pair")

@@ -117,7 +117,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every document's tokens under two tokenizers line up, and how usual those links are."""
     spellers = (Speller.load(tokenizer_path(name)) for name in (TOKENIZER, SECOND_TOKENIZER))
-    aligned = written(align_documents(_table(spark, data_dir, "documents"), *spellers))
+    docs = _table(spark, data_dir, "documents")
+    aligned = written(align_documents(docs, *spellers), long_rows=True)
     digest = F.when(F.length("steps") > 0, F.sha2(groups_text(), 256)).otherwise("")
     digested = aligned.withColumn("groups_sha256", digest)
     summary = summarise_alignments(digested, count_links(aligned), ["doc_id", "groups_sha256"])

@@ -19,7 +19,7 @@ from treeframe.llm.tokens import Terms, binary_array, joined_bytes
 # What SentencePiece writes for a blank.
 BLANK_MARK = "▁"
 # A task remembers the ids of words until they take this many bytes.
-REMEMBERED_BYTES = 24 * 2**20
+REMEMBERED_BYTES = 6 * 2**20
 
 # Whether a byte can be the first of a white-space character in UTF-8.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
