@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeframe.llm.arrays import drained, mixed, run_offsets, tally
+from treeframe.llm.arrays import drained, flat, mixed, nested, run_offsets, tally
 from treeframe.llm.tallies import TALLY_SCHEMA, Tallies, in_portions, summed
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.staging import checkpointed, release, written
@@ -42,6 +42,8 @@ GAIN_SLACK = 1e-6
 # About the most occurrences in a tile, and the most words in a stripe and in a block.
 TILE_BIGRAMS, STRIPE_WORDS, BLOCK_WORDS = 2_000_000, 500_000, 10_000
 MIN_STRIPES = 4
+# So many tasks add up the counts of class pairs, which bounds what the driver receives.
+PAIR_ADDERS = 64
 
 
 class Grid(NamedTuple):
@@ -222,16 +224,32 @@ def _opened(
 
 
 def _class_pairs(tiles: DataFrame, grid: Grid, width: int) -> np.ndarray:
+    """The counts of class pairs: a matrix from each task, and a fixed number of sums of those."""
+
+    def as_row(total: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"n": nested(total, np.array([0, len(total)]))})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(width**2)
         for first, second, n in _opened(batches, grid):
             cells = first.classes[first.places] * width + second.classes[second.places]
             total += np.bincount(cells, n, len(total))
-        yield pa.record_batch({"cell": np.flatnonzero(total), "n": total[total > 0]})
+        yield as_row(total)
+
+    def added(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        matrices = (flat(batch["n"])[0].reshape(-1, width**2) for batch in batches)
+        return sum((own.sum(axis=0) for own in matrices), np.zeros(width**2))
 
-    sums = tiles.mapInArrow(count, "cell long, n double").groupBy("cell").sum("n").toArrow()
-    cells, n = (column.to_numpy() for column in sums.columns)
-    return np.bincount(cells, n, width**2).reshape(width, width).astype(float)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield as_row(added(batches))
+
+    sums = (
+        tiles.mapInArrow(count, "n array<double>")
+        .withColumn("adder", F.spark_partition_id() % PAIR_ADDERS)
+        .groupBy("adder")
+        .applyInArrow(add, "n array<double>")
+    )
+    return added(sums.toArrow().to_batches()).reshape(width, width)
 
 
 def _sweep(tiles: DataFrame, grid: Grid, classes: Lookup, pairs: np.ndarray, sweep: int) -> Lookup:
