@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -152,6 +153,17 @@ def test_two_levels_from_one_scan_match_brute_force(spark, width, rules):
     assert rows_of(complete(nodes, schema), "path", "split_attr_idx", "n", "label") == expected
 
 
+def test_the_scan_of_the_most_pairs_is_short_enough_for_the_jit(spark, capsys):
+    jit_limit_bytes = 8_000
+    domains = {f"a{index}": ["x", "y"] for index in range(lookahead.MAX_PAIRED_ATTRIBUTES + 1)}
+    rows, schema = [(value,) * len(domains) for value in "xy"], Schema.declare(domains)
+    examples = balance_classes(collapse(check_rows(text_table(spark, rows, domains), schema)))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        grow_shallow(examples, schema, GrowthRules(2)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) <= jit_limit_bytes
+
+
 def test_each_round_of_boosting_scans_the_examples_once(spark, monkeypatch):
     rows = numbered(spark, noisy_rows(300, 16), ATTRIBUTES)
 

@@ -11,7 +11,7 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
-from treeframe.functions.sql import Sql, aggregate, derive, listed, literal
+from treeframe.functions.sql import Sql, aggregate, derive, literal, once
 from treeframe.operators.examples import Examples
 from treeframe.operators.growth import GROWN_COLUMNS, grow, with_settled_leaves
 from treeframe.operators.rules import GrowthRules
@@ -48,13 +48,14 @@ def _counts_of_two_levels(rows: DataFrame, schema: Schema) -> DataFrame:
     """The count tables of the root and of every node that any of its splits would create."""
     pairs = list(combinations_with_replacement(range(schema.width), 2))
     radix = max(schema.sizes)
-    codes = listed(f"features[{first}] * {radix}L + features[{second}]" for first, second in pairs)
-    counted = aggregate(
-        rows.selectExpr("label", "n", "weight", f"posexplode(array({codes})) AS (pair, code)"),
-        ["pair", "code", "label"],
-        n="sum(n)",
-        weight="sum(weight)",
+    # Generated code would put off a costly weight until it is summed, and work it out per pair.
+    weighed = rows.selectExpr("features", "label", "n", f"{once('weight')} AS weight")
+    # A loop over the pairs: an expression for each would make a method too long for the JIT.
+    paired = derive(
+        weighed.selectExpr("*", f"posexplode({literal(pairs)}) AS (pair, attrs)"),
+        code=f"features[attrs[0]] * {radix}L + features[attrs[1]]",
     )
+    counted = aggregate(paired, ["pair", "code", "label"], n="sum(n)", weight="sum(weight)")
 
     def cell(edge_attr: Sql, path: Sql, attr: Sql, value: Sql) -> Sql:
         node = f"{edge_attr} AS edge_attr_idx, string({path}) AS path"
