@@ -8,11 +8,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCS, WORDS, bag, docs_of, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, settings
 from treeframe.llm import exchange
 from treeframe.llm.class_lm import (
     DISCOUNT,
@@ -22,6 +23,7 @@ from treeframe.llm.class_lm import (
     train_class_model,
 )
 from treeframe.llm.exchange import Grid, best_classes, class_gains, likelihood
+from treeframe.llm.tallies import Tallies
 
 # A made-up language in which three kinds of words always follow each other in turn.
 KINDS = [WORDS[start : start + 20] for start in (0, 20, 40)]
@@ -115,6 +117,17 @@ def test_tiles_stripes_and_blocks_keep_their_size_as_the_corpus_grows(n_words, n
     assert n_words <= grid.n_stripes * grid.side and (grid.n_stripes * grid.side) ** 2 < 2**63
 
 
+def test_tiles_take_no_more_partitions_than_there_are_tiles(spark):
+    words = np.arange(1_000)
+    grid = Grid.of(len(words), len(words))
+    tallies = spark.createDataFrame(pa.table(grid.tallies(words, words // 7)))
+    many = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {**many, "spark.sql.shuffle.partitions": 20}):
+        tiles = exchange.store_tiles(tallies, grid)
+    assert tiles.rdd.getNumPartitions() == grid.n_stripes**2 < 20
+    assert sum(Tallies.of_rows(batch)[2].sum() for batch in tiles.toArrow().to_batches()) == 1_000
+
+
 def test_unseen_grammatical_text_beats_word_counts_and_scrambled_text(spark, model):
     text = grammatical("unseen")
     rows = [(1, text), (2, " ".join(reversed(text.split())))]

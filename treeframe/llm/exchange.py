@@ -104,7 +104,7 @@ def store_tiles(tallies: DataFrame, grid: Grid) -> DataFrame:
     """Add up the rows that `Grid.tallies` gave, a bounded number of counts at a time.
 
     Counts add up in any grouping, so a tile may stay in several rows, and Spark may cut a crowded
-    one among tasks.
+    one among tasks. Every sweep reads the result twice, so it has no more partitions than tiles.
     """
 
     def merged(tile: int, held: list[np.ndarray]) -> pa.RecordBatch:
@@ -125,7 +125,7 @@ def store_tiles(tallies: DataFrame, grid: Grid) -> DataFrame:
             yield merged(tile, held)
 
     together = tallies.hint("rebalance", "address").sortWithinPartitions("address")
-    return checkpointed(together.mapInArrow(merge, TALLY_SCHEMA))
+    return checkpointed(together.mapInArrow(merge, TALLY_SCHEMA)).coalesce(grid.n_stripes**2)
 
 
 def exchange_classes(
