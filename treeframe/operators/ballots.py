@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
@@ -22,21 +24,66 @@ _LABEL, _FIRST_BRANCH = 1, 3
 UNROLLED_INTEGERS = 10_000
 
 
+class FlatTree(NamedTuple):
+    """A tree as constants of a plan: its ``runs``, of ``size`` integers, and its ``labels``."""
+
+    runs: Sql
+    size: int
+    labels: Sql
+    depth: int
+
+
+@dataclass(frozen=True)
+class Reweighted:
+    """Examples whose ``weight`` has been scaled by whether each of some trees labels them rightly.
+
+    Small trees are walked by one loop over a constant. So however many there are, the plan and the
+    generated code stay the same, and the JVM compiles that code only once.
+    """
+
+    given: DataFrame
+    schema: Schema
+    judges: tuple[tuple[FlatTree, Sql], ...] = ()
+
+    @property
+    def rows(self) -> DataFrame:
+        """The examples with their present weights."""
+        if not self.judges:
+            return self.given
+        trees = listed(
+            f"struct({tree.runs} AS runs, {tree.labels} AS labels, {factors} AS factors)"
+            for tree, factors in self.judges
+        )
+        end = _looped_walk("tree.runs", max(tree.depth for tree, _ in self.judges))
+        factor = f"tree.factors[int(tree.labels[tree.runs[{end} + {_LABEL}]] <> label)]"
+        product = f"aggregate(array({trees}), weight, (so_far, tree) -> so_far * {factor})"
+        return derive(self.given, weight=product)
+
+    def after(self, nodes: DataFrame, if_right: float, if_wrong: float) -> Reweighted:
+        """The examples once one more tree has scaled them. A large tree is joined to them."""
+        nodes, factors = derive(nodes, tree_no="0"), literal([if_right, if_wrong])
+        taken = sum(tree.size for tree, _ in self.judges)
+        flat = _flat_trees(nodes, self.schema, Limit.BLOCK_NODES.of(nodes.sparkSession) - taken)
+        if flat is not None:
+            return replace(self, judges=(*self.judges, *((tree, factors) for tree in flat)))
+        judged = _joined_ballots(self.rows, nodes, self.schema, 1)
+        scaled = derive(judged, weight=f"weight * {factors}[int(ballots[0] <> label)]")
+        return Reweighted(scaled.drop("ballots"), self.schema)
+
+
 def with_ballots(rows: DataFrame, nodes: DataFrame, schema: Schema, n_trees: int) -> DataFrame:
     """Add ``ballots``: by ``tree_no``, the label of the last stored node that the row reaches.
 
     Trees that together fit one block enter the plan as a constant, so that the rows meet no join.
     Larger ones are joined one after another.
     """
-    limit = Limit.BLOCK_NODES.of(rows.sparkSession)
-    outline = nodes.select("tree_no", "depth", "path", "split_attr_idx", "label")
-    fetched = outline.coalesce(1).limit(limit + 1).collect()
-    splits = (node.split_attr_idx for node in fetched if node.split_attr_idx is not None)
-    if max(len(fetched), sum(schema.sizes[attr] for attr in splits)) <= limit:
-        trees = groupby(sorted(fetched, key=itemgetter(0, 1, 2)), itemgetter(0))
-        walks = (_flat_walk(tree, schema) for _, tree in trees)
-        return derive(rows, ballots=f"array({listed(walks)})")
+    flat = _flat_trees(nodes, schema, Limit.BLOCK_NODES.of(rows.sparkSession))
+    if flat is None:
+        return _joined_ballots(rows, nodes, schema, n_trees)
+    return derive(rows, ballots=f"array({listed(map(_ballot, flat))})")
+
 
+def _joined_ballots(rows: DataFrame, nodes: DataFrame, schema: Schema, n_trees: int) -> DataFrame:
     router, earlier = Router(nodes, schema, ["tree_no"]), "array()"
     for tree_no in range(n_trees):
         routed = router.route(derive(rows, tree_no=once(str(tree_no))))
@@ -45,8 +92,21 @@ def with_ballots(rows: DataFrame, nodes: DataFrame, schema: Schema, n_trees: int
     return rows
 
 
-def _flat_walk(nodes: Iterable[Row], schema: Schema) -> Sql:
-    """The ballot of one tree, whose nodes come in order of depth."""
+def _flat_trees(nodes: DataFrame, schema: Schema, limit: int) -> list[FlatTree] | None:
+    """The trees by ``tree_no``, or None if they have more than ``limit`` nodes or branches."""
+    if limit <= 0:
+        return None
+    outline = nodes.select("tree_no", "depth", "path", "split_attr_idx", "label")
+    fetched = outline.coalesce(1).limit(limit + 1).collect()
+    splits = (node.split_attr_idx for node in fetched if node.split_attr_idx is not None)
+    if max(len(fetched), sum(schema.sizes[attr] for attr in splits)) > limit:
+        return None
+    trees = groupby(sorted(fetched, key=itemgetter(0, 1, 2)), itemgetter(0))
+    return [_flattened(tree, schema) for _, tree in trees]
+
+
+def _flattened(nodes: Iterable[Row], schema: Schema) -> FlatTree:
+    """The flat form of one tree, whose nodes come in order of depth."""
     runs, start_of, labels, depth = [], {}, {}, 0
     for _, depth, path, split, label in nodes:
         start = start_of[path] = len(runs)
@@ -59,13 +119,19 @@ def _flat_walk(nodes: Iterable[Row], schema: Schema) -> Sql:
 
     # As text, which Spark parses much faster than so many literals.
     table = f"CAST(split('{','.join(map(str, runs))}', ',') AS array<int>)"
-    if len(runs) * 3**depth <= UNROLLED_INTEGERS:
-        end = reduce(lambda at, _: _step(table, at), range(depth), "0")
-        label_no = f"{table}[{end} + {_LABEL}]"
-    else:
-        end = f"aggregate({literal(range(depth))}, 0, (at, level) -> {_step('runs', 'at')})"
-        label_no = f"transform(array({table}), runs -> runs[{end} + {_LABEL}])[0]"
-    return f"{constant(list(labels), 'array<string>')}[{label_no}]"
+    return FlatTree(table, len(runs), constant(list(labels), "array<string>"), depth)
+
+
+def _ballot(tree: FlatTree) -> Sql:
+    if tree.size * 3**tree.depth <= UNROLLED_INTEGERS:
+        end = reduce(lambda at, _: _step(tree.runs, at), range(tree.depth), "0")
+        return f"{tree.labels}[{tree.runs}[{end} + {_LABEL}]]"
+    label_no = f"runs[{_looped_walk('runs', tree.depth)} + {_LABEL}]"
+    return f"{tree.labels}[transform(array({tree.runs}), runs -> {label_no})[0]]"
+
+
+def _looped_walk(runs: Sql, depth: int) -> Sql:
+    return f"aggregate({literal(range(depth))}, 0, (at, level) -> {_step(runs, 'at')})"
 
 
 def _step(runs: Sql, at: Sql) -> Sql:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from treeframe.functions.sampling import times_resampled, uniform_draw
 from treeframe.functions.sql import derive, literal, once, quoted, total
-from treeframe.operators.ballots import with_ballots
+from treeframe.operators.ballots import Reweighted, with_ballots
 from treeframe.operators.examples import derive_examples
 from treeframe.operators.growth import grow
 from treeframe.operators.lookahead import grow_shallow
@@ -82,13 +82,13 @@ def boost(
     what the earlier trees say about it. A tree of two levels takes one scan of them.
     """
     examples, schema = derive_examples(rows, attributes, merge=merge_equal_rows)
-    weighted = derive(examples.rows, weight="double(n)")
+    weighted = Reweighted(derive(examples.rows, weight="double(n)"), schema)
     rivals = max(schema.n_classes - 1, 1)
     is_leaf = "kind = 'leaf'"
     error_rate = f"try_divide({total('weight - label_weight', is_leaf)}, max(weight))"
     trees = []
     while True:
-        grown = grow_shallow(replace(examples, rows=weighted), schema, rules)
+        grown = grow_shallow(replace(examples, rows=weighted.rows), schema, rules)
         nodes, found = measured(grown, written, error=error_rate)
         error = max(found["error"] or 0.0, LEAST_ERROR)
         # Nine digits, so that the order of floating-point sums cannot change a vote.
@@ -103,6 +103,4 @@ def boost(
         # Raise the weight of the errors, keeping the total weight as it is.
         stress = math.exp(vote_weight)
         scale = 1 / (1 - error + error * stress)
-        factor = f"{literal([scale, scale * stress])}[int(ballots[0] <> label)]"
-        judged = with_ballots(weighted, derive(nodes, tree_no="0"), schema, 1)
-        weighted = derive(judged, weight=f"weight * {factor}").drop("ballots")
+        weighted = weighted.after(nodes, if_right=scale, if_wrong=scale * stress)
