@@ -95,7 +95,7 @@ def test_any_grid_gives_the_same_model_and_little_is_fetched(spark, monkeypatch,
         return model.vocabulary, model.endings.tolist(), model.pairs.tolist()
 
     usual, fetched = trained(), []
-    for name, value in {"TILE_BIGRAMS": 150, "BLOCK_WORDS": 25}.items():
+    for name, value in {"TILE_BIGRAMS": 150, "BLOCK_WORDS": 25, "PAIR_ADDERS": 4}.items():
         monkeypatch.setattr(exchange, name, value)
     for action in ("collect", "toArrow"):
 

@@ -136,10 +136,10 @@ def exchange_classes(
     Words start out dealt in turn to the classes 1 to ``n_classes``.
     """
     classes = _first_classes(tiles.sparkSession, grid, n_classes)
-    pairs = _class_pairs(_with_classes(tiles, grid, classes), grid, n_classes + 1)
+    pairs = _class_pairs(tiles, grid, classes, n_classes + 1)
     for sweep in range(sweeps):
         moved = _sweep(tiles, grid, classes, pairs, sweep)
-        counted = _class_pairs(_with_classes(tiles, grid, moved), grid, n_classes + 1)
+        counted = _class_pairs(tiles, grid, moved, n_classes + 1)
         if likelihood(counted) > likelihood(pairs):
             classes, moved, pairs = moved, classes, counted
         release(moved.table)
@@ -223,8 +223,8 @@ def _opened(
         yield *map(Side, stripes, _split(keys, grid.side), classes), n
 
 
-def _class_pairs(tiles: DataFrame, grid: Grid, width: int) -> np.ndarray:
-    """The counts of class pairs: a matrix from each task, and a fixed number of sums of those."""
+def _class_pairs(tiles: DataFrame, grid: Grid, classes: Lookup, width: int) -> np.ndarray:
+    """The counts of class pairs: a matrix from each task, added by shuffle if they can be many."""
 
     def as_row(total: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"n": nested(total, np.array([0, len(total)]))})
@@ -243,12 +243,10 @@ def _class_pairs(tiles: DataFrame, grid: Grid, width: int) -> np.ndarray:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_row(added(batches))
 
-    sums = (
-        tiles.mapInArrow(count, "n array<double>")
-        .withColumn("adder", F.spark_partition_id() % PAIR_ADDERS)
-        .groupBy("adder")
-        .applyInArrow(add, "n array<double>")
-    )
+    sums = _with_classes(tiles, grid, classes).mapInArrow(count, "n array<double>")
+    if not classes.fits_broadcast or grid.n_stripes**2 > PAIR_ADDERS:
+        dealt = sums.withColumn("adder", F.spark_partition_id() % PAIR_ADDERS)
+        sums = dealt.groupBy("adder").applyInArrow(add, "n array<double>")
     return added(sums.toArrow().to_batches()).reshape(width, width)
 
 
