@@ -167,7 +167,8 @@ def _echoes(words: Terms, gap: int) -> np.ndarray:
 
 
 def _epoch(examples: DataFrame, learner: Ftrl, start: np.ndarray) -> np.ndarray:
-    """Pass once over each shard from the same state, and average the states they reach."""
+    """Pass once over each shard from the same state, and fetch the average of those they reach."""
+    dtype = start.dtype
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state, seen = start.copy(), 0
@@ -179,9 +180,19 @@ def _epoch(examples: DataFrame, learner: Ftrl, start: np.ndarray) -> np.ndarray:
         if seen:
             yield pa.record_batch({"state": [state.tobytes()], "seen": [seen]})
 
-    reached = examples.mapInArrow(learn, "state binary, seen long").collect()
-    if not reached:
-        return start
-    total = sum(row.seen for row in reached)
-    average = sum(np.frombuffer(row.state, start.dtype) * (row.seen / total) for row in reached)
-    return average.reshape(start.shape)
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = [row for batch in batches for row in batch.to_pylist()]
+        if total := sum(row["seen"] for row in reached):
+            states = (np.frombuffer(row["state"], dtype) * (row["seen"] / total) for row in reached)
+            yield pa.record_batch({"state": [sum(states).tobytes()]})
+
+    # Added in the order of the shards, so that rounding is the same in every run.
+    averaged = (
+        examples.mapInArrow(learn, "state binary, seen long")
+        .withColumn("shard", F.spark_partition_id())
+        .repartition(1)
+        .sortWithinPartitions("shard")
+        .mapInArrow(average, "state binary")
+        .collect()
+    )
+    return np.frombuffer(averaged[0].state, dtype).reshape(start.shape) if averaged else start
