@@ -18,6 +18,7 @@ from tests.support import (
     rows_of,
     run_sql,
     settings,
+    table_of,
     text_table,
     watched_actions,
 )
@@ -27,6 +28,7 @@ from treeframe.operators import lookahead
 from treeframe.operators.ensembles import boost, grow_forest
 from treeframe.operators.examples import balance_classes, collapse
 from treeframe.operators.lookahead import grow_shallow
+from treeframe.operators.staging import checkpointed
 from treeframe.operators.trees import complete
 from treeframe.operators.validation import check_rows
 from treeframe.plans import inspections
@@ -164,6 +166,25 @@ def test_the_scan_of_the_most_pairs_is_short_enough_for_the_jit(spark, capsys):
     assert 0 < max(map(int, sizes)) <= jit_limit_bytes
 
 
+def test_more_trees_scale_the_weights_without_adding_steps_to_the_plan(spark):
+    schema = Schema.declare({"a": ["x", "y"], "label": ["p", "q"]})
+    columns = "depth int, path string, kind string, split_attr_idx int, label string"
+    children = [(1, "0", "leaf", None, "p"), (1, "1", "leaf", None, "q")]
+    stump = table_of(spark, [(0, "", "inner", 0, "p"), *children], columns)
+    leaf = table_of(spark, [(0, "", "leaf", None, "q")], columns)
+    examples = [([position], label, 1.0) for position in (0, 1) for label in "pq"]
+    rows = table_of(spark, examples, "features array<int>, label string, weight double")
+    first = committee.Reweighted(checkpointed(rows), schema).after(stump, 1.0, 2.0)
+    third = first.after(leaf, 1.0, 3.0).after(stump, 5.0, 7.0)
+    assert [weight for _, _, weight in rows_of(third.rows)] == [15, 14, 42, 5]
+    assert physical_plan(third.rows).count("\n") == physical_plan(first.rows).count("\n")
+    with settings(spark, {Limit.BLOCK_NODES.setting: 8}):
+        partly_joined = first.after(leaf, 1.0, 3.0).after(stump, 5.0, 7.0)
+    # The first stump fills the block, so the leaf is joined and the last stump starts a new loop.
+    assert len(third.judges) == 3 and len(partly_joined.judges) == 1
+    assert rows_of(partly_joined.rows, *rows.columns) == rows_of(third.rows)
+
+
 def test_each_round_of_boosting_scans_the_examples_once(spark, monkeypatch):
     rows = numbered(spark, noisy_rows(300, 16), ATTRIBUTES)
 
