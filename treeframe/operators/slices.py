@@ -1,26 +1,31 @@
 """Finding the groups of rows on which a model errs unusually often.
 
-A slice is a set of tests ``dimension = value``. All slices of enough rows form an iceberg cube
-(Beyer and Ramakrishnan 1999), which is built a few dimensions at a time, the widest first. A cell
-goes on only while the tests it has so far hold enough rows. So the rows are never repeated for all
-subsets of the dimensions, and a rare value of a wide dimension is gone after the first pass.
+A slice is a set of tests ``dimension = value``. All slices of enough rows form an iceberg cube,
+which is built bottom-up (Beyer and Ramakrishnan 1999). Equal rows are merged into *cells*, and the
+cells are grouped by their test of the widest dimension, or by having none. A group that fits a task
+is shuffled once, and all its narrower slices are counted in place. Only a *crowded* group is split
+again, by the next dimension. So no shuffle repeats a cell for the subsets of its dimensions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from functools import reduce
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from treeframe.functions.categories import as_text
 from treeframe.functions.sql import Sql, aggregate, derive, listed, literal, quoted
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.staging import measured, release, written
-
-DIMENSIONS_PER_PASS = 3
+from treeframe.session import Limit, partitions_for
 
 _SUMS = {"n": "sum(n)", "n_errors": "sum(n_errors)"}
+_COUNTS = (*_SUMS, "rival_n", "rival_errors")
 # The tests of a slice are an array with a value or null for each dimension.
 _SUBSETS_OF_TESTS: Sql = """
 aggregate(tests, array(CAST(array() AS array<string>)), (sets, test) -> flatten(transform(
@@ -44,6 +49,7 @@ def weak_slices(
     cube = Lookup.of(
         iceberg_cube(rows, dimensions, is_error, min_rows),
         ["tests"],
+        written,
         n="coalesce(max(n), 0)",
         n_errors="coalesce(max(n_errors), 0)",
     )
@@ -53,8 +59,12 @@ def weak_slices(
         lead = f"({errors} * {other_n} - {n} * {other_errors}) * {margin.denominator}"
         return f"{lead} >= {n} * {other_n} * {margin.numerator}"
 
-    # Most slices do not even stand out against all rows, and need no other comparison.
-    suspects = cube.table.where(exceeds(cube.measures["n_errors"], cube.measures["n"]))
+    # Most slices do not even stand out against all rows and their rival, and need no more checks.
+    suspects = (
+        cube.table.where(exceeds(cube.measures["n_errors"], cube.measures["n"]))
+        .where(exceeds("rival_errors", "rival_n"))
+        .select("tests", *_SUMS)
+    )
     subsets = derive(suspects, broader=f"explode({_SUBSETS_OF_TESTS})").where("broader <> tests")
     others = cube.table.selectExpr("tests AS broader", "struct(n, n_errors) AS other")
     judged = aggregate(
@@ -77,25 +87,105 @@ def weak_slices(
 def iceberg_cube(
     rows: DataFrame, dimensions: Sequence[str], is_error: Sql, min_rows: int
 ) -> DataFrame:
-    """The ``tests``, ``n`` and ``n_errors`` of every slice of at least ``min_rows`` rows."""
+    """The ``tests``, ``n`` and ``n_errors`` of every slice of at least ``min_rows`` rows.
+
+    ``rival_errors`` of ``rival_n`` is the highest rate among the broader slices that it was counted
+    from, or 0 of 1 if there are none.
+    """
+    spark = rows.sparkSession
     values = {f"value_{at}": as_text(quoted(name)) for at, name in enumerate(dimensions)}
     texts = (f"{text} AS {name}" for name, text in values.items())
     counted = rows.selectExpr(*texts, "1L AS n", f"bigint(({is_error}) IS TRUE) AS n_errors")
-    stored, widths = measured(
+    cells, found = measured(
         aggregate(counted, list(values), **_SUMS),
         written,
+        n_cells="count(*)",
         **{name: f"approx_count_distinct({name}, 0.2)" for name in values},
     )
-    order, cells = sorted(values, key=widths.get, reverse=True), stored
+    order, parts = sorted(values, key=found.get, reverse=True), []
     for done, name in enumerate(order, start=1):
-        choices = f"if({name} IS NULL, array({name}), array({name}, NULL))"
-        cells = derive(cells, **{name: f"explode({choices})"})
-        if done % DIMENSIONS_PER_PASS == 0 and done < len(order):
-            cells = derive(cells, so_far=f"struct({listed(order[:done])})")
-            large = aggregate(cells, ["so_far"], n="sum(n)").where(f"n >= {min_rows}")
-            kept = Lookup.of(large.select("so_far"), ["so_far"]).join(cells, "left_semi")
-            cells = written(aggregate(kept, list(values), **_SUMS))
-            release(stored)
-            stored = cells
-    slices = aggregate(cells, list(values), **_SUMS).where(f"n >= {min_rows}")
-    return slices.selectExpr(f"array({listed(values)}) AS tests", *_SUMS)
+        untested = written(aggregate(derive(cells, **{name: "string(NULL)"}), order, **_SUMS))
+        branched = cells.where(f"{name} IS NOT NULL").unionByName(untested)
+        grouped = derive(branched, so_far=_group_key(order[:done]))
+        sizes = aggregate(grouped, ["so_far"], n_cells="count(*)")
+        too_many = sizes.where(f"n_cells > {max(Limit.GROUP_ROWS.of(spark), 1)}")
+        crowded = Lookup.of(too_many.select("so_far"), ["so_far"], n_groups="count(*)")
+        goes_on = crowded.measures["n_groups"] > 0
+        fitting = crowded.join(grouped, "left_anti") if goes_on else grouped
+        dealt = fitting.repartition(partitions_for(spark, 2 * found["n_cells"]), "so_far")
+        parts.append(written(_finish_groups(dealt, order[:done], order[done:], min_rows)))
+        spent = cells, untested
+        if goes_on:
+            cells, found = measured(
+                crowded.join(grouped, "left_semi").drop("so_far"), written, n_cells="count(*)"
+            )
+        release(*spent)
+        if not goes_on:
+            break
+    return reduce(DataFrame.union, parts).selectExpr(f"array({listed(values)}) AS tests", *_COUNTS)
+
+
+def _group_key(names: Sequence[str]) -> Sql:
+    """A text that is equal just where all the columns are, nulls included."""
+    parts = (f"coalesce(octet_length({name}) || ':' || {name}, '-')" for name in names)
+    return f"concat({listed(parts)})"
+
+
+def _finish_groups(
+    cells: DataFrame, settled: Sequence[str], remaining: Sequence[str], min_rows: int
+) -> DataFrame:
+    """Each group's slices over the ``remaining`` dimensions; no group may span partitions."""
+
+    def finish_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            yield from _count_slices(pa.Table.from_batches(held), settled, remaining, min_rows)
+
+    columns = [f"{name} string" for name in (*settled, *remaining)]
+    columns += [f"{name} bigint" for name in _COUNTS]
+    return cells.mapInArrow(finish_partition, listed(columns))
+
+
+def _count_slices(
+    table: pa.Table, settled: Sequence[str], remaining: Sequence[str], min_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Yield the large slices of whole groups, one batch for each set of tested dimensions."""
+    texts = {name: table[name].combine_chunks() for name in (*settled, *remaining)}
+    codes = {name: _codes(table[name]) for name in ("so_far", *remaining)}
+    amounts = [table[name].to_numpy() for name in _SUMS]
+
+    def narrow(
+        tested: Sequence[str],
+        untried: Sequence[str],
+        cells: np.ndarray,
+        parent: np.ndarray,
+        code: np.ndarray,
+        rivals: np.ndarray,
+    ) -> Iterator[pa.RecordBatch]:
+        """Divide the cells of each ``parent`` slice by ``code``, and go on in the large parts."""
+        width = int(code.max(initial=0)) + 1
+        part, keys = pd.factorize(parent * width + code)
+        sums = np.array([np.bincount(part, own[cells], len(keys)) for own in amounts], np.int64)
+        large = (sums[0] >= min_rows) & (keys % width > 0)
+        if not large.any():
+            return
+        kept = large[part]
+        cells, part = cells[kept], (np.cumsum(large) - 1)[part[kept]]
+        sums, rivals = sums[:, large], rivals[:, keys[large] // width]
+        member = np.empty(sums.shape[1], np.int64)
+        member[part] = cells
+        nobody = pa.nulls(len(member), pa.int64())
+        tests = {name: texts[name].take(member if name in tested else nobody) for name in texts}
+        yield pa.record_batch({**tests, **dict(zip(_COUNTS, (*sums, *rivals)))})
+
+        rivals = np.where(sums[1] / sums[0] > rivals[1] / rivals[0], sums, rivals)
+        for at, name in enumerate(untried, start=1):
+            code = codes[name][cells]
+            yield from narrow((*tested, name), untried[at:], cells, part, code, rivals)
+
+    cells, no_rival = np.arange(len(table)), np.array([[1], [0]])
+    yield from narrow(settled, remaining, cells, np.zeros_like(cells), codes["so_far"], no_rival)
+
+
+def _codes(texts: pa.ChunkedArray) -> np.ndarray:
+    """A number from 1 for each distinct text, and 0 for null."""
+    return texts.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() + 1

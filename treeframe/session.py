@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -39,6 +40,8 @@ class Limit(Enum):
     BROADCAST_BYTES = ("spark.treeframe.broadcastBytes", 32 * 2**20)
     # Most rows of one key that a single task sorts or joins; larger groups are sliced.
     GROUP_ROWS = ("spark.treeframe.groupRows", 500_000)
+    # About how many rows a task gets from a shuffle whose size is known beforehand.
+    TASK_ROWS = ("spark.treeframe.taskRows", 500_000)
     # Most attribute values under a node whose subtree is finished inside one task.
     TASK_CELLS = ("spark.treeframe.taskCells", 16_000_000)
     # Most nodes of a tree that are packed into one row or share one window.
@@ -71,6 +74,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(configured or spark.sparkContext.defaultParallelism)
 
 
+def partitions_for(spark: SparkSession, amount: int, per_task: Limit = Limit.TASK_ROWS) -> int:
+    """`shuffle_partitions`, or more if that would give a task more of ``amount`` than the limit."""
+    return max(shuffle_partitions(spark), math.ceil(amount / max(per_task.of(spark), 1)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, named by ``spark.checkpoint.dir``, that every executor can reach.
 
