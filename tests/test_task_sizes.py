@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from itertools import product
 
 import pytest
 
 from tests import brute_force
-from tests.support import recorded_plans, rows_of, settings, table_of
+from tests.support import physical_plan, recorded_plans, rows_of, settings, table_of
 from treeframe import Limit
+from treeframe.operators.examples import collapse
+from treeframe.operators.growth import grow
 from treeframe.operators.slices import weak_slices
 
 
@@ -22,3 +25,14 @@ def test_slices_are_found_without_repeating_cells(spark, group_rows):
     expected = brute_force.weak_slices(rows, "abcd", 4)
     assert expected and rows_of(found) == expected
     assert not any("explode" in plan for plan in plans)
+
+
+def test_more_examples_finish_their_subtrees_in_more_tasks(spark):
+    bits = "transform(sequence(0, 4), at -> int(getbit(id, at))) AS features"
+    rows = spark.range(320).selectExpr("id DIV 32 AS tree", bits, "string(id % 3) AS label")
+    examples, columns = collapse(rows, ["tree"]), ("tree", "path", "split_attr_idx", "n", "label")
+    with settings(spark, {Limit.TASK_CELLS.setting: 100, "spark.sql.shuffle.partitions": 2}):
+        nodes = grow(examples, ["tree"])
+        tasks = re.findall(r"path#\d+, (\d+)\), REPARTITION_BY_NUM", physical_plan(nodes))
+    assert tasks == ["16"]
+    assert rows_of(nodes, *columns) == rows_of(grow(examples, ["tree"]), *columns)

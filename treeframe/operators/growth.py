@@ -74,7 +74,7 @@ def grow(
     levels, for_tasks = _split_crowded(replace(examples, rows=rows), keys, rules)
     parts = [with_settled_leaves(reduce(DataFrame.union, levels))]
     if for_tasks is not None:
-        parts.append(finish_subtrees(for_tasks, keys, rules))
+        parts.append(finish_subtrees(for_tasks, keys, rules, examples.cells))
 
     columns = [*map(quoted, keys), *GROWN_COLUMNS]
     if "weight" in keyed.columns:

@@ -22,7 +22,7 @@ from treeframe.functions.entropy import TIE_TOLERANCE
 from treeframe.functions.sql import derive, quoted
 from treeframe.operators.rules import GrowthRules, draw_order
 from treeframe.operators.splits import tree_seed
-from treeframe.session import shuffle_partitions
+from treeframe.session import Limit, partitions_for
 
 # What a task gives for each node, after the keys and the path of its subtree's root.
 _NODE_TYPES = {
@@ -42,8 +42,13 @@ _NODE_TYPES = {
 BATCH_EXAMPLES = 50_000
 
 
-def finish_subtrees(rows: DataFrame, keys: Sequence[str], rules: GrowthRules) -> DataFrame:
-    """Grow to the end the subtree under each row's node. Every node must fit a task."""
+def finish_subtrees(
+    rows: DataFrame, keys: Sequence[str], rules: GrowthRules, cells: int
+) -> DataFrame:
+    """Grow to the end the subtree under each row's node. Every node must fit a task.
+
+    The rows' number of ``cells`` sets the number of tasks, so that their size does not grow.
+    """
     node = [*keys, "path"]
     columns = [*map(quoted, node), "used", "features", "label", "n"]
     if "weight" in rows.columns:
@@ -60,7 +65,7 @@ def finish_subtrees(rows: DataFrame, keys: Sequence[str], rules: GrowthRules) ->
 
     nodes = (
         rows.selectExpr(*columns)
-        .repartition(shuffle_partitions(rows.sparkSession), *node)
+        .repartition(partitions_for(rows.sparkSession, cells, Limit.TASK_CELLS), *node)
         .sortWithinPartitions(*node)
         .mapInArrow(grow_partition, StructType([*(rows.schema[name] for name in node), *own]))
     )
