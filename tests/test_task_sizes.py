@@ -10,9 +10,23 @@ import pytest
 from tests import brute_force
 from tests.support import physical_plan, recorded_plans, rows_of, settings, table_of
 from treeframe import Limit
+from treeframe.jobs.report_archive import verify_reports
 from treeframe.operators.examples import collapse
 from treeframe.operators.growth import grow
+from treeframe.operators.schema import Schemas
 from treeframe.operators.slices import weak_slices
+from treeframe.sources.headers import parse_headers
+
+
+def schemas_of(spark, headers):
+    files = table_of(spark, enumerate(headers), "dataset_id bigint, file_text string")
+    return Schemas(parse_headers(files))
+
+
+def archive_of(spark, body):
+    """One made-up report of dataset 0."""
+    text = "\n".join(["Elapsed time: 1", "---new tree---", *body, "---end tree---"])
+    return table_of(spark, [(1, 0, text)], "report_id bigint, dataset_id bigint, file_text string")
 
 
 @pytest.mark.parametrize("group_rows", [Limit.GROUP_ROWS.default, 20])
@@ -36,3 +50,24 @@ def test_more_examples_finish_their_subtrees_in_more_tasks(spark):
         tasks = re.findall(r"path#\d+, (\d+)\), REPARTITION_BY_NUM", physical_plan(nodes))
     assert tasks == ["16"]
     assert rows_of(nodes, *columns) == rows_of(grow(examples, ["tree"]), *columns)
+
+
+def test_the_classes_of_other_datasets_do_not_make_a_node_look_large(spark):
+    schemas = schemas_of(spark, [f"a: x, y\nClass values: p{i}, q{i}" for i in range(30)])
+    texts = [(i, text) for i in range(30) for text in (f"x,p{i}", f"y,q{i}")]
+    lines = table_of(spark, texts, "dataset_id bigint, line string")
+    with settings(spark, {Limit.GROUP_ROWS.setting: 4}), recorded_plans() as plans:
+        verified = verify_reports(lines, archive_of(spark, []), schemas)
+    assert not any("posexplode(features" in plan for plan in plans)
+    assert rows_of(verified) == [(1, "", 2, "q0", 0, "should_split")]
+
+
+def test_the_walk_down_a_deep_report_is_short_enough_for_the_jvm_to_compile(spark, capsys):
+    schemas = schemas_of(spark, ["a: x\nClass values: p"])
+    lines = table_of(spark, [(0, "x,p")], "dataset_id bigint, line string")
+    body = ["|----" * depth + "a = x" + " : p" * (depth == 23) for depth in range(24)]
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        verified = verify_reports(lines, archive_of(spark, body), schemas)
+        verified.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+    assert rows_of(verified, "n", "finding") == [(1, "ok")] + [(1, "should_stop")] * 24

@@ -131,7 +131,9 @@ def verify_reports(
         "struct(kind, split_attr_idx, as_declared, label) AS printed",
     )
     counts = contingency(along_paths, ["report_id", "path"])
-    decided = decide(frontier, counts, ["report_id"], node_cells=examples.node_cells)
+    # The examples' bound counts the classes of all datasets together, and grows with them.
+    node_cells = min(examples.node_cells, schemas.node_cells)
+    decided = decide(frontier, counts, ["report_id"], node_cells=node_cells)
     return derive(decided, best_attr_idx="split_attr_idx", finding=_FINDING).select(
         "report_id", "path", "n", "label", "best_attr_idx", "finding"
     )

@@ -26,6 +26,10 @@ from treeframe.operators.schema import Schema
 from treeframe.operators.staging import row_bytes
 
 _IS_TOP: Sql = "_block = ''"
+# The JVM never compiles a method of over 8,000 bytes, which the steps through one deep block reach.
+# Spark starts a new method at a generator that reads every column.
+STEPS_PER_METHOD = 4
+_NEW_METHOD: Sql = "inline(array(struct(*)))"
 
 
 class Router:
@@ -53,21 +57,23 @@ class Router:
         else:
             fanout = schema.size_of("split_attr_idx")
         levels = None if schema is None else schema.block_levels(nodes.sparkSession)
+        blocks = _pack(nodes, keys, levels, fields, fanout)
         packed = Lookup.of(
-            _pack(nodes, keys, levels, fields, fanout),
+            blocks,
             [*keys, "_block"],
             depth="max(element_at(_nodes, -1).depth)",
-            top_bytes=total(row_bytes([*keys, "_nodes"]), _IS_TOP),
+            lower_bytes=total(row_bytes(blocks.columns), f"NOT {_IS_TOP}"),
             malformed="bool_or(NOT _sound)",
         )
         if packed.measures["malformed"]:
             raise MalformedTreeError("A tree lacks nodes or has surplus ones for its domains")
         # The top of a tree may fit a broadcast even if the whole does not.
         tops = packed.narrowed("_nodes", where=_IS_TOP)
-        self._tops = replace(tops, size_bytes=packed.measures["top_bytes"])
+        self._tops = replace(tops, size_bytes=packed.size_bytes - packed.measures["lower_bytes"])
         self._blocks = packed.narrowed("_nodes", where=f"NOT {_IS_TOP}")
         self._depth = packed.measures["depth"] or 1
         self._levels = levels or self._depth
+        self._whole_trees = levels is None
 
     def route(self, rows: DataFrame, name: str = "node", features: Sql = "features") -> DataFrame:
         """Add a struct column with the last node that each row reaches, null if it has no tree.
@@ -106,8 +112,10 @@ class Router:
             position = position_in(f"{node}.branches", position)
         child = f"if({position} >= 0, get(_nodes, {node}.first_child + {position}), NULL)"
         step = f"coalesce({child}, {node})"
-        for _ in range(min(self._levels, self._depth - top) - 1):
+        for taken in range(1, min(self._levels, self._depth - top)):
             rows = derive(rows, **{node: step})
+            if self._whole_trees and taken % STEPS_PER_METHOD == 0:
+                rows = rows.selectExpr(_NEW_METHOD)
         return derive(rows, **{node: once(step)}).drop("_block", "_nodes")
 
 

@@ -246,7 +246,19 @@ class Schemas:
             "if(sound, transform(declared, known -> size(known)), NULL) AS sizes",
             "if(sound, declared, NULL) AS declared",
         )
-        self._lookup = Lookup.of(usable, keys, widest="max(array_size(declared))")
+        n_classes = "bigint(try_element_at(sizes, -1))"
+        n_values = f"aggregate(sizes, 0L, (sum, own) -> sum + own) - {n_classes}"
+        self._lookup = Lookup.of(
+            usable,
+            keys,
+            widest="max(array_size(declared))",
+            node_cells=f"max(({n_values}) * {n_classes})",
+        )
+
+    @property
+    def node_cells(self) -> int:
+        """The most cells that the count table of one node of any dataset can have."""
+        return self._lookup.measures["node_cells"] or 0
 
     @property
     def headers(self) -> DataFrame:

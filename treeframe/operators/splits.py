@@ -209,27 +209,35 @@ def _winners(
 ) -> DataFrame:
     """A row per node with its winning attribute, its ``top`` class and the winner's ``children``.
 
-    Only the winner's margins are ever listed. A node that might not fit a task is scored by
-    partial sums, so that an attribute with any number of values stays spread over the cluster.
+    Attributes are compared as one row each. A node that might not fit a task is scored by partial
+    sums and only its winner's margins are listed, so that an attribute with any number of values
+    stays spread over the cluster.
     """
     option, margins = [*node, "attr_idx"], _margins(counts, node, node_cells)
+    part = "part_n AS n, part_weight AS weight"
+    branch = f"struct(branch AS value, {part}, classes, cells)"
+    lists = {
+        "children": f"collect_list(if(of_value, {branch}, NULL))",
+        "classes": f"collect_list(if(of_value, NULL, struct(class AS label, {part})))",
+    }
     if _fits_task(counts, node_cells):
-        sums = {name: f"{summed} {over(option)}" for name, summed in _OPTION_SUMS.items()}
-        winning = _of_best_attribute(derive(margins, **sums), node, keys, rules)
+        options = aggregate(margins, option, **_OPTION_SUMS, **lists)
+        winners = _of_best_attribute(options, node, keys, rules)
     else:
         margins = written(margins)
         best = _of_best_attribute(aggregate(margins, option, **_OPTION_SUMS), node, keys, rules)
         winning = Lookup.of(best.drop("edge_attr_idx"), [*keys, "path", "attr_idx"]).join(margins)
-    part = "part_n AS n, part_weight AS weight"
-    child = f"struct(branch AS value, {part}, top, n_classes, cells)"
-    winners = aggregate(
-        _with_top_class(winning, counts),
-        option,
-        **{name: f"max({name})" for name in ("n", "weight", "gain", "margin", "last_attr")},
-        classes=f"collect_list(if(of_value, NULL, struct(class AS label, {part})))",
-        children=f"collect_list(if(of_value, {child}, NULL))",
+        kept = {name: f"max({name})" for name in ("n", "weight", "gain", "margin", "last_attr")}
+        winners = aggregate(winning, option, **kept, **lists)
+    child = f"""struct(child.value AS value, child.n AS n, child.weight AS weight,
+                       {_top_class('child.classes', counts)} AS top,
+                       size(child.classes) AS n_classes, child.cells AS cells)"""
+    return derive(
+        winners,
+        children=f"transform(children, child -> {child})",
+        top=_top_class("classes", counts),
+        n_classes="size(classes)",
     )
-    return _with_top_class(winners, counts)
 
 
 def _of_best_attribute(
@@ -248,11 +256,11 @@ def _of_best_attribute(
     return derive(mark_best(offered, node), margin=margin).where("is_best")
 
 
-def _with_top_class(groups: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``n_classes`` and ``top``: the heaviest of ``classes``, ties going to the greatest text.
+def _top_class(classes: Sql, counts: DataFrame) -> Sql:
+    """The heaviest of a list of classes, ties going to the greatest text.
 
     Sums of weights tie within a tolerance, whereas plain counts are compared exactly.
     """
     slack = TIE_TOLERANCE if "weight" in counts.columns else 0
-    heavy = f"filter(classes, own -> own.weight >= array_max(classes.weight) * (1 - {slack}))"
-    return derive(groups, top=f"array_max({heavy})", n_classes="size(classes)")
+    heavy = f"filter({classes}, own -> own.weight >= array_max({classes}.weight) * (1 - {slack}))"
+    return f"array_max({heavy})"
