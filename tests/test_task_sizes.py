@@ -15,6 +15,7 @@ from treeframe.operators.examples import collapse
 from treeframe.operators.growth import grow
 from treeframe.operators.schema import Schemas
 from treeframe.operators.slices import weak_slices
+from treeframe.plans import datasets
 from treeframe.sources.headers import parse_headers
 
 
@@ -71,3 +72,27 @@ def test_the_walk_down_a_deep_report_is_short_enough_for_the_jvm_to_compile(spar
         verified.explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
     assert rows_of(verified, "n", "finding") == [(1, "ok")] + [(1, "should_stop")] * 24
+
+
+def run_with_shuffled_headers(spark, folder, query, n_lines):
+    """The query's rows, once it is seen to join the lines to their header 100 to a task."""
+    header = [(1, "header.txt", "a: x, y\nClass values: p, q")]
+    files = table_of(spark, header, "dataset_id bigint, file_name string, file_text string")
+    files.write.parquet(f"{folder}/header_files.parquet")
+    spark.range(n_lines).selectExpr(
+        "1L AS dataset_id",
+        "TIMESTAMP_NTZ '2025-03-03' AS written_at",
+        "array('x,p', 'x,p', 'x,q', 'z,p')[id % 4] AS line",
+    ).write.parquet(f"{folder}/data_lines.parquet")
+    limits = {Limit.BROADCAST_BYTES.setting: 0, Limit.TASK_ROWS.setting: 100}
+    with settings(spark, limits), recorded_plans() as plans:
+        rows = rows_of(query(spark, str(folder)))
+    tasks = re.findall(r"Exchange hashpartitioning\(.*_slice#\d+, (\d+)\)", "".join(plans))
+    assert tasks == [str(n_lines // 100)] * 2
+    return rows
+
+
+@pytest.mark.parametrize("n", [300, 600])
+def test_conflicts_are_sought_in_tasks_of_one_size(spark, tmp_path, n):
+    rows = run_with_shuffled_headers(spark, tmp_path, datasets.conflicting_examples, 4 * n)
+    assert rows == [(1, "x", 3 * n, 2, "p", n)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from treeframe.functions.sql import Sql, aggregate, derive, once, quoted
 from treeframe.operators.staging import Store, checkpointed, measured, rereadable, row_bytes
-from treeframe.session import Limit, shuffle_partitions
+from treeframe.session import Limit, partitions_for
 
 # The busiest keys are sliced. Any other key holds under 1/HOT_KEYS of the rows and joins unsliced.
 HOT_KEYS = 20_000
@@ -51,6 +51,7 @@ class Lookup:
 
         Finding the busy keys takes a pass over the keys of ``rows``, so rows that cost more than a
         scan are stored first. ``few_per_key`` promises that no key is busy, which saves both.
+        Otherwise a batch of rows is also counted, and gets as many tasks as keep each sort small.
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
@@ -58,23 +59,30 @@ class Lookup:
             return rows.join(self.table.hint("merge"), list(self.keys), how)
         if rows.isStreaming:
             sides = (derive(side, _slices=str(STREAM_SLICES)) for side in (rows, self.table))
-        else:
-            rows = rereadable(rows)
-            hot = self._hot_keys(rows)
-            sides = (self._with_slices(side, hot) for side in (rows, self.table))
-        return self._salted_join(*sides, how)
-
-    def _salted_join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+            return self._salted_join(*sides, how)
+        spark, rows = rows.sparkSession, rereadable(rows)
+        n_rows = rows.count()
+        tasks = partitions_for(spark, n_rows)
+        hot = self._hot_keys(rows, tasks)
+        sides = (self._with_slices(side, hot) for side in (rows, self.table))
+        return self._salted_join(*sides, how, tasks if n_rows > Limit.TASK_ROWS.of(spark) else None)
+
+    def _salted_join(
+        self, rows: DataFrame, table: DataFrame, how: str, tasks: int | None = None
+    ) -> DataFrame:
         # The input partition, unlike a hash of the row, also spreads exact copies. A retried
         # task reads the same partition and so picks the same slices.
         left = derive(rows, _slice="spark_partition_id() % _slices")
         right = derive(table, _slice="explode(sequence(0, _slices - 1))")
-        joined = left.join(right.drop("_slices").hint("merge"), [*self.keys, "_slice"], how)
+        on = [*self.keys, "_slice"]
+        if tasks is not None:
+            # Spark would size its tasks by compressed bytes, a small part of what a sort holds.
+            left, right = (side.repartition(tasks, *map(quoted, on)) for side in (left, right))
+        joined = left.join(right.drop("_slices").hint("merge"), on, how)
         return joined.drop("_slice", "_slices")
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        spark = rows.sparkSession
-        group_rows = Limit.GROUP_ROWS.of(spark)
+    def _hot_keys(self, rows: DataFrame, tasks: int) -> DataFrame:
+        group_rows = Limit.GROUP_ROWS.of(rows.sparkSession)
         return checkpointed(
             aggregate(rows, self.keys, _rows="count(*)")
             .where(f"_rows > {group_rows}")
@@ -82,7 +90,7 @@ class Lookup:
             .limit(HOT_KEYS)
             .selectExpr(
                 *(f"{quoted(key)} AS _hot_{index}" for index, key in enumerate(self.keys)),
-                f"int(least(ceil(_rows / {group_rows}), {shuffle_partitions(spark)})) AS _slices",
+                f"int(least(ceil(_rows / {group_rows}), {tasks})) AS _slices",
             )
         )
 
