@@ -87,6 +87,34 @@ def test_lines_count_once_on_their_own_day(spark, tmp_path):
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_lines_are_remembered_as_bits_of_their_file(spark, tmp_path):
+    header = table_of(spark, [(1, "a: x\nClass values: p")], "dataset_id bigint, file_text string")
+    monitor = partial(LineMonitor, spark, str(tmp_path / "job"), Schemas(parse_headers(header)))
+    lines = Landing(spark, tmp_path, "data_lines")
+
+    def deliver(*ids):
+        lines.deliver(*((1, *own, MONDAY, "y,p") for own in ids))
+
+    odd = [(1, -1), (1, 2**63 - 1), (1, -(2**63)), (1, None), (None, 0), (None, None), (5, 0)]
+    whole = [(1, line_no) for line_no in range(640)]
+    deliver(*whole[::2], *odd, *odd)
+    monitor().start(lines.stream).awaitTermination()
+    deliver(*whole, *whole)
+    with crashing_commit(after=2):
+        monitor().start(lines.stream).awaitTermination()
+    monitor().compact()
+    deliver((None, 0), (None, None))
+    query = monitor().start(lines.stream)
+    query.awaitTermination()
+
+    assert rows_of(monitor().daily()) == [(1, MONDAY.date(), 647, 0, 647, 0)]
+    quarantined = rows_of(monitor().quarantine.read(), "file_id", "line_no")
+    assert len(quarantined) == 647 and set(quarantined) == {*whole, *odd}
+    assert not query.lastProgress.stateOperators
+    # Ten blocks are written by the first batch, by the crashed one and by its replay.
+    assert stored_rows(tmp_path / "job" / "seen") == 3 * 10 + len(odd)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [Limit.BROADCAST_BYTES.default, 0])
 def test_each_revision_is_predicted_once(spark, tmp_path, safety_model, broadcast_bytes):
     offers = Landing(spark, tmp_path, "car_offers")
