@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from treeframe.functions.sql import Sql, aggregate, derive, once, quoted
 from treeframe.operators.staging import Store, checkpointed, measured, rereadable, row_bytes
-from treeframe.session import Limit, partitions_for
+from treeframe.session import Limit, partitions_for, shuffle_partitions
 
 # The busiest keys are sliced. Any other key holds under 1/HOT_KEYS of the rows and joins unsliced.
 HOT_KEYS = 20_000
@@ -81,7 +81,8 @@ class Lookup:
         joined = left.join(right.drop("_slices").hint("merge"), on, how)
         return joined.drop("_slice", "_slices")
 
-    def _hot_keys(self, rows: DataFrame, tasks: int) -> DataFrame:
+    def _hot_keys(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        tasks = tasks or shuffle_partitions(rows.sparkSession)
         group_rows = Limit.GROUP_ROWS.of(rows.sparkSession)
         return checkpointed(
             aggregate(rows, self.keys, _rows="count(*)")
