@@ -96,3 +96,8 @@ def run_with_shuffled_headers(spark, folder, query, n_lines):
 def test_conflicts_are_sought_in_tasks_of_one_size(spark, tmp_path, n):
     rows = run_with_shuffled_headers(spark, tmp_path, datasets.conflicting_examples, 4 * n)
     assert rows == [(1, "x", 3 * n, 2, "p", n)]
+
+
+def test_counts_are_merged_from_tasks_of_one_size(spark, tmp_path):
+    rows = run_with_shuffled_headers(spark, tmp_path, datasets.merge_counts, 1_200)
+    assert rows == [(1, 0, "x", "p", 600, 1), (1, 0, "x", "q", 300, 1)]
