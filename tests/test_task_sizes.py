@@ -101,3 +101,8 @@ def test_conflicts_are_sought_in_tasks_of_one_size(spark, tmp_path, n):
 def test_counts_are_merged_from_tasks_of_one_size(spark, tmp_path):
     rows = run_with_shuffled_headers(spark, tmp_path, datasets.merge_counts, 1_200)
     assert rows == [(1, 0, "x", "p", 600, 1), (1, 0, "x", "q", 300, 1)]
+
+
+def test_branches_are_totalled_in_tasks_of_one_size(spark, tmp_path):
+    rows = run_with_shuffled_headers(spark, tmp_path, datasets.branch_totals, 1_200)
+    assert rows == [(1, 0, 0, "x", 900, 1), (1, 0, 1, "y", 0, 0)]
