@@ -106,3 +106,8 @@ def test_counts_are_merged_from_tasks_of_one_size(spark, tmp_path):
 def test_branches_are_totalled_in_tasks_of_one_size(spark, tmp_path):
     rows = run_with_shuffled_headers(spark, tmp_path, datasets.branch_totals, 1_200)
     assert rows == [(1, 0, 0, "x", 900, 1), (1, 0, 1, "y", 0, 0)]
+
+
+def test_violations_are_counted_in_tasks_of_one_size(spark, tmp_path):
+    rows = run_with_shuffled_headers(spark, tmp_path, datasets.domain_violations, 1_200)
+    assert rows == [(1, 0, "z", "a", 300)]
