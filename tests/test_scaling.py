@@ -46,6 +46,20 @@ def test_a_sliced_join_equals_a_plain_one(spark, skewed, names, how):
         assert rows_of(joined) == rows_of(skewed.join(names, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_many_rows_are_joined_without_a_sort(spark, skewed, names, how):
+    with settings(spark, {**NO_BROADCAST, Limit.TASK_ROWS.setting: 1_000}):
+        joined = Lookup.of(names, ["key"]).join(skewed, how)
+        assert "Sort" not in physical_plan(joined) and "BuildLeft" not in physical_plan(joined)
+        assert rows_of(joined) == rows_of(skewed.join(names, "key", how))
+
+
+def test_a_larger_table_is_held_by_more_tasks(spark, skewed, names):
+    lookup = Lookup(names, ["key"], 20 * Limit.TASK_BYTES.of(spark))
+    with settings(spark, {**NO_BROADCAST, Limit.TASK_ROWS.setting: 1_000}):
+        assert lookup.join(skewed).rdd.getNumPartitions() == 20
+
+
 def test_a_sliced_join_spreads_hot_and_null_keys(spark, skewed, names):
     with settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": 64}):
         joined = Lookup.of(names, ["key"]).join(skewed, "left")

@@ -11,6 +11,7 @@ from tests import brute_force
 from tests.support import physical_plan, recorded_plans, rows_of, settings, table_of
 from treeframe import Limit
 from treeframe.jobs.report_archive import verify_reports
+from treeframe.jobs.stores import CountStore
 from treeframe.operators.examples import collapse
 from treeframe.operators.growth import grow
 from treeframe.operators.schema import Schemas
@@ -111,3 +112,49 @@ def test_branches_are_totalled_in_tasks_of_one_size(spark, tmp_path):
 def test_violations_are_counted_in_tasks_of_one_size(spark, tmp_path):
     rows = run_with_shuffled_headers(spark, tmp_path, datasets.domain_violations, 1_200)
     assert rows == [(1, 0, "z", "a", 300)]
+
+
+def run_without_sorting_lines(spark, folder, query):
+    """The query's rows and plans, once it is seen to stream the lines past their headers.
+
+    Dataset 1 is busy, 2 is small, 3 has an unsound header and 4 has none. All span two months.
+    """
+    sound = "a: x, y\nClass values: p, q"
+    headers = [(1, "1.txt", sound), (2, "2.txt", sound), (3, "3.txt", "a: x, y")]
+    files = table_of(spark, headers, "dataset_id bigint, file_name string, file_text string")
+    files.write.parquet(f"{folder}/header_files.parquet")
+    spark.range(0, 1_200, numPartitions=8).selectExpr(
+        "if(id < 120, 2 + id DIV 40, 1) AS dataset_id",
+        "make_timestamp_ntz(2025, int(3 + id DIV 4 % 2), 3, 0, 0, 0) AS written_at",
+        "array('x,p', 'x,q', 'z,p', NULL)[id % 4] AS line",
+    ).write.parquet(f"{folder}/data_lines.parquet")
+    limits = {
+        Limit.BROADCAST_BYTES.setting: 0,
+        Limit.GROUP_ROWS.setting: 100,
+        Limit.TASK_ROWS.setting: 100,
+    }
+    with settings(spark, limits), recorded_plans() as plans:
+        rows = rows_of(query(spark, str(folder)))
+    (join,) = re.findall(r"\w+Join \[.*_slice#.*", "".join(plans))
+    assert join.startswith("ShuffledHashJoin") and "BuildRight" in join
+    return rows, plans
+
+
+def test_a_history_is_counted_in_the_tasks_that_check_its_lines(spark, tmp_path):
+    rows, plans = run_without_sorting_lines(spark, tmp_path, datasets.merge_counts)
+    (counting,) = (plan for plan in plans if "ShuffledHashJoin" in plan)
+    after_join = counting.partition("ShuffledHashJoin")[0]
+    assert "HashAggregate" in after_join and "Exchange" not in after_join
+    assert rows == [(key, 0, "x", label, n, 2) for key, n in [(1, 270), (2, 10)] for label in "pq"]
+
+
+@pytest.mark.parametrize("n", [600, 1_200])
+def test_counts_are_compacted_in_tasks_of_one_size(spark, tmp_path, n):
+    store = CountStore(spark, str(tmp_path))
+    for batch in ("first", "second"):
+        store.add(batch, spark.range(n).selectExpr("array(id) AS features", "'p' AS label"))
+    with settings(spark, {Limit.TASK_ROWS.setting: 100}), recorded_plans() as plans:
+        store.compact()
+    tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", "".join(plans))
+    assert tasks == [str(2 * n // 100)]
+    assert rows_of(store.read()) == [(0, value, "p", 2, 2) for value in range(n)]

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from treeframe.functions.sql import aggregate, derive, listed, period_start, quoted
 from treeframe.operators.counts import contingency, sum_cells
 from treeframe.operators.domains import extend_domains
+from treeframe.operators.lookup import SLICE
 from treeframe.operators.prediction import Predictor
-from treeframe.operators.staging import measured, release, written
+from treeframe.operators.staging import dealt_by, measured, release, written
 from treeframe.sources.batches import AppendTable
 
 
@@ -37,6 +38,7 @@ class CountStore:
         add_up = partial(sum_cells, amounts=["n", "n_batches"])
         self._table = AppendTable(spark, path, add_up, partition_by)
         self._by = by
+        self._cell = [*by, "attr_idx", "value", "label"]
         self._partition_by = partition_by
 
     def add(self, batch: str, rows: DataFrame) -> None:
@@ -44,14 +46,21 @@ class CountStore:
         self._merge(batch, contingency(rows, self._by))
 
     def backfill(self, rows: DataFrame, timestamp: str) -> None:
-        """Add a history as one batch per calendar month, reading it only once."""
+        """Add a history as one batch per calendar month, reading it only once.
+
+        Rows that kept their slices in `Lookup.join` are counted in the tasks of that join, whose
+        number grows with the history. Each month then adds up its slices.
+        """
         dated = derive(rows, month=period_start(quoted(timestamp), "month"))
-        for month, counts in _monthly_batches(contingency(dated, [*self._by, "month"])):
+        slices = [SLICE] if SLICE in rows.columns else []
+        for month, counts in _monthly_batches(contingency(dated, [*self._by, *slices, "month"])):
+            if slices:
+                counts = sum_cells(dealt_by(counts.drop(SLICE), self._cell))
             self._merge(month, counts)
 
     def compact(self) -> None:
         """Add up the batches' counts for good, so that readers no longer have to."""
-        self._table.compact()
+        self._table.compact(self._cell)
 
     def read(self) -> DataFrame:
         """The count table, with the ``n_batches`` that added to each cell."""

@@ -17,6 +17,8 @@ from treeframe.session import Limit, partitions_for, shuffle_partitions
 HOT_KEYS = 20_000
 # A stream's keys cannot be counted ahead, so every one of them is cut into this many slices.
 STREAM_SLICES = 8
+# The column that says in which slice of its key a row was joined.
+SLICE = "_slice"
 
 
 @dataclass(frozen=True)
@@ -46,12 +48,22 @@ class Lookup:
         table = self.table.where(where).select(*self.keys, *columns)
         return Lookup(table, self.keys, self.size_bytes)
 
-    def join(self, rows: DataFrame, how: str = "inner", few_per_key: bool = False) -> DataFrame:
+    def join(
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        few_per_key: bool = False,
+        keep_slices: bool = False,
+    ) -> DataFrame:
         """Join ``rows`` to the table: by broadcast if it fits, else with busy keys sliced.
 
         Finding the busy keys takes a pass over the keys of ``rows``, so rows that cost more than a
         scan are stored first. ``few_per_key`` promises that no key is busy, which saves both.
-        Otherwise a batch of rows is also counted, and gets as many tasks as keep each sort small.
+        Otherwise a batch of rows is also counted. More rows than one task should sort are streamed
+        past the table, in as many tasks as keep each one's share of both sides small.
+
+        With ``keep_slices``, rows so streamed keep their `SLICE`. A grouping that includes it and
+        the keys then needs no shuffle, and runs in those same tasks.
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
@@ -62,24 +74,35 @@ class Lookup:
             return self._salted_join(*sides, how)
         spark, rows = rows.sparkSession, rereadable(rows)
         n_rows = rows.count()
-        tasks = partitions_for(spark, n_rows)
+        table_tasks = partitions_for(spark, self.size_bytes, Limit.TASK_BYTES)
+        tasks = max(partitions_for(spark, n_rows), table_tasks)
         hot = self._hot_keys(rows, tasks)
         sides = (self._with_slices(side, hot) for side in (rows, self.table))
-        return self._salted_join(*sides, how, tasks if n_rows > Limit.TASK_ROWS.of(spark) else None)
+        if n_rows <= Limit.TASK_ROWS.of(spark):
+            return self._salted_join(*sides, how)
+        return self._salted_join(*sides, how, tasks, keep_slices)
 
     def _salted_join(
-        self, rows: DataFrame, table: DataFrame, how: str, tasks: int | None = None
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        how: str,
+        tasks: int | None = None,
+        keep_slices: bool = False,
     ) -> DataFrame:
         # The input partition, unlike a hash of the row, also spreads exact copies. A retried
         # task reads the same partition and so picks the same slices.
         left = derive(rows, _slice="spark_partition_id() % _slices")
         right = derive(table, _slice="explode(sequence(0, _slices - 1))")
-        on = [*self.keys, "_slice"]
+        on = [*self.keys, SLICE]
+        method = "merge"
         if tasks is not None:
-            # Spark would size its tasks by compressed bytes, a small part of what a sort holds.
+            # Slices are uneven and several can meet in one task, so a sort of the rows has no
+            # bound. A hash join holds only the table, but cannot spill: hence the fixed tasks.
+            method = "shuffle_hash"
             left, right = (side.repartition(tasks, *map(quoted, on)) for side in (left, right))
-        joined = left.join(right.drop("_slices").hint("merge"), on, how)
-        return joined.drop("_slice", "_slices")
+        joined = left.join(right.drop("_slices").hint(method), on, how).drop("_slices")
+        return joined if keep_slices else joined.drop(SLICE)
 
     def _hot_keys(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         tasks = tasks or shuffle_partitions(rows.sparkSession)

@@ -183,10 +183,12 @@ class Schema:
             rows = derive(rows, _classes=constant(self.values[-1], "array<string>"))
         return rows.selectExpr("*", "posexplode(_classes) AS (class_idx, label)").drop("_classes")
 
-    def attach(self, rows: DataFrame, few_per_key: bool = False) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, few_per_key: bool = False, keep_slices: bool = False
+    ) -> DataFrame:
         """Add ``sound``, the attributes' ``names`` and all the columns' ``sizes``.
 
-        These are constants here, so ``few_per_key`` matters only to `Schemas.attach`.
+        These are constants here, so the two options matter only to `Schemas.attach`.
         """
         return derive(rows, sound="true", names=literal(self.attributes), sizes=literal(self.sizes))
 
@@ -265,12 +267,15 @@ class Schemas:
         """One row per dataset that has a header, sound or not."""
         return self._lookup.table
 
-    def attach(self, rows: DataFrame, few_per_key: bool = False) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, few_per_key: bool = False, keep_slices: bool = False
+    ) -> DataFrame:
         """Add the columns of `Schema.attach`; ``sound`` is null for a dataset without a header.
 
-        ``few_per_key`` promises that no dataset has many rows, as in `Lookup.join`.
+        ``few_per_key`` promises that no dataset has many rows, and ``keep_slices`` prepares for a
+        grouping without a shuffle, both as in `Lookup.join`.
         """
-        return self._lookup.join(rows, "left", few_per_key)
+        return self._lookup.join(rows, "left", few_per_key, keep_slices)
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """As `Schema.locate`, for attached rows; null without a sound header."""

@@ -17,14 +17,16 @@ ATTRIBUTE_TEXT: Sql = "substring_index(line, ',', array_size(names))"
 VIOLATIONS_SHOWN = 10
 
 
-def check_lines(lines: DataFrame, schema: AnySchema) -> DataFrame:
+def check_lines(lines: DataFrame, schema: AnySchema, keep_slices: bool = False) -> DataFrame:
     """Split each ``line`` and check it against its schema, keeping every row.
 
     Adds ``fields`` and their ``positions``, ``valid``, and for valid lines ``features`` and
     ``label``. ``status`` is the first that applies of ``no_header``, ``bad_header``, ``blank``,
     ``short``, ``undeclared`` (with ``bad_idx``, the first offending field) and ``valid``.
+    ``keep_slices`` is passed to `Schemas.attach`.
     """
-    split = derive(schema.attach(lines), fields=once(split_fields("line")))
+    attached = schema.attach(lines, keep_slices=keep_slices)
+    split = derive(attached, fields=once(split_fields("line")))
     return _with_findings(schema.locate(split), label="get(fields, array_size(names))")
 
 

@@ -76,7 +76,8 @@ def ingest_data_files(
 
 def merge_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a stored count table by adding the valid lines one month at a time."""
-    valid = _valid_lines(spark, data_dir, _schemas(spark, data_dir))
+    lines, schemas = _lines(spark, data_dir), _schemas(spark, data_dir)
+    valid = validation.check_lines(lines, schemas, keep_slices=True).where("valid")
     store = CountStore(spark, output_dir or fresh_folder(spark, "counts"), DATASET)
     store.backfill(derive(valid, features=validation.ATTRIBUTE_FIELDS), "written_at")
     store.compact()

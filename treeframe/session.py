@@ -42,6 +42,8 @@ class Limit(Enum):
     GROUP_ROWS = ("spark.treeframe.groupRows", 500_000)
     # About how many rows a task gets from a shuffle whose size is known beforehand.
     TASK_ROWS = ("spark.treeframe.taskRows", 500_000)
+    # About how much of a lookup table that is too large to broadcast a task holds in memory.
+    TASK_BYTES = ("spark.treeframe.taskBytes", 16 * 2**20)
     # Most attribute values under a node whose subtree is finished inside one task.
     TASK_CELLS = ("spark.treeframe.taskCells", 16_000_000)
     # Most nodes of a tree that are packed into one row or share one window.

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from treeframe.functions.sql import quoted
+from treeframe.operators.staging import dealt_by
 from treeframe.sources.folders import Folder
 
 _BATCH_NAME = re.compile(r"[^\W_][\w-]*")
@@ -100,10 +101,16 @@ class AppendTable(_BatchTable):
         markers = [marker for marker in self._markers.names() if _name_of(marker) != _COMPACTED]
         return self._scan(markers[-1:])
 
-    def compact(self) -> None:
-        """Combine all rows into one partition, which readers then open in place of those before."""
-        if len(self._current()) > 1:
-            self._add(self.read(), _COMPACTED)
+    def compact(self, keys: Sequence[str] = ()) -> None:
+        """Combine all rows into one partition, which readers then open in place of those before.
+
+        Given the ``keys`` by which ``combine`` groups, a large table is first dealt to tasks of one
+        size. A batch holds each key once, so combining ahead of the shuffle would save little.
+        """
+        current = self._current()
+        if len(current) > 1:
+            rows = dealt_by(self._scan(current), keys) if keys else self._scan(current)
+            self._add(self._combine(rows) if self._combine else rows, _COMPACTED)
 
     def _add(self, rows: DataFrame, batch: str) -> None:
         if self._partition_by is not None:
