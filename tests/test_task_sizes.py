@@ -158,3 +158,13 @@ def test_counts_are_compacted_in_tasks_of_one_size(spark, tmp_path, n):
     tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", "".join(plans))
     assert tasks == [str(2 * n // 100)]
     assert rows_of(store.read()) == [(0, value, "p", 2, 2) for value in range(n)]
+
+
+def test_branches_are_totalled_without_sorting_lines(spark, tmp_path):
+    rows, _ = run_without_sorting_lines(spark, tmp_path, datasets.branch_totals)
+    assert rows == [
+        (1, 0, 0, "x", 540, 1),
+        (1, 0, 1, "y", 0, 0),
+        (2, 0, 0, "x", 20, 1),
+        (2, 0, 1, "y", 0, 0),
+    ]
