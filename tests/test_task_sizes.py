@@ -168,3 +168,9 @@ def test_branches_are_totalled_without_sorting_lines(spark, tmp_path):
         (2, 0, 0, "x", 20, 1),
         (2, 0, 1, "y", 0, 0),
     ]
+
+
+def test_violations_are_counted_without_sorting_lines(spark, tmp_path):
+    rows, _ = run_without_sorting_lines(spark, tmp_path, datasets.domain_violations)
+    offenders = [(0, None, "a"), (0, "z", "a"), (1, None, None)]
+    assert rows == [(key, *field, n) for key, n in [(1, 270), (2, 10)] for field in offenders]
