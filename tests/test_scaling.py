@@ -60,6 +60,29 @@ def test_a_larger_table_is_held_by_more_tasks(spark, skewed, names):
         assert lookup.join(skewed).rdd.getNumPartitions() == 20
 
 
+@pytest.mark.parametrize(
+    ("task_rows", "session_tasks", "table_tasks", "expected"),
+    [(20, 8, 1, 200), (4, 200, 1, 200), (3, 8, 1, 2_000), (20, 250, 1, 300), (20, 8, 220, 220)],
+)
+def test_streamed_rows_are_shuffled_unbuffered_unless_more_tasks_are_needed(
+    spark, skewed, names, task_rows, session_tasks, table_tasks, expected
+):
+    lookup = Lookup(names, ["key"], table_tasks * Limit.TASK_BYTES.of(spark))
+    sizes = {Limit.TASK_ROWS.setting: task_rows, "spark.sql.shuffle.partitions": session_tasks}
+    with settings(spark, {**NO_BROADCAST, **sizes}):
+        assert lookup.join(skewed).rdd.getNumPartitions() == expected
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_larger_table_is_sorted_by_more_tasks(spark, names, how):
+    lookup = Lookup(names, ["key"], 20 * Limit.TASK_BYTES.of(spark))
+    rows = spark.range(1_000).selectExpr("nullif(id DIV 2, 3) AS key")
+    with settings(spark, NO_BROADCAST):
+        joined = lookup.join(rows, how, few_per_key=True)
+        assert joined.rdd.getNumPartitions() == 20
+        assert rows_of(joined) == rows_of(rows.join(names, "key", how))
+
+
 def test_a_sliced_join_spreads_hot_and_null_keys(spark, skewed, names):
     with settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": 64}):
         joined = Lookup.of(names, ["key"]).join(skewed, "left")

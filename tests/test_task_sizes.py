@@ -174,3 +174,34 @@ def test_violations_are_counted_without_sorting_lines(spark, tmp_path):
     rows, _ = run_without_sorting_lines(spark, tmp_path, datasets.domain_violations)
     offenders = [(0, None, "a"), (0, "z", "a"), (1, None, None)]
     assert rows == [(key, *field, n) for key, n in [(1, 270), (2, 10)] for field in offenders]
+
+
+def run_with_many_counts(spark, folder, query, n_datasets, lines):
+    """The query's rows, and the tasks of each shuffle by attribute, at 100 counts to a task."""
+    spark.range(n_datasets).selectExpr(
+        "id AS dataset_id", "'header.txt' AS file_name", r"'a: x, y\nClass values: p' AS file_text"
+    ).write.parquet(f"{folder}/header_files.parquet")
+    lines.write.parquet(f"{folder}/data_lines.parquet")
+    limits = {
+        Limit.BROADCAST_BYTES.setting: 0,
+        Limit.GROUP_ROWS.setting: 100,
+        Limit.TASK_ROWS.setting: 100,
+    }
+    with settings(spark, limits), recorded_plans() as plans:
+        rows = rows_of(query(spark, str(folder)))
+    tasks = re.findall(r"Exchange hashpartitioning\(.*attr_idx#.*, (\d+)\)", "".join(plans))
+    return rows, list(map(int, tasks))
+
+
+@pytest.mark.parametrize(("n", "n_tasks"), [(950, 10), (1_950, 20)])
+def test_more_branches_are_added_up_in_more_tasks(spark, tmp_path, n, n_tasks):
+    lines = spark.range(0, 2 * n, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, id DIV 2, 0) AS dataset_id", "'x,p' AS line"
+    )
+    rows, tasks = run_with_many_counts(spark, tmp_path, datasets.branch_totals, n, lines)
+    assert rows == [
+        (key, 0, *branch)
+        for key in range(n)
+        for branch in [(0, "x", 1 if key else n + 1, 1), (1, "y", 0, 0)]
+    ]
+    assert tasks == [n_tasks]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from treeframe.functions import paths
 from treeframe.functions.entropy import commonest, entropy
 from treeframe.functions.sql import Sql, aggregate, derive, listed, literal, over, quoted, row_count
+from treeframe.operators.lookup import count_joined
 from treeframe.operators.schema import AnySchema, Schema
 
 
@@ -81,7 +82,7 @@ def densify(groups: DataFrame, counts: DataFrame, by: Sequence[str], schema: Sch
 def branch_totals(rows: DataFrame, by: Sequence[str], schema: AnySchema) -> DataFrame:
     """Rows and their ``share`` per group, attribute and declared value, unseen values included."""
     attribute = [*by, "attr_idx"]
-    sizes = aggregate(candidates(rows), [*attribute, "value"], n=f"sum({row_count(rows)})")
+    sizes = count_joined(candidates(rows), attribute, ["value"], f"sum({row_count(rows)})")
     seen = aggregate(sizes, attribute, seen="collect_list(struct(value, n))", n_rows="sum(n)")
     seen_first = "array_union(seen.value, sequence(0, sizes[attr_idx] - 1))"
     attached = schema.attach(seen, few_per_key=True)

@@ -10,8 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeframe.functions.sql import Sql, aggregate, derive, once, quoted
-from treeframe.operators.staging import Store, checkpointed, measured, rereadable, row_bytes
-from treeframe.session import Limit, partitions_for, shuffle_partitions
+from treeframe.operators.staging import (
+    Store,
+    checkpointed,
+    dealt_by,
+    measured,
+    rereadable,
+    row_bytes,
+    written,
+)
+from treeframe.session import Limit, partitions_for, shuffle_partitions, streamed_partitions
 
 # The busiest keys are sliced. Any other key holds under 1/HOT_KEYS of the rows and joins unsliced.
 HOT_KEYS = 20_000
@@ -67,21 +75,28 @@ class Lookup:
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
+        spark = rows.sparkSession
+        table_tasks = partitions_for(spark, self.size_bytes, Limit.TASK_BYTES)
         if few_per_key:
-            return rows.join(self.table.hint("merge"), list(self.keys), how)
+            return self._merge_join(rows, how, table_tasks)
         if rows.isStreaming:
             sides = (derive(side, _slices=str(STREAM_SLICES)) for side in (rows, self.table))
             return self._salted_join(*sides, how)
-        spark, rows = rows.sparkSession, rereadable(rows)
+        rows = rereadable(rows)
         n_rows = rows.count()
-        table_tasks = partitions_for(spark, self.size_bytes, Limit.TASK_BYTES)
-        tasks = max(partitions_for(spark, n_rows), table_tasks)
+        tasks = max(streamed_partitions(spark, n_rows), table_tasks)
         hot = self._hot_keys(rows, tasks)
         sides = (self._with_slices(side, hot) for side in (rows, self.table))
         if n_rows <= Limit.TASK_ROWS.of(spark):
             return self._salted_join(*sides, how)
         return self._salted_join(*sides, how, tasks, keep_slices)
 
+    def _merge_join(self, rows: DataFrame, how: str, tasks: int) -> DataFrame:
+        table, on = self.table, list(self.keys)
+        if tasks > shuffle_partitions(rows.sparkSession):
+            rows, table = (side.repartition(tasks, *map(quoted, on)) for side in (rows, table))
+        return rows.join(table.hint("merge"), on, how)
+
     def _salted_join(
         self,
         rows: DataFrame,
@@ -125,6 +140,22 @@ class Lookup:
         return joined.selectExpr(*map(quoted, side.columns), "coalesce(_slices, 1) AS _slices")
 
 
+def count_joined(
+    rows: DataFrame, by: Sequence[str], within: Sequence[str] = (), amount: Sql = "count(*)"
+) -> DataFrame:
+    """The additive ``amount``, as ``n``, for each group of the ``by`` and ``within`` columns.
+
+    Rows that kept their slices in `Lookup.join` are counted in the tasks of that join. Those counts
+    are stored, and added up in as many tasks as their number needs. A later grouping on ``by``
+    alone stays in those tasks.
+    """
+    cell = [*by, *within]
+    if SLICE not in rows.columns:
+        return aggregate(rows, cell, n=amount)
+    of_slices = written(aggregate(rows, [*cell, SLICE], n=amount).drop(SLICE))
+    return aggregate(dealt_by(of_slices, by), cell, n="sum(n)")
+
+
 class Summary:
     """One stored row of aggregates, which can be put beside any rows without leaving Spark."""
 

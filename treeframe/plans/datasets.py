@@ -87,7 +87,8 @@ def merge_counts(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def branch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a root split on each attribute would spread each dataset's lines over its branches."""
     schemas = _schemas(spark, data_dir)
-    return counts.branch_totals(_valid_lines(spark, data_dir, schemas), DATASET, schemas)
+    valid = _valid_lines(spark, data_dir, schemas, keep_slices=True)
+    return counts.branch_totals(valid, DATASET, schemas)
 
 
 def rank_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,5 +179,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "data_lines")
 
 
-def _valid_lines(spark: SparkSession, data_dir: str, schemas: Schemas) -> DataFrame:
-    return validation.check_lines(_lines(spark, data_dir), schemas).where("valid")
+def _valid_lines(
+    spark: SparkSession, data_dir: str, schemas: Schemas, keep_slices: bool = False
+) -> DataFrame:
+    return validation.check_lines(_lines(spark, data_dir), schemas, keep_slices).where("valid")
