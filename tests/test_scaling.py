@@ -15,7 +15,7 @@ from treeframe import Limit
 from treeframe.functions.sql import constant, one_row
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.ordering import running_sums
-from treeframe.operators.staging import release, written
+from treeframe.operators.staging import dealt_by, release, written
 from treeframe.session import shared_folder
 from treeframe.sources.tables import save_table
 
@@ -83,6 +83,12 @@ def test_a_larger_table_is_sorted_by_more_tasks(spark, names, how):
         assert rows_of(joined) == rows_of(rows.join(names, "key", how))
 
 
+@pytest.mark.parametrize(("n_rows", "expected"), [(1_000, 100), (3_000, 200), (20_000, 2_000)])
+def test_stored_rows_are_dealt_unbuffered_unless_more_tasks_are_needed(spark, n_rows, expected):
+    with settings(spark, {**NO_BROADCAST, Limit.TASK_ROWS.setting: 10}):
+        assert dealt_by(spark.range(n_rows), ["id"]).rdd.getNumPartitions() == expected
+
+
 def test_a_sliced_join_spreads_hot_and_null_keys(spark, skewed, names):
     with settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": 64}):
         joined = Lookup.of(names, ["key"]).join(skewed, "left")

@@ -205,3 +205,15 @@ def test_more_branches_are_added_up_in_more_tasks(spark, tmp_path, n, n_tasks):
         for branch in [(0, "x", 1 if key else n + 1, 1), (1, "y", 0, 0)]
     ]
     assert tasks == [n_tasks]
+
+
+@pytest.mark.parametrize(("n", "n_tasks"), [(950, 10), (1_950, 20)])
+def test_more_offending_values_are_added_up_in_more_tasks(spark, tmp_path, n, n_tasks):
+    # Made up for the test: every other line is null, and the rest each bring a new value.
+    lines = spark.range(0, 2 * n, numPartitions=8).selectExpr(
+        "0L AS dataset_id", "if(id % 2 = 0, format_string('v%04d,p', id DIV 2), NULL) AS line"
+    )
+    rows, tasks = run_with_many_counts(spark, tmp_path, datasets.domain_violations, 1, lines)
+    undeclared = [(0, 0, f"v{at:04d}", "a", 1) for at in range(n)]
+    assert rows == [(0, 0, None, "a", n), *undeclared, (0, 1, None, None, n)]
+    assert tasks == [n_tasks]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from treeframe.errors import SchemaError
 from treeframe.functions.categories import UNDECLARED, as_category, as_text, name_at
 from treeframe.functions.sql import aggregate, derive, listed, over, quoted
+from treeframe.operators.lookup import count_joined
 from treeframe.operators.ordering import number_rows, running_sums
 from treeframe.operators.staging import measured
 
@@ -85,7 +86,7 @@ def undeclared_fields(checked: DataFrame) -> DataFrame:
 
 def violations(checked: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Count each value on which strict training would stop; a missing field is a null value."""
-    return aggregate(undeclared_fields(checked), [*keys, "attr_idx", "value", "attr"], n="count(*)")
+    return count_joined(undeclared_fields(checked), [*keys, "attr_idx", "value", "attr"])
 
 
 def extend_domains(

@@ -19,7 +19,7 @@ from treeframe.operators.staging import (
     row_bytes,
     written,
 )
-from treeframe.session import Limit, partitions_for, shuffle_partitions, streamed_partitions
+from treeframe.session import Limit, partitions_for, shuffle_partitions, unbuffered_partitions
 
 # The busiest keys are sliced. Any other key holds under 1/HOT_KEYS of the rows and joins unsliced.
 HOT_KEYS = 20_000
@@ -84,7 +84,7 @@ class Lookup:
             return self._salted_join(*sides, how)
         rows = rereadable(rows)
         n_rows = rows.count()
-        tasks = max(streamed_partitions(spark, n_rows), table_tasks)
+        tasks = max(unbuffered_partitions(spark, n_rows), table_tasks)
         hot = self._hot_keys(rows, tasks)
         sides = (self._with_slices(side, hot) for side in (rows, self.table))
         if n_rows <= Limit.TASK_ROWS.of(spark):

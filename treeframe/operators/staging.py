@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from treeframe.functions.sql import Sql, listed, quoted
-from treeframe.session import Limit, fresh_folder, partitions_for, shared_folder
+from treeframe.session import Limit, fresh_folder, shared_folder, unbuffered_partitions
 from treeframe.sources.folders import Folder
 
 Store = Callable[[DataFrame], DataFrame]
@@ -77,11 +77,11 @@ def spread(table: DataFrame) -> DataFrame:
 
 
 def dealt_by(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A stored table with few rows per key, ready to be grouped by them in tasks of one size."""
+    """A stored table with few rows per key, ready to be grouped by them in bounded tasks."""
     spark, n_rows = table.sparkSession, table.count()
     if n_rows <= Limit.TASK_ROWS.of(spark):
         return table
-    return table.repartition(partitions_for(spark, n_rows), *map(quoted, keys))
+    return table.repartition(unbuffered_partitions(spark, n_rows), *map(quoted, keys))
 
 
 def measured(

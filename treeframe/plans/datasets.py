@@ -50,7 +50,8 @@ def domain_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undeclared and missing values on which strict training would stop, with their counts."""
-    checked = validation.check_lines(_lines(spark, data_dir), _schemas(spark, data_dir))
+    lines, schemas = _lines(spark, data_dir), _schemas(spark, data_dir)
+    checked = validation.check_lines(lines, schemas, keep_slices=True)
     return domains.violations(checked, DATASET)
 
 

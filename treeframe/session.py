@@ -28,8 +28,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# A task that only streams its rows may get up to this many times its usual share of them.
-STREAMED_SHARES = 8
+# A task may get up to this many times its usual share of rows, to keep a shuffle unbuffered.
+UNBUFFERED_SHARES = 8
 
 
 class Limit(Enum):
@@ -83,8 +83,8 @@ def partitions_for(spark: SparkSession, amount: int, per_task: Limit = Limit.TAS
     return max(shuffle_partitions(spark), math.ceil(amount / max(per_task.of(spark), 1)))
 
 
-def streamed_partitions(spark: SparkSession, n_rows: int) -> int:
-    """As `partitions_for`, for tasks that do not hold the rows they get.
+def unbuffered_partitions(spark: SparkSession, n_rows: int) -> int:
+    """As `partitions_for`, but fewer where that spares the sending tasks a large buffer.
 
     Up to Spark's bypass threshold of partitions, a shuffle writes rows straight to files. Beyond
     it, each sending task buffers its whole input split, decompressed. Somewhat longer tasks are
@@ -92,7 +92,7 @@ def streamed_partitions(spark: SparkSession, n_rows: int) -> int:
     """
     tasks = partitions_for(spark, n_rows)
     unbuffered = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
-    if shuffle_partitions(spark) <= unbuffered and tasks <= STREAMED_SHARES * unbuffered:
+    if shuffle_partitions(spark) <= unbuffered and tasks <= UNBUFFERED_SHARES * unbuffered:
         return min(tasks, unbuffered)
     return tasks
 
