verify_tree_reports: count and decide a dataset in one task

Symptom: Verifying reports shuffled 421 MB, written and read alike, for 0.04 GB of input.
Evidence: The count table was shuffled twice, by cell and by node (104 MB each), and examples were merged even for datasets without a report (62 MB) and then sent out once per report (65 MB).
Fix: The examples of reported datasets and their trees are dealt by dataset once, in more tasks for more work, and are routed, counted and decided there; a dataset above one task's share is still counted by partial sums.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1060 -> 883 s, shuffle 5.05 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 1174 -> 181 MB; at 6 GB of input CPU 4800 -> 3449 s, shuffle 34.01 -> 13.35 GB, spill 23.03 -> 0.00 GB, read 3.03 -> 3.03 GB, longest task 136 -> 12 s, peak JVM execution memory of a task 2830 -> 336 MB; with hot keys, at 1 GB of input CPU 1035 -> 879 s, shuffle 4.81 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 1174 -> 182 MB.

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from treeframe.errors import MalformedTreeError
 from treeframe.functions import paths
 from treeframe.functions.categories import UNDECLARED, position_in, split_fields
 from treeframe.functions.sql import Sql, aggregate, derive, listed, quoted
 from treeframe.operators.counts import contingency
-from treeframe.operators.examples import collapse
-from treeframe.operators.lookup import Lookup
+from treeframe.operators.examples import CELLS, Examples, collapse
+from treeframe.operators.gathering import Gathering
+from treeframe.operators.lookup import SLICE, Lookup
 from treeframe.operators.ordering import number_rows
 from treeframe.operators.rendering import EMPTY_LABEL
 from treeframe.operators.routing import Router, leaf_label
@@ -27,6 +29,7 @@ from treeframe.sources.reports import report_nodes, report_rules, split_reports
 from treeframe.sources.tables import save_table
 
 _AGE = ["written_at", "report_id"]
+_REPORT = ["dataset_id", "report_id"]
 # How a printed node differs from the one that training would make now.
 _FINDING: Sql = f"""
 CASE WHEN printed.kind = 'leaf' AND kind = 'inner' THEN 'should_split'
@@ -110,33 +113,78 @@ def verify_reports(
     A printed name means the first attribute so named. A line takes the first matching branch, and
     stops where there is none. Reports of a dataset without a sound header are left out.
 
-    The lines are read once and merged. All nodes of all reports then share one count table.
+    The lines are read once and merged. A dataset's examples then meet all its reports in one task,
+    where they are routed, counted and decided. Only a busy dataset is counted by partial sums.
     """
     nodes = checkpointed(_under_todays_headers(_complete_reports(archive, timed), schemas))
-    examples = collapse(check_lines(lines, schemas).where("valid"), ["dataset_id"])
-    reports = Lookup.of(nodes.where("depth = 0").select("dataset_id", "report_id"), ["dataset_id"])
-    # Each tree came out of one row of the archive, so it is known to fit one.
-    routed = Router(nodes, None, ["report_id"], ["trail"]).route(
-        reports.join(examples.rows), features="CAST(features AS array<string>)"
+    reports = _report_sizes(nodes)
+    examples = _reported_examples(lines, reports, schemas)
+    # The examples' bound counts the classes of all datasets together, and grows with them.
+    node_cells = min(examples.node_cells, schemas.node_cells)
+    work = examples.rows.unionByName(reports, allowMissingColumns=True)
+    # For each report, a cell is counted and then summed into two margins.
+    datasets = Gathering(work, ["dataset_id"], f"3 * {CELLS} * count(n_nodes) + sum(n_nodes)")
+
+    gathered = datasets.gather(datasets.ordinary(examples.rows))
+    decided = _decide_again(datasets.ordinary(nodes), gathered, node_cells, datasets)
+    if datasets.has_busy_keys:
+        busy = Lookup.of(datasets.busy(reports).select(*_REPORT), ["dataset_id"])
+        per_report = busy.join(datasets.busy(examples.rows))
+        decided = decided.unionByName(_decide_again(datasets.busy(nodes), per_report, node_cells))
+    return derive(decided, best_attr_idx="split_attr_idx", finding=_FINDING).select(
+        "report_id", "path", "n", "label", "best_attr_idx", "finding"
     )
+
+
+def _report_sizes(nodes: DataFrame) -> DataFrame:
+    """Each report's dataset and ``n_nodes``, stored. No two reports may share an id."""
+    sizes = aggregate(
+        nodes,
+        ["report_id"],
+        dataset_id="max(dataset_id)",
+        n_nodes="count(*)",
+        n_roots="count_if(depth = 0)",
+    )
+    stored, found = measured(sizes, repeated="bool_or(n_roots > 1)")
+    if found["repeated"]:
+        raise MalformedTreeError("Several trees have the same report_id")
+    return stored.drop("n_roots")
+
+
+def _reported_examples(lines: DataFrame, reports: DataFrame, schemas: Schemas) -> Examples:
+    """The valid lines of the datasets that have a report, merged where they meet their headers."""
+    reported = Schemas(schemas.headers.join(reports, "dataset_id", "left_semi"), schemas.keys)
+    valid = check_lines(lines, reported, keep_slices=True).where("sound AND valid")
+    slices = [SLICE] if SLICE in valid.columns else []
+    return collapse(valid, ["dataset_id", *slices])
+
+
+def _decide_again(
+    nodes: DataFrame, examples: DataFrame, node_cells: int, gathering: Gathering | None = None
+) -> DataFrame:
+    """The nodes as training would decide them, each beside what was ``printed``.
+
+    The examples are either gathered by dataset, or given once for each ``report_id``.
+    """
+    # Each tree came out of one row of the archive, so it is known to fit one.
+    router = Router(nodes, None, _REPORT, ["report_id", "trail"])
+    if gathering is not None:
+        router = router.beside(gathering)
+    routed = router.route(examples, features="CAST(features AS array<string>)")
     along_paths = derive(
         derive(routed, depth="explode(sequence(0, node.depth))"),
+        report_id="node.report_id",
         path=paths.ancestor("node.path", "depth"),
         used="array_distinct(slice(node.trail, 1, depth))",
     )
     frontier = nodes.selectExpr(
-        "report_id",
+        *_REPORT,
         "path",
         f"array_remove(array_distinct(trail), {UNDECLARED}) AS used",
         "struct(kind, split_attr_idx, as_declared, label) AS printed",
     )
-    counts = contingency(along_paths, ["report_id", "path"])
-    # The examples' bound counts the classes of all datasets together, and grows with them.
-    node_cells = min(examples.node_cells, schemas.node_cells)
-    decided = decide(frontier, counts, ["report_id"], node_cells=node_cells)
-    return derive(decided, best_attr_idx="split_attr_idx", finding=_FINDING).select(
-        "report_id", "path", "n", "label", "best_attr_idx", "finding"
-    )
+    counts = contingency(along_paths, [*_REPORT, "path"])
+    return decide(frontier, counts, _REPORT, node_cells=node_cells, gathered=gathering is not None)
 
 
 def _under_todays_headers(reports: DataFrame, schemas: Schemas) -> DataFrame:

@@ -12,6 +12,7 @@ Generated code reads a block in place, whereas a row with more fields than
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from treeframe.errors import MalformedTreeError
 from treeframe.functions import paths
 from treeframe.functions.categories import position_in
 from treeframe.functions.sql import Sql, aggregate, derive, listed, once, over, quoted, total
+from treeframe.operators.gathering import Gathering
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.schema import Schema
 from treeframe.operators.staging import row_bytes
@@ -75,6 +77,17 @@ class Router:
         self._levels = levels or self._depth
         self._whole_trees = levels is None
 
+    def beside(self, gathering: Gathering) -> Router:
+        """The router for gathered rows: the trees go to the rows' tasks, and the rows stay put.
+
+        Trees that each fit a row may have more keys than the gathering. A row then walks every
+        tree of its own keys, and the nodes must ``carry`` the others to tell those trees apart.
+        """
+        router = copy(self)
+        tops = replace(self._tops, keys=gathering.keys).narrowed("_nodes")
+        router._keys, router._tops = gathering.keys, gathering.beside(tops)
+        return router
+
     def route(self, rows: DataFrame, name: str = "node", features: Sql = "features") -> DataFrame:
         """Add a struct column with the last node that each row reaches, null if it has no tree.
 
@@ -115,7 +128,7 @@ class Router:
         for taken in range(1, min(self._levels, self._depth - top)):
             rows = derive(rows, **{node: step})
             if self._whole_trees and taken % STEPS_PER_METHOD == 0:
-                rows = rows.selectExpr(_NEW_METHOD)
+                rows = _in_new_method(rows, self._keys)
         return derive(rows, **{node: once(step)}).drop("_block", "_nodes")
 
 
@@ -174,6 +187,13 @@ def _pack(
     return derive(packed, _sound="_nodes.path = array_prepend(_below, _block)").drop("_below")
 
 
+def _in_new_method(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows. The keys bypass the generator, so Spark still knows how the rows are dealt."""
+    kept = {key: f"_key_{index}" for index, key in enumerate(keys)}
+    copied = rows.selectExpr(*(f"{quoted(key)} AS {own}" for key, own in kept.items()), _NEW_METHOD)
+    return derive(copied, **kept).drop(*kept.values())
+
+
 def _count_fields(data_type: DataType) -> int:
     """The number of fields as Spark counts them against its limit for generated code."""
     if isinstance(data_type, StructType):

@@ -71,11 +71,13 @@ def decide(
     rules: GrowthRules = FULL_GROWTH,
     ready: Sql = "true",
     node_cells: int | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """Decide every frontier node (``keys, path, used`` and any columns to keep) from its counts.
 
     Without a frontier the nodes are those that have counts, which must then name the node's
-    ``edge_attr_idx``. ``node_cells`` is a bound on the cells of any node.
+    ``edge_attr_idx``. ``node_cells`` is a bound on the cells of any node. ``gathered`` says that
+    each node's counts are in one task already, which saves their shuffle.
 
     ``decision`` is the first that applies of ``empty``, ``pure``, ``exhausted``, ``limited`` (by
     ``rules``, or because ``ready`` is false) and ``split``. ``ready`` may use ``n``,
@@ -85,11 +87,12 @@ def decide(
     """
     if frontier is None:
         kept = [*keys, "path", "edge_attr_idx"]
-        winners = _winners(counts, kept, keys, rules, node_cells)
+        winners = _winners(counts, kept, keys, rules, node_cells, gathered)
     else:
         node, placed = [*keys, "path"], derive(frontier, edge_attr_idx=EDGE_ATTR)
         kept = placed.columns
-        winners = placed.join(_winners(counts, node, keys, rules, node_cells), node, "left")
+        reached = _winners(counts, node, keys, rules, node_cells, gathered)
+        winners = placed.join(reached, node, "left")
     allowed = rules.allows(F.expr(paths.depth("path")), F.col("n"), F.col("gain"))
     # A node that has used every attribute is counted under the one it used last.
     decided = derive(
@@ -206,6 +209,7 @@ def _winners(
     keys: Sequence[str],
     rules: GrowthRules,
     node_cells: int | None,
+    gathered: bool,
 ) -> DataFrame:
     """A row per node with its winning attribute, its ``top`` class and the winner's ``children``.
 
@@ -213,7 +217,7 @@ def _winners(
     sums and only its winner's margins are listed, so that an attribute with any number of values
     stays spread over the cluster.
     """
-    option, margins = [*node, "attr_idx"], _margins(counts, node, node_cells)
+    option, margins = [*node, "attr_idx"], _margins(counts, node, None if gathered else node_cells)
     part = "part_n AS n, part_weight AS weight"
     branch = f"struct(branch AS value, {part}, classes, cells)"
     lists = {
