@@ -6,6 +6,7 @@ All headers, lines and reports here are made up for the tests.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -13,6 +14,7 @@ from tests import brute_force
 from tests.support import physical_plan, recorded_plans, rows_of, settings, table_of
 from treeframe import Limit
 from treeframe.errors import MalformedTreeError
+from treeframe.jobs.ingest import ExampleStore
 from treeframe.jobs.report_archive import verify_reports
 from treeframe.operators.gathering import Gathering
 from treeframe.operators.lookup import Lookup
@@ -25,6 +27,7 @@ VALID = ["x,u,p", "x,u,p", "x,v,q", "y,u,q"]
 # Deep enough for its walk to be cut into two methods.
 CHAIN = ["|----" * depth + "a = x" + " : p" * (depth == 5) for depth in range(6)]
 STUMP = ["b = u : p", "b = v : p"]
+LINE_COLUMNS = "dataset_id bigint, file_id bigint, line_no bigint, line string"
 
 
 def shuffle_keys(*plans):
@@ -104,3 +107,47 @@ def test_busy_ordinary_and_odd_datasets_are_verified_alike(spark, any_scale):
 def test_reports_with_one_id_are_refused(spark, other_dataset):
     with pytest.raises(MalformedTreeError):
         verified(spark, [(0, "x,u,p")], [(1, 0, STUMP), (1, other_dataset, STUMP)])
+
+
+def test_loading_shuffles_the_lines_once(spark, tmp_path, any_scale):
+    rows = [(key, key, at, line) for key in range(20) for at, line in enumerate([*VALID, "z"])]
+    schemas = schemas_of(spark, [(key, HEADER) for key in range(20)])
+    store = ExampleStore(spark, str(tmp_path))
+    with recorded_plans() as plans:
+        store.load(table_of(spark, rows * 2, LINE_COLUMNS), schemas)
+    (checking,) = (plan for plan in plans if "split(" in plan)
+    assert shuffle_keys(checking) == [["dataset_id"]] * 2
+    assert not any("line" in keys for keys in shuffle_keys(*plans))
+    assert (store.examples.read().count(), store.quarantine.read().count()) == (80, 20)
+
+
+def test_busy_ordinary_and_odd_datasets_are_loaded_alike(spark, tmp_path, any_scale):
+    outcomes = {
+        (1, "x,u,p"): ("loaded", None, "x,u", "p", None),
+        (1, "y,v,q,more"): ("loaded", None, "y,v", "q", None),
+        (None, "x,v,q"): ("loaded", None, "x,v", "q", None),
+        (2, "x,w,p"): ("undeclared", 1, None, None, "x,w,p"),
+        (3, "x"): ("short", None, None, None, "x"),
+        (4, ""): ("blank", None, None, None, ""),
+        (4, None): ("blank", None, None, None, None),
+    }
+    # Dataset 0 and the null one are busy, 10 has an unsound header and 11 has none.
+    rows = [(key, key, *line) for key in [*range(10), *[0] * 30] for line in outcomes]
+    rows += [(None, None, 1, "x")] * 200 + [(10, 10, 1, "x"), (11, 11, 1, "x")]
+    headers = [*((key, HEADER) for key in range(10)), (10, None)]
+    store = ExampleStore(spark, str(tmp_path))
+    store.load(table_of(spark, rows * 2, LINE_COLUMNS), schemas_of(spark, headers))
+
+    expected = [(key, at, *own) for key in range(10) for (at, _), own in outcomes.items()]
+    for key, status in [(None, "no_header"), (10, "bad_header"), (11, "no_header")]:
+        expected.append((key, 1, status, None, None, None, "x"))
+    columns = ("file_id", "line_no", "status", "bad_idx", "feature_text", "label", "line")
+    assert Counter(rows_of(store.outcomes(), *columns)) == Counter(expected)
+
+
+def test_a_line_is_quarantined_once_under_a_repeated_header(spark, tmp_path):
+    store, schemas = ExampleStore(spark, str(tmp_path)), schemas_of(spark, [(1, HEADER)] * 2)
+    store.load(table_of(spark, [], LINE_COLUMNS), schemas)
+    assert rows_of(store.outcomes()) == []
+    store.load(table_of(spark, [(1, 1, 1, "x")], LINE_COLUMNS), schemas)
+    assert rows_of(store.outcomes(), "line", "status") == [("x", "short")]

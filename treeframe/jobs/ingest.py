ingest_data_files: drop copies and meet headers in one shuffle

Symptom: Loading data files shuffled 152 MB, written and read alike, for 0.04 GB of input.
Evidence: Copies were dropped by a hash of the whole line, which scatters a file's lines so that they compress badly (139 MB); the quarantine checked every line again and had its own shuffle (13 MB), and each table had its own join to all headers.
Fix: Lines are dealt by dataset once, lose their copies and meet their header in the same task, and both tables are filled from that stored result; a dataset above one task's share is still spread by line, and only such datasets' headers are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 794 -> 566 s, shuffle 4.93 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.82 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 503 -> 117 MB; at 6 GB of input CPU 3617 -> 2376 s, shuffle 30.82 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 10.50 -> 10.83 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 805 -> 638 MB; with hot keys, at 1 GB of input CPU 806 -> 585 s, shuffle 5.34 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 2.24 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 503 -> 168 MB.

@@ -6,8 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treeframe.functions.sql import literal
+from treeframe.functions.sql import aggregate, literal
+from treeframe.operators.gathering import Gathering
 from treeframe.operators.schema import Schemas
+from treeframe.operators.staging import release, rereadable, written
 from treeframe.operators.validation import ATTRIBUTE_TEXT, check_lines
 from treeframe.session import concurrently
 from treeframe.sources.batches import AppendTable
@@ -31,26 +33,31 @@ class ExampleStore:
         A load that is repeated, overlaps an earlier one or was cut short adds only what is missing.
         """
         origin = [*LINE_ID, *schemas.keys]
-        unseen = self._unseen(lines.select(*origin, "line"))
-        # Each table reads the input itself, which costs less than caching all of it for the few
-        # bad lines, and those are picked out before their shuffle.
-        loaded = (
-            check_lines(unseen.distinct(), schemas)
-            .where("valid")
-            .selectExpr(*origin, "features", f"{ATTRIBUTE_TEXT} AS feature_text", "label")
-        )
-        rejected = (
-            check_lines(unseen, schemas)
-            .where("NOT valid")
-            .select(*origin, "line", "status", "bad_idx")
-            .distinct()
+        unseen = self._unseen(lines.select(*schemas.keys, *LINE_ID, "line"))
+        # Both tables are filled from one stored result, so that the lines are shuffled only once.
+        checked = written(
+            _check_once_each(rereadable(unseen), schemas).selectExpr(
+                *origin,
+                "valid",
+                "features",
+                f"{ATTRIBUTE_TEXT} AS feature_text",
+                "label",
+                "if(valid, NULL, line) AS line",
+                "status",
+                "bad_idx",
+            )
         )
+        loaded = checked.where("valid").select(*origin, "features", "feature_text", "label")
+        rejected = checked.where("NOT valid").select(*origin, "line", "status", "bad_idx")
+        if _has_repeated_headers(schemas):
+            rejected = rejected.distinct()
         batch = uuid.uuid4().hex
         concurrently(
             lines.sparkSession,
             lambda: self.examples.append(batch, loaded),
             lambda: self.quarantine.append(batch, rejected),
         )
+        release(checked)
 
     def outcomes(self) -> DataFrame:
         """Both tables as one, where ``status`` is ``loaded`` or the reason for quarantine."""
@@ -69,3 +76,23 @@ class ExampleStore:
             nearby = table.read().where(f"file_id BETWEEN {first} AND {last}")
             lines = lines.join(nearby, LINE_ID, "left_anti")
         return lines
+
+
+def _check_once_each(lines: DataFrame, schemas: Schemas) -> DataFrame:
+    """`check_lines` of the distinct lines. One shuffle serves to drop copies and to meet headers.
+
+    The lines of a busy dataset are spread over all tasks, and those few headers are sent to them.
+    """
+    # To drop copies, a task holds each line in two hash tables.
+    datasets = Gathering(lines, schemas.keys, "2 * count(*)")
+    gathered = datasets.gather(datasets.ordinary(lines))
+    checked = check_lines(gathered.distinct(), schemas.beside(datasets))
+    if not datasets.has_busy_keys:
+        return checked
+    busy_schemas = Schemas(datasets.busy(schemas.headers), schemas.keys)
+    return checked.unionByName(check_lines(datasets.busy(lines).distinct(), busy_schemas))
+
+
+def _has_repeated_headers(schemas: Schemas) -> bool:
+    """Whether some dataset has several headers, each of which would reject the same line."""
+    return not aggregate(schemas.headers, schemas.keys, n="count(*)").where("n > 1").isEmpty()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, field
 from itertools import accumulate
 
@@ -27,6 +28,7 @@ from treeframe.functions.sql import (
     quoted,
 )
 from treeframe.operators.domains import DOMAIN_COLUMNS, derive_domains, distinct_values
+from treeframe.operators.gathering import Gathering
 from treeframe.operators.lookup import Lookup, Summary
 from treeframe.operators.staging import checkpointed, row_bytes
 from treeframe.session import Limit
@@ -267,6 +269,12 @@ class Schemas:
         """One row per dataset that has a header, sound or not."""
         return self._lookup.table
 
+    def beside(self, gathering: Gathering) -> Schemas:
+        """The schemas for rows gathered by dataset: the headers go to the rows, which stay put."""
+        schemas = copy(self)
+        schemas._lookup = gathering.beside(self._lookup)
+        return schemas
+
     def attach(
         self, rows: DataFrame, few_per_key: bool = False, keep_slices: bool = False
     ) -> DataFrame:
