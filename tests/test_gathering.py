@@ -8,17 +8,30 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.support import physical_plan, recorded_plans, rows_of, settings, table_of
-from treeframe import Limit
+from tests.awkward_tables import copy_tables
+from tests.support import (
+    assert_same_table,
+    physical_plan,
+    recorded_plans,
+    rows_of,
+    run_sql,
+    settings,
+    table_of,
+)
+from treeframe import Limit, Schema
 from treeframe.errors import MalformedTreeError
 from treeframe.jobs.ingest import ExampleStore
 from treeframe.jobs.report_archive import verify_reports
+from treeframe.operators.counts import densify
 from treeframe.operators.gathering import Gathering
 from treeframe.operators.lookup import Lookup
 from treeframe.operators.schema import Schemas
+from treeframe.plans import dealers, dealers_sql
 from treeframe.sources.headers import parse_headers
 
 HEADER = "a: x, y\nb: u, v\nClass values: p, q"
@@ -151,3 +164,44 @@ def test_a_line_is_quarantined_once_under_a_repeated_header(spark, tmp_path):
     assert rows_of(store.outcomes()) == []
     store.load(table_of(spark, [(1, 1, 1, "x")], LINE_COLUMNS), schemas)
     assert rows_of(store.outcomes(), "line", "status") == [("x", "short")]
+
+
+def test_the_cube_is_counted_and_filled_in_the_tasks_of_its_dealers(spark, data_dir):
+    keys = shuffle_keys(physical_plan(dealers.dense_counts(spark, data_dir)))
+    # The open nodes, the ratings and the trees.
+    assert keys.count(["dealer_id"]) == 3
+    assert not any("path" in columns for columns in keys)
+
+
+def test_dealers_are_not_gathered_if_the_domains_do_not_bound_them(spark, data_dir):
+    with settings(spark, {Limit.GROUP_ROWS.setting: 100}):
+        plan = physical_plan(dealers.dense_counts(spark, data_dir))
+    assert ["dealer_id"] not in shuffle_keys(plan)
+
+
+def test_the_cube_counts_the_repeated_ratings_of_busy_dealers(spark, data_dir, tmp_path):
+    folder, file = copy_tables(data_dir, tmp_path), tmp_path / "car_ratings.parquet"
+    ratings = pq.read_table(file)
+    at = ratings.column_names.index("dealer_id")
+    # Every rating comes twice more for the dealer with a lone open root, and once for no dealer.
+    owners = (pa.array([key] * len(ratings), pa.int64()) for key in (-1, -1, None))
+    copies = (ratings.set_column(at, "dealer_id", owner) for owner in owners)
+    pq.write_table(pa.concat_tables([ratings, *copies]), file)
+    cube = dealers.dense_counts(spark, folder)
+    assert ["dealer_id", "features", "label"] in shuffle_keys(physical_plan(cube))
+    assert_same_table(cube.toArrow(), run_sql(dealers_sql.DENSE_COUNTS, folder))
+
+
+def test_null_repeated_and_unlisted_groups_are_filled_as_by_a_left_join(spark):
+    groups = table_of(spark, [(None,), (1,), (1,), (2,)], "key int")
+    cells = [(None, 0, 0, "p", 3), (1, 0, 1, "p", 4), (1, 0, 0, None, 5), (3, 0, 0, "p", 6)]
+    counts = table_of(spark, cells, "key int, attr_idx int, value int, label string, n bigint")
+    cube = densify(groups, counts, ["key"], Schema.declare({"a": "xy", "label": "p"}))
+    assert rows_of(cube, "key", "value", "n") == [
+        (None, 0, 0),
+        (None, 1, 0),
+        *[(1, 0, 0)] * 2,
+        *[(1, 1, 4)] * 2,
+        (2, 0, 0),
+        (2, 1, 0),
+    ]

dense_counts: build a dealer's cube in one task

Symptom: The count cube shuffled 161 MB, written and read alike, for 0.04 GB of input.
Evidence: A dealer's data was dealt anew at each step: to merge ratings (36 MB), to count cells (62 MB), to list them by attribute (35 MB) and to join the open nodes (16 MB); all trees were also broadcast (64 MB).
Fix: Ratings, trees and open nodes are dealt by dealer once, in more tasks for more ratings, and are merged, routed, counted and zero-filled there; a busy dealer's ratings are merged beforehand, so the declared domains bound what its task receives.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 635 -> 540 s, shuffle 1.88 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.18 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 2364 -> 1784 s, shuffle 11.53 -> 3.62 GB, spill 0.01 -> 0.01 GB, read 0.50 -> 1.08 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -60,20 +60,24 @@ def sum_cells(counts: DataFrame, amounts: Sequence[str] = ("n",)) -> DataFrame:
 def densify(groups: DataFrame, counts: DataFrame, by: Sequence[str], schema: Schema) -> DataFrame:
     """Every declared attribute, value and class for each of ``groups``, with 0 where unseen.
 
-    Only the sparse counts are shuffled, one row per group and attribute. The zeros are generated
-    after the join.
+    The groups meet the sparse counts in one grouping, after which the zeros are generated. Unlike
+    a join, that needs no shuffle if both were gathered by some of the ``by`` columns. A group with
+    a null key has no counts.
     """
     cell = f"bigint(value) * {schema.n_classes} + class_idx"
+    attribute = [*by, "attr_idx"]
+    sizes = f"posexplode({literal(schema.sizes[:-1])}) AS (attr_idx, size)"
+    wanted = groups.select(*by).selectExpr("*", sizes)
+    keyed = counts.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in attribute))
+    found = derive(schema.with_declared_class(keyed), entry=f"struct({cell} AS cell, n)")
     seen = aggregate(
-        schema.with_declared_class(counts),
-        [*by, "attr_idx"],
-        seen=f"map_from_entries(collect_list(struct({cell}, n)))",
+        wanted.unionByName(found.select(*attribute, "entry"), allowMissingColumns=True),
+        attribute,
+        sizes="collect_list(size)",
+        seen="map_from_entries(collect_list(entry))",
     )
     grid = schema.for_each_class(
-        groups.select(*by)
-        .selectExpr("*", f"posexplode({literal(schema.sizes[:-1])}) AS (attr_idx, size)")
-        .join(seen, [*by, "attr_idx"], "left")
-        .selectExpr("*", "explode(sequence(0, size - 1)) AS value")
+        derive(derive(seen, size="explode(sizes)"), value="explode(sequence(0, size - 1))")
     )
     filled = derive(grid, n=f"coalesce(try_element_at(seen, {cell}), 0)")
     return filled.select(*by, "attr_idx", "value", "label", "n")

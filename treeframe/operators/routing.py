@@ -143,11 +143,21 @@ def outcome(node: str = "node") -> Sql:
 
 
 def frontier_rows(
-    rows: DataFrame, nodes: DataFrame, schema: Schema, keys: Sequence[str] = ()
+    rows: DataFrame,
+    nodes: DataFrame,
+    schema: Schema,
+    keys: Sequence[str] = (),
+    gathering: Gathering | None = None,
 ) -> DataFrame:
-    """The rows that end at an open node, with its ``path`` and, if the nodes have it, ``used``."""
+    """The rows that end at an open node, with its ``path`` and, if the nodes have it, ``used``.
+
+    Rows that come with their ``gathering`` stay in its tasks.
+    """
     carry = ["used"] if "used" in nodes.columns else []
-    routed = Router(nodes, schema, keys, carry).route(rows).where("node.kind = 'open'")
+    router = Router(nodes, schema, keys, carry)
+    if gathering is not None:
+        router = router.beside(gathering)
+    routed = router.route(rows).where("node.kind = 'open'")
     return derive(routed, **{name: f"node.{name}" for name in ("path", *carry)}).drop("node")
 
 

@@ -5,6 +5,8 @@ The first eight are the steps of growing every tree by one level, each available
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from treeframe.functions import paths
@@ -14,10 +16,11 @@ from treeframe.jobs.resumable import ResumableTraining
 from treeframe.model import Model
 from treeframe.operators import counts, prediction, rendering, routing, splits
 from treeframe.operators.examples import collapse
+from treeframe.operators.gathering import Gathering
 from treeframe.operators.staging import checkpointed
 from treeframe.operators.trees import audit, describe, with_ids, with_used
 from treeframe.plans.car_tables import DEALER, LIVE_MODEL, CarTables
-from treeframe.session import fresh_folder
+from treeframe.session import Limit, fresh_folder
 from treeframe.sources.tables import save_table
 
 NODE = [*DEALER, "path"]
@@ -48,7 +51,9 @@ def dense_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full, zero-filled count cube of every undecided node."""
     cars = CarTables(spark, data_dir)
     undecided = cars.dealer_trees().where("kind = 'open'")
-    cube = counts.densify(undecided, _counts(cars), NODE, cars.schema)
+    dealers = _by_dealer(cars)
+    groups = undecided if dealers is None else dealers.gather(undecided)
+    cube = counts.densify(groups, _counts(cars, dealers), NODE, cars.schema)
     return _with_value_text(cars, cube).select(*NODE, "attr_idx", "value", "label", "n")
 
 
@@ -165,21 +170,41 @@ def _described_trees(cars: CarTables) -> DataFrame:
     return describe(_trees_with_used(cars), cars.schema)
 
 
-def _merged_ratings(cars: CarTables) -> DataFrame:
-    """A dealer's equal ratings as one row, so that the domains bound the rows that are routed."""
-    return counts.class_counts(cars.valid_ratings(), [*DEALER, "features"])
+def _by_dealer(cars: CarTables) -> Gathering | None:
+    """One task for each dealer, unless the domains allow a dealer more merged ratings than fit."""
+    ratings = cars.ratings()
+    if math.prod(cars.schema.sizes) > Limit.GROUP_ROWS.of(ratings.sparkSession):
+        return None
+    return Gathering(ratings, DEALER, f"count(*) * {cars.schema.width}")
+
+
+def _merged_ratings(cars: CarTables, dealers: Gathering | None = None) -> DataFrame:
+    """A dealer's equal ratings as one row, so that the domains bound the rows that are routed.
+
+    Given ``dealers``, they are merged in its tasks, those of a busy dealer also on the way there.
+    """
+    ratings, equal = cars.valid_ratings(), [*DEALER, "features"]
+    if dealers is None:
+        return counts.class_counts(ratings, equal)
+    rows = dealers.ordinary(ratings).selectExpr(*equal, "label", "1L AS n")
+    if dealers.has_busy_keys:
+        rows = rows.unionByName(counts.class_counts(dealers.busy(ratings), equal))
+    return counts.class_counts(dealers.gather(rows), equal)
 
 
 def _routed_ratings(cars: CarTables) -> DataFrame:
     return routing.Router(cars.dealer_trees(), cars.schema, DEALER).paths(_merged_ratings(cars))
 
 
-def _undecided_ratings(cars: CarTables, trees: DataFrame) -> DataFrame:
-    return routing.frontier_rows(_merged_ratings(cars), trees, cars.schema, DEALER)
+def _undecided_ratings(
+    cars: CarTables, trees: DataFrame, dealers: Gathering | None = None
+) -> DataFrame:
+    merged = _merged_ratings(cars, dealers)
+    return routing.frontier_rows(merged, trees, cars.schema, DEALER, dealers)
 
 
-def _counts(cars: CarTables) -> DataFrame:
-    return counts.contingency(_undecided_ratings(cars, _trees_with_used(cars)), NODE)
+def _counts(cars: CarTables, dealers: Gathering | None = None) -> DataFrame:
+    return counts.contingency(_undecided_ratings(cars, _trees_with_used(cars), dealers), NODE)
 
 
 def _scores(cars: CarTables) -> DataFrame:
